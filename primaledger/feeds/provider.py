@@ -128,7 +128,7 @@ def body_rejects(files: DataFrame) -> DataFrame:
     return _body_sheets(files).where("reason IS NOT NULL").select("file_path", "reason", "detail")
 
 
-def _is_usable() -> Column:
+def is_usable() -> Column:
     """Income is filed year to date, so only December rows with a plainly written amount count."""
     return F.col("periodo").rlike(DECEMBER) & F.isnotnull(to_amount("valor"))
 
@@ -146,7 +146,7 @@ def file_status(rows: DataFrame) -> DataFrame:
     # Rows first collapse in a hash aggregate; picking texts by row number needs a sort, but only of what is left.
     variants = (
         rows.where(F.col("feed").isin(INCOME, BALANCE))
-        .withColumn("usable_row", F.when(_is_usable(), F.col("row_no")))
+        .withColumn("usable_row", F.when(is_usable(), F.col("row_no")))
         .groupBy("file_path", "feed", "pais", "moneda")
         .agg(*named(n_rows=F.count("*"), n_usable=F.count("usable_row"), first_row=F.min("usable_row")))
     )
@@ -238,14 +238,21 @@ def rate_warnings(rates: DataFrame) -> DataFrame:
     )
 
 
-def classified_rows(rows: DataFrame, files: DataFrame, account_map: DataFrame) -> DataFrame:
-    """The usable rows of ``files``, typed, with their file's facts, line classes and common accounts.
+def with_common_accounts(labelled: DataFrame, account_map: DataFrame) -> DataFrame:
+    """Look ``cuenta_source`` up in its feed's vocabulary: income labels in any case, balance labels in their own."""
+    label = F.expr(f"IF(feed = '{INCOME}', upper(cuenta_source), cuenta_source)")
+    return with_accounts(labelled, account_map, F.col("feed"), label)
+
+
+def ledger(rows: DataFrame, rates: DataFrame, account_map: DataFrame, feed: str) -> DataFrame:
+    """One feed's year-end rows with ``valor`` in dollars and ``valor_local`` in the country's currency.
 
-    Income labels are looked up in any case, balance labels only in their exact one. Unmapped rows stay.
+    Amounts are filed in thousands of dollars, except in balance files that state local millions. Those cannot be
+    converted at a zero rate, and then stay as they are. Rows with unmapped accounts stay too.
     """
-    typed = rows.where(_is_usable()).select(
+    of_feed = F.col("feed") == feed
+    typed = rows.where(of_feed & is_usable()).select(
         "file_path",
-        "feed",
         "row_no",
         *named(
             empresa=trimmed("empresa"),
@@ -257,23 +264,11 @@ def classified_rows(rows: DataFrame, files: DataFrame, account_map: DataFrame) -
             amount=to_amount("valor"),
         ),
     )
-    filed = with_line_classes(typed.join(files, ["file_path", "feed"]), F.col("lob_source"), PROVIDER_LINES)
-    label = F.expr(f"IF(feed = '{INCOME}', upper(cuenta_source), cuenta_source)")
-    return with_accounts(filed, account_map, F.col("feed"), label)
-
-
-def ledger(rows: DataFrame, rates: DataFrame, account_map: DataFrame, feed: str) -> DataFrame:
-    """One feed's year-end rows with ``valor`` in dollars and ``valor_local`` in the country's currency.
-
-    Amounts are filed in thousands of dollars, except in balance files that state local millions. Those cannot be
-    converted at a zero rate, and then stay as they are.
-    """
-    of_feed = F.col("feed") == feed
-    classified = classified_rows(rows.where(of_feed), rates.where(of_feed), account_map)
     in_millions = "in_local_millions" if feed == BALANCE else "false"
-    converted = classified.selectExpr(
+    converted = typed.join(rates.where(of_feed), "file_path").selectExpr(
         "*",
         f"IF({in_millions}, amount * 1e6 / IF(fx_rate = 0, 1, fx_rate), amount * 1e3) AS valor",
         f"IF({in_millions}, amount * 1e6, amount * 1e3 * fx_rate) AS valor_local",
     )
-    return converted.select(*LEDGER_COLUMNS)
+    classed = with_line_classes(converted, F.col("lob_source"), PROVIDER_LINES)
+    return with_common_accounts(classed, account_map).select(*LEDGER_COLUMNS)

@@ -30,7 +30,7 @@ def backfill_chile(
     source: TableFolder,
     target: Warehouse,
     as_of: date,
-    years: int = BACKFILL_YEARS,
+    years_back: int = BACKFILL_YEARS,
     company_types: Collection[str] | None = None,
     min_companies: int = 3,
 ) -> JobResult:
@@ -40,7 +40,7 @@ def backfill_chile(
     """
     cells = source.cells(chile.STATEMENTS)
     codes = [chile.COMPANY_TYPES[name] for name in company_types or chile.COMPANY_TYPES]
-    wanted = F.col("company_type").isin(codes) & F.array_contains(backfill_quarters(as_of, years), F.col("period_end"))
+    wanted = F.col("company_type").isin(codes) & F.array_contains(backfill_quarters(as_of, years_back), F.col("period_end"))
 
     log = target.read(LOG) if target.holds(LOG) else _run_entry(target, 0)
     run = log.agg(F.max("stored_in_run")).first()[0] + 1

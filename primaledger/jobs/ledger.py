@@ -73,9 +73,9 @@ def _publish(target: Warehouse, rows: DataFrame, table: str, view: str, comment:
     return stored
 
 
-def publish_ledger(source: TableFolder, target: Warehouse, from_loaded_tables: bool = False) -> JobResult:
-    """Store the regulator ledger by country and publish its view."""
-    rows = whole_ledger(source, target if from_loaded_tables else None)
+def publish_ledger(source: TableFolder, target: Warehouse, loaded: Warehouse | None = None) -> JobResult:
+    """Build the regulator ledger from the filings or from their loaded tables, store it and publish its view."""
+    rows = whole_ledger(source, loaded)
     comment = "One filed amount per company, period, line and account."
     stored = _publish(target, rows, LEDGER_TABLE, "vw_ledger", comment)
     return JobResult(stored.table, regulators.coverage(stored.table, by=("pais",)), stored.rows_written)

@@ -18,6 +18,7 @@ from primaledger.sources.folders import TableFolder
 INCOME_TABLE = "latam_ramos"
 BALANCE_TABLE = "latam_balances"
 FULL_INCOME_TABLE = "er_completo"
+LOADED_TABLES = {"income": INCOME_TABLE, "balance": BALANCE_TABLE, "full_income": FULL_INCOME_TABLE}
 
 ALL_COUNTRIES = "ALL"
 VIEW_TITLES = {
@@ -36,6 +37,14 @@ def screen_files(source: TableFolder, target: Warehouse) -> JobResult:
     return JobResult(status, profile(status, ["feed", "status", "pais"]), rejects.rows_written, rejects.table)
 
 
+def check_rates(source: TableFolder) -> JobResult:
+    """Find each provider file's exchange rate, and warn of those that are a stand-in or zero."""
+    feeds = (provider.INCOME, provider.BALANCE)
+    rates = provider.file_rates(provider.file_status(source.provider_rows(*feeds)), source.cells(*feeds))
+    summary = profile(rates, ["feed", "pais"], min_rate=F.min("fx_rate"), max_rate=F.max("fx_rate"))
+    return JobResult(rates, summary, rejects=provider.rate_warnings(rates))
+
+
 def _mapping_summary(ledger: DataFrame) -> DataFrame:
     mapping = {"n_mapped": F.count("cuenta_code"), "n_unmapped": F.count_if(F.isnull("cuenta_code"))}
     return profile(ledger, ["pais"], {"n_years": "anio"}, period="anio", with_total=True, **mapping)
@@ -121,9 +130,20 @@ def publish_country_views(target: Warehouse, vista: str, table: str, where: str
     return views
 
 
-def publish_annual(target: Warehouse, vista: str, view: DataFrame) -> JobResult:
-    """Store one of the annual views, so that readers don't aggregate it again, and publish it by country."""
-    stored = target.write(view.sortWithinPartitions("pais", "anio"), f"{vista}_annual", partition_by=["pais"])
+def publish_annual(source: TableFolder, target: Warehouse, vista: str, rows: DataFrame | None = None) -> JobResult:
+    """Publish one annual view, for the region and by country, from its loaded table or from ``rows`` like it.
+
+    The yearly figures are stored, so that readers of the views don't aggregate them again and again.
+    """
+    rows = target.read(LOADED_TABLES[vista]) if rows is None else rows
+    match vista:
+        case "income":
+            yearly = annual.income(rows, source.table("mx_income"))
+        case "balance":
+            yearly = annual.balance(rows)
+        case _:
+            yearly = annual.full_income(rows, source.table("account_map"), source.table("mx_income"))
+    stored = target.write(yearly.sortWithinPartitions("pais", "anio"), f"{vista}_annual", partition_by=["pais"])
     publish_country_views(target, vista, f"{vista}_annual")
     shown = stored.table.where("cuenta_code = 'total_assets'") if vista == "balance" else stored.table
     summary = profile(
@@ -162,22 +182,13 @@ def refresh_views(source: TableFolder, target: Warehouse) -> JobResult:
 
 def build_annual_ledger(source: TableFolder, target: Warehouse, vistas: Collection[str] | None = None) -> JobResult:
     """Run the provider branch end to end: load each feed, publish its annual view, and stack the views."""
-    mx_income = source.table("mx_income")
-    branches = {
-        "income": (load_income, partial(annual.income, mx_income=mx_income)),
-        "balance": (load_balances, annual.balance),
-        "full_income": (
-            load_full_income,
-            partial(annual.full_income, account_map=source.table("account_map"), mx_income=mx_income),
-        ),
-    }
+    loads = {"income": load_income, "balance": load_balances, "full_income": load_full_income}
 
     def run(vista: str) -> JobResult:
-        load_feed, to_annual = branches[vista]
-        loaded = load_feed(source, target)
-        return publish_annual(target, vista, to_annual(loaded.table))._replace(rejects=loaded.rejects)
+        loaded = loads[vista](source, target)
+        return publish_annual(source, target, vista, loaded.table)._replace(rejects=loaded.rejects)
 
-    vistas = list(vistas or branches)
+    vistas = list(vistas or loads)
     results = dict(zip(vistas, side_by_side(target.spark, *(partial(run, vista) for vista in vistas))))
     return JobResult(
         annual.as_one_ledger(**{vista: result.table for vista, result in results.items()}),

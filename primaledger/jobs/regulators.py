@@ -14,6 +14,8 @@ from primaledger.sinks.files import read_csv, write_csv
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 
+MX_RESULTS_TABLE = "estado_resultados"
+
 
 def load_ar_statements(source: TableFolder, target: Warehouse, mode: str = "replace") -> JobResult:
     """Load Argentine quarterly statements, one row per company, sheet and account."""
@@ -125,7 +127,7 @@ def load_mx_results(source: TableFolder, target: Warehouse, mode: str = "replace
     cells = source.cells(mexico.RESULTS)
     layouts = target.keep(mexico.result_layouts(cells))
     rejects = [mexico.result_rejects(cells, layouts), *source.unread(mexico.RESULTS)]
-    return load(target, "estado_resultados", mexico.results(cells, layouts), mode, rejects=rejects)
+    return load(target, MX_RESULTS_TABLE, mexico.results(cells, layouts), mode, rejects=rejects)
 
 
 def load_pe_statements(source: TableFolder, target: Warehouse, mode: str = "replace") -> JobResult:

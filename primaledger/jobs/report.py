@@ -10,8 +10,10 @@ from primaledger import storage
 from primaledger.errors import InputError
 from primaledger.indicators.extracts import Extracts, history
 from primaledger.jobs.loading import JobResult, side_by_side
+from primaledger.jobs.provider import stored_annual_ledger
 from primaledger.report import audit, document, news
 from primaledger.sinks.files import write_json
+from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 
 log = logging.getLogger(__name__)
@@ -20,6 +22,10 @@ REPORT = "market_report"
 AUDIT = "report_audit"
 
 
+def _annual_ledger(source: TableFolder, loaded: Warehouse | None) -> DataFrame:
+    return stored_annual_ledger(loaded) if loaded else source.table("annual_ledger")
+
+
 def _snapshot_paths(output: str) -> dict[str, str]:
     return {name: f"{output}/snapshots/{name}" for name in Extracts._fields}
 
@@ -52,8 +58,9 @@ def publish_report(
     output: str,
     year: int,
     replay: bool = False,
-    ledger: DataFrame | None = None,
+    loaded: Warehouse | None = None,
     figures_only: bool = False,
+    news_site: str = news.SITE,
 ) -> JobResult:
     """Write the market report on a year as JSON, even if its quality section forbids publishing it.
 
@@ -61,24 +68,23 @@ def publish_report(
     reading the ledger. Groups and news are left out if the source lacks them, or with ``figures_only``.
     """
     if not replay:
-        save_snapshots(Extracts.of(source.table("annual_ledger") if ledger is None else ledger, history(year)), output)
+        save_snapshots(Extracts.of(_annual_ledger(source, loaded), history(year)), output)
     groups, pages = (None if figures_only else source.optional(name) for name in ("insurer_groups", "bulletin_pages"))
     log.info("Report on %d: groups %s, news %s", year, groups is not None, pages is not None)
-    headlines = None if pages is None else news.headlines(pages)
+    headlines = None if pages is None else news.headlines(pages, site=news_site)
     volumes = document.build(load_snapshots(source.spark, output), year, groups, headlines, datetime.now(UTC))
     write_json(volumes, output, REPORT, partition_by=["volume"])
     written = read_report(source.spark, output)
     return JobResult(written, document.headline_figures(written))
 
 
-def audit_report(source: TableFolder, report: str, output: str, ledger: DataFrame | None = None) -> JobResult:
+def audit_report(source: TableFolder, report: str, output: str, loaded: Warehouse | None = None) -> JobResult:
     """Audit the report in a folder against the ledger, and write the graded checks as JSON.
 
     The failed checks are the result's rejects.
     """
     published = audit.Published.from_report(read_report(source.spark, report))
-    ledger = source.table("annual_ledger") if ledger is None else ledger
-    detailed = storage.checkpointed(audit.all_checks(ledger, published))
+    detailed = storage.checkpointed(audit.all_checks(_annual_ledger(source, loaded), published))
     write_json(audit.document(detailed, published.year, report), output, AUDIT)
     checks = detailed.select(*audit.CHECK_COLUMNS)
     return JobResult(checks, audit.summary(checks, published.year), rejects=checks.where("status = 'FAIL'"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from primaledger.feeds import provider
 from primaledger.functions.dates import first_year
 from primaledger.functions.text import folded, trimmed
 from primaledger.operators.ranking import top_k
@@ -12,19 +13,31 @@ from primaledger.operators.rows import named
 SKETCH_BITS = 14
 
 
-def mapping_coverage(classified: DataFrame) -> DataFrame:
+def label_counts(rows: DataFrame, account_map: DataFrame) -> DataFrame:
+    """How often each account label occurs on the loadable rows of each file and year, with its common account.
+
+    Rows are counted before anything is joined or cleaned, so both happen once per label and file.
+    """
+    counts = rows.where(provider.is_usable()).groupBy("file_path", "feed", "anio", "cuenta").count()
+    loadable = counts.join(provider.accepted(provider.file_status(rows)), ["file_path", "feed"]).select(
+        "feed", "pais", *named(anio=first_year("anio"), cuenta_source=trimmed("cuenta"), n_rows=F.col("count"))
+    )
+    return provider.with_common_accounts(loadable, account_map)
+
+
+def mapping_coverage(counts: DataFrame) -> DataFrame:
     """Mapped and unmapped rows, and the number of different unmapped labels, per feed, country and year."""
-    return classified.groupBy("feed", "pais", "anio").agg(
-        F.expr("count(cuenta_code) AS n_mapped"),
-        F.expr("count_if(cuenta_code IS NULL) AS n_unmapped"),
+    return counts.groupBy("feed", "pais", "anio").agg(
+        F.expr("sum(IF(cuenta_code IS NULL, 0, n_rows)) AS n_mapped"),
+        F.expr("sum(IF(cuenta_code IS NULL, n_rows, 0)) AS n_unmapped"),
         F.expr("count(DISTINCT IF(cuenta_code IS NULL, cuenta_source, NULL)) AS n_unmapped_labels"),
     )
 
 
-def unmapped(classified: DataFrame) -> DataFrame:
+def unmapped(counts: DataFrame) -> DataFrame:
     """Each feed's labels that have no common account, with their number of rows."""
-    lacking = classified.where("cuenta_source IS NOT NULL AND cuenta_code IS NULL")
-    return lacking.groupBy("feed", "cuenta_source").agg(F.count("*").alias("n_rows"))
+    lacking = counts.where("cuenta_source IS NOT NULL AND cuenta_code IS NULL")
+    return lacking.groupBy("feed", "cuenta_source").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def most_frequent(labels: DataFrame, k: int = 20) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from primaledger.feeds import provider
+from primaledger.jobs.monitoring import provider_labels
 from primaledger.monitoring import identity, labels, periods
 from primaledger.plans import AS_OF
 from primaledger.sources.folders import TableFolder
@@ -13,11 +13,6 @@ from primaledger.sources.folders import TableFolder
 ALIASES = {"Quelvarán de Seguros": "Seguros Quelvarán S.A."}
 
 
-def _classified(source: TableFolder) -> DataFrame:
-    rows = source.provider_rows(provider.INCOME, provider.BALANCE)
-    return provider.classified_rows(rows, provider.accepted(provider.file_status(rows)), source.table("account_map"))
-
-
 def filing_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """How many quarters behind each landed file was when it arrived."""
     return periods.freshness(TableFolder(spark, folder).table("landed_files"))
@@ -35,18 +30,18 @@ def latest_complete_period(spark: SparkSession, folder: str, as_of: date = AS_OF
 
 def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the provider's loaded rows have a common account, per feed, country and year."""
-    return labels.mapping_coverage(_classified(TableFolder(spark, folder)))
+    return labels.mapping_coverage(provider_labels(TableFolder(spark, folder)))
 
 
 def top_unmapped_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent account labels that each provider vocabulary lacks."""
-    return labels.most_frequent(labels.unmapped(_classified(TableFolder(spark, folder))))
+    return labels.most_frequent(labels.unmapped(provider_labels(TableFolder(spark, folder))))
 
 
 def unmapped_label_suggestions(spark: SparkSession, folder: str, max_edits: int = 3) -> DataFrame:
     """A common account for each unmapped label that is a near miss of a known one."""
     source = TableFolder(spark, folder)
-    return labels.suggestions(labels.unmapped(_classified(source)), source.table("account_map"), max_edits)
+    return labels.suggestions(labels.unmapped(provider_labels(source)), source.table("account_map"), max_edits)
 
 
 def coverage_profile_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,12 +12,10 @@ from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 
 
-def _file_rates(source: TableFolder, *feeds: str) -> DataFrame:
-    return provider.file_rates(provider.file_status(source.provider_rows(*feeds)), source.table("sheet_cells"))
-
-
 def _ledger(source: TableFolder, feed: str) -> DataFrame:
-    return provider.ledger(source.provider_rows(feed), _file_rates(source, feed), source.table("account_map"), feed)
+    rows = source.provider_rows(feed)
+    rates = provider.file_rates(provider.file_status(rows), source.table("sheet_cells"))
+    return provider.ledger(rows, rates, source.table("account_map"), feed)
 
 
 def provider_file_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +26,7 @@ def provider_file_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_file_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted file's year-end exchange rate, and whether it is only a stand-in."""
-    rates = _file_rates(TableFolder(spark, folder), provider.INCOME, provider.BALANCE)
+    rates = jobs.check_rates(TableFolder(spark, folder)).table
     return rates.select("file_path", "feed", "pais", "fx_rate", "defaulted")
 
 
@@ -67,22 +65,21 @@ def mx_income_annual(spark: SparkSession, folder: str) -> DataFrame:
 def provider_income_annual(spark: SparkSession, folder: str) -> DataFrame:
     """The six-country annual view of income by company, line and account."""
     source = TableFolder(spark, folder)
-    view = annual.income(_ledger(source, provider.INCOME), source.table("mx_income"))
-    return jobs.publish_annual(Warehouse.scratch(spark), "income", view).table
+    return jobs.publish_annual(source, Warehouse.scratch(spark), "income", _ledger(source, provider.INCOME)).table
 
 
 def provider_balance_annual(spark: SparkSession, folder: str) -> DataFrame:
     """The six-country annual view of balance sheets."""
-    rows = _ledger(TableFolder(spark, folder), provider.BALANCE).unionByName(mx_balance_load(spark, folder))
-    return jobs.publish_annual(Warehouse.scratch(spark), "balance", annual.balance(rows)).table
+    source = TableFolder(spark, folder)
+    rows = _ledger(source, provider.BALANCE).unionByName(mx_balance_load(spark, folder))
+    return jobs.publish_annual(source, Warehouse.scratch(spark), "balance", rows).table
 
 
 def full_income_annual(spark: SparkSession, folder: str) -> DataFrame:
     """The six-country annual view of full income statements, on which the market report is built."""
     source = TableFolder(spark, folder)
     filed = full_income.filed_rows(source.table("provider_rows"), source.table("sheet_cells"))
-    view = annual.full_income(full_income.statements(filed), source.table("account_map"), source.table("mx_income"))
-    return jobs.publish_annual(Warehouse.scratch(spark), "full_income", view).table
+    return jobs.publish_annual(source, Warehouse.scratch(spark), "full_income", full_income.statements(filed)).table
 
 
 def country_views_refresh(spark: SparkSession, folder: str) -> DataFrame:
