@@ -13,7 +13,7 @@ from primaledger.operators import grid
 from primaledger.operators.grid import SHEET
 from primaledger.operators.headers import HeaderRules, exactly, field
 from primaledger.operators.ranking import keep_first
-from primaledger.operators.rows import named, require_columns
+from primaledger.operators.rows import computed_once, named, require_columns
 from primaledger.sources import delimited
 from primaledger.sources.schemas import AR_BALANCE_COLUMNS
 
@@ -38,8 +38,12 @@ BALANCE_KEY = ["fecha_corte", "cia_id", "subramo_id", "cuenta_id"]
 FILING_ORDER = ["file_path", "line_no"]
 
 
-def _data_sheets(cells: DataFrame) -> DataFrame:
-    return cells.where((F.col("feed") == STATEMENTS) & ~is_index_sheet())
+def _statement_cells(cells: DataFrame) -> DataFrame:
+    return cells.where(F.col("feed") == STATEMENTS)
+
+
+def _data_sheets(sheets: DataFrame) -> DataFrame:
+    return computed_once(sheets, is_index=is_index_sheet()).where("NOT is_index").drop("is_index")
 
 
 def _locate_headers(cells: DataFrame) -> DataFrame:
@@ -51,8 +55,7 @@ def _locate_headers(cells: DataFrame) -> DataFrame:
         first_data_row=grid.first_row(company_one), marked_row=grid.first_row(number_mark), last_col=F.max("col_no")
     )
     return (
-        cells.groupBy(*SHEET)
-        .agg(*found)
+        _data_sheets(cells.groupBy(*SHEET).agg(*found))
         .where("first_data_row IS NOT NULL")
         .withColumn("header_row", F.expr("coalesce(marked_row, greatest(first_data_row - 1, 0))"))
     )
@@ -63,7 +66,7 @@ def sheet_headers(cells: DataFrame) -> DataFrame:
 
     A blank header takes the section title above it, or else ``col_<number>``. Repeats get ``_2``, ``_3``.
     """
-    cells = _data_sheets(cells)
+    cells = _statement_cells(cells)
     located = _locate_headers(cells)
     in_header = F.expr("row_no = header_row")
     in_titles = F.expr(f"row_no = greatest(header_row - 1, {SECTION_TITLE_ROW})")
@@ -98,7 +101,7 @@ def statement_layouts(cells: DataFrame) -> DataFrame:
     sheets = (
         sheet_headers(cells).groupBy(*SHEET, "first_data_row").agg(F.collect_list(column).alias("columns"))
     )
-    dates = workbook_dates(cells.where(F.col("feed") == STATEMENTS)).select("file_path", "fecha_corte")
+    dates = workbook_dates(_statement_cells(cells)).select("file_path", "fecha_corte")
     rules = [
         (F.expr(" AND ".join(f"contains(sheet, '{piece}')" for piece in pieces)), statement)
         for pieces, statement in STATEMENT_NAMES
@@ -115,8 +118,7 @@ def statements(cells: DataFrame, layouts: DataFrame) -> DataFrame:
         "empresa": grid.text_at(2),
     }
     companies = (
-        grid.sheet_rows(_data_sheets(cells), SHEET)
-        .withColumns(labels)
+        computed_once(grid.sheet_rows(_statement_cells(cells), SHEET), **labels)
         .where("nro >= 1 AND empresa IS NOT NULL")
         .join(layouts, SHEET)
         .where("row_no >= first_data_row")
@@ -138,8 +140,8 @@ def statements(cells: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def statement_rejects(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """Workbooks without a date, and sheets of the others that list no companies."""
-    dates = workbook_dates(cells.where(F.col("feed") == STATEMENTS))
-    unread = _data_sheets(cells).select(*SHEET).distinct().join(layouts, SHEET, "left")
+    dates = workbook_dates(_statement_cells(cells))
+    unread = _data_sheets(_statement_cells(cells).select(*SHEET).distinct()).join(layouts, SHEET, "left")
     skipped = unread.where("first_data_row IS NULL").select(F.col("file_path").alias("holder"), "sheet")
     return (
         dates.join(skipped, F.expr("holder = file_path AND fecha_corte IS NOT NULL"), "left")
@@ -164,18 +166,16 @@ def typed_balances(records: DataFrame) -> DataFrame:
 
     Records without a line code total the ones with one, and are dropped, as are undated records.
     """
-    cleaned = require_columns(records, [*FILING_ORDER, *AR_BALANCE_COLUMNS]).select(
-        *named(
-            fecha_corte=quarter_end(iso_date("indice_tiempo")),
-            cia_id=to_whole("cia_id"),
-            empresa=trimmed("cia_denominacion"),
-            subramo_id=trimmed("subramo_id"),
-            subramo=trimmed("subramo_descripcion"),
-            cuenta_id=trimmed("cuenta_id"),
-            cuenta=trimmed("cuenta_descripcion"),
-            importe=to_number("importe"),
-        ),
-        *FILING_ORDER,
+    cleaned = computed_once(
+        require_columns(records, [*FILING_ORDER, *AR_BALANCE_COLUMNS]),
+        fecha_corte=quarter_end(iso_date("indice_tiempo")),
+        cia_id=to_whole("cia_id"),
+        empresa=trimmed("cia_denominacion"),
+        subramo_id=trimmed("subramo_id"),
+        subramo=trimmed("subramo_descripcion"),
+        cuenta_id=trimmed("cuenta_id"),
+        cuenta=trimmed("cuenta_descripcion"),
+        importe=to_number("importe"),
     )
     line_rules = [(F.col("subramo").startswith(prefix), line) for prefix, line in ARGENTINE_PREFIXES.items()]
     return cleaned.where("fecha_corte IS NOT NULL AND subramo_id IS NOT NULL").select(

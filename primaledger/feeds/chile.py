@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.functions.dates import closing_date, month_start
-from primaledger.functions.text import file_name, non_empty, trimmed
+from primaledger.functions.text import captured, file_name, trimmed
 from primaledger.operators import grid
 from primaledger.operators.ranking import keep_first
-from primaledger.operators.rows import named
+from primaledger.operators.rows import computed_once, named
 
 STATEMENTS = "cl_statements"
 # Company types and the codes that stand for them in file names.
 COMPANY_TYPES = {"generales": "sg", "vida": "sv"}
-FILE_NAME = r"(?:^|/)cmf_fecu_(sg|sv)_([0-9]{4})Q([1-4])\.xls\z"
+FILE_NAME = r"^cmf_fecu_(sg|sv)_([0-9]{4})Q([1-4])\.xls\z"
 
 HEADER_ROW = 5
 FIRST_ACCOUNT_COLUMN = 4
@@ -24,12 +24,12 @@ CODED_HEADER = r"(?sU)^([0-9]+(?:\.[0-9]+){3})\s+(.*)"
 
 def company_type() -> Column:
     """The type code in a workbook's name, or null if the name isn't the regular one."""
-    return non_empty(F.regexp_extract("file_path", FILE_NAME, 1))
+    return captured(file_name(), FILE_NAME)
 
 
 def named_quarter() -> Column:
     """The end of the quarter in a workbook's name, or null if the name isn't the regular one."""
-    year, quarter = (F.regexp_extract("file_path", FILE_NAME, group).try_cast("int") for group in (2, 3))
+    year, quarter = (captured(file_name(), FILE_NAME, group).try_cast("int") for group in (2, 3))
     return F.last_day(month_start(year, quarter * 3))
 
 
@@ -79,16 +79,17 @@ def statements(cells: DataFrame, layouts: DataFrame) -> DataFrame:
         "rut": grid.text_at(1),
         "razon_social": grid.text_at(2),
         "tipo_compania": grid.text_at(3),
+        "file_name": file_name(),
+        "of_general_insurers": file_name().contains("_sg_"),
     }
     companies = (
-        grid.sheet_rows(_first_sheets(cells).where(f"row_no > {HEADER_ROW}"), grid.FILE)
-        .withColumns(labels)
+        computed_once(grid.sheet_rows(_first_sheets(cells).where(f"row_no > {HEADER_ROW}"), grid.FILE), **labels)
         .where("fecha_corte IS NOT NULL AND rut IS NOT NULL")
         .join(layouts, "file_path")
         .where(grid.above_footer())
     )
     figures = grid.melt_rows(companies, "file_path", "row_no", *labels)
-    precedence = [file_name().contains("_sg_").desc(), file_name().desc(), "file_path", "col_no", "row_no"]
+    precedence = [F.desc("of_general_insurers"), F.desc("file_name"), "file_path", "col_no", "row_no"]
     return keep_first(figures, ["rut", "fecha_corte", "cuenta"], precedence).selectExpr(
         "fecha_corte",
         "year(fecha_corte) AS ano",
@@ -127,14 +128,9 @@ def filed_companies(cells: DataFrame) -> DataFrame:
         .groupBy("file_path")
         .agg(F.expr(f"{with_tax_id} & ~{totals}").alias("companies"))
     )
-    return masks.select(
-        "file_path",
-        *named(
-            company_type=company_type(),
-            period_end=named_quarter(),
-            n_companies=F.expr("bit_count(companies & ~(companies + 1))"),
-        ),
-    )
+    run_of_ones = F.expr("bit_count(companies & ~(companies + 1))")
+    counts = computed_once(masks, company_type=company_type(), period_end=named_quarter(), n_companies=run_of_ones)
+    return counts.drop("companies")
 
 
 def has_companies(at_least: int) -> Column:

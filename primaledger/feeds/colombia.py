@@ -9,7 +9,7 @@ from primaledger.functions.lookups import lookup
 from primaledger.functions.numbers import to_number, to_whole
 from primaledger.functions.text import non_empty, slug, trimmed
 from primaledger.operators.headers import HeaderRules, exactly, field
-from primaledger.operators.rows import melt, require_columns
+from primaledger.operators.rows import computed_once, melt, require_columns
 from primaledger.sources import delimited
 from primaledger.sources.schemas import CO_AMOUNTS, CO_IDENTIFIERS
 
@@ -50,7 +50,7 @@ def filing_records(files: DataFrame) -> DataFrame:
 def _with_typed_identifiers(records: DataFrame) -> DataFrame:
     records = require_columns(records.withColumnRenamed("a_o", "ano"), [*RECORD, *CO_IDENTIFIERS])
     typed = {name: to_whole(name, "int") for name in ("ano", "mes")} | {n: trimmed(n) for n in NAME_COLUMNS}
-    return records.withColumns(typed).withColumn("periodo", month_start(F.col("ano"), F.col("mes")))
+    return computed_once(records, **typed).withColumn("periodo", month_start(F.col("ano"), F.col("mes")))
 
 
 def filings(records: DataFrame) -> DataFrame:
@@ -66,5 +66,5 @@ def lines(records: DataFrame) -> DataFrame:
     typed = _with_typed_identifiers(records)
     fields = melt(typed, kept, [name for name in COLOMBIAN_LINES if name in records.columns], "ramo", "amount")
     # Most fields are a plain zero, which is cheaper to compare than to parse.
-    amounts = fields.where("amount != '0'").withColumn("valor", to_number("amount")).where("valor != 0")
+    amounts = computed_once(fields.where("amount != '0'"), valor=to_number("amount")).where("valor != 0")
     return amounts.select(*kept, "ramo", lookup("ramo", COLOMBIAN_LINES).alias("lob_group"), "valor")

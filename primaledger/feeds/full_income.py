@@ -1,15 +1,15 @@
 """The data provider's full income statements: a wide sheet for Argentina, long sheets for four other countries."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.feeds.provider import FULL_INCOME, full_income_country
 from primaledger.functions.dates import MONTH_LABELS, label_month
 from primaledger.functions.numbers import to_number, to_whole
-from primaledger.functions.text import stripped, trimmed
+from primaledger.functions.text import captured, stripped, trimmed
 from primaledger.operators import grid
 from primaledger.operators.ranking import keep_first
-from primaledger.operators.rows import named, stack
+from primaledger.operators.rows import computed_once, named, stack
 
 WIDE_SHEET = "Cuadros"
 WIDE_COUNTRY = "AR"
@@ -27,62 +27,54 @@ def _wide_sheets(cells: DataFrame) -> DataFrame:
 
 def wide_layouts(cells: DataFrame) -> DataFrame:
     """One row per wide sheet with its ``columns``: those headed by a company and, under it, a period."""
-    is_period = (F.col("row_no") == 1) & stripped("cell_text").rlike(PERIOD)
-
-    def column(period_cell: Column) -> Column:
-        period = stripped(period_cell["cell_text"])
-        return F.struct(
-            *named(
-                col_no=period_cell["col_no"],
-                empresa=grid.text_at(period_cell["col_no"], "companies"),
-                ano=F.regexp_extract(period, PERIOD, 1).try_cast("int"),
-                mes=label_month(period),
-                periodo_str=period,
-            )
-        )
-
     headers = (
         _wide_sheets(cells)
         .where(f"row_no <= 1 AND col_no >= {FIRST_VALUE_COLUMN}")
-        .groupBy("file_path")
-        .agg(*named(companies=grid.gather_cells(F.col("row_no") == 0), periods=grid.gather_cells(is_period)))
-        .withColumn("companies", grid.by_column("companies"))
+        .repartition("file_path")
+        .groupBy("file_path", "col_no")
+        .agg(*(F.expr(f"max(IF(row_no = {row}, cell_text, NULL)) AS row_{row}") for row in (0, 1)))
+    )
+    period = stripped("row_1")
+    column = named(
+        empresa=trimmed("row_0"), ano=captured(period, PERIOD).try_cast("int"), mes=label_month(period), periodo_str=period
     )
-    columns = F.filter(F.transform("periods", column), lambda found: found["empresa"].isNotNull())
-    return headers.select("file_path", columns.alias("columns"))
+    usable = headers.where(period.rlike(PERIOD)).select("file_path", "col_no", *column).where("empresa IS NOT NULL")
+    return usable.groupBy("file_path").agg(F.collect_list(F.struct(*usable.columns[1:])).alias("columns"))
 
 
-def wide_rows(cells: DataFrame) -> DataFrame:
+def wide_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per account row and company-period column of the wide sheets, empty cells included."""
     body = grid.sheet_rows(_wide_sheets(cells).where(f"row_no >= {FIRST_ACCOUNT_ROW}"), grid.FILE)
-    labels = named(pais=F.lit(WIDE_COUNTRY), ramo=F.lit("TOTAL"), cuenta=grid.text_at(0), descripcion=grid.text_at(1))
-    melted = grid.melt_rows(body.join(wide_layouts(cells), "file_path"), "file_path", "row_no", *labels)
-    return melted.select("file_path", "row_no", "col_no", *COLUMNS)
+    accounts = computed_once(body, cuenta=grid.text_at(0), descripcion=grid.text_at(1)).join(layouts, "file_path")
+    melted = grid.melt_rows(accounts, "file_path", "row_no", "cuenta", "descripcion")
+    constants = {"pais": F.lit(WIDE_COUNTRY), "ramo": F.lit("TOTAL")}
+    return melted.withColumns(constants).select("file_path", "row_no", "col_no", *COLUMNS)
 
 
 def long_rows(rows: DataFrame) -> DataFrame:
     """The long sheets' rows with types. The country is the one in the file's name, not the one in the rows."""
-    typed = rows.where(F.col("feed") == FULL_INCOME).select(
+    placed = computed_once(rows.where(F.col("feed") == FULL_INCOME), pais=full_income_country(), mes=label_month("periodo"))
+    return placed.where(F.col("pais") != WIDE_COUNTRY).select(
         "file_path",
         "row_no",
+        "pais",
         "empresa",
+        "mes",
         "ramo",
         *named(
-            pais=full_income_country(),
             ano=to_whole("anio", "int"),
-            mes=label_month("periodo"),
             periodo_str=F.col("periodo"),
             cuenta=trimmed("codigo"),
             descripcion=F.col("cuenta"),
             valor=to_number("valor"),
         ),
     )
-    return typed.where(F.col("pais") != WIDE_COUNTRY)
 
 
 def filed_rows(rows: DataFrame, cells: DataFrame) -> DataFrame:
     """Everything in regularly named files, each read by the reader for its country, repeats included."""
-    return stack(wide_rows(cells.where(full_income_country() == WIDE_COUNTRY)), long_rows(rows))
+    layouts = computed_once(wide_layouts(cells), pais=full_income_country()).where(F.col("pais") == WIDE_COUNTRY)
+    return stack(wide_rows(cells, layouts), long_rows(rows))
 
 
 def statements(filed: DataFrame) -> DataFrame:
@@ -98,7 +90,7 @@ def file_intake(rows: DataFrame, cells: DataFrame) -> DataFrame:
         cells.where(of_feed).selectExpr("file_path", "false AS is_long", f"sheet = '{WIDE_SHEET}' AS is_wide"),
     )
     files = sheets.groupBy("file_path").agg(*named(is_long=F.bool_or("is_long"), is_wide=F.bool_or("is_wide")))
-    return files.withColumn("pais", full_income_country()).selectExpr(
+    return computed_once(files, pais=full_income_country()).selectExpr(
         "file_path",
         "pais",
         f"""CASE WHEN pais IS NULL THEN 'irregular_name'

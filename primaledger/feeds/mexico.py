@@ -10,10 +10,10 @@ from primaledger.feeds import provider
 from primaledger.functions.dates import iso_date, iso_or_day_first_date
 from primaledger.functions.lookups import lookup
 from primaledger.functions.text import folded, stripped, trimmed
-from primaledger.operators.vocabulary import with_accounts
 from primaledger.operators import grid
 from primaledger.operators.headers import HeaderRules, exactly, field
-from primaledger.operators.rows import named
+from primaledger.operators.rows import computed_once, named
+from primaledger.operators.vocabulary import with_accounts
 from primaledger.sources import workbooks
 
 POLICIES = "mx_policies"
@@ -94,12 +94,12 @@ def _result_sheets(cells: DataFrame) -> DataFrame:
     return cells.where(f"feed = '{RESULTS}' AND sheet_idx = 0")
 
 
-def _balance_files(cells: DataFrame) -> DataFrame:
-    return cells.where((F.col("feed") == provider.BALANCE) & provider.is_mexican_balance_file())
+def _balance_sheets(cells: DataFrame) -> DataFrame:
+    return cells.where(f"feed = '{provider.BALANCE}' AND sheet = '{BALANCE_SHEET}'")
 
 
-def _balance_sheets(cells: DataFrame) -> DataFrame:
-    return _balance_files(cells.where(F.col("sheet") == BALANCE_SHEET))
+def _mexican(files: DataFrame) -> DataFrame:
+    return computed_once(files, is_mexican=provider.is_mexican_balance_file()).where("is_mexican").drop("is_mexican")
 
 
 def _layouts(sheets: DataFrame, rules: HeaderRules) -> DataFrame:
@@ -146,7 +146,7 @@ def result_rejects(cells: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def balance_layouts(cells: DataFrame) -> DataFrame:
     """Where each balance sheet has its columns, and which ones are ``missing``."""
-    return _layouts(_balance_sheets(cells), BALANCE_HEADERS)
+    return _mexican(_layouts(_balance_sheets(cells), BALANCE_HEADERS))
 
 
 def balances(cells: DataFrame, layouts: DataFrame, account_map: DataFrame) -> DataFrame:
@@ -155,16 +155,13 @@ def balances(cells: DataFrame, layouts: DataFrame, account_map: DataFrame) -> Da
     A year without a rate of its own takes the newest one, even if it lies before all of them.
     """
     mexico = COUNTRIES["MX"]
-    filed = _body_rows(_balance_sheets(cells), layouts).select(
-        "file_path",
-        "row_no",
-        *named(
-            empresa=trimmed(_text("NOMBRE_CORTO")),
-            periodo=iso_date(_text("FECHA_CORTE")),
-            cuenta_source=trimmed(_text("DESCRIPCION")),
-            level=grid.whole_of(field("ID_NIVEL")).cast("string"),
-            valor_local=grid.amount_of(field("IMPORTE")) * 1e6,
-        ),
+    filed = computed_once(
+        _body_rows(_balance_sheets(cells), layouts),
+        empresa=trimmed(_text("NOMBRE_CORTO")),
+        periodo=iso_date(_text("FECHA_CORTE")),
+        cuenta_source=trimmed(_text("DESCRIPCION")),
+        level=grid.whole_of(field("ID_NIVEL")).cast("string"),
+        valor_local=grid.amount_of(field("IMPORTE")) * 1e6,
     )
     rate = lookup(F.year("periodo"), MXN_PER_USD, default=MXN_PER_USD[max(MXN_PER_USD)])
     year_end = filed.where("month(periodo) = 12 AND valor_local IS NOT NULL").withColumns(
@@ -187,7 +184,7 @@ def balances(cells: DataFrame, layouts: DataFrame, account_map: DataFrame) -> Da
 
 def balance_rejects(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """Mexican balance workbooks that lack the sheet or required columns."""
-    return _rejects(_balance_files(cells), layouts)
+    return _mexican(_rejects(cells.where(F.col("feed") == provider.BALANCE), layouts))
 
 
 def year_end_lines(income: DataFrame) -> DataFrame:

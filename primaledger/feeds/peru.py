@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from primaledger.feeds.titles import workbook_dates
+from primaledger.feeds.titles import TITLE_CELL, workbook_dates
+from primaledger.functions.dates import spanish_date
 from primaledger.functions.lookups import lookup
-from primaledger.functions.text import non_empty, stripped, trimmed
+from primaledger.functions.text import stripped, trimmed
 from primaledger.operators import grid
 from primaledger.operators.grid import FILE, SHEET
 from primaledger.operators.ranking import carry_down
-from primaledger.operators.rows import named
+from primaledger.operators.rows import computed_once, named, unnest
 
 STATEMENTS = "pe_statements"
 PREMIUMS = "pe_premiums"
@@ -35,38 +36,40 @@ def _dates(cells: DataFrame, feed: str) -> DataFrame:
     return workbook_dates(cells.where(F.col("feed") == feed))
 
 
-def _with_dates(layouts: DataFrame, cells: DataFrame, feed: str) -> DataFrame:
-    return layouts.join(_dates(cells, feed).select("file_path", "fecha_corte").dropna(), "file_path")
-
-
 def _is_footnote(pattern: str, below: int) -> Column:
     return F.expr(f"col_no = 0 AND row_no > {below}") & stripped("cell_text").rlike(pattern)
 
 
+def _labelled_rows(body: DataFrame, layouts: DataFrame, sheet: list[str]) -> DataFrame:
+    """The sheet rows above the footnotes that have a label, ``cuenta``, each with its sheet's layout."""
+    rows = computed_once(grid.sheet_rows(body, sheet), cuenta=grid.text_at(0)).where("cuenta IS NOT NULL")
+    return rows.join(layouts, sheet).where(grid.above_footer())
+
+
 def _statement_blocks(cells: DataFrame) -> DataFrame:
     """One row per sheet with its first footnote, and its ``blocks``: a company and the column of its total."""
     in_names = F.col("row_no") == COMPANY_ROW
     is_total = F.expr(f"row_no = {CURRENCY_ROW} AND col_no >= 2") & (stripped("cell_text") == "TOTAL")
     is_footnote = _is_footnote(STATEMENT_FOOTNOTE, below=CURRENCY_ROW)
+    name = F.nullif(trimmed("cell_text"), F.lit("Activo"))
 
     def block(total_col: Column) -> Column:
-        texts = (F.nullif(grid.text_at(total_col - back, "names"), F.lit("Activo")) for back in (2, 1, 0))
-        name = non_empty(F.regexp_replace(F.coalesce(*texts), r"(?U)\s*[0-9]+/\z", ""))
-        return F.struct(*named(total_col=total_col, empresa=name))
+        leftmost = F.coalesce(*(grid.cell_at(total_col - back, "names") for back in (2, 1, 0)))
+        unmarked = F.regexp_replace(stripped(leftmost["cell_text"]), r"(?U)\s*[0-9]+/\z", "")
+        return F.struct(*named(total_col=total_col, empresa=unmarked))
 
     sheets = (
         _statement_sheets(cells)
-        .where(in_names | is_total | is_footnote)
+        .where((in_names & name.isNotNull()) | is_total | is_footnote)
         .groupBy(*SHEET)
         .agg(
             grid.gather_cells(in_names).alias("names"),
-            F.collect_list(F.when(is_total, F.col("col_no"))).alias("total_cols"),
-            grid.first_row(is_footnote).alias("footer_row"),
+            F.expr(f"collect_list(IF(row_no = {CURRENCY_ROW}, col_no, NULL)) AS total_cols"),
+            grid.first_row(F.col("row_no") > CURRENCY_ROW).alias("footer_row"),
         )
-        .withColumn("names", grid.by_column("names"))
     )
-    blocks = F.filter(F.transform("total_cols", block), lambda found: found["empresa"].isNotNull())
-    return sheets.select(*SHEET, "footer_row", blocks.alias("blocks"))
+    blocks = F.filter(F.transform("total_cols", block), lambda found: found["empresa"] != "")
+    return computed_once(sheets, names=grid.by_column("names")).select(*SHEET, "footer_row", blocks.alias("blocks"))
 
 
 def company_blocks(cells: DataFrame) -> DataFrame:
@@ -75,29 +78,23 @@ def company_blocks(cells: DataFrame) -> DataFrame:
     Each ``TOTAL`` header closes a block of three. The name may stand over any of them and may end in a footnote
     mark. Blocks without a name are dropped.
     """
-    blocks = _statement_blocks(cells).select(*SHEET, F.inline("blocks"))
+    blocks = unnest(_statement_blocks(cells), "blocks")
     return blocks.selectExpr(*SHEET, "total_col", "total_col - 2 AS mn_col", "total_col - 1 AS me_col", "empresa")
 
 
 def statement_layouts(cells: DataFrame) -> DataFrame:
     """One row per statement sheet of a dated workbook."""
-    return _with_dates(_statement_blocks(cells), cells, STATEMENTS)
+    dates = _dates(cells, STATEMENTS).select("file_path", "fecha_corte").dropna()
+    return _statement_blocks(cells).join(dates, "file_path")
 
 
 def statements(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """Three amounts in thousands of soles for each labelled row and company, even if all are empty."""
-    accounts = (
-        grid.sheet_rows(_statement_sheets(cells).where(f"row_no > {CURRENCY_ROW}"), SHEET)
-        .withColumn("cuenta", grid.text_at(0))
-        .where("cuenta IS NOT NULL")
-        .join(layouts, SHEET)
-        .where(grid.above_footer())
-        .withColumn("hoja", lookup("sheet", STATEMENT_SHEETS))
-    )
+    accounts = _labelled_rows(_statement_sheets(cells).where(f"row_no > {CURRENCY_ROW}"), layouts, SHEET)
     amounts = {"mn": "total_col - 2", "me": "total_col - 1", "total": "total_col"}
-    return accounts.select("*", F.inline("blocks")).select(
+    return unnest(accounts, "blocks").select(
         "file_path",
-        "hoja",
+        lookup("sheet", STATEMENT_SHEETS).alias("hoja"),
         "row_no",
         "total_col",
         "fecha_corte",
@@ -122,16 +119,18 @@ def premium_layouts(cells: DataFrame) -> DataFrame:
     name = trimmed("cell_text")
     is_company = F.expr(f"row_no = {COMPANY_ROW} AND col_no >= 1") & ~name.rlike(r"(?i)^total|\(")
     is_footnote = _is_footnote(PREMIUM_FOOTNOTE, below=COMPANY_ROW)
+    is_title = F.expr(TITLE_CELL)
     sheets = (
         _premium_sheets(cells)
-        .where(is_company | is_footnote)
+        .where(is_title | is_company | is_footnote)
         .groupBy(*FILE)
         .agg(
-            F.collect_list(F.when(is_company, F.struct("col_no", name.alias("empresa")))).alias("columns"),
-            grid.first_row(is_footnote).alias("footer_row"),
+            F.max(F.when(is_title, F.col("cell_text"))).alias("title"),
+            F.collect_list(F.when(F.col("col_no") >= 1, F.struct("col_no", name.alias("empresa")))).alias("columns"),
+            grid.first_row(F.col("row_no") > COMPANY_ROW).alias("footer_row"),
         )
     )
-    return _with_dates(sheets, cells, PREMIUMS)
+    return computed_once(sheets, fecha_corte=spanish_date("title")).where("fecha_corte IS NOT NULL").drop("title")
 
 
 def premiums(cells: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -145,14 +144,8 @@ def premiums(cells: DataFrame, layouts: DataFrame) -> DataFrame:
         return column.withField("valor", grid.number_of(grid.cell_at(column["col_no"])))
 
     figures = F.filter(F.transform("columns", figure), lambda found: found["valor"].isNotNull())
-    labelled = (
-        grid.sheet_rows(_premium_sheets(cells).where(f"row_no > {COMPANY_ROW}"), FILE)
-        .withColumn("cuenta", grid.text_at(0))
-        .where("cuenta IS NOT NULL")
-        .join(layouts, "file_path")
-        .where(grid.above_footer())
-        .select("file_path", "row_no", "fecha_corte", "cuenta", figures.alias("figures"))
-    )
+    rows = _labelled_rows(_premium_sheets(cells).where(f"row_no > {COMPANY_ROW}"), layouts, FILE)
+    labelled = computed_once(rows, figures=figures).select("file_path", "row_no", "fecha_corte", "cuenta", "figures")
     first_level = "upper(cuenta) = cuenta OR cuenta RLIKE '^(RAMOS|TOTAL)'"
     headed = labelled.selectExpr(
         "*",
@@ -160,7 +153,7 @@ def premiums(cells: DataFrame, layouts: DataFrame) -> DataFrame:
         f"IF(size(figures) = 0, IF({first_level}, '', cuenta), NULL) AS lob_l2",
     )
     sectioned = carry_down(headed, FILE, "row_no", ["lob_l1", "lob_l2"])
-    return sectioned.select("*", F.inline("figures")).selectExpr(
+    return unnest(sectioned, "figures").selectExpr(
         "file_path",
         "row_no",
         "col_no",

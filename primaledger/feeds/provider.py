@@ -12,12 +12,12 @@ from primaledger.domain.countries import CURRENCIES, NAMES, PROVIDER_ALIASES, RE
 from primaledger.domain.lines import PROVIDER_LINES
 from primaledger.functions.dates import first_year, year_end
 from primaledger.functions.lookups import first_match, lookup
-from primaledger.functions.numbers import to_amount, to_number
+from primaledger.functions.numbers import is_amount, to_amount, to_number
 from primaledger.functions.text import delivery, file_name, non_empty, trimmed
-from primaledger.operators.vocabulary import with_accounts, with_line_classes
 from primaledger.operators import grid
 from primaledger.operators.headers import HeaderRules, exactly, field
-from primaledger.operators.rows import named
+from primaledger.operators.rows import computed_once, named
+from primaledger.operators.vocabulary import with_accounts, with_line_classes
 from primaledger.sources import workbooks
 
 INCOME = "provider_income"
@@ -45,6 +45,7 @@ HEADERS = HeaderRules(
     optional=("moneda",),
 )
 FULL_INCOME_COUNTRIES = {name: code for code, name in NAMES.items() if code != "MX"}
+FULL_INCOME_FILE_NAME = r"(?s)^(\w+) ER ..\.xlsx\z"
 DECEMBER = r"(?iU)^dic\s+([0-9]{4})"
 
 # Chilean and Colombian balance files borrow the rate of these income files of the same year, in this order.
@@ -74,7 +75,7 @@ LEDGER_COLUMNS = (
 
 def full_income_country() -> Column:
     """The country of a file named ``<Country> ER ??.xlsx``; null for any other name."""
-    return lookup(F.regexp_extract(file_name(), r"(?s)^(\w+) ER ..\.xlsx\z", 1), FULL_INCOME_COUNTRIES)
+    return lookup(F.regexp_extract(file_name(), FULL_INCOME_FILE_NAME, 1), FULL_INCOME_COUNTRIES)
 
 
 def is_mexican_balance_file() -> Column:
@@ -130,7 +131,7 @@ def body_rejects(files: DataFrame) -> DataFrame:
 
 def is_usable() -> Column:
     """Income is filed year to date, so only December rows with a plainly written amount count."""
-    return F.col("periodo").rlike(DECEMBER) & F.isnotnull(to_amount("valor"))
+    return F.col("periodo").rlike(DECEMBER) & is_amount("valor")
 
 
 def _country_code(name: Column) -> Column:
@@ -159,7 +160,7 @@ def file_status(rows: DataFrame) -> DataFrame:
         )
     )
     status = first_match([(F.col("n_usable") == 0, "no_december"), (F.isnull("pais"), "unknown_country")], "accepted")
-    return files.withColumn("pais", _country_code(F.col("country_name"))).select(
+    return computed_once(files, pais=_country_code(F.col("country_name"))).select(
         "file_path",
         "feed",
         "n_rows",
@@ -199,7 +200,7 @@ def _sheet_rates(cells: DataFrame) -> DataFrame:
 
 
 def file_rates(status: DataFrame, cells: DataFrame) -> DataFrame:
-    """The accepted files with their year-end ``fx_rate``, in local units per dollar.
+    """``status`` with each accepted file's year-end ``fx_rate``, in local units per dollar.
 
     Where no rate is found, 1 stands in and the file is marked ``defaulted``. Ecuador's currency is the dollar.
     Each rate is offered under its file's path, and a lender's also under delivery, country and year; each file
@@ -222,10 +223,9 @@ def file_rates(status: DataFrame, cells: DataFrame) -> DataFrame:
     own_year = F.regexp_extract(file_name(), r"([0-9]+)\.[^.]*\z", 1)
     wanted = F.when(borrows, loan_key("pais", own_year)).otherwise(F.col("file_path"))
     return (
-        accepted(status)
-        .withColumn("rate_key", wanted)
+        status.withColumn("rate_key", wanted)
         .join(offers, "rate_key", "left")
-        .withColumn("fx_rate", F.expr("IF(pais = 'EC', 1D, coalesce(rate, 1D))"))
+        .withColumn("fx_rate", F.expr("CASE WHEN pais = 'EC' THEN 1D WHEN pais IS NOT NULL THEN coalesce(rate, 1D) END"))
         .withColumn("defaulted", F.expr("pais != 'EC' AND fx_rate = 1"))
         .drop("rate_key", "rate")
     )
@@ -265,7 +265,7 @@ def ledger(rows: DataFrame, rates: DataFrame, account_map: DataFrame, feed: str)
         ),
     )
     in_millions = "in_local_millions" if feed == BALANCE else "false"
-    converted = typed.join(rates.where(of_feed), "file_path").selectExpr(
+    converted = typed.join(accepted(rates).where(of_feed), "file_path").selectExpr(
         "*",
         f"IF({in_millions}, amount * 1e6 / IF(fx_rate = 0, 1, fx_rate), amount * 1e3) AS valor",
         f"IF({in_millions}, amount * 1e6, amount * 1e3 * fx_rate) AS valor_local",

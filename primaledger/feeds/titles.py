@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from primaledger.functions.dates import spanish_date
 from primaledger.functions.lookups import first_match
+from primaledger.operators.rows import computed_once
 
 DATED_FEEDS = ("ar_statements", "pe_statements", "pe_premiums")
+TITLE_CELL = "row_no = 1 AND col_no = 0"
 
 
 def is_index_sheet() -> Column:
@@ -21,7 +23,7 @@ def workbook_dates(cells: DataFrame) -> DataFrame:
     exists but the cell is empty, no other sheet is tried.
     """
     sheets = cells.where(F.col("feed").isin(*DATED_FEEDS)).selectExpr(
-        "file_path", "feed", "sheet", "sheet_idx", "IF(row_no = 1 AND col_no = 0, cell_text, NULL) AS date_text"
+        "file_path", "feed", "sheet", "sheet_idx", f"IF({TITLE_CELL}, cell_text, NULL) AS date_text"
     )
     preference = first_match(
         [
@@ -32,10 +34,6 @@ def workbook_dates(cells: DataFrame) -> DataFrame:
         ]
     )
     best = F.when(F.isnotnull("preference"), F.struct("preference", F.isnull("date_text")))
-    return (
-        sheets.distinct()
-        .withColumn("preference", preference)
-        .groupBy("file_path", "feed")
-        .agg(F.min_by("date_text", best).alias("date_text"))
-        .withColumn("fecha_corte", spanish_date("date_text"))
-    )
+    files = sheets.distinct().withColumn("preference", preference).groupBy("file_path", "feed")
+    titled = files.agg(F.min_by("date_text", best).alias("date_text"))
+    return computed_once(titled, fecha_corte=spanish_date("date_text"))

@@ -3,21 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from primaledger.functions.text import stripped
+from primaledger.functions.text import captured
 
 MONTH_NAMES = (
     "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()
 )
 MONTH_LABELS = [name[:3] for name in MONTH_NAMES]
 
-ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:$|[ T][0-9]{1,2}:[0-9]{2})"
-DAY_FIRST_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+ISO_DATE = r"(?U)^\s*(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:\s*\z|[ T][0-9]{1,2}:[0-9]{2})"
+DAY_FIRST_DATE = r"(?U)^\s*([0-9]{2})/([0-9]{2})/([0-9]{4})\s*\z"
 MONTH_SLASH_YEAR = r"(?U)^\s*([0-9]{1,2})\s*/\s*([0-9]{4})"
 SPANISH_DATE = r"(?iU)([0-9]{1,2})\s+de\s+(\w+)\s+del?\s+([0-9]{4})"
 
 
 def _int_group(text: Column | str, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+    return captured(text, pattern, group).try_cast("int")
 
 
 def _place_in(word: Column, words: list[str]) -> Column:
@@ -31,8 +31,7 @@ def month_start(year: Column, month: Column) -> Column:
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """A date from its parts, or null if there is no such day."""
-    first = month_start(year, month)
-    return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
+    return F.try_make_timestamp_ntz(F.nullifzero(year), month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
 def year_end(year: Column) -> Column:
@@ -52,13 +51,12 @@ def latest_quarter_end(day: Column | str, strict: bool = False) -> Column:
 
 def iso_date(text: Column | str) -> Column:
     """A ``yyyy-MM-dd`` text as a date. A time after it is ignored."""
-    bare = stripped(text)
-    return F.when(bare.rlike(ISO_DATE), F.substring(bare, 1, 10).try_cast("date"))
+    return captured(text, ISO_DATE).try_cast("date")
 
 
 def iso_or_day_first_date(text: Column | str) -> Column:
     """A ``yyyy-MM-dd`` or ``dd/MM/yyyy`` text as a date."""
-    return iso_date(F.regexp_replace(stripped(text), DAY_FIRST_DATE, "$3-$2-$1"))
+    return iso_date(F.regexp_replace(text, DAY_FIRST_DATE, "$3-$2-$1"))
 
 
 def spanish_date(text: Column | str) -> Column:

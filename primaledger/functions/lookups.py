@@ -1,17 +1,17 @@
 """Small fixed tables as expressions, which need no join and work the same on streams."""
 
-import json
 from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from primaledger.functions.formulas import literal
+
 
 def lookup(key: Column | str, table: Mapping[Any, Any], default: Any = None) -> Column:
     """The value that ``table`` holds for ``key``; ``default`` for a null or unknown key."""
-    entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
-    found = F.try_element_at(entries, key)
+    found = F.try_element_at(F.expr(literal(dict(table))), key)
     return found if default is None else F.coalesce(found, F.lit(default))
 
 
@@ -22,9 +22,3 @@ def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Col
     for rule in others:
         choice = choice.when(*rule)
     return choice if default is None else choice.otherwise(default)
-
-
-def constant(table: Mapping[str, str] | Mapping[str, Mapping[str, str]]) -> Column:
-    """A dictionary of texts, or of such dictionaries, as a map."""
-    nested = any(isinstance(value, Mapping) for value in table.values())
-    return F.from_json(F.lit(json.dumps(table)), "map<string, map<string, string>>" if nested else "map<string, string>")

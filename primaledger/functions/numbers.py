@@ -1,73 +1,36 @@
-"""Reading numbers from text, and arithmetic that keeps unknown values unknown."""
-
-import sys
+"""Reading numbers from text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from primaledger.functions.text import stripped
+from primaledger.functions.text import captured
 
 # Spark's cast alone would also take "NaN", "inf", "12d" and "0x1p3".
-NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?$"
-INTEGER = r"^[+-]?[0-9]++(?:\.0*+)?$"
-STRICT_AMOUNT = r"^-?[0-9]++(?:\.[0-9]++)?$"
+NUMBER = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+INTEGER = r"(?U)^\s*+([+-]?[0-9]++)(?:\.0*+)?\s*+\z"
+PLAIN_AMOUNT = r"(?U)^\s*+(-?[0-9]++(?:\.[0-9]++)?)\s*+\z"
 
 
 def to_number(text: Column | str) -> Column:
     """Text with an optional sign, digits, point and exponent, as a double."""
-    bare = stripped(text)
-    return F.when(bare.rlike(NUMBER), bare.try_cast("double"))
+    return captured(text, NUMBER).try_cast("double")
+
+
+def is_amount(text: Column | str) -> Column:
+    """Whether ``to_amount`` can read ``text``."""
+    return F.replace(text, F.lit(",")).rlike(PLAIN_AMOUNT)
 
 
 def to_amount(text: Column | str) -> Column:
     """A plainly written amount such as ``-1,234.50``. ``1e3``, ``(5)``, ``.5`` and ``+7`` give null."""
-    bare = stripped(F.replace(text, F.lit(",")))
-    return F.when(bare.rlike(STRICT_AMOUNT), bare.try_cast("double"))
+    return captured(F.replace(text, F.lit(",")), PLAIN_AMOUNT).try_cast("double")
 
 
 def whole(number: Column, data_type: str = "bigint") -> Column:
     """A double as an integer, if it has no fraction and fits."""
-    return F.when(number == F.rint(number), number.try_cast(data_type))
+    return F.when(number % 1 == 0, number.try_cast(data_type))
 
 
 def to_whole(text: Column | str, data_type: str = "bigint") -> Column:
     """Text such as ``2024`` or ``2024.0`` as an integer. Long identifiers keep all their digits."""
-    bare = stripped(text)
-    digits = F.substring_index(bare, ".", 1).try_cast(data_type)
-    return F.when(bare.rlike(INTEGER), digits).otherwise(whole(to_number(text), data_type))
-
-
-def finite(number: Column) -> Column:
-    """``number``, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) <= sys.float_info.max, number)
-
-
-def rounded(number: Column, digits: int = 4) -> Column:
-    """``number`` to ``digits`` decimals, halves to even. Adding zero turns ``-0.0`` into ``0.0``."""
-    scale = 10.0**digits
-    return F.rint(number * scale) / scale + 0.0
-
-
-def millions(amount: Column) -> Column:
-    """An amount in millions, to four decimals."""
-    return rounded(amount / 1e6)
-
-
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """A quotient that is null unless the denominator is positive."""
-    return F.when(denominator > 0, F.try_divide(numerator, denominator))
-
-
-def share(part: Column | str, total: Column | str) -> Column:
-    """A quotient to four decimals that is null if ``total`` is zero."""
-    return rounded(F.try_divide(part, total))
-
-
-def capped(number: Column, low: float, high: float) -> Column:
-    """``number`` held within the bounds. Null stays null, which ``least`` and ``greatest`` alone ignore."""
-    return F.when(F.isnotnull(number), F.least(F.greatest(number, F.lit(low)), F.lit(high)))
-
-
-def within(number: Column, low: float, high: float) -> Column:
-    """``number``, or null outside the inclusive bounds."""
-    return F.when(number.between(low, high), number)
+    return F.coalesce(captured(text, INTEGER).try_cast(data_type), whole(to_number(text), data_type))

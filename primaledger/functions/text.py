@@ -25,12 +25,21 @@ def non_empty(text: Column | str) -> Column:
 
 def trimmed(text: Column | str) -> Column:
     """``text`` without white space at either end, or null if nothing is left."""
-    return non_empty(stripped(text))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most texts begin and end with a visible ASCII character. Seeing that costs a tenth of the search for spaces.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(non_empty(stripped(text)))
+
+
+def captured(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """What a group captures in the first match, or null. Casting the empty text of a miss would be slow."""
+    return non_empty(F.regexp_extract(text, pattern, group))
 
 
 def squeezed(text: Column | str) -> Column:
     """Trimmed ``text`` with one space for each run of white space."""
-    return F.regexp_replace(trimmed(text), r"(?U)\s+", " ")
+    return F.regexp_replace(non_empty(stripped(text)), r"(?U)\s+", " ")
 
 
 @cache

@@ -5,33 +5,51 @@ from pyspark.sql import functions as F
 
 from primaledger.domain.accounts import INCOME_ACCOUNTS, POSITION_ACCOUNTS, RESULT_ACCOUNTS
 from primaledger.domain.metrics import AMOUNTS, COMBINED_RATIO_PARTS, RATIO_RANGES
-from primaledger.functions.numbers import capped, millions, ratio
-from primaledger.indicators.extracts import COMPANY_YEAR, in_years, is_balance_row, is_income_row, is_market_row
+from primaledger.functions.formulas import capped, millions, ratio
+from primaledger.indicators.extracts import BALANCE_ROW, COMPANY_YEAR, INCOME_ROW, in_years, without_market_rows
+from primaledger.operators.rows import extended, named
 
 ACCOUNTS = (*INCOME_ACCOUNTS, *POSITION_ACCOUNTS)
 # Below this much equity in dollars, a return on it says nothing.
 MIN_EQUITY = 1e6
 
-
-def statements(ledger: DataFrame, years: range) -> DataFrame:
+RATIOS = {
+    "retention_rate": ratio("net_retained_premiums", "gross_premiums"),
+    "cession_rate": ratio("ceded_premiums", "gross_premiums"),
+    "loss_ratio_gross": ratio(
+        "IF(pais = 'MX', net_claims_and_policy_obligations, claims_incurred)", "net_retained_premiums"
+    ),
+    "loss_ratio_net": ratio("net_claims_and_policy_obligations", "net_earned_premiums"),
+    "commission_ratio": ratio("agent_commissions", "net_retained_premiums"),
+    "net_acq_cost_ratio": ratio("net_acquisition_costs", "net_retained_premiums"),
+    "admin_expense_ratio": ratio("admin_expenses", "net_retained_premiums"),
+    "technical_margin": ratio("technical_profit_loss", "gross_premiums"),
+    "asset_leverage": ratio("total_assets", "shareholders_equity"),
+    "reserves_to_premiums": ratio("technical_reserves", "gross_premiums"),
+    "roe": f"IF(abs(shareholders_equity) > {MIN_EQUITY}, try_divide(net_income_loss, shareholders_equity), NULL)",
+}
+# Where a cost is not filed, the technical result still tells what all costs came to.
+COMBINED_RATIO = (
+    f"coalesce({' + '.join(COMBINED_RATIO_PARTS)}, 1 - {ratio('technical_profit_loss', 'net_retained_premiums')})"
+)
+
+
+def statements(ledger: DataFrame, years: range, include_market_rows: bool = False) -> DataFrame:
     """One wide row per named company and year, with ``pl_<account>`` and ``bs_<account>`` columns.
 
     Income statement and balance sheet are pivoted together, which takes one scan and one shuffle and no join.
+    Market totals are left out unless asked for, because beside the companies they double the market.
     """
 
-    def account(aggregate: str, vista: str, prefix: str, code: str):
-        return F.expr(f"{aggregate}(IF(cuenta_code = '{code}' AND vista = '{vista}', valor_usd, NULL)) AS {prefix}_{code}")
-
-    of_companies = F.isnotnull("empresa") & ~is_market_row()
-    return (
-        ledger.where(in_years(years) & (is_income_row() | is_balance_row()) & of_companies)
-        .groupBy(*COMPANY_YEAR)
-        .agg(
-            F.expr("count_if(vista = 'full_income') AS n_income_rows"),
-            *(account("sum", "full_income", "pl", code) for code in INCOME_ACCOUNTS),
-            *(account("avg", "balance", "bs", code) for code in (*POSITION_ACCOUNTS, *RESULT_ACCOUNTS)),
-        )
-    )
+    def amount(vista: str, code: str) -> str:
+        return f"IF(cuenta_code = '{code}' AND vista = '{vista}', valor_usd, NULL)"
+
+    columns = {"n_income_rows": "count_if(vista = 'full_income')"}
+    columns |= {f"pl_{code}": f"sum({amount('full_income', code)})" for code in INCOME_ACCOUNTS}
+    columns |= {f"bs_{code}": f"avg({amount('balance', code)})" for code in (*POSITION_ACCOUNTS, *RESULT_ACCOUNTS)}
+    rows = ledger.where(in_years(years)).where(f"({INCOME_ROW} OR {BALANCE_ROW}) AND empresa IS NOT NULL")
+    pivoted = rows.groupBy(*COMPANY_YEAR).agg(*named(**columns))
+    return pivoted if include_market_rows else without_market_rows(pivoted)
 
 
 def group_statements(company_statements: DataFrame, groups: DataFrame) -> DataFrame:
@@ -55,34 +73,19 @@ def accounts(wide_statements: DataFrame) -> DataFrame:
 
 
 def with_indicators(account_columns: DataFrame) -> DataFrame:
-    """Add the amounts in millions and the ratios, each capped to its plausible range."""
-    gross, retained, equity = map(F.col, ("gross_premiums", "net_retained_premiums", "shareholders_equity"))
-    net_claims, technical = F.col("net_claims_and_policy_obligations"), F.col("technical_profit_loss")
-    claims = F.when(F.col("pais") == "MX", net_claims).otherwise(F.col("claims_incurred"))
-    ratios = {
-        "retention_rate": ratio(retained, gross),
-        "cession_rate": ratio(F.col("ceded_premiums"), gross),
-        "loss_ratio_gross": ratio(claims, retained),
-        "loss_ratio_net": ratio(net_claims, F.col("net_earned_premiums")),
-        "commission_ratio": ratio(F.col("agent_commissions"), retained),
-        "net_acq_cost_ratio": ratio(F.col("net_acquisition_costs"), retained),
-        "admin_expense_ratio": ratio(F.col("admin_expenses"), retained),
-        "technical_margin": ratio(technical, gross),
-        "asset_leverage": ratio(F.col("total_assets"), equity),
-        "reserves_to_premiums": ratio(F.col("technical_reserves"), gross),
-        "roe": F.when(F.abs(equity) > MIN_EQUITY, F.try_divide("net_income_loss", equity)),
-    }
-    simple = account_columns.withColumns(
-        {name: millions(F.col(code)) for name, code in AMOUNTS.items()}
-        | {name: capped(value, *RATIO_RANGES[name]) for name, value in ratios.items()}
+    """Add the amounts in millions and the ratios, each capped to its plausible range.
+
+    A net loss ratio that reaches its cap is taken for a filing error, and is null.
+    """
+    simple = account_columns.selectExpr(
+        "*",
+        *(f"{millions(code)} AS {name}" for name, code in AMOUNTS.items()),
+        *(f"{capped(formula, *RATIO_RANGES[name])} AS {name}" for name, formula in RATIOS.items()),
     )
-    # Where a cost is not filed, the technical result still tells what all costs came to.
-    combined = F.coalesce(F.expr(" + ".join(COMBINED_RATIO_PARTS)), 1 - ratio(technical, retained))
-    return simple.withColumns(
-        {
-            "combined_ratio_gross": capped(combined, *RATIO_RANGES["combined_ratio_gross"]),
-            "loss_ratio_net": F.nullif("loss_ratio_net", F.lit(RATIO_RANGES["loss_ratio_net"][1])),
-        }
+    return extended(
+        simple,
+        combined_ratio_gross=capped(COMBINED_RATIO, *RATIO_RANGES["combined_ratio_gross"]),
+        loss_ratio_net=f"nullif(loss_ratio_net, {RATIO_RANGES['loss_ratio_net'][1]})",
     )
 
 

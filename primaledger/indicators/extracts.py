@@ -3,6 +3,7 @@
 The ledger holds a company's total beside its lines, and a market's total beside its companies.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from primaledger.domain.accounts import BALANCE_ACCOUNTS, INCOME_ACCOUNTS
 from primaledger.domain.countries import MARKET_TOTAL_NAMES
 from primaledger.domain.lines import PORTFOLIO
-from primaledger.functions.numbers import rounded
+from primaledger.functions.formulas import rounded
 from primaledger.ledger.annual import as_one_ledger
-from primaledger.operators.rows import named
+from primaledger.operators.rows import computed_once, named
 
 HISTORY_YEARS = 5
 COMPANY_YEAR = ["pais", "empresa", "anio"]
@@ -24,6 +25,22 @@ LINE_AMOUNTS = {
     "claims_usd": "claims_incurred",
 }
 
+_COMPANY_YEAR = "pais string, empresa string, anio int"
+SCHEMAS = {
+    "pl": f"{_COMPANY_YEAR}, cuenta_code string, valor_usd double, valor_local double, fx_rate double, "
+    "moneda_local string",
+    "lob": f"{_COMPANY_YEAR}, lob_l1_en string, lob_l1_es string, gwp_usd double, net_premiums_usd double, "
+    "claims_usd double",
+    "bs": f"{_COMPANY_YEAR}, cuenta_code string, valor_usd double",
+}
+
+# The rows that add up to a company are its total rows, but in Mexico its lines.
+COMPANY_TOTAL = f"IF(pais = 'MX', lob_l1_en IS DISTINCT FROM '{PORTFOLIO}', is_total_lob)"
+SINGLE_LINE = f"(NOT is_total_lob AND lob_l1_en != '{PORTFOLIO}')"
+INCOME_ROW = f"(vista = 'full_income' AND cuenta_code IN {INCOME_ACCOUNTS} AND {COMPANY_TOTAL})"
+LINE_ROW = f"(vista = 'income' AND cuenta_code IN {tuple(LINE_AMOUNTS.values())} AND {SINGLE_LINE})"
+BALANCE_ROW = f"(vista = 'balance' AND cuenta_code IN {BALANCE_ACCOUNTS})"
+
 
 def history(year: int) -> range:
     """The years of a report's window, which ends with its focus year."""
@@ -36,37 +53,21 @@ def only(year: int) -> range:
 
 
 def in_years(years: range) -> Column:
-    return F.col("anio").between(years[0], years[-1])
-
-
-def is_market_row() -> Column:
-    """Whether ``empresa`` is a market's total under a company-like name. A null name is not."""
-    return F.coalesce(F.col("empresa").rlike(rf"(?iU)^\s*(?:{'|'.join(MARKET_TOTAL_NAMES)})\s*\z"), F.lit(False))
-
+    return F.expr(f"anio BETWEEN {years[0]} AND {years[-1]}")
 
-def is_company_total() -> Column:
-    """The rows that add up to a company: its total rows, but in Mexico its lines."""
-    return F.expr(f"IF(pais = 'MX', lob_l1_en IS DISTINCT FROM '{PORTFOLIO}', is_total_lob)")
 
+def without_market_rows(frame: DataFrame) -> DataFrame:
+    """Drop the rows whose ``empresa`` is a market's total under a company-like name. A null name is none.
 
-def is_line() -> Column:
-    """The rows of single lines of business."""
-    return F.expr(f"NOT is_total_lob AND lob_l1_en != '{PORTFOLIO}'")
-
-
-def is_income_row() -> Column:
-    """The rows of companies' full income statements."""
-    return (F.col("vista") == "full_income") & F.col("cuenta_code").isin(*INCOME_ACCOUNTS) & is_company_total()
-
-
-def is_balance_row() -> Column:
-    """The rows of companies' balance sheets."""
-    return (F.col("vista") == "balance") & F.col("cuenta_code").isin(*BALANCE_ACCOUNTS)
+    The test stays where it is put, so after an aggregate it runs once per company and not once per ledger row.
+    """
+    is_market = F.col("empresa").rlike(rf"(?iU)^\s*(?:{'|'.join(MARKET_TOTAL_NAMES)})\s*\z")
+    return computed_once(frame, _is_market=is_market).where("_is_market IS NOT TRUE").drop("_is_market")
 
 
 def income(ledger: DataFrame, years: range) -> DataFrame:
     """Each company's yearly income accounts, in dollars and in local currency."""
-    accounts = ledger.where(in_years(years) & is_income_row()).groupBy(*COMPANY_YEAR, "cuenta_code")
+    accounts = ledger.where(in_years(years)).where(INCOME_ROW).groupBy(*COMPANY_YEAR, "cuenta_code")
     return accounts.agg(
         *named(
             valor_usd=F.sum("valor_usd"),
@@ -79,14 +80,13 @@ def income(ledger: DataFrame, years: range) -> DataFrame:
 
 def by_line(ledger: DataFrame, years: range) -> DataFrame:
     """Each company's yearly premiums and claims by line of business. An account it doesn't file is null."""
-    wanted = (F.col("vista") == "income") & F.col("cuenta_code").isin(*LINE_AMOUNTS.values()) & is_line()
     sums = (F.expr(f"sum(IF(cuenta_code = '{code}', valor_usd, NULL)) AS {name}") for name, code in LINE_AMOUNTS.items())
-    return ledger.where(in_years(years) & wanted).groupBy(*COMPANY_YEAR, *LINE).agg(*sums)
+    return ledger.where(in_years(years)).where(LINE_ROW).groupBy(*COMPANY_YEAR, *LINE).agg(*sums)
 
 
 def balance(ledger: DataFrame, years: range) -> DataFrame:
     """Each company's yearly balance-sheet accounts: the mean of whatever was filed for them."""
-    accounts = ledger.where(in_years(years) & is_balance_row()).groupBy(*COMPANY_YEAR, "cuenta_code")
+    accounts = ledger.where(in_years(years)).where(BALANCE_ROW).groupBy(*COMPANY_YEAR, "cuenta_code")
     return accounts.agg(F.avg("valor_usd").alias("valor_usd"))
 
 
@@ -107,22 +107,18 @@ class Extracts(NamedTuple):
         return as_one_ledger(full_income=totals, balance=self.bs)
 
 
-def mean_rate(weight: Column | None = None) -> Column:
-    """Aggregate per ``pais``: local units per dollar to four decimals. Ecuador's currency is the dollar."""
-    mean = F.avg("fx_rate") if weight is None else F.sum(F.col("fx_rate") * weight) / F.sum(weight)
-    return F.when(F.col("pais") == "EC", 1.0).otherwise(rounded(mean))
-
+def exchange_rates(rows: DataFrame, by: Sequence[str] = ("vista", "pais", "anio")) -> DataFrame:
+    """The mean ``rate`` for switching to local currency, and the spread of the stored rates.
 
-def exchange_rates(ledger: DataFrame) -> DataFrame:
-    """The rate to switch each view, country and year to local currency, and the spread of the stored rates."""
-    year = ["vista", "pais", "anio"]
-    uses = ledger.where("anio IS NOT NULL").groupBy(*year, "moneda_local", "fx_rate").count()
-    return uses.groupBy(*year).agg(
+    Ecuador's currency is the dollar, so its rate is 1 whatever is stored.
+    """
+    uses = rows.where("anio IS NOT NULL").groupBy(*by, "moneda_local", "fx_rate").count()
+    return uses.groupBy(*by).agg(
         *named(
-            moneda_local=F.max("moneda_local"),
-            rate=mean_rate(weight=F.col("count")),
-            n_rates=F.count_distinct("fx_rate"),
-            min_rate=F.min("fx_rate"),
-            max_rate=F.max("fx_rate"),
+            moneda_local="max(moneda_local)",
+            rate=f"IF(pais = 'EC', 1D, {rounded('sum(fx_rate * count) / sum(count)')})",
+            n_rates="count(DISTINCT fx_rate)",
+            min_rate="min(fx_rate)",
+            max_rate="max(fx_rate)",
         )
     )

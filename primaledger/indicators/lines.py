@@ -1,42 +1,40 @@
 """Business mix and growth by line of business, from the extract of premiums and claims by line."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from primaledger.functions.numbers import millions, rounded, share
-from primaledger.indicators.extracts import LINE, LINE_AMOUNTS, is_market_row
-from primaledger.operators.rows import named
+from primaledger.functions.formulas import millions, rounded, share
+from primaledger.indicators.extracts import LINE, LINE_AMOUNTS, without_market_rows
+from primaledger.operators.rows import extended, named
 
 
-def _figures(owner: list[str], mix: str) -> dict[str, Column]:
+def _figures(owner: str, mix: str) -> list[Column]:
     """A line's place and ratios among the few lines of its owner. Unlike elsewhere, claims are over gross premiums."""
-    all_lines = Window.partitionBy(*owner)
-    total = F.sum("gwp_usd").over(all_lines)
-    return {
-        "rank_no": F.row_number().over(all_lines.orderBy(F.desc_nulls_last("gwp_usd"), *LINE)),
-        "gwp_usd_mm": millions(F.nullifzero("gwp_usd")),
-        "total_gwp_usd_mm": millions(total),
-        mix: share("gwp_usd", total),
-        "retention_rate": share("net_premiums_usd", "gwp_usd"),
-        "loss_ratio_gross": share("claims_usd", "gwp_usd"),
-    }
+    total = f"sum(gwp_usd) OVER (PARTITION BY {owner})"
+    return named(
+        rank_no=f"row_number() OVER (PARTITION BY {owner} ORDER BY gwp_usd DESC NULLS LAST, lob_l1_en, lob_l1_es)",
+        gwp_usd_mm=millions("nullif(gwp_usd, 0)"),
+        total_gwp_usd_mm=millions(total),
+        **{mix: share("gwp_usd", total)},
+        retention_rate=share("net_premiums_usd", "gwp_usd"),
+        loss_ratio_gross=share("claims_usd", "gwp_usd"),
+    )
 
 
 def company_mix(by_line: DataFrame, year: int) -> DataFrame:
     """Each named company's lines in one year, with their share of its premiums in ``gwp_mix``."""
-    lines = by_line.where((F.col("anio") == year) & F.isnotnull("empresa") & ~is_market_row())
-    figures = _figures(["pais", "empresa"], mix="gwp_mix")
-    return lines.select("pais", "empresa", *LINE, *named(**figures)).drop("total_gwp_usd_mm")
+    lines = without_market_rows(by_line.where(f"anio = {year} AND empresa IS NOT NULL"))
+    return lines.select("pais", "empresa", *LINE, *_figures("pais, empresa", "gwp_mix")).drop("total_gwp_usd_mm")
 
 
-def _market_lines(by_line: DataFrame, *years: int) -> DataFrame:
-    lines = by_line.where(F.col("anio").isin(*years) & ~is_market_row()).groupBy("pais", "anio", *LINE)
-    return lines.agg(*(F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in LINE_AMOUNTS))
+def _market_lines(by_line: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    lines = without_market_rows(by_line.where(f"anio BETWEEN {first_year} AND {last_year}"))
+    sums = {name: f"coalesce(sum({name}), 0D)" for name in LINE_AMOUNTS}
+    return lines.groupBy("pais", "anio", *LINE).agg(*named(**sums))
 
 
 def market_mix(by_line: DataFrame, year: int) -> DataFrame:
     """Each market's lines in one year, with their share of its premiums in ``market_mix``."""
-    return _market_lines(by_line, year).select("pais", *LINE, *named(**_figures(["pais"], mix="market_mix")))
+    return _market_lines(by_line, year, year).select("pais", *LINE, *_figures("pais", "market_mix"))
 
 
 def market_mix_with_growth(by_line: DataFrame, year: int) -> DataFrame:
@@ -44,13 +42,13 @@ def market_mix_with_growth(by_line: DataFrame, year: int) -> DataFrame:
 
     Growth is measured from the published, rounded premiums. A new line has neither figure.
     """
-    year_before = F.expr(f"sum(IF(anio = {year - 1}, gwp_usd, NULL))")
-    priors = {
-        "prior": year_before.over(Window.partitionBy("pais", "lob_l1_en")),
-        "prior_total": year_before.over(Window.partitionBy("pais")),
-    }
-    lines = _market_lines(by_line, year - 1, year).repartition("pais").withColumns(priors).where(f"anio = {year}")
-    mix = lines.select("pais", *LINE, *named(**_figures(["pais"], mix="market_mix")), *priors)
-    growth = F.expr("try_divide(coalesce(gwp_usd_mm, 0D) * 1e6 - prior, prior)")
-    contribution = growth * F.try_divide("prior", "prior_total")
-    return mix.withColumns({"gwp_yoy": rounded(growth), "vpp": rounded(contribution)}).drop(*priors)
+    year_before = f"sum(IF(anio = {year - 1}, gwp_usd, NULL))"
+    both_years = extended(
+        _market_lines(by_line, year - 1, year).repartition("pais"),
+        prior=f"{year_before} OVER (PARTITION BY pais, lob_l1_en)",
+        prior_total=f"{year_before} OVER (PARTITION BY pais)",
+    )
+    mix = both_years.where(f"anio = {year}").select("pais", *LINE, *_figures("pais", "market_mix"), "prior", "prior_total")
+    growth = "try_divide(coalesce(gwp_usd_mm, 0D) * 1e6 - prior, prior)"
+    grown = extended(mix, gwp_yoy=rounded(growth), vpp=rounded(f"{growth} * try_divide(prior, prior_total)"))
+    return grown.drop("prior", "prior_total")

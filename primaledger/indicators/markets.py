@@ -4,13 +4,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from primaledger.domain.metrics import COMBINED_RATIO_PARTS, PUBLISHED_AMOUNTS, RATIO_RANGES
-from primaledger.functions.numbers import ratio, rounded, share, within
+from primaledger.functions.formulas import ratio, rounded, share, within
 from primaledger.indicators.companies import MIN_EQUITY
-from primaledger.operators.rows import named
+from primaledger.operators.rows import extended, named
 
-# Markets have no net loss ratio and no commission ratio.
-RATIOS = tuple(name for name in RATIO_RANGES if name not in ("loss_ratio_net", "commission_ratio"))
-METRICS = (*PUBLISHED_AMOUNTS, *RATIOS)
+_EQUITY = f"IF(equity_usd_mm > {MIN_EQUITY / 1e6}, equity_usd_mm, NULL)"
+RATIOS = {
+    "retention_rate": "try_divide(net_premiums_usd_mm, gwp_usd_mm)",
+    "cession_rate": "try_divide(ceded_premiums_usd_mm, gwp_usd_mm)",
+    "loss_ratio_gross": "try_divide(nullif(weighted_loss_ratio_gross, 0), net_premiums_usd_mm)",
+    "net_acq_cost_ratio": "try_divide(weighted_net_acq_cost_ratio, net_premiums_usd_mm)",
+    "admin_expense_ratio": "try_divide(weighted_admin_expense_ratio, net_premiums_usd_mm)",
+    "technical_margin": "try_divide(technical_result_usd_mm, gwp_usd_mm)",
+    "asset_leverage": f"try_divide(total_assets_usd_mm, {_EQUITY})",
+    "reserves_to_premiums": ratio("technical_reserves_usd_mm", "gwp_usd_mm"),
+    "roe": f"try_divide(net_income_usd_mm, {_EQUITY})",
+}
+COMBINED_RATIO = f"nullif({' + '.join(f'coalesce({name}, 0D)' for name in COMBINED_RATIO_PARTS)}, 0)"
+METRICS = (*PUBLISHED_AMOUNTS, *(name for name in RATIO_RANGES if name in (*RATIOS, "combined_ratio_gross")))
 
 # Quality flags and the conditions that raise them. Errors block publication; warnings don't.
 ERRORS = {"no_gwp_data": "gwp_usd_mm IS NULL OR gwp_usd_mm <= 0"}
@@ -24,50 +35,33 @@ def metrics(company_metrics: DataFrame) -> DataFrame:
     totals. A ratio outside its plausible range is null.
     """
     # The companies' amounts have four decimals. Rounding their sum to four removes the order of addition from it.
-    totals = company_metrics.groupBy("pais", "anio").agg(
-        F.count("*").alias("n_insurers"),
-        *(rounded(F.expr(f"coalesce(sum({name}), 0D)")).alias(name) for name in PUBLISHED_AMOUNTS),
-        *(F.expr(f"coalesce(sum({name} * net_premiums_usd_mm), 0D) AS {name}") for name in COMBINED_RATIO_PARTS),
-    )
-    gross = F.col("gwp_usd_mm")
-    equity = F.when(F.col("equity_usd_mm") > MIN_EQUITY / 1e6, F.col("equity_usd_mm"))
-    ratios = {
-        "retention_rate": F.try_divide("net_premiums_usd_mm", gross),
-        "cession_rate": F.try_divide("ceded_premiums_usd_mm", gross),
-        "loss_ratio_gross": F.try_divide(F.nullifzero("loss_ratio_gross"), "net_premiums_usd_mm"),
-        "net_acq_cost_ratio": F.try_divide("net_acq_cost_ratio", "net_premiums_usd_mm"),
-        "admin_expense_ratio": F.try_divide("admin_expense_ratio", "net_premiums_usd_mm"),
-        "technical_margin": F.try_divide("technical_result_usd_mm", gross),
-        "asset_leverage": F.try_divide("total_assets_usd_mm", equity),
-        "reserves_to_premiums": ratio(F.col("technical_reserves_usd_mm"), gross),
-        "roe": F.try_divide("net_income_usd_mm", equity),
-    }
-    combined = F.nullifzero(F.expr(" + ".join(f"coalesce({name}, 0D)" for name in COMBINED_RATIO_PARTS)))
+    sums = {name: rounded(f"coalesce(sum({name}), 0D)") for name in PUBLISHED_AMOUNTS}
+    sums |= {f"weighted_{name}": f"coalesce(sum({name} * net_premiums_usd_mm), 0D)" for name in COMBINED_RATIO_PARTS}
     return (
-        totals.withColumns({name: within(value, *RATIO_RANGES[name]) for name, value in ratios.items()})
-        .withColumn("combined_ratio_gross", combined)
-        .select("pais", "anio", "n_insurers", *METRICS)
+        company_metrics.groupBy("pais", "anio")
+        .agg(*named(n_insurers="count(*)", **sums))
+        .selectExpr("*", *(f"{within(formula, *RATIO_RANGES[name])} AS {name}" for name, formula in RATIOS.items()))
+        .selectExpr("*", f"{COMBINED_RATIO} AS combined_ratio_gross")
+        .selectExpr("pais", "anio", "n_insurers", *METRICS)
     )
 
 
 def with_growth(markets: DataFrame) -> DataFrame:
     """Add ``gwp_yoy``, the growth of premiums on exactly the year before. A gap or a zero gives null."""
     year_before = Window.partitionBy("pais").orderBy("anio").rangeBetween(-1, -1)
-    prior = F.max("gwp_usd_mm").over(year_before)
-    return markets.withColumn("gwp_yoy", share(F.nullifzero("gwp_usd_mm") - prior, prior))
+    compared = markets.withColumn("prior", F.max("gwp_usd_mm").over(year_before))
+    return extended(compared, gwp_yoy=share("nullif(gwp_usd_mm, 0) - prior", "prior")).drop("prior")
 
 
 def with_regional_share(markets: DataFrame) -> DataFrame:
     """Add each year's regional premiums and number of countries, and each country's share and rank."""
-    region = Window.partitionBy("anio")
-    total = rounded(F.sum("gwp_usd_mm").over(region))
-    return markets.withColumns(
-        {
-            "rank_no": F.row_number().over(region.orderBy(F.desc("gwp_usd_mm"), "pais")),
-            "regional_share": share("gwp_usd_mm", total),
-            "total_gwp_usd_mm": total,
-            "n_countries": F.count("*").over(region),
-        }
+    total = rounded("sum(gwp_usd_mm) OVER (PARTITION BY anio)")
+    return extended(
+        markets,
+        rank_no="row_number() OVER (PARTITION BY anio ORDER BY gwp_usd_mm DESC, pais)",
+        regional_share=share("gwp_usd_mm", total),
+        total_gwp_usd_mm=total,
+        n_countries="count(*) OVER (PARTITION BY anio)",
     )
 
 

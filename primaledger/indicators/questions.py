@@ -9,11 +9,12 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from primaledger.functions.numbers import rounded
+from primaledger.functions.formulas import rounded
 from primaledger.operators.ranking import top_k
 
 OPERATING_PROFIT = "Utilidad (Pérdida) de la Operación"
 VALUE = "utilidad_operacion"
+TOTAL = f"{rounded('sum(importe)', 2)} AS {VALUE}"
 
 
 def _is_concept(income: DataFrame, concept: str) -> Column:
@@ -21,7 +22,7 @@ def _is_concept(income: DataFrame, concept: str) -> Column:
 
 
 def _totals(income: DataFrame, concept: str, *by: str) -> DataFrame:
-    return income.where(_is_concept(income, concept)).groupBy(*by).agg(rounded(F.sum("importe"), 2).alias(VALUE))
+    return income.where(_is_concept(income, concept)).groupBy(*by).agg(F.expr(TOTAL))
 
 
 def _at_latest_date(income: DataFrame, concept: str) -> DataFrame:
@@ -54,8 +55,9 @@ def at_own_latest_date(income: DataFrame, concept: str = OPERATING_PROFIT) -> Da
     wanted = _is_concept(income, concept)
     filings = (
         income.dropna(subset=["entidad", "fecha_corte"])
+        .withColumn("importe", F.when(wanted, F.col("importe")))
         .groupBy("entidad", "fecha_corte")
-        .agg(F.bool_or(wanted).alias("filed"), rounded(F.sum(F.when(wanted, F.col("importe"))), 2).alias(VALUE))
+        .agg(F.bool_or(wanted).alias("filed"), F.expr(TOTAL))
     )
     latest = filings.groupBy("entidad").agg(
         *(F.max_by(name, "fecha_corte").alias(name) for name in ("fecha_corte", VALUE, "filed"))

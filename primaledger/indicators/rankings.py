@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.domain.metrics import CATALOGUE, RANKED, RANKED_RATIOS
-from primaledger.functions.numbers import ratio, rounded
+from primaledger.functions.formulas import ratio, rounded
 from primaledger.operators.ranking import rank_all, top_k
-from primaledger.operators.rows import melt, named
+from primaledger.operators.rows import extended, melt, named
 
 LISTED_INSURERS = 60
 LEADERS = 7
@@ -20,15 +20,14 @@ def _by_premiums(name: str) -> list[Column | str]:
 
 
 def _with_market_share(listed: DataFrame, everyone: DataFrame) -> DataFrame:
-    markets = everyone.groupBy("pais").agg(*named(n_insurers=F.count("*"), market=rounded(F.sum("gwp_usd_mm"))))
-    market_share = rounded(ratio(F.col("gwp_usd_mm"), F.col("market")))
-    return listed.join(markets, "pais").withColumn("market_share", market_share).drop("market")
+    markets = everyone.groupBy("pais").agg(*named(n_insurers="count(*)", market=rounded("sum(gwp_usd_mm)")))
+    return extended(listed.join(markets, "pais"), market_share=rounded(ratio("gwp_usd_mm", "market"))).drop("market")
 
 
 def by_indicator(metrics: DataFrame, year: int, name: str = "empresa", within: Sequence[str] = ("pais",)) -> DataFrame:
     """Rank everyone on each ranked indicator that they have, best first and ties by name."""
     values = melt(metrics.where(F.col("anio") == year), [*within, name], RANKED, "metric", "value")
-    values = values.select(*within, "metric", name, rounded(F.col("value"), 6).alias("metric_value"))
+    values = values.selectExpr(*within, "metric", name, f"{rounded('value', 6)} AS metric_value")
     lower_is_better = F.col("metric").isin([metric for metric in RANKED if CATALOGUE[metric].direction == "down"])
     badness = F.col("metric_value") * F.when(lower_is_better, 1).otherwise(-1)
     return rank_all(values, [*within, "metric"], [badness, name])

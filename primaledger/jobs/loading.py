@@ -1,12 +1,11 @@
 """The steps that all loads share."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
 from primaledger.operators.rows import profile, stack
 from primaledger.sinks.warehouse import Warehouse
@@ -21,13 +20,6 @@ class JobResult(NamedTuple):
     rejects: DataFrame | None = None
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Run independent Spark actions at the same time, so that a small one doesn't leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
 def store_rejects(target: Warehouse, table: str, rejects: Sequence[DataFrame], mode: str = "replace") -> DataFrame | None:
     """Keep what a load of ``table`` passed over in ``<table>_rejects``."""
     return target.write(stack(*rejects), f"{table}_rejects", mode).table if rejects else None

@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from primaledger.concurrency import side_by_side
 from primaledger.domain.countries import NAMES
 from primaledger.errors import InputError
 from primaledger.feeds import full_income, mexico, provider
-from primaledger.jobs.loading import JobResult, load, side_by_side, store_rejects
+from primaledger.jobs.loading import JobResult, load, store_rejects
 from primaledger.ledger import annual
 from primaledger.operators.rows import profile, stack
 from primaledger.sinks.warehouse import Warehouse
@@ -40,7 +41,8 @@ def screen_files(source: TableFolder, target: Warehouse) -> JobResult:
 def check_rates(source: TableFolder) -> JobResult:
     """Find each provider file's exchange rate, and warn of those that are a stand-in or zero."""
     feeds = (provider.INCOME, provider.BALANCE)
-    rates = provider.file_rates(provider.file_status(source.provider_rows(*feeds)), source.cells(*feeds))
+    files = provider.accepted(provider.file_status(source.provider_rows(*feeds)))
+    rates = provider.file_rates(files, source.cells(*feeds))
     summary = profile(rates, ["feed", "pais"], min_rate=F.min("fx_rate"), max_rate=F.max("fx_rate"))
     return JobResult(rates, summary, rejects=provider.rate_warnings(rates))
 
@@ -53,10 +55,9 @@ def _mapping_summary(ledger: DataFrame) -> DataFrame:
 def _read_feed(source: TableFolder, target: Warehouse, feed: str) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """A feed's ledger rows, its accepted files, and its skipped files and doubtful rates."""
     rows = source.provider_rows(feed)
-    status = target.keep(provider.file_status(rows))
-    rates = target.keep(provider.file_rates(status, source.cells(provider.INCOME, provider.BALANCE)))
-    findings = [provider.status_rejects(status), provider.rate_warnings(rates), *source.unread(feed)]
-    return provider.ledger(rows, rates, source.table("account_map"), feed), rates, findings
+    files = target.keep(provider.file_rates(provider.file_status(rows), source.cells(provider.INCOME, provider.BALANCE)))
+    findings = [provider.status_rejects(files), provider.rate_warnings(files), *source.unread(feed)]
+    return provider.ledger(rows, files, source.table("account_map"), feed), provider.accepted(files), findings
 
 
 def load_income(source: TableFolder, target: Warehouse) -> JobResult:

@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
 from primaledger.feeds import argentina, chile, colombia, ecuador, mexico, peru
-from primaledger.jobs.loading import JobResult, load, side_by_side
+from primaledger.jobs.loading import JobResult, load
 from primaledger.ledger.regulators import SOURCE_TABLES
 from primaledger.operators.rows import profile
 from primaledger.sinks.files import read_csv, write_csv

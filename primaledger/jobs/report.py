@@ -1,23 +1,21 @@
 """Publishing the market report and auditing it. Both write to named folders under an output folder."""
 
-import logging
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from primaledger import storage
+from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
-from primaledger.indicators.extracts import Extracts, history
-from primaledger.jobs.loading import JobResult, side_by_side
+from primaledger.indicators.extracts import SCHEMAS, Extracts, history
+from primaledger.jobs.loading import JobResult
 from primaledger.jobs.provider import stored_annual_ledger
-from primaledger.report import audit, document, news
+from primaledger.report import audit, document, news, reading, sections
 from primaledger.sinks.files import write_json
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 
-log = logging.getLogger(__name__)
-
 REPORT = "market_report"
 AUDIT = "report_audit"
 
@@ -43,14 +41,14 @@ def load_snapshots(spark: SparkSession, output: str) -> Extracts:
     missing = [name for name, path in paths.items() if not storage.exists(spark, f"{path}/_SUCCESS")]
     if missing:
         raise InputError(f"No snapshot {', '.join(missing)} under {output}: run the report once without replay")
-    return Extracts(*side_by_side(spark, *(partial(spark.read.parquet, path) for path in paths.values())))
+    return Extracts(**{name: spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in paths.items()})
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The figures of the report that was published to ``folder``, one row per volume."""
     if not storage.has_files(spark, f"{folder}/{REPORT}"):
         raise InputError(f"No market report under {folder}")
-    return spark.read.json(f"{folder}/{REPORT}", document.READ_SCHEMA, multiLine=True, mode="FAILFAST")
+    return spark.read.json(f"{folder}/{REPORT}", reading.SCHEMA, multiLine=True, mode="FAILFAST")
 
 
 def publish_report(
@@ -67,15 +65,20 @@ def publish_report(
     The report is built from snapshots of its extracts; with ``replay``, from those of an earlier run, without
     reading the ledger. Groups and news are left out if the source lacks them, or with ``figures_only``.
     """
-    if not replay:
-        save_snapshots(Extracts.of(_annual_ledger(source, loaded), history(year)), output)
     groups, pages = (None if figures_only else source.optional(name) for name in ("insurer_groups", "bulletin_pages"))
-    log.info("Report on %d: groups %s, news %s", year, groups is not None, pages is not None)
-    headlines = None if pages is None else news.headlines(pages, site=news_site)
-    volumes = document.build(load_snapshots(source.spark, output), year, groups, headlines, datetime.now(UTC))
+
+    def figures() -> sections.Sections:
+        if not replay:
+            save_snapshots(Extracts.of(_annual_ledger(source, loaded), history(year)), output)
+        return sections.compute(load_snapshots(source.spark, output), year, groups)
+
+    def headlines() -> DataFrame | None:
+        return None if pages is None else news.headlines(pages, site=news_site)
+
+    volumes = document.nest(*side_by_side(source.spark, figures, headlines), generated_at=datetime.now(UTC))
     write_json(volumes, output, REPORT, partition_by=["volume"])
     written = read_report(source.spark, output)
-    return JobResult(written, document.headline_figures(written))
+    return JobResult(written, reading.headline_figures(written))
 
 
 def audit_report(source: TableFolder, report: str, output: str, loaded: Warehouse | None = None) -> JobResult:

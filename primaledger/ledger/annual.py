@@ -1,8 +1,6 @@
 """The six-country annual views in dollars: income by line, full income statements and balance sheets."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.domain.accounts import ACCOUNT_COLUMNS
@@ -10,11 +8,11 @@ from primaledger.domain.countries import CURRENCIES, MXN_PER_USD, REGULATORS
 from primaledger.domain.lines import FULL_INCOME_LINES
 from primaledger.feeds import mexico
 from primaledger.functions.dates import year_end
+from primaledger.functions.formulas import literal, millions
 from primaledger.functions.lookups import lookup
-from primaledger.functions.numbers import millions
-from primaledger.functions.text import stripped
+from primaledger.functions.text import trimmed
 from primaledger.ledger.regulators import REPORTABLE
-from primaledger.operators.rows import named, stack
+from primaledger.operators.rows import extended, named, stack
 from primaledger.operators.vocabulary import with_accounts, with_line_classes
 
 KEY = (
@@ -34,30 +32,21 @@ KEY = (
 )
 
 
-def _by_year(ledger: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
-    grouped = ledger.where(REPORTABLE).withColumn("moneda", F.lit("USD")).groupBy(*KEY)
-    return grouped.agg(
-        *named(
-            valor_usd=combine("valor"),
-            valor_mm_usd=millions(combine("valor")),
-            valor_local=combine("valor_local"),
-            valor_mm_local=millions(combine("valor_local")),
-            fx_rate=F.avg("fx_rate"),
-            n_empresas=F.isnotnull("empresa").cast("bigint"),
-            periodo_inicio=F.min("periodo"),
-            periodo_fin=F.max("periodo"),
-        )
-    )
-
-
-def _with_country_facts(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumns(
-        {
-            "regulador": lookup("pais", REGULATORS),
-            "moneda_local": lookup("pais", CURRENCIES),
-            "id_empresa": F.lit(None).cast("string"),
-        }
+def _by_year(ledger: DataFrame, aggregate: str) -> DataFrame:
+    figures = named(
+        valor_usd=f"{aggregate}(valor)",
+        valor_mm_usd=millions(f"{aggregate}(valor)"),
+        valor_local=f"{aggregate}(valor_local)",
+        valor_mm_local=millions(f"{aggregate}(valor_local)"),
+        fx_rate="avg(fx_rate)",
+        n_empresas="IF(empresa IS NULL, 0L, 1L)",
+        periodo_inicio="min(periodo)",
+        periodo_fin="max(periodo)",
     )
+    # What the country determines is added afterwards, to keep it out of the shuffle.
+    facts = {"regulador": lookup("pais", REGULATORS), "moneda": F.lit("USD"), "moneda_local": lookup("pais", CURRENCIES)}
+    yearly = ledger.where(REPORTABLE).groupBy(*(name for name in KEY if name not in facts)).agg(*figures)
+    return yearly.withColumns(facts).selectExpr(*KEY, *(name for name in yearly.columns if name not in KEY))
 
 
 def mexican_income(income: DataFrame, premium_caption: str = "Gross Written Premiums (Direct)") -> DataFrame:
@@ -65,29 +54,27 @@ def mexican_income(income: DataFrame, premium_caption: str = "Gross Written Prem
 
     The statement has no gross premiums, so direct business stands in for them under ``premium_caption``.
     """
-    is_direct = F.col("cuenta_code") == "direct_business"
-    rate = lookup("anio", MXN_PER_USD)
-    converted = mexico.year_end_lines(income.where(F.col("anio_corte").isin(*MXN_PER_USD))).withColumns(
-        {
-            "pais": F.lit("MX"),
-            "cuenta_code": F.when(is_direct, "gross_premiums").otherwise(F.col("cuenta_code")),
-            "cuenta_en": F.when(is_direct, premium_caption).otherwise(F.col("cuenta_en")),
-            "fx_rate": rate,
-            "valor_local": F.col("valor"),
-            "valor": F.col("valor") / rate,
-        }
+    rated = mexico.year_end_lines(income.where(F.col("anio_corte").isin(*MXN_PER_USD)))
+    converted = extended(
+        rated.withColumn("fx_rate", lookup("anio", MXN_PER_USD)),
+        pais="'MX'",
+        id_empresa="CAST(NULL AS string)",
+        cuenta_code="IF(cuenta_code = 'direct_business', 'gross_premiums', cuenta_code)",
+        cuenta_en=f"IF(cuenta_code = 'direct_business', {literal(premium_caption)}, cuenta_en)",
+        valor_local="valor",
+        valor="valor / fx_rate",
     )
-    return _by_year(_with_country_facts(converted), F.sum)
+    return _by_year(converted, "sum")
 
 
 def income(provider_ledger: DataFrame, mx_income: DataFrame) -> DataFrame:
     """Income by company, line and account: the provider's five countries, and Mexico."""
-    return stack(_by_year(provider_ledger, F.sum), mexican_income(mx_income))
+    return stack(_by_year(provider_ledger, "sum"), mexican_income(mx_income))
 
 
 def balance(provider_ledger: DataFrame) -> DataFrame:
     """Balance sheets. A position filed twice is still one position, so amounts are averaged, not added."""
-    return _by_year(provider_ledger, F.avg)
+    return _by_year(provider_ledger, "avg")
 
 
 def full_income(statements: DataFrame, account_map: DataFrame, mx_income: DataFrame) -> DataFrame:
@@ -96,19 +83,19 @@ def full_income(statements: DataFrame, account_map: DataFrame, mx_income: DataFr
     The provider files these in dollars without a rate, so outside Mexico the local amount is the dollar amount.
     """
     december = statements.where("mes = 12")
-    mapped = with_accounts(december, account_map, "full_income", F.upper(stripped("descripcion")), how="inner")
-    in_dollars = with_line_classes(mapped, stripped("ramo"), FULL_INCOME_LINES).withColumns(
-        {
-            "anio": F.col("ano"),
-            "periodo": year_end(F.col("ano")),
-            "lob_source": F.col("ramo"),
-            "cuenta_source": F.col("descripcion"),
-            "valor": F.col("valor") * 1e3,
-            "valor_local": F.col("valor") * 1e3,
-            "fx_rate": F.lit(1.0),
-        }
+    mapped = with_accounts(december, account_map, "full_income", F.upper(trimmed("descripcion")), how="inner")
+    in_dollars = extended(
+        with_line_classes(mapped, trimmed("ramo"), FULL_INCOME_LINES),
+        id_empresa="CAST(NULL AS string)",
+        anio="ano",
+        periodo=year_end(F.col("ano")),
+        lob_source="ramo",
+        cuenta_source="descripcion",
+        valor="valor * 1e3",
+        valor_local="valor * 1e3",
+        fx_rate="1D",
     )
-    return stack(_by_year(_with_country_facts(in_dollars), F.sum), mexican_income(mx_income, "Gross Written Premiums"))
+    return stack(_by_year(in_dollars, "sum"), mexican_income(mx_income, "Gross Written Premiums"))
 
 
 def as_one_ledger(**views: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from primaledger.domain import lines
 from primaledger.domain.countries import COUNTRIES
 from primaledger.feeds import mexico
+from primaledger.functions.formulas import literal, millions
 from primaledger.functions.lookups import lookup
-from primaledger.functions.numbers import millions
-from primaledger.operators.rows import named, profile
+from primaledger.operators.rows import extended, named, profile, spread_by
 from primaledger.operators.vocabulary import with_accounts
 
 COLUMNS = {
@@ -58,7 +58,7 @@ REPORTABLE = "cuenta_code IS NOT NULL AND valor != 0"
 # SQL, because the detail view is stored in the catalog as a definition and not as a copy of the ledger.
 DETAIL_VIEW = f"""
     SELECT {", ".join(name for name in COLUMNS if name not in LINEAGE_COLUMNS)},
-           rint(valor / 100) / 1e4 AS valor_mm,
+           {millions("valor")} AS valor_mm,
            CASE frecuencia
                WHEN 'anual' THEN CAST(anio AS string)
                WHEN 'trimestral' THEN concat(anio, '-Q', trimestre)
@@ -71,22 +71,22 @@ DETAIL_VIEW = f"""
 """
 
 
-def _conformed(frame: DataFrame, country: str, **columns: Column) -> DataFrame:
+def _conformed(frame: DataFrame, country: str, **columns: Column | str) -> DataFrame:
     """``frame`` in the ledger's shape, from ``columns``, else its own columns, else the country's defaults."""
+    frame = extended(frame, **columns)
+    if "lob_l1_es" not in frame.columns:
+        frame = frame.withColumn("lob_l1_es", lookup("lob_l1_en", lines.SPANISH_NAMES))
     defaults = {
-        "pais": F.lit(country),
-        "regulador": F.lit(COUNTRIES[country].regulator),
-        "moneda": F.lit(COUNTRIES[country].currency_local),
-        "frecuencia": F.lit(FREQUENCIES[country]),
-        "fuente_tabla": F.lit(SOURCE_TABLES[country]),
-        "lob_l1_es": lookup("lob_l1_en", lines.SPANISH_NAMES),
-        "is_total_lob": F.lit(False),
+        "pais": country,
+        "regulador": COUNTRIES[country].regulator,
+        "moneda": COUNTRIES[country].currency_local,
+        "frecuencia": FREQUENCIES[country],
+        "fuente_tabla": SOURCE_TABLES[country],
+        "is_total_lob": False,
     }
-    frame = frame.withColumns(columns)
-    frame = frame.withColumns({name: value for name, value in defaults.items() if name not in frame.columns})
-    return frame.selectExpr(
-        *(name if name in frame.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in COLUMNS.items())
-    )
+    values = {name: f"CAST(NULL AS {data_type})" for name, data_type in COLUMNS.items()}
+    values |= {name: literal(value) for name, value in defaults.items()} | {name: name for name in frame.columns}
+    return frame.selectExpr(*(f"{values[name]} AS {name}" for name in COLUMNS))
 
 
 def from_mexico(income: DataFrame) -> DataFrame:
@@ -99,14 +99,14 @@ def from_peru(premiums: DataFrame, account_map: DataFrame) -> DataFrame:
     return _conformed(
         with_accounts(premiums, account_map, "pe", "cuenta"),
         "PE",
-        periodo=F.col("fecha_corte"),
-        mes=F.lit(12),
-        trimestre=F.lit(4),
+        periodo="fecha_corte",
+        mes="12",
+        trimestre="4",
         lob_source=F.concat_ws(" / ", "lob_l1", "lob_l2"),
         lob_l1_en=lookup("lob_l1", lines.PERUVIAN_SECTIONS, default=lines.PORTFOLIO),
         lob_l2_en=lookup("lob_l2", lines.PERUVIAN_SUBSECTIONS),
         is_total_lob=F.col("lob_l1") == "TOTAL",
-        cuenta_source=F.col("cuenta"),
+        cuenta_source="cuenta",
         cuenta_code=F.coalesce("cuenta_code", "cuenta"),
         cuenta_group=F.lit("Premium Flow"),
         cuenta_en=F.coalesce("cuenta_en", "cuenta"),
@@ -120,10 +120,10 @@ def from_colombia(amounts: DataFrame, account_map: DataFrame) -> DataFrame:
         "CO",
         empresa=F.regexp_replace("nombre_entidad", rf"(?U){COLOMBIAN_COMPANY_CODE}\s+", ""),
         id_empresa=F.regexp_extract("nombre_entidad", COLOMBIAN_COMPANY_CODE, 0),
-        anio=F.col("ano"),
+        anio="ano",
         lob_source=F.concat_ws(" / ", "lob_group", "ramo"),
-        lob_l1_en=F.col("lob_group"),
-        cuenta_source=F.col("nombre_subcuenta"),
+        lob_l1_en="lob_group",
+        cuenta_source="nombre_subcuenta",
     )
 
 
@@ -132,14 +132,14 @@ def from_chile(statements: DataFrame, account_map: DataFrame) -> DataFrame:
     return _conformed(
         with_accounts(statements.where("valor IS NOT NULL"), account_map, "cl", "cuenta", how="inner"),
         "CL",
-        empresa=F.col("razon_social"),
-        id_empresa=F.col("rut"),
-        periodo=F.col("fecha_corte"),
-        anio=F.col("ano"),
-        lob_source=F.col("tipo_compania"),
+        empresa="razon_social",
+        id_empresa="rut",
+        periodo="fecha_corte",
+        anio="ano",
+        lob_source="tipo_compania",
         lob_l1_en=lookup("tipo_compania", {CHILEAN_GENERAL_INSURERS: lines.GENERAL}, default=lines.LIFE),
-        cuenta_source=F.col("descripcion"),
-        cuenta_en=F.col("descripcion"),
+        cuenta_source="descripcion",
+        cuenta_en="descripcion",
     )
 
 
@@ -149,10 +149,10 @@ def from_argentina(balances: DataFrame, account_map: DataFrame) -> DataFrame:
         with_accounts(balances.where("importe != 0"), account_map, "ar", "cuenta_id", how="inner"),
         "AR",
         id_empresa=F.col("cia_id").cast("string"),
-        periodo=F.col("fecha_corte"),
-        lob_source=F.col("subramo"),
-        cuenta_source=F.col("cuenta"),
-        valor=F.col("importe"),
+        periodo="fecha_corte",
+        lob_source="subramo",
+        cuenta_source="cuenta",
+        valor="importe",
     )
 
 
@@ -167,20 +167,14 @@ def annual(ledger: DataFrame) -> DataFrame:
     All of a year's periods are added, balances and year-to-date figures too; ``n_periodos`` shows how many.
     """
     # A year has few reporting dates, so a set counts them in the one shuffle that the sum needs anyway.
-    totals = (
-        ledger.where(REPORTABLE)
-        .groupBy(*ANNUAL_KEY)
-        .agg(*named(valor=F.sum("valor"), periods=F.collect_set("periodo")))
-    )
-    return totals.select(
+    grouped = ledger.where(REPORTABLE).groupBy(spread_by("empresa", "anio", "lob_l1_en", "cuenta_code"), *ANNUAL_KEY)
+    return grouped.agg(*named(valor="sum(valor)", periods="collect_set(periodo)")).selectExpr(
         *ANNUAL_KEY,
         "valor",
-        *named(
-            valor_mm=millions(F.col("valor")),
-            n_periodos=F.size("periods").cast("bigint"),
-            periodo_inicio=F.array_min("periods"),
-            periodo_fin=F.array_max("periods"),
-        ),
+        f"{millions('valor')} AS valor_mm",
+        "CAST(size(periods) AS bigint) AS n_periodos",
+        "array_min(periods) AS periodo_inicio",
+        "array_max(periods) AS periodo_fin",
     )
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from primaledger.functions.numbers import to_whole
 from primaledger.functions.text import clean_name, trimmed
 from primaledger.operators.components import connected_components
-from primaledger.operators.rows import named
+from primaledger.operators.rows import computed_once, named
 from primaledger.storage import checkpointed
 
 
 def name_variants(rows: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Each company's ``clean_name`` with its most used spelling, and its numbers of spellings and rows."""
-    spellings = rows.where(F.isnotnull(trimmed("empresa"))).groupBy("empresa").count()
-    return spellings.groupBy(clean_name("empresa", aliases).alias("clean_name")).agg(
+    spellings = computed_once(rows.groupBy("empresa").count(), clean_name=clean_name("empresa", aliases))
+    return spellings.where("clean_name IS NOT NULL").groupBy("clean_name").agg(
         *named(
             usual_spelling=F.min_by("empresa", F.struct(-F.col("count"), "empresa")),
             n_spellings=F.count("*"),

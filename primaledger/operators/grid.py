@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from primaledger.functions.numbers import to_amount, to_number, to_whole, whole
 from primaledger.functions.text import trimmed
+from primaledger.operators.rows import computed_once, spread_by, unnest
 
 FILE = ["file_path"]
 SHEET = ["file_path", "sheet"]
@@ -93,8 +94,8 @@ def above_footer() -> Column:
 
 def sheet_rows(cells: DataFrame, sheet: Sequence[str]) -> DataFrame:
     """One row per ``sheet`` and ``row_no`` that holds any cell, with its ``cells`` indexed by column."""
-    gathered = cells.groupBy("row_no", *sheet).agg(gather_cells().alias("cells"))
-    return gathered.withColumn("cells", by_column("cells"))
+    rows = cells.groupBy(spread_by("row_no", *sheet).alias("_hash"), "row_no", *sheet)
+    return computed_once(rows.agg(gather_cells().alias("cells")).drop("_hash"), cells=by_column("cells"))
 
 
 def melt_rows(rows: DataFrame, *labels: Column | str) -> DataFrame:
@@ -102,6 +103,5 @@ def melt_rows(rows: DataFrame, *labels: Column | str) -> DataFrame:
 
     ``rows`` carries its layout's ``columns``: structs of a ``col_no`` and whatever its headers say.
     """
-    labelled = rows.select(*labels, "cells", "columns")
-    melted = labelled.select("*", F.inline("columns")).withColumn("valor", number_of(cell_at("col_no")))
-    return melted.drop("cells", "columns")
+    melted = unnest(rows.select(*labels, "cells", "columns"), "columns")
+    return melted.withColumn("valor", number_of(cell_at("col_no"))).drop("cells")

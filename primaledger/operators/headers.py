@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from primaledger.operators.rows import computed_once
+
 
 def exactly(*spellings: str) -> str:
     """A pattern for headers that equal one of ``spellings``."""
@@ -38,11 +40,8 @@ class HeaderRules:
         positions = F.struct(*(position(pattern).alias(name) for name, pattern in self.patterns.items()))
         required = [name for name in self.patterns if name not in self.optional]
         lacking = (F.expr(f"IF(at.{name} >= 0, NULL, '{name}')") for name in required)
-        return (
-            files.withColumn("header", F.transform("header", lambda header: self.normalise(header)))
-            .withColumn("at", positions)
-            .withColumn("missing", F.concat_ws(", ", *lacking))
-        )
+        normalised = computed_once(files, header=F.transform("header", lambda header: self.normalise(header)))
+        return computed_once(normalised, at=positions).withColumn("missing", F.concat_ws(", ", *lacking))
 
     def accept(self, files: DataFrame) -> DataFrame:
         """The files that have every required column, with the positions in ``at``."""

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from primaledger.operators.rows import computed_once, spread_by
 from primaledger.storage import checkpointed
 
 Order = Sequence[Column | str]
@@ -31,7 +32,8 @@ def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFr
 
 def keep_first(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key, nulls being equal. ``dropDuplicates`` would keep any one of them."""
-    return top_k(frame, keys, order, 1).drop("rank_no")
+    hashed = frame.withColumn("_hash", spread_by(*keys))
+    return top_k(hashed, ["_hash", *keys], order, 1).drop("_hash", "rank_no")
 
 
 def rank_all(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -71,7 +73,7 @@ def carry_down(
     values are passed on to the blocks after it. ``keys`` must not be null.
     """
     block = [*keys, "_block"]
-    blocked = frame.withColumn("_block", F.floor(F.col(position) / block_size))
+    blocked = computed_once(frame, _block=f"{position} DIV {block_size}")
     last_values = blocked.groupBy(*block).agg(
         *(F.max_by(name, F.when(F.isnotnull(name), F.col(position))).alias(name) for name in columns)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.errors import InputError
-from primaledger.functions.numbers import rounded
+from primaledger.functions.formulas import literal, rounded
 
 
 def require_columns(frame: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -17,9 +17,42 @@ def require_columns(frame: DataFrame, required: Sequence[str]) -> DataFrame:
     return frame
 
 
-def named(**columns: Column) -> list[Column]:
-    """Columns aliased by their keywords, for ``select``, ``agg`` and ``struct``."""
-    return [column.alias(name) for name, column in columns.items()]
+def named(**columns: Column | str) -> list[Column]:
+    """Columns or SQL expressions aliased by their keywords, for ``select``, ``agg`` and ``struct``."""
+    return [F.expr(f"{c} AS `{name}`") if isinstance(c, str) else c.alias(name) for name, c in columns.items()]
+
+
+def extended(frame: DataFrame, **columns: Column | str) -> DataFrame:
+    """``withColumns`` for columns or SQL expressions."""
+    return frame.withColumns({name: F.expr(c) if isinstance(c, str) else c for name, c in columns.items()})
+
+
+def computed_once(frame: DataFrame, **columns: Column | str) -> DataFrame:
+    """Like ``extended``, for costly columns that later steps filter or join on.
+
+    Spark copies a plain column's expression into every condition on it, and moves those conditions as near to the
+    scan as it can, even from one row per file to each of its cells. What a generator has produced it leaves alone.
+    """
+    replaced = [f"`{name}`" for name in frame.columns if name in columns]
+    kept = F.expr(f"* EXCEPT ({', '.join(replaced)})") if replaced else "*"
+    return frame.select(kept, F.inline(F.array(F.struct(*named(**columns)))))
+
+
+def unnest(frame: DataFrame, structs: str) -> DataFrame:
+    """One row per element of an array of structs, with its fields as columns.
+
+    A plain ``inline`` makes Spark test the array for emptiness first, which builds it twice more.
+    """
+    elements = frame.selectExpr("*", f"posexplode_outer({structs}) AS (_position, _element)")
+    return elements.where("_position IS NOT NULL").selectExpr(f"* EXCEPT ({structs}, _position, _element)", "_element.*")
+
+
+def spread_by(*keys: str) -> Column:
+    """A hash of ``keys`` to put before them in a grouping that Spark does by sorting.
+
+    The sort compares the first key's leading bytes before anything else, and paths and names mostly share those.
+    """
+    return F.xxhash64(*keys)
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -35,12 +68,11 @@ def melt(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], name: st
     ``DataFrame.unpivot`` generates one copy of the kept columns' code for each melted column, which for a form
     with dozens of columns is too large for the JVM to compile. An exploded array stays one small loop.
     """
-    names = F.array(*map(F.lit, columns))
-    values = F.array(*(f"`{column}`" for column in columns))
+    values = ", ".join(f"`{column}`" for column in columns)
     return (
-        frame.select(*keep, F.posexplode(values).alias("_position", value))
-        .where(F.isnotnull(value))
-        .select(*keep, F.get(names, "_position").alias(name), value)
+        frame.selectExpr(*keep, f"posexplode(array({values})) AS (_position, {value})")
+        .where(f"{value} IS NOT NULL")
+        .selectExpr(*keep, f"{literal(list(columns))}[_position] AS {name}", value)
     )
 
 
@@ -50,16 +82,16 @@ def profile(
     distinct: Mapping[str, str] | None = None,
     period: str | None = None,
     with_total: bool = False,
-    **more: Column,
+    **more: Column | str,
 ) -> DataFrame:
     """What ``frame`` covers: its rows, exact distinct counts, first and last ``period``, and ``more``.
 
     ``with_total`` adds a row with null keys for the whole frame.
     """
-    figures = {"n_rows": F.count("*")}
-    figures |= {name: F.count_distinct(column) for name, column in (distinct or {}).items()}
+    figures = {"n_rows": "count(*)"}
+    figures |= {name: f"count(DISTINCT {column})" for name, column in (distinct or {}).items()}
     if period:
-        figures |= {"first_period": F.min(period), "last_period": F.max(period)}
+        figures |= {"first_period": f"min({period})", "last_period": f"max({period})"}
     return (frame.rollup(*by) if with_total else frame.groupBy(*by)).agg(*named(**figures, **more))
 
 
@@ -70,5 +102,5 @@ def for_display(frame: DataFrame, digits: int = 2) -> DataFrame:
         if data_type in ("date", "timestamp", "timestamp_ntz"):
             shown[name] = F.date_format(name, "yyyy-MM-dd")
         elif data_type in ("float", "double"):
-            shown[name] = rounded(F.col(name), digits)
-    return frame.withColumns(shown)
+            shown[name] = rounded(f"`{name}`", digits)
+    return extended(frame, **shown)

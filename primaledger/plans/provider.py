@@ -49,7 +49,8 @@ def mx_balance_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_income_wide_parse(spark: SparkSession, folder: str) -> DataFrame:
     """The wide Argentine income sheets as one row per account, company and period."""
-    return full_income.wide_rows(TableFolder(spark, folder).table("sheet_cells"))
+    cells = TableFolder(spark, folder).table("sheet_cells")
+    return full_income.wide_rows(cells, full_income.wide_layouts(cells))
 
 
 def full_income_load(spark: SparkSession, folder: str) -> DataFrame:

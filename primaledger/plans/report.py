@@ -8,7 +8,7 @@ from primaledger.indicators.extracts import Extracts, history
 from primaledger.jobs import report as jobs
 from primaledger.operators.rows import profile, stack
 from primaledger.plans import FOCUS_YEAR
-from primaledger.report import audit, document, news
+from primaledger.report import audit, document, news, sections
 from primaledger.sources.folders import TableFolder
 
 
@@ -26,7 +26,8 @@ def market_report_document(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report as JSON text: one row, and one more for each further volume that long lists need."""
     source = TableFolder(spark, folder)
     extracts = Extracts.of(source.table("annual_ledger"), history(FOCUS_YEAR))
-    volumes = document.build(extracts, FOCUS_YEAR, source.table("insurer_groups"), bulletin_headlines(spark, folder))
+    report = sections.compute(extracts, FOCUS_YEAR, source.optional("insurer_groups"))
+    volumes = document.nest(report, bulletin_headlines(spark, folder))
     return volumes.select("volume", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("document"))
 
 
@@ -74,4 +75,6 @@ def audit_fx_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The audit's counts by status, and its verdict."""
-    return audit.summary(audit.all_checks(*_ledger_and_figures(spark, folder)), FOCUS_YEAR)
+    ledger, published = _ledger_and_figures(spark, folder)
+    published = published._replace(markets=storage.checkpointed(published.markets))
+    return audit.summary(audit.all_checks(ledger, published), FOCUS_YEAR)

@@ -4,19 +4,18 @@ The report is built from the full income statements. The audit sums the provider
 also shows where the two sources disagree.
 """
 
-from collections.abc import Collection
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.errors import InputError
-from primaledger.functions.lookups import first_match
-from primaledger.functions.numbers import rounded
+from primaledger.functions.formulas import rounded
 from primaledger.indicators import companies, extracts, lines, markets, rankings
-from primaledger.indicators.extracts import is_company_total, is_line, is_market_row
+from primaledger.indicators.extracts import COMPANY_TOTAL, INCOME_ROW, SINGLE_LINE, without_market_rows
 from primaledger.operators.ranking import top_k
-from primaledger.operators.rows import named, stack
+from primaledger.operators.rows import extended, named, stack
 
 # A relative gap passes up to the first size and warns up to the second. Against zero, the gap itself counts.
 PASS_GAP = 0.005
@@ -29,10 +28,41 @@ TOLERATED_RATES = 2
 CHECKED_COMPANIES = 3
 SEARCHED_RANKS = 5
 
-# Each check's category, and the published figure that it tests.
-TOTALS = {"gwp_market": "gwp_usd_mm", "balance_sheet": "total_assets_usd_mm", "lob_gwp_sum": "total_gwp_usd_mm"}
-RATIOS = {"loss_ratio": "loss_ratio_gross", "retention_rate": "retention_rate", "technical_margin": "technical_margin"}
-MARKET_FIGURES = [name for name in (TOTALS | RATIOS).values() if name in markets.METRICS]
+
+def _income(account: str, rows: str = COMPANY_TOTAL) -> str:
+    return f"vista = 'income' AND cuenta_code = {account} AND {rows}"
+
+
+# The ledger rows behind each fresh total.
+SOURCE_ROWS = {
+    "gross": _income("'gross_premiums'"),
+    "gross_of_lines": _income("'gross_premiums'", SINGLE_LINE),
+    "retained": _income("'net_retained_premiums'"),
+    "claims": _income("IF(pais = 'MX', 'net_claims_and_policy_obligations', 'claims_incurred')"),
+    "technical": _income("'technical_profit_loss'"),
+    "assets": "vista = 'balance' AND cuenta_code = 'total_assets'",
+}
+
+
+class Check(NamedTuple):
+    """A market's published figure, and the total in millions, or ratio of totals, that it should equal."""
+
+    figure: str
+    total: str
+    over: str | None = None
+
+
+TOTALS = {
+    "gwp_market": Check("gwp_usd_mm", "gross"),
+    "balance_sheet": Check("total_assets_usd_mm", "assets"),
+    "lob_gwp_sum": Check("total_gwp_usd_mm", "gross_of_lines"),
+}
+RATIOS = {
+    "loss_ratio": Check("loss_ratio_gross", "claims", over="retained"),
+    "retention_rate": Check("retention_rate", "retained", over="gross"),
+    "technical_margin": Check("technical_margin", "technical", over="gross"),
+}
+MARKET_FIGURES = [check.figure for check in (TOTALS | RATIOS).values() if check.figure in markets.METRICS]
 CHECK_COLUMNS = ("pais", "category", "empresa", "unit", "published_value", "source_value", "delta_pct", "status")
 
 
@@ -50,10 +80,11 @@ class Published(NamedTuple):
     @classmethod
     def from_ledger(cls, ledger: DataFrame, year: int) -> "Published":
         """The figures that a report on ``ledger`` would publish, to audit them before it is written."""
-        metrics = companies.metrics(companies.statements(ledger, extracts.history(year)))
-        current = markets.metrics(metrics).groupBy("pais").agg(
-            *(rounded(F.expr(f"max(IF(anio = {year}, {name}, NULL))"), 6).alias(name) for name in MARKET_FIGURES)
-        )
+        filers = ledger.where(extracts.in_years(extracts.history(year))).where(INCOME_ROW).select("pais", "empresa")
+        countries = without_market_rows(filers.dropna()).select("pais").distinct()
+        metrics = companies.metrics(companies.statements(ledger, extracts.only(year)))
+        figures = markets.metrics(metrics).select("pais", *named(**{name: rounded(name, 6) for name in MARKET_FIGURES}))
+        current = countries.join(figures, "pais", "left")
         largest_lines = lines.market_mix(extracts.by_line(ledger, extracts.only(year)), year).where("rank_no = 1")
         return cls(
             year,
@@ -79,71 +110,46 @@ class Published(NamedTuple):
 
 
 def graded(checks: DataFrame) -> DataFrame:
-    """Add the relative gap between ``published_value`` and ``source_value``, and its ``status``."""
-    published, source = (F.expr(f"nanvl({name}, NULL)") for name in ("published_value", "source_value"))
-    gap = published - source
-    status = first_match(
-        [
-            (published.isNull() & source.isNull(), "SKIP"),
-            (gap.isNull(), "WARN"),
-            (F.isnull("delta_pct") & (F.abs(gap) < ABSOLUTE_GAP), "PASS"),
-            (F.abs("delta_pct") <= PASS_GAP, "PASS"),
-            (F.abs("delta_pct") <= WARN_GAP, "WARN"),
-        ],
-        default="FAIL",
+    """Add the relative gap between ``published_value`` and ``source_value``, and its ``status``. NaN is missing."""
+    published, source = "nanvl(published_value, NULL)", "nanvl(source_value, NULL)"
+    gap = f"({published} - {source})"
+    delta = f"IF(abs({source}) >= {ZERO}, {rounded(f'try_divide({gap}, abs({source}))', 6)}, NULL)"
+    status = f"""CASE
+        WHEN coalesce({published}, {source}) IS NULL THEN 'SKIP'
+        WHEN {gap} IS NULL THEN 'WARN'
+        WHEN delta_pct IS NULL THEN IF(abs({gap}) < {ABSOLUTE_GAP}, 'PASS', 'FAIL')
+        WHEN abs(delta_pct) <= {PASS_GAP} THEN 'PASS'
+        WHEN abs(delta_pct) <= {WARN_GAP} THEN 'WARN'
+        ELSE 'FAIL'
+    END"""
+    return extended(extended(checks, delta_pct=delta), status=status)
+
+
+def _source(ledger: DataFrame, published: Published, *rows: str) -> DataFrame:
+    return without_market_rows(ledger.where(F.col("anio") == published.year).where(" OR ".join(rows)))
+
+
+def market_checks(ledger: DataFrame, published: Published, checks: Mapping[str, Check]) -> DataFrame:
+    """One row per country and category of ``checks`` that has source rows, all from one aggregate of the ledger."""
+    totals = {name: rows for name, rows in SOURCE_ROWS.items() if any(name in check for check in checks.values())}
+    sums = named(**{name: f"sum(IF({rows}, valor_usd, NULL))" for name, rows in totals.items()})
+    countries = _source(ledger, published, *totals.values()).groupBy("pais").agg(*sums).join(published.markets, "pais")
+    categories = (
+        f"""struct('{category}' AS category,
+                   {check.figure} AS published_value,
+                   try_divide({check.total}, {check.over or "1e6"}) AS source_value,
+                   coalesce({check.total}, {check.over or "NULL"}) IS NOT NULL AS has_rows)"""
+        for category, check in checks.items()
     )
-    delta = F.when(F.abs(source) >= ZERO, rounded(F.try_divide(gap, F.abs(source)), 6))
-    return checks.withColumn("delta_pct", delta).withColumn("status", status)
-
-
-def _source_rows(ledger: DataFrame, year: int) -> DataFrame:
-    return ledger.where((F.col("anio") == year) & F.col("vista").isin("income", "balance") & ~is_market_row())
-
-
-def _is_income(account: str) -> Column:
-    return F.expr(f"vista = 'income' AND cuenta_code = {account}")
-
-
-def market_checks(ledger: DataFrame, published: Published, categories: Collection[str]) -> DataFrame:
-    """One check per country and category that has source rows. All come from one aggregate of the ledger."""
-    summed = {
-        "gross": _is_income("'gross_premiums'") & is_company_total(),
-        "gross_of_lines": _is_income("'gross_premiums'") & is_line(),
-        "retained": _is_income("'net_retained_premiums'") & is_company_total(),
-        "claims": _is_income("IF(pais = 'MX', 'net_claims_and_policy_obligations', 'claims_incurred')")
-        & is_company_total(),
-        "technical": _is_income("'technical_profit_loss'") & is_company_total(),
-        "assets": F.expr("vista = 'balance' AND cuenta_code = 'total_assets'"),
-    }
-    quotients = {
-        "gwp_market": ("gross", None),
-        "balance_sheet": ("assets", None),
-        "lob_gwp_sum": ("gross_of_lines", None),
-        "loss_ratio": ("claims", "retained"),
-        "retention_rate": ("retained", "gross"),
-        "technical_margin": ("technical", "gross"),
-    }
-
-    def check(category: str) -> Column:
-        numerator, denominator = quotients[category]
-        return F.expr(
-            f"""struct('{category}' AS category,
-                       {(TOTALS | RATIOS)[category]} AS published_value,
-                       try_divide({numerator}, {denominator or "1e6"}) AS source_value,
-                       coalesce({numerator}, {denominator or "NULL"}) IS NOT NULL AS has_rows)"""
-        )
-
-    sums = (F.sum(F.when(rows, F.col("valor_usd"))).alias(name) for name, rows in summed.items())
-    countries = _source_rows(ledger, published.year).groupBy("pais").agg(*sums).join(published.markets, "pais")
-    checks = countries.select("pais", F.inline(F.array(*map(check, categories))))
-    return graded(checks.where("has_rows").drop("has_rows"))
+    rows = countries.selectExpr("pais", f"inline(array({', '.join(categories)}))")
+    return graded(rows.where("has_rows").drop("has_rows"))
 
 
 def company_checks(ledger: DataFrame, published: Published) -> DataFrame:
     """Check the premiums of the source's largest companies. One that the report doesn't list on top warns."""
     premiums = (
-        _source_rows(ledger, published.year)
-        .where(_is_income("'gross_premiums'") & is_company_total() & F.isnotnull("empresa"))
+        _source(ledger, published, SOURCE_ROWS["gross"])
+        .where("empresa IS NOT NULL")
         .groupBy("pais", "empresa")
         .agg((F.sum("valor_usd") / 1e6).alias("source_value"))
     )
@@ -158,7 +164,7 @@ def company_checks(ledger: DataFrame, published: Published) -> DataFrame:
 
 def rate_checks(ledger: DataFrame, published: Published) -> DataFrame:
     """Check that each country's premiums were converted at no more than two rates."""
-    premiums = _source_rows(ledger, published.year).where(_is_income("'gross_premiums'") & F.col("is_total_lob"))
+    premiums = _source(ledger, published, _income("'gross_premiums'", "is_total_lob"))
     rates = premiums.groupBy("pais").agg(
         *named(
             avg_fx=F.avg("fx_rate"), min_fx=F.min("fx_rate"), max_fx=F.max("fx_rate"), n_distinct=F.count_distinct("fx_rate")
@@ -186,11 +192,11 @@ def all_checks(ledger: DataFrame, published: Published) -> DataFrame:
     ).select(*CHECK_COLUMNS, "rate_detail")
 
 
-def _verdict() -> dict[str, Column]:
+def _verdict() -> dict[str, str]:
     statuses = {"passed": "PASS", "warned": "WARN", "failed": "FAIL", "skipped": "SKIP"}
-    counts = {name: F.count_if(F.col("status") == status) for name, status in statuses.items()}
-    overall = first_match([(counts["failed"] > 0, "FAIL"), (counts["warned"] > TOLERATED_WARNINGS, "WARN")], "PASS")
-    return {"total": F.count("*"), **counts, "overall": overall}
+    counts = {name: f"count_if(status = '{status}')" for name, status in statuses.items()}
+    overall = f"IF({counts['failed']} > 0, 'FAIL', IF({counts['warned']} > {TOLERATED_WARNINGS}, 'WARN', 'PASS'))"
+    return {"total": "count(*)", **counts, "overall": overall}
 
 
 def summary(checks: DataFrame, year: int) -> DataFrame:

@@ -1,9 +1,11 @@
 """The market report as a nested document.
 
-Every section is first computed flat, for all countries at once, and nested last. Rankings, groups and news have
-no upper limit, so the document comes in *volumes*: volume 1 is the whole report with the first ``page_size``
-entries of each list, and later volumes continue the lists that are longer. Markets of up to ``page_size``
-companies fit in one volume; larger ones lose nothing, and no task ever holds more than a page of a list.
+Rankings, groups and news have no upper limit, so the document comes in *volumes*. Volume 1 is the whole report with
+the first ``page_size`` entries of each list, and later volumes continue the lists that are longer. Markets of up to
+``page_size`` companies fit in one volume; larger ones lose nothing, and no task holds more than a page of any list.
+
+Each section's rows become *entries*, structs in a column of their own. All entries are stacked, and two aggregates
+nest them: one per country and volume, and one per volume.
 """
 
 from datetime import datetime
@@ -14,16 +16,14 @@ from pyspark.sql import functions as F
 from primaledger import __version__
 from primaledger.domain.countries import COUNTRIES, CURRENCIES, NAMES, REGULATORS
 from primaledger.domain.metrics import CATALOGUE, PUBLISHED, RANKED
-from primaledger.functions.lookups import constant, lookup
-from primaledger.functions.numbers import rounded
-from primaledger.indicators import companies, lines, markets, rankings
-from primaledger.indicators.extracts import Extracts, history, mean_rate
+from primaledger.functions.formulas import literal, rounded
+from primaledger.indicators.extracts import history
+from primaledger.indicators.markets import ERRORS, WARNINGS
 from primaledger.operators.rows import named, stack
-from primaledger.storage import checkpointed
+from primaledger.report.sections import COMPANY, GROUP, Sections
 
 PAGE_SIZE = 1_000
 REGION = "LATAM"
-COMPANY, GROUP = "company", "group"
 
 METHOD = [
     "Amounts are in US dollars. fx_rates gives local units per dollar for each country and year.",
@@ -35,246 +35,184 @@ METHOD = [
     "vpp is a line's growth weighted by its share of the market in the year before.",
 ]
 
-# The parts of the document that this package reads back.
-READ_SECTION = """struct<
-    n_insurers: bigint,
-    market: struct<metrics: map<string, double>>,
-    insurers: array<struct<rank: bigint, name: string, metrics: struct<gwp_usd_mm: double>>>,
-    annual_history: array<struct<year: int>>,
-    grouped_insurers: array<struct<rank: bigint, name: string>>,
-    lob_analysis: struct<total_gwp_usd_mm: double, lobs: array<struct<rank: int>>>
->"""
-READ_SCHEMA = f"""
-    metadata struct<period: int>,
-    region struct<countries: array<struct<key: string, regional_share: double>>>,
-    country_data map<string, {READ_SECTION}>,
-    other_markets map<string, {READ_SECTION}>,
-    quality struct<publication_allowed: boolean>,
-    news array<struct<articles: array<struct<article_no: int>>>>,
-    volume int
-"""
+_NAME = f"coalesce({literal(NAMES)}[pais], pais)"
+_REGULATOR = f"{literal(REGULATORS)}[pais]"
 
 
-def _metrics(frame: DataFrame) -> Column:
-    """The published metrics to six decimals, with nulls for those that ``frame`` lacks."""
-    values = (f"bround({name}, 6)" if name in frame.columns else "CAST(NULL AS double)" for name in PUBLISHED)
-    return F.expr(f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, PUBLISHED))})")
+def _struct(*columns: str, **fields: str) -> str:
+    """A struct of named fields, and then of columns under their own names."""
+    return f"struct({', '.join((*(f'{value} AS `{name}`' for name, value in fields.items()), *columns))})"
 
 
-def _entries(frame: DataFrame, kind: str, fields: str, page_size: int | None = None, place: str = "rank_no"):
-    """Rows as list entries: a struct column called ``kind``, and the ``volume`` that its place puts it in."""
-    volume = f"CAST(({place} - 1) DIV {page_size} + 1 AS int)" if page_size else "1"
-    context = [name for name in ("pais", "level", "metric", "issue", "issue_date") if name in frame.columns]
-    return frame.selectExpr(*context, f"{volume} AS volume", f"struct({fields}) AS {kind}")
+def _listed(entry: str, condition: str = "true") -> str:
+    """Aggregate: the entries in the order of their first fields."""
+    return f"sort_array(collect_list(IF({condition}, {entry}, NULL)))"
 
 
-def _listed(entry: Column | str) -> Column:
-    """Aggregate: the entries in the order of their first fields."""
-    return F.sort_array(F.collect_list(entry))
+def _by_country(entry: str, condition: str = "true") -> str:
+    """Aggregate: a map from each country to its entry."""
+    return f"map_from_entries({_listed(_struct('pais', entry), f'{entry} IS NOT NULL AND {condition}')})"
 
 
-def _keyed(entry: Column | str) -> Column:
-    """Aggregate: entries of two fields as a map from the first to the second."""
-    return F.map_from_entries(_listed(entry))
+def _volume(place: str, page_size: int) -> str:
+    return f"CAST(({place} - 1) DIV {page_size} + 1 AS int) AS volume"
 
 
-def _line_fields(mix: str) -> str:
-    labels = "rank_no AS rank, lob_l1_en AS lob_label_en, lob_l1_es AS lob_label_es"
-    return f"{labels}, gwp_usd_mm, {mix}, retention_rate, loss_ratio_gross"
+def _metrics(frame: DataFrame) -> str:
+    """The published metrics to six decimals, with nulls for those that markets don't have."""
+    return _struct(**{name: rounded(name, 6) if name in frame.columns else "double(NULL)" for name in PUBLISHED})
 
 
-def _country_sections(
-    entities: DataFrame, market_years: DataFrame, by_line: DataFrame, year: int, page_size: int
-) -> DataFrame:
-    """One ``section`` per country and volume."""
-    insurers, groups = (entities.where(F.col("level") == level) for level in (COMPANY, GROUP))
-    profile = "rank_no AS rank, empresa AS name, anio AS period, market_share, metrics"
-    breakdown = F.when(F.isnotnull("lob_l1_en"), F.col("line"))
-    mix = lines.company_mix(by_line, year).selectExpr(
-        "pais", "empresa", "lob_l1_en", f"struct({_line_fields('gwp_mix')}) AS line"
-    )
-    largest = (
-        rankings.largest(insurers, year)
-        .join(mix, ["pais", "empresa"], "left")
-        .groupBy("pais", "rank_no", "empresa", "anio", "market_share", "metrics")
-        .agg(_listed(breakdown).alias("lob_breakdown"))
-    )
-    ranked = rankings.by_indicator(entities, year, within=("level", "pais"))
-    market_lines = lines.market_mix_with_growth(by_line, year)
-    entries = stack(
-        _entries(market_years, "market_year", "anio AS year, struct(metrics, gwp_yoy, n_insurers) AS market"),
-        _entries(largest, "insurer", f"{profile}, lob_breakdown"),
-        _entries(rankings.leader_history(insurers, year), "leader", "anio AS year, rank_no AS rank, empresa AS company, metrics"),
-        _entries(rankings.by_premiums(groups, year), "parent", profile, page_size),
-        _entries(ranked, "place", "rank_no AS rank, empresa AS name, metric_value AS value, universe", page_size),
-        _entries(market_lines, "line", f"{_line_fields('market_mix')}, gwp_yoy, vpp, total_gwp_usd_mm", page_size),
-    )
+def _line(mix: str, *more: str) -> str:
+    figures = ("gwp_usd_mm", mix, "retention_rate", "loss_ratio_gross", *more)
+    return _struct(*figures, rank="rank_no", lob_label_en="lob_l1_en", lob_label_es="lob_l1_es")
 
-    def league_tables(level: str) -> Column:
-        places = {name: F.expr(f"IF(level = '{level}' AND metric = '{name}', place, NULL)") for name in RANKED}
-        return F.struct(*(_listed(place).alias(name) for name, place in places.items()))
-
-    name = F.coalesce(lookup("pais", NAMES), "pais")
-    now = F.first(F.expr(f"IF(market_year.year = {year}, market_year.market, NULL)"), ignorenulls=True)
-    market = named(name=F.concat(name, F.lit(" Market")), period=F.lit(year), metrics=now["metrics"])
-    line_analysis = named(
-        available=F.count("line") > 0,
-        year=F.lit(year),
-        total_gwp_usd_mm=F.max("line.total_gwp_usd_mm"),
-        lobs=_listed(F.col("line").dropFields("total_gwp_usd_mm")),
-    )
-    section = named(
-        key=F.col("pais"),
-        name=name,
-        regulator=lookup("pais", REGULATORS),
-        currency_local=lookup("pais", CURRENCIES),
-        period=F.lit(year),
-        n_insurers=F.when(F.col("volume") == 1, F.zeroifnull(now["n_insurers"])),
-        market=F.when(now.isNotNull(), F.struct(*market)),
+
+def _profile(frame: DataFrame) -> str:
+    return _struct(rank="rank_no", name="empresa", period="anio", market_share="market_share", metrics=_metrics(frame))
+
+
+def _country_entries(report: Sections, page_size: int) -> DataFrame:
+    paged = _volume("rank_no", page_size)
+    listed_lines = report.company_lines.join(report.largest.select("pais", "empresa"), ["pais", "empresa"])
+    breakdowns = listed_lines.groupBy("pais", "empresa").agg(*named(lines=_listed(_line("gwp_mix"))))
+    insurer = F.expr(_profile(report.largest)).withField("lob_breakdown", F.coalesce("lines", F.array()))
+    market = _struct(year="anio", market=_struct("gwp_yoy", "n_insurers", metrics=_metrics(report.markets)))
+    leader = _struct(year="anio", rank="rank_no", company="empresa", metrics=_metrics(report.leader_history))
+    place = _struct("universe", rank="rank_no", name="empresa", value="metric_value")
+    line = _line("market_mix", "gwp_yoy", "vpp")
+    return stack(
+        report.markets.selectExpr("pais", f"{market} AS market_year"),
+        report.largest.join(breakdowns, ["pais", "empresa"], "left").select("pais", insurer.alias("insurer")),
+        report.leader_history.selectExpr("pais", f"{leader} AS leader"),
+        report.groups.selectExpr("pais", paged, f"{_profile(report.groups)} AS parent"),
+        report.rankings.selectExpr("pais", paged, "level", "metric", f"{place} AS place"),
+        report.market_lines.selectExpr("pais", paged, "total_gwp_usd_mm", f"{line} AS line"),
+    ).fillna({"volume": 1})
+
+
+def _country_sections(report: Sections, page_size: int) -> DataFrame:
+    def league_tables(level: str) -> str:
+        return _struct(**{name: _listed("place", f"level = '{level}' AND metric = '{name}'") for name in RANKED})
+
+    year = str(report.year)
+    current = f"first(IF(market_year.year = {year}, market_year.market, NULL), true)"
+    market = _struct(name=f"{_NAME} || ' Market'", period=year, metrics=f"{current}.metrics")
+    section = _struct(
+        key="pais",
+        name=_NAME,
+        regulator=_REGULATOR,
+        currency_local=f"{literal(CURRENCIES)}[pais]",
+        period=year,
+        n_insurers=f"IF(volume = 1, coalesce({current}.n_insurers, 0), NULL)",
+        market=f"IF({current} IS NULL, NULL, {market})",
         insurers=_listed("insurer"),
         annual_history=_listed("market_year"),
         company_history=_listed("leader"),
         rankings=league_tables(COMPANY),
         grouped_insurers=_listed("parent"),
         grouped_rankings=league_tables(GROUP),
-        lob_analysis=F.struct(*line_analysis),
+        lob_analysis=_struct(
+            available="count(line) > 0", year=year, total_gwp_usd_mm="max(total_gwp_usd_mm)", lobs=_listed("line")
+        ),
     )
-    return entries.groupBy("pais", "volume").agg(F.struct(*section).alias("section"))
+    return _country_entries(report, page_size).groupBy("pais", "volume").agg(*named(section=section))
 
 
-def _regional_entries(market_years: DataFrame, income: DataFrame, year: int) -> list[DataFrame]:
-    """The entries of the sections that span all countries."""
-    region = markets.regional_history(market_years, history(year)).withColumns(
-        {"name": lookup("pais", NAMES), "regulator": lookup("pais", REGULATORS)}
-    )
-    country_year = F.expr("IF(pais IS NULL, NULL, struct(pais AS key, name, metrics, gwp_yoy))")
-    member = "struct(rank_no AS rank, pais AS key, name, regulator, n_insurers, metrics, regional_share)"
-    years = region.groupBy("anio", "total_gwp_usd_mm").agg(
-        *named(countries=_listed(country_year), members=_listed(F.expr(f"IF(pais IS NULL, NULL, {member})")))
-    )
-    rates = income.groupBy("pais", "anio").agg(mean_rate().alias("rate"))
-    flags = markets.quality_flags(market_years, history(year)).where(F.col("anio") == year)
-    return [
-        _entries(years, "region_year", "anio AS year, total_gwp_usd_mm, countries, members"),
-        _entries(rates, "rate", "pais, anio, rate"),
-        _entries(flags, "flags", f"pais, {', '.join(markets.ERRORS | markets.WARNINGS)}"),
-    ]
+def _regional_entries(report: Sections) -> DataFrame:
+    def raised(flags: dict[str, str]) -> str:
+        return f"array_compact(array({', '.join(f'IF({flag}, {literal(flag)}, NULL)' for flag in flags)}))"
+
+    country = {"key": "pais", "name": _NAME, "regulator": _REGULATOR, "metrics": _metrics(report.markets)}
+    member = _struct("n_insurers", "gwp_yoy", "regional_share", rank="rank_no", **country)
+    return stack(
+        report.markets.selectExpr(f"{_struct('anio', 'total_gwp_usd_mm', country=member)} AS member"),
+        report.rates.selectExpr("struct(pais, anio, rate) AS rate"),
+        report.flags.selectExpr(f"{_struct(pais='pais', errors=raised(ERRORS), warnings=raised(WARNINGS))} AS finding"),
+    ).withColumn("volume", F.lit(1))
 
 
 def _news_entries(headlines: DataFrame, page_size: int) -> DataFrame:
-    articles = _entries(headlines, "article", "article_no, country, flag, headline, url", page_size, "article_no")
-    issues = articles.groupBy("volume", "issue", "issue_date").agg(_listed("article").alias("articles"))
-    return issues.selectExpr("volume", "struct(issue, issue_date AS date, articles) AS news_issue")
-
-
-def _front_matter(year: int, generated_at: datetime | None) -> dict[str, Column]:
-    """The sections that only volume 1 has, from the gathered ``region_years``, ``rates`` and ``flags``."""
-
-    def raised(flags: dict[str, str], text: str) -> str:
-        return f"array_compact(array({', '.join(f'IF(f.{flag}, {text.format(flag)}, NULL)' for flag in flags)}))"
-
-    def findings(flags: dict[str, str]) -> Column:
-        return F.expr(f"""flatten(transform(flags, f -> {raised(flags, "f.pais || ': {}'")}))""")
-
-    available = F.col("flags.pais")
-    now = F.get("region_years", len(history(year)) - 1)
-    allowed = F.size(findings(markets.ERRORS)) == 0
-    status = F.when(allowed, "PASS").otherwise("WARN")
-    all_flags, errors = (raised(flags, "'{}'") for flags in (markets.ERRORS | markets.WARNINGS, markets.ERRORS))
-    country_flags = F.expr(f"transform(flags, f -> struct({all_flags} AS flags, size({errors}) = 0 AS ok))")
-    country_rates = "transform(filter(rates, r -> r.pais = f.pais), r -> struct(r.anio, r.rate))"
-    country_facts = constant({code: country._asdict() for code, country in COUNTRIES.items()})
-    sections = {
-        "format": named(name=F.lit("market_report"), version=F.lit(__version__), generated_at=F.lit(generated_at).cast("timestamp")),
-        "metadata": named(
-            period=F.lit(year),
-            currency=F.lit("USD"),
-            unit=F.lit("USD million"),
-            available_years=F.col("region_years.year"),
-            available_countries=available,
-            country_meta=F.map_filter(country_facts, lambda code, _: F.array_contains(available, code)),
-            fx_rates=F.map_from_arrays(available, F.expr(f"transform(flags, f -> map_from_entries({country_rates}))")),
+    articles = _listed("struct(article_no, country, flag, headline, url)")
+    issues = headlines.groupBy(F.expr(_volume("article_no", page_size)), "issue", "issue_date")
+    return issues.agg(*named(news_issue=_struct(issue="issue", date="issue_date", articles=articles)))
+
+
+def _front_matter(year: int, generated_at: datetime | None) -> list[Column]:
+    """The parts that only volume 1 has, from its gathered ``members``, ``rates`` and ``findings``."""
+
+    def region_in(of_year: str) -> dict[str, str]:
+        members = f"filter(members, m -> m.anio = {of_year})"
+        total = f"coalesce(get({members}, 0).total_gwp_usd_mm, 0D)"
+        return {"total_gwp_usd_mm": total, "n_countries": f"size({members})", "countries": f"{members}.country"}
+
+    def messages(kind: str) -> str:
+        return f"flatten(transform(findings, f -> transform(f.{kind}, flag -> f.pais || ': ' || flag)))"
+
+    def per_country(value: str) -> str:
+        return f"map_from_arrays(findings.pais, transform(findings, f -> {value}))"
+
+    years = literal(list(history(year)))
+    facts = literal({code: country._asdict() for code, country in COUNTRIES.items()})
+    yearly_rates = "map_from_entries(transform(filter(rates, r -> r.pais = f.pais), r -> struct(r.anio, r.rate)))"
+    allowed = f"size({messages('errors')}) = 0"
+    parts = {
+        "format": _struct(
+            name="'market_report'",
+            version=literal(__version__),
+            generated_at=literal(generated_at.isoformat()) if generated_at else "string(NULL)",
         ),
-        "views": named(available=F.array_prepend(available, REGION), default=F.lit(REGION)),
-        "region": named(
-            period=F.lit(year),
-            total_gwp_usd_mm=now["total_gwp_usd_mm"],
-            n_countries=F.size(now["members"]),
-            countries=now["members"],
-            annual_history=F.transform("region_years", lambda entry: entry.dropFields("members")),
+        "metadata": _struct(
+            period=str(year),
+            currency="'USD'",
+            unit="'USD million'",
+            available_years=years,
+            available_countries="findings.pais",
+            country_meta=f"map_filter({facts}, (code, _) -> array_contains(findings.pais, code))",
+            fx_rates=per_country(yearly_rates),
         ),
-        "quality": named(
+        "views": _struct(available=f"array_prepend(findings.pais, '{REGION}')", default=literal(REGION)),
+        "metric_catalog": literal({name: metric._asdict() for name, metric in CATALOGUE.items()}),
+        "region": _struct(
+            period=str(year),
+            **region_in(str(year)),
+            annual_history=f"transform({years}, y -> {_struct(year='y', **region_in('y'))})",
+        ),
+        "quality": _struct(
             publication_allowed=allowed,
-            status=status,
-            errors=findings(markets.ERRORS),
-            warnings=findings(markets.WARNINGS),
-            country_flags=F.map_from_arrays(available, country_flags),
+            status=f"IF({allowed}, 'PASS', 'WARN')",
+            errors=messages("errors"),
+            warnings=messages("warnings"),
+            country_flags=per_country(_struct(flags="concat(f.errors, f.warnings)", ok="size(f.errors) = 0")),
         ),
-        "sources": named(
-            views=F.lit(["full_income", "income", "balance"]), regulators=constant(REGULATORS), methodology_notes=F.lit(METHOD)
+        "sources": _struct(
+            views="array('full_income', 'income', 'balance')",
+            regulators=literal(REGULATORS),
+            methodology_notes=literal(METHOD),
         ),
     }
-    catalogue = constant({name: metric._asdict() for name, metric in CATALOGUE.items()})
-    return {name: F.struct(*fields) for name, fields in sections.items()} | {"metric_catalog": catalogue}
+    return named(**{name: f"IF(volume = 1, {part}, NULL)" for name, part in parts.items()})
 
 
-def build(
-    extracts: Extracts,
-    year: int,
-    groups: DataFrame | None = None,
+def nest(
+    report: Sections,
     headlines: DataFrame | None = None,
     generated_at: datetime | None = None,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """The report on ``year``, one nested row per volume. Without ``groups`` or ``headlines`` those lists are empty."""
-    statements = companies.statements(extracts.as_ledger(), history(year))
-    levels = [statements.withColumn("level", F.lit(COMPANY))]
-    if groups is not None:
-        of_groups = companies.group_statements(statements.where(F.col("anio") == year), groups)
-        levels.append(of_groups.withColumnRenamed("grupo", "empresa").withColumn("level", F.lit(GROUP)))
-    entities = checkpointed(companies.metrics(stack(*levels)))
-    market_years = markets.with_growth(markets.metrics(entities.where(F.col("level") == COMPANY)))
-    market_years = checkpointed(market_years.withColumn("metrics", _metrics(market_years)))
-
-    entries = stack(
-        entities.sparkSession.sql("SELECT 1 AS volume"),
-        _country_sections(entities.withColumn("metrics", _metrics(entities)), market_years, extracts.lob, year, page_size),
-        *_regional_entries(market_years, extracts.pl, year),
+    """The report as one nested row per volume. Countries other than the six known ones go under ``other_markets``."""
+    entries = [
+        report.markets.sparkSession.sql("SELECT 1 AS volume"),
+        _country_sections(report, page_size),
+        _regional_entries(report),
         *([] if headlines is None else [_news_entries(headlines, page_size)]),
-    )
-    section = F.when(F.isnotnull("section"), F.struct("pais", "section"))
-    is_known = F.col("pais").isin(*COUNTRIES)
-    news = F.array().cast("array<string>") if headlines is None else F.reverse(_listed("news_issue"))
-    volumes = entries.groupBy("volume").agg(
-        *named(region_years=_listed("region_year"), rates=_listed("rate"), flags=_listed("flags"), news=news),
-        *named(country_data=_keyed(F.when(is_known, section)), other_markets=_keyed(F.when(~is_known, section))),
-    )
-    front_matter = {name: F.when(F.col("volume") == 1, part) for name, part in _front_matter(year, generated_at).items()}
-    return volumes.select("volume", *named(**front_matter), "country_data", "other_markets", "news")
-
-
-def headline_figures(report: DataFrame) -> DataFrame:
-    """One row per country section of a report that was read back: its sizes, leaders and main figures."""
-    n_articles = report.selectExpr("coalesce(sum(size(flatten(news.articles))), 0L)").scalar()
-    sections = report.select("volume", "region", "quality", F.explode("country_data").alias("pais", "section"))
-
-    def once(value: str) -> Column:
-        return F.expr(f"max(IF(volume = 1, {value}, NULL))")
-
-    def length(entries: str) -> Column:
-        return F.sum(F.size(f"section.{entries}"))
-
-    figures = named(
-        n_insurers=once("section.n_insurers"),
-        n_listed=length("insurers"),
-        n_groups=length("grouped_insurers"),
-        n_lobs=length("lob_analysis.lobs"),
-        n_history_years=length("annual_history"),
-        gwp_usd_mm=once("section.market.metrics.gwp_usd_mm"),
-        combined_ratio_gross=once("section.market.metrics.combined_ratio_gross"),
-        regional_share=once("get(filter(region.countries, c -> c.key = pais), 0).regional_share"),
-        top_insurer=once("get(section.insurers, 0).name"),
-        top_group=once("get(section.grouped_insurers, 0).name"),
-        publication_allowed=once("quality.publication_allowed"),
-    )
-    return sections.groupBy("pais").agg(*figures).withColumn("n_articles", n_articles)
+    ]
+    is_known = f"pais IN {tuple(COUNTRIES)}"
+    lists = {
+        "country_data": _by_country("section", is_known),
+        "other_markets": _by_country("section", f"NOT {is_known}"),
+        "news": "CAST(array() AS array<string>)" if headlines is None else f"reverse({_listed('news_issue')})",
+    }
+    gathered = named(members=_listed("member"), rates=_listed("rate"), findings=_listed("finding"), **lists)
+    volumes = stack(*entries).groupBy("volume").agg(*gathered)
+    return volumes.select("volume", *_front_matter(report.year, generated_at), *lists)

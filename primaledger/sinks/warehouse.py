@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from primaledger import storage
 from primaledger.errors import InputError
-from primaledger.functions.numbers import finite
+from primaledger.functions.formulas import finite, literal
+from primaledger.operators.rows import extended
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +31,10 @@ def storable(frame: DataFrame) -> DataFrame:
     cleaned = {}
     for name, data_type in frame.dtypes:
         if data_type in ("float", "double"):
-            cleaned[name] = finite(frame[f"`{name}`"])
+            cleaned[name] = finite(f"`{name}`")
         elif data_type in ("timestamp", "timestamp_ntz"):
-            cleaned[name] = F.to_date(f"`{name}`")
-    return frame.withColumns(cleaned)
+            cleaned[name] = f"to_date(`{name}`)"
+    return extended(frame, **cleaned)
 
 
 def _identifier(name: str) -> str:
@@ -42,10 +43,6 @@ def _identifier(name: str) -> str:
     return name
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """Tables at ``location/<table>``, and views on them, registered in the catalog under ``schema``.
 
@@ -91,7 +88,7 @@ class Warehouse:
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Set aside a result that several steps of a job read. A dry run writes not even that."""
-        return frame if self.dry_run else storage.checkpointed(frame)
+        return frame if self.dry_run else storage.staged(frame)
 
     def write(
         self, frame: DataFrame, table: str, mode: str = "replace", partition_by: Sequence[str] = ()
@@ -130,7 +127,7 @@ class Warehouse:
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{partitions} LOCATION {_literal(storage.absolute(self.spark, path))}"
+            f"{partitions} LOCATION {literal(storage.absolute(self.spark, path))}"
         )
         if partition_by:
             self.spark.catalog.recoverPartitions(self.name(table))
@@ -144,16 +141,16 @@ class Warehouse:
         if self.dry_run:
             log.info("%s would be: %s", self.name(view), query)
             return
-        columns = ", ".join(f"{name} COMMENT {_literal(text)}" for name, text in (column_comments or {}).items())
+        columns = ", ".join(f"{name} COMMENT {literal(text)}" for name, text in (column_comments or {}).items())
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(view)} {f'({columns})' if columns else ''} "
-            f"COMMENT {_literal(comment)} AS {query}"
+            f"COMMENT {literal(comment)} AS {query}"
         )
 
     def _stored(self, table: str, columns: Sequence[str], written: Observation) -> Stored:
         n_rows = written.get["rows"]
         log.info("Wrote %d rows to %s", n_rows, self.name(table))
-        return Stored(self.spark.table(self.name(table)).select(*(f"`{name}`" for name in columns)), n_rows)
+        return Stored(self.spark.table(self.name(table)).selectExpr(*(f"`{name}`" for name in columns)), n_rows)
 
     def _create_schema(self) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {_literal(self.location)}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {literal(self.location)}")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.operators.headers import HeaderRules
+from primaledger.operators.rows import computed_once
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 QUOTED = r'"(?:[^"]++|"")*+"?+'
@@ -27,12 +28,13 @@ def _fields(record: Column) -> Column:
 
 def _decoded(files: DataFrame) -> DataFrame:
     """Each file's ``text``, as UTF-8 if all of it is valid and as Latin-1 otherwise, and its ``header``."""
-    content = "IF(substring(payload, 1, 3) = X'EFBBBF', substring(payload, 4), payload)"
-    as_utf8 = "named_struct('encoding', 'utf-8', 'text', CAST(content AS string))"
-    as_latin1 = "named_struct('encoding', 'latin-1', 'text', decode(content, 'ISO-8859-1'))"
-    # Coming out of a generator, the text is decoded once; as a plain column, every filter on it would repeat that.
-    decoded = f"inline(array(IF(is_valid_utf8(CAST(content AS string)), {as_utf8}, {as_latin1})))"
-    texts = files.selectExpr("file_path", f"{content} AS content").selectExpr("file_path", decoded)
+    content = F.expr("IF(substring(payload, 1, 3) = X'EFBBBF', substring(payload, 4), payload)")
+    is_utf8 = F.is_valid_utf8(F.col("payload").cast("string"))
+    texts = computed_once(
+        files.select("file_path", "payload"),
+        encoding=F.when(is_utf8, "utf-8").otherwise("latin-1"),
+        text=F.when(is_utf8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1")),
+    )
     return texts.withColumn("header", _fields(F.regexp_extract("text", RECORD, 0)))
 
 

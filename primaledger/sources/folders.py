@@ -1,5 +1,7 @@
 """A folder of Parquet tables as the source of a job."""
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from primaledger.sources.schemas import TABLES
 
+log = logging.getLogger(__name__)
+
 
 class TableFolder:
     """A folder that holds each input table as ``<name>.parquet``: one file, or a folder of files."""
@@ -28,6 +32,7 @@ class TableFolder:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
+            log.warning("Going on without %s, which %s lacks", name, self.path)
             return None
 
     def files(self, *feeds: str) -> DataFrame:

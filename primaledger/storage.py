@@ -56,6 +56,17 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and keep it on shared storage, for results that several steps read."""
+    """Compute ``frame`` once and keep it on shared storage, in the partitions and the order that it has."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def staged(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and keep it on shared storage as Parquet.
+
+    Unlike a checkpoint, this can be read column by column, and Spark knows its true size. A join therefore
+    broadcasts it if it is small enough, and shuffles it otherwise.
+    """
+    path = f"{scratch_folder(frame.sparkSession)}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
