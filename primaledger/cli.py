@@ -66,7 +66,7 @@ OPTIONS = {
     "target": {"help": "warehouse folder to write to"},
     "loaded": {"help": "warehouse folder whose loaded tables to read instead of the source's"},
     "output": {"help": "folder to write files under"},
-    "report": {"help": "the output folder of publish-report"},
+    "report": {"help": "the output folder of publish-report, or a report's JSON file"},
     "mode": {"choices": SAVE_MODES},
     "year": {"type": int},
     "years": {"type": int, "nargs": "+"},

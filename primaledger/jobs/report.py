@@ -44,11 +44,14 @@ def load_snapshots(spark: SparkSession, output: str) -> Extracts:
     return Extracts(**{name: spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in paths.items()})
 
 
-def read_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The figures of the report that was published to ``folder``, one row per volume."""
-    if not storage.has_files(spark, f"{folder}/{REPORT}"):
-        raise InputError(f"No market report under {folder}")
-    return spark.read.json(f"{folder}/{REPORT}", reading.SCHEMA, multiLine=True, mode="FAILFAST")
+def read_report(spark: SparkSession, report: str) -> DataFrame:
+    """A report's figures, one row per volume: from the folder that it was published to, or from a JSON file."""
+    is_one_file = report.endswith(".json")
+    path = report if is_one_file else f"{report}/{REPORT}"
+    if not storage.exists(spark, path):
+        raise InputError(f"There is no market report at {path}")
+    volumes = spark.read.json(path, reading.SCHEMA, multiLine=True, mode="FAILFAST")
+    return volumes.fillna({"volume": 1}) if is_one_file else volumes
 
 
 def publish_report(
@@ -82,7 +85,7 @@ def publish_report(
 
 
 def audit_report(source: TableFolder, report: str, output: str, loaded: Warehouse | None = None) -> JobResult:
-    """Audit the report in a folder against the ledger, and write the graded checks as JSON.
+    """Audit a written report against the ledger, and write the graded checks as JSON.
 
     The failed checks are the result's rejects.
     """

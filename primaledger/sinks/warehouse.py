@@ -4,6 +4,7 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,10 @@ class Warehouse:
         self.location = storage.absolute(spark, location)
         self.schema = _identifier(schema)
         self.dry_run = dry_run
+        if spark.catalog.databaseExists(schema):
+            registered = storage.absolute(spark, unquote(spark.catalog.getDatabase(schema).locationUri))
+            if registered != self.location:
+                raise InputError(f"Schema {schema} belongs to {registered}: name that folder, or another schema")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

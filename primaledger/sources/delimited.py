@@ -17,8 +17,8 @@ RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.regexp_replace(field, r'^"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, r'(?s)^"((?:[^"]++|"")*+)"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def _fields(record: Column) -> Column:

@@ -18,9 +18,14 @@ MX_POLICIES = "cnsf_asegurados_intake"
 CO_KEY = ("empresa", "id_empresa", "anio", "lob_l1_en", "cuenta_code")
 
 
+def _arrivals(source: TableFolder, target: Warehouse, table: str, max_files_per_batch: int | None) -> DataFrame:
+    """A table as a stream. A dry run must not record progress, so it gets everything as one batch."""
+    return source.table(table) if target.dry_run else source.stream(table, max_files_per_batch)
+
+
 def follow_ar_balances(source: TableFolder, target: Warehouse, max_files_per_batch: int | None = None) -> JobResult:
     """Merge new Argentine balance records by key. The first filing wins, even if it arrives last."""
-    records = argentina.typed_balances(source.stream(argentina.BALANCES, max_files_per_batch))
+    records = argentina.typed_balances(_arrivals(source, target, argentina.BALANCES, max_files_per_batch))
     table = merge_available(records, target, AR_BALANCES, "fecha_corte", argentina.first_filings)
     return JobResult(table, profile(table, ["fecha_corte"], {"n_companies": "cia_id", "n_files": "file_path"}))
 
@@ -41,7 +46,7 @@ def follow_co_totals(source: TableFolder, target: Warehouse, max_files_per_batch
 
     A total remembers its months as the bits of a number, which keeps their count exact across batches.
     """
-    amounts = colombia.lines(source.stream(colombia.FILINGS, max_files_per_batch))
+    amounts = colombia.lines(_arrivals(source, target, colombia.FILINGS, max_files_per_batch))
     contributions = regulators.from_colombia(amounts, source.table("account_map")).selectExpr(
         *CO_KEY,
         "IF(anio BETWEEN 1900 AND 2200, anio, 0) AS year_partition",
@@ -61,10 +66,11 @@ def follow_mx_policies(source: TableFolder, target: Warehouse, max_files_per_bat
 
     Spark's file sink commits a batch's files together with its number, so each workbook is appended once.
     """
-    intake = mexico.policy_intake(source.stream("landed_files", max_files_per_batch))
-    writer = intake.writeStream.option("checkpointLocation", checkpoint_folder(target, MX_POLICIES))
-    writer.trigger(availableNow=True).start(target.path(MX_POLICIES), "parquet").awaitTermination()
-    target.attach(MX_POLICIES, target.path(MX_POLICIES), intake.schema)
-    stored = target.read(MX_POLICIES)
-    loaded = mexico.policies(stored)
-    return JobResult(loaded, mexico.policy_totals(loaded), rejects=mexico.policy_rejects(stored))
+    intake = mexico.policy_intake(_arrivals(source, target, "landed_files", max_files_per_batch))
+    if intake.isStreaming:
+        writer = intake.writeStream.option("checkpointLocation", checkpoint_folder(target, MX_POLICIES))
+        writer.trigger(availableNow=True).start(target.path(MX_POLICIES), "parquet").awaitTermination()
+        target.attach(MX_POLICIES, target.path(MX_POLICIES), intake.schema)
+        intake = target.read(MX_POLICIES)
+    loaded = mexico.policies(intake)
+    return JobResult(loaded, mexico.policy_totals(loaded), rejects=mexico.policy_rejects(intake))

@@ -40,7 +40,8 @@ def merge_batch(
         touched = arrived.agg(F.collect_set(partition)).first()[0]
         if not touched:
             return
-        merged = combine(stack(target.read(table).where(F.col(partition).isin(touched)), arrived))
+        held = target.read(table) if target.holds(table) else arrived.limit(0)
+        merged = combine(stack(held.where(F.col(partition).isin(touched)), arrived))
         merged.withColumn("batch_id", F.lit(batch_id)).write.parquet(pending, "overwrite", partitionBy="batch_id")
     target.replace_partitions(spark.read.parquet(f"{pending}/batch_id={batch_id}"), table, [partition])
 
@@ -50,7 +51,10 @@ def merge_available(rows: DataFrame, target: Warehouse, table: str, partition: s
 
     ``combine`` reduces rows to one per key, and must give the same result however they are grouped or ordered
     beforehand. ``partition`` is a never-null column with few values that the key determines, such as a quarter.
+    Rows that are not a stream are only combined, and nothing is stored.
     """
+    if not rows.isStreaming:
+        return combine(rows).select(*rows.columns)
     checkpoint = checkpoint_folder(target, table)
     if target.holds(table) and not storage.exists(target.spark, checkpoint):
         raise InputError(f"{table} exists but the progress of its stream is gone, so all input would count again")
