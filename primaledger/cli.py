@@ -98,8 +98,8 @@ def _parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(job).parameters
         for parameter in parameters.values():
             if parameter.name in OPTIONS:
-                presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **OPTIONS[parameter.name], **presence)
+                flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+                command.add_argument(flag, required=required, default=parameter.default, **OPTIONS[parameter.name])
         if "source" in parameters:
             command.add_argument("--landed", action="store_true", help="read files at <source>/<delivery>/<feed>/")
         if "target" in parameters or "loaded" in parameters:

@@ -12,6 +12,7 @@ from primaledger.functions.text import non_empty, squeezed, stripped, trimmed
 from primaledger.operators import grid
 from primaledger.operators.grid import SHEET
 from primaledger.operators.headers import HeaderRules, exactly, field
+from primaledger.operators.joins import join_per_key
 from primaledger.operators.ranking import keep_first
 from primaledger.operators.rows import computed_once, named, require_columns
 from primaledger.sources import delimited
@@ -73,7 +74,7 @@ def sheet_headers(cells: DataFrame) -> DataFrame:
     # Company 1's own cell keeps a sheet without any header in the result.
     anchor = F.expr("row_no = first_data_row AND col_no = 0")
     header_rows = (
-        cells.join(located, SHEET)
+        join_per_key(cells, located, SHEET)
         .where(in_header | in_titles | anchor)
         .groupBy(*SHEET)
         .agg(
@@ -118,10 +119,8 @@ def statements(cells: DataFrame, layouts: DataFrame) -> DataFrame:
         "empresa": grid.text_at(2),
     }
     companies = (
-        computed_once(grid.sheet_rows(_statement_cells(cells), SHEET), **labels)
-        .where("nro >= 1 AND empresa IS NOT NULL")
-        .join(layouts, SHEET)
-        .where("row_no >= first_data_row")
+        grid.body_rows(_statement_cells(cells), layouts, SHEET, **labels)
+        .where("row_no >= first_data_row AND nro >= 1 AND empresa IS NOT NULL")
         .where(F.exists("columns", lambda column: grid.cell_at(column["col_no"]).isNotNull()))
     )
     return grid.melt_rows(companies, *SHEET, "row_no", "fecha_corte", "hoja", *labels).selectExpr(

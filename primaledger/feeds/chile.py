@@ -82,12 +82,8 @@ def statements(cells: DataFrame, layouts: DataFrame) -> DataFrame:
         "file_name": file_name(),
         "of_general_insurers": file_name().contains("_sg_"),
     }
-    companies = (
-        computed_once(grid.sheet_rows(_first_sheets(cells).where(f"row_no > {HEADER_ROW}"), grid.FILE), **labels)
-        .where("fecha_corte IS NOT NULL AND rut IS NOT NULL")
-        .join(layouts, "file_path")
-        .where(grid.above_footer())
-    )
+    body = grid.body_rows(_first_sheets(cells).where(f"row_no > {HEADER_ROW}"), layouts, grid.FILE, **labels)
+    companies = body.where("fecha_corte IS NOT NULL AND rut IS NOT NULL")
     figures = grid.melt_rows(companies, "file_path", "row_no", *labels)
     precedence = [F.desc("of_general_insurers"), F.desc("file_name"), "file_path", "col_no", "row_no"]
     return keep_first(figures, ["rut", "fecha_corte", "cuenta"], precedence).selectExpr(

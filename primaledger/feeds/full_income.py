@@ -36,7 +36,10 @@ def wide_layouts(cells: DataFrame) -> DataFrame:
     )
     period = stripped("row_1")
     column = named(
-        empresa=trimmed("row_0"), ano=captured(period, PERIOD).try_cast("int"), mes=label_month(period), periodo_str=period
+        empresa=trimmed("row_0"),
+        ano=captured(period, PERIOD).try_cast("int"),
+        mes=label_month(period),
+        periodo_str=period,
     )
     usable = headers.where(period.rlike(PERIOD)).select("file_path", "col_no", *column).where("empresa IS NOT NULL")
     return usable.groupBy("file_path").agg(F.collect_list(F.struct(*usable.columns[1:])).alias("columns"))
@@ -44,8 +47,8 @@ def wide_layouts(cells: DataFrame) -> DataFrame:
 
 def wide_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per account row and company-period column of the wide sheets, empty cells included."""
-    body = grid.sheet_rows(_wide_sheets(cells).where(f"row_no >= {FIRST_ACCOUNT_ROW}"), grid.FILE)
-    accounts = computed_once(body, cuenta=grid.text_at(0), descripcion=grid.text_at(1)).join(layouts, "file_path")
+    body = _wide_sheets(cells).where(f"row_no >= {FIRST_ACCOUNT_ROW}")
+    accounts = grid.body_rows(body, layouts, grid.FILE, cuenta=grid.text_at(0), descripcion=grid.text_at(1))
     melted = grid.melt_rows(accounts, "file_path", "row_no", "cuenta", "descripcion")
     constants = {"pais": F.lit(WIDE_COUNTRY), "ramo": F.lit("TOTAL")}
     return melted.withColumns(constants).select("file_path", "row_no", "col_no", *COLUMNS)
@@ -53,7 +56,9 @@ def wide_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def long_rows(rows: DataFrame) -> DataFrame:
     """The long sheets' rows with types. The country is the one in the file's name, not the one in the rows."""
-    placed = computed_once(rows.where(F.col("feed") == FULL_INCOME), pais=full_income_country(), mes=label_month("periodo"))
+    placed = computed_once(
+        rows.where(F.col("feed") == FULL_INCOME), pais=full_income_country(), mes=label_month("periodo")
+    )
     return placed.where(F.col("pais") != WIDE_COUNTRY).select(
         "file_path",
         "row_no",

@@ -11,7 +11,7 @@ from primaledger.operators.rows import stack
 from primaledger.sources import delimited, groups, payloads, workbooks
 from primaledger.sources.folders import TableFolder
 from primaledger.sources.schemas import TABLES
-from primaledger.storage import checkpointed
+from primaledger.storage import exists, staged
 
 CSV_FEEDS = {
     argentina.BALANCES: (argentina.balance_records, argentina.BALANCE_HEADERS),
@@ -35,8 +35,8 @@ def unread_files(files: DataFrame, feed: str, *alike: str) -> list[DataFrame]:
 class LandingFolder(TableFolder):
     """XLSX, CSV and JSON files at ``path/<delivery>/<feed>/``, presented as the input tables.
 
-    Tables that no feed supplies, such as ``account_map``, are read from ``path/<name>.parquet``. Workbooks are
-    unpacked once and kept on shared storage, because their readers make several passes.
+    Tables that no feed supplies are read from ``path/<name>.parquet``; ``account_map``, which people edit, may also be
+    ``account_map.csv``. Workbooks are unpacked once and kept on shared storage, as their readers make several passes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -55,9 +55,11 @@ class LandingFolder(TableFolder):
             case "provider_rows":
                 return self.provider_rows(*provider.FEEDS)
             case "ec_ranking":
-                return self._registry_export(name, inferSchema=True)
+                return self._plain_csv(f"*/{name}/*", inferSchema=True)
             case "ec_directory":
-                return self._registry_export(name).withColumn("expediente", to_whole("expediente"))
+                return self._plain_csv(f"*/{name}/*").withColumn("expediente", to_whole("expediente"))
+            case "account_map" if exists(self.spark, f"{self.path}/{name}.csv"):
+                return self._plain_csv(f"{name}.csv", schema=TABLES[name], enforceSchema=False)
             case "insurer_groups":
                 return self._newest_groups()
         return super().table(name)
@@ -73,12 +75,12 @@ class LandingFolder(TableFolder):
     def cells(self, *feeds: str) -> DataFrame:
         for feed in set(feeds) - set(self._cells):
             sheets = PROVIDER_GRID_SHEETS if feed in provider.FEEDS else None
-            self._cells[feed] = checkpointed(workbooks.read_cells(self.files(feed), sheets))
+            self._cells[feed] = staged(workbooks.read_cells(self.files(feed), sheets))
         return stack(*(self._cells[feed] for feed in feeds))
 
     def provider_rows(self, *feeds: str) -> DataFrame:
         for feed in set(feeds) - set(self._provider_rows):
-            self._provider_rows[feed] = checkpointed(provider.body_rows(self.files(feed), numbers_as_text=True))
+            self._provider_rows[feed] = staged(provider.body_rows(self.files(feed), numbers_as_text=True))
         return stack(*(self._provider_rows[feed] for feed in feeds))
 
     def unread(self, feed: str) -> list[DataFrame]:
@@ -92,9 +94,9 @@ class LandingFolder(TableFolder):
             return payloads.read_landed(reader, self.path, ["*"])
         return super().stream(name, max_files_per_batch)
 
-    def _registry_export(self, feed: str, **options) -> DataFrame:
-        """Ecuador's exports are few, large and alike, which suits Spark's own CSV reader."""
-        return self.spark.read.csv(f"{self.path}/*/{feed}/*", header=True, escape='"', multiLine=True, **options)
+    def _plain_csv(self, pattern: str, **options) -> DataFrame:
+        """UTF-8 files that share one header, like Ecuador's large exports, suit Spark's own reader."""
+        return self.spark.read.csv(f"{self.path}/{pattern}", header=True, escape='"', multiLine=True, **options)
 
     def _newest_groups(self) -> DataFrame:
         """A company's group according to the last document, by path, that names it. No document is an empty map."""

@@ -108,7 +108,7 @@ def _layouts(sheets: DataFrame, rules: HeaderRules) -> DataFrame:
 
 
 def _body_rows(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
-    return grid.sheet_rows(sheets.where("row_no > 0"), grid.FILE).join(layouts.where("missing = ''"), "file_path")
+    return grid.body_rows(sheets.where("row_no > 0"), layouts.where("missing = ''"), grid.FILE)
 
 
 def _rejects(cells: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -42,8 +42,7 @@ def _is_footnote(pattern: str, below: int) -> Column:
 
 def _labelled_rows(body: DataFrame, layouts: DataFrame, sheet: list[str]) -> DataFrame:
     """The sheet rows above the footnotes that have a label, ``cuenta``, each with its sheet's layout."""
-    rows = computed_once(grid.sheet_rows(body, sheet), cuenta=grid.text_at(0)).where("cuenta IS NOT NULL")
-    return rows.join(layouts, sheet).where(grid.above_footer())
+    return grid.body_rows(body, layouts, sheet, cuenta=grid.text_at(0)).where("cuenta IS NOT NULL")
 
 
 def _statement_blocks(cells: DataFrame) -> DataFrame:

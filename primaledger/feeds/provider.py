@@ -16,7 +16,8 @@ from primaledger.functions.numbers import is_amount, to_amount, to_number
 from primaledger.functions.text import delivery, file_name, non_empty, trimmed
 from primaledger.operators import grid
 from primaledger.operators.headers import HeaderRules, exactly, field
-from primaledger.operators.rows import computed_once, named
+from primaledger.operators.joins import join_per_key
+from primaledger.operators.rows import computed_once, extended, named
 from primaledger.operators.vocabulary import with_accounts, with_line_classes
 from primaledger.sources import workbooks
 
@@ -102,7 +103,9 @@ def route() -> Column:
 def routes(files: DataFrame) -> DataFrame:
     """Each landed provider file with its reader, and its country where the name tells."""
     country = F.when(F.col("feed") == FULL_INCOME, full_income_country()).when(F.col("route") == "mx_balance", "MX")
-    routed = files.where(F.col("feed").isin(*FEEDS)).select("file_path", "feed", *named(file_name=file_name(), route=route()))
+    routed = files.where(F.col("feed").isin(*FEEDS)).select(
+        "file_path", "feed", *named(file_name=file_name(), route=route())
+    )
     return routed.withColumn("pais", country)
 
 
@@ -222,13 +225,9 @@ def file_rates(status: DataFrame, cells: DataFrame) -> DataFrame:
     borrows = (F.col("feed") == BALANCE) & F.col("pais").isin(*RATE_LENDERS.values())
     own_year = F.regexp_extract(file_name(), r"([0-9]+)\.[^.]*\z", 1)
     wanted = F.when(borrows, loan_key("pais", own_year)).otherwise(F.col("file_path"))
-    return (
-        status.withColumn("rate_key", wanted)
-        .join(offers, "rate_key", "left")
-        .withColumn("fx_rate", F.expr("CASE WHEN pais = 'EC' THEN 1D WHEN pais IS NOT NULL THEN coalesce(rate, 1D) END"))
-        .withColumn("defaulted", F.expr("pais != 'EC' AND fx_rate = 1"))
-        .drop("rate_key", "rate")
-    )
+    answered = status.withColumn("rate_key", wanted).join(offers, "rate_key", "left")
+    rated = extended(answered, fx_rate="CASE WHEN pais = 'EC' THEN 1D WHEN pais != 'EC' THEN coalesce(rate, 1D) END")
+    return extended(rated, defaulted="pais != 'EC' AND fx_rate = 1").drop("rate_key", "rate")
 
 
 def rate_warnings(rates: DataFrame) -> DataFrame:
@@ -265,7 +264,7 @@ def ledger(rows: DataFrame, rates: DataFrame, account_map: DataFrame, feed: str)
         ),
     )
     in_millions = "in_local_millions" if feed == BALANCE else "false"
-    converted = typed.join(accepted(rates).where(of_feed), "file_path").selectExpr(
+    converted = join_per_key(typed, accepted(rates).where(of_feed), grid.FILE).selectExpr(
         "*",
         f"IF({in_millions}, amount * 1e6 / IF(fx_rate = 0, 1, fx_rate), amount * 1e3) AS valor",
         f"IF({in_millions}, amount * 1e6, amount * 1e3 * fx_rate) AS valor_local",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from primaledger.domain.metrics import CATALOGUE, RANKED, RANKED_RATIOS
 from primaledger.functions.formulas import ratio, rounded
+from primaledger.operators.joins import join_per_key
 from primaledger.operators.ranking import rank_all, top_k
 from primaledger.operators.rows import extended, melt, named
 
@@ -21,7 +22,8 @@ def _by_premiums(name: str) -> list[Column | str]:
 
 def _with_market_share(listed: DataFrame, everyone: DataFrame) -> DataFrame:
     markets = everyone.groupBy("pais").agg(*named(n_insurers="count(*)", market=rounded("sum(gwp_usd_mm)")))
-    return extended(listed.join(markets, "pais"), market_share=rounded(ratio("gwp_usd_mm", "market"))).drop("market")
+    beside_market = join_per_key(listed, markets, ["pais"])
+    return extended(beside_market, market_share=rounded(ratio("gwp_usd_mm", "market"))).drop("market")
 
 
 def by_indicator(metrics: DataFrame, year: int, name: str = "empresa", within: Sequence[str] = ("pais",)) -> DataFrame:

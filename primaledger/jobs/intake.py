@@ -38,7 +38,12 @@ def unpack_workbooks(source: TableFolder, target: Warehouse, sheets: list[str] |
     files = source.table("landed_files")
     cells = workbooks.read_cells(files, sheets)
     return load(
-        target, "sheet_cells", cells, rejects=[workbooks.unreadable(files)], partition_by=["feed"], summarise=_count_files
+        target,
+        "sheet_cells",
+        cells,
+        rejects=[workbooks.unreadable(files)],
+        partition_by=["feed"],
+        summarise=_count_files,
     )
 
 

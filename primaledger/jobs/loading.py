@@ -20,7 +20,9 @@ class JobResult(NamedTuple):
     rejects: DataFrame | None = None
 
 
-def store_rejects(target: Warehouse, table: str, rejects: Sequence[DataFrame], mode: str = "replace") -> DataFrame | None:
+def store_rejects(
+    target: Warehouse, table: str, rejects: Sequence[DataFrame], mode: str = "replace"
+) -> DataFrame | None:
     """Keep what a load of ``table`` passed over in ``<table>_rejects``."""
     return target.write(stack(*rejects), f"{table}_rejects", mode).table if rejects else None
 

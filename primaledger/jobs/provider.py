@@ -55,7 +55,9 @@ def _mapping_summary(ledger: DataFrame) -> DataFrame:
 def _read_feed(source: TableFolder, target: Warehouse, feed: str) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """A feed's ledger rows, its accepted files, and its skipped files and doubtful rates."""
     rows = source.provider_rows(feed)
-    files = target.keep(provider.file_rates(provider.file_status(rows), source.cells(provider.INCOME, provider.BALANCE)))
+    files = target.keep(
+        provider.file_rates(provider.file_status(rows), source.cells(provider.INCOME, provider.BALANCE))
+    )
     findings = [provider.status_rejects(files), provider.rate_warnings(files), *source.unread(feed)]
     return provider.ledger(rows, files, source.table("account_map"), feed), provider.accepted(files), findings
 
@@ -166,7 +168,9 @@ def refresh_views(source: TableFolder, target: Warehouse) -> JobResult:
     for vista in ("income", "balance"):
         for scope, view in publish_country_views(target, vista, "annual_ledger", f"vista = '{vista}'").items():
             scopes.append(f"('{vista}', '{scope}')")
-            contents.append(f"SELECT vista, '{scope}' AS view_scope, empresa, cuenta_code, anio FROM {target.name(view)}")
+            contents.append(
+                f"SELECT vista, '{scope}' AS view_scope, empresa, cuenta_code, anio FROM {target.name(view)}"
+            )
     views = target.spark.sql(f"SELECT * FROM VALUES {', '.join(scopes)} AS views(vista, view_scope)")
     if target.dry_run:
         return JobResult(views, views)

@@ -135,7 +135,9 @@ def load_pe_statements(source: TableFolder, target: Warehouse, mode: str = "repl
     """Load Peruvian monthly balance sheets and income statements."""
     cells = source.cells(peru.STATEMENTS)
     rows = peru.statements(cells, peru.statement_layouts(cells))
-    return load(target, "sbs_s203", rows, mode, rejects=[peru.statement_rejects(cells), *source.unread(peru.STATEMENTS)])
+    return load(
+        target, "sbs_s203", rows, mode, rejects=[peru.statement_rejects(cells), *source.unread(peru.STATEMENTS)]
+    )
 
 
 def load_pe_premiums(

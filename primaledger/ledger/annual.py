@@ -44,7 +44,11 @@ def _by_year(ledger: DataFrame, aggregate: str) -> DataFrame:
         periodo_fin="max(periodo)",
     )
     # What the country determines is added afterwards, to keep it out of the shuffle.
-    facts = {"regulador": lookup("pais", REGULATORS), "moneda": F.lit("USD"), "moneda_local": lookup("pais", CURRENCIES)}
+    facts = {
+        "regulador": lookup("pais", REGULATORS),
+        "moneda": F.lit("USD"),
+        "moneda_local": lookup("pais", CURRENCIES),
+    }
     yearly = ledger.where(REPORTABLE).groupBy(*(name for name in KEY if name not in facts)).agg(*figures)
     return yearly.withColumns(facts).selectExpr(*KEY, *(name for name in yearly.columns if name not in KEY))
 

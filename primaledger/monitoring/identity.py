@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from primaledger.functions.numbers import to_whole
 from primaledger.functions.text import clean_name, trimmed
 from primaledger.operators.components import connected_components
-from primaledger.operators.rows import computed_once, named
+from primaledger.operators.joins import join_per_key
+from primaledger.operators.rows import computed_once, extended, named
 from primaledger.storage import checkpointed
 
 
@@ -34,15 +35,11 @@ def insurer_links(balance_records: DataFrame) -> DataFrame:
     written = balance_records.select("cia_id", "cia_denominacion").distinct()
     cleaned = written.select(*named(cia_id=to_whole("cia_id"), empresa=trimmed("cia_denominacion")))
     pairs = checkpointed(cleaned.distinct()).dropna()
-    anchored = pairs.join(pairs.groupBy("empresa").agg(F.min("cia_id").alias("anchor")), "empresa")
+    anchored = join_per_key(pairs, pairs.groupBy("empresa").agg(F.min("cia_id").alias("anchor")), ["empresa"])
 
-    components = connected_components(anchored.selectExpr("cia_id AS a", "anchor AS b"))
-    labelled = checkpointed(
-        pairs.join(components.withColumnRenamed("node", "cia_id"), "cia_id", "left").withColumn(
-            "component", F.coalesce("component", "cia_id")
-        )
-    )
+    components = connected_components(anchored.selectExpr("cia_id AS a", "anchor AS b")).toDF("cia_id", "component")
+    labelled = checkpointed(extended(pairs.join(components, "cia_id", "left"), component="coalesce(component, cia_id)"))
     insurers = labelled.groupBy("component").agg(
-        *named(insurer_id=F.min("cia_id"), n_ids=F.count_distinct("cia_id"), n_names=F.count_distinct("empresa"))
+        *named(insurer_id="min(cia_id)", n_ids="count(DISTINCT cia_id)", n_names="count(DISTINCT empresa)")
     )
-    return labelled.join(insurers, "component").drop("component")
+    return join_per_key(labelled, insurers, ["component"]).drop("component")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from primaledger.feeds import provider
 from primaledger.functions.dates import first_year
 from primaledger.functions.text import folded, trimmed
+from primaledger.operators.joins import join_per_key
 from primaledger.operators.ranking import top_k
 from primaledger.operators.rows import named
 
@@ -19,7 +20,7 @@ def label_counts(rows: DataFrame, account_map: DataFrame) -> DataFrame:
     Rows are counted before anything is joined or cleaned, so both happen once per label and file.
     """
     counts = rows.where(provider.is_usable()).groupBy("file_path", "feed", "anio", "cuenta").count()
-    loadable = counts.join(provider.accepted(provider.file_status(rows)), ["file_path", "feed"]).select(
+    loadable = join_per_key(counts, provider.accepted(provider.file_status(rows)), ["file_path", "feed"]).select(
         "feed", "pais", *named(anio=first_year("anio"), cuenta_source=trimmed("cuenta"), n_rows=F.col("count"))
     )
     return provider.with_common_accounts(loadable, account_map)

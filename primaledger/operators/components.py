@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from primaledger.operators.joins import join_per_key
 from primaledger.storage import checkpointed
 
 
@@ -18,8 +19,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    relabelled = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-    return _simple_graph(relabelled.selectExpr("new_a AS a", "new_b AS b"))
+    for end in ("a", "b"):
+        edges = join_per_key(edges, leaders.toDF(end, f"new_{end}"), [end])
+    return _simple_graph(edges.selectExpr("new_a AS a", "new_b AS b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,6 +38,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = steps.pop() if steps else edges.toDF("node", "component")
     for leaders in reversed(steps):
-        merged_later = leaders.join(labels.toDF("component", "final"), "component", "left")
+        merged_later = join_per_key(leaders, labels.toDF("component", "final"), ["component"], "left")
         labels = merged_later.select("node", F.coalesce("final", "component").alias("component"))
     return labels

@@ -4,7 +4,7 @@ The cell table has one row per non-empty cell: ``file_path, feed, sheet, sheet_i
 cell_num``, with positions counted from 0. Every reader works on it in the same two steps:
 
 1. An aggregate over header and label cells gives one *layout* row per sheet.
-2. ``sheet_rows`` assembles the body one sheet row at a time, and a join with the layout gives it meaning.
+2. ``body_rows`` assembles the body one sheet row at a time, and joins the layout that gives it meaning.
 
 No more than a few sheet rows are ever gathered in one value, and a row has at most 16,384 cells. A long sheet
 is spread over many tasks like any other rows.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from primaledger.functions.numbers import to_amount, to_number, to_whole, whole
 from primaledger.functions.text import trimmed
+from primaledger.operators.joins import join_per_key
 from primaledger.operators.rows import computed_once, spread_by, unnest
 
 FILE = ["file_path"]
@@ -87,17 +88,22 @@ def last_row(condition: Column) -> Column:
     return F.max(F.when(condition, F.col("row_no")))
 
 
-def above_footer() -> Column:
-    """Whether a sheet row lies above its layout's ``footer_row``. Without a footer every row does."""
-    return F.expr("footer_row IS NULL OR row_no < footer_row")
-
-
 def sheet_rows(cells: DataFrame, sheet: Sequence[str]) -> DataFrame:
     """One row per ``sheet`` and ``row_no`` that holds any cell, with its ``cells`` indexed by column."""
     rows = cells.groupBy(spread_by("row_no", *sheet).alias("_hash"), "row_no", *sheet)
     return computed_once(rows.agg(gather_cells().alias("cells")).drop("_hash"), cells=by_column("cells"))
 
 
+def body_rows(cells: DataFrame, layouts: DataFrame, sheet: Sequence[str], **labels: Column) -> DataFrame:
+    """The sheet rows of ``cells`` with their ``labels`` and their sheet's layout.
+
+    Sheets without a layout are left out, and so are the rows from a layout's ``footer_row`` on, if it has one.
+    """
+    rows = sheet_rows(cells, sheet)
+    rows = join_per_key(computed_once(rows, **labels) if labels else rows, layouts, sheet)
+    return rows.where("footer_row IS NULL OR row_no < footer_row") if "footer_row" in layouts.columns else rows
+
+
 def melt_rows(rows: DataFrame, *labels: Column | str) -> DataFrame:
     """One row per sheet row and value column, with the cell's number in ``valor``; null if it has none.
 

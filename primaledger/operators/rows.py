@@ -44,7 +44,9 @@ def unnest(frame: DataFrame, structs: str) -> DataFrame:
     A plain ``inline`` makes Spark test the array for emptiness first, which builds it twice more.
     """
     elements = frame.selectExpr("*", f"posexplode_outer({structs}) AS (_position, _element)")
-    return elements.where("_position IS NOT NULL").selectExpr(f"* EXCEPT ({structs}, _position, _element)", "_element.*")
+    return elements.where("_position IS NOT NULL").selectExpr(
+        f"* EXCEPT ({structs}, _position, _element)", "_element.*"
+    )
 
 
 def spread_by(*keys: str) -> Column:

@@ -65,7 +65,8 @@ def _over(numerator: str, denominator: str) -> str:
 def metrics_of(accounts: str, leading: str) -> str:
     gross, net, claims = "gross_premiums", "net_retained_premiums", "net_claims_and_policy_obligations"
     net_loss = _over(claims, "net_earned_premiums")
-    costs = f"coalesce(loss_ratio_gross + net_acq_cost_ratio + admin_expense_ratio, 1 - {_over('technical_profit_loss', net)})"
+    margin = _over("technical_profit_loss", net)
+    costs = f"coalesce(loss_ratio_gross + net_acq_cost_ratio + admin_expense_ratio, 1 - {margin})"
     return f"""
     SELECT {leading}, {", ".join(f"{rounded(f'{code} / 1e6')} AS {name}" for name, code in AMOUNTS.items())},
            {_cap(_over(net, gross), 0, 1.5)} AS retention_rate,

@@ -49,7 +49,8 @@ FROM named
 LATEST_COMPLETE_PERIODS = f"""
 WITH files AS (
     SELECT file_path, feed, fecha_corte AS day,
-           IF(feed = 'ar_statements', day::VARCHAR IN ('2025-06-30', '2025-09-30', '2025-12-31', '2026-03-31', '2026-06-30'),
+           IF(feed = 'ar_statements',
+              day::VARCHAR IN ('2025-06-30', '2025-09-30', '2025-12-31', '2026-03-31', '2026-06-30'),
               day BETWEEN DATE '2026-05-01' AND DATE '2026-08-31') AS qualifies
     FROM ({WORKBOOK_DATES}) WHERE feed <> 'pe_premiums'
     UNION ALL

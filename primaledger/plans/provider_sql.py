@@ -1,7 +1,13 @@
 """What the queries on the data provider's files must return, stated in SQL."""
 
 from primaledger.plans.files_sql import FULL_INCOME_COUNTRY
-from primaledger.plans.indicators_sql import accounts_of, balance_extract_of, income_extract_of, metrics_of, of_companies
+from primaledger.plans.indicators_sql import (
+    accounts_of,
+    balance_extract_of,
+    income_extract_of,
+    metrics_of,
+    of_companies,
+)
 from primaledger.plans.terms_sql import (
     COUNTRY_FACTS,
     DELIVERY,

@@ -12,7 +12,8 @@ FROM (FROM mx_income QUALIFY fecha_corte = max(fecha_corte) OVER ()) WHERE {_IS_
 
 def _first(totals: str, direction: str, k: int) -> str:
     return f"""
-    SELECT (row_number() OVER (ORDER BY utilidad_operacion {direction} NULLS LAST, entidad NULLS LAST))::INT AS rank_no, *
+    SELECT (row_number() OVER (ORDER BY utilidad_operacion {direction} NULLS LAST, entidad NULLS LAST))::INT
+               AS rank_no, *
     FROM ({totals}) QUALIFY rank_no <= {k}
     """
 

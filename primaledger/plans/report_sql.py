@@ -80,7 +80,8 @@ def _graded(checks: str) -> str:
            CASE WHEN published_value IS NULL AND source_value IS NULL THEN 'SKIP'
                 WHEN published_value IS NULL OR source_value IS NULL THEN 'WARN'
                 WHEN abs(source_value) < 1e-9 THEN IF(abs(published_value - source_value) < 0.1, 'PASS', 'FAIL')
-                WHEN abs(delta_pct) <= 0.005 THEN 'PASS' WHEN abs(delta_pct) <= 0.02 THEN 'WARN' ELSE 'FAIL' END AS status
+                WHEN abs(delta_pct) <= 0.005 THEN 'PASS'
+                WHEN abs(delta_pct) <= 0.02 THEN 'WARN' ELSE 'FAIL' END AS status
     FROM ({checks})
     """
 
@@ -89,7 +90,8 @@ MARKET_TOTAL_CHECKS = _graded(f"""
 WITH sums AS (
     SELECT pais, sum(valor_usd) / 1e6 AS source_value,
            CASE WHEN vista = 'balance' AND cuenta_code = 'total_assets' THEN 'balance_sheet'
-                WHEN vista = 'income' AND cuenta_code = 'gross_premiums' AND {COMPANY_TOTAL} THEN 'gwp_market' END AS category
+                WHEN vista = 'income' AND cuenta_code = 'gross_premiums' AND {COMPANY_TOTAL} THEN 'gwp_market'
+           END AS category
     FROM ({_SOURCE}) WHERE category IS NOT NULL GROUP BY ALL
     UNION ALL
     SELECT pais, sum(valor_usd) / 1e6, 'lob_gwp_sum' FROM ({_SOURCE})

@@ -167,7 +167,10 @@ def rate_checks(ledger: DataFrame, published: Published) -> DataFrame:
     premiums = _source(ledger, published, _income("'gross_premiums'", "is_total_lob"))
     rates = premiums.groupBy("pais").agg(
         *named(
-            avg_fx=F.avg("fx_rate"), min_fx=F.min("fx_rate"), max_fx=F.max("fx_rate"), n_distinct=F.count_distinct("fx_rate")
+            avg_fx=F.avg("fx_rate"),
+            min_fx=F.min("fx_rate"),
+            max_fx=F.max("fx_rate"),
+            n_distinct=F.count_distinct("fx_rate"),
         )
     )
     status = F.when(F.col("n_distinct") <= TOLERATED_RATES, "PASS").otherwise("WARN")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.functions.lookups import lookup
-from primaledger.functions.text import trimmed
+from primaledger.functions.text import captured, trimmed
 from primaledger.operators.ranking import keep_first, rank_all
-from primaledger.operators.rows import named
+from primaledger.operators.rows import computed_once
 
 SITE = "https://boletin.example"
 # One issue whose date is known. There is one issue a day.
@@ -68,13 +68,11 @@ def headlines(pages: DataFrame, issues: int = 7, site: str = SITE) -> DataFrame:
     latest = links.selectExpr(f"coalesce(max(try_cast(n AS bigint)), {KNOWN_ISSUE})").scalar()
 
     pattern = _article_pattern(site)
-    url, country, headline = (F.regexp_extract("article", pattern, group) for group in (1, 2, 3))
-    articles = (
-        pages.where((latest - F.col("issue")).isin(*range(issues)))
-        .select("issue", "page_id", F.posexplode(F.regexp_extract_all("html", F.lit(pattern), 0)).alias("at", "article"))
-        .where(headline != "")
-        .select("issue", "page_id", "at", *named(url=url, country=trimmed(country), headline=trimmed(headline)))
-    )
+    url, country, headline = (captured("article", pattern, group) for group in (1, 2, 3))
+    in_order = F.posexplode(F.regexp_extract_all("html", F.lit(pattern), 0)).alias("at", "article")
+    matches = pages.where((latest - F.col("issue")).isin(*range(issues))).select("issue", "page_id", in_order)
+    parts = computed_once(matches, url=url, country=country, headline=headline).where("headline IS NOT NULL")
+    articles = parts.drop("article").withColumns({name: trimmed(name) for name in ("country", "headline")})
     first_seen = keep_first(articles, ["headline", "country", "issue"], ["page_id", "at"])
     return rank_all(first_seen, ["issue"], ["page_id", "at"]).select(
         "issue",

@@ -80,13 +80,18 @@ def xlsx_of_xml(sheets: Mapping[str, str], strings: str = "", styles: str = "",
     parts = {f"worksheets/sheet{len(sheets) - index}.xml": rows for index, rows in enumerate(sheets.values())}
     links = [*(("worksheet", part) for part in parts), ("sharedStrings", "/xl/strings.xml"), ("styles", "styles.xml")]
     listed = "".join(f'<sheet name={quoteattr(name)} r:id="r{index}"/>' for index, name in enumerate(sheets))
-    linked = (f'<Relationship Id="r{n}" Type="{RELATIONSHIPS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
+    linked = (
+        f'<Relationship Id="r{n}" Type="{RELATIONSHIPS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links)
+    )
+    book = f"{properties}<sheets>{listed}</sheets>"
     contents = {
-        "workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONSHIPS}">{properties}<sheets>{listed}</sheets></workbook>',
+        "workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONSHIPS}">{book}</workbook>',
         "_rels/workbook.xml.rels": f"<Relationships>{''.join(linked)}</Relationships>",
         "strings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
         "styles.xml": f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>',
-        **{part: f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>' for part, rows in parts.items()},
+        **{
+            part: f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>' for part, rows in parts.items()
+        },
     }
     with zipfile.ZipFile(payload := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
         for name, content in contents.items():
@@ -133,6 +138,12 @@ def ledger_rows(empresa: str | None, vista: str = "full_income", pais: str = "CL
 
 def chilean_workbook(name: str, n_companies: int, delivery: str = "d1") -> list[tuple]:
     """The cells of a Chilean workbook with one account."""
-    companies = {6 + n: ["12 / 2025", f"{n}-K", f"Andes {n}", "CIAS. DE SEGUROS GENERALES", 10 + n] for n in range(n_companies)}
-    grid = {5: ["Fecha", "RUT", "Nombre", "Tipo", "5.31.11.10 Prima"], **companies, 6 + n_companies: ["Total Seguros", "-"]}
+    companies = {
+        6 + n: ["12 / 2025", f"{n}-K", f"Andes {n}", "CIAS. DE SEGUROS GENERALES", 10 + n] for n in range(n_companies)
+    }
+    grid = {
+        5: ["Fecha", "RUT", "Nombre", "Tipo", "5.31.11.10 Prima"],
+        **companies,
+        6 + n_companies: ["Total Seguros", "-"],
+    }
     return cells(f"{delivery}/cl_statements/{name}", {"Hoja": grid})

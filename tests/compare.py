@@ -38,5 +38,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         result = database.execute(sql)
         types = {"VARCHAR": "string", "INTEGER": "int"}
-        assert frame.dtypes == [(name, types.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
+        assert frame.dtypes == [
+            (name, types.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description
+        ]
         assert_rows(frame, result.fetchall())

@@ -16,35 +16,57 @@ HEADER = ["País", "Empresas", "Código", "Nombre del Indice", "Período", "Año
 RATE = {"Cotización": [["dic 2025", "900,5"]]}
 TITLE = {1: ["Al 31 de diciembre de 2025"]}
 ACCOUNTS = [
-    *((vocabulary, "PRIMAS", "gross_premiums", "g", "e") for vocabulary in ("provider_income", "full_income", "co", "pe")),
+    *(
+        (vocabulary, "PRIMAS", "gross_premiums", "g", "e")
+        for vocabulary in ("provider_income", "full_income", "co", "pe")
+    ),
     *((vocabulary, "1.1.1.1", "gross_premiums", "g", "e") for vocabulary in ("ar", "cl")),
     ("provider_balance", "Activo", "total_assets", "g", "e"),
 ]
 
 
 def provider_book(account: str, amounts: dict, **more_sheets) -> bytes:
-    rows = [["Chile", "Andes", 17, account, "dic 2025", 2025, line, amount, "Miles"] for line, amount in amounts.items()]
+    rows = [
+        ["Chile", "Andes", 17, account, "dic 2025", 2025, line, amount, "Miles"] for line, amount in amounts.items()
+    ]
     return xlsx({"Columnas": [HEADER, *rows], **more_sheets})
 
 
 FILES = {
-    "d 1/provider_income/Chile 25.xlsx": provider_book("Primas", {"SUMA TODOS": 12_000_000.5, "SALUD": "12,000,000.5"}, **RATE),
+    "d 1/provider_income/Chile 25.xlsx": provider_book(
+        "Primas", {"SUMA TODOS": 12_000_000.5, "SALUD": "12,000,000.5"}, **RATE
+    ),
     "d 1/provider_income/Peru 25.xlsx": b"<html>A made-up error page</html>",
     "d 1/provider_balance/Chile BG 25.xlsx": provider_book("Activo", {"SUMA TODOS": 9000}),
     "d 1/full_income/Chile ER 25.xlsx": provider_book("Primas", {"TOTALES": 12_000_000.5}),
     "d 1/group_config/grupos.json": json.dumps({"CL": {"Andes": "Antiguo"}}).encode(),
     "d 2/group_config/grupos.json": json.dumps({"CL": {"Andes": "Cordillera"}}).encode(),
-    "d 1/ar_balances/q4.csv": f"{','.join(AR_BALANCE_COLUMNS)}\n7,Ñandú,2025-10-01,1,Vida,5,1.1.1.1,Primas".encode("latin-1"),
+    "d 1/ar_balances/q4.csv": f"{','.join(AR_BALANCE_COLUMNS)}\n7,Ñandú,2025-10-01,1,Vida,5,1.1.1.1,Primas".encode(
+        "latin-1"
+    ),
     "d 1/ar_balances/page.csv": b"<html>A made-up error page</html>",
-    "d 1/co_filings/12.csv": f"Año,{','.join(CO_IDENTIFIERS[1:])},Soat\n2025,12,,,13-01 Caribe,,,,PRIMAS,6".encode("utf-8-sig"),
-    "d 1/cl_statements/cmf_fecu_sg_2025Q4.xls": xlsx({"H": {5: [*"abcd", "1.1.1.1 Prima"], 6: ["12 / 2025", "1-9", "Andes", "T", 7]}}),
+    "d 1/co_filings/12.csv": f"Año,{','.join(CO_IDENTIFIERS[1:])},Soat\n2025,12,,,13-01 Caribe,,,,PRIMAS,6".encode(
+        "utf-8-sig"
+    ),
+    "d 1/cl_statements/cmf_fecu_sg_2025Q4.xls": xlsx(
+        {"H": {5: [*"abcd", "1.1.1.1 Prima"], 6: ["12 / 2025", "1-9", "Andes", "T", 7]}}
+    ),
     "d 1/pe_premiums/S-345-di2025.XLS": xlsx({"P008": {**TITLE, 4: [None, "Inca"], 5: ["PRIMAS", 8]}}),
-    "d 1/pe_statements/dic.xlsx": xlsx({"P001": {**TITLE, 4: [None, "Inca"], 5: [None, "MN", "ME", "TOTAL"], 6: ["Caja", 1, 2, 3]}}),
-    "d 1/ar_statements/dic.xlsx": xlsx({"Indice": TITLE, "EDR": {3: ["N°", "NJ", "Nombre", "Primas"], 4: [1, "A", "Ñandú", 4]}}),
+    "d 1/pe_statements/dic.xlsx": xlsx(
+        {"P001": {**TITLE, 4: [None, "Inca"], 5: [None, "MN", "ME", "TOTAL"], 6: ["Caja", 1, 2, 3]}}
+    ),
+    "d 1/ar_statements/dic.xlsx": xlsx(
+        {"Indice": TITLE, "EDR": {3: ["N°", "NJ", "Nombre", "Primas"], 4: [1, "A", "Ñandú", 4]}}
+    ),
     "d 1/mx_results/q4.xlsx": xlsx(
-        {"s": [["fecha_corte", "entidad", "descripcion", "operacion", "importe"], [date(2025, 12, 31), "Maya", "Primas", "Vida", 1.239]]}
+        {
+            "s": [
+                ["fecha_corte", "entidad", "descripcion", "operacion", "importe"],
+                [date(2025, 12, 31), "Maya", "Primas", "Vida", 1.239],
+            ]
+        }
     ),
-    "d 1/ec_ranking/ranking.csv": b"expediente,anio,ciiu_n6,nueva_cifra,texto\n1,2025,K6511.00,2.5,x\n2,2025,A0111.11,3,y",
+    "d 1/ec_ranking/a.csv": b"expediente,anio,ciiu_n6,nueva_cifra,texto\n1,2025,K6511.00,2.5,x\n2,2025,A0111.11,3,y",
     "d 1/ec_directory/directorio.csv": b'expediente,ruc,nombre,provincia\n1,0990,"Quito, S.A.",Pichincha',
 }
 
@@ -53,7 +75,8 @@ FILES = {
 def run(spark, tmp_path, capsys):
     """Run a job on the landed files, with whichever of the usual folders it takes, and return what it printed."""
     land(tmp_path / "landing", FILES)
-    add_part(tmp_path / "landing", "account_map", ACCOUNTS)
+    vocabulary = ["vocabulary,source_key,cuenta_code,cuenta_group,cuenta_en", *map(",".join, ACCOUNTS)]
+    (tmp_path / "landing" / "account_map.csv").write_text("\r\n".join(vocabulary))
     add_part(tmp_path / "landing", "mx_income", [])
 
     def run_job(job: str, *options: str, status: int = 0) -> str:
@@ -85,7 +108,9 @@ def test_regulator_files_become_the_ledger(spark, run):
 
 def test_provider_files_become_an_audited_report(spark, run, tmp_path):
     assert "d 1/provider_income/Peru 25.xlsx" in run("build-annual-ledger")
-    assert_rows(spark.table(f"{run.schema}.vw_balance_cl").select("id_empresa", "valor_mm_usd", "fx_rate"), [("17", 9.0, 900.5)])
+    assert_rows(
+        spark.table(f"{run.schema}.vw_balance_cl").select("id_empresa", "valor_mm_usd", "fx_rate"), [("17", 9.0, 900.5)]
+    )
     assert "Cordillera" in run("publish-report", "--year", "2025")
     run("audit-report")
     (audit,) = (tmp_path / "output" / "report_audit").glob("*.json")
@@ -96,7 +121,12 @@ def test_provider_files_become_an_audited_report(spark, run, tmp_path):
 @pytest.mark.parametrize(
     "job, table, columns, expected",
     [
-        ("load-ec-ranking", "scvs_ranking", "ruc, nombre, cuenta, valor", [("0990", "Quito, S.A.", "nueva_cifra", 2.5)]),
+        (
+            "load-ec-ranking",
+            "scvs_ranking",
+            "ruc, nombre, cuenta, valor",
+            [("0990", "Quito, S.A.", "nueva_cifra", 2.5)],
+        ),
         ("load-pe-statements", "sbs_s203", "empresa, total", [("Inca", 3.0)]),
         ("load-ar-statements", "ssn_estados_patrimoniales", "hoja, valor", [("estado_resultados", 4.0)]),
         ("load-co-filings", "sfc_formato_290", "periodo, soat, total", [(date(2025, 12, 1), 6.0, None)]),
@@ -119,7 +149,9 @@ def test_single_jobs(spark, run, job, table, columns, expected):
 
 def test_questions_and_checks_are_printed(run):
     run("load-mx-results")
-    assert "|Maya   |2025-12-31 |1.24" in run("ask", "--question", "latest", "--concept", "Primas", "--entities", "Maya")
+    assert "|Maya   |2025-12-31 |1.24" in run(
+        "ask", "--question", "latest", "--concept", "Primas", "--entities", "Maya"
+    )
     run("ask", "--question", "compare", status=1)
     assert "cmf_fecu_sv_2025Q4.xls" in run("monitor", "--check", "missing", "--as-of", "2026-01-15")
     assert "900.5" in run("check-provider-rates")

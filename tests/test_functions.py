@@ -47,7 +47,9 @@ def test_plain_amounts(check):
 
 
 def test_whole_numbers_keep_long_identifiers_and_refuse_what_does_not_fit(check):
-    check(numbers.to_whole, {"2024.0": 2024, "1e3": 1000, "9007199254740993": 9007199254740993, "3.5": None, "1e30": None})
+    check(
+        numbers.to_whole, {"2024.0": 2024, "1e3": 1000, "9007199254740993": 9007199254740993, "3.5": None, "1e30": None}
+    )
     check(lambda value: numbers.to_whole(value, "int"), {"08": 8, "3000000000": None})
 
 
@@ -81,7 +83,9 @@ def test_period_labels(check):
 def test_latest_quarter_end_differs_only_on_a_quarter_s_last_day(check):
     common = {date(2025, 1, 10): date(2024, 12, 31), date(2025, 7, 1): date(2025, 6, 30)}
     check(dates.latest_quarter_end, common | {date(2025, 12, 31): date(2025, 12, 31)}, "date")
-    check(lambda day: dates.latest_quarter_end(day, strict=True), common | {date(2025, 12, 31): date(2025, 9, 30)}, "date")
+    check(
+        lambda day: dates.latest_quarter_end(day, strict=True), common | {date(2025, 12, 31): date(2025, 9, 30)}, "date"
+    )
 
 
 @pytest.mark.parametrize(

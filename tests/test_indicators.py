@@ -57,14 +57,21 @@ def test_market_totals_double_the_market_only_when_asked_for(spark):
 
 
 def test_mexico_adds_up_its_lines_and_uses_net_claims(spark):
-    accounts = {"net_retained_premiums": 10, "claims_incurred": 9, "net_claims_and_policy_obligations": 4, "net_earned_premiums": 2}
+    accounts = {
+        "net_retained_premiums": 10,
+        "claims_incurred": 9,
+        "net_claims_and_policy_obligations": 4,
+        "net_earned_premiums": 2,
+    }
     rows = [row for line in ("Life", "Motor") for row in ledger_rows("M", pais="MX", line=line, **accounts)]
     metrics = metrics_of(spark, [*rows, *ledger_rows("M", pais="MX", net_retained_premiums=999)])
     assert_rows(metrics.select("net_premiums_usd_mm", "loss_ratio_gross", "loss_ratio_net"), [(20.0, 0.4, None)])
 
 
 def test_groups_recompute_ratios_and_count_members_without_income(spark):
-    groups = frame(spark, "insurer_groups", [("A", "CL", "G"), ("C", "CL", "G"), ("Dormant", "CL", "G"), ("B", "PE", "G")])
+    groups = frame(
+        spark, "insurer_groups", [("A", "CL", "G"), ("C", "CL", "G"), ("Dormant", "CL", "G"), ("B", "PE", "G")]
+    )
     statements = companies.group_statements(companies.statements(frame(spark, "annual_ledger", MARKET), YEARS), groups)
     listed = rankings.by_premiums(companies.metrics(statements), 2025, "grupo")
     assert_rows(
@@ -87,10 +94,18 @@ def test_rankings_follow_each_indicator_s_direction_and_break_ties_by_name(spark
 
 def test_growth_never_bridges_a_gap_and_empty_years_are_flagged(spark):
     premiums = {2020: 1, 2021: 10, 2022: 15, 2024: 30, 2025: 0}
-    yearly = markets.metrics(metrics_of(spark, [r for y, p in premiums.items() for r in ledger_rows("A", anio=y, gross_premiums=p)]))
+    yearly = markets.metrics(
+        metrics_of(spark, [r for y, p in premiums.items() for r in ledger_rows("A", anio=y, gross_premiums=p)])
+    )
     assert_rows(
         markets.regional_history(yearly, YEARS).select("anio", "pais", "total_gwp_usd_mm", "gwp_yoy"),
-        [(2021, "CL", 10.0, None), (2022, "CL", 15.0, 0.5), (2023, None, 0.0, None), (2024, "CL", 30.0, None), (2025, "CL", 0.0, None)],
+        [
+            (2021, "CL", 10.0, None),
+            (2022, "CL", 15.0, 0.5),
+            (2023, None, 0.0, None),
+            (2024, "CL", 30.0, None),
+            (2025, "CL", 0.0, None),
+        ],
     )
     verdicts = markets.quality_flags(yearly, YEARS).select("anio", "status")
     assert_rows(verdicts, zip(YEARS, ["PASS", "PASS", "WARN", "PASS", "WARN"]))
@@ -98,7 +113,9 @@ def test_growth_never_bridges_a_gap_and_empty_years_are_flagged(spark):
 
 def test_growth_contribution_of_old_and_new_lines(spark):
     premiums = {(2024, "Life"): 100, (2025, "Life"): 120, (2024, "P&C"): 300, (2025, "P&C"): 270, (2025, "A&H"): 10}
-    rows = [r for (y, line), p in premiums.items() for r in ledger_rows("A", "income", anio=y, line=line, gross_premiums=p)]
+    rows = [
+        r for (y, line), p in premiums.items() for r in ledger_rows("A", "income", anio=y, line=line, gross_premiums=p)
+    ]
     grown = lines.market_mix_with_growth(extracts.by_line(frame(spark, "annual_ledger", rows), YEARS), 2025)
     assert_rows(
         grown.select("rank_no", "lob_l1_en", "market_mix", "gwp_yoy", "vpp"),
@@ -116,7 +133,9 @@ def test_quartiles_hold_their_positions_among_the_exact_values(spark, tables):
     for row in quartiles:
         ordered, n = sorted(values[row[:3]]), row.n_companies
         for share, value in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
-            assert any(held == value and abs(place - share * n) <= 0.01 * n + 1 for place, held in enumerate(ordered, 1))
+            assert any(
+                held == value and abs(place - share * n) <= 0.01 * n + 1 for place, held in enumerate(ordered, 1)
+            )
 
 
 def test_questions_use_the_right_latest_date(spark):

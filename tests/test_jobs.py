@@ -39,7 +39,9 @@ def test_a_load_without_any_usable_input_fails(spark, tmp_path, warehouse, job):
 
 
 def test_a_failed_load_keeps_the_old_table_and_says_what_it_rejected(spark, tmp_path, warehouse):
-    regulators.load_cl_statements(table_folder(spark, tmp_path / "good", sheet_cells=chilean_workbook("a", 2)), warehouse)
+    regulators.load_cl_statements(
+        table_folder(spark, tmp_path / "good", sheet_cells=chilean_workbook("a", 2)), warehouse
+    )
     with pytest.raises(InputError, match="cmf_fecu_rejects"):
         bad = table_folder(spark, tmp_path / "bad", sheet_cells=cells("d/cl_statements/b", {"s": [["x"]]}))
         regulators.load_cl_statements(bad, warehouse)
@@ -49,7 +51,9 @@ def test_a_failed_load_keeps_the_old_table_and_says_what_it_rejected(spark, tmp_
 
 def test_company_types_choose_the_workbooks(spark, tmp_path, warehouse):
     workbooks = chilean_workbook("cmf_fecu_sg_2025Q4.xls", 4) + chilean_workbook("cmf_fecu_sv_2025Q4.xls", 1)
-    result = regulators.load_cl_statements(table_folder(spark, tmp_path, sheet_cells=workbooks), warehouse, company_types=["vida"])
+    result = regulators.load_cl_statements(
+        table_folder(spark, tmp_path, sheet_cells=workbooks), warehouse, company_types=["vida"]
+    )
     assert result.rows_written == 1
     assert_rows(result.summary, [(1, 1, 1, 1, date(2025, 12, 31), date(2025, 12, 31))])
 
@@ -73,11 +77,17 @@ def test_a_dry_run_reports_but_changes_nothing(spark, tables, tmp_path, job):
 
 
 def test_full_income_replaces_only_the_chosen_countries(spark, tmp_path, warehouse):
-    first = [full_income_row("Chile ER 24", "1"), full_income_row("Chile ER 25", "2"), full_income_row("Peru ER 24", "3")]
+    first = [
+        full_income_row("Chile ER 24", "1"),
+        full_income_row("Chile ER 25", "2"),
+        full_income_row("Peru ER 24", "3"),
+    ]
     result = provider.load_full_income(table_folder(spark, tmp_path / "1", provider_rows=first), warehouse)
     assert_rows(result.summary.select("pais", "n_rows", "n_repeats"), [("CL", 1, 1), ("PE", 1, 0)])
 
-    second = table_folder(spark, tmp_path / "2", provider_rows=[full_income_row(name, "9") for name in ("Chile ER 24", "Peru ER 24")])
+    second = table_folder(
+        spark, tmp_path / "2", provider_rows=[full_income_row(name, "9") for name in ("Chile ER 24", "Peru ER 24")]
+    )
     with pytest.raises(InputError, match="EC"):
         provider.load_full_income(second, warehouse, ["PE", "EC"])
     provider.load_full_income(second, warehouse, ["PE"])
@@ -86,7 +96,9 @@ def test_full_income_replaces_only_the_chosen_countries(spark, tmp_path, warehou
 
 
 def test_refreshing_views_twice_touches_no_data(spark, tmp_path, warehouse):
-    source = table_folder(spark, tmp_path, annual_ledger=ledger_rows("A", "income", gross_premiums=1, claims_incurred=1))
+    source = table_folder(
+        spark, tmp_path, annual_ledger=ledger_rows("A", "income", gross_premiums=1, claims_incurred=1)
+    )
     before = (tmp_path / "annual_ledger.parquet").read_bytes()
     for _ in range(2):
         summary = provider.refresh_views(source, warehouse).summary
@@ -98,7 +110,12 @@ def test_refreshing_views_twice_touches_no_data(spark, tmp_path, warehouse):
 
 def test_the_ledger_from_loaded_tables_equals_the_one_from_filings_and_its_views_agree(spark, tables, warehouse):
     source = TableFolder(spark, tables)
-    for load in (regulators.load_ar_balances, regulators.load_cl_statements, regulators.load_co_lines, regulators.load_pe_premiums):
+    for load in (
+        regulators.load_ar_balances,
+        regulators.load_cl_statements,
+        regulators.load_co_lines,
+        regulators.load_pe_premiums,
+    ):
         load(source, warehouse)
     ledger.publish_ledger(source, warehouse, loaded=warehouse)
     assert_rows(warehouse.read("vw_ledger"), ledger.whole_ledger(source).collect())

@@ -12,7 +12,10 @@ from tests.compare import assert_rows
 
 def test_lateness_in_quarters(spark):
     landed_at = datetime(2025, 12, 31, 23, 30)
-    files = [("f", "x", period, landed_at, b"") for period in (date(2024, 11, 15), date(2025, 12, 1), date(2026, 2, 28), None)]
+    files = [
+        ("f", "x", period, landed_at, b"")
+        for period in (date(2024, 11, 15), date(2025, 12, 1), date(2026, 2, 28), None)
+    ]
     assert_rows(periods.freshness(frame(spark, "landed_files", files)).select("quarters_behind"), zip([4, 0, -1, None]))
 
 
@@ -42,13 +45,18 @@ def test_a_thinly_filed_or_stale_period_is_not_the_latest_complete_one(spark):
         *cells("d1/ar_statements/b", {"Indice": {1: ["31 de mayo de 2026"]}}),
     ]
     latest = periods.latest_complete(frame(spark, "sheet_cells", held), date(2026, 8, 11)).drop("delivery")
-    assert_rows(latest, [("cl_statements", date(2025, 3, 31)), ("pe_statements", None), ("ar_statements", date(2025, 6, 30))])
+    assert_rows(
+        latest, [("cl_statements", date(2025, 3, 31)), ("pe_statements", None), ("ar_statements", date(2025, 6, 30))]
+    )
 
 
 def test_suggestions_stay_within_the_feed_and_the_edit_limit(spark):
     vocabulary = [("a", "PRIMAS TÉCNICAS", "x"), ("a", "Primas Técnicas", "y"), ("b", "GASTOS", "z")]
     unmapped = [("a", label, 1) for label in ("primas tecnicas", "Primas Tecni", "Primas Tecn", "GASTO")]
-    found = labels.suggestions(frame(spark, "feed string, cuenta_source string, n_rows long", unmapped), frame(spark, "account_map", vocabulary))
+    found = labels.suggestions(
+        frame(spark, "feed string, cuenta_source string, n_rows long", unmapped),
+        frame(spark, "account_map", vocabulary),
+    )
     assert_rows(
         found.select("cuenta_source", "suggested_code", "distance"),
         [("primas tecnicas", "x", 0), ("Primas Tecni", "x", 3), ("Primas Tecn", None, None), ("GASTO", None, None)],
@@ -70,7 +78,12 @@ def test_profile_estimates_are_near_the_exact_counts(spark, tables):
 
 def test_profile_estimates_hold_for_many_values_and_for_none(spark):
     rows = spark.range(300_000).selectExpr(
-        "'f' AS feed", "'2024' AS anio", "'one' AS file_path", "'Andes ' || id AS empresa", "' ' AS cuenta", "string(NULL) AS ramo"
+        "'f' AS feed",
+        "'2024' AS anio",
+        "'one' AS file_path",
+        "'Andes ' || id AS empresa",
+        "' ' AS cuenta",
+        "string(NULL) AS ramo",
     )
     profile = labels.raw_profile(rows).first()
     assert (profile.n_files, profile.n_accounts, profile.n_lobs) == (1, 0, 0)
@@ -78,8 +91,17 @@ def test_profile_estimates_hold_for_many_values_and_for_none(spark):
 
 
 def test_insurers_are_linked_through_numbers_and_names(spark):
-    pairs = [("30", "Andes"), (" 30.0", "Andes Sur "), ("12", "Andes Sur"), ("12", "Austral"), ("40", "Austral"), ("5", "andes")]
-    records = [{"cia_id": number, "cia_denominacion": name} for number, name in [*pairs, *pairs, ("x", "Andes"), ("5", " ")]]
+    pairs = [
+        ("30", "Andes"),
+        (" 30.0", "Andes Sur "),
+        ("12", "Andes Sur"),
+        ("12", "Austral"),
+        ("40", "Austral"),
+        ("5", "andes"),
+    ]
+    records = [
+        {"cia_id": number, "cia_denominacion": name} for number, name in [*pairs, *pairs, ("x", "Andes"), ("5", " ")]
+    ]
     merged = [(30, "Andes"), (30, "Andes Sur"), (12, "Andes Sur"), (12, "Austral"), (40, "Austral")]
     links = identity.insurer_links(frame(spark, "ar_balances", records))
     assert_rows(links, [*((*pair, 12, 3, 3) for pair in merged), (5, "andes", 5, 1, 1)])

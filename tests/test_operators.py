@@ -1,12 +1,14 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from primaledger.errors import InputError
 from primaledger.operators import grid
 from primaledger.operators.components import connected_components
+from primaledger.operators.joins import join_per_key
 from primaledger.operators.ranking import carry_down, keep_first, rank_all, top_k
 from primaledger.operators.rows import for_display, melt, profile, require_columns
 from tests.builders import cells, frame
@@ -53,6 +55,24 @@ def test_keep_first_treats_null_keys_as_equal(spark, skewed_scores):
     assert_rows(kept, [row[:3] for row in ranked_by_hand(skewed_scores) if row[3] == 1])
 
 
+def test_a_hot_key_is_split_when_its_facts_are_too_large_to_broadcast(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(90_000, numPartitions=12).selectExpr("IF(id % 2 = 0, -1, id % 1000) AS key", "id")
+    sizes = rows.groupBy("key").count()
+
+    def hot_rows_per_task(joined) -> list[int]:
+        found = joined.select(F.spark_partition_id(), "count").collect()
+        assert len(found) == 90_000
+        return list(Counter(task for task, size in found if size == 45_000).values())
+
+    assert hot_rows_per_task(rows.join(sizes, "key")) == [45_000]
+    split = hot_rows_per_task(join_per_key(rows, sizes, ["key"]))
+    assert sum(split) == 45_000 and max(split) < 15_000
+
+
 def test_values_are_carried_down_over_blocks_without_any(spark):
     headings = {("a", 4): "first", ("a", 30): "second", ("b", 0): "other"}
     rows = [(sheet, row, headings.get((sheet, row))) for sheet in "ab" for row in range(0, 60, 2)]
@@ -63,7 +83,14 @@ def test_values_are_carried_down_over_blocks_without_any(spark):
 
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_loop(spark):
     chain = random.Random(2).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 1200)), (2000, 2001), (2001, 2000), (5, 5), (7000, 7000)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((1000, n) for n in range(1001, 1200)),
+        (2000, 2001),
+        (2001, 2000),
+        (5, 5),
+        (7000, 7000),
+    ]
     members = defaultdict(list)
     for node, component in connected_components(frame(spark, "a long, b long", edges)).collect():
         members[component].append(node)

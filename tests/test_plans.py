@@ -45,7 +45,9 @@ def test_no_python_no_cross_join_no_forced_broadcast_and_no_single_partition(pla
     assert not re.search("Python|Arrow|Cartesian|Broadcast|SinglePartition", plan(query))
 
 
-@pytest.mark.parametrize("query", [files.workbook_cells_read, files.provider_sheet_read, files.ar_csv_read, files.co_csv_read])
+@pytest.mark.parametrize(
+    "query", [files.workbook_cells_read, files.provider_sheet_read, files.ar_csv_read, files.co_csv_read]
+)
 def test_files_are_read_in_one_pass_without_a_shuffle(plan, query):
     text = plan(query)
     assert text.count("FileScan") == 1 and "Exchange" not in text
@@ -57,7 +59,9 @@ def test_company_metrics_take_one_pruned_scan_and_one_shuffle(plan):
     assert "GreaterThanOrEqual(anio,2021)" in text and "valor_local" not in text and "partial_sum" in text
 
 
-@pytest.mark.parametrize("query", [ledger.gold_ar, ledger.gold_cl, indicators.leader_history, monitoring.top_unmapped_labels])
+@pytest.mark.parametrize(
+    "query", [ledger.gold_ar, ledger.gold_cl, indicators.leader_history, monitoring.top_unmapped_labels]
+)
 def test_first_rows_of_a_group_are_picked_before_the_shuffle(plan, query):
     assert re.search("WindowGroupLimit .* Partial", plan(query))
 

@@ -36,7 +36,9 @@ def test_the_first_usable_row_names_the_country(spark):
         row("d/provider_income/c", 2),
         row("d/provider_income/d", 1, periodo="nov 2024"),
     ]
-    status = provider.file_status(frame(spark, "provider_rows", rows)).select("n_usable", "status", "pais", "moneda_local")
+    status = provider.file_status(frame(spark, "provider_rows", rows)).select(
+        "n_usable", "status", "pais", "moneda_local"
+    )
     unknown = ("unknown_country", None, None)
     assert_rows(status, [(2, "accepted", "CO", "COP"), (1, *unknown), (2, *unknown), (0, "no_december", None, None)])
 
@@ -64,8 +66,13 @@ def test_rates_come_from_the_own_sheet_or_a_sibling_in_the_same_delivery(spark):
     }
     rows = [row(path, pais=country) for path, (country, *_) in expected.items()]
     rates = rates_of(spark, rows, *(rate_sheet(*sheet) for sheet in sheets.items()))
-    assert_rows(rates.select("file_path", "fx_rate", "defaulted"), [(path, *rest) for path, (_, *rest) in expected.items()])
-    assert_rows(provider.rate_warnings(rates).drop("file_path"), [("defaulted_rate", "PE"), ("defaulted_rate", "CO"), ("zero_rate", "AR")])
+    assert_rows(
+        rates.select("file_path", "fx_rate", "defaulted"), [(path, *rest) for path, (_, *rest) in expected.items()]
+    )
+    assert_rows(
+        provider.rate_warnings(rates).drop("file_path"),
+        [("defaulted_rate", "PE"), ("defaulted_rate", "CO"), ("zero_rate", "AR")],
+    )
 
 
 def test_a_balance_file_s_first_unit_applies_to_all_its_rows(spark):
@@ -77,7 +84,9 @@ def test_a_balance_file_s_first_unit_applies_to_all_its_rows(spark):
         row(millions, 3, cuenta="Activo", valor="0", moneda="Miles de Dólares"),
     ]
     rates = rates_of(spark, rows, rate_sheet(dollars, 4), rate_sheet(millions, 4))
-    ledger = provider.ledger(frame(spark, "provider_rows", rows), rates, frame(spark, "account_map", ACCOUNTS), provider.BALANCE)
+    ledger = provider.ledger(
+        frame(spark, "provider_rows", rows), rates, frame(spark, "account_map", ACCOUNTS), provider.BALANCE
+    )
     assets = [("total_assets", amount * 1e6 / 4, amount * 1e6) for amount in (8, 16, 0)]
     assert_rows(ledger.select("cuenta_code", "valor", "valor_local"), [(None, 2e3, 8e3), *assets])
     assert_rows(annual.balance(ledger).select("valor_mm_usd", "valor_mm_local", "n_empresas"), [(3.0, 12.0, 1)])
@@ -90,13 +99,26 @@ def test_wide_and_long_statements_meet_in_one_annual_view(spark):
         4: ["1", " Primas ", 5, 6, 7, 8],
         5: ["2", "Vacía"],
     }
-    sheets = [*cells("d/full_income/Argentina ER 24.xlsx", {"Cuadros": wide}), *cells("d/full_income/copia.xlsx", {"Cuadros": wide})]
+    sheets = [
+        *cells("d/full_income/Argentina ER 24.xlsx", {"Cuadros": wide}),
+        *cells("d/full_income/copia.xlsx", {"Cuadros": wide}),
+    ]
     long = {"codigo": "1", "cuenta": "primas", "ramo": "TOTALES", "pais": "Ecuador"}
-    rows = [row("d/full_income/Chile ER 25.xlsx", **long, valor="9"), row("d/full_income/Chile ER 24.xlsx", **long, valor="3")]
-    statements = full_income.statements(full_income.filed_rows(frame(spark, "provider_rows", rows), frame(spark, "sheet_cells", sheets)))
+    rows = [
+        row("d/full_income/Chile ER 25.xlsx", **long, valor="9"),
+        row("d/full_income/Chile ER 24.xlsx", **long, valor="3"),
+    ]
+    statements = full_income.statements(
+        full_income.filed_rows(frame(spark, "provider_rows", rows), frame(spark, "sheet_cells", sheets))
+    )
     assert_rows(statements.select("pais", "cuenta", "valor"), [("AR", "1", 5.0), ("AR", "2", None), ("CL", "1", 3.0)])
 
-    mexican = {"entidad": "Maya", "operacion_original": "Vida", "business_concept_code": "direct_business", "importe": 2037.0}
+    mexican = {
+        "entidad": "Maya",
+        "operacion_original": "Vida",
+        "business_concept_code": "direct_business",
+        "importe": 2037.0,
+    }
     mx_income = [
         {**mexican, "fecha_corte": date(2024, 12, 31), "anio_corte": 2024},
         {**mexican, "fecha_corte": date(2024, 12, 31), "anio_corte": 2024, "operacion_original": "Vida Total"},
@@ -106,7 +128,11 @@ def test_wide_and_long_statements_meet_in_one_annual_view(spark):
     view = annual.full_income(statements, frame(spark, "account_map", ACCOUNTS), frame(spark, "mx_income", mx_income))
     assert_rows(
         view.select("regulador", "cuenta_code", "valor_usd", "fx_rate"),
-        [("SSN", "gross_premiums", 5e3, 1.0), ("CMF", "gross_premiums", 3e3, 1.0), ("CNSF", "gross_premiums", 100.0, 20.37)],
+        [
+            ("SSN", "gross_premiums", 5e3, 1.0),
+            ("CMF", "gross_premiums", 3e3, 1.0),
+            ("CNSF", "gross_premiums", 100.0, 20.37),
+        ],
     )
 
 

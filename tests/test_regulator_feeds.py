@@ -10,7 +10,10 @@ from tests.compare import assert_rows
 
 YEAR_END = date(2025, 12, 31)
 TITLE = {1: ["Al 31 de diciembre de 2025"]}
-ACCOUNTS = [("co", "PRIMAS", "gross_premiums", "Premium Flow", "Premiums"), ("mx_balance", "100", "total_assets", "Assets", "Assets")]
+ACCOUNTS = [
+    ("co", "PRIMAS", "gross_premiums", "Premium Flow", "Premiums"),
+    ("mx_balance", "100", "total_assets", "Assets", "Assets"),
+]
 
 
 def sheet_cells(spark, *workbooks):
@@ -22,11 +25,17 @@ def test_a_dating_sheet_without_a_date_is_not_replaced_by_the_next(spark):
         spark,
         cells("d/pe_statements/both", {"P002": TITLE, "P001": [["Balance"]]}),
         cells("d/pe_statements/second", {"P002": TITLE}),
-        cells("d/ar_statements/two indexes", {"Datos": [["x"]], "Índice": TITLE, "Indice 2": {1: ["1 de mayo de 2020"]}}),
+        cells(
+            "d/ar_statements/two indexes", {"Datos": [["x"]], "Índice": TITLE, "Indice 2": {1: ["1 de mayo de 2020"]}}
+        ),
     )
     assert_rows(
         titles.workbook_dates(found).select("file_path", "fecha_corte"),
-        [("d/pe_statements/both", None), ("d/pe_statements/second", YEAR_END), ("d/ar_statements/two indexes", YEAR_END)],
+        [
+            ("d/pe_statements/both", None),
+            ("d/pe_statements/second", YEAR_END),
+            ("d/ar_statements/two indexes", YEAR_END),
+        ],
     )
 
 
@@ -61,7 +70,14 @@ def test_the_first_argentine_filing_wins_even_without_an_amount(spark):
     key = {"cia_id": "7", "indice_tiempo": "2025-10-01", "subramo_id": "1.1", "cuenta_id": "5"}
     records = [
         {**key, "file_path": "b", "line_no": 1, "importe": "9"},
-        {**key, "file_path": "a", "line_no": 2, "cia_id": " 7.0", "indice_tiempo": "2025-11-15", "subramo_descripcion": "Retiro"},
+        {
+            **key,
+            "file_path": "a",
+            "line_no": 2,
+            "cia_id": " 7.0",
+            "indice_tiempo": "2025-11-15",
+            "subramo_descripcion": "Retiro",
+        },
         {**key, "file_path": "a", "line_no": 1, "subramo_id": " ", "importe": "100"},
         {**key, "file_path": "a", "line_no": 3, "indice_tiempo": "2025-02-30", "importe": "4"},
     ]
@@ -73,12 +89,18 @@ def test_chilean_rows_end_at_the_last_total_and_general_insurers_files_win(spark
     header = ["Fecha", "RUT", "Nombre", "Tipo", "  5.31.11.10  Prima directa", "5.31.11 Otra"]
 
     def workbook(name: str, premium: float):
-        rows = [["Total parcial Seguros"], ["12 / 2025", "1-9", "Andes", "T", premium], ["12 / 2025", None, "Sin RUT", "T", 1]]
+        rows = [
+            ["Total parcial Seguros"],
+            ["12 / 2025", "1-9", "Andes", "T", premium],
+            ["12 / 2025", None, "Sin RUT", "T", 1],
+        ]
         rows += [["Total Seguros"], ["12 / 2025", "2-7", "En las notas", "T", 1]]
         return cells(f"d/cl_statements/{name}", {"Hoja": {5: header, **dict(enumerate(rows, 6))}})
 
     versions = {"cmf_fecu_sv_2026Q2.xls": 1, "cmf_fecu_sg_2025Q4.xls": 2, "cmf_fecu_sg_2026Q1.xls": 3}
-    found = sheet_cells(spark, *(workbook(*version) for version in versions.items()), cells("d/cl_statements/x", {"H": [["y"]]}))
+    found = sheet_cells(
+        spark, *(workbook(*version) for version in versions.items()), cells("d/cl_statements/x", {"H": [["y"]]})
+    )
     layouts = chile.statement_layouts(found)
     rows = chile.statements(found, layouts).select("rut", "cuenta", "descripcion", "valor")
     assert_rows(rows, [("1-9", "5.31.11.10", "Prima directa", 3.0), ("1-9", "5.31.11 Otra", "5.31.11 Otra", None)])
@@ -88,7 +110,9 @@ def test_chilean_rows_end_at_the_last_total_and_general_insurers_files_win(spark
 def test_chilean_companies_are_counted_up_to_the_first_gap(spark):
     with_gap = [cell for cell in chilean_workbook("gap", 9) if cell[4:6] != (10, 1)]
     found = sheet_cells(spark, with_gap, chilean_workbook("none", 0), chilean_workbook("cmf_fecu_sv_2025Q4.xls", 50))
-    assert_rows(chile.filed_companies(found).drop("file_path"), [(None, None, 4), (None, None, 0), ("sv", YEAR_END, 34)])
+    assert_rows(
+        chile.filed_companies(found).drop("file_path"), [(None, None, 4), (None, None, 0), ("sv", YEAR_END, 34)]
+    )
     with pytest.raises(ValueError):
         chile.has_companies(35)
 
@@ -99,7 +123,14 @@ def test_the_colombian_form_is_typed_melted_and_conformed(spark):
         spark,
         "co_filings",
         [
-            {**record, "line_no": 1, "nombre_entidad": " 14-26 Acme Seguros", "soat": "-5", "beps_mes": "0.0", "salud_mes": "x"},
+            {
+                **record,
+                "line_no": 1,
+                "nombre_entidad": " 14-26 Acme Seguros",
+                "soat": "-5",
+                "beps_mes": "0.0",
+                "salud_mes": "x",
+            },
             {**record, "line_no": 2, "nombre_entidad": "Acme", "mes": "13", "vida_grupo_mes": "1e2"},
         ],
     )
@@ -124,20 +155,31 @@ def test_ecuadorian_insurers_keep_their_rows_without_a_directory_entry(spark):
         {"expediente": 4, "ciiu_n6": "K6511.00", "activos": 1.0},
     ]
     figures = ecuador.figures(frame(spark, "ec_ranking", ranking), frame(spark, "ec_directory", [(1, "0990 ")]))
-    assert_rows(figures.select("expediente", "ruc", "cuenta", "valor"), [(1, "0990", "activos", 0.0), (2, None, "n_empleados", 4.0)])
+    assert_rows(
+        figures.select("expediente", "ruc", "cuenta", "valor"),
+        [(1, "0990", "activos", 0.0), (2, None, "n_empleados", 4.0)],
+    )
 
 
 def test_mexican_results_take_either_spelling(spark):
-    aliased = [["Importe", "Institución", "Fecha de Corte", "Descripción", "Operación"], [999, "Andes", "01/04/2025", "Primas", "Daños"]]
+    aliased = [
+        ["Importe", "Institución", "Fecha de Corte", "Descripción", "Operación"],
+        [999, "Andes", "01/04/2025", "Primas", "Daños"],
+    ]
     found = sheet_cells(
-        spark, cells("d/mx_results/a", {"s": aliased}), cells("d/mx_results/b", {"s": [["fecha_corte", "entidad"], ["x"]]})
+        spark,
+        cells("d/mx_results/a", {"s": aliased}),
+        cells("d/mx_results/b", {"s": [["fecha_corte", "entidad"], ["x"]]}),
     )
     layouts = mexico.result_layouts(found)
     assert_rows(
         mexico.results(found, layouts).drop("file_path", "row_no"),
         [("01/04/2025", date(2025, 4, 1), 2025, 2, "Andes", None, "Primas", "Daños", 999.0, None)],
     )
-    assert_rows(mexico.result_rejects(found, layouts), [("d/mx_results/b", "missing_columns", "descripcion, operacion, importe")])
+    assert_rows(
+        mexico.result_rejects(found, layouts),
+        [("d/mx_results/b", "missing_columns", "descripcion, operacion, importe")],
+    )
 
 
 def test_mexican_balances_without_a_rate_take_the_newest(spark):
@@ -155,8 +197,13 @@ def test_mexican_balances_without_a_rate_take_the_newest(spark):
     )
     layouts = mexico.balance_layouts(found)
     rows = mexico.balances(found, layouts, frame(spark, "account_map", ACCOUNTS))
-    assert_rows(rows.select("anio", "cuenta_code", "fx_rate", "valor"), [(2023, "total_assets", 17.15, 1e6), (2012, None, 20.45, 2e6)])
-    assert_rows(mexico.balance_rejects(found, layouts).select("file_path"), [("d/provider_balance/Balance_General.xlsx",)])
+    assert_rows(
+        rows.select("anio", "cuenta_code", "fx_rate", "valor"),
+        [(2023, "total_assets", 17.15, 1e6), (2012, None, 20.45, 2e6)],
+    )
+    assert_rows(
+        mexico.balance_rejects(found, layouts).select("file_path"), [("d/provider_balance/Balance_General.xlsx",)]
+    )
 
 
 def test_peruvian_blocks_find_their_names_and_stop_at_the_first_footnote(spark):
@@ -175,7 +222,14 @@ def test_peruvian_blocks_find_their_names_and_stop_at_the_first_footnote(spark):
 
 
 def test_a_peruvian_first_level_heading_ends_the_second_level_one(spark):
-    body = [["Suelta", 1], ["RAMOS DE VIDA", None, 50], ["Seguros de Vida"], ["Primas", 2, 9, 9], ["TOTAL"], ["Primas", "3"]]
+    body = [
+        ["Suelta", 1],
+        ["RAMOS DE VIDA", None, 50],
+        ["Seguros de Vida"],
+        ["Primas", 2, 9, 9],
+        ["TOTAL"],
+        ["Primas", "3"],
+    ]
     sheet = {**TITLE, 4: [None, "Andes", "Total", "Sur (2)"], **dict(enumerate([*body, ["* Nota"], ["Primas", 4]], 5))}
     found = sheet_cells(spark, cells("d/pe_premiums/a", {"P008": sheet}), cells("d/pe_premiums/b", {"P007": TITLE}))
     premiums = peru.premiums(found, peru.premium_layouts(found))
@@ -186,5 +240,9 @@ def test_a_peruvian_first_level_heading_ends_the_second_level_one(spark):
     ledger = regulators.from_peru(premiums, frame(spark, "account_map", ACCOUNTS))
     assert_rows(
         ledger.select("lob_l1_en", "lob_l2_en", "is_total_lob", "cuenta_code"),
-        [("Total Portfolio", None, None, "Suelta"), ("Life", "Life Insurance", False, "Primas"), ("Total Portfolio", None, True, "Primas")],
+        [
+            ("Total Portfolio", None, None, "Suelta"),
+            ("Life", "Life Insurance", False, "Primas"),
+            ("Total Portfolio", None, True, "Primas"),
+        ],
     )

@@ -51,7 +51,9 @@ PAGES = [(1, news.KNOWN_ISSUE, FETCHED, "".join(article("Chile", f"Titular {n}")
 @pytest.fixture(scope="module")
 def source(spark, tmp_path_factory) -> TableFolder:
     groups = [("C1", "CL", "G"), ("C2", "CL", "G")]
-    return table_folder(spark, tmp_path_factory.mktemp("tables"), annual_ledger=LEDGER, insurer_groups=groups, bulletin_pages=PAGES)
+    return table_folder(
+        spark, tmp_path_factory.mktemp("tables"), annual_ledger=LEDGER, insurer_groups=groups, bulletin_pages=PAGES
+    )
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +86,12 @@ def test_the_report_is_one_document_even_if_it_may_not_be_published(output):
     assert chile["annual_history"][1]["market"]["gwp_yoy"] == 0.5
     assert [(entry["year"], entry["company"]) for entry in chile["company_history"][:2]] == [(2024, "C5"), (2025, "C5")]
     assert chile["rankings"]["technical_margin"][0] == {"rank": 1, "name": "C1", "value": 0.1, "universe": 5}
-    assert (peru["market"], peru["n_insurers"], peru["insurers"], peru["lob_analysis"]["available"]) == (None, 0, [], False)
+    assert (
+        peru["market"],
+        peru["n_insurers"],
+        peru["insurers"],
+        peru["lob_analysis"]["available"],
+    ) == (None, 0, [], False)
 
 
 def test_the_document_query_gives_what_is_published(spark, source, output):
@@ -96,7 +103,12 @@ def test_the_document_query_gives_what_is_published(spark, source, output):
 
 def test_long_lists_continue_in_further_volumes_and_lose_nothing(spark, source, output, tmp_path):
     report = sections.compute(jobs.load_snapshots(spark, str(output)), 2025, source.table("insurer_groups"))
-    write_json(document.nest(report, news.headlines(source.table("bulletin_pages")), page_size=2), str(tmp_path), jobs.REPORT, ["volume"])
+    write_json(
+        document.nest(report, news.headlines(source.table("bulletin_pages")), page_size=2),
+        str(tmp_path),
+        jobs.REPORT,
+        ["volume"],
+    )
     volumes = [only_document(folder) for folder in sorted((tmp_path / jobs.REPORT).glob("volume=*"))]
     pages = [volume["country_data"]["CL"]["rankings"]["gwp_usd_mm"] for volume in volumes]
     assert [len(page) for page in pages] == [2, 2, 1]
@@ -117,7 +129,9 @@ def test_a_replay_needs_only_the_snapshots(spark, source, tmp_path):
         assert saved.dtypes == extract.dtypes
         assert_rows(saved, extract.collect())
     summary = jobs.publish_report(nothing, str(tmp_path), 2025, replay=True).summary
-    assert_rows(summary.select("pais", "top_insurer", "n_groups", "n_articles"), [("CL", "C5", 0, 0), ("PE", None, 0, 0)])
+    assert_rows(
+        summary.select("pais", "top_insurer", "n_groups", "n_articles"), [("CL", "C5", 0, 0), ("PE", None, 0, 0)]
+    )
 
 
 def test_the_audit_passes_a_true_report_and_fails_an_altered_one(source, output, tmp_path):
@@ -149,7 +163,9 @@ def test_grades(spark):
     assert_rows(graded.where(F.col("status") != F.col("expected")), [])
 
 
-@pytest.mark.parametrize("statuses, overall", [([], "PASS"), (["WARN"] * 2, "PASS"), (["WARN"] * 3, "WARN"), (["FAIL"], "FAIL")])
+@pytest.mark.parametrize(
+    "statuses, overall", [([], "PASS"), (["WARN"] * 2, "PASS"), (["WARN"] * 3, "WARN"), (["FAIL"], "FAIL")]
+)
 def test_verdicts(spark, statuses, overall):
     assert audit.summary(frame(spark, "status string", zip(statuses)), 2025).first().overall == overall
 

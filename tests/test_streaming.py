@@ -53,7 +53,11 @@ def test_a_batch_that_fails_half_way_is_counted_once(spark, tmp_path, warehouse,
             replace_partitions(*arguments)
         raise OSError("A failure made up for the test")
 
-    add_part(tmp_path, "co_filings", [colombian_record(*record) for record in [("2025", "1", "1"), ("2025", "3", "2"), (None, "1", "4")]])
+    add_part(
+        tmp_path,
+        "co_filings",
+        [colombian_record(*record) for record in [("2025", "1", "1"), ("2025", "3", "2"), (None, "1", "4")]],
+    )
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(warehouse, "replace_partitions", fail)
         feeds.follow_co_totals(source, warehouse)
@@ -82,7 +86,11 @@ def test_each_policy_workbook_is_appended_once_and_bad_ones_are_listed(spark, tm
     header = ["FECHA_CORTE", "DESC_ENTIDADFEDERATIVA", "DESC_RAMO", "NUM_ASEG_VIG", "NUM_SIN"]
     workbook = xlsx({"Base": [header, [date(2025, 3, 31), "Sonora", "Vida", 10]]})
     source = TableFolder(spark, str(tmp_path))
-    for arrivals in ({"a/mx_policies/1.xlsx": workbook, "a/mx_policies/2.xlsx": b""}, {"b/mx_policies/1.xlsx": workbook}, {}):
+    for arrivals in (
+        {"a/mx_policies/1.xlsx": workbook, "a/mx_policies/2.xlsx": b""},
+        {"b/mx_policies/1.xlsx": workbook},
+        {},
+    ):
         add_part(tmp_path, "landed_files", landed(arrivals))
         result = feeds.follow_mx_policies(source, warehouse)
     assert_rows(result.summary, [(date(2025, 3, 31), "Sonora", "Vida", 20, None, 2, 2)])
@@ -95,7 +103,9 @@ def test_streamed_policy_totals_equal_those_of_the_loaded_rows(spark, tables):
 
     groups = {}
     for row in regulators.mx_policies_load(spark, tables).collect():
-        groups.setdefault((row.fecha_corte, row.estado, row.ramo), []).append((row.num_asegurados, row.num_siniestros, row.file_path))
+        groups.setdefault((row.fecha_corte, row.estado, row.ramo), []).append(
+            (row.num_asegurados, row.num_siniestros, row.file_path)
+        )
     expected = []
     for key, rows in groups.items():
         policies, claims, paths = zip(*rows)

@@ -84,7 +84,10 @@ def test_landed_csv_files_match_python_s_reading(spark, tables):
 
 def test_colombian_columns_are_standardised_and_the_leftmost_twin_counts(spark):
     header = ",".join(["A_o", *CO_IDENTIFIERS[1:], "Emp. Industriales", "Aviación-Mes", "aviacion_mes", "Mes ", "Soat"])
-    contents = {"d/co_filings/a.csv": f"{header}\n2023,8,,,,,,,,0,5,6,7\n".encode(), "d/co_filings/b.csv": b"a_o,mes\n1,2"}
+    contents = {
+        "d/co_filings/a.csv": f"{header}\n2023,8,,,,,,,,0,5,6,7\n".encode(),
+        "d/co_filings/b.csv": b"a_o,mes\n1,2",
+    }
     fields = colombia.filing_fields(files(spark, contents)).select("ano", "mes", "column_name", "field_text")
     amounts = {"emp__industriales": "0", "aviacion_mes": "5", "soat": None}
     assert_rows(fields, [("2023", "8", *amount) for amount in amounts.items()])
@@ -95,13 +98,21 @@ def test_colombian_columns_are_standardised_and_the_leftmost_twin_counts(spark):
 def test_group_maps_skip_notes_and_wrong_types(spark):
     document = r"""{"_meta": {"by": "x"}, "PE": {"Gone": "G"}, "PE": {}, "EC": ["a"], "MX": "{\"a\": \"b\"}",
         "AR": {"Andes": "Old", "Andes": " New ", "Sur": 5, "Norte": null, "Río": "Ñ"}, "CL": {"Andes": "G"}}"""
-    contents = {"a": document.encode(), "b": b"", "c": b"[1]", "d": b'{"AR": {"x": "y"}} junk', "e": b'{"AR": {"\xf1": "y"}}'}
+    contents = {
+        "a": document.encode(),
+        "b": b"",
+        "c": b"[1]",
+        "d": b'{"AR": {"x": "y"}} junk',
+        "e": b'{"AR": {"\xf1": "y"}}',
+    }
     entries = groups.read_group_maps(files(spark, {f"d/group_config/{name}": data for name, data in contents.items()}))
     assert_rows(entries.drop("file_path"), [("AR", "Andes", " New "), ("AR", "Río", "Ñ"), ("CL", "Andes", "G")])
 
 
 def test_landed_group_maps_match_python_s_reading(spark, tables):
-    documents = {path: json.loads(data) for path, data in stored_payloads(tables, "group_config").items() if data[:1] == b"{"}
+    documents = {
+        path: json.loads(data) for path, data in stored_payloads(tables, "group_config").items() if data[:1] == b"{"
+    }
     expected = [
         (path, country, *entry)
         for path, document in documents.items()

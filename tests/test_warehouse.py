@@ -33,7 +33,9 @@ def test_append_creates_and_adds_and_replace_starts_over(spark, warehouse):
 @pytest.mark.parametrize("partition_by", [(), ("pais",)])
 def test_a_later_run_appends_to_a_table_that_the_catalog_forgot(spark, warehouse, partition_by):
     warehouse.write(frame(spark, "pais string, n int", [("AR", 1)]), "t", partition_by=partition_by)
-    later = without_its_catalog(warehouse).write(frame(spark, "pais string, n int", [("CL", 2)]), "t", "append", partition_by)
+    later = without_its_catalog(warehouse).write(
+        frame(spark, "pais string, n int", [("CL", 2)]), "t", "append", partition_by
+    )
     assert_rows(later.table, [("AR", 1), ("CL", 2)])
 
 
@@ -46,7 +48,9 @@ def test_one_schema_cannot_stand_for_two_folders(spark, warehouse, tmp_path):
 def test_unusable_numbers_are_stored_as_null_and_timestamps_as_dates(spark, warehouse):
     rows = [(datetime(2025, 3, 31, 23, 59), value) for value in (float("nan"), float("-inf"), 0.1 + 0.2)]
     stored = warehouse.write(frame(spark, "at timestamp_ntz, v double", rows), "t").table
-    assert sorted(stored.collect(), key=str) == sorted([(date(2025, 3, 31), v) for v in (0.1 + 0.2, None, None)], key=str)
+    assert sorted(stored.collect(), key=str) == sorted(
+        [(date(2025, 3, 31), v) for v in (0.1 + 0.2, None, None)], key=str
+    )
 
 
 def test_only_the_partitions_with_new_rows_are_replaced(spark, warehouse):

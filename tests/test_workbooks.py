@@ -16,7 +16,9 @@ def files(spark, payloads):
 
 
 def values(spark, payload: bytes):
-    return workbooks.read_cells(files(spark, {"d/f/a.xlsx": payload})).select("row_no", "col_no", "cell_text", "cell_num")
+    return workbooks.read_cells(files(spark, {"d/f/a.xlsx": payload})).select(
+        "row_no", "col_no", "cell_text", "cell_num"
+    )
 
 
 def test_random_workbooks_come_back_cell_for_cell(spark):
@@ -36,7 +38,8 @@ def test_every_way_of_storing_a_value(spark):
     row = (
         '<row><c t="s"><v>0</v></c><c t="inlineStr"><is><r><t>Pri</t></r><r><t>mas</t></r></is></c>'
         '<c><f>1+1</f><v>2</v></c><c t="str"><f>A1</f><v>a_x000D_b_x005F_x000D_</v></c><c s="1"/>'
-        '<c t="s"><v>1</v></c><c t="b"><v>1</v></c><c t="e"><v>#N/A</v></c><c t="d"><v>2025-03-31T10:00:00</v></c></row>'
+        '<c t="s"><v>1</v></c><c t="b"><v>1</v></c><c t="e"><v>#N/A</v></c>'
+        '<c t="d"><v>2025-03-31T10:00:00</v></c></row>'
     )
     strings = "<si><r><t>Vi</t></r><r><t>da</t></r><rPh><t>reading aid</t></rPh></si><si><t/></si>"
     texts = {0: "Vida", 1: "Primas", 3: "a\rb_x000D_", 7: "#N/A", 8: "2025-03-31"}
@@ -103,7 +106,8 @@ def test_long_sheets_keep_their_header_and_are_rejected_only_once(spark):
     totals = [(date(2025, 3, 31), "Sonora", "Vida", len(body), sum(range(len(body))), len(body), 1)]
     assert_rows(mexico.policy_totals(mexico.policies(intake)), totals)
     assert_rows(
-        mexico.policy_rejects(intake).drop("file_path"), [("missing_columns", "DESC_RAMO, NUM_SIN"), ("missing_sheet", "0")]
+        mexico.policy_rejects(intake).drop("file_path"),
+        [("missing_columns", "DESC_RAMO, NUM_SIN"), ("missing_sheet", "0")],
     )
 
 
