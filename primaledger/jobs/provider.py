@@ -16,9 +16,9 @@ from primaledger.operators.rows import profile, stack
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 
-INCOME_TABLE = "latam_ramos"
-BALANCE_TABLE = "latam_balances"
-FULL_INCOME_TABLE = "er_completo"
+INCOME_TABLE = "provider_income"
+BALANCE_TABLE = "provider_balances"
+FULL_INCOME_TABLE = "full_income"
 LOADED_TABLES = {"income": INCOME_TABLE, "balance": BALANCE_TABLE, "full_income": FULL_INCOME_TABLE}
 
 ALL_COUNTRIES = "ALL"

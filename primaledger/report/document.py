@@ -23,7 +23,7 @@ from primaledger.operators.rows import named, stack
 from primaledger.report.sections import COMPANY, GROUP, Sections
 
 PAGE_SIZE = 1_000
-REGION = "LATAM"
+REGION = "ALL"
 
 METHOD = [
     "Amounts are in US dollars. fx_rates gives local units per dollar for each country and year.",

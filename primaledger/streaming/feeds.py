@@ -9,7 +9,7 @@ from primaledger.ledger import regulators
 from primaledger.operators.rows import named, profile
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
-from primaledger.streaming.merge import checkpoint_folder, merge_available
+from primaledger.streaming.merge import KeyedTable, checkpoint_folder
 
 AR_BALANCES = "ssn_balances_current"
 CO_TOTALS = "sfc_annual_current"
@@ -26,7 +26,8 @@ def _arrivals(source: TableFolder, target: Warehouse, table: str, max_files_per_
 def follow_ar_balances(source: TableFolder, target: Warehouse, max_files_per_batch: int | None = None) -> JobResult:
     """Merge new Argentine balance records by key. The first filing wins, even if it arrives last."""
     records = argentina.typed_balances(_arrivals(source, target, argentina.BALANCES, max_files_per_batch))
-    table = merge_available(records, target, AR_BALANCES, "fecha_corte", argentina.first_filings)
+    current = KeyedTable(target, AR_BALANCES, argentina.BALANCE_KEY, "fecha_corte", argentina.first_filings)
+    table = current.merge_available(records)
     return JobResult(table, profile(table, ["fecha_corte"], {"n_companies": "cia_id", "n_files": "file_path"}))
 
 
@@ -55,7 +56,8 @@ def follow_co_totals(source: TableFolder, target: Warehouse, max_files_per_batch
         "periodo AS periodo_inicio",
         "periodo AS periodo_fin",
     )
-    totals = merge_available(contributions, target, CO_TOTALS, "year_partition", _add_up).selectExpr(
+    current = KeyedTable(target, CO_TOTALS, CO_KEY, "year_partition", _add_up)
+    totals = current.merge_available(contributions).selectExpr(
         *CO_KEY, "valor", "CAST(bit_count(months) AS bigint) AS n_periodos", "periodo_inicio", "periodo_fin"
     )
     return JobResult(totals, profile(totals, ["anio"], {"n_companies": "empresa"}, period="periodo_fin"))

@@ -1,12 +1,13 @@
 """Merging a stream into a keyed Parquet table, exactly once.
 
 Filings may be restated years later, so no watermark could ever let go of a key. The table itself is therefore the
-state, and a batch rewrites only the partitions that it has rows for.
+state. A batch appends its new keys, and rewrites only those partitions in which it changes a stored row.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger import storage
@@ -14,53 +15,84 @@ from primaledger.errors import InputError
 from primaledger.operators.rows import stack
 from primaledger.sinks.warehouse import Warehouse
 
-Combine = Callable[[DataFrame], DataFrame]
-
 
 def checkpoint_folder(target: Warehouse, table: str) -> str:
     """Where the stream into ``table`` keeps its progress: with the table, so that the two stay in step."""
     return f"{target.location}/_streams/{table}"
 
 
-def merge_batch(
-    batch: DataFrame, batch_id: int, target: Warehouse, table: str, partition: str, combine: Combine
-) -> None:
-    """Merge one batch into the table. Doing so again, wherever the last attempt stopped, changes nothing more.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A warehouse table with one row per ``key``, nulls being equal.
 
-    The merged partitions are written out under the batch's number before they replace the table's. A repeat that
-    finds them complete only copies them again; one that doesn't knows that the table is still untouched.
+    ``combine`` reduces rows to one per key, and must give the same result however they are grouped or ordered
+    beforehand. ``partition`` is a never-null column with few values that the key determines, such as a quarter.
     """
-    if batch_id == 0:
-        target.write(combine(batch), table, partition_by=[partition])
-        return
-    spark = target.spark
-    pending = f"{checkpoint_folder(target, table)}/pending"
-    if not all(storage.exists(spark, f"{pending}/{part}") for part in ("_SUCCESS", f"batch_id={batch_id}")):
-        arrived = storage.checkpointed(combine(batch))
-        touched = arrived.agg(F.collect_set(partition)).first()[0]
-        if not touched:
+
+    target: Warehouse
+    name: str
+    key: Sequence[str]
+    partition: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def merge_available(self, rows: DataFrame) -> DataFrame:
+        """Merge whatever has landed since the last run, and return the table.
+
+        Rows that are not a stream are only combined, and nothing is stored.
+        """
+        if not rows.isStreaming:
+            return self.combine(rows).select(*rows.columns)
+        checkpoint = checkpoint_folder(self.target, self.name)
+        if self.target.holds(self.name) and not storage.exists(self.target.spark, checkpoint):
+            raise InputError(f"{self.name} exists but its stream's progress is gone, so all input would count again")
+        writer = rows.writeStream.foreachBatch(self._merge_batch).trigger(availableNow=True)
+        writer.start(checkpointLocation=checkpoint).awaitTermination()
+        return self._stored(like=rows)
+
+    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch. Doing so again, wherever the last attempt stopped, changes nothing more.
+
+        The changes are written out under the batch's number before the table is touched. A repeat that finds them
+        complete only applies them again; one that doesn't knows that the table is still as the last batch left it.
+        """
+        if batch_id == 0:
+            self.target.write(self.combine(batch), self.name, partition_by=[self.partition])
             return
-        held = target.read(table) if target.holds(table) else arrived.limit(0)
-        merged = combine(stack(held.where(F.col(partition).isin(touched)), arrived))
-        merged.withColumn("batch_id", F.lit(batch_id)).write.parquet(pending, "overwrite", partitionBy="batch_id")
-    target.replace_partitions(spark.read.parquet(f"{pending}/batch_id={batch_id}"), table, [partition])
+        spark = self.target.spark
+        pending = f"{checkpoint_folder(self.target, self.name)}/pending"
+        of_this_batch = f"{pending}/batch_id={batch_id}"
+        if not (storage.exists(spark, of_this_batch) and storage.exists(spark, f"{pending}/_SUCCESS")):
+            changes = self._changes(batch).withColumn("batch_id", F.lit(batch_id))
+            changes.write.parquet(pending, mode="overwrite", partitionBy="batch_id")
+        if storage.exists(spark, of_this_batch):
+            self._apply(spark.read.parquet(of_this_batch))
 
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        """The new row of each key in the batch and, marked ``rewrite``, all rows of the partitions that must change."""
+        arrived = storage.checkpointed(self.combine(batch))
+        stored = self._stored(like=arrived)
+        before = self._by_key(stored.where(self._in_partitions_of(arrived)), arrived, "left_semi")
+        before = storage.checkpointed(before)
+        after = storage.checkpointed(self.combine(stack(before, arrived)))
+        outdated = self._in_partitions_of(before.subtract(after.select(*before.columns)))
+        bystanders = self._by_key(stored.where(outdated), after, "left_anti")
+        return stack(after, bystanders).withColumn("rewrite", outdated)
 
-def merge_available(rows: DataFrame, target: Warehouse, table: str, partition: str, combine: Combine) -> DataFrame:
-    """Merge whatever has landed since the last run into ``table``, and return the table.
+    def _apply(self, changes: DataFrame) -> None:
+        rewritten, others = (changes.where(part).drop("rewrite") for part in ("rewrite", "NOT rewrite"))
+        # Leaving out the keys that are stored skips both unchanged rows and those of an interrupted append.
+        added = self._by_key(others, self._stored(like=others).where(self._in_partitions_of(others)), "left_anti")
+        self.target.write(added, self.name, "append", [self.partition])
+        self.target.replace_partitions(rewritten, self.name, [self.partition])
 
-    ``combine`` reduces rows to one per key, and must give the same result however they are grouped or ordered
-    beforehand. ``partition`` is a never-null column with few values that the key determines, such as a quarter.
-    Rows that are not a stream are only combined, and nothing is stored.
-    """
-    if not rows.isStreaming:
-        return combine(rows).select(*rows.columns)
-    checkpoint = checkpoint_folder(target, table)
-    if target.holds(table) and not storage.exists(target.spark, checkpoint):
-        raise InputError(f"{table} exists but the progress of its stream is gone, so all input would count again")
-    writer = rows.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_batch(batch, batch_id, target, table, partition, combine)
-    )
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
-    stored = target.read(table) if target.holds(table) else target.spark.createDataFrame([], rows.schema)
-    return stored.select(*rows.columns)
+    def _stored(self, like: DataFrame) -> DataFrame:
+        if not self.target.holds(self.name):
+            return self.target.spark.createDataFrame([], like.schema).limit(0)
+        return self.target.read(self.name).select(*like.columns)
+
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        return F.col(self.partition).isin(rows.agg(F.collect_set(self.partition)).first()[0])
+
+    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        key = F.struct(*self.key)
+        return rows.withColumn("_key", key).join(others.select(key.alias("_key")), "_key", how).drop("_key")

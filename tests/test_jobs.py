@@ -91,8 +91,8 @@ def test_full_income_replaces_only_the_chosen_countries(spark, tmp_path, warehou
     with pytest.raises(InputError, match="EC"):
         provider.load_full_income(second, warehouse, ["PE", "EC"])
     provider.load_full_income(second, warehouse, ["PE"])
-    assert_rows(warehouse.read("er_completo_cl").select("pais", "valor"), [("CL", 1.0)])
-    assert_rows(warehouse.read("er_completo_pe").select("pais", "valor"), [("PE", 9.0)])
+    assert_rows(warehouse.read("full_income_cl").select("pais", "valor"), [("CL", 1.0)])
+    assert_rows(warehouse.read("full_income_pe").select("pais", "valor"), [("PE", 9.0)])
 
 
 def test_refreshing_views_twice_touches_no_data(spark, tmp_path, warehouse):

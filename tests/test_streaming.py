@@ -39,18 +39,18 @@ def test_order_batches_and_restarts_do_not_change_the_result(spark, tables, tmp_
     assert_matches_sql(result.table, sql, tables)
 
 
-@pytest.mark.parametrize("table_was_changed", [False, True])
-def test_a_batch_that_fails_half_way_is_counted_once(spark, tmp_path, warehouse, monkeypatch, table_was_changed):
+@pytest.mark.parametrize("step, step_was_done", [("write", False), ("write", True), ("replace_partitions", True)])
+def test_a_batch_that_fails_half_way_is_counted_once(spark, tmp_path, warehouse, monkeypatch, step, step_was_done):
     source = TableFolder(spark, str(tmp_path))
     add_part(tmp_path, "account_map", ACCOUNTS)
     add_part(tmp_path, "co_filings", [colombian_record("2024", "1", "7"), colombian_record("2025", "1", "10")])
     feeds.follow_co_totals(source, warehouse)
     untouched = warehouse.read(feeds.CO_TOTALS).where("anio = 2024").select("_metadata.file_path").collect()
-    replace_partitions = warehouse.replace_partitions
+    do_step = getattr(warehouse, step)
 
     def fail(*arguments):
-        if table_was_changed:
-            replace_partitions(*arguments)
+        if step_was_done:
+            do_step(*arguments)
         raise OSError("A failure made up for the test")
 
     add_part(
@@ -59,13 +59,28 @@ def test_a_batch_that_fails_half_way_is_counted_once(spark, tmp_path, warehouse,
         [colombian_record(*record) for record in [("2025", "1", "1"), ("2025", "3", "2"), (None, "1", "4")]],
     )
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(warehouse, "replace_partitions", fail)
+        patch.setattr(warehouse, step, fail)
         feeds.follow_co_totals(source, warehouse)
     totals = feeds.follow_co_totals(source, warehouse).table
     assert_rows(totals.select("anio", "valor", "n_periodos"), [(2024, 7.0, 1), (2025, 13.0, 2), (None, 4.0, 0)])
     assert warehouse.read(feeds.CO_TOTALS).where("anio = 2024").select("_metadata.file_path").collect() == untouched
 
 
+def test_a_quarter_is_rewritten_only_for_a_record_that_beats_a_stored_one(spark, tmp_path, warehouse):
+    def arrive(file_path: str, *companies: str | None) -> tuple[set, set]:
+        record = {"file_path": file_path, "line_no": 1, "indice_tiempo": "2025-01-01", "subramo_id": "1"}
+        add_part(tmp_path, "ar_balances", [{**record, "cia_id": company} for company in companies])
+        table = feeds.follow_ar_balances(TableFolder(spark, str(tmp_path)), warehouse).table
+        files = warehouse.read(feeds.AR_BALANCES).select("_metadata.file_name").collect()
+        return set(table.select("cia_id", "file_path").collect()), set(files)
+
+    _, first_files = arrive("b", None)
+    rows, files = arrive("c", None, "2")
+    assert rows == {(None, "b"), (2, "c")} and files > first_files
+    rows, files = arrive("a", None)
+    assert rows == {(None, "a"), (2, "c")} and not files & first_files
+
+
 def test_a_first_batch_without_usable_records_is_no_obstacle(spark, tmp_path, warehouse):
     source = TableFolder(spark, str(tmp_path))
     add_part(tmp_path, "account_map", ACCOUNTS)
