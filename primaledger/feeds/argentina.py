@@ -35,7 +35,7 @@ FIRST_VALUE_COLUMN = 3
 BALANCE_HEADERS = HeaderRules(
     {name: exactly(name) for name in AR_BALANCE_COLUMNS}, normalise=lambda header: F.lower(stripped(header))
 )
-BALANCE_KEY = ["fecha_corte", "cia_id", "subramo_id", "cuenta_id"]
+BALANCE_KEY = ["cia_id", "fecha_corte", "subramo_id", "cuenta_id"]
 FILING_ORDER = ["file_path", "line_no"]
 
 

@@ -1,21 +1,40 @@
 """A folder of files as they were landed, as the source of a job."""
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from primaledger.feeds import argentina, colombia, full_income, mexico, provider
+from primaledger.errors import InputError
+from primaledger.feeds import argentina, chile, colombia, full_income, mexico, peru, provider
 from primaledger.functions.numbers import to_whole
+from primaledger.operators.headers import HeaderRules
 from primaledger.operators.ranking import keep_first
 from primaledger.operators.rows import stack
 from primaledger.sources import delimited, groups, payloads, workbooks
 from primaledger.sources.folders import TableFolder
 from primaledger.sources.schemas import TABLES
-from primaledger.storage import exists, staged
+from primaledger.storage import exists, matching, staged
+
+
+class CsvFeed(NamedTuple):
+    read: Callable[[DataFrame], DataFrame]
+    headers: HeaderRules
 
+
+WORKBOOK_FEEDS = (
+    argentina.STATEMENTS,
+    chile.STATEMENTS,
+    mexico.POLICIES,
+    mexico.RESULTS,
+    peru.STATEMENTS,
+    peru.PREMIUMS,
+    *provider.FEEDS,
+)
 CSV_FEEDS = {
-    argentina.BALANCES: (argentina.balance_records, argentina.BALANCE_HEADERS),
-    colombia.FILINGS: (colombia.filing_records, colombia.HEADERS),
+    argentina.BALANCES: CsvFeed(argentina.balance_records, argentina.BALANCE_HEADERS),
+    colombia.FILINGS: CsvFeed(colombia.filing_records, colombia.HEADERS),
 }
 # The provider's body sheet becomes ``provider_rows``, so only its other sheets are needed as cells.
 PROVIDER_GRID_SHEETS = (provider.RATE_SHEET, mexico.BALANCE_SHEET, full_income.WIDE_SHEET)
@@ -25,7 +44,7 @@ def unread_files(files: DataFrame, feed: str, *alike: str) -> list[DataFrame]:
     """Rejects for the files of a feed, or of feeds that are read alike, that give no records, rows or cells."""
     files = files.where(F.col("feed").isin(feed, *alike))
     if feed in CSV_FEEDS:
-        return [delimited.rejected(files, CSV_FEEDS[feed][1])]
+        return [delimited.rejected(files, CSV_FEEDS[feed].headers)]
     if feed in provider.FEEDS:
         is_grid = provider.route().isin("wide", "mx_balance")
         return [provider.body_rejects(files.where(~is_grid)), workbooks.unreadable(files.where(is_grid))]
@@ -46,18 +65,18 @@ class LandingFolder(TableFolder):
 
     def table(self, name: str) -> DataFrame:
         if name in CSV_FEEDS:
-            return CSV_FEEDS[name][0](self.files(name))
+            return CSV_FEEDS[name].read(self.files(name))
         match name:
             case "landed_files":
-                return self.files("*")
+                return self.files(*WORKBOOK_FEEDS, *CSV_FEEDS, groups.FEED)
             case "sheet_cells":
-                return self.cells("*")
+                return self.cells(*WORKBOOK_FEEDS)
             case "provider_rows":
                 return self.provider_rows(*provider.FEEDS)
             case "ec_ranking":
-                return self._plain_csv(f"*/{name}/*", inferSchema=True)
+                return self._plain_csv(f"*/{name}", inferSchema=True)
             case "ec_directory":
-                return self._plain_csv(f"*/{name}/*").withColumn("expediente", to_whole("expediente"))
+                return self._plain_csv(f"*/{name}").withColumn("expediente", to_whole("expediente"))
             case "account_map" if exists(self.spark, f"{self.path}/{name}.csv"):
                 return self._plain_csv(f"{name}.csv", schema=TABLES[name], enforceSchema=False)
             case "insurer_groups":
@@ -65,12 +84,10 @@ class LandingFolder(TableFolder):
         return super().table(name)
 
     def files(self, *feeds: str) -> DataFrame:
-        try:
-            return payloads.read_landed(self.spark.read, self.path, feeds)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        folders = matching(self.spark, self.path, f"*/{{{','.join(feeds)}}}")
+        if not folders:
             return self.spark.createDataFrame([], TABLES["landed_files"]).limit(0)
+        return payloads.read_landed(self.spark.read, folders)
 
     def cells(self, *feeds: str) -> DataFrame:
         for feed in set(feeds) - set(self._cells):
@@ -87,16 +104,19 @@ class LandingFolder(TableFolder):
         return unread_files(self.files(feed), feed)
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-        reader = self._stream_reader(max_files_per_batch)
         if name in CSV_FEEDS:
-            return CSV_FEEDS[name][0](payloads.read_landed(reader, self.path, [name]))
-        if name == "landed_files":
-            return payloads.read_landed(reader, self.path, ["*"])
+            return CSV_FEEDS[name].read(self.stream_files(name, max_files_per_batch))
         return super().stream(name, max_files_per_batch)
 
+    def stream_files(self, feed: str, max_files_per_batch: int | None = None) -> DataFrame:
+        return payloads.read_landed(self._stream_reader(max_files_per_batch), f"{self.path}/*/{feed}")
+
     def _plain_csv(self, pattern: str, **options) -> DataFrame:
         """UTF-8 files that share one header, like Ecuador's large exports, suit Spark's own reader."""
-        return self.spark.read.csv(f"{self.path}/{pattern}", header=True, escape='"', multiLine=True, **options)
+        paths = matching(self.spark, self.path, pattern)
+        if not paths:
+            raise InputError(f"Nothing has landed at {self.path}/{pattern}")
+        return self.spark.read.csv(paths, header=True, escape='"', multiLine=True, **options)
 
     def _newest_groups(self) -> DataFrame:
         """A company's group according to the last document, by path, that names it. No document is an empty map."""

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from primaledger.domain.accounts import BALANCE_ACCOUNTS, INCOME_ACCOUNTS
 from primaledger.domain.countries import MARKET_TOTAL_NAMES
 from primaledger.domain.lines import PORTFOLIO
-from primaledger.functions.formulas import rounded
 from primaledger.ledger.annual import as_one_ledger
 from primaledger.operators.rows import computed_once, named
 
@@ -115,10 +114,12 @@ def exchange_rates(rows: DataFrame, by: Sequence[str] = ("vista", "pais", "anio"
     Ecuador's currency is the dollar, so its rate is 1 whatever is stored.
     """
     uses = rows.where("anio IS NOT NULL").groupBy(*by, "moneda_local", "fx_rate").count()
+    # In ten-thousandths, quoted rates are whole numbers and add up exactly, so a mean on a half is seen as one.
+    mean = "rint(sum(bround(fx_rate * 1e4, 6) * count) / sum(count)) / 1e4"
     return uses.groupBy(*by).agg(
         *named(
             moneda_local="max(moneda_local)",
-            rate=f"IF(pais = 'EC', 1D, {rounded('sum(fx_rate * count) / sum(count)')})",
+            rate=f"IF(pais = 'EC', 1D, {mean})",
             n_rates="count(DISTINCT fx_rate)",
             min_rate="min(fx_rate)",
             max_rate="max(fx_rate)",

@@ -11,7 +11,7 @@ from primaledger.domain.countries import COUNTRIES
 from primaledger.feeds import mexico
 from primaledger.functions.formulas import literal, millions
 from primaledger.functions.lookups import lookup
-from primaledger.operators.rows import extended, named, profile, spread_by
+from primaledger.operators.rows import extended, named, profile
 from primaledger.operators.vocabulary import with_accounts
 
 COLUMNS = {
@@ -167,7 +167,8 @@ def annual(ledger: DataFrame) -> DataFrame:
     All of a year's periods are added, balances and year-to-date figures too; ``n_periodos`` shows how many.
     """
     # A year has few reporting dates, so a set counts them in the one shuffle that the sum needs anyway.
-    grouped = ledger.where(REPORTABLE).groupBy(spread_by("empresa", "anio", "lob_l1_en", "cuenta_code"), *ANNUAL_KEY)
+    # Sets are aggregated by sorting, which is fastest with the key that tells most rows apart in front.
+    grouped = ledger.where(REPORTABLE).groupBy(*sorted(ANNUAL_KEY, key=lambda name: name != "empresa"))
     return grouped.agg(*named(valor="sum(valor)", periods="collect_set(periodo)")).selectExpr(
         *ANNUAL_KEY,
         "valor",

@@ -8,7 +8,7 @@ from primaledger.functions.dates import first_year
 from primaledger.functions.text import folded, trimmed
 from primaledger.operators.joins import join_per_key
 from primaledger.operators.ranking import top_k
-from primaledger.operators.rows import named
+from primaledger.operators.rows import computed_once, named
 
 # A sketch of 2^14 buckets has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -77,7 +77,6 @@ def suggestions(labels: DataFrame, account_map: DataFrame, max_edits: int = 3) -
 def raw_profile(rows: DataFrame) -> DataFrame:
     """Rows, and estimated numbers of files, companies, accounts and lines, per provider feed and year."""
     counted = {"n_files": "file_path", "n_companies": "empresa", "n_accounts": "cuenta", "n_lobs": "ramo"}
-    estimates = {
-        name: F.hll_sketch_estimate(F.hll_sketch_agg(trimmed(column), SKETCH_BITS)) for name, column in counted.items()
-    }
-    return rows.groupBy("feed", first_year("anio").alias("anio")).agg(*named(n_rows=F.count("*"), **estimates))
+    cleaned = computed_once(rows, anio=first_year("anio"), **{column: trimmed(column) for column in counted.values()})
+    estimates = {name: F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)) for name, column in counted.items()}
+    return cleaned.groupBy("feed", "anio").agg(*named(n_rows="count(*)", **estimates))

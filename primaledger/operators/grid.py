@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from primaledger.functions.numbers import to_amount, to_number, to_whole, whole
 from primaledger.functions.text import trimmed
 from primaledger.operators.joins import join_per_key
-from primaledger.operators.rows import computed_once, spread_by, unnest
+from primaledger.operators.rows import computed_once, unnest
 
 FILE = ["file_path"]
 SHEET = ["file_path", "sheet"]
@@ -90,8 +90,8 @@ def last_row(condition: Column) -> Column:
 
 def sheet_rows(cells: DataFrame, sheet: Sequence[str]) -> DataFrame:
     """One row per ``sheet`` and ``row_no`` that holds any cell, with its ``cells`` indexed by column."""
-    rows = cells.groupBy(spread_by("row_no", *sheet).alias("_hash"), "row_no", *sheet)
-    return computed_once(rows.agg(gather_cells().alias("cells")).drop("_hash"), cells=by_column("cells"))
+    rows = cells.groupBy("row_no", *sheet).agg(gather_cells().alias("cells"))
+    return computed_once(rows, cells=by_column("cells"))
 
 
 def body_rows(cells: DataFrame, layouts: DataFrame, sheet: Sequence[str], **labels: Column) -> DataFrame:

@@ -49,14 +49,6 @@ def unnest(frame: DataFrame, structs: str) -> DataFrame:
     )
 
 
-def spread_by(*keys: str) -> Column:
-    """A hash of ``keys`` to put before them in a grouping that Spark does by sorting.
-
-    The sort compares the first key's leading bytes before anything else, and paths and names mostly share those.
-    """
-    return F.xxhash64(*keys)
-
-
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     for frame in others:

@@ -125,8 +125,9 @@ WHERE vista = 'income' AND anio BETWEEN 2021 AND 2025 AND {LINE_ROW}
 GROUP BY ALL
 """
 
-EXCHANGE_RATES = f"""
-SELECT vista, pais, anio, max(moneda_local) AS moneda_local, IF(pais = 'EC', 1, {rounded("avg(fx_rate)")}) AS rate,
+EXCHANGE_RATES = """
+SELECT vista, pais, anio, max(moneda_local) AS moneda_local,
+       IF(pais = 'EC', 1, round_even(sum(fx_rate::DECIMAL(22, 10) * 10000)::DOUBLE / count(*), 0) / 1e4) AS rate,
        count(DISTINCT fx_rate) AS n_rates, min(fx_rate) AS min_rate, max(fx_rate) AS max_rate
 FROM annual_ledger WHERE anio IS NOT NULL GROUP BY vista, pais, anio
 """

@@ -30,7 +30,10 @@ class Sections(NamedTuple):
 
 
 def compute(extracts: Extracts, year: int, groups: DataFrame | None = None) -> Sections:
-    """The sections of the report on ``year``. Without a map of ``groups``, there are none in it."""
+    """The sections of the report on ``year``, for the countries in which some company filed an income statement.
+
+    Without a map of ``groups``, the report has none.
+    """
     years = history(year)
     statements = companies.statements(extracts.as_ledger(), years)
     levels = [statements.withColumn("level", F.lit(COMPANY))]
@@ -53,7 +56,7 @@ def compute(extracts: Extracts, year: int, groups: DataFrame | None = None) -> S
         rates=exchange_rates(extracts.pl, by=("pais", "anio")),
         largest=rankings.largest(of_companies, year),
         company_lines=lines.company_mix(extracts.lob, year),
-        market_lines=lines.market_mix_with_growth(extracts.lob, year),
+        market_lines=lines.market_mix_with_growth(extracts.lob, year).join(market_years, "pais", "left_semi"),
         leader_history=rankings.leader_history(of_companies, year),
         rankings=ranked,
         groups=listed_groups,

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import threading
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -57,6 +58,7 @@ class Warehouse:
         self.location = storage.absolute(spark, location)
         self.schema = _identifier(schema)
         self.dry_run = dry_run
+        self._schema_lock = threading.Lock()
         if spark.catalog.databaseExists(schema):
             registered = storage.absolute(spark, unquote(spark.catalog.getDatabase(schema).locationUri))
             if registered != self.location:
@@ -158,4 +160,5 @@ class Warehouse:
         return Stored(self.spark.table(self.name(table)).selectExpr(*(f"`{name}`" for name in columns)), n_rows)
 
     def _create_schema(self) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {literal(self.location)}")
+        with self._schema_lock:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {literal(self.location)}")

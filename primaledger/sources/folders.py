@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from primaledger.errors import InputError
 from primaledger.sources.schemas import TABLES
+from primaledger.storage import exists
 
 log = logging.getLogger(__name__)
 
@@ -23,16 +24,16 @@ class TableFolder:
         return f"{self.path}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        if not exists(self.spark, self.location(name)):
+            raise InputError(f"There is no table {name} in {self.path}")
         return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
 
     def optional(self, name: str) -> DataFrame | None:
         """A table that a job can do without, or ``None`` if it isn't there."""
         try:
             return self.table(name)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            log.warning("Going on without %s, which %s lacks", name, self.path)
+        except InputError as error:
+            log.warning("%s; going on without it", error)
             return None
 
     def files(self, *feeds: str) -> DataFrame:
@@ -56,6 +57,10 @@ class TableFolder:
         # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
         return self._stream_reader(max_files_per_batch).schema(TABLES[name]).parquet(self.location(f"{{{name}}}"))
 
+    def stream_files(self, feed: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """The landed files of a feed as a stream."""
+        return self.stream("landed_files", max_files_per_batch).where(F.col("feed") == feed)
+
     def _stream_reader(self, max_files_per_batch: int | None) -> DataStreamReader:
         reader = self.spark.readStream
         return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader

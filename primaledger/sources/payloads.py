@@ -25,9 +25,9 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 PAYLOAD_BYTES_PER_BATCH = 1 << 20
 
 
-def read_landed(reader: DataFrameReader | DataStreamReader, folder: str, feeds: Iterable[str]) -> DataFrame:
-    """The files at ``folder/<delivery>/<feed>/`` as rows of ``landed_files``, in a batch or as a stream."""
-    files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(f"{folder}/*/{{{','.join(feeds)}}}/*")
+def read_landed(reader: DataFrameReader | DataStreamReader, folders: str | list[str]) -> DataFrame:
+    """The files in ``<delivery>/<feed>`` folders as rows of ``landed_files``, in a batch or as a stream."""
+    files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folders)
     return files.selectExpr(
         "substring_index(path, '/', -3) AS file_path",
         "split_part(path, '/', -2) AS feed",

@@ -16,6 +16,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system that Spark can read."""
     file_system, location = _locate(spark, path)
@@ -24,10 +28,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def has_files(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds anything but the markers and work files that Spark's readers skip."""
-    file_system, pattern = _locate(spark, f"{folder}/[^_.]*")
+    file_system, pattern = _locate(spark, f"{_escaped(folder)}/[^_.]*")
     return bool(file_system.globStatus(pattern))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern, in the form that Spark's readers take."""
+    file_system, glob = _locate(spark, f"{_escaped(folder)}/{pattern}")
+    return [_escaped(found.getPath().toString()) for found in file_system.globStatus(glob) or ()]
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and root spelt out."""
     file_system, location = _locate(spark, path)

@@ -68,8 +68,10 @@ def follow_mx_policies(source: TableFolder, target: Warehouse, max_files_per_bat
 
     Spark's file sink commits a batch's files together with its number, so each workbook is appended once.
     """
-    intake = mexico.policy_intake(_arrivals(source, target, "landed_files", max_files_per_batch))
-    if intake.isStreaming:
+    if target.dry_run:
+        intake = mexico.policy_intake(source.files(mexico.POLICIES))
+    else:
+        intake = mexico.policy_intake(source.stream_files(mexico.POLICIES, max_files_per_batch))
         writer = intake.writeStream.option("checkpointLocation", checkpoint_folder(target, MX_POLICIES))
         writer.trigger(availableNow=True).start(target.path(MX_POLICIES), "parquet").awaitTermination()
         target.attach(MX_POLICIES, target.path(MX_POLICIES), intake.schema)

@@ -40,7 +40,7 @@ FILES = {
     "d 1/provider_balance/Chile BG 25.xlsx": provider_book("Activo", {"SUMA TODOS": 9000}),
     "d 1/full_income/Chile ER 25.xlsx": provider_book("Primas", {"TOTALES": 12_000_000.5}),
     "d 1/group_config/grupos.json": json.dumps({"CL": {"Andes": "Antiguo"}}).encode(),
-    "d 2/group_config/grupos.json": json.dumps({"CL": {"Andes": "Cordillera"}}).encode(),
+    "d [2]/group_config/grupos.json": json.dumps({"CL": {"Andes": "Cordillera"}}).encode(),
     "d 1/ar_balances/q4.csv": f"{','.join(AR_BALANCE_COLUMNS)}\n7,Ñandú,2025-10-01,1,Vida,5,1.1.1.1,Primas".encode(
         "latin-1"
     ),
@@ -157,6 +157,12 @@ def test_questions_and_checks_are_printed(run):
     assert "900.5" in run("check-provider-rates")
 
 
+def test_missing_input_is_an_error_message_and_not_a_crash(spark, tmp_path, caplog):
+    for form, message in (([], "There is no table ec_ranking"), (["--landed"], "Nothing has landed")):
+        assert cli.main(["extract-ec-insurers", "--source", str(tmp_path), *form, "--output", str(tmp_path)]) == 1
+        assert message in caplog.text
+
+
 def test_every_job_parameter_is_an_option_or_takes_a_frame():
     for job in cli.JOBS.values():
         for name, parameter in inspect.signature(job).parameters.items():

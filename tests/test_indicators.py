@@ -123,6 +123,13 @@ def test_growth_contribution_of_old_and_new_lines(spark):
     )
 
 
+def test_a_mean_rate_on_a_half_goes_to_the_even_digit_and_ecuador_s_is_one(spark):
+    rates = {"AR": (19.2887, 19.2888), "CL": (1.0002, 1.0003), "EC": (3.0, 3.0)}
+    rows = [{"vista": "income", "pais": pais, "anio": 2025, "fx_rate": rate} for pais in rates for rate in rates[pais]]
+    table = extracts.exchange_rates(frame(spark, "annual_ledger", rows)).select("pais", "rate", "n_rates")
+    assert_rows(table, [("AR", 19.2888, 2), ("CL", 1.0002, 2), ("EC", 1.0, 1)])
+
+
 def test_quartiles_hold_their_positions_among_the_exact_values(spark, tables):
     values = defaultdict(list)
     for row in queries.company_metrics(spark, tables).collect():

@@ -44,6 +44,7 @@ LEDGER = [
     *company("C5", 100.0, anio=2024),
     *company("P", 50.0, pais="PE", anio=2022),
     *company("U", 50.0, pais="UY"),
+    *ledger_rows("Only by line", "income", pais="EC", line="Life", gross_premiums=5),
 ]
 PAGES = [(1, news.KNOWN_ISSUE, FETCHED, "".join(article("Chile", f"Titular {n}") for n in range(3)))]
 
