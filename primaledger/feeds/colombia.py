@@ -40,11 +40,12 @@ def filing_fields(files: DataFrame) -> DataFrame:
 
 
 def filing_records(files: DataFrame) -> DataFrame:
-    """Landed exports as text, with one column for each of the form's amounts; null where a file lacks it."""
+    """Landed exports as rows of ``co_filings``, with all of the form's amounts; null where a file lacks one."""
     columns = (*CO_IDENTIFIERS, *CO_AMOUNTS)
     rules = HeaderRules({name: exactly(name) for name in columns}, _column_name, optional=CO_AMOUNTS)
     records = delimited.read_records(files.where(F.col("feed") == FILINGS), rules)
-    return records.select(*RECORD, *(non_empty(field(name, "fields")).alias(name) for name in columns))
+    fields = (non_empty(field(name, "fields")).alias(name) for name in columns)
+    return records.select(*RECORD, *fields).withColumnRenamed("ano", "a_o")
 
 
 def _with_typed_identifiers(records: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from primaledger.errors import InputError
 from primaledger.feeds import argentina, chile, colombia, full_income, mexico, peru, provider
 from primaledger.functions.numbers import to_whole
 from primaledger.operators.headers import HeaderRules
-from primaledger.operators.ranking import keep_first
 from primaledger.operators.rows import stack
 from primaledger.sources import delimited, groups, payloads, workbooks
 from primaledger.sources.folders import TableFolder
@@ -54,12 +53,14 @@ def unread_files(files: DataFrame, feed: str, *alike: str) -> list[DataFrame]:
 class LandingFolder(TableFolder):
     """XLSX, CSV and JSON files at ``path/<delivery>/<feed>/``, presented as the input tables.
 
-    Tables that no feed supplies are read from ``path/<name>.parquet``; ``account_map``, which people edit, may also be
+    Millions of small files are better kept as the rows of a ``landed_files`` table, which is used if there is one.
+    Tables that no feed supplies are read as from any folder of tables; ``account_map``, which people edit, may also be
     ``account_map.csv``. Workbooks are unpacked once and kept on shared storage, as their readers make several passes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
+        self._files_are_rows = exists(spark, self.location("landed_files"))
         self._cells: dict[str, DataFrame] = {}
         self._provider_rows: dict[str, DataFrame] = {}
 
@@ -67,7 +68,7 @@ class LandingFolder(TableFolder):
         if name in CSV_FEEDS:
             return CSV_FEEDS[name].read(self.files(name))
         match name:
-            case "landed_files":
+            case "landed_files" if not self._files_are_rows:
                 return self.files(*WORKBOOK_FEEDS, *CSV_FEEDS, groups.FEED)
             case "sheet_cells":
                 return self.cells(*WORKBOOK_FEEDS)
@@ -80,10 +81,12 @@ class LandingFolder(TableFolder):
             case "account_map" if exists(self.spark, f"{self.path}/{name}.csv"):
                 return self._plain_csv(f"{name}.csv", schema=TABLES[name], enforceSchema=False)
             case "insurer_groups":
-                return self._newest_groups()
+                return groups.newest(groups.read_group_maps(self.files(groups.FEED)))
         return super().table(name)
 
     def files(self, *feeds: str) -> DataFrame:
+        if self._files_are_rows:
+            return super().files(*feeds)
         folders = matching(self.spark, self.path, f"*/{{{','.join(feeds)}}}")
         if not folders:
             return self.spark.createDataFrame([], TABLES["landed_files"]).limit(0)
@@ -109,6 +112,8 @@ class LandingFolder(TableFolder):
         return super().stream(name, max_files_per_batch)
 
     def stream_files(self, feed: str, max_files_per_batch: int | None = None) -> DataFrame:
+        if self._files_are_rows:
+            return super().stream_files(feed, max_files_per_batch)
         return payloads.read_landed(self._stream_reader(max_files_per_batch), f"{self.path}/*/{feed}")
 
     def _plain_csv(self, pattern: str, **options) -> DataFrame:
@@ -117,8 +122,3 @@ class LandingFolder(TableFolder):
         if not paths:
             raise InputError(f"Nothing has landed at {self.path}/{pattern}")
         return self.spark.read.csv(paths, header=True, escape='"', multiLine=True, **options)
-
-    def _newest_groups(self) -> DataFrame:
-        """A company's group according to the last document, by path, that names it. No document is an empty map."""
-        entries = groups.read_group_maps(self.files(groups.FEED))
-        return keep_first(entries, ["pais", "empresa"], [F.desc("file_path")]).select("empresa", "pais", "grupo")

@@ -1,8 +1,12 @@
-"""Unpacking landed files into the input tables, and setting aside those that cannot be read."""
+"""Unpacking landed files into the input tables, and setting aside those that cannot be read.
+
+The warehouse that these jobs write to can be the source of the others, which then don't unpack anything again.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from primaledger.feeds import argentina, colombia, mexico, provider
 from primaledger.feeds.landing import unread_files
@@ -11,6 +15,7 @@ from primaledger.operators.rows import profile, stack
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources import groups, payloads, workbooks
 from primaledger.sources.folders import TableFolder
+from primaledger.sources.schemas import CO_AMOUNTS
 
 _count_files = partial(profile, distinct={"n_files": "file_path"})
 
@@ -62,13 +67,15 @@ def unpack_ar_balances(source: TableFolder, target: Warehouse) -> JobResult:
 
 
 def unpack_co_filings(source: TableFolder, target: Warehouse) -> JobResult:
-    """Store every field of landed Colombian exports as text, also those of lines that the form didn't have before."""
+    """Store the records of landed Colombian exports as text, and in ``co_other_fields`` any columns new to the form."""
     files = source.files(colombia.FILINGS)
+    target.write(colombia.filing_fields(files).where(~F.col("column_name").isin(*CO_AMOUNTS)), "co_other_fields")
     skipped = unread_files(files, colombia.FILINGS)
-    summarise = partial(_count_files, by=["column_name"])
-    return load(target, "co_fields", colombia.filing_fields(files), rejects=skipped, summarise=summarise)
+    return load(target, "co_filings", colombia.filing_records(files), rejects=skipped, summarise=_count_files)
 
 
 def unpack_group_maps(source: TableFolder, target: Warehouse) -> JobResult:
-    """Store the entries of landed parent-group documents. Without any, the table is empty."""
-    return load(target, "group_maps", groups.read_group_maps(source.files(groups.FEED)), summarise=_count_files)
+    """Store each company's parent group according to the landed documents. Without any, the table is empty."""
+    newest = groups.newest(groups.read_group_maps(source.files(groups.FEED)))
+    summarise = partial(profile, by=["pais"], distinct={"n_groups": "grupo"})
+    return load(target, "insurer_groups", newest, summarise=summarise)

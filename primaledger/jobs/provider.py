@@ -55,9 +55,8 @@ def _mapping_summary(ledger: DataFrame) -> DataFrame:
 def _read_feed(source: TableFolder, target: Warehouse, feed: str) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """A feed's ledger rows, its accepted files, and its skipped files and doubtful rates."""
     rows = source.provider_rows(feed)
-    files = target.keep(
-        provider.file_rates(provider.file_status(rows), source.cells(provider.INCOME, provider.BALANCE))
-    )
+    rate_sheets = source.cells(*sorted({feed, provider.INCOME}))
+    files = target.keep(provider.file_rates(provider.file_status(rows), rate_sheets))
     findings = [provider.status_rejects(files), provider.rate_warnings(files), *source.unread(feed)]
     return provider.ledger(rows, files, source.table("account_map"), feed), provider.accepted(files), findings
 

@@ -54,7 +54,7 @@ def read_report(spark: SparkSession, report: str) -> DataFrame:
     return volumes.fillna({"volume": 1}) if is_one_file else volumes
 
 
-def publish_report(
+def build_report(
     source: TableFolder,
     output: str,
     year: int,
@@ -62,12 +62,9 @@ def publish_report(
     loaded: Warehouse | None = None,
     figures_only: bool = False,
     news_site: str = news.SITE,
-) -> JobResult:
-    """Write the market report on a year as JSON, even if its quality section forbids publishing it.
-
-    The report is built from snapshots of its extracts; with ``replay``, from those of an earlier run, without
-    reading the ledger. Groups and news are left out if the source lacks them, or with ``figures_only``.
-    """
+    generated_at: datetime | None = None,
+) -> DataFrame:
+    """The report's volumes, built from snapshots of its extracts under ``output``."""
     groups, pages = (None if figures_only else source.optional(name) for name in ("insurer_groups", "bulletin_pages"))
 
     def figures() -> sections.Sections:
@@ -78,7 +75,24 @@ def publish_report(
     def headlines() -> DataFrame | None:
         return None if pages is None else news.headlines(pages, site=news_site)
 
-    volumes = document.nest(*side_by_side(source.spark, figures, headlines), generated_at=datetime.now(UTC))
+    return document.nest(*side_by_side(source.spark, figures, headlines), generated_at)
+
+
+def publish_report(
+    source: TableFolder,
+    output: str,
+    year: int,
+    replay: bool = False,
+    loaded: Warehouse | None = None,
+    figures_only: bool = False,
+    news_site: str = news.SITE,
+) -> JobResult:
+    """Write the market report on a year as JSON, even if its quality section forbids publishing it.
+
+    The report's extracts are saved as snapshots; with ``replay``, those of an earlier run are used and the ledger is
+    not read. Groups and news are left out if the source lacks them, or with ``figures_only``.
+    """
+    volumes = build_report(source, output, year, replay, loaded, figures_only, news_site, datetime.now(UTC))
     write_json(volumes, output, REPORT, partition_by=["volume"])
     written = read_report(source.spark, output)
     return JobResult(written, reading.headline_figures(written))

@@ -1,9 +1,12 @@
-"""Reading and screening landed files."""
+"""Reading and screening landed files, and loading them all the way from their bytes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from primaledger.feeds import argentina, colombia, provider
+from primaledger.feeds.landing import LandingFolder
 from primaledger.jobs import intake
+from primaledger.jobs.provider import load_income
+from primaledger.jobs.regulators import load_ar_balances, load_ar_statements, load_co_lines
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources import groups, workbooks
 from primaledger.sources.folders import TableFolder
@@ -47,3 +50,23 @@ def filing_routes(spark: SparkSession, folder: str) -> DataFrame:
 def landed_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file that its feed's reader would pass over, with the reason."""
     return intake.rejects(TableFolder(spark, folder).table("landed_files"))
+
+
+def landed_ar_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Argentine quarterly statements by company, sheet and account, loaded from the landed workbooks."""
+    return load_ar_statements(LandingFolder(spark, folder), Warehouse.scratch(spark)).table
+
+
+def landed_ar_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Argentine quarterly balances by company, line and account, loaded from the landed CSV files."""
+    return load_ar_balances(LandingFolder(spark, folder), Warehouse.scratch(spark)).table
+
+
+def landed_co_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The Colombian form's non-zero amounts by line, loaded from the landed CSV exports."""
+    return load_co_lines(LandingFolder(spark, folder), Warehouse.scratch(spark)).table
+
+
+def landed_provider_income(spark: SparkSession, folder: str) -> DataFrame:
+    """The provider's year-end income by line, loaded from the landed workbooks at the rates that they state."""
+    return load_income(LandingFolder(spark, folder), Warehouse.scratch(spark)).table

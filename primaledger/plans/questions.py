@@ -4,7 +4,9 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from primaledger.feeds import mexico
 from primaledger.indicators import questions
+from primaledger.operators.rows import for_display
 from primaledger.plans import FOCUS_YEAR
 from primaledger.sources.folders import TableFolder
 
@@ -40,3 +42,9 @@ def compare_entities(
 ) -> DataFrame:
     """How did the named insurers' operating profits compare at each date of a year?"""
     return questions.compare(_income(spark, folder), entities, year)
+
+
+def filed_results_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """What operating profit did each insurer's last workbook state? The answer is formatted for display."""
+    cells = TableFolder(spark, folder).cells(mexico.RESULTS)
+    return for_display(questions.at_own_latest_date(mexico.results(cells, mexico.result_layouts(cells))))

@@ -1,5 +1,6 @@
 """The answers to the questions about operating profit, stated in SQL."""
 
+from primaledger.plans.regulators_sql import MX_RESULTS
 from primaledger.plans.terms_sql import rounded
 
 _PROFIT = f"{rounded('sum(importe)', 2)} AS utilidad_operacion"
@@ -18,16 +19,24 @@ def _first(totals: str, direction: str, k: int) -> str:
     """
 
 
+def _at_own_latest_date(income: str) -> str:
+    is_profit = "COLUMNS('^descripcion') = 'Utilidad (Pérdida) de la Operación'"
+    return f"""
+    SELECT entidad, fecha_corte, {_PROFIT}
+    FROM (FROM {income} WHERE entidad IS NOT NULL QUALIFY fecha_corte = max(fecha_corte) OVER (PARTITION BY entidad))
+    WHERE {is_profit} GROUP BY ALL
+    """
+
+
 TOP_IN_YEAR = _first(
     f"SELECT entidad, {_PROFIT} FROM mx_income WHERE {_IS_PROFIT} AND anio_corte = 2025 GROUP BY ALL", "DESC", 10
 )
 TOP_AT_LATEST_DATE = _first(_AT_LATEST_DATE, "DESC", 10)
 LOSS_MAKERS_AT_LATEST_DATE = _first(f"FROM ({_AT_LATEST_DATE}) WHERE utilidad_operacion < 0", "ASC", 50)
 
-PROFIT_AT_OWN_LATEST_DATE = f"""
-SELECT entidad, fecha_corte, {_PROFIT}
-FROM (FROM mx_income WHERE entidad IS NOT NULL QUALIFY fecha_corte = max(fecha_corte) OVER (PARTITION BY entidad))
-WHERE {_IS_PROFIT} GROUP BY ALL
+PROFIT_AT_OWN_LATEST_DATE = _at_own_latest_date("mx_income")
+PROFIT_IN_LAST_WORKBOOK = f"""
+SELECT * REPLACE (fecha_corte::VARCHAR AS fecha_corte) FROM ({_at_own_latest_date(f"({MX_RESULTS})")})
 """
 
 COMPARED_PROFITS = f"""

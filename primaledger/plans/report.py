@@ -8,7 +8,7 @@ from primaledger.indicators.extracts import Extracts, history
 from primaledger.jobs import report as jobs
 from primaledger.operators.rows import profile, stack
 from primaledger.plans import FOCUS_YEAR
-from primaledger.report import audit, document, news, sections
+from primaledger.report import audit, news
 from primaledger.sources.folders import TableFolder
 
 
@@ -24,10 +24,7 @@ def bulletin_headlines(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_report_document(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report as JSON text: one row, and one more for each further volume that long lists need."""
-    source = TableFolder(spark, folder)
-    extracts = Extracts.of(source.table("annual_ledger"), history(FOCUS_YEAR))
-    report = sections.compute(extracts, FOCUS_YEAR, source.optional("insurer_groups"))
-    volumes = document.nest(report, bulletin_headlines(spark, folder))
+    volumes = jobs.build_report(TableFolder(spark, folder), storage.scratch_folder(spark), FOCUS_YEAR)
     return volumes.select("volume", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("document"))
 
 

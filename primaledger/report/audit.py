@@ -62,6 +62,8 @@ RATIOS = {
     "retention_rate": Check("retention_rate", "retained", over="gross"),
     "technical_margin": Check("technical_margin", "technical", over="gross"),
 }
+# For comparing with sources that define the loss ratio on gross premiums, which the report does not.
+ON_GROSS_PREMIUMS = {"loss_ratio": Check("loss_ratio_gross", "claims", over="gross")}
 MARKET_FIGURES = [check.figure for check in (TOTALS | RATIOS).values() if check.figure in markets.METRICS]
 CHECK_COLUMNS = ("pais", "category", "empresa", "unit", "published_value", "source_value", "delta_pct", "status")
 

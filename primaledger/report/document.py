@@ -23,7 +23,7 @@ from primaledger.operators.rows import named, stack
 from primaledger.report.sections import COMPANY, GROUP, Sections
 
 PAGE_SIZE = 1_000
-REGION = "ALL"
+REGION = "LATAM"
 
 METHOD = [
     "Amounts are in US dollars. fx_rates gives local units per dollar for each country and year.",
@@ -65,11 +65,12 @@ def _metrics(frame: DataFrame) -> str:
 
 def _line(mix: str, *more: str) -> str:
     figures = ("gwp_usd_mm", mix, "retention_rate", "loss_ratio_gross", *more)
-    return _struct(*figures, rank="rank_no", lob_label_en="lob_l1_en", lob_label_es="lob_l1_es")
+    return _struct(*figures, rank="rank_no", lob_key="lob_l1_en", lob_label_en="lob_l1_en", lob_label_es="lob_l1_es")
 
 
 def _profile(frame: DataFrame) -> str:
-    return _struct(rank="rank_no", name="empresa", period="anio", market_share="market_share", metrics=_metrics(frame))
+    naming = {"rank": "rank_no", "name": "empresa", "is_market": "false", "period": "anio"}
+    return _struct("market_share", **naming, metrics=_metrics(frame))
 
 
 def _country_entries(report: Sections, page_size: int) -> DataFrame:
@@ -97,7 +98,7 @@ def _country_sections(report: Sections, page_size: int) -> DataFrame:
 
     year = str(report.year)
     current = f"first(IF(market_year.year = {year}, market_year.market, NULL), true)"
-    market = _struct(name=f"{_NAME} || ' Market'", period=year, metrics=f"{current}.metrics")
+    market = _struct(name=f"{_NAME} || ' Market'", is_market="true", period=year, metrics=f"{current}.metrics")
     section = _struct(
         key="pais",
         name=_NAME,
@@ -154,10 +155,12 @@ def _front_matter(year: int, generated_at: datetime | None) -> list[Column]:
 
     years = literal(list(history(year)))
     facts = literal({code: country._asdict() for code, country in COUNTRIES.items()})
+    catalogue = literal({name: metric._asdict() for name, metric in CATALOGUE.items()})
     yearly_rates = "map_from_entries(transform(filter(rates, r -> r.pais = f.pais), r -> struct(r.anio, r.rate)))"
     allowed = f"size({messages('errors')}) = 0"
+    status = f"IF({allowed}, 'PASS', 'WARN')"
     parts = {
-        "format": _struct(
+        "contract": _struct(
             name="'market_report'",
             version=literal(__version__),
             generated_at=literal(generated_at.isoformat()) if generated_at else "string(NULL)",
@@ -172,7 +175,7 @@ def _front_matter(year: int, generated_at: datetime | None) -> list[Column]:
             fx_rates=per_country(yearly_rates),
         ),
         "views": _struct(available=f"array_prepend(findings.pais, '{REGION}')", default=literal(REGION)),
-        "metric_catalog": literal({name: metric._asdict() for name, metric in CATALOGUE.items()}),
+        "metric_contract": _struct(metric_catalog=catalogue),
         "region": _struct(
             period=str(year),
             **region_in(str(year)),
@@ -180,11 +183,10 @@ def _front_matter(year: int, generated_at: datetime | None) -> list[Column]:
         ),
         "quality": _struct(
             publication_allowed=allowed,
-            status=f"IF({allowed}, 'PASS', 'WARN')",
-            errors=messages("errors"),
-            warnings=messages("warnings"),
+            status=status,
             country_flags=per_country(_struct(flags="concat(f.errors, f.warnings)", ok="size(f.errors) = 0")),
         ),
+        "contract_validation": _struct(status=status, errors=messages("errors"), warnings=messages("warnings")),
         "sources": _struct(
             views="array('full_income', 'income', 'balance')",
             regulators=literal(REGULATORS),

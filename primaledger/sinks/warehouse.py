@@ -131,15 +131,16 @@ class Warehouse:
         if self.dry_run:
             return
         self._create_schema()
+        location = literal(storage.absolute(self.spark, path))
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{partitions} LOCATION {literal(storage.absolute(self.spark, path))}"
+            f"{partitions} LOCATION {location}"
         )
         if partition_by:
             self.spark.catalog.recoverPartitions(self.name(table))
         else:
-            self.spark.catalog.refreshTable(self.name(table))
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {location}")
 
     def publish_view(
         self, view: str, query: str, comment: str, column_comments: Mapping[str, str] | None = None

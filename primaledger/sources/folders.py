@@ -14,14 +14,15 @@ log = logging.getLogger(__name__)
 
 
 class TableFolder:
-    """A folder that holds each input table as ``<name>.parquet``: one file, or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet`` or, as a warehouse does, as a folder ``<name>``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
     def location(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"
+        in_warehouse = f"{self.path}/{name}"
+        return in_warehouse if exists(self.spark, in_warehouse) else f"{in_warehouse}.parquet"
 
     def table(self, name: str) -> DataFrame:
         if not exists(self.spark, self.location(name)):
@@ -55,7 +56,8 @@ class TableFolder:
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""
         # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
-        return self._stream_reader(max_files_per_batch).schema(TABLES[name]).parquet(self.location(f"{{{name}}}"))
+        pattern = f"{self.path}/{{{name},{name}.parquet}}"
+        return self._stream_reader(max_files_per_batch).schema(TABLES[name]).parquet(pattern)
 
     def stream_files(self, feed: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The landed files of a feed as a stream."""

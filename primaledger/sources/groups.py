@@ -3,7 +3,9 @@
 import json
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from primaledger.operators.ranking import keep_first
 from primaledger.sources.payloads import unpack
 
 FEED = "group_config"
@@ -37,3 +39,8 @@ def read_group_maps(files: DataFrame) -> DataFrame:
 
     documents = files.where(f"feed = '{FEED}'")
     return unpack(documents, entries, "pais string, empresa string, grupo string").drop("feed")
+
+
+def newest(entries: DataFrame) -> DataFrame:
+    """The ``insurer_groups`` table: each company's group according to the last document, by path, that names it."""
+    return keep_first(entries, ["empresa", "pais"], [F.desc("file_path")]).select("empresa", "pais", "grupo")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -35,7 +36,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """Assert that ``frame`` has the columns, types and rows that DuckDB gets from ``sql`` on a folder of tables."""
     with duckdb.connect() as database:
         for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            if files := [*Path(folder).glob(f"{name}.parquet"), *Path(folder).glob(f"{name}/**/*.parquet")]:
+                database.execute(f"CREATE VIEW {name} AS FROM read_parquet({list(map(str, files))})")
         result = database.execute(sql)
         types = {"VARCHAR": "string", "INTEGER": "int"}
         assert frame.dtypes == [

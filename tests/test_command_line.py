@@ -15,6 +15,7 @@ from tests.compare import assert_rows
 HEADER = ["País", "Empresas", "Código", "Nombre del Indice", "Período", "Año", "Ramos", "Valor", "Moneda"]
 RATE = {"Cotización": [["dic 2025", "900,5"]]}
 TITLE = {1: ["Al 31 de diciembre de 2025"]}
+COLOMBIAN_FORM = f"Año,{','.join(CO_IDENTIFIERS[1:])},Soat,Ramo Nuevo\n2025,12,,,13-01 Caribe,,,,PRIMAS,6,1"
 ACCOUNTS = [
     *(
         (vocabulary, "PRIMAS", "gross_premiums", "g", "e")
@@ -45,9 +46,7 @@ FILES = {
         "latin-1"
     ),
     "d 1/ar_balances/page.csv": b"<html>A made-up error page</html>",
-    "d 1/co_filings/12.csv": f"Año,{','.join(CO_IDENTIFIERS[1:])},Soat\n2025,12,,,13-01 Caribe,,,,PRIMAS,6".encode(
-        "utf-8-sig"
-    ),
+    "d 1/co_filings/12.csv": COLOMBIAN_FORM.encode("utf-8-sig"),
     "d 1/cl_statements/cmf_fecu_sg_2025Q4.xls": xlsx(
         {"H": {5: [*"abcd", "1.1.1.1 Prima"], 6: ["12 / 2025", "1-9", "Andes", "T", 7]}}
     ),
@@ -133,8 +132,8 @@ def test_provider_files_become_an_audited_report(spark, run, tmp_path):
         ("follow-ar-balances", "ssn_balances_current", "file_path, importe", [("d 1/ar_balances/q4.csv", 5.0)]),
         ("follow-co-totals", "sfc_annual_current", "empresa, valor", [("Caribe", 6.0)]),
         ("unpack-ar-balances", "ar_balances", "encoding", [("latin-1",)]),
-        ("unpack-co-filings", "co_fields", "column_name", [("soat",)]),
-        ("unpack-group-maps", "group_maps", "grupo", [("Antiguo",), ("Cordillera",)]),
+        ("unpack-co-filings", "co_other_fields", "column_name", [("ramo_nuevo",)]),
+        ("unpack-group-maps", "insurer_groups", "grupo", [("Cordillera",)]),
         ("unpack-provider-sheets", "provider_rows", "count(*)", [(4,)]),
         ("unpack-workbooks --sheets Cotización", "sheet_cells", "cell_text", [("dic 2025",), ("900,5",)]),
         ("validate-payloads", "payload_rejects", "reason", [("too_small",), ("too_small",)]),

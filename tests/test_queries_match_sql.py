@@ -88,6 +88,7 @@ STATEMENTS = {
     questions.loss_makers_latest: questions_sql.LOSS_MAKERS_AT_LATEST_DATE,
     questions.entity_latest_value: questions_sql.PROFIT_AT_OWN_LATEST_DATE,
     questions.compare_entities: questions_sql.COMPARED_PROFITS,
+    questions.filed_results_latest: questions_sql.PROFIT_IN_LAST_WORKBOOK,
     report.bulletin_headlines: report_sql.HEADLINES,
     report.market_report_publish: report_sql.REPORT_HEADLINE_FIGURES,
     report.report_snapshot_replay: report_sql.SNAPSHOT_CONTENTS,

@@ -71,10 +71,11 @@ def only_document(folder: Path) -> dict:
 
 def test_the_report_is_one_document_even_if_it_may_not_be_published(output):
     report = only_document(output / jobs.REPORT)
-    assert report["quality"]["errors"] == ["PE: no_gwp_data"] and not report["quality"]["publication_allowed"]
+    assert report["contract_validation"]["errors"] == ["PE: no_gwp_data"]
+    assert not report["quality"]["publication_allowed"]
     assert (list(report["country_data"]), list(report["other_markets"])) == (["CL", "PE"], ["UY"])
     assert report["metadata"]["fx_rates"]["CL"] == {"2024": 2.0, "2025": 2.0}
-    assert len(report["metric_catalog"]) == 23
+    assert len(report["metric_contract"]["metric_catalog"]) == 23
     assert [(c["key"], c["regional_share"]) for c in report["region"]["countries"]] == [("CL", 0.75), ("UY", 0.25)]
     assert [year["total_gwp_usd_mm"] for year in report["region"]["annual_history"]] == [0, 50, 0, 100, 200]
     assert [a["headline"] for a in report["news"][0]["articles"]] == ["Titular 0", "Titular 1", "Titular 2"]
@@ -98,7 +99,7 @@ def test_the_report_is_one_document_even_if_it_may_not_be_published(output):
 def test_the_document_query_gives_what_is_published(spark, source, output):
     (row,) = market_report_document(spark, source.path).collect()
     published = only_document(output / jobs.REPORT)
-    published["format"]["generated_at"] = None
+    published["contract"]["generated_at"] = None
     assert json.loads(row.document) == {"volume": 1, **published}
 
 
@@ -149,6 +150,12 @@ def test_the_audit_passes_a_true_report_and_fails_an_altered_one(source, output,
     assert result.summary.first().overall == "FAIL"
 
 
+def test_a_loss_ratio_on_gross_premiums_is_not_the_published_one(source):
+    ledger = source.table("annual_ledger")
+    checks = audit.market_checks(ledger, audit.Published.from_ledger(ledger, 2025), audit.ON_GROSS_PREMIUMS)
+    assert_rows(checks.select("pais", "source_value", "status"), [("CL", 1 / 3, "FAIL"), ("UY", 1 / 3, "FAIL")])
+
+
 def test_grades(spark):
     cases = [
         (100.5, 100.0, "PASS"),
