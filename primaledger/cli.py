@@ -12,7 +12,7 @@ from primaledger.errors import InputError
 from primaledger.feeds.chile import COMPANY_TYPES
 from primaledger.feeds.landing import LandingFolder
 from primaledger.feeds.provider import FULL_INCOME_COUNTRIES
-from primaledger.jobs import backfill, intake, ledger, monitoring, provider, questions, regulators, report
+from primaledger.jobs import annual_views, backfill, intake, ledger, monitoring, provider, questions, regulators, report
 from primaledger.jobs.loading import JobResult
 from primaledger.session import build_session
 from primaledger.sinks.warehouse import SAVE_MODES, Warehouse
@@ -51,9 +51,9 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "load-provider-income": provider.load_income,
     "load-provider-balances": provider.load_balances,
     "load-full-income": provider.load_full_income,
-    "publish-annual-view": provider.publish_annual,
-    "build-annual-ledger": provider.build_annual_ledger,
-    "refresh-views": provider.refresh_views,
+    "publish-annual-view": annual_views.publish_annual,
+    "build-annual-ledger": annual_views.build_annual_ledger,
+    "refresh-views": annual_views.refresh_views,
     "publish-report": report.publish_report,
     "audit-report": report.audit_report,
     "monitor": monitoring.monitor,
@@ -75,8 +75,8 @@ OPTIONS = {
     "company_types": {"choices": COMPANY_TYPES, "nargs": "+"},
     "min_companies": {"type": int},
     "countries": {"choices": FULL_INCOME_COUNTRIES.values(), "nargs": "+"},
-    "vista": {"choices": provider.VIEW_TITLES},
-    "vistas": {"choices": provider.VIEW_TITLES, "nargs": "+"},
+    "vista": {"choices": annual_views.VIEW_TITLES},
+    "vistas": {"choices": annual_views.VIEW_TITLES, "nargs": "+"},
     "sheets": {"nargs": "+"},
     "max_files_per_batch": {"type": int},
     "replay": {"action": "store_true", "help": "start from the snapshots of an earlier run"},
@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _job_arguments(spark: SparkSession, given: dict) -> dict:
     arguments = {name: value for name, value in given.items() if name in OPTIONS}
-    if "source" in arguments:
+    if arguments.get("source"):
         arguments["source"] = (LandingFolder if given["landed"] else TableFolder)(spark, given["source"])
     for name in ("target", "loaded"):
         if arguments.get(name):

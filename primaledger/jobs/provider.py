@@ -1,4 +1,4 @@
-"""Loading the data provider's files, and publishing the annual views that are built on them."""
+"""Screening the data provider's files and loading them."""
 
 from collections.abc import Collection
 from functools import partial
@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.concurrency import side_by_side
-from primaledger.domain.countries import NAMES
 from primaledger.errors import InputError
 from primaledger.feeds import full_income, mexico, provider
 from primaledger.jobs.loading import JobResult, load, store_rejects
-from primaledger.ledger import annual
 from primaledger.operators.rows import profile, stack
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
@@ -19,14 +17,6 @@ from primaledger.sources.folders import TableFolder
 INCOME_TABLE = "provider_income"
 BALANCE_TABLE = "provider_balances"
 FULL_INCOME_TABLE = "full_income"
-LOADED_TABLES = {"income": INCOME_TABLE, "balance": BALANCE_TABLE, "full_income": FULL_INCOME_TABLE}
-
-ALL_COUNTRIES = "ALL"
-VIEW_TITLES = {
-    "income": "Annual income by company, line and account",
-    "balance": "Year-end balance sheets by company and account",
-    "full_income": "Full annual income statements by company and account",
-}
 
 
 def screen_files(source: TableFolder, target: Warehouse) -> JobResult:
@@ -118,90 +108,3 @@ def load_full_income(source: TableFolder, target: Warehouse, countries: Collecti
     kept = profile(stored.table, ["pais"], {"n_companies": "empresa", "n_accounts": "cuenta", "n_years": "ano"})
     summary = kept.join(filed.groupBy("pais").count(), "pais").withColumn("n_repeats", F.expr("count - n_rows"))
     return JobResult(stored.table.drop("country"), summary.drop("count"), stored.rows_written, rejects)
-
-
-def publish_country_views(target: Warehouse, vista: str, table: str, where: str = "true") -> dict[str, str]:
-    """Create or replace a regional view of a table and one view per country. Returns their names by scope."""
-    columns = ", ".join(target.read(table).columns) if not target.dry_run else "*"
-    views = {}
-    for scope, place in {ALL_COUNTRIES: "the region", **NAMES}.items():
-        views[scope] = f"vw_{vista}_{scope.lower()}"
-        condition = where if scope == ALL_COUNTRIES else f"{where} AND pais = '{scope}'"
-        comment = f"{VIEW_TITLES[vista]} for {place}, in US dollars and in local currency."
-        target.publish_view(views[scope], f"SELECT {columns} FROM {target.name(table)} WHERE {condition}", comment)
-    return views
-
-
-def publish_annual(source: TableFolder, target: Warehouse, vista: str, rows: DataFrame | None = None) -> JobResult:
-    """Publish one annual view, for the region and by country, from its loaded table or from ``rows`` like it.
-
-    The yearly figures are stored, so that readers of the views don't aggregate them again and again.
-    """
-    rows = target.read(LOADED_TABLES[vista]) if rows is None else rows
-    match vista:
-        case "income":
-            yearly = annual.income(rows, source.table("mx_income"))
-        case "balance":
-            yearly = annual.balance(rows)
-        case _:
-            yearly = annual.full_income(rows, source.table("account_map"), source.table("mx_income"))
-    stored = target.write(yearly.sortWithinPartitions("pais", "anio"), f"{vista}_annual", partition_by=["pais"])
-    publish_country_views(target, vista, f"{vista}_annual")
-    shown = stored.table.where("cuenta_code = 'total_assets'") if vista == "balance" else stored.table
-    summary = profile(
-        shown,
-        ["pais", "anio"],
-        {"n_companies": "empresa", "n_accounts": "cuenta_code"},
-        n_total_rows=F.count_if("is_total_lob"),
-        mean_rate=F.avg("fx_rate"),
-        currency=F.max("moneda_local"),
-    )
-    return JobResult(stored.table, summary, stored.rows_written)
-
-
-def refresh_views(source: TableFolder, target: Warehouse) -> JobResult:
-    """Recreate the regional and country views of income and balances on the annual ledger, loading nothing."""
-    ledger = source.table("annual_ledger")
-    target.attach("annual_ledger", source.location("annual_ledger"), ledger.schema)
-    contents, scopes = [], []
-    for vista in ("income", "balance"):
-        for scope, view in publish_country_views(target, vista, "annual_ledger", f"vista = '{vista}'").items():
-            scopes.append(f"('{vista}', '{scope}')")
-            contents.append(
-                f"SELECT vista, '{scope}' AS view_scope, empresa, cuenta_code, anio FROM {target.name(view)}"
-            )
-    views = target.spark.sql(f"SELECT * FROM VALUES {', '.join(scopes)} AS views(vista, view_scope)")
-    if target.dry_run:
-        return JobResult(views, views)
-    held = profile(
-        target.spark.sql(" UNION ALL ".join(contents)),
-        views.columns,
-        {"n_companies": "empresa", "n_accounts": "cuenta_code"},
-        first_year=F.min("anio"),
-        last_year=F.max("anio"),
-    )
-    summary = views.join(held, views.columns, "left").fillna(0, ["n_rows", "n_companies", "n_accounts"])
-    return JobResult(summary, summary)
-
-
-def build_annual_ledger(source: TableFolder, target: Warehouse, vistas: Collection[str] | None = None) -> JobResult:
-    """Run the provider branch end to end: load each feed, publish its annual view, and stack the views."""
-    loads = {"income": load_income, "balance": load_balances, "full_income": load_full_income}
-
-    def run(vista: str) -> JobResult:
-        loaded = loads[vista](source, target)
-        return publish_annual(source, target, vista, loaded.table)._replace(rejects=loaded.rejects)
-
-    vistas = list(vistas or loads)
-    results = dict(zip(vistas, side_by_side(target.spark, *(partial(run, vista) for vista in vistas))))
-    return JobResult(
-        annual.as_one_ledger(**{vista: result.table for vista, result in results.items()}),
-        annual.as_one_ledger(**{vista: result.summary for vista, result in results.items()}),
-        sum(result.rows_written for result in results.values()),
-        stack(*(result.rejects for result in results.values())),
-    )
-
-
-def stored_annual_ledger(warehouse: Warehouse) -> DataFrame:
-    """The annual views that ``build_annual_ledger`` left in a warehouse, stacked for the report and the audit."""
-    return annual.as_one_ledger(**{vista: warehouse.read(f"{vista}_annual") for vista in VIEW_TITLES})

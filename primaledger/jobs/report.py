@@ -9,8 +9,8 @@ from primaledger import storage
 from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
 from primaledger.indicators.extracts import SCHEMAS, Extracts, history
+from primaledger.jobs.annual_views import stored_annual_ledger
 from primaledger.jobs.loading import JobResult
-from primaledger.jobs.provider import stored_annual_ledger
 from primaledger.report import audit, document, news, reading, sections
 from primaledger.sinks.files import write_json
 from primaledger.sinks.warehouse import Warehouse

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.errors import InputError
-from primaledger.functions.formulas import literal, rounded
+from primaledger.functions.formulas import rounded
 
 
 def require_columns(frame: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -44,9 +44,8 @@ def unnest(frame: DataFrame, structs: str) -> DataFrame:
     A plain ``inline`` makes Spark test the array for emptiness first, which builds it twice more.
     """
     elements = frame.selectExpr("*", f"posexplode_outer({structs}) AS (_position, _element)")
-    return elements.where("_position IS NOT NULL").selectExpr(
-        f"* EXCEPT ({structs}, _position, _element)", "_element.*"
-    )
+    present = elements.where("_position IS NOT NULL")
+    return present.selectExpr(f"* EXCEPT ({structs}, _position, _element)", "_element.*")
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -57,17 +56,8 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def melt(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
-    """One row for each non-null value of ``columns``, with the column's name beside it.
-
-    ``DataFrame.unpivot`` generates one copy of the kept columns' code for each melted column, which for a form
-    with dozens of columns is too large for the JVM to compile. An exploded array stays one small loop.
-    """
-    values = ", ".join(f"`{column}`" for column in columns)
-    return (
-        frame.selectExpr(*keep, f"posexplode(array({values})) AS (_position, {value})")
-        .where(f"{value} IS NOT NULL")
-        .selectExpr(*keep, f"{literal(list(columns))}[_position] AS {name}", value)
-    )
+    """One row for each non-null value of ``columns``, with the column's name beside it."""
+    return frame.unpivot(list(keep), [f"`{column}`" for column in columns], name, value).where(F.isnotnull(value))
 
 
 def profile(

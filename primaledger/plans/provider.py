@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from primaledger.feeds import full_income, mexico, provider
 from primaledger.indicators import companies
 from primaledger.indicators.extracts import COMPANY_YEAR, history
+from primaledger.jobs import annual_views
 from primaledger.jobs import provider as jobs
 from primaledger.ledger import annual
 from primaledger.plans import FOCUS_YEAR
@@ -66,31 +67,34 @@ def mx_income_annual(spark: SparkSession, folder: str) -> DataFrame:
 def provider_income_annual(spark: SparkSession, folder: str) -> DataFrame:
     """The six-country annual view of income by company, line and account."""
     source = TableFolder(spark, folder)
-    return jobs.publish_annual(source, Warehouse.scratch(spark), "income", _ledger(source, provider.INCOME)).table
+    return annual_views.publish_annual(
+        source, Warehouse.scratch(spark), "income", _ledger(source, provider.INCOME)
+    ).table
 
 
 def provider_balance_annual(spark: SparkSession, folder: str) -> DataFrame:
     """The six-country annual view of balance sheets."""
     source = TableFolder(spark, folder)
     rows = _ledger(source, provider.BALANCE).unionByName(mx_balance_load(spark, folder))
-    return jobs.publish_annual(source, Warehouse.scratch(spark), "balance", rows).table
+    return annual_views.publish_annual(source, Warehouse.scratch(spark), "balance", rows).table
 
 
 def full_income_annual(spark: SparkSession, folder: str) -> DataFrame:
     """The six-country annual view of full income statements, on which the market report is built."""
     source = TableFolder(spark, folder)
-    filed = full_income.filed_rows(source.table("provider_rows"), source.table("sheet_cells"))
-    return jobs.publish_annual(source, Warehouse.scratch(spark), "full_income", full_income.statements(filed)).table
+    rows = full_income.statements(full_income.filed_rows(source.table("provider_rows"), source.table("sheet_cells")))
+    return annual_views.publish_annual(source, Warehouse.scratch(spark), "full_income", rows).table
 
 
 def country_views_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """What each regional and country view of income and balances holds, after all have been recreated."""
-    return jobs.refresh_views(TableFolder(spark, folder), Warehouse.scratch(spark)).summary
+    return annual_views.refresh_views(Warehouse.scratch(spark), TableFolder(spark, folder)).summary
 
 
 def provider_to_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Every company's main amounts and ratios, computed all the way from the provider's raw rows and sheets."""
-    built = jobs.build_annual_ledger(TableFolder(spark, folder), Warehouse.scratch(spark), ["full_income", "balance"])
+    source, target = TableFolder(spark, folder), Warehouse.scratch(spark)
+    built = annual_views.build_annual_ledger(source, target, ["full_income", "balance"])
     accounts = companies.accounts(companies.statements(built.table, history(FOCUS_YEAR)))
     return companies.with_indicators(accounts).selectExpr(
         *COMPANY_YEAR,

@@ -107,6 +107,10 @@ def test_regulator_files_become_the_ledger(spark, run):
 
 def test_provider_files_become_an_audited_report(spark, run, tmp_path):
     assert "d 1/provider_income/Peru 25.xlsx" in run("build-annual-ledger")
+    columns = spark.table(f"{run.schema}.vw_balance_cl").columns
+    run.schema += "_later"
+    assert cli.main(["refresh-views", "--target", str(tmp_path / "warehouse"), "--schema", run.schema]) == 0
+    assert spark.table(f"{run.schema}.vw_balance_cl").columns == columns
     assert_rows(
         spark.table(f"{run.schema}.vw_balance_cl").select("id_empresa", "valor_mm_usd", "fx_rate"), [("17", 9.0, 900.5)]
     )

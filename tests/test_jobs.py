@@ -1,10 +1,11 @@
 import uuid
 from datetime import date
+from functools import partial
 
 import pytest
 
 from primaledger.errors import InputError
-from primaledger.jobs import backfill, ledger, provider, regulators
+from primaledger.jobs import annual_views, backfill, ledger, provider, regulators
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 from primaledger.streaming import feeds
@@ -64,7 +65,8 @@ def test_company_types_choose_the_workbooks(spark, tmp_path, warehouse):
         regulators.load_co_lines,
         provider.load_income,
         provider.load_full_income,
-        provider.refresh_views,
+        annual_views.refresh_views,
+        partial(annual_views.build_annual_ledger, vistas=["full_income"]),
         ledger.publish_ledger,
         feeds.follow_ar_balances,
         feeds.follow_mx_policies,
@@ -72,7 +74,7 @@ def test_company_types_choose_the_workbooks(spark, tmp_path, warehouse):
 )
 def test_a_dry_run_reports_but_changes_nothing(spark, tables, tmp_path, job):
     target = Warehouse(spark, str(tmp_path / "warehouse"), f"dry_{uuid.uuid4().hex}", dry_run=True)
-    assert job(TableFolder(spark, tables), target).summary.count() > 0
+    assert job(source=TableFolder(spark, tables), target=target).summary.count() > 0
     assert not (tmp_path / "warehouse").exists() and not spark.catalog.databaseExists(target.schema)
 
 
@@ -101,7 +103,7 @@ def test_refreshing_views_twice_touches_no_data(spark, tmp_path, warehouse):
     )
     before = (tmp_path / "annual_ledger.parquet").read_bytes()
     for _ in range(2):
-        summary = provider.refresh_views(source, warehouse).summary
+        summary = annual_views.refresh_views(warehouse, source).summary
         assert summary.count() == 14
         assert_rows(summary.where("n_rows > 0"), [("income", scope, 2, 1, 2, 2025, 2025) for scope in ("ALL", "CL")])
     assert "Chile" in spark.catalog.getTable(warehouse.name("vw_balance_cl")).description
