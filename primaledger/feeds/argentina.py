@@ -14,7 +14,7 @@ from primaledger.operators.grid import SHEET
 from primaledger.operators.headers import HeaderRules, exactly, field
 from primaledger.operators.joins import join_per_key
 from primaledger.operators.ranking import keep_first
-from primaledger.operators.rows import computed_once, named, require_columns
+from primaledger.operators.rows import computed_once, extended, named, require_columns
 from primaledger.sources import delimited
 from primaledger.sources.schemas import AR_BALANCE_COLUMNS
 
@@ -68,22 +68,17 @@ def sheet_headers(cells: DataFrame) -> DataFrame:
     A blank header takes the section title above it, or else ``col_<number>``. Repeats get ``_2``, ``_3``.
     """
     cells = _statement_cells(cells)
-    located = _locate_headers(cells)
-    in_header = F.expr("row_no = header_row")
-    in_titles = F.expr(f"row_no = greatest(header_row - 1, {SECTION_TITLE_ROW})")
-    # Company 1's own cell keeps a sheet without any header in the result.
-    anchor = F.expr("row_no = first_data_row AND col_no = 0")
+    located = extended(_locate_headers(cells), title_row=f"greatest(header_row - 1, {SECTION_TITLE_ROW})")
+    # Company 1's row always has cells, so it keeps a sheet without any header in the result.
+    wanted_rows = extended(located, row_no="explode(array_distinct(array(header_row, title_row, first_data_row)))")
+    gathered = {name: grid.gather_cells(F.expr(f"row_no = {name}_row")) for name in ("header", "title")}
     header_rows = (
-        join_per_key(cells, located, SHEET)
-        .where(in_header | in_titles | anchor)
-        .groupBy(*SHEET)
-        .agg(
-            *(F.first(name).alias(name) for name in ("header_row", "first_data_row", "last_col")),
-            *named(header=grid.gather_cells(in_header), titles=grid.gather_cells(in_titles)),
-        )
-        .withColumns({"header": grid.by_column("header"), "titles": grid.by_column("titles")})
+        join_per_key(cells, wanted_rows, [*SHEET, "row_no"])
+        .groupBy(*SHEET, "header_row", "first_data_row", "last_col")
+        .agg(*named(**gathered))
+        .withColumns({name: grid.by_column(name) for name in gathered})
     )
-    written = F.coalesce(grid.text_at("col_no", "header"), grid.text_at("col_no", "titles"))
+    written = F.coalesce(*(grid.text_at("col_no", name) for name in gathered))
     columns = header_rows.withColumn("col_no", F.expr("explode(sequence(0, last_col))")).select(
         *SHEET,
         "col_no",
@@ -99,9 +94,7 @@ def statement_layouts(cells: DataFrame) -> DataFrame:
     """One row per sheet that lists companies in a dated workbook, with its value ``columns``."""
     holds_values = (F.col("col_no") >= FIRST_VALUE_COLUMN) & ~F.col("column_name").startswith("col_")
     column = F.when(holds_values, F.expr("struct(col_no, column_name AS cuenta)"))
-    sheets = (
-        sheet_headers(cells).groupBy(*SHEET, "first_data_row").agg(F.collect_list(column).alias("columns"))
-    )
+    sheets = sheet_headers(cells).groupBy(*SHEET, "first_data_row").agg(F.collect_list(column).alias("columns"))
     dates = workbook_dates(_statement_cells(cells)).select("file_path", "fecha_corte")
     rules = [
         (F.expr(" AND ".join(f"contains(sheet, '{piece}')" for piece in pieces)), statement)

@@ -1,16 +1,16 @@
 """A folder of files as they were landed, as the source of a job."""
 
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from primaledger.errors import InputError
 from primaledger.feeds import argentina, chile, colombia, full_income, mexico, peru, provider
 from primaledger.functions.numbers import to_whole
 from primaledger.operators.headers import HeaderRules
-from primaledger.operators.rows import stack
+from primaledger.operators.rows import loadable, rejects_of, stack
 from primaledger.sources import delimited, groups, payloads, workbooks
 from primaledger.sources.folders import TableFolder
 from primaledger.sources.schemas import TABLES
@@ -39,30 +39,19 @@ CSV_FEEDS = {
 PROVIDER_GRID_SHEETS = (provider.RATE_SHEET, mexico.BALANCE_SHEET, full_income.WIDE_SHEET)
 
 
-def unread_files(files: DataFrame, feed: str, *alike: str) -> list[DataFrame]:
-    """Rejects for the files of a feed, or of feeds that are read alike, that give no records, rows or cells."""
-    files = files.where(F.col("feed").isin(feed, *alike))
-    if feed in CSV_FEEDS:
-        return [delimited.rejected(files, CSV_FEEDS[feed].headers)]
-    if feed in provider.FEEDS:
-        is_grid = provider.route().isin("wide", "mx_balance")
-        return [provider.body_rejects(files.where(~is_grid)), workbooks.unreadable(files.where(is_grid))]
-    return [workbooks.unreadable(files, name_pattern="")]
-
-
 class LandingFolder(TableFolder):
     """XLSX, CSV and JSON files at ``path/<delivery>/<feed>/``, presented as the input tables.
 
     Millions of small files are better kept as the rows of a ``landed_files`` table, which is used if there is one.
     Tables that no feed supplies are read as from any folder of tables; ``account_map``, which people edit, may also be
-    ``account_map.csv``. Workbooks are unpacked once and kept on shared storage, as their readers make several passes.
+    ``account_map.csv``. Each sheet is unpacked once and kept on shared storage, as its reader makes several passes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._files_are_rows = exists(spark, self.location("landed_files"))
-        self._cells: dict[str, DataFrame] = {}
-        self._provider_rows: dict[str, DataFrame] = {}
+        self._sheets = cache(self._unpack_sheets)
+        self._bodies = cache(self._unpack_bodies)
 
     def table(self, name: str) -> DataFrame:
         if name in CSV_FEEDS:
@@ -93,18 +82,16 @@ class LandingFolder(TableFolder):
         return payloads.read_landed(self.spark.read, folders)
 
     def cells(self, *feeds: str) -> DataFrame:
-        for feed in set(feeds) - set(self._cells):
-            sheets = PROVIDER_GRID_SHEETS if feed in provider.FEEDS else None
-            self._cells[feed] = staged(workbooks.read_cells(self.files(feed), sheets))
-        return stack(*(self._cells[feed] for feed in feeds))
+        return workbooks.cells_of(stack(*map(self._sheets, feeds)))
 
     def provider_rows(self, *feeds: str) -> DataFrame:
-        for feed in set(feeds) - set(self._provider_rows):
-            self._provider_rows[feed] = staged(provider.body_rows(self.files(feed), numbers_as_text=True))
-        return stack(*(self._provider_rows[feed] for feed in feeds))
+        return loadable(stack(*map(self._bodies, feeds)))
 
     def unread(self, feed: str) -> list[DataFrame]:
-        return unread_files(self.files(feed), feed)
+        if feed in CSV_FEEDS:
+            return [delimited.rejected(self.files(feed), CSV_FEEDS[feed].headers)]
+        damaged = workbooks.unreadable(self._sheets(feed))
+        return [stack(damaged, rejects_of(self._bodies(feed))).distinct() if feed in provider.FEEDS else damaged]
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         if name in CSV_FEEDS:
@@ -116,6 +103,12 @@ class LandingFolder(TableFolder):
             return super().stream_files(feed, max_files_per_batch)
         return payloads.read_landed(self._stream_reader(max_files_per_batch), f"{self.path}/*/{feed}")
 
+    def _unpack_sheets(self, feed: str) -> DataFrame:
+        return staged(workbooks.read_sheets(self.files(feed), PROVIDER_GRID_SHEETS if feed in provider.FEEDS else None))
+
+    def _unpack_bodies(self, feed: str) -> DataFrame:
+        return staged(provider.body_intake(self.files(feed), numbers_as_text=True))
+
     def _plain_csv(self, pattern: str, **options) -> DataFrame:
         """UTF-8 files that share one header, like Ecuador's large exports, suit Spark's own reader."""
         paths = matching(self.spark, self.path, pattern)

@@ -46,9 +46,9 @@ def _text(column: str) -> Column:
 
 
 def policy_intake(files: DataFrame) -> DataFrame:
-    """The typed rows of landed policy workbooks, and one row with a ``reason`` for each file that is unusable.
+    """Policies in force and claims by date, state and line, and a row with a ``reason`` for each unusable file.
 
-    Keeping both in one frame lets a job or a stream unpack each workbook once.
+    Keeping both in one frame lets a job or a stream unpack each workbook once. A bad value is null and keeps its row.
     """
     rows = workbooks.read_headed_sheet(files.where(F.col("feed") == POLICIES), 0, POLICY_HEADERS)
     return rows.withColumn("fecha_corte", iso_date(_text("FECHA_CORTE"))).select(
@@ -68,16 +68,6 @@ def policy_intake(files: DataFrame) -> DataFrame:
     )
 
 
-def policies(intake: DataFrame) -> DataFrame:
-    """Policies in force and claims by date, state and line. A bad value is null and keeps its row."""
-    return intake.where("reason IS NULL").drop("reason", "detail")
-
-
-def policy_rejects(intake: DataFrame) -> DataFrame:
-    """Workbooks that are unreadable or lack a column."""
-    return intake.where("reason IS NOT NULL").select("file_path", "reason", "detail")
-
-
 def policy_totals(loaded: DataFrame) -> DataFrame:
     """Policies and claims per date, state and line, with the numbers of rows and files behind them."""
     return loaded.groupBy("fecha_corte", "estado", "ramo").agg(

@@ -109,27 +109,22 @@ def routes(files: DataFrame) -> DataFrame:
     return routed.withColumn("pais", country)
 
 
-def _body_sheets(files: DataFrame) -> DataFrame:
-    return workbooks.read_headed_sheet(files.where(F.col("feed").isin(*FEEDS)), BODY_SHEET, HEADERS)
-
-
-def body_rows(files: DataFrame, numbers_as_text: bool = False) -> DataFrame:
-    """The body sheet of landed workbooks in fixed columns, as untrimmed text.
+def body_intake(files: DataFrame, numbers_as_text: bool = False) -> DataFrame:
+    """The body sheets in fixed columns of untrimmed text, and a row with a ``reason`` for each unusable file.
 
     ``valor`` is a number, and numeric cells in other columns are null. With ``numbers_as_text``, all numeric
-    cells are written out instead, which gives the form of ``provider_rows``.
+    cells are written out instead, which gives the form of ``provider_rows``. Wide and Mexican workbooks are laid
+    out otherwise, so their lack of a body sheet is no fault.
     """
-    columns = {name: field(name)["cell_text"] for name in HEADERS.patterns}
     if numbers_as_text:
-        columns = {name: grid.written_form(field(name)) for name in columns}
+        columns = {name: grid.written_form(field(name)) for name in HEADERS.patterns}
     else:
+        columns = {name: field(name)["cell_text"] for name in HEADERS.patterns}
         columns["valor"] = grid.amount_of(field("valor"))
-    return _body_sheets(files).where("reason IS NULL").select("file_path", "feed", "row_no", *named(**columns))
-
-
-def body_rejects(files: DataFrame) -> DataFrame:
-    """Workbooks that are unreadable, or lack the body sheet or one of its columns."""
-    return _body_sheets(files).where("reason IS NOT NULL").select("file_path", "reason", "detail")
+    sheets = workbooks.read_headed_sheet(files.where(F.col("feed").isin(*FEEDS)), BODY_SHEET, HEADERS)
+    laid_out_otherwise = F.col("reason").eqNullSafe("missing_sheet") & route().isin("wide", "mx_balance")
+    intake = sheets.select("file_path", "feed", "row_no", *named(**columns), "reason", "detail")
+    return intake.where(~laid_out_otherwise)
 
 
 def is_usable() -> Column:

@@ -75,11 +75,11 @@ def regional_history(markets: DataFrame, years: range) -> DataFrame:
 def quality_flags(markets: DataFrame, years: range) -> DataFrame:
     """Errors and warnings for every country in every year, with or without data, and each year's verdict."""
     figures = ("gwp_usd_mm", "loss_ratio_gross", "combined_ratio_gross")
-    every_year = markets.selectExpr("*", f"explode(sequence({years[0]}, {years[-1]})) AS judged_year")
-    country_years = every_year.groupBy("pais", "judged_year").agg(
-        *(F.expr(f"max(IF(anio = judged_year, {name}, NULL)) AS {name}") for name in figures)
+    every_year = markets.selectExpr("*", f"explode(sequence({years[0]}, {years[-1]})) AS focus_year")
+    country_years = every_year.groupBy("pais", "focus_year").agg(
+        *(F.expr(f"max(IF(anio = focus_year, {name}, NULL)) AS {name}") for name in figures)
     )
     flags = (f"({condition}) IS TRUE AS {flag}" for flag, condition in (ERRORS | WARNINGS).items())
     allowed = ~F.bool_or(F.expr(" OR ".join(ERRORS))).over(Window.partitionBy("anio"))
     verdict = named(publication_allowed=allowed, status=F.when(allowed, "PASS").otherwise("WARN"))
-    return country_years.selectExpr("pais", "judged_year AS anio", *flags).select("*", *verdict)
+    return country_years.selectExpr("pais", "focus_year AS anio", *flags).select("*", *verdict)

@@ -30,24 +30,24 @@ def _at_latest_date(income: DataFrame, concept: str) -> DataFrame:
     return _totals(income.where(F.col("fecha_corte") == latest), concept, "entidad", "fecha_corte")
 
 
-def _first(totals: DataFrame, order: Column, k: int) -> DataFrame:
-    return top_k(totals, [], [order, F.asc_nulls_last("entidad")], k).select("rank_no", *totals.columns)
+def _first(totals: DataFrame, period: str, order: Column, k: int) -> DataFrame:
+    return top_k(totals, [period], [order, F.asc_nulls_last("entidad")], k).select("rank_no", *totals.columns)
 
 
 def top_in_year(income: DataFrame, year: int, concept: str = OPERATING_PROFIT, k: int = 10) -> DataFrame:
     """The ``k`` insurers with the largest sum of a concept over all dates of a year."""
-    totals = _totals(income.where(F.col("anio_corte") == year), concept, "entidad")
-    return _first(totals, F.desc_nulls_last(VALUE), k)
+    totals = _totals(income.where(F.col("anio_corte") == year), concept, "entidad", "anio_corte")
+    return _first(totals, "anio_corte", F.desc_nulls_last(VALUE), k).drop("anio_corte")
 
 
 def top_at_latest_date(income: DataFrame, concept: str = OPERATING_PROFIT, k: int = 10) -> DataFrame:
     """The ``k`` insurers with the largest value of a concept at the table's latest date."""
-    return _first(_at_latest_date(income, concept), F.desc_nulls_last(VALUE), k)
+    return _first(_at_latest_date(income, concept), "fecha_corte", F.desc_nulls_last(VALUE), k)
 
 
 def negative_at_latest_date(income: DataFrame, concept: str = OPERATING_PROFIT, k: int = 50) -> DataFrame:
     """The ``k`` insurers furthest below zero at the table's latest date."""
-    return _first(_at_latest_date(income, concept).where(F.col(VALUE) < 0), F.asc(VALUE), k)
+    return _first(_at_latest_date(income, concept).where(F.col(VALUE) < 0), "fecha_corte", F.asc(VALUE), k)
 
 
 def at_own_latest_date(income: DataFrame, concept: str = OPERATING_PROFIT) -> DataFrame:

@@ -40,15 +40,13 @@ def backfill_chile(
     """
     cells = source.cells(chile.STATEMENTS)
     codes = [chile.COMPANY_TYPES[name] for name in company_types or chile.COMPANY_TYPES]
-    wanted = F.col("company_type").isin(codes) & F.array_contains(
-        backfill_quarters(as_of, years_back), F.col("period_end")
-    )
+    in_range = F.array_contains(backfill_quarters(as_of, years_back), F.col("period_end"))
 
     log = target.read(LOG) if target.holds(LOG) else _run_entry(target, 0)
     run = log.agg(F.max("stored_in_run")).first()[0] + 1
     candidates = target.keep(
         chile.filed_companies(cells)
-        .where(wanted)
+        .where(F.col("company_type").isin(codes) & in_range)
         .join(log, "file_path", "left")
         .withColumn("stored_in_run", F.coalesce("stored_in_run", F.when(chile.has_companies(min_companies), run)))
         .drop("company_type")

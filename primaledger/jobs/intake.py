@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.feeds import argentina, colombia, mexico, provider
-from primaledger.feeds.landing import unread_files
+from primaledger.feeds.landing import CSV_FEEDS
 from primaledger.jobs.loading import JobResult, load
-from primaledger.operators.rows import profile, stack
+from primaledger.operators.rows import loadable, profile, rejects_of, stack
 from primaledger.sinks.warehouse import Warehouse
-from primaledger.sources import groups, payloads, workbooks
+from primaledger.sources import delimited, groups, payloads, workbooks
 from primaledger.sources.folders import TableFolder
 from primaledger.sources.schemas import CO_AMOUNTS
 
@@ -24,10 +24,9 @@ def rejects(files: DataFrame) -> DataFrame:
     """One row per file that fails its feed's first check: its signature, its container or its headers."""
     return stack(
         payloads.rejected(payloads.validate(files)),
-        mexico.policy_rejects(mexico.policy_intake(files)),
-        *unread_files(files, argentina.BALANCES),
-        *unread_files(files, colombia.FILINGS),
-        *unread_files(files, *provider.FEEDS),
+        rejects_of(mexico.policy_intake(files)),
+        rejects_of(provider.body_intake(files)),
+        *(delimited.rejected(files.where(F.col("feed") == feed), csv.headers) for feed, csv in CSV_FEEDS.items()),
     )
 
 
@@ -40,29 +39,23 @@ def validate_payloads(source: TableFolder, target: Warehouse) -> JobResult:
 
 def unpack_workbooks(source: TableFolder, target: Warehouse, sheets: list[str] | None = None) -> JobResult:
     """Store the cells of all landed workbooks, of every sheet or of the named ones."""
-    files = source.table("landed_files")
-    cells = workbooks.read_cells(files, sheets)
-    return load(
-        target,
-        "sheet_cells",
-        cells,
-        rejects=[workbooks.unreadable(files)],
-        partition_by=["feed"],
-        summarise=_count_files,
-    )
+    blocks = target.keep(workbooks.read_sheets(source.table("landed_files"), sheets))
+    skipped = workbooks.unreadable(blocks).where(F.col("file_path").rlike(r"(?i)\.xlsx$"))
+    cells = workbooks.cells_of(blocks)
+    return load(target, "sheet_cells", cells, rejects=[skipped], partition_by=["feed"], summarise=_count_files)
 
 
 def unpack_provider_sheets(source: TableFolder, target: Warehouse) -> JobResult:
     """Store the body rows of the provider's landed workbooks as text."""
-    files = source.files(*provider.FEEDS)
-    rows, skipped = provider.body_rows(files, numbers_as_text=True), unread_files(files, *provider.FEEDS)
-    return load(target, "provider_rows", rows, rejects=skipped, partition_by=["feed"], summarise=_count_files)
+    intake = target.keep(provider.body_intake(source.files(*provider.FEEDS), numbers_as_text=True))
+    rows, skipped = loadable(intake), rejects_of(intake)
+    return load(target, "provider_rows", rows, rejects=[skipped], partition_by=["feed"], summarise=_count_files)
 
 
 def unpack_ar_balances(source: TableFolder, target: Warehouse) -> JobResult:
     """Store the records of landed Argentine balance files as text."""
     files = source.files(argentina.BALANCES)
-    skipped = unread_files(files, argentina.BALANCES)
+    skipped = [delimited.rejected(files, argentina.BALANCE_HEADERS)]
     return load(target, "ar_balances", argentina.balance_records(files), rejects=skipped, summarise=_count_files)
 
 
@@ -70,12 +63,12 @@ def unpack_co_filings(source: TableFolder, target: Warehouse) -> JobResult:
     """Store the records of landed Colombian exports as text, and in ``co_other_fields`` any columns new to the form."""
     files = source.files(colombia.FILINGS)
     target.write(colombia.filing_fields(files).where(~F.col("column_name").isin(*CO_AMOUNTS)), "co_other_fields")
-    skipped = unread_files(files, colombia.FILINGS)
+    skipped = [delimited.rejected(files, colombia.HEADERS)]
     return load(target, "co_filings", colombia.filing_records(files), rejects=skipped, summarise=_count_files)
 
 
 def unpack_group_maps(source: TableFolder, target: Warehouse) -> JobResult:
     """Store each company's parent group according to the landed documents. Without any, the table is empty."""
     newest = groups.newest(groups.read_group_maps(source.files(groups.FEED)))
-    summarise = partial(profile, by=["pais"], distinct={"n_groups": "grupo"})
-    return load(target, "insurer_groups", newest, summarise=summarise)
+    stored = target.write(newest, "insurer_groups")
+    return JobResult(stored.table, profile(stored.table, ["pais"], {"n_groups": "grupo"}), stored.rows_written)

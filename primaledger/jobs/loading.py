@@ -16,7 +16,7 @@ class JobResult(NamedTuple):
 
     table: DataFrame
     summary: DataFrame
-    rows_written: int = 0
+    rows_written: int | None = None
     rejects: DataFrame | None = None
 
 
@@ -40,8 +40,11 @@ def load(
 ) -> JobResult:
     """Write ``rows`` to a table and the ``rejects`` beside it.
 
-    Bad input doesn't stop a load, unless nothing at all is ``usable``: then the table stays as it was.
+    Bad input doesn't stop a load, unless nothing at all is ``usable``: then the table stays as it was. A load that
+    names no such requirement may create an empty table, but never empties one that exists.
     """
+    if usable is None and mode == "replace" and target.holds(table):
+        usable = rows
     if usable is not None and usable.isEmpty():
         store_rejects(target, table, rejects, mode)
         raise InputError(f"No usable input for {table}" + (f"; see {table}_rejects" if rejects else ""))

@@ -69,7 +69,7 @@ def load_balances(source: TableFolder, target: Warehouse) -> JobResult:
         target,
         BALANCE_TABLE,
         stack(rows, mexican_rows),
-        usable=mexican_rows if files.isEmpty() else None,
+        usable=mexican_rows if files.isEmpty() else files,
         rejects=[*rejects, mexico.balance_rejects(cells, layouts)],
         partition_by=["pais"],
         summarise=_mapping_summary,

@@ -10,7 +10,7 @@ from primaledger.errors import InputError
 from primaledger.feeds import argentina, chile, colombia, ecuador, mexico, peru
 from primaledger.jobs.loading import JobResult, load
 from primaledger.ledger.regulators import SOURCE_TABLES
-from primaledger.operators.rows import profile
+from primaledger.operators.rows import loadable, profile, rejects_of
 from primaledger.sinks.files import read_csv, write_csv
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
@@ -120,7 +120,7 @@ def extract_ec_insurers(source: TableFolder, output: str) -> JobResult:
 def load_mx_policies(source: TableFolder, target: Warehouse, mode: str = "replace") -> JobResult:
     """Load Mexican policy and claim counts by state and line."""
     intake = target.keep(mexico.policy_intake(source.files(mexico.POLICIES)))
-    return load(target, "cnsf_asegurados", mexico.policies(intake), mode, rejects=[mexico.policy_rejects(intake)])
+    return load(target, "cnsf_asegurados", loadable(intake), mode, rejects=[rejects_of(intake)])
 
 
 def load_mx_results(source: TableFolder, target: Warehouse, mode: str = "replace") -> JobResult:

@@ -16,7 +16,7 @@ Order = Sequence[Column | str]
 
 
 def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, or of the whole frame without ``keys``, numbered in ``rank_no``.
+    """The first ``k`` rows of each group, numbered in ``rank_no``.
 
     Spark applies the limit in every task before the shuffle, so a hot group moves ``k`` rows per task. Beyond
     the size up to which it does that, all rows are ranked in parallel instead.
@@ -24,8 +24,6 @@ def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFr
     if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = rank_all(frame, keys, order).where(F.col("rank_no") <= k)
         return ranked.withColumn("rank_no", F.col("rank_no").cast("int")).drop("universe")
-    if not keys:
-        frame = frame.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("rank_no", place).where(F.col("rank_no") <= k)
 
@@ -45,7 +43,7 @@ def rank_all(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     ordered = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Structs are equal even where their fields are null, so groups with null keys find their slices.
-    placed = checkpointed(ordered.withColumns(places)).withColumn("_group", F.struct(F.lit(0), *keys))
+    placed = checkpointed(ordered.withColumns(places)).withColumn("_group", F.struct(*keys))
 
     group = Window.partitionBy("_group")
     rows_so_far = F.sum("size").over(group.orderBy("_slice"))
@@ -64,7 +62,7 @@ def rank_all(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 
 def carry_down(
-    frame: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str], block_size: int = 10_000
+    frame: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str], block_size: int = 1_000
 ) -> DataFrame:
     """Fill nulls in ``columns`` with the group's nearest value at a lower ``position``.
 

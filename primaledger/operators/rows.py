@@ -55,6 +55,16 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def loadable(intake: DataFrame) -> DataFrame:
+    """The data rows of an *intake*: a reader's output, in which each unusable file is a row with a ``reason``."""
+    return intake.where("reason IS NULL").drop("reason", "detail")
+
+
+def rejects_of(intake: DataFrame) -> DataFrame:
+    """The unusable files of an intake."""
+    return intake.where("reason IS NOT NULL").select("file_path", "reason", "detail")
+
+
 def melt(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """One row for each non-null value of ``columns``, with the column's name beside it."""
     return frame.unpivot(list(keep), [f"`{column}`" for column in columns], name, value).where(F.isnotnull(value))

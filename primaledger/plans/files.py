@@ -7,6 +7,7 @@ from primaledger.feeds.landing import LandingFolder
 from primaledger.jobs import intake
 from primaledger.jobs.provider import load_income
 from primaledger.jobs.regulators import load_ar_balances, load_ar_statements, load_co_lines
+from primaledger.operators.rows import loadable
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources import groups, workbooks
 from primaledger.sources.folders import TableFolder
@@ -19,7 +20,7 @@ def workbook_cells_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_sheet_read(spark: SparkSession, folder: str) -> DataFrame:
     """The provider's body sheets in fixed columns, however their headers are spelt and ordered."""
-    return provider.body_rows(TableFolder(spark, folder).table("landed_files")).drop("feed")
+    return loadable(provider.body_intake(TableFolder(spark, folder).table("landed_files"))).drop("feed")
 
 
 def ar_csv_read(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ PAYLOAD_VALIDATION = """
 WITH files AS (
     SELECT file_path, feed, octet_length(payload) AS n_bytes, hex(payload) AS digits
     FROM landed_files WHERE feed IN ('ar_statements', 'pe_statements', 'cl_statements')
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN feed = 'pe_statements' AND n_bytes < 5000 OR feed = 'cl_statements' AND n_bytes < 10000
             THEN 'too_small'
@@ -17,7 +17,7 @@ WITH files AS (
         ELSE 'bad_signature' END AS reason
     FROM files
 )
-SELECT file_path, feed, n_bytes, reason IS NULL AS accepted, reason FROM judged
+SELECT file_path, feed, n_bytes, reason IS NULL AS accepted, reason FROM checked
 """
 
 FULL_INCOME_COUNTRY = f"""CASE

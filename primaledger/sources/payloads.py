@@ -38,7 +38,7 @@ def read_landed(reader: DataFrameReader | DataStreamReader, folders: str | list[
 
 
 def validate(files: DataFrame) -> DataFrame:
-    """Judge each regulator workbook by size, marker text and signature; ``reason`` is the first rule it breaks."""
+    """Check each regulator workbook by size, marker text and signature; ``reason`` is the first rule it breaks."""
     payload = F.col("payload")
     chilean = F.col("feed") == "cl_statements"
     signed = F.substring(payload, 1, 4) == lookup("feed", SIGNATURES)

@@ -21,25 +21,29 @@ BLOCK_COLUMNS = """
 """
 
 
-def _blocks(files: DataFrame, sheets: Collection[str | int] | None) -> DataFrame:
+def read_sheets(files: DataFrame, sheets: Collection[str | int] | None = None) -> DataFrame:
+    """All sheets, or those with the given names or positions, in blocks of rows; for a damaged file, its ``error``."""
     return unpack(files, partial(xlsx.sheet_blocks, sheets=sheets), BLOCK_COLUMNS)
 
 
-def read_cells(files: DataFrame, sheets: Collection[str | int] | None = None) -> DataFrame:
-    """The cell table of every readable workbook: all sheets, or those with the given names or positions."""
+def cells_of(blocks: DataFrame) -> DataFrame:
+    """The cell table of sheets that have been read."""
     return (
-        _blocks(files.where("substring(payload, 1, 2) = CAST('PK' AS binary)"), sheets)
-        .select("file_path", "feed", "sheet", "sheet_idx", F.inline("rows"))
+        blocks.select("file_path", "feed", "sheet", "sheet_idx", F.inline("rows"))
         .select("*", F.posexplode(F.arrays_zip("cell_text", "cell_num")).alias("col_no", "cell"))
         .select("file_path", "feed", "sheet", "sheet_idx", "row_no", "col_no", "cell.*")
         .where("cell_text IS NOT NULL OR cell_num IS NOT NULL")
     )
 
 
-def unreadable(files: DataFrame, name_pattern: str = r"(?i)\.xlsx$") -> DataFrame:
-    """Rejects: the files that are named like workbooks but cannot be read as such."""
-    damaged = _blocks(files.where(F.col("file_path").rlike(name_pattern)), None).where("error IS NOT NULL")
-    return damaged.selectExpr("file_path", "'unreadable' AS reason", "error AS detail")
+def unreadable(blocks: DataFrame) -> DataFrame:
+    """Rejects: the files whose sheets could not be read."""
+    return blocks.where("error IS NOT NULL").selectExpr("file_path", "'unreadable' AS reason", "error AS detail")
+
+
+def read_cells(files: DataFrame, sheets: Collection[str | int] | None = None) -> DataFrame:
+    """The cell table of every readable workbook. Files that aren't ZIP containers never reach Python."""
+    return cells_of(read_sheets(files.where("substring(payload, 1, 2) = CAST('PK' AS binary)"), sheets))
 
 
 def read_headed_sheet(files: DataFrame, sheet: str | int, rules: HeaderRules) -> DataFrame:
@@ -55,9 +59,9 @@ def read_headed_sheet(files: DataFrame, sheet: str | int, rules: HeaderRules) ->
         ]
     )
     detail = F.coalesce("error", F.when(F.isnull("sheet"), str(sheet)), F.expr("nullif(missing, '')"))
-    judged = rules.locate(_blocks(files, [sheet])).withColumns({"reason": reason, "detail": detail})
+    checked = rules.locate(read_sheets(files, [sheet])).withColumns({"reason": reason, "detail": detail})
     # Of a rejected sheet's blocks only the first is kept, and none of its rows.
-    rows = judged.where("reason IS NULL OR block_no = 0").select(
+    rows = checked.where("reason IS NULL OR block_no = 0").select(
         "file_path", "feed", "reason", "detail", "at", F.inline_outer(F.expr("IF(reason IS NULL, rows, NULL)"))
     )
     return rows.where("row_no > 0 OR reason IS NOT NULL").select(

@@ -1,6 +1,7 @@
 """Unpacking one XLSX payload inside a task. Spark has no reader for the format; all else is done on rows."""
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -16,7 +17,19 @@ MAX_COLUMNS = 16_384
 DATE_FORMATS = frozenset([*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58])
 FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 CHARACTER_ESCAPE = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+# What reading a damaged archive or a malformed part raises. The payload is in memory, so even OSError is damage.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def _unescaped(text: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from primaledger.feeds import argentina, colombia, mexico
 from primaledger.jobs.loading import JobResult
 from primaledger.ledger import regulators
-from primaledger.operators.rows import named, profile
+from primaledger.operators.rows import loadable, named, profile, rejects_of
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 from primaledger.streaming.merge import KeyedTable, checkpoint_folder
@@ -76,5 +76,5 @@ def follow_mx_policies(source: TableFolder, target: Warehouse, max_files_per_bat
         writer.trigger(availableNow=True).start(target.path(MX_POLICIES), "parquet").awaitTermination()
         target.attach(MX_POLICIES, target.path(MX_POLICIES), intake.schema)
         intake = target.read(MX_POLICIES)
-    loaded = mexico.policies(intake)
-    return JobResult(loaded, mexico.policy_totals(loaded), rejects=mexico.policy_rejects(intake))
+    loaded = loadable(intake)
+    return JobResult(loaded, mexico.policy_totals(loaded), rejects=rejects_of(intake))

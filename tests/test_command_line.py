@@ -140,6 +140,8 @@ def test_provider_files_become_an_audited_report(spark, run, tmp_path):
         ("unpack-group-maps", "insurer_groups", "grupo", [("Cordillera",)]),
         ("unpack-provider-sheets", "provider_rows", "count(*)", [(4,)]),
         ("unpack-workbooks --sheets Cotización", "sheet_cells", "cell_text", [("dic 2025",), ("900,5",)]),
+        ("unpack-workbooks", "sheet_cells_rejects", "file_path", [("d 1/provider_income/Peru 25.xlsx",)]),
+        ("load-provider-income", "provider_income_rejects", "reason", [("unreadable",)]),
         ("validate-payloads", "payload_rejects", "reason", [("too_small",), ("too_small",)]),
         ("backfill-cl --as-of 2026-01-15 --min-companies 1", "cl_backfill_cells", "count(*)", [(10,)]),
     ],

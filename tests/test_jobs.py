@@ -5,7 +5,8 @@ from functools import partial
 import pytest
 
 from primaledger.errors import InputError
-from primaledger.jobs import annual_views, backfill, ledger, provider, regulators
+from primaledger.feeds.landing import LandingFolder
+from primaledger.jobs import annual_views, backfill, intake, ledger, provider, regulators
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 from primaledger.streaming import feeds
@@ -50,6 +51,19 @@ def test_a_failed_load_keeps_the_old_table_and_says_what_it_rejected(spark, tmp_
     assert_rows(warehouse.read("cmf_fecu_rejects").select("reason"), [("no_header_row",)])
 
 
+def test_an_empty_source_does_not_wipe_a_loaded_table(spark, tmp_path, warehouse):
+    nothing = table_folder(spark, tmp_path / "nothing")
+    assert regulators.load_co_lines(nothing, warehouse).rows_written == 0
+    regulators.load_co_lines(table_folder(spark, tmp_path / "one", co_filings=[{"soat": "5"}]), warehouse)
+    with pytest.raises(InputError):
+        regulators.load_co_lines(nothing, warehouse)
+    assert_rows(warehouse.read("silver_sfc_formato_290").select("valor"), [(5.0,)])
+
+
+def test_no_group_document_is_an_empty_map(spark, tmp_path, warehouse):
+    assert_rows(intake.unpack_group_maps(LandingFolder(spark, str(tmp_path)), warehouse).table, [])
+
+
 def test_company_types_choose_the_workbooks(spark, tmp_path, warehouse):
     workbooks = chilean_workbook("cmf_fecu_sg_2025Q4.xls", 4) + chilean_workbook("cmf_fecu_sv_2025Q4.xls", 1)
     result = regulators.load_cl_statements(

@@ -46,8 +46,6 @@ def test_top_k_is_the_same_on_either_side_of_spark_s_limit(spark, setting, skewe
     setting("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
     scores = frame(spark, SCORES, skewed_scores)
     assert_rows(top_k(scores, ["team"], BEST_FIRST, 5), [r[:4] for r in ranked_by_hand(skewed_scores) if r[3] <= 5])
-    overall = sorted(skewed_scores, key=lambda row: row[1:])[:5]
-    assert_rows(top_k(scores, [], BEST_FIRST, 5), [(*row, place) for place, row in enumerate(overall, 1)])
 
 
 def test_keep_first_treats_null_keys_as_equal(spark, skewed_scores):

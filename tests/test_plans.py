@@ -36,6 +36,7 @@ def plan(spark, tables, setting, capsys):
         indicators.quality_flags,
         indicators.regional_history,
         questions.entity_latest_value,
+        questions.top_entities_in_year,
         report.audit_market_totals,
         monitoring.missing_periods,
         monitoring.unmapped_label_suggestions,
@@ -71,6 +72,11 @@ def test_full_rankings_have_no_window_over_companies(plan):
     assert windows and not any("empresa" in window for window in windows)
 
 
+def test_header_cells_are_fetched_by_row_so_that_a_long_sheet_is_no_hot_key(plan):
+    (join,) = re.findall("SortMergeJoin .*", plan(regulators.ar_sheet_headers))
+    assert "row_no" in join.split("Inner")[0]
+
+
 def test_file_names_are_parsed_per_file_and_not_per_cell(plan):
     filters_on_cells = re.findall(r"Filter .*\n.*FileScan", plan(monitoring.latest_complete_period))
     assert filters_on_cells and not any("regexp" in condition for condition in filters_on_cells)

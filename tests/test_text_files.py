@@ -123,7 +123,7 @@ def test_landed_group_maps_match_python_s_reading(spark, tables):
     assert_rows(queries.group_map_read(spark, tables), expected)
 
 
-def test_payloads_are_judged_by_the_first_rule_they_break(spark):
+def test_payloads_are_rejected_for_the_first_rule_they_break(spark):
     ole, filler = payloads.OLE_SIGNATURE, b"\xe1" * 10_000
     # Made-up bytes, of which only size, signature and markers mean anything.
     cases = {

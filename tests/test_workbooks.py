@@ -2,8 +2,9 @@ import random
 from datetime import date
 
 from primaledger.feeds import mexico, provider
+from primaledger.operators.rows import loadable, rejects_of
 from primaledger.sources import workbooks
-from primaledger.sources.xlsx import ROWS_PER_BLOCK
+from primaledger.sources.xlsx import ROWS_PER_BLOCK, sheet_blocks
 from tests.builders import cells, frame, landed, xlsx, xlsx_of_xml
 from tests.compare import assert_rows
 
@@ -69,14 +70,24 @@ def test_damaged_files_give_no_cells_and_are_listed(spark):
     # The damage is made up for the test.
     damaged = {
         "d/f/empty.xlsx": b"",
+        "d/f/notes.txt": b"notes",
         "d/f/page.xlsx": b"<html>Servicio no disponible</html>",
         "d/f/cut.xlsx": good[:-60],
         "d/f/second sheet.xlsx": xlsx_of_xml({"fine": "<row><c><v>1</v></c></row>", "broken": "<row><c>"}),
         "d/f/far.xlsx": xlsx_of_xml({"s": '<row><c r="ZZZZZZ1"><v>1</v></c></row>'}),
     }
-    found = files(spark, {"d/f/good.xlsx": good, "d/f/notes.txt": b"notes", **damaged})
+    found = files(spark, {"d/f/good.xlsx": good, **damaged})
     assert_rows(workbooks.read_cells(found).select("file_path"), [("d/f/good.xlsx",)])
-    assert_rows(workbooks.unreadable(found).select("file_path", "reason"), [(path, "unreadable") for path in damaged])
+    rejects = workbooks.unreadable(workbooks.read_sheets(found))
+    assert_rows(rejects.select("file_path", "reason"), [(path, "unreadable") for path in damaged])
+
+
+def test_no_single_wrong_byte_stops_a_task():
+    good = xlsx({"s": [["x", 1.5, date(2025, 1, 1)]]})
+    # The damage is made up for the test. 12 and 14 name other compression methods.
+    for position in range(len(good)):
+        for byte in (0, 12, 14, 255):
+            assert sheet_blocks(good[:position] + bytes([byte]) + good[position + 1 :], None)
 
 
 def test_policy_rows_are_typed_and_never_dropped(spark):
@@ -86,7 +97,7 @@ def test_policy_rows_are_typed_and_never_dropped(spark):
         4: [3.5, None, "2025-06-30 00:00:00", 7, "1,204"],
         5: [None, None, "sin fecha"],
     }
-    loaded = mexico.policies(mexico.policy_intake(files(spark, {"d/mx_policies/a.xlsx": xlsx({"Base": sheet})})))
+    loaded = loadable(mexico.policy_intake(files(spark, {"d/mx_policies/a.xlsx": xlsx({"Base": sheet})})))
     expected = [
         (1, date(2025, 3, 31), 2025, 1, "Jalisco", "Vida", 12, 3),
         (4, date(2025, 6, 30), 2025, 2, None, None, None, None),
@@ -104,9 +115,9 @@ def test_long_sheets_keep_their_header_and_are_rejected_only_once(spark):
     }
     intake = mexico.policy_intake(files(spark, payloads))
     totals = [(date(2025, 3, 31), "Sonora", "Vida", len(body), sum(range(len(body))), len(body), 1)]
-    assert_rows(mexico.policy_totals(mexico.policies(intake)), totals)
+    assert_rows(mexico.policy_totals(loadable(intake)), totals)
     assert_rows(
-        mexico.policy_rejects(intake).drop("file_path"),
+        rejects_of(intake).drop("file_path"),
         [("missing_columns", "DESC_RAMO, NUM_SIN"), ("missing_sheet", "0")],
     )
 
@@ -118,8 +129,9 @@ def test_provider_columns_are_found_by_pieces_of_their_headers(spark):
         "d/provider_income/Peru 24.xlsx": xlsx({"Columnas": [PROVIDER_HEADER[1:], *body]}),
         "d/full_income/Chile ER 24.xlsx": xlsx({"Hoja1": [PROVIDER_HEADER, *body]}),
     }
-    rows = provider.body_rows(files(spark, payloads)).drop("file_path", "feed")
+    intake = provider.body_intake(files(spark, payloads))
+    rows = loadable(intake).drop("file_path", "feed")
     first = (1, "Chile", " Andes ", "17", "PRIMAS", "dic 2024", None, "SALUD", 1234.5, None)
     assert_rows(rows, [first, (2, *[None] * 7, 8.25, None), (3, *[None] * 9)])
-    rejects = provider.body_rejects(files(spark, payloads)).drop("file_path")
+    rejects = rejects_of(intake).drop("file_path")
     assert_rows(rejects, [("missing_columns", "valor"), ("missing_sheet", "Columnas")])
