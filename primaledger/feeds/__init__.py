@@ -1,5 +1,7 @@
 """One module per source of filings, turning its cells or records into typed rows.
 
-Readers of workbooks come in threes: ``*_layouts`` finds what each readable sheet looks like, the reader itself
+Readers of the cell table come in threes: ``*_layouts`` finds what each readable sheet looks like, the reader itself
 takes the cells and those layouts, and ``*_rejects`` lists what was passed over as ``file_path, reason, detail``.
+Readers of whole workbooks, ``*_intake``, return rows and rejects in one frame. ``landing`` puts all of them behind
+the interface of a folder of tables.
 """

@@ -79,9 +79,7 @@ def income(ledger: DataFrame, years: range) -> DataFrame:
 
 def by_line(ledger: DataFrame, years: range) -> DataFrame:
     """Each company's yearly premiums and claims by line of business. An account it doesn't file is null."""
-    sums = (
-        F.expr(f"sum(IF(cuenta_code = '{code}', valor_usd, NULL)) AS {name}") for name, code in LINE_AMOUNTS.items()
-    )
+    sums = named(**{name: f"sum(IF(cuenta_code = '{code}', valor_usd, NULL))" for name, code in LINE_AMOUNTS.items()})
     return ledger.where(in_years(years)).where(LINE_ROW).groupBy(*COMPANY_YEAR, *LINE).agg(*sums)
 
 

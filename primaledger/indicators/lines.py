@@ -48,9 +48,8 @@ def market_mix_with_growth(by_line: DataFrame, year: int) -> DataFrame:
         prior=f"{year_before} OVER (PARTITION BY pais, lob_l1_en)",
         prior_total=f"{year_before} OVER (PARTITION BY pais)",
     )
-    mix = both_years.where(f"anio = {year}").select(
-        "pais", *LINE, *_figures("pais", "market_mix"), "prior", "prior_total"
-    )
+    current = both_years.where(f"anio = {year}")
+    mix = current.select("pais", *LINE, *_figures("pais", "market_mix"), "prior", "prior_total")
     growth = "try_divide(coalesce(gwp_usd_mm, 0D) * 1e6 - prior, prior)"
     grown = extended(mix, gwp_yoy=rounded(growth), vpp=rounded(f"{growth} * try_divide(prior, prior_total)"))
     return grown.drop("prior", "prior_total")

@@ -97,9 +97,7 @@ class Warehouse:
         """Set aside a result that several steps of a job read. A dry run writes not even that."""
         return frame if self.dry_run else storage.staged(frame)
 
-    def write(
-        self, frame: DataFrame, table: str, mode: str = "replace", partition_by: Sequence[str] = ()
-    ) -> Stored:
+    def write(self, frame: DataFrame, table: str, mode: str = "replace", partition_by: Sequence[str] = ()) -> Stored:
         """Replace a table or append to it, creating schema and table if they are absent."""
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")

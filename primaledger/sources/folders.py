@@ -25,9 +25,10 @@ class TableFolder:
         return in_warehouse if exists(self.spark, in_warehouse) else f"{in_warehouse}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        if not exists(self.spark, self.location(name)):
+        location = self.location(name)
+        if not exists(self.spark, location):
             raise InputError(f"There is no table {name} in {self.path}")
-        return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
+        return self.spark.read.schema(TABLES[name]).parquet(location)
 
     def optional(self, name: str) -> DataFrame | None:
         """A table that a job can do without, or ``None`` if it isn't there."""

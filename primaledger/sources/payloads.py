@@ -1,6 +1,6 @@
 """Landed files as rows: finding them, telling real filings from error pages, and unpacking them in tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader
@@ -63,21 +63,27 @@ def rejected(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("NOT accepted").selectExpr("file_path", "reason", "concat(n_bytes, ' bytes') AS detail")
 
 
-def unpack(files: DataFrame, decoder: Callable[[bytes], Iterable[tuple]], columns: str) -> DataFrame:
+def unpack(files: DataFrame, decoder: Callable[[bytes], list[tuple]], columns: str) -> DataFrame:
     """Apply ``decoder`` to each payload where it lies, giving ``file_path``, ``feed`` and ``columns``."""
     schema = StructType.fromDDL(f"file_path string, feed string, {columns}")
     row_type = pa.struct(to_arrow_schema(schema))
 
-    def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, unpacked_bytes = [], 0
+    def weighed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, float]]:
+        """Each row with its share of its payload's bytes, so that a large file fills many batches and not one."""
         for paths, feeds, payloads in (batch.columns for batch in batches):
             for path, feed, stored in zip(paths.to_pylist(), feeds.to_pylist(), payloads):
                 payload = stored.as_py() or b""
-                rows.extend((path, feed, *row) for row in decoder(payload))
-                unpacked_bytes += len(payload)
-                if rows and unpacked_bytes >= PAYLOAD_BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-                    rows, unpacked_bytes = [], 0
+                decoded = decoder(payload)
+                yield from (((path, feed, *row), len(payload) / len(decoded)) for row in decoded)
+
+    def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, payload_bytes = [], 0
+        for row, weight in weighed_rows(batches):
+            rows.append(row)
+            payload_bytes += weight
+            if payload_bytes >= PAYLOAD_BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+                rows, payload_bytes = [], 0
         if rows:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 

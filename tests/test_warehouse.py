@@ -1,10 +1,13 @@
 import uuid
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from primaledger import storage
 from primaledger.errors import InputError
+from primaledger.operators.ranking import rank_all
 from primaledger.sinks.files import read_csv, write_csv
 from primaledger.sinks.warehouse import Warehouse
 from tests.builders import frame
@@ -59,6 +62,23 @@ def test_only_the_partitions_with_new_rows_are_replaced(spark, warehouse):
     assert_rows(stored.table, [("AR", 1), ("CL", 3), ("PE", 4)])
 
 
+def test_retried_tasks_neither_lose_nor_repeat_rows(spark, warehouse):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A failure made up for the test")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_once, rows.schema)
+
+    rows = spark.range(3000, numPartitions=3).selectExpr("IF(id % 2 = 0, 'AR', 'CL') AS pais", "id")
+    ranked = flaky(rank_all(flaky(rows), ["pais"], ["id"]))
+    expected = [("CL" if n % 2 else "AR", n, n // 2 + 1, 1500) for n in range(3000)]
+    for stored in (warehouse.write(ranked, "a", "append"), warehouse.replace_partitions(ranked, "b", ["pais"])):
+        assert stored.rows_written == 3000
+        assert_rows(stored.table, expected)
+
+
 def test_names_cannot_lead_out_of_the_warehouse(spark, warehouse):
     with pytest.raises(ValueError, match="valid name"):
         warehouse.write(frame(spark, "n int", []), "../elsewhere")
@@ -78,3 +98,9 @@ def test_csv_keeps_awkward_text_and_exact_numbers(spark, tmp_path):
 def test_intermediate_results_go_to_the_session_s_checkpoint_folder(spark):
     (file,) = storage.staged(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+
+
+def test_a_cluster_must_name_its_checkpoint_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

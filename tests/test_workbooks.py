@@ -106,7 +106,8 @@ def test_policy_rows_are_typed_and_never_dropped(spark):
     assert_rows(loaded.drop("file_path"), expected)
 
 
-def test_long_sheets_keep_their_header_and_are_rejected_only_once(spark):
+def test_long_sheets_keep_their_header_and_are_rejected_only_once(spark, monkeypatch):
+    monkeypatch.setattr("primaledger.sources.payloads.PAYLOAD_BYTES_PER_BATCH", 10_000)
     body = [[n, "Vida", date(2025, 3, 31), "Sonora", 1] for n in range(2 * ROWS_PER_BLOCK + 5)]
     payloads = {
         "d/mx_policies/long.xlsx": xlsx({"Base": [POLICY_HEADER, *body]}),
