@@ -25,8 +25,10 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "validate-payloads": intake.validate_payloads,
     "unpack-workbooks": intake.unpack_workbooks,
     "unpack-provider-sheets": intake.unpack_provider_sheets,
+    "unpack-provider-amounts": intake.unpack_provider_amounts,
     "unpack-ar-balances": intake.unpack_ar_balances,
     "unpack-co-filings": intake.unpack_co_filings,
+    "unpack-co-fields": intake.unpack_co_fields,
     "unpack-group-maps": intake.unpack_group_maps,
     "load-ar-statements": regulators.load_ar_statements,
     "load-ar-balances": regulators.load_ar_balances,
@@ -48,6 +50,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "publish-ledger-annual": ledger.publish_annual,
     "screen-provider-files": provider.screen_files,
     "check-provider-rates": provider.check_rates,
+    "check-mx-balances": provider.check_mx_balances,
     "load-provider-income": provider.load_income,
     "load-provider-balances": provider.load_balances,
     "load-full-income": provider.load_full_income,

@@ -15,7 +15,6 @@ from primaledger.operators.rows import loadable, profile, rejects_of, stack
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources import delimited, groups, payloads, workbooks
 from primaledger.sources.folders import TableFolder
-from primaledger.sources.schemas import CO_AMOUNTS
 
 _count_files = partial(profile, distinct={"n_files": "file_path"})
 
@@ -39,17 +38,28 @@ def validate_payloads(source: TableFolder, target: Warehouse) -> JobResult:
 
 def unpack_workbooks(source: TableFolder, target: Warehouse, sheets: list[str] | None = None) -> JobResult:
     """Store the cells of all landed workbooks, of every sheet or of the named ones."""
-    blocks = target.keep(workbooks.read_sheets(source.table("landed_files"), sheets))
-    skipped = workbooks.unreadable(blocks).where(F.col("file_path").rlike(r"(?i)\.xlsx$"))
+    named_xlsx = F.col("file_path").rlike(r"(?i)\.xlsx$")
+    candidates = source.table("landed_files").where(payloads.is_zip() | named_xlsx)
+    blocks = target.keep(workbooks.read_sheets(candidates, sheets))
+    skipped = workbooks.unreadable(blocks).where(named_xlsx)
     cells = workbooks.cells_of(blocks)
     return load(target, "sheet_cells", cells, rejects=[skipped], partition_by=["feed"], summarise=_count_files)
 
 
-def unpack_provider_sheets(source: TableFolder, target: Warehouse) -> JobResult:
-    """Store the body rows of the provider's landed workbooks as text."""
-    intake = target.keep(provider.body_intake(source.files(*provider.FEEDS), numbers_as_text=True))
+def _unpack_bodies(source: TableFolder, target: Warehouse, table: str, numbers_as_text: bool) -> JobResult:
+    intake = target.keep(provider.body_intake(source.files(*provider.FEEDS), numbers_as_text))
     rows, skipped = loadable(intake), rejects_of(intake)
-    return load(target, "provider_rows", rows, rejects=[skipped], partition_by=["feed"], summarise=_count_files)
+    return load(target, table, rows, rejects=[skipped], partition_by=["feed"], summarise=_count_files)
+
+
+def unpack_provider_sheets(source: TableFolder, target: Warehouse) -> JobResult:
+    """Store the body rows of the provider's landed workbooks as text, the form that the provider loads read."""
+    return _unpack_bodies(source, target, "provider_rows", numbers_as_text=True)
+
+
+def unpack_provider_amounts(source: TableFolder, target: Warehouse) -> JobResult:
+    """Store the body rows of the provider's landed workbooks with numeric amounts, to look at all periods as filed."""
+    return _unpack_bodies(source, target, "provider_amounts", numbers_as_text=False)
 
 
 def unpack_ar_balances(source: TableFolder, target: Warehouse) -> JobResult:
@@ -60,13 +70,20 @@ def unpack_ar_balances(source: TableFolder, target: Warehouse) -> JobResult:
 
 
 def unpack_co_filings(source: TableFolder, target: Warehouse) -> JobResult:
-    """Store the records of landed Colombian exports as text, and in ``co_other_fields`` any columns new to the form."""
+    """Store the records of landed Colombian exports as text, with a column for each of the form's amounts."""
     files = source.files(colombia.FILINGS)
-    target.write(colombia.filing_fields(files).where(~F.col("column_name").isin(*CO_AMOUNTS)), "co_other_fields")
     skipped = [delimited.rejected(files, colombia.HEADERS)]
     return load(target, "co_filings", colombia.filing_records(files), rejects=skipped, summarise=_count_files)
 
 
+def unpack_co_fields(source: TableFolder, target: Warehouse) -> JobResult:
+    """Store landed Colombian exports as one row per field, which also shows columns that are new to the form."""
+    files = source.files(colombia.FILINGS)
+    skipped = [delimited.rejected(files, colombia.HEADERS)]
+    per_column = partial(_count_files, by=["column_name"])
+    return load(target, "co_fields", colombia.filing_fields(files), rejects=skipped, summarise=per_column)
+
+
 def unpack_group_maps(source: TableFolder, target: Warehouse) -> JobResult:
     """Store each company's parent group according to the landed documents. Without any, the table is empty."""
     newest = groups.newest(groups.read_group_maps(source.files(groups.FEED)))

@@ -59,18 +59,24 @@ def load_income(source: TableFolder, target: Warehouse) -> JobResult:
     )
 
 
+def check_mx_balances(source: TableFolder) -> JobResult:
+    """Read the Mexican balance workbooks into ledger rows, and list those that lack the sheet or a column."""
+    cells = source.cells(provider.BALANCE)
+    layouts = mexico.balance_layouts(cells)
+    rows = mexico.balances(cells, layouts, source.table("account_map"))
+    return JobResult(rows, _mapping_summary(rows), rejects=mexico.balance_rejects(cells, layouts))
+
+
 def load_balances(source: TableFolder, target: Warehouse) -> JobResult:
     """Replace the table of year-end balance sheets: the provider's five countries, and Mexico."""
     rows, files, rejects = _read_feed(source, target, provider.BALANCE)
-    cells = source.cells(provider.BALANCE)
-    layouts = mexico.balance_layouts(cells)
-    mexican_rows = mexico.balances(cells, layouts, source.table("account_map"))
+    mexican = check_mx_balances(source)
     return load(
         target,
         BALANCE_TABLE,
-        stack(rows, mexican_rows),
-        usable=mexican_rows if files.isEmpty() else files,
-        rejects=[*rejects, mexico.balance_rejects(cells, layouts)],
+        stack(rows, mexican.table),
+        usable=mexican.table if files.isEmpty() else files,
+        rejects=[*rejects, mexican.rejects],
         partition_by=["pais"],
         summarise=_mapping_summary,
     )

@@ -1,7 +1,8 @@
 """Named queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
 A query that stands for a load or a publication runs the real job into a scratch warehouse on shared storage and
-returns what was stored. The ``*_sql`` modules state the same results in DuckDB's SQL, for the tests to compare with.
+returns what was stored; one that only reads files is a dry run of the job that unpacks them. The ``*_sql`` modules
+state the same results in DuckDB's SQL, for the tests to compare with.
 """
 
 from datetime import date

@@ -2,35 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from primaledger.feeds import argentina, colombia, provider
+from primaledger.feeds import provider
 from primaledger.feeds.landing import LandingFolder
 from primaledger.jobs import intake
 from primaledger.jobs.provider import load_income
 from primaledger.jobs.regulators import load_ar_balances, load_ar_statements, load_co_lines
-from primaledger.operators.rows import loadable
 from primaledger.sinks.warehouse import Warehouse
-from primaledger.sources import groups, workbooks
+from primaledger.sources import groups
 from primaledger.sources.folders import TableFolder
 
 
 def workbook_cells_read(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty cell of every readable XLSX workbook."""
-    return workbooks.read_cells(TableFolder(spark, folder).table("landed_files")).drop("feed")
+    return intake.unpack_workbooks(TableFolder(spark, folder), Warehouse.preview(spark)).table.drop("feed")
 
 
 def provider_sheet_read(spark: SparkSession, folder: str) -> DataFrame:
     """The provider's body sheets in fixed columns, however their headers are spelt and ordered."""
-    return loadable(provider.body_intake(TableFolder(spark, folder).table("landed_files"))).drop("feed")
+    return intake.unpack_provider_amounts(TableFolder(spark, folder), Warehouse.preview(spark)).table.drop("feed")
 
 
 def ar_csv_read(spark: SparkSession, folder: str) -> DataFrame:
     """Argentine balance files of any encoding and column order as one text table."""
-    return argentina.balance_records(TableFolder(spark, folder).table("landed_files"))
+    return intake.unpack_ar_balances(TableFolder(spark, folder), Warehouse.preview(spark)).table
 
 
 def co_csv_read(spark: SparkSession, folder: str) -> DataFrame:
     """Colombian exports as one text row per record and amount column, under standardised names."""
-    return colombia.filing_fields(TableFolder(spark, folder).table("landed_files"))
+    return intake.unpack_co_fields(TableFolder(spark, folder), Warehouse.preview(spark)).table
 
 
 def group_map_read(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from primaledger.feeds import full_income, mexico, provider
+from primaledger.feeds import full_income, provider
 from primaledger.indicators import companies
 from primaledger.indicators.extracts import COMPANY_YEAR, history
 from primaledger.jobs import annual_views
@@ -43,9 +43,7 @@ def provider_balance_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def mx_balance_load(spark: SparkSession, folder: str) -> DataFrame:
     """The Mexican year-end balance sheets that the balance table takes beside the provider's."""
-    source = TableFolder(spark, folder)
-    cells = source.table("sheet_cells")
-    return mexico.balances(cells, mexico.balance_layouts(cells), source.table("account_map"))
+    return jobs.check_mx_balances(TableFolder(spark, folder)).table
 
 
 def full_income_wide_parse(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,11 @@ class Warehouse:
         folder = storage.scratch_folder(spark)
         return cls(spark, folder, schema=f"scratch_{folder[-12:]}")
 
+    @classmethod
+    def preview(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse for dry runs: a job hands back its rows and rejects, and stores nothing."""
+        return cls(spark, f"{storage.shared_folder(spark)}/preview", schema="primaledger_preview", dry_run=True)
+
     def name(self, table: str) -> str:
         return f"{self.schema}.{_identifier(table)}"
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -37,6 +37,11 @@ def read_landed(reader: DataFrameReader | DataStreamReader, folders: str | list[
     )
 
 
+def is_zip() -> Column:
+    """Whether a payload starts like a ZIP container, as every XLSX workbook does."""
+    return F.substring("payload", 1, 4) == ZIP_SIGNATURE
+
+
 def validate(files: DataFrame) -> DataFrame:
     """Check each regulator workbook by size, marker text and signature; ``reason`` is the first rule it breaks."""
     payload = F.col("payload")

@@ -41,11 +41,6 @@ def unreadable(blocks: DataFrame) -> DataFrame:
     return blocks.where("error IS NOT NULL").selectExpr("file_path", "'unreadable' AS reason", "error AS detail")
 
 
-def read_cells(files: DataFrame, sheets: Collection[str | int] | None = None) -> DataFrame:
-    """The cell table of every readable workbook. Files that aren't ZIP containers never reach Python."""
-    return cells_of(read_sheets(files.where("substring(payload, 1, 2) = CAST('PK' AS binary)"), sheets))
-
-
 def read_headed_sheet(files: DataFrame, sheet: str | int, rules: HeaderRules) -> DataFrame:
     """The body rows of one sheet per workbook, as ``row_no``, ``cells`` and the columns' positions ``at``.
 

@@ -136,7 +136,7 @@ def test_provider_files_become_an_audited_report(spark, run, tmp_path):
         ("follow-ar-balances", "ssn_balances_current", "file_path, importe", [("d 1/ar_balances/q4.csv", 5.0)]),
         ("follow-co-totals", "sfc_annual_current", "empresa, valor", [("Caribe", 6.0)]),
         ("unpack-ar-balances", "ar_balances", "encoding", [("latin-1",)]),
-        ("unpack-co-filings", "co_other_fields", "column_name", [("ramo_nuevo",)]),
+        ("unpack-co-fields", "co_fields", "column_name", [("soat",), ("ramo_nuevo",)]),
         ("unpack-group-maps", "insurer_groups", "grupo", [("Cordillera",)]),
         ("unpack-provider-sheets", "provider_rows", "count(*)", [(4,)]),
         ("unpack-workbooks --sheets Cotización", "sheet_cells", "cell_text", [("dic 2025",), ("900,5",)]),

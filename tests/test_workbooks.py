@@ -16,8 +16,12 @@ def files(spark, payloads):
     return frame(spark, "landed_files", landed(payloads))
 
 
+def read_cells(payloads, sheets=None):
+    return workbooks.cells_of(workbooks.read_sheets(payloads, sheets))
+
+
 def values(spark, payload: bytes):
-    return workbooks.read_cells(files(spark, {"d/f/a.xlsx": payload})).select(
+    return read_cells(files(spark, {"d/f/a.xlsx": payload})).select(
         "row_no", "col_no", "cell_text", "cell_num"
     )
 
@@ -31,7 +35,7 @@ def test_random_workbooks_come_back_cell_for_cell(spark):
         return {row: generator.choices(contents, k=generator.choice([1, 5, 60])) for row in row_numbers}
 
     books = {f"d/feed/{n}.bin": {"Índice & más": grid(), "Vacía": [], "Datos": grid()} for n in range(6)}
-    found = workbooks.read_cells(files(spark, {path: xlsx(sheets) for path, sheets in books.items()}))
+    found = read_cells(files(spark, {path: xlsx(sheets) for path, sheets in books.items()}))
     assert_rows(found, [cell for path, sheets in books.items() for cell in cells(path, sheets)])
 
 
@@ -62,7 +66,7 @@ def test_only_date_formats_make_dates_in_either_calendar(spark):
 
 def test_named_sheets_keep_their_place_in_the_workbook(spark):
     book = files(spark, {"d/f/a.xlsx": xlsx({"One": [["x"]], "Two": [["y"]]})})
-    assert_rows(workbooks.read_cells(book, ["Two"]).select("sheet", "sheet_idx", "cell_text"), [("Two", 1, "y")])
+    assert_rows(read_cells(book, ["Two"]).select("sheet", "sheet_idx", "cell_text"), [("Two", 1, "y")])
 
 
 def test_damaged_files_give_no_cells_and_are_listed(spark):
@@ -77,7 +81,7 @@ def test_damaged_files_give_no_cells_and_are_listed(spark):
         "d/f/far.xlsx": xlsx_of_xml({"s": '<row><c r="ZZZZZZ1"><v>1</v></c></row>'}),
     }
     found = files(spark, {"d/f/good.xlsx": good, **damaged})
-    assert_rows(workbooks.read_cells(found).select("file_path"), [("d/f/good.xlsx",)])
+    assert_rows(read_cells(found).select("file_path"), [("d/f/good.xlsx",)])
     rejects = workbooks.unreadable(workbooks.read_sheets(found))
     assert_rows(rejects.select("file_path", "reason"), [(path, "unreadable") for path in damaged])
 
