@@ -1,5 +1,7 @@
 """Every named query whose result SQL can state returns exactly what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from primaledger.plans import (
@@ -112,6 +114,19 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The selected queries' comparisons, run a few at a time because each alone leaves most cores idle."""
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, tables), STATEMENTS[query], tables)
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, tables, query):
-    assert_matches_sql(query(spark, tables), STATEMENTS[query], tables)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
