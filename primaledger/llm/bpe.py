@@ -108,15 +108,23 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._pairs = PairTable(ranks)
+        self._tokens = pa.array(list(ranks), pa.binary())
+        self._token_ids = np.array(list(ranks.values()), np.int32)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
 
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
+        """A piece that is a token is that token, even where no order of merges would lead to it."""
         data, offsets = ragged.bytes_of(pa.array(pieces, pa.string()))
         lengths = np.diff(offsets)
         # A piece never has more tokens than bytes, so its ids are written over its bytes and padded.
         ids = self._byte_ids[data]
         widths = 1 << np.ceil(np.log2(lengths)).astype(np.int64)
-        for width in np.unique(widths[widths <= WIDEST_ROW]).tolist():
+        as_token = pc.index_in(ragged.binary_array(data, offsets), value_set=self._tokens).fill_null(-1).to_numpy()
+        whole = np.flatnonzero(as_token >= 0)
+        ids[ragged.ranges(offsets[whole], lengths[whole])] = NOTHING
+        ids[offsets[whole]], widths[whole] = self._token_ids[as_token[whole]], 0
+
+        for width in np.unique(widths[(widths > 0) & (widths <= WIDEST_ROW)]).tolist():
             bucket = np.flatnonzero(widths == width)
             places = ragged.ranges(offsets[bucket], lengths[bucket])
             is_filled = np.arange(width + 1) < lengths[bucket, None]
