@@ -170,7 +170,7 @@ FORMATS = (
         "true",
         _after(r"(?:\+1)?"),
     ),
-    Format("phone", _number(r"\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}"), "true", _after(r"\+(?:[17]|[0-9]{1,2})")),
+    Format("phone", _number(r"\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}(?![/-]\d)"), "true", _after(r"\+(?:[17]|[0-9]{1,2})")),
     Format(
         "ip",
         _number(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),
