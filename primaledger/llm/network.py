@@ -1,9 +1,13 @@
 """A two-layer network for binary labels, whose probabilities are calibrated by temperature scaling."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+UNITS = 32
+STEPS = 1_500
+WEIGHT_DECAY = 2e-3
 # One row in this many is kept from training, to choose the temperature on.
 CALIBRATION_FOLD = 5
 _TEMPERATURES = np.geomspace(0.25, 8, 101)
@@ -45,18 +49,16 @@ def _gradients(network: Network, features: np.ndarray, labels: np.ndarray) -> li
     return [network.inputs(features).T @ hidden_errors, hidden_errors.sum(axis=0), errors @ hidden, errors.sum()]
 
 
-def _descend(
-    network: Network, features: np.ndarray, labels: np.ndarray, steps: int, decay: float, random: np.random.Generator
-) -> None:
+def _descend(network: Network, features: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> None:
     """Lower the cross-entropy in place, by Adam on mini-batches with a falling rate."""
     weights = [network.hidden_weights, network.hidden_bias, network.output_weights, network.output_bias]
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
-    for step in range(1, steps + 1):
+    for step in range(1, STEPS + 1):
         batch = random.integers(len(labels), size=128)
-        rate = 0.01 * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        rate = 0.01 * (1 - step / STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         gradients = _gradients(network, features[batch], labels[batch])
         for part, gradient, mean, square in zip(weights, gradients, means, squares):
-            gradient = gradient + decay * part
+            gradient = gradient + WEIGHT_DECAY * part
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             part -= rate * mean / (np.sqrt(square) + 1e-8)
@@ -72,10 +74,11 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
 
 
-def fit(
-    features: np.ndarray, labels: np.ndarray, units: int = 32, steps: int = 1_500, decay: float = 2e-3, seed: int = 0
-) -> Network:
-    """Train and calibrate on rows in random order. Unless both labels occur, every row gets the smoothed prior."""
+def fit(features: np.ndarray, labels: np.ndarray, variants: Sequence[np.ndarray] = (), seed: int = 0) -> Network:
+    """Train and calibrate on rows in random order. Unless both labels occur, every row gets the smoothed prior.
+
+    ``variants`` are other features for the same rows. They add to training, and not to calibration.
+    """
     width = features.shape[1]
     prior = np.log([(labels.sum() + 1) / ((1 - labels).sum() + 1)])
     if len(np.unique(labels)) < 2:
@@ -84,15 +87,15 @@ def fit(
     is_kept_back = np.zeros(len(labels), bool)
     for label in (0, 1):
         is_kept_back[np.flatnonzero(labels == label)[CALIBRATION_FOLD - 1 :: CALIBRATION_FOLD]] = True
-    training = features[~is_kept_back].astype(np.float64)
+    training = np.vstack([rows[~is_kept_back] for rows in (features, *variants)], dtype=np.float64)
     random = np.random.default_rng(seed)
     network = Network(
         training.mean(axis=0),
         training.std(axis=0) + 1e-3,
-        random.normal(0, width**-0.5, (width, units)),
-        np.zeros(units),
-        random.normal(0, units**-0.5, units),
+        random.normal(0, width**-0.5, (width, UNITS)),
+        np.zeros(UNITS),
+        random.normal(0, UNITS**-0.5, UNITS),
         prior,
     )
-    _descend(network, training, labels[~is_kept_back], steps, decay, random)
+    _descend(network, training, np.tile(labels[~is_kept_back], 1 + len(variants)), random)
     return network._replace(temperature=best_temperature(network.logits(features[is_kept_back]), labels[is_kept_back]))

@@ -29,17 +29,24 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int, seed
     return thinned.orderBy("draw", "doc_id").limit(max_labelled)
 
 
-def _training_rows(docs: DataFrame, sample: DataFrame, vectors: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+def _training_rows(docs: DataFrame, sample: DataFrame, vectors: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of the sampled texts, those of a short excerpt of each, and the labels.
+
+    Short documents are rare among the labelled ones, and the excerpts show the network how noisy their pools are.
+    """
+
     def features(texts: pa.Array) -> pa.Array:
         pooled = word_vectors.pooled(vectors.value, texts).astype(np.float32)
         return ragged.binary_array(pooled.ravel(), np.arange(len(texts) + 1) * word_vectors.POOLED_WIDTH)
 
-    sampled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    described = sampled.withColumn("features", tasks.map_texts(features, "binary", "text"))
+    length = "shiftleft(16, int(pmod(xxhash64(draw, 1), 5)))"
+    excerpt = F.expr(f"substr(text, int(1 + pmod(xxhash64(draw, 2), greatest(length(text) - {length}, 1))), {length})")
+    both = F.concat(*(tasks.map_texts(features, "binary", text) for text in ("text", excerpt)))
+    described = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("features", both)
     rows = described.groupBy("draw", "doc_id", "label").agg(F.min("features").alias("features")).toArrow()
     rows = rows.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
-    matrix = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32)
-    return matrix.reshape(-1, word_vectors.POOLED_WIDTH), rows["label"].to_numpy()
+    pairs = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, 2, word_vectors.POOLED_WIDTH)
+    return pairs[:, 0], pairs[:, 1], rows["label"].to_numpy()
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, seed: int = 0) -> QualityModel:
@@ -50,8 +57,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, seed: in
     """
     vectors = word_vectors.learn(docs, seed)
     sample = _labelled_sample(docs, labels, max_labelled, seed)
-    features, known = _training_rows(docs, sample, tasks.shared(docs.sparkSession, vectors))
-    return QualityModel(vectors, network.fit(features, known, seed=seed))
+    features, of_excerpts, known = _training_rows(docs, sample, tasks.shared(docs.sparkSession, vectors))
+    return QualityModel(vectors, network.fit(features, known, [of_excerpts], seed))
 
 
 def score(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
