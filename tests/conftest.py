@@ -21,10 +21,24 @@ def spark(tmp_path_factory):
     return session
 
 
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
     """A folder of input tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """A folder of input tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(_given_folder("odd")):
+        pytest.skip("TEST_DATA_DIR holds no folder named odd")
+    return _given_folder("odd")
 
 
 @pytest.fixture
@@ -38,9 +52,12 @@ def setting(spark):
     before = {}
 
     def change(name: str, value) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
