@@ -64,8 +64,8 @@ def _or_empty(fingerprint: Column | str) -> Column:
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of equal samples in two fingerprints, at the coarser stride and where either walk was running.
 
-    It is 1 for equal texts, and about the chance of two characters being equal for unrelated ones. A null
-    fingerprint is that of the empty text.
+    It is 1 for equal texts. For unrelated ones it is a little above the chance of two characters being equal, as
+    walks on equal characters stay together. A null fingerprint is that of the empty text.
     """
 
     def share_equal(lefts: pa.Array, rights: pa.Array) -> pa.Array:
