@@ -155,6 +155,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
+def join_tokens(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    """The bytes of each list of ids; null if the list or an id in it is null or has no token."""
+    flat = lists.flatten().fill_null(-1).to_numpy()
+    pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
+    first_pieces = ragged.offsets_of(ragged.lengths_of(lists))
+    return pc.binary_join(ragged.list_array(pieces, first_pieces, lists.is_null()), pa.scalar(b""))
+
+
 class BytePairCodec:
     """Column functions that encode and decode by a rank file. The file is read once and broadcast."""
 
@@ -167,21 +175,23 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length. A null or empty text has none, and no token is special."""
         encoder = self._encoder
-        # Otherwise Spark would encode a second time for a function, such as ``decode``, that reads the column.
-        return tasks.map_texts(lambda texts: encoder.value(texts), "array<int>", text, never_copied=True)
+        return tasks.map_texts(lambda texts: encoder.value(texts), "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; null if the list or an id in it is null or not in the vocabulary."""
         tokens = self._tokens
 
-        def join_tokens(lists: pa.Array) -> pa.Array:
-            flat = lists.flatten().fill_null(-1).to_numpy()
-            pieces = tokens.value.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens.value))))
-            first_pieces = ragged.offsets_of(ragged.lengths_of(lists))
-            return pc.binary_join(ragged.list_array(pieces, first_pieces, lists.is_null()), pa.scalar(b""))
-
         def decode_batch(lists: pa.Array) -> pa.Array:
-            runs = ragged.runs(ragged.lengths_of(lists), tasks.PORTION_BYTES // 4)
-            return pa.concat_arrays([join_tokens(lists[first:end]) for first, end in runs])
+            return join_tokens(tokens.value, lists)
 
         return F.arrow_udf(decode_batch, "binary")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and their ``decoded`` bytes, from one Python worker where the two steps would take two."""
+        encoder, tokens = self._encoder, self._tokens
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = encoder.value(texts)
+            return pa.StructArray.from_arrays([ids, join_tokens(tokens.value, ids)], ["ids", "decoded"])
+
+        return tasks.map_texts(encode_and_decode, "ids array<int>, decoded binary", text)

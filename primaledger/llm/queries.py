@@ -15,6 +15,7 @@ from primaledger.llm import (
     quality_rules,
     sharding,
     simhash,
+    tasks,
     token_files,
 )
 from primaledger.llm.bpe import BytePairCodec
@@ -32,7 +33,8 @@ KEY_SETTING = "spark.primaledger.pseudonyms.secret"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus."""
+    """The corpus, in a session that is set up for long texts."""
+    tasks.send_by_portion(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -66,12 +68,12 @@ def fit_quality_model(docs: DataFrame, folder: str) -> quality_classifier.Qualit
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``ids`` in the multilingual vocabulary, with their number and digests of them and of their bytes."""
     codec = BytePairCodec(docs.sparkSession, vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return docs.select("doc_id", codec.round_trip("text").alias("trip")).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
+        "bigint(size(trip.ids)) AS n_tokens",
+        "sha2(array_join(CAST(trip.ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
+        "trip.ids",
     )
 
 

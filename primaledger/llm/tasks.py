@@ -15,6 +15,16 @@ from primaledger.llm.ragged import runs
 PORTION_BYTES = 4 << 20
 
 
+def send_by_portion(spark: SparkSession) -> None:
+    """Have Spark hand Python one portion at a time, unless the session has chosen a batch size itself.
+
+    By default 64 MB of text, and all results for it, are held at once on both sides. No result depends on this.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, PORTION_BYTES)
+
+
 def portions(texts: pa.Array) -> Iterator[pa.Array]:
     """``texts`` in consecutive slices of about ``PORTION_BYTES``."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -26,19 +36,13 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def map_texts(
-    function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, never_copied: bool = False
-) -> Column:
-    """A column with one result per text, which ``function`` computes for a portion of whole texts at a time.
-
-    ``never_copied`` keeps the optimiser from writing the call into other expressions in place of its result.
-    """
+def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
+    """A column with one result per text, which ``function`` computes for a portion of whole texts at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(portion) for portion in portions(texts)])
 
-    udf = F.arrow_udf(apply, result_type)
-    return (udf.asNondeterministic() if never_copied else udf)(whole_text(text))
+    return F.arrow_udf(apply, result_type)(whole_text(text))
 
 
 class _WithCode:
