@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from primaledger.llm import mixing, pseudonyms, quality_classifier, queries, simhash
+from primaledger.llm import mixing, pseudonyms, quality_classifier, queries, simhash, tasks
 from primaledger.llm.expressions import WORD_COUNT, packed, unpacked
 from primaledger.operators.rows import computed_once
 from primaledger.session import build_session
@@ -20,12 +20,14 @@ from primaledger.storage import staged
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, which include those with a null or blank text."""
+    tasks.send_by_portion(spark)
     scored = quality_classifier.score(packed(docs, "text"), queries.fit_quality_model(docs, sf_dir))
     return unpacked(scored.where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest ``doc_id``, of each group of SimHashes within steps of three bits."""
+    tasks.send_by_portion(spark)
     return simhash.deduplicate(docs, shingle_words=3, radius=3)
 
 
@@ -50,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row's BPE ``ids``, their number, and digests of them and of what they decode to."""
+    tasks.send_by_portion(spark)
     return queries.encoded_and_decoded(docs)
 
 
