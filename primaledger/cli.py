@@ -14,6 +14,7 @@ from primaledger.feeds.landing import LandingFolder
 from primaledger.feeds.provider import FULL_INCOME_COUNTRIES
 from primaledger.jobs import annual_views, backfill, intake, ledger, monitoring, provider, questions, regulators, report
 from primaledger.jobs.loading import JobResult
+from primaledger.report.audit import LOSS_RATIOS
 from primaledger.session import build_session
 from primaledger.sinks.warehouse import SAVE_MODES, Warehouse
 from primaledger.sources.folders import TableFolder
@@ -41,10 +42,12 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "load-mx-results": regulators.load_mx_results,
     "load-pe-statements": regulators.load_pe_statements,
     "load-pe-premiums": regulators.load_pe_premiums,
+    "load-regulator-workbooks": regulators.load_workbooks,
     "backfill-cl": backfill.backfill_chile,
     "follow-ar-balances": feeds.follow_ar_balances,
     "follow-co-totals": feeds.follow_co_totals,
     "follow-mx-policies": feeds.follow_mx_policies,
+    "build-ledger": ledger.build_ledger,
     "publish-ledger": ledger.publish_ledger,
     "publish-ledger-detail": ledger.publish_detail,
     "publish-ledger-annual": ledger.publish_annual,
@@ -59,6 +62,8 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "refresh-views": annual_views.refresh_views,
     "publish-report": report.publish_report,
     "audit-report": report.audit_report,
+    "build-report": report.report_from_files,
+    "compare-report-rules": report.compare_rules,
     "monitor": monitoring.monitor,
     "ask": questions.ask,
 }
@@ -80,10 +85,13 @@ OPTIONS = {
     "countries": {"choices": FULL_INCOME_COUNTRIES.values(), "nargs": "+"},
     "vista": {"choices": annual_views.VIEW_TITLES},
     "vistas": {"choices": annual_views.VIEW_TITLES, "nargs": "+"},
+    "feeds": {"choices": regulators.WORKBOOK_LOADS, "nargs": "+"},
     "sheets": {"nargs": "+"},
     "max_files_per_batch": {"type": int},
     "replay": {"action": "store_true", "help": "start from the snapshots of an earlier run"},
     "figures_only": {"action": "store_true", "help": "leave out groups and news"},
+    "include_market_rows": {"action": "store_true", "help": "count a market's total rows like companies"},
+    "loss_ratio_basis": {"choices": LOSS_RATIOS, "help": "the premiums that the audit divides claims by"},
     "news_site": {"help": "the address that the bulletin's article links start with"},
     "check": {"choices": monitoring.CHECKS},
     "question": {"choices": questions.QUESTIONS},

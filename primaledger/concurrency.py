@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,3 +15,14 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def once_per_key(function: Callable[[str], Any]) -> Callable[[str], Any]:
+    """``function`` with its results kept. Threads that ask for the same key at once wait for one call."""
+    cached, locks = cache(function), {}
+
+    def call(key: str):
+        with locks.setdefault(key, Lock()):
+            return cached(key)
+
+    return call

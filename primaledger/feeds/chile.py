@@ -10,6 +10,7 @@ from primaledger.functions.text import captured, file_name, trimmed
 from primaledger.operators import grid
 from primaledger.operators.ranking import keep_first
 from primaledger.operators.rows import computed_once, named
+from primaledger.operators.vocabulary import with_accounts
 
 STATEMENTS = "cl_statements"
 # Company types and the codes that stand for them in file names.
@@ -18,7 +19,7 @@ FILE_NAME = r"^cmf_fecu_(sg|sv)_([0-9]{4})Q([1-4])\.xls\z"
 
 HEADER_ROW = 5
 FIRST_ACCOUNT_COLUMN = 4
-LAST_COUNTED_ROW = 39
+ROWS_PER_MASK = 62
 CODED_HEADER = r"(?sU)^([0-9]+(?:\.[0-9]+){3})\s+(.*)"
 
 
@@ -43,22 +44,24 @@ def _first_sheets(cells: DataFrame) -> DataFrame:
     return cells.where(f"feed = '{STATEMENTS}' AND sheet_idx = 0")
 
 
-def statement_layouts(cells: DataFrame) -> DataFrame:
+def statement_layouts(cells: DataFrame, account_map: DataFrame | None = None) -> DataFrame:
     """One row per workbook with a header row: its account ``columns`` and the row of its closing total.
 
-    A header like ``5.31.11.10 Prima directa`` gives code and description. Any other header is both.
+    A header like ``5.31.11.10 Prima directa`` gives code and description. Any other header is both. With an
+    ``account_map``, only the columns of mapped accounts are listed.
     """
     in_header = F.col("row_no") == HEADER_ROW
     header = trimmed("cell_text")
-    parts = named(
-        cuenta=F.regexp_replace(header, CODED_HEADER, "$1"), descripcion=F.regexp_replace(header, CODED_HEADER, "$2")
-    )
+    code = F.regexp_replace(header, CODED_HEADER, "$1")
+    parts = named(cuenta=code, descripcion=F.regexp_replace(header, CODED_HEADER, "$2"))
     is_account = in_header & (F.col("col_no") >= FIRST_ACCOUNT_COLUMN) & header.isNotNull()
     is_total = ~in_header & F.expr("contains(cell_text, 'Total') AND contains(cell_text, 'Seguros')")
+    labels = _first_sheets(cells).where(f"row_no = {HEADER_ROW} OR (row_no > {HEADER_ROW} AND col_no = 0)")
+    if account_map is not None:
+        labels = with_accounts(labels, account_map, "cl", F.when(is_account, code))
+        is_account &= F.isnotnull("cuenta_code")
     return (
-        _first_sheets(cells)
-        .where(f"row_no = {HEADER_ROW} OR (row_no > {HEADER_ROW} AND col_no = 0)")
-        .groupBy("file_path")
+        labels.groupBy("file_path")
         .agg(
             F.collect_list(F.when(is_account, F.struct("col_no", *parts))).alias("columns"),
             grid.last_row(is_total).alias("footer_row"),
@@ -106,31 +109,23 @@ def statement_rejects(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     return headless.selectExpr("file_path", "'no_header_row' AS reason", f"'row {HEADER_ROW} is empty' AS detail")
 
 
-def filed_companies(cells: DataFrame) -> DataFrame:
+def filed_companies(cells: DataFrame, enough: int) -> DataFrame:
     """How many companies each regularly named workbook lists at its top, to tell a quarter still being filed.
 
-    ``n_companies`` counts the rows after the header, up to ``LAST_COUNTED_ROW``, until one has no tax ID or is a
-    total. Each row is a bit of a mask, so this is a plain aggregate: the count is the mask's run of low ones.
+    ``n_companies`` counts the rows after the header until one has no tax ID or is a total, or there are ``enough``.
+    Each row is a bit of a mask, so this is a plain aggregate: the count is the place of the first bit that is unset.
     """
-    counted = f"sheet_idx = 0 AND row_no BETWEEN {HEADER_ROW + 1} AND {LAST_COUNTED_ROW}"
-
-    def rows_where(condition: str) -> str:
-        return f"bit_or(IF({counted} AND {condition}, shiftleft(1L, row_no - {HEADER_ROW + 1}), 0L))"
-
-    with_tax_id = rows_where("col_no = 1")
-    totals = rows_where("col_no = 0 AND contains(cell_text, 'Total')")
-    masks = (
-        cells.where(F.col("feed") == STATEMENTS)
-        .groupBy("file_path")
-        .agg(F.expr(f"{with_tax_id} & ~{totals}").alias("companies"))
-    )
-    run_of_ones = F.expr("bit_count(companies & ~(companies + 1))")
-    counts = computed_once(masks, company_type=company_type(), period_end=named_quarter(), n_companies=run_of_ones)
-    return counts.drop("companies")
 
+    def first_gap(skipped: int) -> str:
+        first = HEADER_ROW + 1 + skipped
+        counted = f"sheet_idx = 0 AND row_no BETWEEN {first} AND {first + ROWS_PER_MASK - 1}"
+        with_tax_id, totals = (
+            f"bit_or(IF({counted} AND {condition}, shiftleft(1L, row_no - {first}), 0L))"
+            for condition in ("col_no = 1", "col_no = 0 AND contains(cell_text, 'Total')")
+        )
+        companies = f"({with_tax_id} & ~{totals})"
+        return f"{skipped} + nullif(bit_count({companies} & ~({companies} + 1)), {ROWS_PER_MASK})"
 
-def has_companies(at_least: int) -> Column:
-    """Whether a row of ``filed_companies`` counts ``at_least`` so many."""
-    if at_least > LAST_COUNTED_ROW - HEADER_ROW:
-        raise ValueError(f"Only the first {LAST_COUNTED_ROW - HEADER_ROW} companies of a workbook are counted")
-    return F.col("n_companies") >= at_least
+    count = f"least({enough}, {', '.join(map(first_gap, range(0, max(enough, 1), ROWS_PER_MASK)))}) AS n_companies"
+    counts = cells.where(F.col("feed") == STATEMENTS).groupBy("file_path").agg(F.expr(count))
+    return computed_once(counts, company_type=company_type(), period_end=named_quarter(), n_companies="n_companies")

@@ -1,10 +1,14 @@
 """Colombia: a monthly form with one record per company and account, and one column per line of business."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.domain.lines import COLOMBIAN_LINES
+from primaledger.errors import InputError
 from primaledger.functions.dates import month_start
+from primaledger.functions.formulas import literal, quoted
 from primaledger.functions.lookups import lookup
 from primaledger.functions.numbers import to_number, to_whole
 from primaledger.functions.text import non_empty, slug, trimmed
@@ -15,7 +19,10 @@ from primaledger.sources.schemas import CO_AMOUNTS, CO_IDENTIFIERS
 
 FILINGS = "co_filings"
 RECORD = ("file_path", "line_no")
+LEADING = (*RECORD, "periodo", *CO_IDENTIFIERS)
 NAME_COLUMNS = ("nombre_entidad", "nombre_unidad_de_captura", "nombre_subcuenta")
+# More than this is no longer one form, and no table could be that wide.
+MAX_NEW_COLUMNS = 2_000
 
 
 def _column_name(header: Column) -> Column:
@@ -39,12 +46,24 @@ def filing_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def filing_records(files: DataFrame) -> DataFrame:
-    """Landed exports as rows of ``co_filings``, with all of the form's amounts; null where a file lacks one."""
-    columns = (*CO_IDENTIFIERS, *CO_AMOUNTS)
-    rules = HeaderRules({name: exactly(name) for name in columns}, _column_name, optional=CO_AMOUNTS)
+def new_columns(files: DataFrame) -> list[str]:
+    """The names of the columns beyond the known form that any acceptable export has."""
+    names = delimited.headers(files.where(F.col("feed") == FILINGS), HEADERS).select(F.explode("header").alias("name"))
+    unknown = names.where(~F.col("name").isin("", *LEADING, *CO_AMOUNTS)).distinct()
+    found = [row.name for row in unknown.orderBy("name").take(MAX_NEW_COLUMNS + 1)]
+    if len(found) > MAX_NEW_COLUMNS:
+        raise InputError(f"The exports have over {MAX_NEW_COLUMNS} new columns; unpack-co-fields lists them all")
+    return found
+
+
+def filing_records(files: DataFrame, more_columns: Sequence[str] = ()) -> DataFrame:
+    """Landed exports as rows of ``co_filings``: the form's amounts and ``more_columns``, null if a file lacks one."""
+    keys = {name: name for name in (*CO_IDENTIFIERS, *CO_AMOUNTS)}
+    keys |= {name: f"more_{number}" for number, name in enumerate(more_columns)}
+    optional = tuple(key for key in keys.values() if key not in CO_IDENTIFIERS)
+    rules = HeaderRules({key: exactly(name) for name, key in keys.items()}, _column_name, optional)
     records = delimited.read_records(files.where(F.col("feed") == FILINGS), rules)
-    fields = (non_empty(field(name, "fields")).alias(name) for name in columns)
+    fields = (non_empty(field(key, "fields")).alias(name) for name, key in keys.items())
     return records.select(*RECORD, *fields).withColumnRenamed("ano", "a_o")
 
 
@@ -57,8 +76,19 @@ def _with_typed_identifiers(records: DataFrame) -> DataFrame:
 def filings(records: DataFrame) -> DataFrame:
     """The form as filed: ``periodo``, the first of the month, then the identifiers, then all else as numbers."""
     typed = _with_typed_identifiers(records)
-    leading = (*RECORD, "periodo", *CO_IDENTIFIERS)
-    return typed.select(*leading, *(to_number(name).alias(name) for name in typed.columns if name not in leading))
+    return typed.select(*LEADING, *(to_number(quoted(name)).alias(name) for name in amount_columns(typed)))
+
+
+def amount_columns(form: DataFrame) -> list[str]:
+    """The columns of the form that hold amounts."""
+    return [name for name in form.columns if name not in LEADING]
+
+
+def with_listed_amounts(form: DataFrame) -> DataFrame:
+    """The typed form in a shape that new lines don't change: each record's filled ``amounts``, by column name."""
+    names = sorted(amount_columns(form))
+    entries = (f"named_struct('column_name', {literal(name)}, 'valor', {quoted(name)})" for name in names)
+    return form.selectExpr(*LEADING, f"filter(array({', '.join(entries)}), a -> a.valor IS NOT NULL) AS amounts")
 
 
 def lines(records: DataFrame) -> DataFrame:

@@ -25,6 +25,13 @@ def _wide_sheets(cells: DataFrame) -> DataFrame:
     return cells.where(f"feed = '{FULL_INCOME}' AND sheet = '{WIDE_SHEET}'")
 
 
+def with_labels_as_text(cells: DataFrame) -> DataFrame:
+    """``cells`` with the wide sheets' numeric labels written out, so that the codes 4100.0 and '4100' are equal."""
+    is_label = F.expr(f"sheet = '{WIDE_SHEET}' AND (row_no < {FIRST_ACCOUNT_ROW} OR col_no < {FIRST_VALUE_COLUMN})")
+    text = F.when(is_label, grid.written_form(grid.this_cell())).otherwise(F.col("cell_text"))
+    return cells.withColumns({"cell_text": text, "cell_num": F.when(~is_label, F.col("cell_num"))})
+
+
 def wide_layouts(cells: DataFrame) -> DataFrame:
     """One row per wide sheet with its ``columns``: those headed by a company and, under it, a period."""
     headers = (

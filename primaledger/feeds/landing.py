@@ -1,11 +1,13 @@
 """A folder of files as they were landed, as the source of a job."""
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from primaledger.concurrency import once_per_key
 from primaledger.errors import InputError
 from primaledger.feeds import argentina, chile, colombia, full_income, mexico, peru, provider
 from primaledger.functions.numbers import to_whole
@@ -13,7 +15,7 @@ from primaledger.operators.headers import HeaderRules
 from primaledger.operators.rows import loadable, rejects_of, stack
 from primaledger.sources import delimited, groups, payloads, workbooks
 from primaledger.sources.folders import TableFolder
-from primaledger.sources.schemas import TABLES
+from primaledger.sources.schemas import FILE_TABLES, TABLES
 from primaledger.storage import exists, matching, staged
 
 
@@ -37,44 +39,54 @@ CSV_FEEDS = {
 }
 # The provider's body sheet becomes ``provider_rows``, so only its other sheets are needed as cells.
 PROVIDER_GRID_SHEETS = (provider.RATE_SHEET, mexico.BALANCE_SHEET, full_income.WIDE_SHEET)
+EXPORT_ROWS_PER_FILE = 100_000
 
 
 class LandingFolder(TableFolder):
     """XLSX, CSV and JSON files at ``path/<delivery>/<feed>/``, presented as the input tables.
 
-    Millions of small files are better kept as the rows of a ``landed_files`` table, which is used if there is one.
-    Tables that no feed supplies are read as from any folder of tables; ``account_map``, which people edit, may also be
+    Millions of small files are better kept as the rows of ``file_tables``, which are used if there are any. Tables
+    that no feed supplies are read as from any folder of tables; ``account_map``, which people edit, may also be
     ``account_map.csv``. Each sheet is unpacked once and kept on shared storage, as its reader makes several passes.
+    A provider file goes only to the reader that its name calls for, so leftover copies count nowhere.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_tables: Sequence[str] = FILE_TABLES):
         super().__init__(spark, path)
-        self._files_are_rows = exists(spark, self.location("landed_files"))
-        self._sheets = cache(self._unpack_sheets)
-        self._bodies = cache(self._unpack_bodies)
+        self._file_tables = [name for name in file_tables if self.has(name)]
+        self._sheets = once_per_key(self._unpack_sheets)
+        self._bodies = once_per_key(self._unpack_bodies)
+        self._exports = once_per_key(self._stage_export)
 
     def table(self, name: str) -> DataFrame:
         if name in CSV_FEEDS:
             return CSV_FEEDS[name].read(self.files(name))
         match name:
-            case "landed_files" if not self._files_are_rows:
+            case "landed_files" if self._file_tables:
+                return stack(*map(super().table, self._file_tables))
+            case "landed_files":
                 return self.files(*WORKBOOK_FEEDS, *CSV_FEEDS, groups.FEED)
             case "sheet_cells":
                 return self.cells(*WORKBOOK_FEEDS)
             case "provider_rows":
                 return self.provider_rows(*provider.FEEDS)
             case "ec_ranking":
-                return self._plain_csv(f"*/{name}", inferSchema=True)
+                return delimited.with_types(self._exports(name), StructType.fromDDL(TABLES[name]))
             case "ec_directory":
-                return self._plain_csv(f"*/{name}").withColumn("expediente", to_whole("expediente"))
+                return self._exports(name).withColumn("expediente", to_whole("expediente"))
             case "account_map" if exists(self.spark, f"{self.path}/{name}.csv"):
-                return self._plain_csv(f"{name}.csv", schema=TABLES[name], enforceSchema=False)
-            case "insurer_groups":
+                return self._plain_csv(f"{name}.csv", schema=TABLES[name])
+            case "insurer_groups" if not self.has(name):
                 return groups.newest(groups.read_group_maps(self.files(groups.FEED)))
         return super().table(name)
 
+    def as_filed(self, name: str) -> DataFrame:
+        if name == colombia.FILINGS:
+            return colombia.filing_records(self.files(name), colombia.new_columns(self.files(name)))
+        return self.table(name)
+
     def files(self, *feeds: str) -> DataFrame:
-        if self._files_are_rows:
+        if self._file_tables:
             return super().files(*feeds)
         folders = matching(self.spark, self.path, f"*/{{{','.join(feeds)}}}")
         if not folders:
@@ -82,7 +94,8 @@ class LandingFolder(TableFolder):
         return payloads.read_landed(self.spark.read, folders)
 
     def cells(self, *feeds: str) -> DataFrame:
-        return workbooks.cells_of(stack(*map(self._sheets, feeds)))
+        cells = workbooks.cells_of(stack(*map(self._sheets, feeds)))
+        return full_income.with_labels_as_text(cells) if provider.FULL_INCOME in feeds else cells
 
     def provider_rows(self, *feeds: str) -> DataFrame:
         return loadable(stack(*map(self._bodies, feeds)))
@@ -91,7 +104,11 @@ class LandingFolder(TableFolder):
         if feed in CSV_FEEDS:
             return [delimited.rejected(self.files(feed), CSV_FEEDS[feed].headers)]
         damaged = workbooks.unreadable(self._sheets(feed))
-        return [stack(damaged, rejects_of(self._bodies(feed))).distinct() if feed in provider.FEEDS else damaged]
+        blank = workbooks.without_cells(self._sheets(feed)).where(~provider.route().isin(*provider.BODY_ROUTES))
+        if feed not in provider.FEEDS:
+            return [damaged, blank.drop("feed")]
+        ignored = self.files(feed).where(provider.route() == "ignored").selectExpr("file_path", "'ignored' AS reason")
+        return [stack(damaged, rejects_of(self._bodies(feed)), ignored).distinct(), blank.drop("feed")]
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         if name in CSV_FEEDS:
@@ -99,19 +116,27 @@ class LandingFolder(TableFolder):
         return super().stream(name, max_files_per_batch)
 
     def stream_files(self, feed: str, max_files_per_batch: int | None = None) -> DataFrame:
-        if self._files_are_rows:
-            return super().stream_files(feed, max_files_per_batch)
+        if self._file_tables:
+            return self._stream_tables(self._file_tables, max_files_per_batch).where(F.col("feed") == feed)
         return payloads.read_landed(self._stream_reader(max_files_per_batch), f"{self.path}/*/{feed}")
 
     def _unpack_sheets(self, feed: str) -> DataFrame:
-        return staged(workbooks.read_sheets(self.files(feed), PROVIDER_GRID_SHEETS if feed in provider.FEEDS else None))
+        if feed not in provider.FEEDS:
+            return staged(workbooks.read_sheets(self.files(feed)))
+        routed = self.files(feed).where(provider.route() != "ignored")
+        return staged(workbooks.read_sheets(routed, PROVIDER_GRID_SHEETS))
 
     def _unpack_bodies(self, feed: str) -> DataFrame:
-        return staged(provider.body_intake(self.files(feed), numbers_as_text=True))
+        routed = self.files(feed).where(provider.route().isin(*provider.BODY_ROUTES))
+        return staged(provider.body_intake(routed, numbers_as_text=True))
+
+    def _stage_export(self, feed: str) -> DataFrame:
+        """Quoted line breaks tie a file to one task, so Ecuador's large exports are only copied there, as text."""
+        return staged(self._plain_csv(f"*/{feed}"), rows_per_file=EXPORT_ROWS_PER_FILE)
 
     def _plain_csv(self, pattern: str, **options) -> DataFrame:
-        """UTF-8 files that share one header, like Ecuador's large exports, suit Spark's own reader."""
+        """UTF-8 files that share one header suit Spark's own reader."""
         paths = matching(self.spark, self.path, pattern)
         if not paths:
             raise InputError(f"Nothing has landed at {self.path}/{pattern}")
-        return self.spark.read.csv(paths, header=True, escape='"', multiLine=True, **options)
+        return self.spark.read.csv(paths, header=True, escape='"', multiLine=True, enforceSchema=False, **options)

@@ -27,6 +27,7 @@ FULL_INCOME = "full_income"
 FEEDS = (INCOME, BALANCE, FULL_INCOME)
 
 BODY_SHEET = "Columnas"
+BODY_ROUTES = ("long", "income", "balance")
 RATE_SHEET = "Cotización"
 
 # Pieces of the headers that survive the provider's changing spellings and damaged accents.
@@ -52,6 +53,9 @@ DECEMBER = r"(?iU)^dic\s+([0-9]{4})"
 # Chilean and Colombian balance files borrow the rate of these income files of the same year, in this order.
 RATE_LENDERS = {"Chile": "CL", "Colombia": "CO", "Colombia SUPER": "CO"}
 
+# Reasons under which files are listed beside the rejects although they are loaded.
+RATE_WARNINGS = ("defaulted_rate", "zero_rate")
+
 LEDGER_COLUMNS = (
     "file_path",
     "row_no",

@@ -21,6 +21,11 @@ def literal(value: str | bytes | bool | int | float | list | dict) -> str:
     return str(value)
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that stands for that column, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def finite(number: str) -> str:
     """``number``, or null if it is NaN or infinite."""
     return f"IF(abs({number}) < double('inf'), {number}, NULL)"

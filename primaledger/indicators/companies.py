@@ -34,21 +34,27 @@ COMBINED_RATIO = (
 )
 
 
+def _amount(rows: str, code: str) -> str:
+    return f"IF(cuenta_code = '{code}' AND {rows}, valor_usd, NULL)"
+
+
+def statement_columns(is_income: str, is_balance: str) -> dict[str, str]:
+    """The aggregates that pivot a company's income and balance rows, which the two conditions tell apart."""
+    return {
+        "n_income_rows": f"count_if({is_income})",
+        **{f"pl_{code}": f"sum({_amount(is_income, code)})" for code in INCOME_ACCOUNTS},
+        **{f"bs_{code}": f"avg({_amount(is_balance, code)})" for code in (*POSITION_ACCOUNTS, *RESULT_ACCOUNTS)},
+    }
+
+
 def statements(ledger: DataFrame, years: range, include_market_rows: bool = False) -> DataFrame:
     """One wide row per named company and year, with ``pl_<account>`` and ``bs_<account>`` columns.
 
     Income statement and balance sheet are pivoted together, which takes one scan and one shuffle and no join.
     Market totals are left out unless asked for, because beside the companies they double the market.
     """
-
-    def amount(vista: str, code: str) -> str:
-        return f"IF(cuenta_code = '{code}' AND vista = '{vista}', valor_usd, NULL)"
-
-    columns = {"n_income_rows": "count_if(vista = 'full_income')"}
-    columns |= {f"pl_{code}": f"sum({amount('full_income', code)})" for code in INCOME_ACCOUNTS}
-    columns |= {f"bs_{code}": f"avg({amount('balance', code)})" for code in (*POSITION_ACCOUNTS, *RESULT_ACCOUNTS)}
     rows = ledger.where(in_years(years)).where(f"({INCOME_ROW} OR {BALANCE_ROW}) AND empresa IS NOT NULL")
-    pivoted = rows.groupBy(*COMPANY_YEAR).agg(*named(**columns))
+    pivoted = rows.groupBy(*COMPANY_YEAR).agg(*named(**statement_columns("vista = 'full_income'", "vista = 'balance'")))
     return pivoted if include_market_rows else without_market_rows(pivoted)
 
 

@@ -55,13 +55,17 @@ def in_years(years: range) -> Column:
     return F.expr(f"anio BETWEEN {years[0]} AND {years[-1]}")
 
 
+def is_market_row() -> Column:
+    """Whether ``empresa`` is a market's total under a company-like name."""
+    return F.col("empresa").rlike(rf"(?iU)^\s*(?:{'|'.join(MARKET_TOTAL_NAMES)})\s*\z")
+
+
 def without_market_rows(frame: DataFrame) -> DataFrame:
-    """Drop the rows whose ``empresa`` is a market's total under a company-like name. A null name is none.
+    """Drop the rows that are a market's total. A null name is none.
 
     The test stays where it is put, so after an aggregate it runs once per company and not once per ledger row.
     """
-    is_market = F.col("empresa").rlike(rf"(?iU)^\s*(?:{'|'.join(MARKET_TOTAL_NAMES)})\s*\z")
-    return computed_once(frame, _is_market=is_market).where("_is_market IS NOT TRUE").drop("_is_market")
+    return computed_once(frame, _is_market=is_market_row()).where("_is_market IS NOT TRUE").drop("_is_market")
 
 
 def income(ledger: DataFrame, years: range) -> DataFrame:

@@ -26,8 +26,9 @@ def company_mix(by_line: DataFrame, year: int) -> DataFrame:
     return lines.select("pais", "empresa", *LINE, *_figures("pais, empresa", "gwp_mix")).drop("total_gwp_usd_mm")
 
 
-def _market_lines(by_line: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    lines = without_market_rows(by_line.where(f"anio BETWEEN {first_year} AND {last_year}"))
+def _market_lines(by_line: DataFrame, first_year: int, last_year: int, include_market_rows: bool = False) -> DataFrame:
+    lines = by_line.where(f"anio BETWEEN {first_year} AND {last_year}")
+    lines = lines if include_market_rows else without_market_rows(lines)
     sums = {name: f"coalesce(sum({name}), 0D)" for name in LINE_AMOUNTS}
     return lines.groupBy("pais", "anio", *LINE).agg(*named(**sums))
 
@@ -37,14 +38,14 @@ def market_mix(by_line: DataFrame, year: int) -> DataFrame:
     return _market_lines(by_line, year, year).select("pais", *LINE, *_figures("pais", "market_mix"))
 
 
-def market_mix_with_growth(by_line: DataFrame, year: int) -> DataFrame:
+def market_mix_with_growth(by_line: DataFrame, year: int, include_market_rows: bool = False) -> DataFrame:
     """``market_mix`` with each line's growth in ``gwp_yoy``, and what that added to its market's growth in ``vpp``.
 
     Growth is measured from the published, rounded premiums. A new line has neither figure.
     """
     year_before = f"sum(IF(anio = {year - 1}, gwp_usd, NULL))"
     both_years = extended(
-        _market_lines(by_line, year - 1, year).repartition("pais"),
+        _market_lines(by_line, year - 1, year, include_market_rows).repartition("pais"),
         prior=f"{year_before} OVER (PARTITION BY pais, lob_l1_en)",
         prior_total=f"{year_before} OVER (PARTITION BY pais)",
     )

@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame
 from primaledger.concurrency import side_by_side
 from primaledger.domain.countries import NAMES
 from primaledger.jobs import provider
-from primaledger.jobs.loading import JobResult
+from primaledger.jobs.loading import JobResult, all_rejects
 from primaledger.ledger import annual
-from primaledger.operators.rows import named, profile, stack
+from primaledger.operators.rows import named, profile
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 
-LOADS = {"income": provider.load_income, "balance": provider.load_balances, "full_income": provider.load_full_income}
+LOADS = {
+    "income": provider.load_income,
+    "balance": provider.load_balances,
+    "full_income": partial(provider.load_full_income, countries=None),
+}
 LOADED_TABLES = {
     "income": provider.INCOME_TABLE,
     "balance": provider.BALANCE_TABLE,
@@ -57,7 +61,7 @@ def publish_annual(source: TableFolder, target: Warehouse, vista: str, rows: Dat
             yearly = annual.balance(rows)
         case _:
             yearly = annual.full_income(rows, source.table("account_map"), source.table("mx_income"))
-    stored = target.write(yearly.sortWithinPartitions("pais", "anio"), f"{vista}_annual", partition_by=["pais"])
+    stored = target.write(yearly, f"{vista}_annual", partition_by=["pais", "anio"])
     _publish_views(target, vista, f"{vista}_annual", yearly.columns)
     shown = stored.table.where("cuenta_code = 'total_assets'") if vista == "balance" else stored.table
     summary = profile(
@@ -125,7 +129,7 @@ def build_annual_ledger(source: TableFolder, target: Warehouse, vistas: Collecti
         annual.as_one_ledger(**{vista: result.table for vista, result in results.items()}),
         annual.as_one_ledger(**{vista: result.summary for vista, result in results.items()}),
         sum(result.rows_written for result in results.values()),
-        stack(*(result.rejects for result in results.values())),
+        all_rejects(results),
     )
 
 

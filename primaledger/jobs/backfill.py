@@ -20,6 +20,8 @@ from primaledger.sources.folders import TableFolder
 CELLS = "cl_backfill_cells"
 # One row per stored file, and one without a file for each run that finished.
 LOG = "cl_backfill_log"
+# A look at the first forty rows of a sheet, which hold this many companies, tells a full quarter from a thin one.
+COUNTED_COMPANIES = 34
 
 
 def _run_entry(store: Warehouse, run: int) -> DataFrame:
@@ -45,10 +47,10 @@ def backfill_chile(
     log = target.read(LOG) if target.holds(LOG) else _run_entry(target, 0)
     run = log.agg(F.max("stored_in_run")).first()[0] + 1
     candidates = target.keep(
-        chile.filed_companies(cells)
+        chile.filed_companies(cells, max(min_companies, COUNTED_COMPANIES))
         .where(F.col("company_type").isin(codes) & in_range)
         .join(log, "file_path", "left")
-        .withColumn("stored_in_run", F.coalesce("stored_in_run", F.when(chile.has_companies(min_companies), run)))
+        .withColumn("stored_in_run", F.coalesce("stored_in_run", F.when(F.col("n_companies") >= min_companies, run)))
         .drop("company_type")
     )
     new_files = candidates.where(F.col("stored_in_run") == run).select(*log.columns)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.feeds import argentina, colombia, mexico, provider
-from primaledger.feeds.landing import CSV_FEEDS
-from primaledger.jobs.loading import JobResult, load
+from primaledger.feeds.landing import CSV_FEEDS, LandingFolder
+from primaledger.jobs import annual_views, regulators
+from primaledger.jobs.loading import JobResult, all_rejects, load, run_all
 from primaledger.operators.rows import loadable, profile, rejects_of, stack
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources import delimited, groups, payloads, workbooks
@@ -19,14 +20,22 @@ from primaledger.sources.folders import TableFolder
 _count_files = partial(profile, distinct={"n_files": "file_path"})
 
 
-def rejects(files: DataFrame) -> DataFrame:
-    """One row per file that fails its feed's first check: its signature, its container or its headers."""
-    return stack(
-        payloads.rejected(payloads.validate(files)),
-        rejects_of(mexico.policy_intake(files)),
-        rejects_of(provider.body_intake(files)),
-        *(delimited.rejected(files.where(F.col("feed") == feed), csv.headers) for feed, csv in CSV_FEEDS.items()),
+def rejects(source: LandingFolder) -> DataFrame:
+    """Every landed file or sheet that its feed's load would pass over, according to a dry run of every load."""
+    loads = {
+        argentina.STATEMENTS: regulators.load_ar_statements,
+        mexico.POLICIES: regulators.load_mx_policies,
+        **{feed: job for feed, (job, _) in regulators.WORKBOOK_LOADS.items()},
+        **annual_views.LOADS,
+    }
+    target = Warehouse.preview(source.spark)
+    results = run_all(source.spark, {name: partial(job, source, target) for name, job in loads.items()})
+    findings = stack(
+        all_rejects(results),
+        *(frame for feed in CSV_FEEDS for frame in source.unread(feed)),
+        groups.rejected(source.files(groups.FEED)),
     )
+    return findings.where(~F.col("reason").isin(*provider.RATE_WARNINGS)).distinct()
 
 
 def validate_payloads(source: TableFolder, target: Warehouse) -> JobResult:

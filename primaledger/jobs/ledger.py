@@ -1,12 +1,18 @@
 """Building and publishing the ledger of regulator filings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from primaledger.concurrency import side_by_side
 from primaledger.domain.countries import FILED_SCALE
 from primaledger.feeds import argentina, chile, colombia, peru
-from primaledger.jobs.loading import JobResult
+from primaledger.functions.text import trimmed
+from primaledger.jobs.loading import JobResult, all_rejects, run_all
+from primaledger.jobs.regulators import load_ar_balances, load_cl_statements, load_co_lines, load_pe_premiums
 from primaledger.ledger import regulators
 from primaledger.operators.rows import profile, stack
+from primaledger.operators.vocabulary import only_mapped
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 
@@ -35,52 +41,79 @@ ANNUAL_COLUMN_COMMENTS = {
     "periodo_fin": "Latest reporting date in the sum.",
 }
 
+CONFORMERS = {
+    "AR": regulators.from_argentina,
+    "CL": regulators.from_chile,
+    "CO": regulators.from_colombia,
+    "PE": regulators.from_peru,
+}
+LOADS = {"AR": load_ar_balances, "CL": load_cl_statements, "CO": load_co_lines, "PE": load_pe_premiums}
+
 
 def country_ledger(source: TableFolder, country: str, loaded: Warehouse | None = None) -> DataFrame:
     """One country's ledger rows: from its table in ``loaded``, or else straight from the filings."""
     if country == "MX":
         return regulators.from_mexico(source.table("mx_income"))
-    conform = {
-        "AR": regulators.from_argentina,
-        "CL": regulators.from_chile,
-        "CO": regulators.from_colombia,
-        "PE": regulators.from_peru,
-    }
-    rows = loaded.read(regulators.SOURCE_TABLES[country]) if loaded else _filed_rows(source, country)
-    return conform[country](rows, source.table("account_map"))
+    accounts = source.table("account_map")
+    rows = loaded.read(regulators.SOURCE_TABLES[country]) if loaded else _filed_rows(source, country, accounts)
+    return CONFORMERS[country](rows, accounts)
+
 
+def _filed_rows(source: TableFolder, country: str, accounts: DataFrame) -> DataFrame:
+    """What a country's load would store, less the unmapped accounts that the ledger has no use for.
 
-def _filed_rows(source: TableFolder, country: str) -> DataFrame:
+    The account is part of every key that repeats are found by, so those rows can go before any melt or shuffle.
+    """
     if country == "AR":
-        return argentina.balances(source.table(argentina.BALANCES))
+        return argentina.balances(only_mapped(source.table(argentina.BALANCES), accounts, "ar", trimmed("cuenta_id")))
     if country == "CO":
-        return colombia.lines(source.table(colombia.FILINGS))
+        return colombia.lines(only_mapped(source.table(colombia.FILINGS), accounts, "co", trimmed("nombre_subcuenta")))
     if country == "CL":
         cells = source.cells(chile.STATEMENTS)
-        return chile.statements(cells, chile.statement_layouts(cells))
+        return chile.statements(cells, chile.statement_layouts(cells, accounts))
     cells = source.cells(peru.PREMIUMS)
     return peru.premiums(cells, peru.premium_layouts(cells))
 
 
 def whole_ledger(source: TableFolder, loaded: Warehouse | None = None) -> DataFrame:
     """All countries' ledger rows. Ecuador's registry has no insurance accounts, so it adds none."""
-    return stack(*(country_ledger(source, country, loaded) for country in regulators.SOURCE_TABLES))
+    countries = (partial(country_ledger, source, country, loaded) for country in regulators.SOURCE_TABLES)
+    return stack(*side_by_side(source.spark, *countries))
 
 
 def _publish(target: Warehouse, rows: DataFrame, table: str, view: str, comment: str):
-    stored = target.write(rows.sortWithinPartitions("pais", "anio"), table, partition_by=["pais"])
+    stored = target.write(rows, table, partition_by=["pais", "anio"])
     target.publish_view(view, f"SELECT {', '.join(rows.columns)} FROM {target.name(table)}", f"{comment} {UNITS}")
     return stored
 
 
-def publish_ledger(source: TableFolder, target: Warehouse, loaded: Warehouse | None = None) -> JobResult:
-    """Build the regulator ledger from the filings or from their loaded tables, store it and publish its view."""
-    rows = whole_ledger(source, loaded)
+def _publish_ledger(target: Warehouse, rows: DataFrame) -> JobResult:
     comment = "One filed amount per company, period, line and account."
     stored = _publish(target, rows, LEDGER_TABLE, "vw_ledger", comment)
     return JobResult(stored.table, regulators.coverage(stored.table, by=("pais",)), stored.rows_written)
 
 
+def publish_ledger(source: TableFolder, target: Warehouse, loaded: Warehouse | None = None) -> JobResult:
+    """Build the regulator ledger from the filings or from their loaded tables, store it and publish its view."""
+    return _publish_ledger(target, whole_ledger(source, loaded))
+
+
+def build_ledger(source: TableFolder, target: Warehouse) -> JobResult:
+    """Run the regulator branch end to end: replace four countries' tables, and publish the ledger of them and Mexico.
+
+    A country without usable files keeps the table that it has, and is in the ledger with those rows.
+    """
+    results = run_all(source.spark, {country: partial(job, source, target) for country, job in LOADS.items()})
+
+    def conformed(country: str) -> DataFrame:
+        table = regulators.SOURCE_TABLES[country]
+        rows = target.read(table) if target.holds(table) and not target.dry_run else results[country].table
+        return CONFORMERS[country](rows, source.table("account_map"))
+
+    published = _publish_ledger(target, stack(*map(conformed, results), country_ledger(source, "MX")))
+    return published._replace(rejects=all_rejects(results))
+
+
 def publish_detail(target: Warehouse) -> JobResult:
     """Publish the analysts' view of the stored ledger: reportable rows, with millions and a period label."""
     rows = regulators.detail(target.read(LEDGER_TABLE))

@@ -1,15 +1,19 @@
 """The steps that all loads share."""
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
 from primaledger.operators.rows import profile, stack
 from primaledger.sinks.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class JobResult(NamedTuple):
     """What a job leaves behind. The frames are lazy, so a summary that nobody looks at costs nothing."""
@@ -20,6 +24,32 @@ class JobResult(NamedTuple):
     rejects: DataFrame | None = None
 
 
+class NothingToLoad(InputError):
+    """A load has refused its input. ``result`` has no rows, and the rejects that say why."""
+
+    def __init__(self, message: str, rows: DataFrame, rejects: DataFrame | None):
+        super().__init__(message)
+        self.result = JobResult(rows.limit(0), profile(rows.limit(0)), 0, rejects)
+
+
+def run_all(spark: SparkSession, loads: Mapping[str, Callable[[], JobResult]]) -> dict[str, JobResult]:
+    """Run several loads at once. One that refuses its input keeps its old table, gives no rows and stops no other."""
+
+    def run(job: Callable[[], JobResult]) -> JobResult:
+        try:
+            return job()
+        except NothingToLoad as refusal:
+            log.warning("%s", refusal)
+            return refusal.result
+
+    return dict(zip(loads, side_by_side(spark, *(partial(run, job) for job in loads.values()))))
+
+
+def all_rejects(results: Mapping[str, JobResult]) -> DataFrame:
+    """The rejects of several loads as one list."""
+    return stack(*(result.rejects for result in results.values() if result.rejects is not None))
+
+
 def store_rejects(
     target: Warehouse, table: str, rejects: Sequence[DataFrame], mode: str = "replace"
 ) -> DataFrame | None:
@@ -40,14 +70,14 @@ def load(
 ) -> JobResult:
     """Write ``rows`` to a table and the ``rejects`` beside it.
 
-    Bad input doesn't stop a load, unless nothing at all is ``usable``: then the table stays as it was. A load that
-    names no such requirement may create an empty table, but never empties one that exists.
+    Bad input doesn't stop a load, unless nothing at all is ``usable``: then the table stays as it was. Any other
+    load may create an empty table, but none empties a table that exists.
     """
-    if usable is None and mode == "replace" and target.holds(table):
+    if mode == "replace" and target.holds(table):
         usable = rows
     if usable is not None and usable.isEmpty():
-        store_rejects(target, table, rejects, mode)
-        raise InputError(f"No usable input for {table}" + (f"; see {table}_rejects" if rejects else ""))
+        message = f"No usable input for {table}" + (f"; see {table}_rejects" if rejects else "")
+        raise NothingToLoad(message, rows, store_rejects(target, table, rejects, mode))
     stored, stored_rejects = side_by_side(
         target.spark,
         lambda: target.write(rows, table, mode, partition_by),

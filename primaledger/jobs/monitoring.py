@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from primaledger.feeds import argentina, chile, peru, provider
+from primaledger.feeds.landing import LandingFolder
 from primaledger.jobs import intake
 from primaledger.jobs.loading import JobResult
 from primaledger.monitoring import identity, labels, periods
@@ -17,7 +18,7 @@ def provider_labels(source: TableFolder) -> DataFrame:
 
 
 CHECKS = {
-    "rejects": lambda source, _: intake.rejects(source.table("landed_files")),
+    "rejects": lambda source, _: intake.rejects(LandingFolder(source.spark, source.path)),
     "routes": lambda source, _: provider.routes(source.files(*provider.FEEDS)),
     "freshness": lambda source, _: periods.freshness(source.table("landed_files")),
     "missing": lambda source, as_of: periods.missing_filings(source.cells(chile.STATEMENTS, peru.PREMIUMS), as_of),

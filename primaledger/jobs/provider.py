@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
 from primaledger.feeds import full_income, mexico, provider
-from primaledger.jobs.loading import JobResult, load, store_rejects
+from primaledger.jobs.loading import JobResult, NothingToLoad, load, store_rejects
 from primaledger.operators.rows import profile, stack
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
@@ -17,6 +17,7 @@ from primaledger.sources.folders import TableFolder
 INCOME_TABLE = "provider_income"
 BALANCE_TABLE = "provider_balances"
 FULL_INCOME_TABLE = "full_income"
+FULL_INCOME_COUNTRIES = tuple(provider.FULL_INCOME_COUNTRIES.values())
 
 
 def screen_files(source: TableFolder, target: Warehouse) -> JobResult:
@@ -82,10 +83,13 @@ def load_balances(source: TableFolder, target: Warehouse) -> JobResult:
     )
 
 
-def load_full_income(source: TableFolder, target: Warehouse, countries: Collection[str] | None = None) -> JobResult:
-    """Replace the full income statements of some countries, or of all that have files.
+def load_full_income(
+    source: TableFolder, target: Warehouse, countries: Collection[str] | None = FULL_INCOME_COUNTRIES
+) -> JobResult:
+    """Replace the full income statements of ``countries``, each of which must have a readable file.
 
-    Each country is a table of its own and a partition of the common one, so all are written in one pass.
+    ``None`` chooses those that have one. A chosen country keeps no earlier rows, and others are left alone. Each is
+    a table of its own and a partition of the common one, so all are written in one pass.
     """
     rows, cells = source.provider_rows(provider.FULL_INCOME), source.cells(provider.FULL_INCOME)
     if countries:
@@ -95,22 +99,22 @@ def load_full_income(source: TableFolder, target: Warehouse, countries: Collecti
     skipped = intake.where("reason IS NOT NULL").selectExpr("file_path", "reason", "pais AS detail")
     write_rejects = partial(store_rejects, target, FULL_INCOME_TABLE, [skipped, *source.unread(provider.FULL_INCOME)])
 
+    filed = full_income.filed_rows(rows, cells)
+    statements = full_income.statements(filed)
     readable = intake.where("reason IS NULL").agg(F.collect_set("pais")).first()[0]
     lacking = sorted(set(countries or ()) - set(readable))
     if lacking or not readable:
-        write_rejects()
-        raise InputError(f"No readable full income file for {', '.join(lacking) or 'any country'}")
+        message = f"No readable full income file for {', '.join(lacking) or 'any country'}"
+        raise NothingToLoad(message, statements, write_rejects())
 
-    filed = full_income.filed_rows(rows, cells)
-    statements = full_income.statements(filed)
     by_country = statements.withColumn("country", F.col("pais"))
-    stored, rejects = side_by_side(
-        target.spark, lambda: target.replace_partitions(by_country, FULL_INCOME_TABLE, ["country"]), write_rejects
-    )
+    write = partial(target.replace_partitions, by_country, FULL_INCOME_TABLE, ["country"], covering=readable)
+    stored, rejects = side_by_side(target.spark, write, write_rejects)
     for country in readable:
         folder = f"{target.path(FULL_INCOME_TABLE)}/country={country}"
         target.attach(f"{FULL_INCOME_TABLE}_{country.lower()}", folder, statements.schema)
 
-    kept = profile(stored.table, ["pais"], {"n_companies": "empresa", "n_accounts": "cuenta", "n_years": "ano"})
+    loaded = stored.table.where(F.col("country").isin(readable)).drop("country")
+    kept = profile(loaded, ["pais"], {"n_companies": "empresa", "n_accounts": "cuenta", "n_years": "ano"})
     summary = kept.join(filed.groupBy("pais").count(), "pais").withColumn("n_repeats", F.expr("count - n_rows"))
-    return JobResult(stored.table.drop("country"), summary.drop("count"), stored.rows_written, rejects)
+    return JobResult(loaded, summary.drop("count"), stored.rows_written, rejects)

@@ -3,17 +3,19 @@
 from collections.abc import Collection
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
 from primaledger.feeds import argentina, chile, colombia, ecuador, mexico, peru
-from primaledger.jobs.loading import JobResult, load
+from primaledger.jobs.loading import JobResult, all_rejects, load, run_all
 from primaledger.ledger.regulators import SOURCE_TABLES
-from primaledger.operators.rows import loadable, profile, rejects_of
+from primaledger.operators.rows import loadable, profile, rejects_of, stack
 from primaledger.sinks.files import read_csv, write_csv
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
+from primaledger.sources.schemas import CO_AMOUNTS
 
 MX_RESULTS_TABLE = "estado_resultados"
 
@@ -63,18 +65,17 @@ def load_cl_statements(
     )
 
 
+def _form_summary(form: DataFrame) -> DataFrame:
+    new_lines = F.lit([name for name in colombia.amount_columns(form) if name not in CO_AMOUNTS]).cast("array<string>")
+    shape = {"n_columns": F.lit(len(form.columns)), "new_lines": new_lines}
+    return profile(form, distinct={"n_companies": "nombre_entidad"}, period="periodo", **shape)
+
+
 def load_co_filings(source: TableFolder, target: Warehouse, mode: str = "replace") -> JobResult:
-    """Load the Colombian monthly form as it is filed, with one typed column per line."""
-    records = source.table(colombia.FILINGS)
-    return load(
-        target,
-        "sfc_formato_290",
-        colombia.filings(records),
-        mode,
-        usable=records,
-        rejects=source.unread(colombia.FILINGS),
-        summarise=partial(profile, distinct={"n_companies": "nombre_entidad"}, period="periodo"),
-    )
+    """Load the Colombian monthly form as it is filed, with one typed column per line, and name the new lines."""
+    records = source.as_filed(colombia.FILINGS)
+    rows, rejects = colombia.filings(records), source.unread(colombia.FILINGS)
+    return load(target, "sfc_formato_290", rows, mode, usable=records, rejects=rejects, summarise=_form_summary)
 
 
 def load_co_lines(source: TableFolder, target: Warehouse) -> JobResult:
@@ -156,3 +157,36 @@ def load_pe_premiums(
         rejects=[peru.premium_rejects(cells), *source.unread(peru.PREMIUMS)],
         summarise=partial(profile, by=["anio"], distinct={"n_companies": "empresa"}),
     )
+
+
+# The workbook feeds that can be loaded together, and each one's company, section, account and amount columns.
+WORKBOOK_LOADS = {
+    chile.STATEMENTS: (load_cl_statements, ("razon_social", "tipo_compania", "cuenta", "valor")),
+    peru.STATEMENTS: (load_pe_statements, ("empresa", "hoja", "cuenta", "total")),
+    peru.PREMIUMS: (load_pe_premiums, ("empresa", "lob_l1", "cuenta", "valor")),
+    mexico.RESULTS: (load_mx_results, ("entidad", "operacion", "descripcion", "importe")),
+}
+
+
+def load_workbooks(
+    source: TableFolder, target: Warehouse, feeds: Collection[str] = tuple(WORKBOOK_LOADS), mode: str = "replace"
+) -> JobResult:
+    """Load Chilean, Peruvian and Mexican workbooks, each feed into its own table, and give their rows in one shape.
+
+    A feed without usable input keeps its table and is reported with no rows. If all are like that, the job fails.
+    """
+    results = run_all(source.spark, {feed: partial(WORKBOOK_LOADS[feed][0], source, target, mode) for feed in feeds})
+    if not (target.dry_run or any(result.rows_written for result in results.values())):
+        raise InputError(f"No usable input for {', '.join(feeds)}")
+    common = ("feed", "fecha_corte", "empresa", "seccion", "cuenta", "valor")
+    rows = {
+        feed: result.table.select(F.lit(feed), "fecha_corte", *WORKBOOK_LOADS[feed][1]).toDF(*common)
+        for feed, result in results.items()
+    }
+    counts = (profile(rows[feed], feed=F.lit(feed), n_loaded=F.lit(results[feed].rows_written)) for feed in results)
+    return JobResult(
+        stack(*rows.values()),
+        stack(*counts).select("feed", "n_loaded", "n_rows"),
+        sum(result.rows_written for result in results.values()),
+        all_rejects(results),
+    )

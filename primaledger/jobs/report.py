@@ -1,21 +1,28 @@
 """Publishing the market report and auditing it. Both write to named folders under an output folder."""
 
+import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from primaledger import storage
 from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
 from primaledger.indicators.extracts import SCHEMAS, Extracts, history
-from primaledger.jobs.annual_views import stored_annual_ledger
+from primaledger.jobs.annual_views import build_annual_ledger, stored_annual_ledger
 from primaledger.jobs.loading import JobResult
+from primaledger.operators.rows import named
 from primaledger.report import audit, document, news, reading, sections
-from primaledger.sinks.files import write_json
+from primaledger.sinks.files import write_json, write_lines
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 
+log = logging.getLogger(__name__)
+
 REPORT = "market_report"
 AUDIT = "report_audit"
 
@@ -44,14 +51,25 @@ def load_snapshots(spark: SparkSession, output: str) -> Extracts:
     return Extracts(**{name: spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in paths.items()})
 
 
-def read_report(spark: SparkSession, report: str) -> DataFrame:
-    """A report's figures, one row per volume: from the folder that it was published to, or from a JSON file."""
-    is_one_file = report.endswith(".json")
-    path = report if is_one_file else f"{report}/{REPORT}"
+def _report_file(report: str) -> str:
+    return report if report.endswith(".json") else f"{report}/{REPORT}/{REPORT}.json"
+
+
+def read_report(spark: SparkSession, report: str) -> reading.WrittenReport:
+    """A report's figures: from the folder that it was published to, or from a JSON file."""
+    path = _report_file(report)
     if not storage.exists(spark, path):
         raise InputError(f"There is no market report at {path}")
-    volumes = spark.read.json(path, reading.SCHEMA, multiLine=True, mode="FAILFAST")
-    return volumes.fillna({"volume": 1}) if is_one_file else volumes
+    return reading.WrittenReport.read(spark, path)
+
+
+def _if_available(name: str, read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` has computed and set aside, or ``None`` if its input is absent or cannot be read."""
+    try:
+        return read()
+    except (InputError, PySparkException, Py4JJavaError) as error:
+        log.warning("The report goes without %s: %.300s", name, error)
+        return None
 
 
 def build_report(
@@ -61,21 +79,29 @@ def build_report(
     replay: bool = False,
     loaded: Warehouse | None = None,
     figures_only: bool = False,
+    include_market_rows: bool = False,
     news_site: str = news.SITE,
     generated_at: datetime | None = None,
 ) -> DataFrame:
-    """The report's volumes, built from snapshots of its extracts under ``output``."""
-    groups, pages = (None if figures_only else source.optional(name) for name in ("insurer_groups", "bulletin_pages"))
+    """The fragments of the report's document, built from snapshots of its extracts under ``output``."""
 
-    def figures() -> sections.Sections:
+    def extracts() -> Extracts:
         if not replay:
             save_snapshots(Extracts.of(_annual_ledger(source, loaded), history(year)), output)
-        return sections.compute(load_snapshots(source.spark, output), year, groups)
+        return load_snapshots(source.spark, output)
+
+    def groups() -> DataFrame | None:
+        return None if figures_only else _if_available("groups", lambda: storage.staged(source.table("insurer_groups")))
+
+    def figures() -> sections.Sections:
+        snapshots, parents = side_by_side(source.spark, extracts, groups)
+        return sections.compute(snapshots, year, parents, include_market_rows)
 
     def headlines() -> DataFrame | None:
-        return None if pages is None else news.headlines(pages, site=news_site)
+        pages = partial(source.table, "bulletin_pages")
+        return None if figures_only else _if_available("news", lambda: news.headlines(pages(), site=news_site))
 
-    return document.nest(*side_by_side(source.spark, figures, headlines), generated_at)
+    return document.fragments(*side_by_side(source.spark, figures, headlines), generated_at)
 
 
 def publish_report(
@@ -85,26 +111,66 @@ def publish_report(
     replay: bool = False,
     loaded: Warehouse | None = None,
     figures_only: bool = False,
+    include_market_rows: bool = False,
     news_site: str = news.SITE,
 ) -> JobResult:
-    """Write the market report on a year as JSON, even if its quality section forbids publishing it.
+    """Write the market report on a year as one JSON document, even if its quality section forbids publishing it.
 
     The report's extracts are saved as snapshots; with ``replay``, those of an earlier run are used and the ledger is
-    not read. Groups and news are left out if the source lacks them, or with ``figures_only``.
+    not read. Groups and news are left out if they cannot be read, or with ``figures_only``.
     """
-    volumes = build_report(source, output, year, replay, loaded, figures_only, news_site, datetime.now(UTC))
-    write_json(volumes, output, REPORT, partition_by=["volume"])
+    options = (replay, loaded, figures_only, include_market_rows, news_site, datetime.now(UTC))
+    write_lines(build_report(source, output, year, *options), ["part", "place"], _report_file(output))
     written = read_report(source.spark, output)
-    return JobResult(written, reading.headline_figures(written))
+    return JobResult(written.outline, reading.headline_figures(written))
 
 
-def audit_report(source: TableFolder, report: str, output: str, loaded: Warehouse | None = None) -> JobResult:
+def audit_report(
+    source: TableFolder,
+    report: str,
+    output: str,
+    loaded: Warehouse | None = None,
+    include_market_rows: bool = False,
+    loss_ratio_basis: str = "retained",
+) -> JobResult:
     """Audit a written report against the ledger, and write the graded checks as JSON.
 
     The failed checks are the result's rejects.
     """
-    published = audit.Published.from_report(read_report(source.spark, report))
-    detailed = storage.checkpointed(audit.all_checks(_annual_ledger(source, loaded), published))
+    published = audit.Published.from_report(read_report(source.spark, report).outline)
+    fresh = audit.Source.of(_annual_ledger(source, loaded), published.year, include_market_rows)
+    detailed = storage.checkpointed(audit.all_checks(fresh, published, loss_ratio_basis))
     write_json(audit.document(detailed, published.year, report), output, AUDIT)
     checks = detailed.select(*audit.CHECK_COLUMNS)
     return JobResult(checks, audit.summary(checks, published.year), rejects=checks.where("status = 'FAIL'"))
+
+
+def report_from_files(source: TableFolder, target: Warehouse, output: str, year: int) -> JobResult:
+    """Run the provider branch end to end: load its three feeds, publish the views and the report, and audit it.
+
+    The summary has each country's headline figures and its numbers of checks. A doubtful rate is no fault of the
+    report, so rate checks are not among the warned and the failed.
+    """
+    ledger = build_annual_ledger(source, target)
+    figures = publish_report(source, output, year, loaded=target).summary.drop("n_listed", "top_group", "n_articles")
+    checks = audit_report(source, output, output, loaded=target).table
+    counts = {
+        "n_checks": "count(*)",
+        "n_warned": "count_if(status = 'WARN' AND category != 'fx_rate')",
+        "n_failed": "count_if(status = 'FAIL' AND category != 'fx_rate')",
+    }
+    summary = figures.join(checks.groupBy("pais").agg(*named(**counts)), "pais", "left").fillna(0, list(counts))
+    return JobResult(checks, summary, ledger.rows_written, ledger.rejects)
+
+
+def compare_rules(source: TableFolder, output: str, year: int, loaded: Warehouse | None = None) -> JobResult:
+    """Publish and audit a report twice: as it is, and with market rows counted and claims over gross premiums."""
+
+    def publish_and_audit(folder: str, market_rows: bool, loss_ratio_basis: str) -> DataFrame:
+        publish_report(source, folder, year, loaded=loaded, figures_only=True, include_market_rows=market_rows)
+        return audit_report(source, folder, folder, loaded, market_rows, loss_ratio_basis).table
+
+    current = partial(publish_and_audit, f"{output}/current", False, "retained")
+    original = partial(publish_and_audit, f"{output}/original", True, "gross")
+    checks = audit.compared(*side_by_side(source.spark, current, original))
+    return JobResult(checks, checks.where("status_changed"))

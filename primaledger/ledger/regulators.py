@@ -166,16 +166,16 @@ def annual(ledger: DataFrame) -> DataFrame:
 
     All of a year's periods are added, balances and year-to-date figures too; ``n_periodos`` shows how many.
     """
-    # A year has few reporting dates, so a set counts them in the one shuffle that the sum needs anyway.
-    # Sets are aggregated by sorting, which is fastest with the key that tells most rows apart in front.
-    grouped = ledger.where(REPORTABLE).groupBy(*sorted(ANNUAL_KEY, key=lambda name: name != "empresa"))
-    return grouped.agg(*named(valor="sum(valor)", periods="collect_set(periodo)")).selectExpr(
-        *ANNUAL_KEY,
-        "valor",
-        f"{millions('valor')} AS valor_mm",
-        "CAST(size(periods) AS bigint) AS n_periodos",
-        "array_min(periods) AS periodo_inicio",
-        "array_max(periods) AS periodo_fin",
+    # Summing each period first lets a plain count tell the periods, so both steps are hash aggregates.
+    periods = ledger.where(REPORTABLE).groupBy(*ANNUAL_KEY, "periodo").agg(*named(valor="sum(valor)"))
+    return periods.groupBy(*ANNUAL_KEY).agg(
+        *named(
+            valor="sum(valor)",
+            valor_mm=millions("sum(valor)"),
+            n_periodos="count(periodo)",
+            periodo_inicio="min(periodo)",
+            periodo_fin="max(periodo)",
+        )
     )
 
 

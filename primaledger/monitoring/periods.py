@@ -91,10 +91,10 @@ def latest_complete(cells: DataFrame, as_of: date, min_companies: int = 5) -> Da
         default=period.between(F.add_months(F.trunc(today, "MM"), 1 - RECENT_PERUVIAN_MONTHS), F.last_day(today)),
     )
     titled = workbook_dates(cells.where(F.col("feed").isin(argentina.STATEMENTS, peru.STATEMENTS)))
-    well_filed = (F.col("company_type") == chile.COMPANY_TYPES["generales"]) & chile.has_companies(min_companies)
+    well_filed = (F.col("company_type") == chile.COMPANY_TYPES["generales"]) & (F.col("n_companies") >= min_companies)
     files = stack(
         titled.selectExpr("file_path", "feed", "fecha_corte AS period_end"),
-        chile.filed_companies(cells).select(
+        chile.filed_companies(cells, min_companies).select(
             "file_path", *named(feed=F.lit(chile.STATEMENTS), period_end=F.when(well_filed, period))
         ),
     )

@@ -56,8 +56,20 @@ def whole_of(cell: Column) -> Column:
 
 def written_form(cell: Column) -> Column:
     """A text cell's text, or a numeric cell's value in plain digits: ``2024``, not ``2024.0`` or ``2.024E3``."""
-    digits = F.to_char(cell["cell_num"].try_cast("decimal(38, 15)"), F.lit(f"MI{'9' * 22}0.{'0' * 15}"))
-    return F.coalesce(cell["cell_text"], F.regexp_replace(digits, r" |\.?0*$", ""))
+    number = cell["cell_num"]
+    # The cast keeps every digit, but writes very large and very small numbers with an exponent.
+    printed = F.regexp_replace(F.abs(number).cast("string"), r"\.0(?=E|$)", "")
+    digits = F.replace(F.substring_index(printed, "E", 1), F.lit("."))
+    n_whole = F.substring_index(printed, "E", -1).try_cast("int") + 1
+    zeros = F.lit("0")
+    plain = (
+        F.when(~printed.contains("E"), printed)
+        .when(n_whole <= 0, F.concat(F.lit("0."), F.repeat(zeros, -n_whole), digits))
+        .when(n_whole >= F.length(digits), F.rpad(digits, n_whole, zeros))
+        .otherwise(F.overlay(digits, F.lit("."), n_whole + 1, 0))
+    )
+    sign = F.when(F.abs(number) < float("inf"), F.when(number < 0, "-").otherwise(""))
+    return F.coalesce(cell["cell_text"], F.concat(sign, plain))
 
 
 def gather_cells(condition: Column | None = None) -> Column:

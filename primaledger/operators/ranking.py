@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from primaledger.operators.rows import computed_once
-from primaledger.storage import checkpointed
+from primaledger.storage import checkpointed, staged
 
 Order = Sequence[Column | str]
 
@@ -67,10 +66,11 @@ def carry_down(
     """Fill nulls in ``columns`` with the group's nearest value at a lower ``position``.
 
     Groups are cut into blocks of ``block_size`` positions that are filled in parallel. Only each block's last
-    values are passed on to the blocks after it. ``keys`` must not be null.
+    values are passed on to the blocks after it. ``keys`` must not be null. Both steps read the rows, so they are
+    set aside first.
     """
     block = [*keys, "_block"]
-    blocked = computed_once(frame, _block=f"{position} DIV {block_size}")
+    blocked = staged(frame.selectExpr("*", f"{position} DIV {block_size} AS _block"))
     last_values = blocked.groupBy(*block).agg(
         *(F.max_by(name, F.when(F.isnotnull(name), F.col(position))).alias(name) for name in columns)
     )

@@ -23,6 +23,12 @@ def with_accounts(
     return mapped.select(*frame.columns, *ACCOUNT_COLUMNS)
 
 
+def only_mapped(frame: DataFrame, account_map: DataFrame, vocabulary: str, key: Column) -> DataFrame:
+    """The rows whose ``key`` is in ``vocabulary``, to drop the others before they are melted or shuffled."""
+    keys = account_map.where(F.col("vocabulary") == vocabulary).select("source_key")
+    return frame.join(keys, key == F.col("source_key"), "left_semi")
+
+
 def with_line_classes(frame: DataFrame, label: Column, classes: Mapping[str, str]) -> DataFrame:
     """Add ``lob_l1_en``, ``lob_l1_es`` and ``is_total_lob`` for a line's label in any case."""
     classed = frame.withColumn("lob_l1_en", lookup(F.upper(label), classes, default=GENERAL))

@@ -2,14 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from primaledger.feeds import provider
+from primaledger.feeds import colombia, provider
 from primaledger.feeds.landing import LandingFolder
 from primaledger.jobs import intake
-from primaledger.jobs.provider import load_income
-from primaledger.jobs.regulators import load_ar_balances, load_ar_statements, load_co_lines
+from primaledger.jobs.ledger import build_ledger
+from primaledger.jobs.provider import load_balances, load_full_income, load_income
+from primaledger.jobs.regulators import (
+    load_ar_balances,
+    load_ar_statements,
+    load_co_filings,
+    load_co_lines,
+    load_workbooks,
+)
+from primaledger.jobs.report import report_from_files
+from primaledger.plans import FOCUS_YEAR
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources import groups
 from primaledger.sources.folders import TableFolder
+from primaledger.storage import scratch_folder
 
 
 def workbook_cells_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +59,7 @@ def filing_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file that its feed's reader would pass over, with the reason."""
-    return intake.rejects(TableFolder(spark, folder).table("landed_files"))
+    return intake.rejects(LandingFolder(spark, folder))
 
 
 def landed_ar_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +80,34 @@ def landed_co_lines(spark: SparkSession, folder: str) -> DataFrame:
 def landed_provider_income(spark: SparkSession, folder: str) -> DataFrame:
     """The provider's year-end income by line, loaded from the landed workbooks at the rates that they state."""
     return load_income(LandingFolder(spark, folder), Warehouse.scratch(spark)).table
+
+
+def landed_provider_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Six countries' year-end balance sheets, loaded from the landed workbooks at their own or borrowed rates."""
+    return load_balances(LandingFolder(spark, folder), Warehouse.scratch(spark)).table
+
+
+def landed_full_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Five countries' full income statements, loaded from the landed long and wide workbooks, each figure once."""
+    return load_full_income(LandingFolder(spark, folder), Warehouse.scratch(spark), countries=None).table
+
+
+def landed_co_filing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the landed Colombian exports with its amounts, in known and in new line columns."""
+    return colombia.with_listed_amounts(load_co_filings(LandingFolder(spark, folder), Warehouse.scratch(spark)).table)
+
+
+def landed_regulator_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of four regulator tables, loaded in one run from the workbooks of whole deliveries."""
+    return load_workbooks(LandingFolder(spark, folder, ["delivered_files"]), Warehouse.scratch(spark)).table
+
+
+def landed_gold_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger of all five countries, built from the landed workbooks and CSV files."""
+    return build_ledger(LandingFolder(spark, folder), Warehouse.scratch(spark)).table
+
+
+def landed_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's headline figures and audit results, from the landed workbooks through the written report."""
+    source, target = LandingFolder(spark, folder), Warehouse.scratch(spark)
+    return report_from_files(source, target, scratch_folder(spark), FOCUS_YEAR).summary

@@ -54,7 +54,7 @@ def full_income_wide_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_income_load(spark: SparkSession, folder: str) -> DataFrame:
     """Five countries' full income statements in one shape, each figure once."""
-    return jobs.load_full_income(TableFolder(spark, folder), Warehouse.scratch(spark)).table
+    return jobs.load_full_income(TableFolder(spark, folder), Warehouse.scratch(spark), countries=None).table
 
 
 def mx_income_annual(spark: SparkSession, folder: str) -> DataFrame:

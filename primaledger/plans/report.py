@@ -12,9 +12,8 @@ from primaledger.report import audit, news
 from primaledger.sources.folders import TableFolder
 
 
-def _ledger_and_figures(spark: SparkSession, folder: str) -> tuple[DataFrame, audit.Published]:
-    ledger = TableFolder(spark, folder).table("annual_ledger")
-    return ledger, audit.Published.from_ledger(ledger, FOCUS_YEAR)
+def _ledger_and_figures(spark: SparkSession, folder: str) -> tuple[audit.Source, audit.Published]:
+    return audit.before_publishing(TableFolder(spark, folder).table("annual_ledger"), FOCUS_YEAR)
 
 
 def bulletin_headlines(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,14 +22,14 @@ def bulletin_headlines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_report_document(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole report as JSON text: one row, and one more for each further volume that long lists need."""
-    volumes = jobs.build_report(TableFolder(spark, folder), storage.scratch_folder(spark), FOCUS_YEAR)
-    return volumes.select("volume", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("document"))
+    """The whole report as the lines of one JSON document, which ``part`` and ``place`` put in order."""
+    return jobs.build_report(TableFolder(spark, folder), storage.scratch_folder(spark), FOCUS_YEAR)
 
 
 def market_report_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's headline figures, read from the report after it has been written."""
-    return jobs.publish_report(TableFolder(spark, folder), storage.scratch_folder(spark), FOCUS_YEAR).summary
+    published = jobs.publish_report(TableFolder(spark, folder), storage.scratch_folder(spark), FOCUS_YEAR)
+    return published.summary.drop("total_assets_usd_mm")
 
 
 def report_snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +49,11 @@ def report_audit(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.audit_report(source, output, output).table
 
 
+def report_rule_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check beside what it would be if market rows counted and claims were audited over gross premiums."""
+    return jobs.compare_rules(TableFolder(spark, folder), storage.scratch_folder(spark), FOCUS_YEAR).table
+
+
 def audit_market_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's premiums, assets and line total, reconciled with the ledger."""
     return audit.market_checks(*_ledger_and_figures(spark, folder), audit.TOTALS)
@@ -67,11 +71,10 @@ def audit_top_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_fx_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each country's premiums were converted at a consistent exchange rate."""
-    return audit.rate_checks(*_ledger_and_figures(spark, folder))
+    ledger = TableFolder(spark, folder).table("annual_ledger")
+    return audit.rate_checks(audit.Source.of(ledger, FOCUS_YEAR), audit.reported_countries(ledger, FOCUS_YEAR))
 
 
 def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The audit's counts by status, and its verdict."""
-    ledger, published = _ledger_and_figures(spark, folder)
-    published = published._replace(markets=storage.checkpointed(published.markets))
-    return audit.summary(audit.all_checks(ledger, published), FOCUS_YEAR)
+    return audit.summary(audit.all_checks(*_ledger_and_figures(spark, folder)), FOCUS_YEAR)

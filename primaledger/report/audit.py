@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.errors import InputError
-from primaledger.functions.formulas import rounded
-from primaledger.indicators import companies, extracts, lines, markets, rankings
-from primaledger.indicators.extracts import COMPANY_TOTAL, INCOME_ROW, SINGLE_LINE, without_market_rows
+from primaledger.functions.formulas import millions, rounded
+from primaledger.indicators import companies, extracts, markets, rankings
+from primaledger.indicators.extracts import COMPANY_TOTAL, COMPANY_YEAR, INCOME_ROW, SINGLE_LINE, without_market_rows
 from primaledger.operators.ranking import top_k
 from primaledger.operators.rows import extended, named, stack
+from primaledger.storage import checkpointed, staged
 
 # A relative gap passes up to the first size and warns up to the second. Against zero, the gap itself counts.
 PASS_GAP = 0.005
@@ -39,6 +40,7 @@ SOURCE_ROWS = {
     "gross_of_lines": _income("'gross_premiums'", SINGLE_LINE),
     "retained": _income("'net_retained_premiums'"),
     "claims": _income("IF(pais = 'MX', 'net_claims_and_policy_obligations', 'claims_incurred')"),
+    "claims_incurred": _income("'claims_incurred'"),
     "technical": _income("'technical_profit_loss'"),
     "assets": "vista = 'balance' AND cuenta_code = 'total_assets'",
 }
@@ -62,8 +64,8 @@ RATIOS = {
     "retention_rate": Check("retention_rate", "retained", over="gross"),
     "technical_margin": Check("technical_margin", "technical", over="gross"),
 }
-# For comparing with sources that define the loss ratio on gross premiums, which the report does not.
-ON_GROSS_PREMIUMS = {"loss_ratio": Check("loss_ratio_gross", "claims", over="gross")}
+# The report's loss ratio is on retained premiums. Other sources define it on gross premiums.
+LOSS_RATIOS = {"retained": RATIOS["loss_ratio"], "gross": Check("loss_ratio_gross", "claims_incurred", over="gross")}
 MARKET_FIGURES = [check.figure for check in (TOTALS | RATIOS).values() if check.figure in markets.METRICS]
 CHECK_COLUMNS = ("pais", "category", "empresa", "unit", "published_value", "source_value", "delta_pct", "status")
 
@@ -80,28 +82,12 @@ class Published(NamedTuple):
     insurers: DataFrame
 
     @classmethod
-    def from_ledger(cls, ledger: DataFrame, year: int) -> "Published":
-        """The figures that a report on ``ledger`` would publish, to audit them before it is written."""
-        filers = ledger.where(extracts.in_years(extracts.history(year))).where(INCOME_ROW).select("pais", "empresa")
-        countries = without_market_rows(filers.dropna()).select("pais").distinct()
-        metrics = companies.metrics(companies.statements(ledger, extracts.only(year)))
-        figures = markets.metrics(metrics).select("pais", *named(**{name: rounded(name, 6) for name in MARKET_FIGURES}))
-        current = countries.join(figures, "pais", "left")
-        largest_lines = lines.market_mix(extracts.by_line(ledger, extracts.only(year)), year).where("rank_no = 1")
-        return cls(
-            year,
-            current.join(largest_lines.select("pais", "total_gwp_usd_mm"), "pais", "left"),
-            rankings.leaders(metrics, year, SEARCHED_RANKS),
-        )
-
-    @classmethod
-    def from_report(cls, report: DataFrame) -> "Published":
+    def from_report(cls, outline: DataFrame) -> "Published":
         """The year, countries and figures of a report as it was written."""
-        first_volume = report.where("volume = 1")
-        found = first_volume.select("metadata.period").first()
-        if found is None or found.period is None:
+        found = outline.select("metadata.period").first()
+        if found.period is None:
             raise InputError("The document is not a market report: it names no period")
-        sections = first_volume.selectExpr("explode(map_concat(country_data, other_markets)) AS (pais, section)")
+        sections = outline.selectExpr("explode(map_concat(country_data, other_markets)) AS (pais, section)")
         figures = (f"section.market.metrics.{name}" for name in MARKET_FIGURES)
         insurers = sections.select("pais", F.inline("section.insurers"))
         return cls(
@@ -111,6 +97,50 @@ class Published(NamedTuple):
         )
 
 
+def _fresh_sums() -> dict[str, str]:
+    return {name: f"sum(IF({rows}, valor_usd, NULL))" for name, rows in SOURCE_ROWS.items()}
+
+
+class Source(NamedTuple):
+    """The ledger's side of an audit: each company's ``totals``, and how often it uses each of its ``rates``."""
+
+    totals: DataFrame
+    rates: DataFrame
+
+    @classmethod
+    def of(cls, ledger: DataFrame, year: int, include_market_rows: bool = False) -> "Source":
+        current = ledger.where(F.col("anio") == year)
+        summed = current.where(" OR ".join(SOURCE_ROWS.values()))
+        totals = summed.groupBy("pais", "empresa").agg(*named(**_fresh_sums()))
+        rates = current.where(_income("'gross_premiums'", "is_total_lob")).groupBy("pais", "empresa", "fx_rate").count()
+        return cls(totals, rates) if include_market_rows else cls(*map(without_market_rows, (totals, rates)))
+
+
+def reported_countries(ledger: DataFrame, year: int) -> DataFrame:
+    """The countries that a report on ``year`` has sections for."""
+    filers = ledger.where(extracts.in_years(extracts.history(year))).where(INCOME_ROW).select("pais", "empresa")
+    return without_market_rows(filers.dropna().distinct()).select("pais").distinct()
+
+
+def before_publishing(ledger: DataFrame, year: int) -> tuple[Source, Published]:
+    """Both sides of the audit of a report that is not yet written, from one aggregate of the ledger by company."""
+    current = " OR ".join([extracts.BALANCE_ROW, extracts.LINE_ROW, *SOURCE_ROWS.values()])
+    recent = ledger.where(extracts.in_years(extracts.history(year)))
+    rows = recent.where(f"{INCOME_ROW} OR anio = {year} AND ({current})")
+    pivot = companies.statement_columns("vista = 'full_income'", "vista = 'balance'")
+    sums = named(**pivot, **_fresh_sums(), n_line_rows=f"count_if({extracts.LINE_ROW})")
+    filed = staged(without_market_rows(rows.groupBy(*COMPANY_YEAR).agg(*sums)))
+
+    totals = filed.where(F.col("anio") == year)
+    metrics = companies.metrics(filed.where("empresa IS NOT NULL").select(*COMPANY_YEAR, *pivot))
+    figures = {name: f"max(IF(anio = {year}, {rounded(name, 6)}, NULL))" for name in MARKET_FIGURES}
+    line_total = named(total_gwp_usd_mm=millions("coalesce(sum(gross_of_lines), 0D)"))
+    of_lines = totals.where("n_line_rows > 0").groupBy("pais").agg(*line_total)
+    countries = markets.metrics(metrics).groupBy("pais").agg(*named(**figures)).join(of_lines, "pais", "left")
+    published = Published(year, checkpointed(countries), rankings.leaders(metrics, year, SEARCHED_RANKS))
+    return Source.of(ledger, year)._replace(totals=totals), published
+
+
 def graded(checks: DataFrame) -> DataFrame:
     """Add the relative gap between ``published_value`` and ``source_value``, and its ``status``. NaN is missing."""
     published, source = "nanvl(published_value, NULL)", "nanvl(source_value, NULL)"
@@ -127,15 +157,10 @@ def graded(checks: DataFrame) -> DataFrame:
     return extended(extended(checks, delta_pct=delta), status=status)
 
 
-def _source(ledger: DataFrame, published: Published, *rows: str) -> DataFrame:
-    return without_market_rows(ledger.where(F.col("anio") == published.year).where(" OR ".join(rows)))
-
-
-def market_checks(ledger: DataFrame, published: Published, checks: Mapping[str, Check]) -> DataFrame:
-    """One row per country and category of ``checks`` that has source rows, all from one aggregate of the ledger."""
-    totals = {name: rows for name, rows in SOURCE_ROWS.items() if any(name in check for check in checks.values())}
-    sums = named(**{name: f"sum(IF({rows}, valor_usd, NULL))" for name, rows in totals.items()})
-    countries = _source(ledger, published, *totals.values()).groupBy("pais").agg(*sums).join(published.markets, "pais")
+def market_checks(source: Source, published: Published, checks: Mapping[str, Check]) -> DataFrame:
+    """One row per country and category of ``checks`` that has source rows."""
+    sums = named(**{name: f"sum({name})" for name in SOURCE_ROWS})
+    countries = source.totals.groupBy("pais").agg(*sums).join(published.markets, "pais")
     categories = (
         f"""struct('{category}' AS category,
                    {check.figure} AS published_value,
@@ -147,14 +172,9 @@ def market_checks(ledger: DataFrame, published: Published, checks: Mapping[str,
     return graded(rows.where("has_rows").drop("has_rows"))
 
 
-def company_checks(ledger: DataFrame, published: Published) -> DataFrame:
+def company_checks(source: Source, published: Published) -> DataFrame:
     """Check the premiums of the source's largest companies. One that the report doesn't list on top warns."""
-    premiums = (
-        _source(ledger, published, SOURCE_ROWS["gross"])
-        .where("empresa IS NOT NULL")
-        .groupBy("pais", "empresa")
-        .agg((F.sum("valor_usd") / 1e6).alias("source_value"))
-    )
+    premiums = source.totals.selectExpr("pais", "empresa", "gross / 1e6 AS source_value").dropna()
     largest = top_k(premiums, ["pais"], [F.desc("source_value"), "empresa"], CHECKED_COMPANIES)
     listed = published.insurers.where(F.col("rank_no") <= SEARCHED_RANKS)
     return graded(
@@ -164,25 +184,25 @@ def company_checks(ledger: DataFrame, published: Published) -> DataFrame:
     )
 
 
-def rate_checks(ledger: DataFrame, published: Published) -> DataFrame:
-    """Check that each country's premiums were converted at no more than two rates."""
-    premiums = _source(ledger, published, _income("'gross_premiums'", "is_total_lob"))
-    rates = premiums.groupBy("pais").agg(
+def rate_checks(source: Source, countries: DataFrame) -> DataFrame:
+    """Check that the premiums of each of ``countries`` were converted at no more than two rates."""
+    rates = source.rates.groupBy("pais").agg(
         *named(
-            avg_fx=F.avg("fx_rate"),
-            min_fx=F.min("fx_rate"),
-            max_fx=F.max("fx_rate"),
-            n_distinct=F.count_distinct("fx_rate"),
+            avg_fx="sum(fx_rate * count) / sum(IF(fx_rate IS NULL, NULL, count))",
+            min_fx="min(fx_rate)",
+            max_fx="max(fx_rate)",
+            n_distinct="count(DISTINCT fx_rate)",
         )
     )
     status = F.when(F.col("n_distinct") <= TOLERATED_RATES, "PASS").otherwise("WARN")
-    return rates.join(published.markets.select("pais"), "pais").withColumn("status", status)
+    return rates.join(countries.select("pais"), "pais").withColumn("status", status)
 
 
-def all_checks(ledger: DataFrame, published: Published) -> DataFrame:
+def all_checks(source: Source, published: Published, loss_ratio_basis: str = "retained") -> DataFrame:
     """Every check, at most ten per country. Rate checks carry their figures in ``rate_detail``."""
+    ratios = RATIOS | {"loss_ratio": LOSS_RATIOS[loss_ratio_basis]}
     unit = F.when(F.col("category").isin(*RATIOS), "ratio").otherwise("usd_mm")
-    rates = rate_checks(ledger, published).selectExpr(
+    rates = rate_checks(source, published.markets).selectExpr(
         "pais",
         "'fx_rate' AS category",
         "'fx_rate' AS unit",
@@ -191,12 +211,21 @@ def all_checks(ledger: DataFrame, published: Published) -> DataFrame:
         "struct(pais AS country, avg_fx, min_fx, max_fx, n_distinct, status = 'PASS' AS consistent) AS rate_detail",
     )
     return stack(
-        market_checks(ledger, published, TOTALS | RATIOS).withColumn("unit", unit),
-        company_checks(ledger, published).selectExpr("*", "'gwp_company' AS category", "'usd_mm' AS unit"),
+        market_checks(source, published, TOTALS | ratios).withColumn("unit", unit),
+        company_checks(source, published).selectExpr("*", "'gwp_company' AS category", "'usd_mm' AS unit"),
         rates,
     ).select(*CHECK_COLUMNS, "rate_detail")
 
 
+def compared(current: DataFrame, original: DataFrame) -> DataFrame:
+    """Two audits' checks side by side, null names being equal, and whether each one's status differs."""
+    key, values = ["pais", "category", "empresa"], ["published_value", "source_value", "status"]
+    renamed = [f"original_{name}" for name in values]
+    both = stack(current.select(*key, *values), original.select(*key, *values).toDF(*key, *renamed))
+    paired = both.groupBy(*key).agg(*(F.max(name).alias(name) for name in values + renamed))
+    return extended(paired, status_changed="status IS DISTINCT FROM original_status")
+
+
 def _verdict() -> dict[str, str]:
     statuses = {"passed": "PASS", "warned": "WARN", "failed": "FAIL", "skipped": "SKIP"}
     counts = {name: f"count_if(status = '{status}')" for name, status in statuses.items()}

@@ -1,11 +1,8 @@
-"""The market report as a nested document.
+"""The market report as one JSON document of any size, in fragments that many tasks write.
 
-Rankings, groups and news have no upper limit, so the document comes in *volumes*. Volume 1 is the whole report with
-the first ``page_size`` entries of each list, and later volumes continue the lists that are longer. Markets of up to
-``page_size`` companies fit in one volume; larger ones lose nothing, and no task holds more than a page of any list.
-
-Each section's rows become *entries*, structs in a column of their own. All entries are stacked, and two aggregates
-nest them: one per country and volume, and one per volume.
+Rankings, groups and news have no upper limit. The rest does, and is nested into one *outline*, in which each long
+list is a placeholder. The outline's text is cut at the placeholders, and each list entry becomes a fragment of its
+own, on an indented line. Sorted by ``part`` and ``place``, the fragments are the document's lines.
 """
 
 from datetime import datetime
@@ -21,9 +18,11 @@ from primaledger.indicators.extracts import history
 from primaledger.indicators.markets import ERRORS, WARNINGS
 from primaledger.operators.rows import named, stack
 from primaledger.report.sections import COMPANY, GROUP, Sections
+from primaledger.storage import staged
 
-PAGE_SIZE = 1_000
 REGION = "LATAM"
+# No text from the data can look like this, because its quotes would be escaped.
+PLACEHOLDER = r'\{"@list":"([0-9a-f]{64})"}'
 
 METHOD = [
     "Amounts are in US dollars. fx_rates gives local units per dollar for each country and year.",
@@ -54,8 +53,16 @@ def _by_country(entry: str, condition: str = "true") -> str:
     return f"map_from_entries({_listed(_struct('pais', entry), f'{entry} IS NOT NULL AND {condition}')})"
 
 
-def _volume(place: str, page_size: int) -> str:
-    return f"CAST(({place} - 1) DIV {page_size} + 1 AS int) AS volume"
+def _json(value: str) -> str:
+    return f"to_json({value}, map('ignoreNullFields', 'false'))"
+
+
+def _list_name(*parts: str) -> str:
+    return f"sha2(to_json(struct({', '.join(f'{part} AS p{n}' for n, part in enumerate(parts))})), 256)"
+
+
+def _long_list(*name: str) -> str:
+    return f"array(named_struct('@list', {_list_name(*name)}))"
 
 
 def _metrics(frame: DataFrame) -> str:
@@ -69,32 +76,44 @@ def _line(mix: str, *more: str) -> str:
 
 
 def _profile(frame: DataFrame) -> str:
-    naming = {"rank": "rank_no", "name": "empresa", "is_market": "false", "period": "anio"}
+    naming = {"rank": "rank_no", "name": "empresa", "country": "pais", "is_market": "false", "period": "anio"}
     return _struct("market_share", **naming, metrics=_metrics(frame))
 
 
-def _country_entries(report: Sections, page_size: int) -> DataFrame:
-    paged = _volume("rank_no", page_size)
+def _long_list_entries(report: Sections, headlines: DataFrame | None) -> DataFrame:
+    """The ``entry`` at each ``place`` of each long ``list``, as JSON."""
+
+    def entries(frame: DataFrame, name: tuple[str, ...], place: str, entry: str) -> DataFrame:
+        return frame.selectExpr(f"{_list_name(*name)} AS list", f"bigint({place}) AS place", f"{_json(entry)} AS entry")
+
+    ranked = _struct("universe", rank="rank_no", name="empresa", value="metric_value")
+    article = _struct("article_no", "country", "flag", "headline", "url")
+    return stack(
+        entries(report.rankings, ("pais", "level", "metric"), "rank_no", ranked),
+        entries(report.groups, ("pais",), "rank_no", _profile(report.groups)),
+        *([] if headlines is None else [entries(headlines, ("issue",), "article_no", article)]),
+    )
+
+
+def _country_entries(report: Sections) -> DataFrame:
+    """The rows of each country's bounded lists, each kind as a struct in a column of its own."""
     listed_lines = report.company_lines.join(report.largest.select("pais", "empresa"), ["pais", "empresa"])
     breakdowns = listed_lines.groupBy("pais", "empresa").agg(*named(lines=_listed(_line("gwp_mix"))))
     insurer = F.expr(_profile(report.largest)).withField("lob_breakdown", F.coalesce("lines", F.array()))
     market = _struct(year="anio", market=_struct("gwp_yoy", "n_insurers", metrics=_metrics(report.markets)))
     leader = _struct(year="anio", rank="rank_no", company="empresa", metrics=_metrics(report.leader_history))
-    place = _struct("universe", rank="rank_no", name="empresa", value="metric_value")
     line = _line("market_mix", "gwp_yoy", "vpp")
     return stack(
         report.markets.selectExpr("pais", f"{market} AS market_year"),
         report.largest.join(breakdowns, ["pais", "empresa"], "left").select("pais", insurer.alias("insurer")),
         report.leader_history.selectExpr("pais", f"{leader} AS leader"),
-        report.groups.selectExpr("pais", paged, f"{_profile(report.groups)} AS parent"),
-        report.rankings.selectExpr("pais", paged, "level", "metric", f"{place} AS place"),
-        report.market_lines.selectExpr("pais", paged, "total_gwp_usd_mm", f"{line} AS line"),
-    ).fillna({"volume": 1})
+        report.market_lines.selectExpr("pais", "total_gwp_usd_mm", f"{line} AS line"),
+    )
 
 
-def _country_sections(report: Sections, page_size: int) -> DataFrame:
+def _country_sections(report: Sections) -> DataFrame:
     def league_tables(level: str) -> str:
-        return _struct(**{name: _listed("place", f"level = '{level}' AND metric = '{name}'") for name in RANKED})
+        return _struct(**{name: _long_list("pais", literal(level), literal(name)) for name in RANKED})
 
     year = str(report.year)
     current = f"first(IF(market_year.year = {year}, market_year.market, NULL), true)"
@@ -105,19 +124,19 @@ def _country_sections(report: Sections, page_size: int) -> DataFrame:
         regulator=_REGULATOR,
         currency_local=f"{literal(CURRENCIES)}[pais]",
         period=year,
-        n_insurers=f"IF(volume = 1, coalesce({current}.n_insurers, 0), NULL)",
+        n_insurers=f"coalesce({current}.n_insurers, 0)",
         market=f"IF({current} IS NULL, NULL, {market})",
         insurers=_listed("insurer"),
         annual_history=_listed("market_year"),
         company_history=_listed("leader"),
         rankings=league_tables(COMPANY),
-        grouped_insurers=_listed("parent"),
+        grouped_insurers=_long_list("pais"),
         grouped_rankings=league_tables(GROUP),
         lob_analysis=_struct(
             available="count(line) > 0", year=year, total_gwp_usd_mm="max(total_gwp_usd_mm)", lobs=_listed("line")
         ),
     )
-    return _country_entries(report, page_size).groupBy("pais", "volume").agg(*named(section=section))
+    return _country_entries(report).groupBy("pais").agg(*named(section=section))
 
 
 def _regional_entries(report: Sections) -> DataFrame:
@@ -130,17 +149,16 @@ def _regional_entries(report: Sections) -> DataFrame:
         report.markets.selectExpr(f"{_struct('anio', 'total_gwp_usd_mm', country=member)} AS member"),
         report.rates.selectExpr("struct(pais, anio, rate) AS rate"),
         report.flags.selectExpr(f"{_struct(pais='pais', errors=raised(ERRORS), warnings=raised(WARNINGS))} AS finding"),
-    ).withColumn("volume", F.lit(1))
+    )
 
 
-def _news_entries(headlines: DataFrame, page_size: int) -> DataFrame:
-    articles = _listed("struct(article_no, country, flag, headline, url)")
-    issues = headlines.groupBy(F.expr(_volume("article_no", page_size)), "issue", "issue_date")
-    return issues.agg(*named(news_issue=_struct(issue="issue", date="issue_date", articles=articles)))
+def _news_entries(headlines: DataFrame) -> DataFrame:
+    issue = _struct(issue="issue", date="issue_date", articles=_long_list("issue"))
+    return headlines.select("issue", "issue_date").distinct().selectExpr(f"{issue} AS news_issue")
 
 
 def _front_matter(year: int, generated_at: datetime | None) -> list[Column]:
-    """The parts that only volume 1 has, from its gathered ``members``, ``rates`` and ``findings``."""
+    """The parts before the countries, from the gathered ``members``, ``rates`` and ``findings``."""
 
     def region_in(of_year: str) -> dict[str, str]:
         members = f"filter(members, m -> m.anio = {of_year})"
@@ -193,28 +211,32 @@ def _front_matter(year: int, generated_at: datetime | None) -> list[Column]:
             methodology_notes=literal(METHOD),
         ),
     }
-    return named(**{name: f"IF(volume = 1, {part}, NULL)" for name, part in parts.items()})
-
-
-def nest(
-    report: Sections,
-    headlines: DataFrame | None = None,
-    generated_at: datetime | None = None,
-    page_size: int = PAGE_SIZE,
-) -> DataFrame:
-    """The report as one nested row per volume. Countries other than the six known ones go under ``other_markets``."""
-    entries = [
-        report.markets.sparkSession.sql("SELECT 1 AS volume"),
-        _country_sections(report, page_size),
-        _regional_entries(report),
-        *([] if headlines is None else [_news_entries(headlines, page_size)]),
-    ]
+    return named(**parts)
+
+
+def _outline(report: Sections, headlines: DataFrame | None, generated_at: datetime | None) -> DataFrame:
+    """One nested row. Countries other than the six known ones go under ``other_markets``."""
+    news = [] if headlines is None else [_news_entries(headlines)]
     is_known = f"pais IN {tuple(COUNTRIES)}"
     lists = {
         "country_data": _by_country("section", is_known),
         "other_markets": _by_country("section", f"NOT {is_known}"),
-        "news": "CAST(array() AS array<string>)" if headlines is None else f"reverse({_listed('news_issue')})",
+        "news": f"reverse({_listed('news_issue')})" if news else "CAST(array() AS array<string>)",
     }
     gathered = named(members=_listed("member"), rates=_listed("rate"), findings=_listed("finding"), **lists)
-    volumes = stack(*entries).groupBy("volume").agg(*gathered)
-    return volumes.select("volume", *_front_matter(report.year, generated_at), *lists)
+    whole = stack(_country_sections(report), _regional_entries(report), *news).agg(*gathered)
+    return whole.select(*_front_matter(report.year, generated_at), *lists)
+
+
+def fragments(report: Sections, headlines: DataFrame | None = None, generated_at: datetime | None = None) -> DataFrame:
+    """The document as rows of ``part``, ``place`` and ``text``. No task gathers any of the long lists."""
+    outline = _outline(report, headlines, generated_at).selectExpr(f"{_json('struct(*)')} AS json")
+    texts, lists = F.split("json", PLACEHOLDER), F.regexp_extract_all("json", F.lit(PLACEHOLDER))
+    cuts = F.posexplode(F.arrays_zip(texts.alias("text"), lists.alias("list"))).alias("part", "cut")
+    # Each part of the outline is followed by the list that it opens.
+    parts = staged(outline.select(cuts).select("part", "cut.*"))
+    entries = _long_list_entries(report, headlines).join(parts.select("part", "list"), "list")
+    return stack(
+        parts.selectExpr("part", "0L AS place", "text"),
+        entries.selectExpr("part", "place", r"concat(IF(place = 1, '\t', '\t,'), entry) AS text"),
+    )

@@ -1,9 +1,12 @@
 """Reading figures back from a written market report."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from primaledger.operators.rows import named
+from primaledger.storage import checkpointed
 
 _SECTION = """struct<
     n_insurers: bigint,
@@ -20,33 +23,51 @@ SCHEMA = f"""
     country_data map<string, {_SECTION}>,
     other_markets map<string, {_SECTION}>,
     quality struct<publication_allowed: boolean>,
-    news array<struct<articles: array<struct<article_no: int>>>>,
-    volume int
+    news array<struct<articles: array<struct<article_no: int>>>>
 """
+# An entry of a long list has a line of its own. Of those, only groups say whether they are a market.
+_ENTRY_LINE = r'(?s)^\t,?(\{".*})\z'
+_ENTRY = "rank bigint, name string, country string, is_market boolean, article_no int"
+
 
+class WrittenReport(NamedTuple):
+    """A report's ``outline`` as one row, and the ``entries`` of its long lists as one row each."""
 
-def headline_figures(volumes: DataFrame) -> DataFrame:
-    """One row per country section: the lengths of its lists over all volumes, its leaders and its main figures."""
+    outline: DataFrame
+    entries: DataFrame
 
-    def once(value: str) -> str:
-        return f"max(IF(volume = 1, {value}, NULL))"
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "WrittenReport":
+        """Read a report by line, in parallel. One that a tool has laid out anew is all outline, and read whole."""
+        lines = spark.read.text(path).withColumns(
+            {"split": F.col("_metadata.file_block_start"), "place": F.monotonically_increasing_id()}
+        )
+        is_entry = F.col("value").rlike(_ENTRY_LINE)
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "value")))["value"], "\n")
+        outline = checkpointed(lines.where(~is_entry).agg(F.from_json(text, SCHEMA).alias("outline")))
+        entry = F.from_json(F.regexp_extract("value", _ENTRY_LINE, 1), _ENTRY)
+        return cls(outline.select("outline.*"), lines.where(is_entry).select(F.inline(F.array(entry))))
 
-    def length(entries: str) -> str:
-        return f"sum(size(section.{entries}))"
 
+def headline_figures(report: WrittenReport) -> DataFrame:
+    """One row per country section: the lengths of its lists, its leaders and its main figures."""
+    groups = report.entries.where("is_market IS NOT NULL").groupBy(F.col("country").alias("pais"))
+    groups = groups.agg(*named(n_group_lines="count(*)", first_group="max(IF(rank = 1, name, NULL))"))
+    article_lines = report.entries.select(F.count("article_no")).scalar()
     figures = named(
-        n_insurers=once("section.n_insurers"),
-        n_listed=length("insurers"),
-        n_groups=length("grouped_insurers"),
-        n_lobs=length("lob_analysis.lobs"),
-        n_history_years=length("annual_history"),
-        gwp_usd_mm=once("section.market.metrics.gwp_usd_mm"),
-        combined_ratio_gross=once("section.market.metrics.combined_ratio_gross"),
-        regional_share=once("get(filter(region.countries, c -> c.key = pais), 0).regional_share"),
-        top_insurer=once("get(section.insurers, 0).name"),
-        top_group=once("get(section.grouped_insurers, 0).name"),
-        publication_allowed=once("quality.publication_allowed"),
+        n_insurers="section.n_insurers",
+        n_listed="bigint(size(section.insurers))",
+        n_groups="size(section.grouped_insurers) + coalesce(n_group_lines, 0)",
+        n_lobs="bigint(size(section.lob_analysis.lobs))",
+        n_history_years="bigint(size(section.annual_history))",
+        gwp_usd_mm="section.market.metrics.gwp_usd_mm",
+        total_assets_usd_mm="section.market.metrics.total_assets_usd_mm",
+        combined_ratio_gross="section.market.metrics.combined_ratio_gross",
+        regional_share="get(filter(region.countries, c -> c.key = pais), 0).regional_share",
+        top_insurer="get(section.insurers, 0).name",
+        top_group="coalesce(first_group, get(section.grouped_insurers, 0).name)",
+        publication_allowed="quality.publication_allowed",
+        n_articles=F.expr("size(flatten(news.articles))") + article_lines,
     )
-    sections = volumes.select("volume", "region", "quality", F.explode("country_data").alias("pais", "section"))
-    n_articles = volumes.selectExpr("coalesce(sum(size(flatten(news.articles))), 0L)").scalar()
-    return sections.groupBy("pais").agg(*figures).withColumn("n_articles", n_articles)
+    sections = report.outline.select("region", "quality", "news", F.explode("country_data").alias("pais", "section"))
+    return sections.join(groups, "pais", "left").select("pais", *figures)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from primaledger.concurrency import side_by_side
 from primaledger.indicators import companies, lines, markets, rankings
-from primaledger.indicators.extracts import Extracts, exchange_rates, history
+from primaledger.indicators.extracts import Extracts, exchange_rates, history, is_market_row, without_market_rows
 from primaledger.operators.rows import stack
 from primaledger.storage import checkpointed, staged
 
-COMPANY, GROUP = "company", "group"
+COMPANY, GROUP, MARKET_ROW = "company", "group", "market_row"
 
 
 class Sections(NamedTuple):
@@ -29,26 +29,31 @@ class Sections(NamedTuple):
     groups: DataFrame
 
 
-def compute(extracts: Extracts, year: int, groups: DataFrame | None = None) -> Sections:
+def compute(
+    extracts: Extracts, year: int, groups: DataFrame | None = None, include_market_rows: bool = False
+) -> Sections:
     """The sections of the report on ``year``, for the countries in which some company filed an income statement.
 
-    Without a map of ``groups``, the report has none.
+    Without a map of ``groups``, the report has none. With ``include_market_rows``, a market's total rows count like
+    companies in its totals, lines and company counts. They are never listed, ranked or grouped.
     """
     years = history(year)
-    statements = companies.statements(extracts.as_ledger(), years)
-    levels = [statements.withColumn("level", F.lit(COMPANY))]
+    statements = companies.statements(extracts.as_ledger(), years, include_market_rows=True)
+    levels = [statements.withColumn("level", F.when(is_market_row(), MARKET_ROW).otherwise(COMPANY))]
     if groups is not None:
-        of_groups = companies.group_statements(statements.where(f"anio = {year}"), groups)
+        of_groups = companies.group_statements(without_market_rows(statements.where(f"anio = {year}")), groups)
         levels.append(of_groups.withColumnRenamed("grupo", "empresa").withColumn("level", F.lit(GROUP)))
     metrics = staged(companies.metrics(stack(*levels)))
     of_companies, of_groups = (metrics.where(f"level = '{level}'") for level in (COMPANY, GROUP))
+    counted = metrics.where(f"level != '{GROUP}'") if include_market_rows else of_companies
 
     market_years, ranked, listed_groups = side_by_side(
         metrics.sparkSession,
-        lambda: checkpointed(markets.with_regional_share(markets.with_growth(markets.metrics(of_companies)))),
-        lambda: rankings.by_indicator(metrics, year, within=("level", "pais")),
+        lambda: checkpointed(markets.with_regional_share(markets.with_growth(markets.metrics(counted)))),
+        lambda: rankings.by_indicator(metrics.where(f"level != '{MARKET_ROW}'"), year, within=("level", "pais")),
         lambda: rankings.by_premiums(of_groups, year),
     )
+    market_lines = lines.market_mix_with_growth(extracts.lob, year, include_market_rows)
     return Sections(
         year=year,
         markets=market_years,
@@ -56,7 +61,7 @@ def compute(extracts: Extracts, year: int, groups: DataFrame | None = None) -> S
         rates=exchange_rates(extracts.pl, by=("pais", "anio")),
         largest=rankings.largest(of_companies, year),
         company_lines=lines.company_mix(extracts.lob, year),
-        market_lines=lines.market_mix_with_growth(extracts.lob, year).join(market_years, "pais", "left_semi"),
+        market_lines=market_lines.join(market_years, "pais", "left_semi"),
         leader_history=rankings.leader_history(of_companies, year),
         rankings=ranked,
         groups=listed_groups,

@@ -1,6 +1,6 @@
 """CSV and JSON for readers outside Spark.
 
-Each output is a folder of its own, ``folder/name``, and writing replaces only that.
+Each output is a file or a folder of its own, and writing replaces only that.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from primaledger import storage
+
 # RFC 4180 quoting. Spark's defaults would trim text and escape quotes with a backslash.
 CSV_OPTIONS = {
     "header": True,
@@ -30,7 +32,13 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) ->
     return spark.read.csv(f"{folder}/{name}", schema, multiLine=True, mode="FAILFAST", **CSV_OPTIONS)
 
 
-def write_json(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
+def write_json(frame: DataFrame, folder: str, name: str) -> None:
     """Write each row as one JSON document, with its nulls spelt out."""
-    writer = frame.write.partitionBy(*partition_by)
-    writer.json(f"{folder}/{name}", mode="overwrite", ignoreNullFields=False)
+    frame.write.json(f"{folder}/{name}", mode="overwrite", ignoreNullFields=False)
+
+
+def write_lines(lines: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write the column ``text`` as one file. Tasks sort and write it in parts, which are then joined."""
+    parts = f"{storage.scratch_folder(lines.sparkSession)}/parts"
+    lines.orderBy(*order).select("text").write.option("maxRecordsPerFile", 0).text(parts, compression="none")
+    storage.join_parts(lines.sparkSession, parts, path)

@@ -3,7 +3,8 @@
 import logging
 import re
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -13,12 +14,14 @@ from pyspark.sql.types import StructType
 
 from primaledger import storage
 from primaledger.errors import InputError
-from primaledger.functions.formulas import finite, literal
+from primaledger.functions.formulas import finite, literal, quoted
 from primaledger.operators.rows import extended
 
 log = logging.getLogger(__name__)
 
 SAVE_MODES = {"replace": "overwrite", "append": "append"}
+# Where a table's next version is written, and where the versions that it has had are kept.
+INCOMING, PREVIOUS = "_incoming", "_previous"
 
 
 class Stored(NamedTuple):
@@ -33,9 +36,9 @@ def storable(frame: DataFrame) -> DataFrame:
     cleaned = {}
     for name, data_type in frame.dtypes:
         if data_type in ("float", "double"):
-            cleaned[name] = finite(f"`{name}`")
+            cleaned[name] = finite(quoted(name))
         elif data_type in ("timestamp", "timestamp_ntz"):
-            cleaned[name] = f"to_date(`{name}`)"
+            cleaned[name] = f"to_date({quoted(name)})"
     return extended(frame, **cleaned)
 
 
@@ -91,9 +94,9 @@ class Warehouse:
             if not self.holds(table):
                 raise InputError(f"{table} has not been loaded into {self.location}")
             if self.dry_run:
-                return self.spark.read.parquet(self.path(table))
+                return self.spark.read.parquet(self.path(table), mergeSchema=True)
             self._create_schema()
-            self.spark.catalog.createTable(self.name(table), self.path(table), "parquet")
+            self.spark.catalog.createTable(self.name(table), self.path(table), "parquet", mergeSchema="true")
             if any(column.isPartition for column in self.spark.catalog.listColumns(self.name(table))):
                 self.spark.catalog.recoverPartitions(self.name(table))
         return self.spark.table(self.name(table))
@@ -103,7 +106,10 @@ class Warehouse:
         return frame if self.dry_run else storage.staged(frame)
 
     def write(self, frame: DataFrame, table: str, mode: str = "replace", partition_by: Sequence[str] = ()) -> Stored:
-        """Replace a table or append to it, creating schema and table if they are absent."""
+        """Replace a table or append to it, creating schema and table if they are absent.
+
+        A table is replaced only once its successor has been written in full. An append may bring new columns.
+        """
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
         rows = storable(frame)
@@ -111,21 +117,57 @@ class Warehouse:
             return Stored(rows, 0)
         self._create_schema()
         if mode == "append" and self.holds(table):
-            # Appending to a table that the catalog doesn't know would make Spark start it afresh.
-            self.read(table)
+            rows = self._fitted_to(table, rows)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table), format="parquet", mode=SAVE_MODES[mode], path=self.path(table))
+        if mode == "replace" and storage.has_files(self.spark, self.path(table)):
+            version = f"{table}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+            writer.parquet(f"{self.location}/{INCOMING}/{version}")
+            self._switch(table, version)
+            self.attach(table, self.path(table), rows.schema, partition_by)
+        else:
+            writer.saveAsTable(self.name(table), format="parquet", mode=SAVE_MODES[mode], path=self.path(table))
         return self._stored(table, frame.columns, written)
 
-    def replace_partitions(self, frame: DataFrame, table: str, partition_by: Sequence[str]) -> Stored:
-        """Replace the partitions that ``frame`` has rows for, and leave the table's others as they are."""
+    def _fitted_to(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` with all columns of a table, which in turn gets those that only ``rows`` have.
+
+        Reading the table also registers it. Appending to one that the catalog doesn't know would start it afresh.
+        """
+        held = self.read(table).schema
+        if new := [column for column in rows.schema.toNullable() if column.name not in held.names]:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({StructType(new).toDDL()})")
+        lacking = (column for column in held if column.name not in rows.columns)
+        return rows.select("*", *(F.lit(None).cast(column.dataType).alias(column.name) for column in lacking))
+
+    def _switch(self, table: str, version: str) -> None:
+        """Put a written version in a table's place. The files that were there are kept, for going back to."""
+        previous = f"{self.location}/{PREVIOUS}/{version}"
+        storage.move(self.spark, self.path(table), previous)
+        try:
+            storage.move(self.spark, f"{self.location}/{INCOMING}/{version}", self.path(table))
+        except Exception:
+            storage.move(self.spark, previous, self.path(table))
+            raise
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+
+    def replace_partitions(
+        self, frame: DataFrame, table: str, partition_by: Sequence[str], covering: Collection[str] = ()
+    ) -> Stored:
+        """Replace the partitions that ``frame`` has rows for, and leave the table's others as they are.
+
+        Values of the first partition column that the frame is ``covering`` are replaced even if it has no rows.
+        """
         rows = storable(frame)
         if self.dry_run:
             return Stored(rows, 0)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
+        written, first = Observation(), partition_by[0]
+        counts = {value: F.count_if(F.col(first) == value).alias(f"rows_{_identifier(value)}") for value in covering}
+        writer = rows.observe(written, F.count("*").alias("rows"), *counts.values()).write.partitionBy(*partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), mode="overwrite")
+        for value in covering:
+            if not written.get[f"rows_{value}"]:
+                rows.drop(first).limit(0).write.parquet(f"{self.path(table)}/{first}={value}", mode="overwrite")
         self.attach(table, self.path(table), rows.schema, partition_by)
         return self._stored(table, frame.columns, written)
 
@@ -161,7 +203,7 @@ class Warehouse:
     def _stored(self, table: str, columns: Sequence[str], written: Observation) -> Stored:
         n_rows = written.get["rows"]
         log.info("Wrote %d rows to %s", n_rows, self.name(table))
-        return Stored(self.spark.table(self.name(table)).selectExpr(*(f"`{name}`" for name in columns)), n_rows)
+        return Stored(self.spark.table(self.name(table)).selectExpr(*map(quoted, columns)), n_rows)
 
     def _create_schema(self) -> None:
         with self._schema_lock:

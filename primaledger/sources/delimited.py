@@ -1,12 +1,16 @@
 """Landed CSV files whose encoding and column order differ from file to file.
 
 ``spark.read.csv`` takes one encoding and one header for all files. Here each payload is decoded and split with
-built-in functions, so any mix of files is read in a single pass without a shuffle.
+built-in functions, so any mix of files is read in a single pass. The task that holds a file only cuts it into
+chunks at record ends. Those are spread over the cluster before their records and fields are split.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from primaledger.functions.formulas import quoted
+from primaledger.functions.numbers import to_whole
 from primaledger.operators.headers import HeaderRules
 from primaledger.operators.rows import computed_once
 
@@ -14,6 +18,7 @@ from primaledger.operators.rows import computed_once
 QUOTED = r'"(?:[^"]++|"")*+"?+'
 FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
+RECORDS_PER_CHUNK = 1_000
 
 
 def _unquoted(field: Column) -> Column:
@@ -38,19 +43,28 @@ def _decoded(files: DataFrame) -> DataFrame:
     return texts.withColumn("header", _fields(F.regexp_extract("text", RECORD, 0)))
 
 
+def headers(files: DataFrame, rules: HeaderRules) -> DataFrame:
+    """The normalised ``header`` of each file that has the required columns."""
+    return rules.accept(_decoded(files)).select("file_path", "header")
+
+
 def read_records(files: DataFrame, rules: HeaderRules) -> DataFrame:
     """The records of each file that has the required columns, numbered from 1 in ``line_no``.
 
     ``fields`` holds a record's texts, ``header`` the normalised names and ``at`` the wanted columns' positions.
     Quoted fields may hold commas, doubled quotes and line breaks. Empty lines are skipped.
     """
-    records = F.posexplode(F.regexp_extract_all("text", F.lit(RECORD), 0)).alias("line_no", "record")
+    of_file = ("file_path", "encoding", "header", "at")
+    chunks = F.regexp_extract_all("text", F.lit(rf"(?:(?:\r?\n)*+{RECORD}){{1,{RECORDS_PER_CHUNK}}}+"), 0)
+    records = F.regexp_extract_all("chunk", F.lit(RECORD), 0)
     return (
         rules.accept(_decoded(files))
-        .select("file_path", "encoding", "header", "at", records)
+        .select(*of_file, F.posexplode(chunks).alias("chunk_no", "chunk"))
+        .repartition("file_path", "chunk_no")
+        .select(*of_file, "chunk_no", F.posexplode(records).alias("place", "record"))
+        .withColumn("line_no", F.expr(f"chunk_no * {RECORDS_PER_CHUNK} + place"))
         .where("line_no > 0")
-        .withColumn("fields", _fields(F.col("record")))
-        .drop("record")
+        .select(*of_file, "line_no", _fields(F.col("record")).alias("fields"))
     )
 
 
@@ -58,3 +72,18 @@ def rejected(files: DataFrame, rules: HeaderRules) -> DataFrame:
     """Rejects: the files that lack required columns, as empty files and error pages do."""
     lacking = rules.locate(_decoded(files)).where("missing != ''")
     return lacking.selectExpr("file_path", "'missing_columns' AS reason", "missing AS detail")
+
+
+def with_types(texts: DataFrame, declared: StructType) -> DataFrame:
+    """Text columns with their ``declared`` types. Any other becomes a number if all its values are numbers."""
+
+    def typed(name: str) -> Column:
+        kind = types.get(name, "string")
+        return to_whole(quoted(name), kind) if kind in ("int", "bigint") else F.col(quoted(name)).try_cast(kind)
+
+    types = {column.name: column.dataType.simpleString() for column in declared}
+    others = [name for name in texts.columns if name not in types]
+    if others:
+        tests = (f"count(try_cast({name} AS double)) >= greatest(count({name}), 1)" for name in map(quoted, others))
+        types |= {name: "double" for name, is_numeric in zip(others, texts.selectExpr(*tests).first()) if is_numeric}
+    return texts.withColumns({name: typed(name) for name in texts.columns})

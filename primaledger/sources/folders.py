@@ -1,7 +1,5 @@
 """A folder of Parquet tables as the source of a job."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -10,7 +8,8 @@ from primaledger.errors import InputError
 from primaledger.sources.schemas import TABLES
 from primaledger.storage import exists
 
-log = logging.getLogger(__name__)
+# Spark skips files that are a week older than the newest it has seen, as moved and restored ones often are.
+ANY_AGE = "365000d"
 
 
 class TableFolder:
@@ -24,19 +23,15 @@ class TableFolder:
         in_warehouse = f"{self.path}/{name}"
         return in_warehouse if exists(self.spark, in_warehouse) else f"{in_warehouse}.parquet"
 
+    def has(self, name: str) -> bool:
+        return exists(self.spark, self.location(name))
+
     def table(self, name: str) -> DataFrame:
-        location = self.location(name)
-        if not exists(self.spark, location):
-            raise InputError(f"There is no table {name} in {self.path}")
-        return self.spark.read.schema(TABLES[name]).parquet(location)
+        return self.spark.read.schema(TABLES[name]).parquet(self._existing(name))
 
-    def optional(self, name: str) -> DataFrame | None:
-        """A table that a job can do without, or ``None`` if it isn't there."""
-        try:
-            return self.table(name)
-        except InputError as error:
-            log.warning("%s; going on without it", error)
-            return None
+    def as_filed(self, name: str) -> DataFrame:
+        """A table with every column that its files have, and not only the declared ones."""
+        return self.spark.read.parquet(self._existing(name), mergeSchema=True)
 
     def files(self, *feeds: str) -> DataFrame:
         """The landed files of some feeds."""
@@ -56,14 +51,22 @@ class TableFolder:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""
-        # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
-        pattern = f"{self.path}/{{{name},{name}.parquet}}"
-        return self._stream_reader(max_files_per_batch).schema(TABLES[name]).parquet(pattern)
+        return self._stream_tables([name], max_files_per_batch)
 
     def stream_files(self, feed: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The landed files of a feed as a stream."""
         return self.stream("landed_files", max_files_per_batch).where(F.col("feed") == feed)
 
+    def _existing(self, name: str) -> str:
+        if not self.has(name):
+            raise InputError(f"There is no table {name} in {self.path}")
+        return self.location(name)
+
+    def _stream_tables(self, names: list[str], max_files_per_batch: int | None) -> DataFrame:
+        # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
+        spellings = ",".join(f"{name},{name}.parquet" for name in names)
+        return self._stream_reader(max_files_per_batch).schema(TABLES[names[0]]).parquet(f"{self.path}/{{{spellings}}}")
+
     def _stream_reader(self, max_files_per_batch: int | None) -> DataStreamReader:
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("maxFileAge", ANY_AGE)
         return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader

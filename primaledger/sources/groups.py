@@ -1,44 +1,51 @@
 """Parent groups, which analysts keep as JSON documents of the form ``{country: {company: group}}``."""
 
-import json
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.operators.ranking import keep_first
-from primaledger.sources.payloads import unpack
+from primaledger.operators.rows import computed_once
 
 FEED = "group_config"
 
+# ``from_json`` turns values of any type into text. A mark at the start of every string tells which were text.
+MARK = "s"
+STRING = r'"((?:[^"\\]++|\\.)*+)"'
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _countries() -> Column:
+    """A payload's members as JSON text by marked key, repeated keys included; null if it is no valid object."""
+    marked = F.regexp_replace(F.regexp_replace(F.col("payload").cast("string"), r"\A\uFEFF", ""), STRING, f'"{MARK}$1"')
+    # The parser stops after one value. It reaches the object behind the document only if nothing lies between.
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(",{}]")), "array<map<string, string>>", STRICT)
+    return F.when(F.is_valid_utf8(F.col("payload").cast("string")) & (F.size(parsed) == 2), parsed[0])
+
+
+def _documents(files: DataFrame) -> DataFrame:
+    return computed_once(files.where(F.col("feed") == FEED), countries=_countries())
+
 
 def read_group_maps(files: DataFrame) -> DataFrame:
     """One row per document, country and company.
 
     Keys that start with ``_`` are notes. Values of the wrong type and documents that aren't valid JSON are passed
-    over, and of a key written twice the last counts. ``from_json`` cannot do this: it keeps both keys, and turns
-    values of any type into text.
+    over, and of a key written twice the last counts.
     """
-
-    def refuse(constant: str):
-        raise ValueError(f"{constant} is not JSON")
-
-    def members(value) -> list[tuple]:
-        return list(value.items()) if isinstance(value, dict) else []
-
-    def entries(payload: bytes) -> list[tuple]:
-        try:
-            document = json.loads(payload.decode("utf-8-sig"), parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return []
-        return [
-            tuple(text.encode(errors="replace").decode() for text in (country, company, group))
-            for country, companies in members(document)
-            for company, group in members(companies)
-            if not country.startswith("_") and isinstance(group, str)
-        ]
-
-    documents = files.where(f"feed = '{FEED}'")
-    return unpack(documents, entries, "pais string, empresa string, grupo string").drop("feed")
+    countries = _documents(files).select("file_path", F.posexplode("countries").alias("place", "pais", "members"))
+    countries = keep_first(countries, ["file_path", "pais"], [F.desc("place")])
+    companies = countries.where(f"NOT startswith(pais, '{MARK}_') AND startswith(members, '{{')").select(
+        "file_path", "pais", F.posexplode(F.from_json("members", "map<string, string>")).alias("at", "empresa", "grupo")
+    )
+    entries = keep_first(companies, ["file_path", "pais", "empresa"], [F.desc("at")])
+    unmarked = (f"substr({name}, 2) AS {name}" for name in ("pais", "empresa", "grupo"))
+    return entries.where(F.col("grupo").startswith(MARK)).selectExpr("file_path", *unmarked)
+
+
+def rejected(files: DataFrame) -> DataFrame:
+    """Rejects: the documents that are no JSON object in UTF-8."""
+    invalid = _documents(files).where("countries IS NULL")
+    return invalid.selectExpr("file_path", "'unreadable' AS reason", "'not a JSON object' AS detail")
 
 
 def newest(entries: DataFrame) -> DataFrame:

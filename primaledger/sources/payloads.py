@@ -1,13 +1,8 @@
-"""Landed files as rows: finding them, telling real filings from error pages, and unpacking them in tasks."""
+"""Landed files as rows: finding them, and telling real filings from error pages."""
 
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from primaledger.functions.lookups import first_match, lookup
 
@@ -22,7 +17,6 @@ CL_EXPORT_MARK = "SGFECUB"
 CL_EXPORT_MARK_WITHIN = 300
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-PAYLOAD_BYTES_PER_BATCH = 1 << 20
 
 
 def read_landed(reader: DataFrameReader | DataStreamReader, folders: str | list[str]) -> DataFrame:
@@ -66,30 +60,3 @@ def validate(files: DataFrame) -> DataFrame:
 def rejected(verdicts: DataFrame) -> DataFrame:
     """Rejects: the files that ``validate`` did not accept."""
     return verdicts.where("NOT accepted").selectExpr("file_path", "reason", "concat(n_bytes, ' bytes') AS detail")
-
-
-def unpack(files: DataFrame, decoder: Callable[[bytes], list[tuple]], columns: str) -> DataFrame:
-    """Apply ``decoder`` to each payload where it lies, giving ``file_path``, ``feed`` and ``columns``."""
-    schema = StructType.fromDDL(f"file_path string, feed string, {columns}")
-    row_type = pa.struct(to_arrow_schema(schema))
-
-    def weighed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, float]]:
-        """Each row with its share of its payload's bytes, so that a large file fills many batches and not one."""
-        for paths, feeds, payloads in (batch.columns for batch in batches):
-            for path, feed, stored in zip(paths.to_pylist(), feeds.to_pylist(), payloads):
-                payload = stored.as_py() or b""
-                decoded = decoder(payload)
-                yield from (((path, feed, *row), len(payload) / len(decoded)) for row in decoded)
-
-    def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, payload_bytes = [], 0
-        for row, weight in weighed_rows(batches):
-            rows.append(row)
-            payload_bytes += weight
-            if payload_bytes >= PAYLOAD_BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-                rows, payload_bytes = [], 0
-        if rows:
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-    return files.select("file_path", "feed", "payload").mapInArrow(unpack_partition, schema)

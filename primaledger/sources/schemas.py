@@ -30,8 +30,12 @@ def _text(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+# Tables whose rows are files: those that arrived singly, and those that came in whole deliveries.
+FILE_TABLES = ("landed_files", "delivered_files")
+FILES = "file_path string, feed string, period_end date, landed_at timestamp_ntz, payload binary"
+
 TABLES = {
-    "landed_files": "file_path string, feed string, period_end date, landed_at timestamp_ntz, payload binary",
+    **dict.fromkeys(FILE_TABLES, FILES),
     "sheet_cells": """
         file_path string, feed string, sheet string, sheet_idx int, row_no int, col_no int, cell_text string,
         cell_num double

@@ -1,29 +1,46 @@
 """XLSX workbooks as a cell table or as headed rows. Each file is unpacked once, and nothing is shuffled."""
 
-from collections.abc import Collection
-from functools import partial
+from collections.abc import Collection, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from primaledger.functions.lookups import first_match
 from primaledger.operators.headers import HeaderRules
 from primaledger.sources import xlsx
-from primaledger.sources.payloads import unpack
 
 # The decoder travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 BLOCK_COLUMNS = """
-    sheet string, sheet_idx int, block_no int, header array<string>,
+    file_path string, feed string, sheet string, sheet_idx int, block_no int, header array<string>,
     rows array<struct<row_no: int, cell_text: array<string>, cell_num: array<double>>>, error string
 """
 
 
 def read_sheets(files: DataFrame, sheets: Collection[str | int] | None = None) -> DataFrame:
     """All sheets, or those with the given names or positions, in blocks of rows; for a damaged file, its ``error``."""
-    return unpack(files, partial(xlsx.sheet_blocks, sheets=sheets), BLOCK_COLUMNS)
+    schema = StructType.fromDDL(BLOCK_COLUMNS)
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for paths, feeds, payloads in (batch.columns for batch in batches):
+            rows, n_cells = [], 0
+            for path, feed, payload in zip(paths.to_pylist(), feeds.to_pylist(), payloads):
+                for block in xlsx.sheet_blocks(payload.as_py() or b"", sheets):
+                    rows.append((path, feed, *block))
+                    n_cells += xlsx.cell_count(block)
+                    if n_cells >= xlsx.CELLS_PER_BLOCK:
+                        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+                        rows, n_cells = [], 0
+            if rows:
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    return files.select("file_path", "feed", "payload").mapInArrow(unpack, schema)
 
 
 def cells_of(blocks: DataFrame) -> DataFrame:
@@ -41,6 +58,11 @@ def unreadable(blocks: DataFrame) -> DataFrame:
     return blocks.where("error IS NOT NULL").selectExpr("file_path", "'unreadable' AS reason", "error AS detail")
 
 
+def without_cells(blocks: DataFrame) -> DataFrame:
+    """Rejects, with their feed: the readable files in which the wanted sheets are absent or empty."""
+    return blocks.where("sheet IS NULL AND error IS NULL").selectExpr("file_path", "feed", "'missing_sheet' AS reason")
+
+
 def read_headed_sheet(files: DataFrame, sheet: str | int, rules: HeaderRules) -> DataFrame:
     """The body rows of one sheet per workbook, as ``row_no``, ``cells`` and the columns' positions ``at``.
 

@@ -6,12 +6,13 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date, timedelta
 from functools import reduce
 from xml.etree import ElementTree
 
 ROWS_PER_BLOCK = 2_000
+CELLS_PER_BLOCK = 200_000
 MAX_COLUMNS = 16_384
 # Identifiers of the built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
 DATE_FORMATS = frozenset([*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58])
@@ -70,10 +71,10 @@ class _Workbook:
         cell_styles = styles.iterfind(f"{self.ns}cellXfs/{self.ns}xf")
         return {str(index) for index, style in enumerate(cell_styles) if int(style.get("numFmtId", 0)) in formats}
 
-    def _date_text(self, serial: float) -> str:
+    def _date_text(self, serial: float) -> str | None:
         # The 1900 calendar counts a 29 February that never was, as day 60.
         epoch = date(1904, 1, 1) if self.from_1904 else date(1899, 12, 31 if serial < 60 else 30)
-        return (epoch + timedelta(days=int(serial))).isoformat()
+        return (epoch + timedelta(days=int(serial))).isoformat() if 0 <= serial < (date.max - epoch).days + 1 else None
 
     def _value(self, cell: ElementTree.Element) -> str | float | None:
         kind = cell.get("t")
@@ -90,7 +91,7 @@ class _Workbook:
         if kind == "d":
             return stored[:10]
         number = float(stored)
-        return self._date_text(number) if cell.get("s", "0") in self.date_styles and 0 <= number < 2e6 else number
+        return self._date_text(number) or number if cell.get("s", "0") in self.date_styles else number
 
     def rows(self, path: str) -> Iterator[tuple[int, list, list]]:
         """The number, texts and numbers of each row that holds a cell; both lists are indexed by column."""
@@ -118,20 +119,45 @@ class _Workbook:
                 yield row_no, texts, numbers
 
 
-def sheet_blocks(payload: bytes, sheets: Collection[str | int] | None) -> list[tuple]:
+def _in_blocks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    block, n_cells = [], 0
+    for row in rows:
+        block.append(row)
+        n_cells += len(row[1])
+        if len(block) == ROWS_PER_BLOCK or n_cells >= CELLS_PER_BLOCK:
+            yield block
+            block, n_cells = [], 0
+    if block:
+        yield block
+
+
+def _blocks(workbook: _Workbook, sheets: Collection[str | int] | None) -> Iterator[tuple]:
+    for index, (name, path) in enumerate(workbook.sheets):
+        if sheets is None or name in sheets or index in sheets:
+            for block_no, rows in enumerate(_in_blocks(workbook.rows(path))):
+                if block_no == 0:
+                    header = rows[0][1] if rows[0][0] == 0 else []
+                yield name, index, block_no, header, rows, None
+
+
+def cell_count(block: tuple) -> int:
+    """The cells that a block spans, gaps included."""
+    return sum(len(texts) for _, texts, _ in block[4])
+
+
+def sheet_blocks(payload: bytes, sheets: Collection[str | int] | None) -> Iterable[tuple]:
     """The wanted sheets as ``(sheet, sheet_idx, block_no, header, rows, error)``, in blocks of rows.
 
-    A workbook that is damaged anywhere gives only its error. One without the sheets gives one empty block.
+    A workbook that is damaged anywhere gives only its error, so it is read to its end before any row leaves. If it
+    has more than one block's worth of cells, they are not held meanwhile, but read again one block at a time. A
+    workbook without the sheets gives one empty block.
     """
-    blocks = []
+    held, n_cells = [], 0
     try:
         workbook = _Workbook(payload)
-        for index, (name, path) in enumerate(workbook.sheets):
-            if sheets is None or name in sheets or index in sheets:
-                rows = list(workbook.rows(path))
-                header = rows[0][1] if rows and rows[0][0] == 0 else []
-                for block_no, start in enumerate(range(0, len(rows), ROWS_PER_BLOCK)):
-                    blocks.append((name, index, block_no, header, rows[start : start + ROWS_PER_BLOCK], None))
+        for block in _blocks(workbook, sheets):
+            n_cells += cell_count(block)
+            held = [*held, block] if n_cells <= CELLS_PER_BLOCK else []
     except DAMAGE as damage:
         return [(None, None, 0, [], [], f"{type(damage).__name__}: {damage}")]
-    return blocks or [(None, None, 0, [], [], None)]
+    return held or _blocks(workbook, sheets) if n_cells else [(None, None, 0, [], [], None)]

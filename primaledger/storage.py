@@ -7,6 +7,8 @@ set aside survives the loss of any executor.
 import re
 import tempfile
 import uuid
+from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,26 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    (file_system, old), (_, new) = _locate(spark, path), _locate(spark, to)
+    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {path} to {to}")
+
+
+def join_parts(spark: SparkSession, folder: str, path: str) -> None:
+    """Copy the part files of ``folder``, in order, into one file. Their bytes stream through a small buffer."""
+    (source, pattern), (target, location) = _locate(spark, f"{_escaped(folder)}/part-*"), _locate(spark, path)
+    if target.getUri().getScheme() == "file":
+        # A checksum file beside it would make the file unreadable once someone has corrected it.
+        target = target.getRawFileSystem()
+    parts = (found.getPath() for found in source.globStatus(pattern))
+    with closing(target.create(location, True)) as whole:
+        for part in sorted(parts, key=lambda part: int(part.getName().split("-")[1])):
+            with closing(source.open(part)) as piece:
+                getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(piece, whole, 1 << 20)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext
@@ -52,6 +74,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="primaledger-")
+        file_system, location = _locate(spark, Path(folder).as_uri())
+        file_system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -71,12 +95,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame) -> DataFrame:
+def staged(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute ``frame`` once and keep it on shared storage as Parquet.
 
     Unlike a checkpoint, this can be read column by column, and Spark knows its true size. A join therefore
     broadcasts it if it is small enough, and shuffles it otherwise.
     """
     path = f"{scratch_folder(frame.sparkSession)}/rows"
-    frame.write.parquet(path)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

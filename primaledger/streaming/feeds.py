@@ -16,6 +16,8 @@ CO_TOTALS = "sfc_annual_current"
 MX_POLICIES = "cnsf_asegurados_intake"
 
 CO_KEY = ("empresa", "id_empresa", "anio", "lob_l1_en", "cuenta_code")
+# Nearly every batch changes some total, so each year is cut by company into partitions that are rewritten alone.
+CO_BUCKETS = 16
 
 
 def _arrivals(source: TableFolder, target: Warehouse, table: str, max_files_per_batch: int | None) -> DataFrame:
@@ -32,7 +34,7 @@ def follow_ar_balances(source: TableFolder, target: Warehouse, max_files_per_bat
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*CO_KEY, "year_partition").agg(
+    return totals.groupBy(*CO_KEY, "year_bucket").agg(
         *named(
             valor=F.sum("valor"),
             months=F.bit_or("months"),
@@ -50,13 +52,13 @@ def follow_co_totals(source: TableFolder, target: Warehouse, max_files_per_batch
     amounts = colombia.lines(_arrivals(source, target, colombia.FILINGS, max_files_per_batch))
     contributions = regulators.from_colombia(amounts, source.table("account_map")).selectExpr(
         *CO_KEY,
-        "IF(anio BETWEEN 1900 AND 2200, anio, 0) AS year_partition",
+        f"IF(anio BETWEEN 1900 AND 2200, anio, 0) * 1000 + int(pmod(xxhash64(empresa), {CO_BUCKETS})) AS year_bucket",
         "valor",
         "coalesce(shiftleft(1, month(periodo)), 0) AS months",
         "periodo AS periodo_inicio",
         "periodo AS periodo_fin",
     )
-    current = KeyedTable(target, CO_TOTALS, CO_KEY, "year_partition", _add_up)
+    current = KeyedTable(target, CO_TOTALS, CO_KEY, "year_bucket", _add_up)
     totals = current.merge_available(contributions).selectExpr(
         *CO_KEY, "valor", "CAST(bit_count(months) AS bigint) AS n_periodos", "periodo_inicio", "periodo_fin"
     )

@@ -42,11 +42,13 @@ def table_folder(spark: SparkSession, folder: Path, **tables: Iterable[Mapping |
     return TableFolder(spark, str(folder))
 
 
-def add_part(folder: Path, table: str, rows: Iterable[Mapping | Sequence]) -> None:
+def add_part(folder: Path, table: str, rows: Iterable[Mapping | Sequence]) -> Path:
     """Add one file to a table that is a folder of files."""
     parts = folder / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    part = parts / f"part-{len(list(parts.iterdir()))}.parquet"
+    pq.write_table(_arrow(table, rows), part)
+    return part
 
 
 def _filled(grid: Grid) -> Iterable[tuple[int, int, object]]:

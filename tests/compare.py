@@ -32,15 +32,23 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
+def connect(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB, in this process, with a view of each input table in a folder."""
+    database = duckdb.connect()
+    for name in TABLES:
+        if files := [*Path(folder).glob(f"{name}.parquet"), *Path(folder).glob(f"{name}/**/*.parquet")]:
+            database.execute(f"CREATE VIEW {name} AS FROM read_parquet({list(map(str, files))})")
+    return database
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """Assert that ``frame`` has the columns, types and rows that DuckDB gets from ``sql`` on a folder of tables."""
-    with duckdb.connect() as database:
-        for name in TABLES:
-            if files := [*Path(folder).glob(f"{name}.parquet"), *Path(folder).glob(f"{name}/**/*.parquet")]:
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet({list(map(str, files))})")
+    with connect(folder) as database:
         result = database.execute(sql)
         types = {"VARCHAR": "string", "INTEGER": "int"}
         assert frame.dtypes == [
             (name, types.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description
         ]
-        assert_rows(frame, result.fetchall())
+        expected = result.fetchall()
+        assert expected, "The SQL gives no rows, so agreeing with it shows nothing"
+        assert_rows(frame, expected)

@@ -98,7 +98,7 @@ def test_full_income_replaces_only_the_chosen_countries(spark, tmp_path, warehou
         full_income_row("Chile ER 25", "2"),
         full_income_row("Peru ER 24", "3"),
     ]
-    result = provider.load_full_income(table_folder(spark, tmp_path / "1", provider_rows=first), warehouse)
+    result = provider.load_full_income(table_folder(spark, tmp_path / "1", provider_rows=first), warehouse, ["CL", "PE"])
     assert_rows(result.summary.select("pais", "n_rows", "n_repeats"), [("CL", 1, 1), ("PE", 1, 0)])
 
     second = table_folder(
@@ -111,6 +111,31 @@ def test_full_income_replaces_only_the_chosen_countries(spark, tmp_path, warehou
     assert_rows(warehouse.read("full_income_pe").select("pais", "valor"), [("PE", 9.0)])
 
 
+def test_full_income_never_returns_an_earlier_run_s_rows(spark, tmp_path, warehouse):
+    headers = {0: [None, None, "Sur"], 1: [None, None, "dic 2024"]}
+
+    def source(run: str, argentine_sheet: dict, *names: str) -> TableFolder:
+        argentine = cells("d/full_income/Argentina ER 24.xlsx", {"Cuadros": argentine_sheet})
+        rows = [full_income_row(name, run) for name in names]
+        return table_folder(spark, tmp_path / run, provider_rows=rows, sheet_cells=argentine)
+
+    provider.load_full_income(source("1", headers | {4: ["1", "Primas", 5]}, "Chile ER 24"), warehouse, countries=None)
+    second = source("2", headers, "Peru ER 24")
+    with pytest.raises(InputError, match="CL, CO, EC"):
+        provider.load_full_income(second, warehouse)
+    assert warehouse.read("full_income_ar").count() == 1
+    assert_rows(provider.load_full_income(second, warehouse, countries=None).table.select("pais"), [("PE",)])
+    assert warehouse.read("full_income_ar").count() == 0
+
+
+def test_workbooks_of_only_headers_do_not_wipe_a_loaded_table(spark, tmp_path, warehouse):
+    regulators.load_cl_statements(table_folder(spark, tmp_path / "1", sheet_cells=chilean_workbook("a", 2)), warehouse)
+    only_headers = table_folder(spark, tmp_path / "2", sheet_cells=chilean_workbook("a", 0))
+    with pytest.raises(InputError, match="No usable input"):
+        regulators.load_cl_statements(only_headers, warehouse)
+    assert warehouse.read("cmf_fecu").count() == 2
+
+
 def test_refreshing_views_twice_touches_no_data(spark, tmp_path, warehouse):
     source = table_folder(
         spark, tmp_path, annual_ledger=ledger_rows("A", "income", gross_premiums=1, claims_incurred=1)

@@ -7,27 +7,38 @@ import uuid
 import zipfile
 from collections import defaultdict
 from datetime import date
+from functools import partial
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from primaledger.concurrency import side_by_side
+from primaledger.feeds import colombia
+from primaledger.feeds.landing import LandingFolder
 from primaledger.jobs import intake, regulators
-from primaledger.plans import files, provider_sql, regulators_sql
+from primaledger.plans import files, files_sql, ledger_sql, provider_sql, regulators_sql, unpacked_sql
 from primaledger.plans.regulators import mx_policies_load
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
-from tests.compare import assert_matches_sql, assert_rows
+from primaledger.sources.schemas import CO_IDENTIFIERS
+from tests.builders import land
+from tests.compare import assert_matches_sql, assert_rows, connect
 
 
 @pytest.fixture(scope="module")
 def unpacked(spark, tables, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("unpacked"))
-    source, target = TableFolder(spark, tables), Warehouse(spark, folder, f"unpacked_{uuid.uuid4().hex}")
-    intake.unpack_workbooks(source, target)
-    intake.unpack_provider_sheets(source, target)
-    intake.unpack_ar_balances(source, target)
-    intake.unpack_co_filings(source, target)
-    shutil.copy(f"{tables}/account_map.parquet", folder)
+    """The input tables that the landed files unpack to, less the provider files whose names no reader takes."""
+    landing, folder = tmp_path_factory.mktemp("landing"), str(tmp_path_factory.mktemp("unpacked"))
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW landed_files AS FROM read_parquet('{tables}/*_files.parquet')")
+        ignored = f"SELECT file_path FROM ({files_sql.FILING_ROUTES}) WHERE route = 'ignored'"
+        database.sql(f"FROM landed_files WHERE file_path NOT IN ({ignored})").to_parquet(f"{landing}/landed_files")
+    source, target = TableFolder(spark, landing), Warehouse(spark, folder, f"unpacked_{uuid.uuid4().hex}")
+    jobs = (intake.unpack_workbooks, intake.unpack_provider_sheets, intake.unpack_ar_balances, intake.unpack_co_filings)
+    side_by_side(spark, *(partial(job, source, target) for job in jobs))
+    for name in ("account_map", "mx_income"):
+        shutil.copy(f"{tables}/{name}.parquet", folder)
     return folder
 
 
@@ -38,13 +49,63 @@ def unpacked(spark, tables, tmp_path_factory) -> str:
         (files.landed_ar_balances, regulators_sql.AR_BALANCES),
         (files.landed_co_lines, regulators_sql.CO_LINES),
         (files.landed_provider_income, provider_sql.INCOME_LEDGER),
+        (files.landed_provider_balance, unpacked_sql.BALANCES_OF_SIX_COUNTRIES),
+        (files.landed_full_income, unpacked_sql.FULL_INCOME_WITH_NUMERIC_CODES),
+        (files.landed_regulator_load, unpacked_sql.WORKBOOK_FEEDS_IN_ONE_SHAPE),
+        (files.landed_gold_ledger, ledger_sql.LEDGER),
     ],
-    ids=["ar_statements", "ar_balances", "co_lines", "provider_income"],
+    ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_load_from_bytes(spark, tables, unpacked, query, sql):
-    loaded = query(spark, tables)
-    assert not loaded.isEmpty()
-    assert_matches_sql(loaded, sql, unpacked)
+    assert_matches_sql(query(spark, tables), sql, unpacked)
+
+
+def test_the_report_from_bytes_is_the_report_on_the_ledger_that_sql_builds(spark, tables, unpacked, tmp_path):
+    with connect(unpacked) as database:
+        database.execute(f"COPY ({unpacked_sql.ANNUAL_LEDGER}) TO '{tmp_path}/annual_ledger.parquet'")
+    for name in ("insurer_groups", "bulletin_pages"):
+        shutil.copy(f"{tables}/{name}.parquet", tmp_path)
+    assert_matches_sql(files.landed_market_report(spark, tables), unpacked_sql.AUDITED_HEADLINE_FIGURES, str(tmp_path))
+
+
+def test_a_landed_file_is_listed_as_rejected_if_and_only_if_it_gives_no_rows(spark, tables, unpacked):
+    traced = (
+        regulators_sql.AR_STATEMENTS,
+        regulators_sql.PE_STATEMENTS,
+        regulators_sql.PE_PREMIUMS,
+        regulators_sql.MX_RESULTS,
+        provider_sql.INCOME_LEDGER,
+        provider_sql.FULL_INCOME_WIDE_ROWS,
+        unpacked_sql.BALANCES_OF_SIX_COUNTRIES,
+        "FROM provider_rows WHERE feed = 'full_income' AND file_path NOT LIKE '%/Argentina%'",
+        "FROM sheet_cells WHERE feed = 'cl_statements' AND sheet_idx = 0 AND row_no = 5",
+        "FROM ar_balances",
+        "FROM co_filings",
+    )
+    with connect(unpacked) as database:
+        read = {path for sql in traced for (path,) in database.execute(f"SELECT file_path FROM ({sql})").fetchall()}
+        landed = {path for (path,) in database.execute(f"SELECT file_path FROM '{tables}/*_files.parquet'").fetchall()}
+    for query in (mx_policies_load, files.group_map_read):
+        read |= {row.file_path for row in query(spark, tables).select("file_path").distinct().collect()}
+    rejects = files.landed_file_rejects(spark, tables).where("reason != 'sheet_without_companies'").collect()
+    assert {row.file_path for row in rejects} == landed - read
+    assert {"ignored", "undated", "unreadable", "missing_columns"} <= {row.reason for row in rejects}
+
+
+def test_new_colombian_columns_are_stored_reported_and_appended(spark, tmp_path, warehouse):
+    def export(more_header: str, fields: str) -> bytes:
+        return f"{','.join(CO_IDENTIFIERS)},{more_header}\n2025,3,,, Andes ,,,,,{fields}".encode()
+
+    land(tmp_path / "1", {"d/co_filings/a.csv": export("Soat,Total,Periodo,,Line_No", "0,x,7,8,9")})
+    land(tmp_path / "2", {"d/co_filings/b.csv": export("Cíber (`%`),Drones,drones,Total", "1.5,2,3,4")})
+    land(tmp_path / "2", {"d/co_filings/c.csv": b"otra_columna\n1"})
+    for run, mode in (("1", "replace"), ("2", "append")):
+        result = regulators.load_co_filings(LandingFolder(spark, tmp_path / run), warehouse, mode)
+    rows = colombia.with_listed_amounts(result.table).orderBy("file_path").collect()
+    assert {(row.line_no, row.periodo, row.nombre_entidad) for row in rows} == {(1, date(2025, 3, 1), "Andes")}
+    assert [row.amounts for row in rows] == [[("soat", 0)], [("ciber_(`%`)", 1.5), ("drones", 2), ("total", 4)]]
+    assert_rows(result.summary.select("n_rows", "n_columns", "new_lines"), [(2, 65, ["ciber_(`%`)", "drones"])])
+    assert_rows(result.rejects.select("file_path"), [("d/co_filings/c.csv",)])
 
 
 def test_a_warehouse_of_unpacked_tables_is_a_source(spark, unpacked, warehouse):

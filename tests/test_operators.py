@@ -110,9 +110,10 @@ def test_sheet_rows_are_indexed_by_column_despite_gaps(spark):
 
 
 def test_numeric_cells_are_written_out_in_plain_digits(spark):
-    sheet = frame(spark, "sheet_cells", cells("d/f/x", {"s": [[2020.0, -12345678.25, 0.00001, 0.0, " 7 "]]}))
+    texts = ["2020", "-12345678.25", "0.00001", "0", "1" + "0" * 25, "-0." + "0" * 19 + "123", "12345678", "0.1"]
+    sheet = frame(spark, "sheet_cells", cells("d/f/x", {"s": [[*map(float, texts), " 7 ", float("nan")]]}))
     written = sheet.select("col_no", grid.written_form(grid.this_cell()))
-    assert_rows(written, enumerate(["2020", "-12345678.25", "0.00001", "0", " 7 "]))
+    assert_rows(written, enumerate([*texts, " 7 ", None]))
 
 
 def test_melt_drops_only_nulls(spark):

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from primaledger.ledger.regulators import annual
 from primaledger.plans import files, indicators, ledger, monitoring, provider, questions, regulators, report
 
 
@@ -25,6 +26,7 @@ def plan(spark, tables, setting, capsys):
 @pytest.mark.parametrize(
     "query",
     [
+        files.group_map_read,
         regulators.ar_sheet_headers,
         regulators.pe_company_blocks,
         provider.provider_file_rates,
@@ -46,14 +48,45 @@ def test_no_python_no_cross_join_no_forced_broadcast_and_no_single_partition(pla
     assert not re.search("Python|Arrow|Cartesian|Broadcast|SinglePartition", plan(query))
 
 
-@pytest.mark.parametrize(
-    "query", [files.workbook_cells_read, files.provider_sheet_read, files.ar_csv_read, files.co_csv_read]
-)
-def test_files_are_read_in_one_pass_without_a_shuffle(plan, query):
+@pytest.mark.parametrize("query", [files.workbook_cells_read, files.provider_sheet_read])
+def test_workbooks_are_read_in_one_pass_without_a_shuffle(plan, query):
     text = plan(query)
     assert text.count("FileScan") == 1 and "Exchange" not in text
 
 
+@pytest.mark.parametrize("query", [files.ar_csv_read, files.co_csv_read])
+def test_csv_files_are_read_in_one_pass_and_spread_by_chunk_before_their_fields_are_split(plan, query):
+    above, below = plan(query).split("Exchange")
+    assert below.count("FileScan") == 1 and "chunk_no" in below.splitlines()[0]
+    assert "record#" in above and "record#" not in below
+
+
+@pytest.mark.parametrize("query, costly", [(ledger.gold_ar, "WindowGroupLimit"), (ledger.gold_co, "Expand")])
+def test_unmapped_accounts_go_before_rows_are_deduplicated_or_melted(plan, query, costly):
+    assert "LeftSemi" in plan(query).rpartition(costly)[2]
+
+
+def test_only_mapped_chilean_columns_are_melted(plan):
+    assert "account_map" in plan(ledger.gold_cl).rpartition("partial_collect_list")[2].partition("FileScan")[2]
+    assert plan(ledger.gold_cl).count("account_map.parquet") == 2
+
+
+def test_yearly_totals_are_hash_aggregates(plan):
+    text = plan(lambda spark, folder: annual(ledger.gold_mx(spark, folder)))
+    assert "HashAggregate" in text and not re.search("collect_set|ObjectHash|Sort", text)
+
+
+def test_peruvian_rows_are_assembled_once_before_headings_are_carried_down(plan):
+    assert not re.search("sheet_cells|collect_list", plan(ledger.gold_pe))
+
+
+@pytest.mark.parametrize("query", [report.audit_top_companies, report.audit_fx_consistency, report.audit_summary])
+def test_an_audit_reads_the_ledger_at_most_twice(plan, query):
+    text = plan(query)
+    reads_company_totals = "primaledger-" in text
+    assert text.count("annual_ledger.parquet") + reads_company_totals <= 2
+
+
 def test_company_metrics_take_one_pruned_scan_and_one_shuffle(plan):
     text = plan(indicators.company_metrics)
     assert (text.count("FileScan"), text.count("Exchange")) == (1, 1)

@@ -5,6 +5,7 @@ import pytest
 from primaledger.errors import InputError
 from primaledger.feeds import argentina, chile, colombia, ecuador, mexico, peru, titles
 from primaledger.ledger import regulators
+from primaledger.monitoring.periods import latest_complete
 from tests.builders import cells, chilean_workbook, frame
 from tests.compare import assert_rows
 
@@ -110,11 +111,15 @@ def test_chilean_rows_end_at_the_last_total_and_general_insurers_files_win(spark
 def test_chilean_companies_are_counted_up_to_the_first_gap(spark):
     with_gap = [cell for cell in chilean_workbook("gap", 9) if cell[4:6] != (10, 1)]
     found = sheet_cells(spark, with_gap, chilean_workbook("none", 0), chilean_workbook("cmf_fecu_sv_2025Q4.xls", 50))
-    assert_rows(
-        chile.filed_companies(found).drop("file_path"), [(None, None, 4), (None, None, 0), ("sv", YEAR_END, 34)]
-    )
-    with pytest.raises(ValueError):
-        chile.has_companies(35)
+    counted = chile.filed_companies(found, enough=34).drop("file_path")
+    assert_rows(counted, [(None, None, 4), (None, None, 0), ("sv", YEAR_END, 34)])
+
+
+def test_any_number_of_companies_can_be_required(spark):
+    found = sheet_cells(spark, *(chilean_workbook("cmf_fecu_sg_2025Q4.xls", n, f"d{n}") for n in (39, 50, 62, 130)))
+    assert_rows(chile.filed_companies(found, enough=500).select("n_companies"), zip([39, 50, 62, 130]))
+    complete = latest_complete(found, date(2026, 8, 11), min_companies=40).where("period_end IS NOT NULL")
+    assert_rows(complete.select("delivery"), zip(["d50", "d62", "d130"]))
 
 
 def test_the_colombian_form_is_typed_melted_and_conformed(spark):

@@ -9,8 +9,7 @@ from primaledger.errors import InputError
 from primaledger.indicators.extracts import Extracts, history
 from primaledger.jobs import report as jobs
 from primaledger.plans.report import market_report_document
-from primaledger.report import audit, document, news, reading, sections
-from primaledger.sinks.files import write_json
+from primaledger.report import audit, news, reading
 from primaledger.sources.folders import TableFolder
 from tests.builders import frame, ledger_rows, table_folder
 from tests.compare import assert_rows
@@ -97,26 +96,40 @@ def test_the_report_is_one_document_even_if_it_may_not_be_published(output):
 
 
 def test_the_document_query_gives_what_is_published(spark, source, output):
-    (row,) = market_report_document(spark, source.path).collect()
+    lines = market_report_document(spark, source.path).orderBy("part", "place").collect()
     published = only_document(output / jobs.REPORT)
     published["contract"]["generated_at"] = None
-    assert json.loads(row.document) == {"volume": 1, **published}
+    assert json.loads("".join(line.text for line in lines)) == published
 
 
-def test_long_lists_continue_in_further_volumes_and_lose_nothing(spark, source, output, tmp_path):
-    report = sections.compute(jobs.load_snapshots(spark, str(output)), 2025, source.table("insurer_groups"))
-    write_json(
-        document.nest(report, news.headlines(source.table("bulletin_pages")), page_size=2),
-        str(tmp_path),
-        jobs.REPORT,
-        ["volume"],
-    )
-    volumes = [only_document(folder) for folder in sorted((tmp_path / jobs.REPORT).glob("volume=*"))]
-    pages = [volume["country_data"]["CL"]["rankings"]["gwp_usd_mm"] for volume in volumes]
-    assert [len(page) for page in pages] == [2, 2, 1]
-    assert sum(pages, []) == only_document(output / jobs.REPORT)["country_data"]["CL"]["rankings"]["gwp_usd_mm"]
-    paged, whole = (reading.headline_figures(jobs.read_report(spark, str(folder))) for folder in (tmp_path, output))
-    assert_rows(paged, whole.collect())
+def test_a_large_market_is_one_document_whose_long_lists_are_in_no_single_row(spark, tmp_path):
+    # The name is made up to look like the document's own markup.
+    names = [f"C{n}" for n in range(2_499)] + ['{"@list":"' + "0" * 64 + '"}\n\t{"\u2028']
+    ledger = [row for n, name in enumerate(names) for row in ledger_rows(name, gross_premiums=n + 1)]
+    summary = jobs.publish_report(table_folder(spark, tmp_path, annual_ledger=ledger), str(tmp_path), 2025).summary
+    assert_rows(summary.select("n_insurers", "n_listed", "n_groups", "top_group"), [(2_500, 60, 2_500, names[-1])])
+
+    chile = only_document(tmp_path / jobs.REPORT)["country_data"]["CL"]
+    rankings = [chile[kind]["gwp_usd_mm"] for kind in ("rankings", "grouped_rankings")]
+    for entries in (*rankings, chile["grouped_insurers"]):
+        assert [entry["name"] for entry in entries] == names[::-1]
+    assert jobs.read_report(spark, str(tmp_path)).entries.count() == 3 * 2_500
+
+
+def test_a_report_that_was_laid_out_anew_gives_the_same_figures(spark, output, tmp_path):
+    (tmp_path / "copy.json").write_text(json.dumps(only_document(output / jobs.REPORT), indent="\t"))
+    copy, own = (reading.headline_figures(jobs.read_report(spark, str(at))) for at in (tmp_path / "copy.json", output))
+    assert_rows(own.select("pais", "n_groups", "top_group", "n_articles"), [("CL", 4, "C5", 3), ("PE", 0, None, 3)])
+    assert_rows(copy, own.collect())
+
+
+def test_unreadable_groups_and_news_leave_the_report_standing(spark, tmp_path, caplog):
+    source = table_folder(spark, tmp_path, annual_ledger=company("A", 10.0))
+    for name in ("insurer_groups", "bulletin_pages"):
+        (tmp_path / f"{name}.parquet").write_bytes(b"Damage made up for the test")
+    summary = jobs.publish_report(source, str(tmp_path), 2025).summary
+    assert_rows(summary.select("top_insurer", "n_groups", "n_articles"), [("A", 0, 0)])
+    assert "without groups" in caplog.text and "without news" in caplog.text
 
 
 def test_a_replay_needs_only_the_snapshots(spark, source, tmp_path):
@@ -150,10 +163,32 @@ def test_the_audit_passes_a_true_report_and_fails_an_altered_one(source, output,
     assert result.summary.first().overall == "FAIL"
 
 
-def test_a_loss_ratio_on_gross_premiums_is_not_the_published_one(source):
-    ledger = source.table("annual_ledger")
-    checks = audit.market_checks(ledger, audit.Published.from_ledger(ledger, 2025), audit.ON_GROSS_PREMIUMS)
-    assert_rows(checks.select("pais", "source_value", "status"), [("CL", 1 / 3, "FAIL"), ("UY", 1 / 3, "FAIL")])
+def test_the_original_rules_double_a_market_and_fail_its_loss_ratio(spark, tmp_path):
+    ledger = [*company("A", 60), *company("B", 30), *company("C", 12), *company(" Totales", 102)]
+    checks = jobs.compare_rules(table_folder(spark, tmp_path, annual_ledger=ledger), str(tmp_path), 2025).table
+
+    def passed(value: float) -> tuple:
+        return value, value, "PASS"
+
+    assert_rows(
+        checks.drop("pais"),
+        [
+            ("gwp_market", None, *passed(102.0), *passed(204.0), False),
+            ("lob_gwp_sum", None, *passed(102.0), *passed(204.0), False),
+            ("balance_sheet", None, *passed(204.0), *passed(408.0), False),
+            ("retention_rate", None, *passed(0.5), *passed(0.5), False),
+            ("loss_ratio", None, 0.666667, 2 / 3, "PASS", 0.666667, 1 / 3, "FAIL", True),
+            ("technical_margin", None, 0.029412, 3 / 102, "PASS", 0.019608, 4 / 204, "PASS", False),
+            ("fx_rate", None, None, 2.0, "PASS", None, 2.0, "PASS", False),
+            ("gwp_company", "A", *passed(60.0), *passed(60.0), False),
+            ("gwp_company", "B", *passed(30.0), *passed(30.0), False),
+            ("gwp_company", "C", *passed(12.0), None, None, None, True),
+            ("gwp_company", " Totales", None, None, None, None, 102.0, "WARN", True),
+        ],
+    )
+    chile = only_document(tmp_path / "original" / jobs.REPORT)["country_data"]["CL"]
+    assert chile["annual_history"][0]["market"]["n_insurers"] == 4
+    assert [entry["name"] for entry in chile["insurers"] + chile["rankings"]["gwp_usd_mm"]] == [*"ABCABC"]
 
 
 def test_grades(spark):

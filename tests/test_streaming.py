@@ -1,4 +1,6 @@
+import os
 import random
+import time
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -6,12 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from primaledger.errors import InputError
+from primaledger.feeds.landing import LandingFolder
 from primaledger.plans import incremental, incremental_sql, regulators, regulators_sql
 from primaledger.sources.folders import TableFolder
+from primaledger.sources.schemas import AR_BALANCE_COLUMNS, CO_IDENTIFIERS
 from primaledger.streaming import feeds
-from tests.builders import add_part, frame, landed, xlsx
+from tests.builders import add_part, frame, land, landed, xlsx
 from tests.compare import assert_matches_sql, assert_rows
 
+POLICY_HEADER = ["FECHA_CORTE", "DESC_ENTIDADFEDERATIVA", "DESC_RAMO", "NUM_ASEG_VIG", "NUM_SIN"]
 ACCOUNTS = [("co", "PRIMAS", "gross_premiums", "Premium Flow", "Premiums")]
 
 
@@ -81,6 +86,53 @@ def test_a_quarter_is_rewritten_only_for_a_record_that_beats_a_stored_one(spark,
     assert rows == {(None, "a"), (2, "c")} and not files & first_files
 
 
+def test_a_batch_for_one_company_leaves_most_of_its_year_s_files_alone(spark, tmp_path, warehouse):
+    def arrive(n_companies: int) -> set:
+        records = [colombian_record("2025", "1", "1") | {"nombre_entidad": f"C{n}"} for n in range(n_companies)]
+        add_part(tmp_path, "co_filings", records)
+        feeds.follow_co_totals(TableFolder(spark, str(tmp_path)), warehouse)
+        return set(warehouse.read(feeds.CO_TOTALS).select("_metadata.file_path").collect())
+
+    add_part(tmp_path, "account_map", ACCOUNTS)
+    before, after = arrive(40), arrive(1)
+    assert len(before) > 10 and len(before - after) == 1
+    assert_rows(warehouse.read(feeds.CO_TOTALS).groupBy().sum("valor"), [(41.0,)])
+
+
+def one_record_file(feed: str, company: str) -> tuple[bytes, dict | None]:
+    """A file with one record, and that record as a row of the feed's table if it has one."""
+    if feed == "mx_policies":
+        return xlsx({"Base": [POLICY_HEADER, [date(2025, 3, 31), company, "Vida", 10]]}), None
+    if feed == "ar_balances":
+        record = dict.fromkeys(AR_BALANCE_COLUMNS, company) | {"indice_tiempo": "2025-01-01"}
+    else:
+        record = dict.fromkeys(CO_IDENTIFIERS[1:], company) | {"a_o": "2025", "nombre_subcuenta": "PRIMAS", "soat": "5"}
+    return f"{','.join(record)}\n{','.join(record.values())}".encode(), record
+
+
+@pytest.mark.parametrize("folder", [TableFolder, LandingFolder])
+@pytest.mark.parametrize(
+    "follow, feed",
+    [
+        (feeds.follow_ar_balances, "ar_balances"),
+        (feeds.follow_co_totals, "co_filings"),
+        (feeds.follow_mx_policies, "mx_policies"),
+    ],
+)
+def test_a_file_that_looks_a_year_old_is_taken_in(spark, tmp_path, warehouse, follow, feed, folder):
+    add_part(tmp_path, "account_map", ACCOUNTS)
+    for company, age_in_days in (("1", 0), ("2", 365)):
+        name, (payload, record) = f"d/{feed}/{company}", one_record_file(feed, company)
+        if folder is LandingFolder:
+            land(tmp_path, {name: payload})
+            file = tmp_path / name
+        else:
+            file = add_part(tmp_path, *((feed, [record]) if record else ("landed_files", landed({name: payload}))))
+        os.utime(file, (time.time() - age_in_days * 86_400,) * 2)
+        result = follow(folder(spark, str(tmp_path)), warehouse)
+    assert result.table.count() == 2
+
+
 def test_a_first_batch_without_usable_records_is_no_obstacle(spark, tmp_path, warehouse):
     source = TableFolder(spark, str(tmp_path))
     add_part(tmp_path, "account_map", ACCOUNTS)
@@ -98,8 +150,7 @@ def test_a_table_without_its_stream_s_progress_is_left_alone(spark, tables, ware
 
 
 def test_each_policy_workbook_is_appended_once_and_bad_ones_are_listed(spark, tmp_path, warehouse):
-    header = ["FECHA_CORTE", "DESC_ENTIDADFEDERATIVA", "DESC_RAMO", "NUM_ASEG_VIG", "NUM_SIN"]
-    workbook = xlsx({"Base": [header, [date(2025, 3, 31), "Sonora", "Vida", 10]]})
+    workbook = xlsx({"Base": [POLICY_HEADER, [date(2025, 3, 31), "Sonora", "Vida", 10]]})
     source = TableFolder(spark, str(tmp_path))
     for arrivals in (
         {"a/mx_policies/1.xlsx": workbook, "a/mx_policies/2.xlsx": b""},

@@ -8,11 +8,11 @@ import unicodedata
 import pyarrow.parquet as pq
 
 from primaledger.feeds import argentina, colombia
-from primaledger.jobs import intake
+from primaledger.feeds.landing import LandingFolder
 from primaledger.plans import files as queries
 from primaledger.sources import delimited, groups, payloads
 from primaledger.sources.schemas import AR_BALANCE_COLUMNS, CO_IDENTIFIERS
-from tests.builders import frame, landed, xlsx
+from tests.builders import frame, land, landed
 from tests.compare import assert_rows
 
 
@@ -58,7 +58,8 @@ def colombian_by_hand(contents: dict[str, bytes]):
                 yield from ((path, line_no, *identifiers, name, text) for name, text in record.items())
 
 
-def test_arbitrary_text_splits_as_python_s_csv_reader_splits_it(spark):
+def test_arbitrary_text_splits_as_python_s_csv_reader_splits_it(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "RECORDS_PER_CHUNK", 3)
     generator = random.Random(4)
     # Made-up noise: stray and unclosed quotes, empty lines, short and long records.
     pieces = [",", ",", ",", '"', '""', "\n", "\r\n", "a", "ñ", " ", "\\", "$1"]
@@ -77,6 +78,24 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert_rows(records.select("cia_id", "cia_denominacion"), [("1", name), ("2", "Norte")])
 
 
+def test_a_large_file_is_parsed_by_several_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    text = ",".join(AR_BALANCE_COLUMNS) + "".join(f'\n\n{n},"Andes\n{n}"' for n in range(1, 20_001))
+    records = argentina.balance_records(files(spark, {"d/ar_balances/a.csv": text.encode()}))
+    rows = records.selectExpr("line_no", "cia_id", "cia_denominacion", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in rows) == [(n, str(n), f"Andes\n{n}") for n in range(1, 20_001)]
+    assert len({row.task for row in rows}) > 2
+
+
+def test_a_large_ecuadorian_export_is_staged_in_parts_with_declared_and_found_types(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("primaledger.feeds.landing.EXPORT_ROWS_PER_FILE", 10)
+    text = "expediente,anio,nueva,texto\n" + "".join(f'{n},2025.0,{n}.5,"a\n{n}"\n' for n in range(35))
+    land(tmp_path, {"d/ec_ranking/a.csv": text.encode()})
+    ranking = LandingFolder(spark, str(tmp_path)).table("ec_ranking")
+    assert len(ranking.inputFiles()) == 4
+    assert_rows(ranking, [(n, 2025, n + 0.5, f"a\n{n}") for n in range(35)])
+
+
 def test_landed_csv_files_match_python_s_reading(spark, tables):
     assert_rows(queries.ar_csv_read(spark, tables), argentine_by_hand(stored_payloads(tables, "ar_balances")))
     assert_rows(queries.co_csv_read(spark, tables), colombian_by_hand(stored_payloads(tables, "co_filings")))
@@ -103,6 +122,8 @@ def test_group_maps_skip_notes_and_wrong_types(spark):
         "b": b"",
         "c": b"[1]",
         "d": b'{"AR": {"x": "y"}} junk',
+        "f": b"{'AR': {'x': 'y'}}",
+        "g": b'{"AR": {"x": "y", "z": NaN}}',
         "e": b'{"AR": {"\xf1": "y"}}',
     }
     entries = groups.read_group_maps(files(spark, {f"d/group_config/{name}": data for name, data in contents.items()}))
@@ -138,21 +159,3 @@ def test_payloads_are_rejected_for_the_first_rule_they_break(spark):
     }
     verdicts = payloads.validate(files(spark, {path: payload for path, (payload, _) in cases.items()}))
     assert_rows(verdicts.select("file_path", "reason"), [(path, reason) for path, (_, reason) in cases.items()])
-
-
-def test_all_feeds_rejects_come_in_one_list(spark):
-    contents = {
-        "d/ar_statements/a.xlsx": b"<html>",
-        "d/ar_balances/a.csv": b"",
-        "d/ar_balances/fine.csv": ",".join(AR_BALANCE_COLUMNS).encode(),
-        "d/mx_policies/a.xlsx": b"PK",
-        "d/provider_income/Chile 24.xlsx": xlsx({"Hoja1": [["x"]]}),
-        "d/full_income/Argentina ER 24.xlsx": xlsx({"Cuadros": [["x"]]}),
-    }
-    expected = [
-        ("d/ar_statements/a.xlsx", "bad_signature"),
-        ("d/ar_balances/a.csv", "missing_columns"),
-        ("d/mx_policies/a.xlsx", "unreadable"),
-        ("d/provider_income/Chile 24.xlsx", "missing_sheet"),
-    ]
-    assert_rows(intake.rejects(files(spark, contents)).drop("detail"), expected)

@@ -42,6 +42,28 @@ def test_a_later_run_appends_to_a_table_that_the_catalog_forgot(spark, warehouse
     assert_rows(later.table, [("AR", 1), ("CL", 2)])
 
 
+@pytest.mark.parametrize("partition_by", [(), ("pais",)])
+def test_a_replacement_that_fails_leaves_the_old_table_and_one_that_succeeds_keeps_it(spark, warehouse, partition_by):
+    old = frame(spark, "n int, pais string", [(1, "AR")])
+    warehouse.write(old, "t", partition_by=partition_by)
+    with pytest.raises(Exception, match="made up for the test"):
+        failing = spark.range(1).selectExpr("int(raise_error('A failure made up for the test')) AS n", "'CL' AS pais")
+        warehouse.write(failing, "t", partition_by=partition_by)
+    for reader in (warehouse, without_its_catalog(warehouse)):
+        assert_rows(reader.read("t"), [(1, "AR")])
+
+    warehouse.write(warehouse.read("t").selectExpr("n + 0.5D AS v", "'CL' AS pais"), "t", partition_by=partition_by)
+    assert_rows(warehouse.read("t"), [(1.5, "CL")])
+    assert_rows(spark.read.parquet(f"{warehouse.location}/_previous/t/*").select("n"), [(1,)])
+
+
+def test_an_append_may_add_and_lack_columns(spark, warehouse):
+    warehouse.write(frame(spark, "a int, b int", [(1, 2)]), "t")
+    warehouse.write(frame(spark, "`c (new)` int, a int", [(4, 3)]), "t", "append")
+    for reader in (warehouse, without_its_catalog(warehouse)):
+        assert_rows(reader.read("t").select("a", "b", "c (new)"), [(1, 2, None), (3, None, 4)])
+
+
 def test_one_schema_cannot_stand_for_two_folders(spark, warehouse, tmp_path):
     warehouse.write(frame(spark, "n int", [(1,)]), "t")
     with pytest.raises(InputError, match="belongs to"):

@@ -1,10 +1,11 @@
 import random
+import tracemalloc
 from datetime import date
 
 from primaledger.feeds import mexico, provider
 from primaledger.operators.rows import loadable, rejects_of
 from primaledger.sources import workbooks
-from primaledger.sources.xlsx import ROWS_PER_BLOCK, sheet_blocks
+from primaledger.sources.xlsx import ROWS_PER_BLOCK, cell_count, sheet_blocks
 from tests.builders import cells, frame, landed, xlsx, xlsx_of_xml
 from tests.compare import assert_rows
 
@@ -64,6 +65,26 @@ def test_only_date_formats_make_dates_in_either_calendar(spark):
     assert_rows(values(spark, from_1904), [(0, 0, "2029-04-01", None), (0, 1, None, 45747.0)])
 
 
+def test_the_last_day_of_the_calendar_is_a_date_and_the_number_after_it_is_not():
+    sheet = {"s": "<row><c><v>2958465.5</v></c><c><v>2958466</v></c><c><v>-1</v></c></row>"}
+    ((*_, rows, _),) = sheet_blocks(xlsx_of_xml(sheet, styles='<cellXfs><xf numFmtId="14"/></cellXfs>'), None)
+    assert rows == [(0, ["9999-12-31", None, None], [None, 2958466.0, -1.0])]
+
+
+def test_a_large_workbook_is_held_a_block_at_a_time_and_late_damage_still_gives_no_rows(monkeypatch):
+    monkeypatch.setattr("primaledger.sources.xlsx.CELLS_PER_BLOCK", 1_000)
+    rows = f"<row>{'<c><v>1.5</v></c>' * 100}</row>" * 1_000
+    payload = xlsx_of_xml({"s": rows})
+    tracemalloc.start()
+    n_cells = sum(map(cell_count, sheet_blocks(payload, None)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_cells == 100_000 and peak < 15 * n_cells
+    # The damage is made up for the test.
+    ((*_, no_rows, error),) = sheet_blocks(xlsx_of_xml({"s": rows + "<row><c>"}), None)
+    assert error and not no_rows
+
+
 def test_named_sheets_keep_their_place_in_the_workbook(spark):
     book = files(spark, {"d/f/a.xlsx": xlsx({"One": [["x"]], "Two": [["y"]]})})
     assert_rows(read_cells(book, ["Two"]).select("sheet", "sheet_idx", "cell_text"), [("Two", 1, "y")])
@@ -111,7 +132,7 @@ def test_policy_rows_are_typed_and_never_dropped(spark):
 
 
 def test_long_sheets_keep_their_header_and_are_rejected_only_once(spark, monkeypatch):
-    monkeypatch.setattr("primaledger.sources.payloads.PAYLOAD_BYTES_PER_BATCH", 10_000)
+    monkeypatch.setattr("primaledger.sources.xlsx.CELLS_PER_BLOCK", 10_000)
     body = [[n, "Vida", date(2025, 3, 31), "Sonora", 1] for n in range(2 * ROWS_PER_BLOCK + 5)]
     payloads = {
         "d/mx_policies/long.xlsx": xlsx({"Base": [POLICY_HEADER, *body]}),
