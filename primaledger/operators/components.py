@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +26,24 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _simple_graph(edges.selectExpr("new_a AS a", "new_b AS b"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """Label each ``node`` that an edge ``(a, b)`` links to another with one node of its ``component``.
 
     Every step merges nodes into a neighbour and shrinks the graph by a constant factor, so a chain of any length
-    takes a logarithmic number of steps. No step gathers a node's neighbours, however many it has.
+    takes a logarithmic number of steps. No step gathers a node's neighbours, however many it has. The last steps
+    cost a job each for very few edges: with ``finish``, that function labels what is left once at most
+    ``finish_at`` edges are.
     """
     edges = _simple_graph(edges)
     steps = []
-    while not edges.isEmpty():
+    while edges.count() > finish_at if finish else not edges.isEmpty():
         steps.append(_choose_leaders(edges, seed=len(steps)))
         edges = _contract(edges, steps[-1])
 
+    if finish:
+        steps.append(finish(edges))
     labels = steps.pop() if steps else edges.toDF("node", "component")
     for leaders in reversed(steps):
         merged_later = join_per_key(leaders, labels.toDF("component", "final"), ["component"], "left")

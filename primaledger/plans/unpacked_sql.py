@@ -4,14 +4,14 @@ from primaledger.plans import indicators_sql, provider_sql, regulators_sql, repo
 
 BALANCES_OF_SIX_COUNTRIES = f"FROM ({provider_sql.BALANCE_LEDGER}) UNION ALL FROM ({provider_sql.MX_BALANCE_LEDGER})"
 
-FULL_INCOME_WITH_NUMERIC_CODES = f"""
+_WITH_CODES_AS_TEXT = """
 WITH sheet_cells AS (
     SELECT * REPLACE (IF(col_no < 2, coalesce(cell_text, regexp_replace(cell_num::text, '[.]0$', '')), cell_text)
                       AS cell_text)
     FROM main.sheet_cells
 )
-FROM ({provider_sql.FULL_INCOME_STATEMENTS})
 """
+FULL_INCOME_WITH_NUMERIC_CODES = f"{_WITH_CODES_AS_TEXT} FROM ({provider_sql.FULL_INCOME_STATEMENTS})"
 
 WORKBOOK_FEEDS_IN_ONE_SHAPE = f"""
 SELECT 'cl_statements' AS feed, fecha_corte, razon_social AS empresa, tipo_compania AS seccion, cuenta, valor
@@ -24,7 +24,7 @@ UNION ALL SELECT 'mx_results', fecha_corte, entidad, operacion, descripcion, imp
 ANNUAL_LEDGER = f"""
 SELECT *, 'income' AS vista FROM ({provider_sql.INCOME_ANNUAL})
 UNION ALL SELECT *, 'balance' FROM ({provider_sql.BALANCE_ANNUAL})
-UNION ALL SELECT *, 'full_income' FROM ({provider_sql.FULL_INCOME_ANNUAL})
+UNION ALL SELECT *, 'full_income' FROM ({_WITH_CODES_AS_TEXT} FROM ({provider_sql.FULL_INCOME_ANNUAL}))
 """
 
 AUDITED_HEADLINE_FIGURES = f"""
