@@ -16,6 +16,7 @@ from primaledger.llm import ragged
 # The split pattern of the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_HASH_BITS = 22
 _OTHER, _ALPHANUMERIC, _PUNCTUATION, _WHITE, _MAYBE_WHITE = range(5)
 _CLASSES = np.full(256, _OTHER, np.uint8)
 _CLASSES[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
@@ -26,15 +27,18 @@ _CLASSES[[0xC2, 0xE1, 0xE2, 0xE3]] = _MAYBE_WHITE
 
 
 def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' ``offsets``, and further places at which cutting leaves the pattern's matches as they are."""
+    """The texts' ``offsets``, and further places at which cutting leaves the pattern's matches as they are.
+
+    Those are before the space that opens a word, where ASCII letters or punctuation end, and after a lone line break.
+    """
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
     classes = _CLASSES[data]
     left, right = classes[:-1], classes[1:]
-    space_opens_word = (data[:-1] == ord(" ")) & (right < _WHITE) & ~is_cut[1:-1]
-    is_cut[:-2] |= space_opens_word
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & (right < _WHITE) & ~is_cut[1:-1]
     is_cut[1:-1] |= (left == _ALPHANUMERIC) & ((right == _PUNCTUATION) | (right == _WHITE))
     is_cut[1:-1] |= (left == _PUNCTUATION) & (right == _WHITE)
+    is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & (right < _WHITE)
     return np.flatnonzero(is_cut)
 
 
@@ -52,16 +56,19 @@ class ChunkCache:
 
     def _forget(self) -> None:
         self._chunks = pa.array([], pa.binary())
+        self._hashes = np.empty(0, np.int32)
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         if self._chunks.nbytes + self._ids.nbytes > self._capacity:
             self._forget()
-        # Hashing the few chunks at hand and scanning the many known ones is cheaper than the reverse.
-        asked_as = pc.index_in(self._chunks, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
-        places = np.full(len(distinct), -1)
-        places[asked_as[known]] = known
+        data, offsets = ragged.bytes_of(distinct)
+        hashes = ragged.word_slots(data, offsets[:-1], np.diff(offsets), _HASH_BITS).astype(np.int32)
+        # Most known chunks are not asked for, and their short hashes show that without a look at their bytes.
+        is_asked = np.zeros(1 << _HASH_BITS, bool)
+        is_asked[hashes] = True
+        likely = np.flatnonzero(is_asked[self._hashes])
+        places = np.append(likely, -1)[pc.index_in(distinct, self._chunks.take(likely)).fill_null(-1).to_numpy()]
 
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._chunks) + np.arange(len(unknown))
@@ -69,6 +76,7 @@ class ChunkCache:
         encoded = self._encode(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
         self._ids = pa.concat_arrays([self._ids, encoded])
         self._chunks = pa.concat_arrays([self._chunks, new])
+        self._hashes = np.append(self._hashes, hashes[unknown])
         return self._ids.take(places)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
