@@ -30,9 +30,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int, seed
 
 
 def _training_rows(docs: DataFrame, sample: DataFrame, vectors: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features of the sampled texts, those of a short excerpt of each, and the labels.
+    """The features of the sampled texts, those of a short excerpt of each good one, and the labels.
 
     Short documents are rare among the labelled ones, and the excerpts show the network how noisy their pools are.
+    A few words of a bad text may look fine, so there the whole text stands in.
     """
 
     def features(texts: pa.Array) -> pa.Array:
@@ -41,7 +42,8 @@ def _training_rows(docs: DataFrame, sample: DataFrame, vectors: Broadcast) -> tu
 
     length = "shiftleft(16, int(pmod(xxhash64(draw, 1), 5)))"
     excerpt = F.expr(f"substr(text, int(1 + pmod(xxhash64(draw, 2), greatest(length(text) - {length}, 1))), {length})")
-    both = F.concat(*(tasks.map_texts(features, "binary", text) for text in ("text", excerpt)))
+    variant = F.when(F.col("label") == 1, excerpt).otherwise(F.col("text"))
+    both = F.concat(*(tasks.map_texts(features, "binary", text) for text in ("text", variant)))
     described = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("features", both)
     rows = described.groupBy("draw", "doc_id", "label").agg(F.min("features").alias("features")).toArrow()
     rows = rows.sort_by([("draw", "ascending"), ("doc_id", "ascending")])

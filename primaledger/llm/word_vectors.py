@@ -79,7 +79,7 @@ def learn(docs: DataFrame, seed: int = 0) -> np.ndarray:
 def pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     """One row of ``POOLED_WIDTH`` features per text, from the vectors of all its tokens.
 
-    They are the vectors' mean and spread in each dimension, the length of the mean, the mean cosines of tokens one
+    They are the vectors' mean and spread in each dimension, the mean cosines of any two tokens and of tokens one
     and two apart, and the logarithm of the number of tokens. A text without tokens has zeros.
     """
     rows, offsets = token_rows(texts)
@@ -98,5 +98,6 @@ def pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     counts = np.diff(offsets)[:, None]
     means = sums / np.maximum(counts, 1)
     spreads = np.sqrt(np.maximum(squares / np.maximum(counts, 1) - means**2, 0))
+    sameness = (sums**2 - squares).sum(axis=1, keepdims=True) / np.maximum(counts * (counts - 1), 1)
     coherence = cosines / np.maximum(counts - [1, 2], 1)
-    return np.column_stack([means, spreads, np.linalg.norm(means, axis=1), coherence, np.log1p(counts)])
+    return np.column_stack([means, spreads, sameness, coherence, np.log1p(counts)])

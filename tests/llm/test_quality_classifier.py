@@ -39,7 +39,8 @@ def test_pooling_covers_every_token_of_a_long_text(monkeypatch):
     texts = pa.array([prose(1, 500)])
     own = vectors[word_vectors.token_rows(texts)[0]]
     cosines = [(own[:-gap] * own[gap:]).sum(axis=1).mean() for gap in (1, 2)]
-    expected = [*own.mean(axis=0), *own.std(axis=0), np.linalg.norm(own.mean(axis=0)), *cosines, np.log1p(len(own))]
+    any_two = (own @ own.T)[np.triu_indices(len(own), 1)].mean()
+    expected = [*own.mean(axis=0), *own.std(axis=0), any_two, *cosines, np.log1p(len(own))]
     monkeypatch.setattr(word_vectors, "_TOKENS_AT_ONCE", 7)
     assert word_vectors.pooled(vectors, texts)[0] == pytest.approx(expected)
 
