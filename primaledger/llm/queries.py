@@ -98,14 +98,9 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
     ``law`` says what is balanced. Such shards are planned anew when one is added, so ``grown_shard`` is null.
     """
-    records = staged(
-        documents(spark, folder).selectExpr(
-            "doc_id",
-            f"octet_length({TEXT}) + {RECORD_OVERHEAD}L AS size",
-            f"crc32(binary({TEXT})) AS text_crc32",
-            f"struct(size, text_crc32, xxhash64({TEXT}) AS text_hash) AS content",
-        )
-    )
+    size, checksum = f"octet_length({TEXT}) + {RECORD_OVERHEAD}L AS size", f"crc32(binary({TEXT})) AS text_crc32"
+    records = staged(documents(spark, folder).selectExpr("doc_id", size, checksum, f"xxhash64({TEXT}) AS text_hash"))
+    records = records.withColumn("content", F.struct("size", "text_crc32", "text_hash")).drop("text_hash")
     placed = sharding.assign(records.drop("content"), sharding.links_between_equals(records, "content"), SHARDS)
     return placed.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
