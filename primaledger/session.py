@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # The report alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a table's few dozen country and year folders is not worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
