@@ -98,7 +98,8 @@ def test_full_income_replaces_only_the_chosen_countries(spark, tmp_path, warehou
         full_income_row("Chile ER 25", "2"),
         full_income_row("Peru ER 24", "3"),
     ]
-    result = provider.load_full_income(table_folder(spark, tmp_path / "1", provider_rows=first), warehouse, ["CL", "PE"])
+    source = table_folder(spark, tmp_path / "1", provider_rows=first)
+    result = provider.load_full_income(source, warehouse, ["CL", "PE"])
     assert_rows(result.summary.select("pais", "n_rows", "n_repeats"), [("CL", 1, 1), ("PE", 1, 0)])
 
     second = table_folder(

@@ -165,7 +165,11 @@ def test_income_labels_map_in_any_case_and_balance_labels_in_their_own(spark, fo
     )
     assert_rows(
         monitoring.top_unmapped_labels(spark, folder),
-        [("provider_income", 1, "Varios", 2), ("provider_income", 2, "Ajustes", 1), ("provider_balance", 1, "ACTIVO", 1)],
+        [
+            ("provider_income", 1, "Varios", 2),
+            ("provider_income", 2, "Ajustes", 1),
+            ("provider_balance", 1, "ACTIVO", 1),
+        ],
     )
 
 
