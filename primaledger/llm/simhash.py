@@ -25,6 +25,7 @@ from primaledger.storage import staged
 
 HASH_SEED = 42
 MAX_BROADCAST_BYTES = 8 << 20
+LINKS_PER_TASK = 250_000
 
 _NODE_BYTES = 8 * len(bk_trees.Forest._fields)
 _SHINGLES_AT_ONCE = 1 << 16
@@ -69,8 +70,9 @@ def _bounded_shards(values: DataFrame, radius: int, tree_size: int) -> tuple[Dat
     settled, n_rows = [], 0
     while masks:
         finer = ", ".join(f"{mask}L, {long_array(finer_masks(mask, radius))}" for mask in masks)
-        split = crowded.selectExpr("value", f"explode(map({finer})[mask]) AS mask").distinct()
-        split = split.withColumn("shard", F.expr("xxhash64(mask, value & mask)"))
+        split = crowded.selectExpr("value", f"explode(map({finer})[mask]) AS mask")
+        # Two crowded shards may split into the same finer one.
+        split = (split.distinct() if settled else split).withColumn("shard", F.expr("xxhash64(mask, value & mask)"))
         sizes = split.groupBy("mask", "shard").count().where("count > 1")
         sized = staged(join_per_key(split, sizes, ["mask", "shard"]))
 
@@ -112,6 +114,18 @@ def hamming_links(values: DataFrame, radius: int = 3, tree_size: int = 2_048) ->
     return searches.join(forests, "forest").select("nodes", "queries").mapInArrow(search, "a long, b long")
 
 
+def _label_rest(links: DataFrame) -> DataFrame:
+    """The components of the at most ``LINKS_PER_TASK`` links that distributed contraction leaves."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+        followers, leaders = bk_trees.spanning_links(*ends)
+        roots = np.unique(leaders)
+        yield pa.record_batch({"node": np.append(followers, roots), "component": np.append(leaders, roots)})
+
+    return links.repartition(1).mapInArrow(label, "node long, component long")
+
+
 def _identity() -> Column:
     """What tells rows apart, even where ids are repeated or null."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
@@ -121,10 +135,11 @@ def _with_leaders(docs: DataFrame, shingle_words: int, radius: int, tree_size: i
     """Each row's ``identity`` and fingerprint ``value``, and for each value the first identity of its group."""
     prints = staged(docs.select(_identity().alias("identity"), fingerprint("text", shingle_words).alias("value")))
     firsts = staged(prints.groupBy("value").agg(F.min("identity").alias("leader")))
-    components = connected_components(hamming_links(firsts.select("value"), radius, tree_size))
+    links = hamming_links(firsts.select("value"), radius, tree_size)
+    components = staged(connected_components(links, _label_rest, LINKS_PER_TASK))
     linked = staged(firsts.join(components.withColumnRenamed("node", "value"), "value"))
     leaders = linked.groupBy("component").agg(F.min("leader").alias("first"))
-    followed = join_per_key(linked, leaders, ["component"]).select("value", "first")
+    followed = staged(join_per_key(linked, leaders, ["component"]).select("value", "first"))
     return prints, firsts.join(followed, "value", "left").selectExpr("value", "coalesce(first, leader) AS leader")
 
 

@@ -87,7 +87,9 @@ def test_an_empty_table_stays_empty(spark):
     assert simhash.near_duplicates(corpus(spark, [])).count() == 0
 
 
-def test_groups_of_the_given_corpus_equal_those_of_all_pairs(spark, tables):
+@pytest.mark.parametrize("links_per_task", [1, simhash.LINKS_PER_TASK])
+def test_groups_of_the_given_corpus_equal_those_of_all_pairs(spark, tables, monkeypatch, links_per_task):
+    monkeypatch.setattr(simhash, "LINKS_PER_TASK", links_per_task)
     prints = {doc_id: fingerprint_by_hand(row["text"]) for doc_id, row in stored(tables).items()}
     first = {value: doc_id for doc_id, value in sorted(prints.items(), reverse=True)}
     groups = groups_of(first, close_pairs(first))
