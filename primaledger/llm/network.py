@@ -74,10 +74,17 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
 
 
-def fit(features: np.ndarray, labels: np.ndarray, variants: Sequence[np.ndarray] = (), seed: int = 0) -> Network:
+def fit(
+    features: np.ndarray,
+    labels: np.ndarray,
+    variants: Sequence[np.ndarray] = (),
+    emphasis: np.ndarray | float = 1.0,
+    seed: int = 0,
+) -> Network:
     """Train and calibrate on rows in random order. Unless both labels occur, every row gets the smoothed prior.
 
-    ``variants`` are other features for the same rows. They add to training, and not to calibration.
+    ``variants`` are other features for the same rows. They add to training, and not to calibration. Each feature
+    is scaled to a spread of its ``emphasis``.
     """
     width = features.shape[1]
     prior = np.log([(labels.sum() + 1) / ((1 - labels).sum() + 1)])
@@ -91,7 +98,7 @@ def fit(features: np.ndarray, labels: np.ndarray, variants: Sequence[np.ndarray]
     random = np.random.default_rng(seed)
     network = Network(
         training.mean(axis=0),
-        training.std(axis=0) + 1e-3,
+        (training.std(axis=0) + 1e-3) / emphasis,
         random.normal(0, width**-0.5, (width, UNITS)),
         np.zeros(UNITS),
         random.normal(0, UNITS**-0.5, UNITS),

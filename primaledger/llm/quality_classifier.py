@@ -60,7 +60,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, seed: in
     vectors = word_vectors.learn(docs, seed)
     sample = _labelled_sample(docs, labels, max_labelled, seed)
     features, of_excerpts, known = _training_rows(docs, sample, tasks.shared(docs.sparkSession, vectors))
-    return QualityModel(vectors, network.fit(features, known, [of_excerpts], seed))
+    return QualityModel(vectors, network.fit(features, known, [of_excerpts], word_vectors.POOLED_EMPHASIS, seed))
 
 
 def score(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:

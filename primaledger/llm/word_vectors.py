@@ -17,7 +17,9 @@ from primaledger.llm.count_tables import summed_table
 TABLE_BITS = 15
 DIMENSIONS = 64
 INDEX_SIGNS = (1, -1, 1, -1)
-POOLED_WIDTH = 2 * DIMENSIONS + 4
+# The few features that sum up a text must not drown among the many that describe one dimension each.
+POOLED_EMPHASIS = np.repeat([0.25, 2.0], [2 * DIMENSIONS, 4])
+POOLED_WIDTH = len(POOLED_EMPHASIS)
 
 _TOKENS_AT_ONCE = 1 << 15
 _WHITE, _PUNCTUATION, _LETTER = range(3)
