@@ -23,6 +23,8 @@ from primaledger.storage import staged
 MAX_LOTS = 1 << 14
 # A document above this share of a shard is too coarse to level with, and is dealt with the linked ones.
 COARSE_SHARE = 1 / 8
+# A group that is larger than a shard never stops asking. Rounds end when one adds this share to the mended links.
+CONVERGED_SHARE = 0.01
 
 
 class Lot(NamedTuple):
@@ -112,11 +114,11 @@ def _unopposed(wishes: DataFrame, edges: DataFrame, turn: Column) -> DataFrame:
 def _propagate(
     nodes: DataFrame, edges: DataFrame, loads: list[int], filler: int, slack: float, max_rounds: int, seed: int
 ) -> tuple[DataFrame, list[int]]:
-    """Move nodes until none wishes to, two rounds in a row grant nothing, or ``max_rounds`` have passed."""
+    """Move nodes until none wishes to, the cut has stopped falling, or ``max_rounds`` have passed."""
     shards, loads = len(loads), list(loads)
     mean = (sum(loads) + filler) / shards
     lots_per_pair = max(MAX_LOTS // shards**2, 1)
-    idle_rounds = 0
+    mended = 0
     for round_no in range(max_rounds):
         round_seed = F.lit(seed + round_no + 1)
         wishes = staged(_wishes(nodes, edges, round_seed))
@@ -131,9 +133,6 @@ def _propagate(
 
         asked = [Lot(*row) for row in requests.groupBy("lot", "shard", "target").sum("size", "gain").collect()]
         granted = grant(asked, loads, mean * (1 - slack), mean * (1 + slack), filler)
-        idle_rounds = 0 if granted else idle_rounds + 1
-        if idle_rounds == 2:
-            break
         flags = bytearray(shards**2 * lots_per_pair)
         for moved in granted:
             flags[moved.lot] = 1
@@ -142,6 +141,11 @@ def _propagate(
         is_granted = F.substring(F.lit(bytes(flags)), (F.col("lot") + 1).cast("int"), 1) == F.lit(b"\x01")
         moving = nodes.join(requests.where(is_granted).select("node", "target"), "node", "left")
         nodes = staged(moving.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+
+        gain = sum(moved.gain for moved in granted)
+        mended += gain
+        if round_no > 0 and gain <= CONVERGED_SHARE * mended:
+            break
     return nodes, loads
 
 
