@@ -11,11 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from primaledger.llm.expressions import TEXT, WORD, WORD_COUNT, WORDS, let, packed, uniform_draw, unpacked
+from primaledger.llm.expressions import TEXT, WORD, WORD_COUNT, let, packed, uniform_draw, unpacked
 from primaledger.operators.rows import computed_once
 
 WINDOW = 5
 
+# The text with one space after each word. A lone space is no match, so prose costs a scan and not a step per word.
+_SPACED = rf"ltrim(regexp_replace(concat({TEXT}, ' '), r'\s(?:\s++|(?<! ))', ' '))"
+
 
 def _count_of(characters: str) -> str:
     return f"bigint(length({TEXT}) - length(regexp_replace({TEXT}, r'[{characters}]+', '')))"
@@ -23,14 +26,14 @@ def _count_of(characters: str) -> str:
 
 def _words_in_repeated_windows() -> str:
     """Sorting a text's windows puts equal ones side by side. Each then covers the words up to the next one."""
-    window = f"concat_ws(' ', {', '.join(f'words[i + {step}]' for step in range(WINDOW))})"
     in_order = "sort_array(transform(windows, (phrase, i) -> named_struct('phrase', phrase, 'at', i)))"
     has_twin = "w.phrase = get(sorted, k - 1).phrase OR w.phrase = get(sorted, k + 1).phrase"
     starts = let("sorted", in_order, f"sort_array(filter(sorted, (w, k) -> {has_twin}).at)")
     covered = f"aggregate(transform(starts, (i, k) -> least({WINDOW}, get(starts, k + 1) - i)), 0L, (a, b) -> a + b)"
     count = f"IF(size(array_distinct(windows)) = size(windows), 0L, {let('starts', starts, covered)})"
-    windows = f"transform(sequence(0, size(words) - {WINDOW}), i -> {window})"
-    return let("words", WORDS, f"IF(size(words) <= {WINDOW}, 0L, {let('windows', windows, count)})")
+    # A match looks a window ahead and moves on by one word. The anchor keeps long last words from being rescanned.
+    word = "[^ ]++ "
+    return let("windows", rf"regexp_extract_all({_SPACED}, r'\G(?=({word * WINDOW})){word}', 1)", count)
 
 
 class Measure(NamedTuple):
@@ -41,18 +44,19 @@ class Measure(NamedTuple):
 
 
 _LINES = rf"filter(split({TEXT}, '\n'), line -> line RLIKE {WORD})"
+_SPACES = let("spaced", _SPACED, "bigint(octet_length(spaced) - octet_length(replace(spaced, ' ')))")
 
-# Work is counted in scanned bytes. Cutting out a word or a line costs about 20, and hashing a window about 60.
+# Work is counted in scanned bytes. Dropping a space costs about 5, cutting out a line 20, and hashing a window 60.
 MEASURES = {
-    "n_words": Measure(WORD_COUNT, "bytes + 20 * words"),
-    "word_chars": Measure(f"bigint(length(concat_ws('', {WORDS})))", "bytes + 25 * words"),
+    "n_words": Measure(_SPACES, "bytes + 5 * words"),
+    "word_chars": Measure(f"bigint(length(replace({_SPACED}, ' ')))", "bytes + 5 * words"),
     "n_non_letters": Measure(_count_of(r"^\p{IsAlphabetic}\s"), "2 * bytes"),
     "n_capitals": Measure(_count_of(r"\p{Lu}"), "2 * bytes"),
     "n_symbols": Measure(_count_of("#*$%&|<>"), "bytes"),
     "n_chars": Measure(f"bigint(length({TEXT}))", "bytes / 8"),
     "n_lines": Measure(f"bigint(size({_LINES}))", "bytes / 2 + 20 * lines"),
     "n_dup_lines": Measure(let("l", _LINES, "bigint(size(l) - size(array_distinct(l)))"), "bytes + 20 * lines"),
-    "n_repeat_words": Measure(_words_in_repeated_windows(), "bytes + 80 * words"),
+    "n_repeat_words": Measure(_words_in_repeated_windows(), "bytes + 60 * words"),
 }
 
 
@@ -130,9 +134,9 @@ def plan(
 
 
 def _all_at_once(measures: Sequence[str]) -> str:
-    """SQL for an array of one struct of ``measures``, for which the text is split into words only once."""
-    fields = ", ".join(f"'{name}', {MEASURES[name].value.replace(WORDS, 'shared_words')}" for name in measures)
-    return f"transform(array({WORDS}), shared_words -> named_struct({fields}))"
+    """SQL for an array of one struct of ``measures``, for which the text's spacing is evened out only once."""
+    fields = ", ".join(f"'{name}', {MEASURES[name].value.replace(_SPACED, 'shared_text')}" for name in measures)
+    return f"transform(array({_SPACED}), shared_text -> named_struct({fields}))"
 
 
 def screen(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequence[str] = (), **sampling) -> DataFrame:

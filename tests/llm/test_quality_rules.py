@@ -28,6 +28,15 @@ def test_counts_equal_those_made_by_hand(spark):
     assert_rows(screened.select("doc_id", *COUNTS), expected)
 
 
+def test_counts_hold_for_any_white_space_and_for_huge_words(spark):
+    generator = random.Random(2)
+    parts = [*" \t\n\x0b\x0c\r", "\x1c", "\x85", "\xa0", " ", "🌎", *["a "] * 12]
+    texts = ["".join(generator.choices(parts, k=n)) for n in range(150)]
+    texts += ["a b c d e " * 2 + "x" * 1_000_000, f"{'y' * 100_000}\t" * 6]
+    screened = quality_rules.screen(corpus(spark, texts), report=COUNTS, sample_size=20)
+    assert_rows(screened.select("doc_id", *COUNTS), [(n, *counted_by_hand(text)) for n, text in enumerate(texts)])
+
+
 def test_each_rule_rejects_its_kind_of_junk_and_prose_stays(spark):
     # The junk is made up for the test.
     cases = {
