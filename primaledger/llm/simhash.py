@@ -159,5 +159,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, tr
 def deduplicate(docs: DataFrame, shingle_words: int = 3, radius: int = 3, tree_size: int = 2_048) -> DataFrame:
     """One row, with all its columns, of each group of ``near_duplicates``: one that has the smallest ``doc_id``."""
     _, leaders = _with_leaders(docs, shingle_words, radius, tree_size)
-    rows = docs.select(F.struct("*").alias("row"), _identity().alias("leader"))
-    return keep_first(rows.join(leaders, "leader", "left_semi"), ["leader"], ["leader"]).select("row.*")
+    # The join reuses the shuffle that drops repeated rows, but only if its keys agree even in which fields may be null.
+    rows = docs.select(F.struct("*").alias("row"), _identity().cast(leaders.schema["leader"].dataType).alias("leader"))
+    return keep_first(rows, ["leader"], ["leader"]).join(leaders, "leader", "left_semi").select("row.*")

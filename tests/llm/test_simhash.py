@@ -83,6 +83,12 @@ def test_odd_rows_are_all_grouped_and_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), {row for row in odd_rows() if row[0] not in firsts})
 
 
+def test_deduplication_shuffles_the_texts_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    down_to_the_texts = plan_of(simhash.deduplicate(corpus(spark, ["a b c", "a b c", "d"]))).partition("Partial")
+    assert down_to_the_texts[1] and down_to_the_texts[0].count("Exchange") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert simhash.near_duplicates(corpus(spark, [])).count() == 0
 
