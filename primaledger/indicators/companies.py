@@ -65,17 +65,21 @@ def group_statements(company_statements: DataFrame, groups: DataFrame) -> DataFr
     return members.groupBy("pais", F.coalesce("grupo", "empresa").alias("grupo"), "anio").agg(*sums)
 
 
-def accounts(wide_statements: DataFrame) -> DataFrame:
-    """One column per account for each company or group that filed an income statement.
+def settled_accounts() -> list[str]:
+    """SQL for each account, from the ``pl_`` and ``bs_`` columns of wide statements.
 
     A result that the income statement leaves empty or at zero is taken from the balance sheet.
     """
     source = {code: f"pl_{code}" for code in INCOME_ACCOUNTS}
     source |= {code: f"bs_{code}" for code in POSITION_ACCOUNTS}
     source |= {code: f"IF(pl_{code} != 0, pl_{code}, bs_{code})" for code in RESULT_ACCOUNTS}
+    return [f"{source[code]} AS {code}" for code in ACCOUNTS]
+
+
+def accounts(wide_statements: DataFrame) -> DataFrame:
+    """One column per account for each company or group that filed an income statement."""
     key = [name for name in wide_statements.columns if not name.startswith(("pl_", "bs_", "n_income_rows"))]
-    filed = wide_statements.where("n_income_rows > 0")
-    return filed.selectExpr(*key, *(f"{source[code]} AS {code}" for code in ACCOUNTS))
+    return wide_statements.where("n_income_rows > 0").selectExpr(*key, *settled_accounts())
 
 
 def with_indicators(account_columns: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from primaledger.domain.metrics import COMBINED_RATIO_PARTS, PUBLISHED_AMOUNTS
 from primaledger.errors import InputError
 from primaledger.functions.formulas import millions, rounded
 from primaledger.indicators import companies, extracts, markets, rankings
@@ -40,7 +41,7 @@ SOURCE_ROWS = {
     "gross_of_lines": _income("'gross_premiums'", SINGLE_LINE),
     "retained": _income("'net_retained_premiums'"),
     "claims": _income("IF(pais = 'MX', 'net_claims_and_policy_obligations', 'claims_incurred')"),
-    "claims_incurred": _income("'claims_incurred'"),
+    "incurred": _income("'claims_incurred'"),
     "technical": _income("'technical_profit_loss'"),
     "assets": "vista = 'balance' AND cuenta_code = 'total_assets'",
 }
@@ -65,7 +66,7 @@ RATIOS = {
     "technical_margin": Check("technical_margin", "technical", over="gross"),
 }
 # The report's loss ratio is on retained premiums. Other sources define it on gross premiums.
-LOSS_RATIOS = {"retained": RATIOS["loss_ratio"], "gross": Check("loss_ratio_gross", "claims_incurred", over="gross")}
+LOSS_RATIOS = {"retained": RATIOS["loss_ratio"], "gross": Check("loss_ratio_gross", "incurred", over="gross")}
 MARKET_FIGURES = [check.figure for check in (TOTALS | RATIOS).values() if check.figure in markets.METRICS]
 CHECK_COLUMNS = ("pais", "category", "empresa", "unit", "published_value", "source_value", "delta_pct", "status")
 
@@ -129,10 +130,14 @@ def before_publishing(ledger: DataFrame, year: int) -> tuple[Source, Published]:
     rows = recent.where(f"{INCOME_ROW} OR anio = {year} AND ({current})")
     pivot = companies.statement_columns("vista = 'full_income'", "vista = 'balance'")
     sums = named(**pivot, **_fresh_sums(), n_line_rows=f"count_if({extracts.LINE_ROW})")
-    filed = staged(without_market_rows(rows.groupBy(*COMPANY_YEAR).agg(*sums)))
+    wide = without_market_rows(rows.groupBy(*COMPANY_YEAR).agg(*sums))
+    # Only what the checks read is stored, so unused accounts are never summed and the formulas are planned once.
+    kept = [*COMPANY_YEAR, *SOURCE_ROWS, "n_income_rows", "n_line_rows"]
+    indicators = companies.with_indicators(wide.selectExpr(*kept, *companies.settled_accounts()))
+    filed = staged(indicators.selectExpr(*kept, *PUBLISHED_AMOUNTS, *COMBINED_RATIO_PARTS))
 
     totals = filed.where(F.col("anio") == year)
-    metrics = companies.metrics(filed.where("empresa IS NOT NULL").select(*COMPANY_YEAR, *pivot))
+    metrics = filed.where("empresa IS NOT NULL AND n_income_rows > 0")
     figures = {name: f"max(IF(anio = {year}, {rounded(name, 6)}, NULL))" for name in MARKET_FIGURES}
     line_total = named(total_gwp_usd_mm=millions("coalesce(sum(gross_of_lines), 0D)"))
     of_lines = totals.where("n_line_rows > 0").groupBy("pais").agg(*line_total)
