@@ -8,7 +8,7 @@ Documents without links are dealt last, and level the shards. Only built-in func
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,22 +19,25 @@ from primaledger.llm.totals import with_total_before
 from primaledger.operators.joins import join_per_key
 from primaledger.storage import staged
 
-# Requests are granted in lots. A round collects one row per lot: this many, or one per pair of shards if more.
+# Requests are granted in lots. A round collects one row per lot: this many, or one per pair of shards if more,
+# and at most as many again for groups that are larger than a shard.
 MAX_LOTS = 1 << 14
 # A document above this share of a shard is too coarse to level with, and is dealt with the linked ones.
 COARSE_SHARE = 1 / 8
-# A group that is larger than a shard never stops asking. Rounds end when one adds this share to the mended links.
-CONVERGED_SHARE = 0.01
 
 
 class Lot(NamedTuple):
-    """Documents that ask to move between the same two shards, and the number of links that this would mend."""
+    """Documents that ask to move between the same two shards, and the number of links that this would mend.
+
+    A ``crowded`` lot is drawn by a group that is larger than a shard, and will be split whatever is granted.
+    """
 
     lot: int
     shard: int
     target: int
     size: int
     gain: int
+    crowded: bool = False
 
 
 def links_between_equals(docs: DataFrame, key: str) -> DataFrame:
@@ -47,12 +50,13 @@ def grant(lots: Sequence[Lot], loads: Sequence[int], floor: float, capacity: flo
     """The lots that may move, found by granting all and then refusing those that mend the fewest links per byte.
 
     No shard may grow beyond ``capacity``, and what shards lack to ``floor`` may not grow beyond the ``filler``
-    bytes that are still to be dealt. Opposite moves cancel out, so full shards can still trade.
+    bytes that are still to be dealt. Opposite moves cancel out, so full shards can still trade. Crowded lots
+    are refused first, so that they take no room from groups that can be whole.
     """
     after = list(loads)
     arriving, leaving = defaultdict(list), defaultdict(list)
     granted = set(lots)
-    for lot in sorted(lots, key=lambda lot: (lot.size / lot.gain, lot.lot)):
+    for lot in sorted(lots, key=lambda lot: (lot.crowded, lot.size / lot.gain, lot.lot)):
         after[lot.shard] -= lot.size
         after[lot.target] += lot.size
         arriving[lot.target].append(lot)
@@ -77,7 +81,7 @@ def grant(lots: Sequence[Lot], loads: Sequence[int], floor: float, capacity: flo
 
 def _room_to_level(loads: Sequence[int], amount: int) -> list[float]:
     """How much of ``amount`` each shard gets if the emptiest are filled first, to a common level."""
-    level = min((amount + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
+    level = min((amount + held) / filled for filled, held in enumerate(accumulate(sorted(loads)), 1))
     return [max(level - load, 0) for load in loads]
 
 
@@ -92,14 +96,15 @@ def _deal(rows: DataFrame, room: Sequence[float]) -> DataFrame:
 
 def _wishes(nodes: DataFrame, edges: DataFrame, seed: Column) -> DataFrame:
     """The nodes that have more neighbours in another shard, with the best such ``target`` and its ``gain``."""
-    around = edges.join(nodes.selectExpr("node AS other", "shard AS target"), "other").groupBy("node", "target").count()
+    neighbours = edges.join(nodes.selectExpr("node AS other", "shard AS target", "has_crowd"), "other")
+    around = neighbours.groupBy("node", "target").agg(F.count("*").alias("count"), F.max("has_crowd").alias("crowded"))
     at_home = F.col("target") == F.col("shard")
-    best = F.max(F.when(~at_home, F.struct("count", F.xxhash64(seed, "node", "target"), "target")))
+    best = F.max(F.when(~at_home, F.struct("count", F.xxhash64(seed, "node", "target"), "target", "crowded")))
     return (
         around.join(nodes, "node")
         .groupBy("node", "shard", "size", "degree")
         .agg(best.alias("best"), F.sum(F.when(at_home, F.col("count")).otherwise(0)).alias("own"))
-        .selectExpr("node", "shard", "size", "degree", "best.target", "best.count - own AS gain")
+        .selectExpr("node", "shard", "size", "degree", "best.target", "best.crowded", "best.count - own AS gain")
         .where("gain > 0")
     )
 
@@ -111,29 +116,43 @@ def _unopposed(wishes: DataFrame, edges: DataFrame, turn: Column) -> DataFrame:
     return wishes.join(earliest, "node", "left").where(F.isnull("rival") | (turn < F.col("rival"))).drop("rival")
 
 
+def _are_hopeless(wishes: DataFrame, loads: Sequence[int], capacity: float) -> bool:
+    """Whether every wishing node has all its neighbours in one shard that has no room for it and that none leaves."""
+    routes = wishes.groupBy("shard", "target").agg(F.min("size"), F.max(F.expr("gain < degree"))).collect()
+    sources = {route.shard for route in routes}
+    return not any(
+        has_choice or target in sources or size <= max(capacity - loads[target], 0)
+        for _, target, size, has_choice in routes
+    )
+
+
 def _propagate(
-    nodes: DataFrame, edges: DataFrame, loads: list[int], filler: int, slack: float, max_rounds: int, seed: int
+    nodes: DataFrame, edges: DataFrame, loads: list[int], filler: int, slack: float, max_rounds: int | None, seed: int
 ) -> tuple[DataFrame, list[int]]:
-    """Move nodes until none wishes to, the cut has stopped falling, or ``max_rounds`` have passed."""
+    """Move nodes until no wish can be granted, or neither the hubs nor, after them, their members have moved.
+
+    Every move mends a link, so this ends without ``max_rounds`` too.
+    """
     shards, loads = len(loads), list(loads)
     mean = (sum(loads) + filler) / shards
     lots_per_pair = max(MAX_LOTS // shards**2, 1)
-    mended = 0
-    for round_no in range(max_rounds):
+    hubs_moved = True
+    for round_no in islice(count(), max_rounds):
         round_seed = F.lit(seed + round_no + 1)
         wishes = staged(_wishes(nodes, edges, round_seed))
-        if wishes.isEmpty():
+        if _are_hopeless(wishes, loads, mean * (1 + slack)):
             break
         # The less linked go first, so that a hub draws its whole group at once. Taking turns the other way
         # round in every second round lets a hub leave a shard that has no room for its group.
         draw = F.xxhash64(round_seed, "node")
         turn = F.struct((F.col("degree") * (-1) ** round_no).alias("rank"), draw.alias("draw"), "node")
         lot = F.expr(f"(bigint(shard) * {shards} + target) * {lots_per_pair}") + F.pmod(draw, F.lit(lots_per_pair))
-        requests = staged(_unopposed(wishes, edges, turn).withColumn("lot", lot))
+        requests = staged(_unopposed(wishes, edges, turn).withColumn("lot", 2 * lot + F.col("crowded").cast("int")))
 
-        asked = [Lot(*row) for row in requests.groupBy("lot", "shard", "target").sum("size", "gain").collect()]
+        lots = requests.groupBy("lot", "shard", "target").agg(F.sum("size"), F.sum("gain"), F.max("crowded"))
+        asked = [Lot(*row) for row in lots.collect()]
         granted = grant(asked, loads, mean * (1 - slack), mean * (1 + slack), filler)
-        flags = bytearray(shards**2 * lots_per_pair)
+        flags = bytearray(2 * shards**2 * lots_per_pair)
         for moved in granted:
             flags[moved.lot] = 1
             loads[moved.shard] -= moved.size
@@ -142,21 +161,22 @@ def _propagate(
         moving = nodes.join(requests.where(is_granted).select("node", "target"), "node", "left")
         nodes = staged(moving.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
 
-        gain = sum(moved.gain for moved in granted)
-        mended += gain
-        if round_no > 0 and gain <= CONVERGED_SHARE * mended:
+        if round_no % 2:
+            hubs_moved = bool(granted)
+        elif not (hubs_moved or granted):
             break
     return nodes, loads
 
 
 def assign(
-    docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, max_rounds: int = 12, seed: int = 0
+    docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, max_rounds: int | None = None, seed: int = 0
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's place in its shard's seeded order, from 0 and without gaps.
 
     ``docs`` has ``doc_id`` and ``size``, and is read several times, so it should be narrow and stored. ``links``
     has two ids, ``a`` and ``b``. No move takes a shard more than ``slack`` above the mean size, so a group that
     is larger than a shard is split. Beyond that, sizes differ only by what whole documents don't divide.
+    Documents move for as long as that mends links, unless ``max_rounds`` ends it sooner.
 
     Null and negative sizes count as 0. Links that are repeated, circular, or name a null or unknown id are ignored.
     Repeated rows each get a slot, and the rows of one linked id share a shard. An empty table stays empty.
@@ -168,13 +188,15 @@ def assign(
     total = rows.agg(F.sum("size")).first()[0] or 0
     edges = staged(links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, other)").distinct())
 
-    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
     sized = rows.where("node IS NOT NULL").groupBy("node").agg(F.sum("size").alias("size"), F.min("draw").alias("draw"))
+    neighbours = join_per_key(edges, sized.selectExpr("node AS other", "size"), ["other"])
+    degrees = neighbours.groupBy("node").agg(F.count("*").alias("degree"), F.sum("size").alias("around"))
+    has_crowd = F.col("size") + F.col("around") > total / shards * (1 + slack)
     is_early = F.isnotnull("degree") | (F.col("size") > total / shards * COARSE_SHARE)
-    early = staged(sized.join(degrees, "node", "left").where(is_early))
+    early = staged(sized.join(degrees, "node", "left").where(is_early).withColumn("has_crowd", has_crowd))
     early_total = early.agg(F.sum("size")).first()[0] or 0
 
-    nodes = staged(_deal(early, _room_to_level([0] * shards, early_total)).drop("draw"))
+    nodes = staged(_deal(early, _room_to_level([0] * shards, early_total)).drop("draw", "around"))
     held = dict(nodes.groupBy("shard").sum("size").collect())
     loads = [held.get(shard, 0) for shard in range(shards)]
     nodes, loads = _propagate(nodes, edges, loads, total - early_total, slack, max_rounds, seed)

@@ -73,6 +73,18 @@ def test_a_hot_group_is_split_and_small_groups_stay_whole_however_rows_are_parti
     assert set(sharding.assign(docs.repartition(5), links, 8, max_rounds=2).collect()) == set(rows)
 
 
+def test_a_group_larger_than_a_shard_splits_none_of_the_small_groups_beside_it(spark):
+    crowd, small = [(n, 2, "hot") for n in range(8000)], [(n, 10, str(n // 3)) for n in range(9000, 9600)]
+    docs = frame(spark, SIZED, crowd + small + [(n, 10, None) for n in range(10_000, 14_200)])
+    rows = sharding.assign(docs, sharding.links_between_equals(docs, "content"), 8).collect()
+    assert all(abs(load - 8000) <= 80 for load in loads_of(rows).values())
+    homes = Counter(content for content, _ in {(row.content, row.shard) for row in rows})
+    assert {content for content, n in homes.items() if n > 1} == {"hot", None}
+
+    [(fullest, _)] = Counter(row.shard for row in rows if row.content == "hot").most_common(1)
+    assert sum(row.size for row in rows if row.shard == fullest and row.content) > 7800
+
+
 def test_odd_rows_all_get_a_slot(spark):
     docs = [(1, 5), (1, 5), (2, None), (3, -4), (None, 7), (None, 7), (4, 10**12), (5, 0)]
     links = frame(spark, LINKS, [(1, 2), (2, 1), (3, 3), (None, 4), (5, 99)])
