@@ -7,7 +7,8 @@ which bounds the steps that a task takes and what one unlucky walk can spoil.
 
 A fingerprint samples the whole embedding at an even stride, a power of two. Its first byte is that power, and
 each further byte a sampled character's hash, or 0 where the walk had ended. Bands of sampled positions propose
-near duplicates, and true edit distances confirm them (Zhang and Zhang, KDD 2017).
+near duplicates, and true edit distances confirm them (Zhang and Zhang, KDD 2017). Walks seldom meet again after
+whole words have been added or dropped, so bands of passages, which no shift disturbs, propose candidates too.
 """
 
 from typing import NamedTuple
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from primaledger.llm import ragged, tasks
+from primaledger.llm import edit_distance, ragged, tasks
 from primaledger.operators.components import connected_components
 from primaledger.operators.joins import join_per_key
 from primaledger.operators.ranking import top_k
@@ -26,6 +27,8 @@ from primaledger.storage import staged
 
 SEGMENT = 4_096
 MAX_SAMPLES = 128
+PASSAGE_BANDS = 64
+_LONGEST_PASSAGE = 64
 _MOST_PIVOTS = 512
 
 
@@ -76,9 +79,44 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.arrow_udf(share_equal, "double")(_or_empty(left), _or_empty(right))
 
 
-def edits_within(left: str, right: str, max_edits: int) -> Column:
-    """The edit distance between two text columns if it is at most ``max_edits``, and null otherwise."""
-    return F.expr(f"nullif(levenshtein({left}, {right}, {max_edits}), -1)")
+def edits_within(left: Column | str, right: Column | str, max_share: float, max_edits: int | None = None) -> Column:
+    """The edit distance between two texts if it is at most ``max_share`` of the longer one, and null otherwise.
+
+    ``max_edits``, if given, is a further limit. A null text is empty.
+    """
+
+    def distance(ours: str, theirs: str) -> int | None:
+        limit = int(round(max_share * max(len(ours), len(theirs)), 6))
+        return edit_distance.within(ours, theirs, limit if max_edits is None else min(limit, max_edits))
+
+    def distances(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        return pa.array([distance(ours.as_py(), theirs.as_py()) for ours, theirs in zip(lefts, rights)], pa.int32())
+
+    return F.arrow_udf(distances, "int")(tasks.whole_text(left), tasks.whole_text(right))
+
+
+def passage_keys(text: Column | str, max_share: float) -> Column:
+    """Hashes of bands that texts are likely to share if up to ``max_share`` of them has been reworded.
+
+    A band holds the text's first passage in each of two shuffled orders. Passages are so short that edits at
+    that rate, even if scattered at random, leave about one in ten whole. Edits of whole words leave most.
+    """
+    width = round(2 / max(max_share, 2 / _LONGEST_PASSAGE))
+    orders = ragged.scrambled(np.arange(2 * PASSAGE_BANDS)).astype(np.uint32) | 1
+
+    def keys(texts: pa.Array) -> pa.Array:
+        texts = pc.utf8_rpad(texts, width)
+        n_chars, tape = pc.utf8_length(texts).to_numpy().astype(np.int64), _hashed_characters(texts)
+        rolled = np.zeros(len(tape) - width + 1, np.uint64)
+        for step in range(width):
+            rolled = rolled * np.uint64(0x100000001B3) + tape[step : step + len(rolled)]
+        counts = n_chars - width + 1
+        passages = ragged.scrambled(rolled[ragged.ranges(ragged.offsets_of(n_chars)[:-1], counts)]).astype(np.uint32)
+        starts = ragged.offsets_of(counts)[:-1]
+        firsts = np.stack([np.minimum.reduceat(passages * order, starts) for order in orders], axis=1)
+        return ragged.list_array(firsts.ravel().view(np.int64), np.arange(len(texts) + 1) * PASSAGE_BANDS)
+
+    return tasks.map_texts(keys, "array<long>", text)
 
 
 class EditEmbedding(NamedTuple):
@@ -154,7 +192,7 @@ def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
     return staged(join_per_key(classed, mixed, ["bucket"], "left_semi"))
 
 
-def _confirmed_classes(members: DataFrame, texts: DataFrame, max_edits: int, max_share: float) -> DataFrame:
+def _confirmed_classes(members: DataFrame, texts: DataFrame, max_edits: int | None, max_share: float) -> DataFrame:
     """The components of all pairs that share a bucket and pass verification, without listing those pairs.
 
     In each round a few pivots leave every bucket, after being compared with its members of other classes. A
@@ -166,26 +204,26 @@ def _confirmed_classes(members: DataFrame, texts: DataFrame, max_edits: int, max
         facing = join_per_key(members, pivots.selectExpr("bucket", "node AS b", "component AS other"), ["bucket"])
         pairs = facing.where("component != other").selectExpr("least(node, b) AS a", "greatest(node, b) AS b")
         compared = pairs.distinct().join(texts.toDF("a", "ours"), "a").join(texts.toDF("b", "theirs"), "b")
-        allowed = F.greatest(F.length("ours"), F.length("theirs")) * max_share
-        links = compared.where(edits_within("ours", "theirs", max_edits) <= allowed).select("a", "b")
+        links = compared.where(edits_within("ours", "theirs", max_share, max_edits).isNotNull()).select("a", "b")
         classes = staged(connected_components(links.union(classes)))
         members, n_pivots = members.join(pivots, ["bucket", "node"], "left_anti"), min(2 * n_pivots, _MOST_PIVOTS)
     return classes
 
 
-def near_duplicates(docs: DataFrame, max_edits: int = 16, max_share: float = 0.2, walks: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, max_edits: int | None = None, max_share: float = 0.2, walks: int = 4) -> DataFrame:
     """For every row, ``doc_id`` and ``component_id``: the smallest id that confirmed links connect it to.
 
-    Texts are candidates if they share a band in any of ``walks`` embeddings. They are linked if at most
-    ``max_edits``, and at most ``max_share`` of the longer one's characters, turn one into the other. No link is
-    false, but the embedding is randomised, and more walks miss fewer. Copies are compared once, whatever their
-    number. A null text is empty, repeated rows are all returned, and other columns are ignored. An empty table
-    stays empty.
+    Texts are candidates if they share a band of passages, or one in any of ``walks`` embeddings. They are linked
+    if edits to at most ``max_share`` of the longer one's characters, and at most ``max_edits`` if that is given,
+    turn one into the other. No link is false, but bands are randomised, and can miss a pair whose edits are many
+    and evenly scattered. Copies are compared once, whatever their number. A null text is empty, repeated rows
+    are all returned, and other columns are ignored. An empty table stays empty.
     """
     texts = docs.select("doc_id", tasks.whole_text("text").alias("text"))
     texts = texts.withColumn("node", F.expr("substr(unhex(sha2(text, 256)), 1, 16)"))
     embeddings = [EditEmbedding(seed=2 * walk) for walk in range(walks)]
-    keys = F.concat(*(embedding.band_keys(embedding.fingerprint("text")) for embedding in embeddings))
+    walked = (embedding.band_keys(embedding.fingerprint("text")) for embedding in embeddings)
+    keys = F.concat(passage_keys("text", max_share), *walked)
     distinct = staged(texts.select("node", "text").distinct())
     members = staged(distinct.select("node", F.explode_outer(keys).alias("bucket")))
 

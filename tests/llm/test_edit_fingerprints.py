@@ -76,6 +76,16 @@ def test_near_copies_are_confirmed_and_mere_candidates_are_not(spark):
     assert_rows(edit_fingerprints.near_duplicates(corpus(spark, texts), max_edits=6), enumerate(expected))
 
 
+def test_reworded_copies_are_linked_up_to_a_share_of_their_length(spark):
+    def reworded(text: str, every: int) -> str:
+        # The changed words are made up for the test.
+        return " ".join(word if n % every else "xyzzyx" for n, word in enumerate(text.split(" ")))
+
+    originals = [prose(1, 60, "aa"), prose(2, 300, "bb"), prose(3, 3_000, "cc")]
+    texts = originals + [reworded(text, every) for every in (8, 2) for text in originals]
+    assert_rows(edit_fingerprints.near_duplicates(corpus(spark, texts)), enumerate([0, 1, 2, 0, 1, 2, 6, 7, 8]))
+
+
 def test_odd_rows_and_an_empty_table(spark):
     expected = [(doc_id, {1: 0, 10: 9}.get(doc_id, doc_id)) for doc_id, _ in odd_rows()]
     assert_rows(edit_fingerprints.near_duplicates(odd_corpus(spark), walks=1), expected)
