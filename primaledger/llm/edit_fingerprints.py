@@ -26,7 +26,10 @@ from primaledger.operators.ranking import top_k
 from primaledger.storage import staged
 
 SEGMENT = 4_096
+# The stride doubles until so many samples span a text, but only up to 2 ** MAX_POWER, which leaves 73 in a segment.
+# Longer texts have more samples, so that each of their parts counts.
 MAX_SAMPLES = 128
+MAX_POWER = 7
 PASSAGE_BANDS = 64
 _LONGEST_PASSAGE = 64
 _MOST_PIVOTS = 512
@@ -47,7 +50,10 @@ def _hashed_characters(texts: pa.Array) -> np.ndarray:
 
 
 def _samples(fingerprints: pa.Array, powers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints thinned to strides of ``2 ** powers`` as rows of a padded matrix, and the rows' lengths."""
+    """Fingerprints thinned to strides of ``2 ** powers`` as rows of a padded matrix, and the rows' lengths.
+
+    The strides must leave at most ``MAX_SAMPLES``.
+    """
     data, offsets = ragged.bytes_of(fingerprints)
     strides = 1 << (powers - data[offsets[:-1]])
     places = offsets[:-1, None] + 1 + np.arange(MAX_SAMPLES) * strides[:, None]
@@ -60,6 +66,25 @@ def _powers(fingerprints: pa.Array) -> np.ndarray:
     return data[offsets[:-1]].astype(np.int64)
 
 
+def _power_to_fit(lengths: np.ndarray) -> np.ndarray:
+    """The powers of the least strides that leave at most ``MAX_SAMPLES`` of so many places."""
+    return np.ceil(np.log2(np.maximum(lengths / MAX_SAMPLES, 1))).astype(np.int64)
+
+
+def _counts(fingerprints: pa.Array, powers: np.ndarray) -> np.ndarray:
+    """How many samples fingerprints have at strides of ``2 ** powers``."""
+    return -(1 - np.diff(ragged.bytes_of(fingerprints)[1]) >> powers - _powers(fingerprints))
+
+
+def _flat_samples(fingerprints: pa.Array, powers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Fingerprints thinned to strides of ``2 ** powers`` and padded to ``counts`` samples, one after the other."""
+    data, offsets = ragged.bytes_of(fingerprints)
+    owners = ragged.owners(counts)
+    places = offsets[owners] + 1 + (ragged.ranges(0, counts) << (powers - _powers(fingerprints))[owners])
+    is_held = places < offsets[owners + 1]
+    return data[np.where(is_held, places, 0)] * is_held
+
+
 def _or_empty(fingerprint: Column | str) -> Column:
     return F.coalesce(fingerprint, F.lit(b"\x00"))
 
@@ -73,8 +98,11 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
     def share_equal(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         powers = np.maximum(_powers(lefts), _powers(rights))
-        (ours, _), (theirs, _) = _samples(lefts, powers), _samples(rights, powers)
-        return pa.array(1 - (ours != theirs).sum(axis=1) / np.maximum(np.count_nonzero(ours | theirs, axis=1), 1))
+        counts = np.maximum(_counts(lefts, powers), _counts(rights, powers))
+        ours, theirs = _flat_samples(lefts, powers, counts), _flat_samples(rights, powers, counts)
+        owners = ragged.owners(counts)
+        unequal, running = (np.bincount(owners, flags, len(counts)) for flags in (ours != theirs, (ours | theirs) > 0))
+        return pa.array(1 - unequal / np.maximum(running, 1))
 
     return F.arrow_udf(share_equal, "double")(_or_empty(left), _or_empty(right))
 
@@ -149,7 +177,7 @@ class EditEmbedding(NamedTuple):
             at += coins.take(under)
 
         lengths = n_chars // SEGMENT * _SEGMENT_STEPS + _steps(n_chars % SEGMENT)
-        powers = np.ceil(np.log2(np.maximum(lengths / MAX_SAMPLES, 1))).astype(np.int64)
+        powers = np.minimum(_power_to_fit(lengths), MAX_POWER)
         counts = -(-lengths >> powers)
         owners = ragged.owners(counts)
         segments, steps = np.divmod(ragged.ranges(0, counts) << powers[owners], _SEGMENT_STEPS)
@@ -165,7 +193,8 @@ class EditEmbedding(NamedTuple):
         """Hashes of a fingerprint's bands. Texts that share one are candidates.
 
         Each band takes, from its own shuffled order, the first positions that the fingerprint has. Keys are made
-        at the fingerprint's stride and at the next, so that lengths on either side of a power of two meet.
+        at the stride at which ``MAX_SAMPLES`` span the text and at the next, so that lengths on either side of a
+        power of two meet.
         """
         turns = ragged.scrambled(np.arange(self.bands * MAX_SAMPLES), self.seed + 1).reshape(self.bands, -1) >> 1
         is_missing = (np.arange(MAX_SAMPLES) >= np.arange(MAX_SAMPLES + 1)[:, None, None]).astype(np.uint64)
@@ -179,7 +208,9 @@ class EditEmbedding(NamedTuple):
             return keys.view(np.int64)
 
         def keys(fingerprints: pa.Array) -> pa.Array:
-            both = np.hstack([keys_at(fingerprints, _powers(fingerprints) + coarser) for coarser in (0, 1)])
+            powers = _powers(fingerprints)
+            powers += _power_to_fit(_counts(fingerprints, powers))
+            both = np.hstack([keys_at(fingerprints, powers + coarser) for coarser in (0, 1)])
             return ragged.list_array(both.ravel(), np.arange(len(both) + 1) * 2 * self.bands)
 
         return F.arrow_udf(keys, "array<long>")(_or_empty(fingerprint))

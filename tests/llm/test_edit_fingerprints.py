@@ -21,6 +21,7 @@ def walked_by_hand(text: str, coins: list[list[int]]) -> bytes:
             at += coins[step][segment[at]]
         assert embedded[-1] == 0
     power = next(power for power in range(64) if len(embedded[:: 1 << power]) <= edit_fingerprints.MAX_SAMPLES)
+    power = min(power, edit_fingerprints.MAX_POWER)
     return bytes([power, *embedded[:: 1 << power]])
 
 
@@ -67,6 +68,13 @@ def test_the_end_of_a_long_text_counts_and_lengths_of_different_strides_meet(spa
     assert any(row.a[0] != row.b[0] for row in grown) and all(row.candidate and row.likeness > 0.95 for row in grown)
 
 
+def test_every_segment_of_a_very_long_text_counts(spark):
+    text, passage = prose(1, 100_000), prose(2, 100, "bb")[:300]
+    starts = range(100 * SEGMENT + 2_000, 112 * SEGMENT, SEGMENT)
+    rows = compared(spark, [(text, text[:at] + passage + text[at + len(passage) :]) for at in starts])
+    assert all(row.a != row.b and 0.99 < row.likeness < 1 and row.candidate for row in rows)
+
+
 def test_near_copies_are_confirmed_and_mere_candidates_are_not(spark):
     originals = [prose(n, 200) for n in range(25)]
     crowd = [edited(originals[0], 2, seed) for seed in range(40)]
