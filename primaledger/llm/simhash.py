@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from primaledger.llm import bk_trees, tasks
 from primaledger.llm.expressions import long_array
-from primaledger.operators.components import connected_components
+from primaledger.operators.components import connected_components, rank
 from primaledger.operators.joins import join_per_key
 from primaledger.operators.ranking import keep_first
 from primaledger.storage import staged
@@ -30,6 +30,7 @@ LINKS_PER_TASK = 250_000
 _NODE_BYTES = 8 * len(bk_trees.Forest._fields)
 _SHINGLES_AT_ONCE = 1 << 16
 _SEARCHES_PER_FOREST = 4
+_FAN_IN = 8
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -114,16 +115,24 @@ def hamming_links(values: DataFrame, radius: int = 3, tree_size: int = 2_048) ->
     return searches.join(forests, "forest").select("nodes", "queries").mapInArrow(search, "a long, b long")
 
 
-def _label_rest(links: DataFrame) -> DataFrame:
-    """The components of the at most ``LINKS_PER_TASK`` links that distributed contraction leaves."""
+def _spanned_by_task(links: DataFrame, step: int) -> DataFrame:
+    """Replace each task's share of ``links`` by a link from each value to the lowest-ranked one that it reaches there.
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
-        followers, leaders = bk_trees.spanning_links(*ends)
-        roots = np.unique(leaders)
-        yield pa.record_batch({"node": np.append(followers, roots), "component": np.append(leaders, roots)})
+    The first step of contraction uses all cores. Later ones use fewer, so that the links that are left meet, but
+    enough to give each task about ``LINKS_PER_TASK`` at most.
+    """
+
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.hstack([np.empty((4, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+        ranks, places = np.unique(rows[2:], return_index=True)
+        values = rows[:2].ravel()[places]
+        ends = bk_trees.spanning_links(*rows[2:])
+        yield pa.record_batch([values[ranks.searchsorted(end)] for end in ends], ["a", "b"])
 
-    return links.repartition(1).mapInArrow(label, "node long, component long")
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    dealt = links.repartition(max(-(-links.count() // LINKS_PER_TASK), cores // _FAN_IN**step))
+    ranked = dealt.select("a", "b", rank("a", step).alias("rank_a"), rank("b", step).alias("rank_b"))
+    return staged(ranked.mapInArrow(span, "a long, b long"))
 
 
 def _identity() -> Column:
@@ -136,7 +145,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, radius: int, tree_size: i
     prints = staged(docs.select(_identity().alias("identity"), fingerprint("text", shingle_words).alias("value")))
     firsts = staged(prints.groupBy("value").agg(F.min("identity").alias("leader")))
     links = hamming_links(firsts.select("value"), radius, tree_size)
-    components = staged(connected_components(links, _label_rest, LINKS_PER_TASK))
+    components = staged(connected_components(links, _spanned_by_task))
     linked = staged(firsts.join(components.withColumnRenamed("node", "value"), "value"))
     leaders = linked.groupBy("component").agg(F.min("leader").alias("first"))
     followed = staged(join_per_key(linked, leaders, ["component"]).select("value", "first"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.operators.joins import join_per_key
@@ -14,10 +14,15 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return checkpointed(edges.where("a != b").select(*ends).distinct())
 
 
+def rank(node: str, step: int) -> Column:
+    """The hash by which nodes choose their leaders in a step. No two longs have the same."""
+    return F.xxhash64(F.lit(step), node)
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours hashes lowest, so retried tasks agree."""
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("component"))
+    return choices.groupBy("node").agg(F.min_by("choice", rank("choice", seed)).alias("component"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -26,24 +31,22 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _simple_graph(edges.selectExpr("new_a AS a", "new_b AS b"))
 
 
-def connected_components(
-    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
-) -> DataFrame:
+def connected_components(edges: DataFrame, shortcut: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
     """Label each ``node`` that an edge ``(a, b)`` links to another with one node of its ``component``.
 
     Every step merges nodes into a neighbour and shrinks the graph by a constant factor, so a chain of any length
-    takes a logarithmic number of steps. No step gathers a node's neighbours, however many it has. The last steps
-    cost a job each for very few edges: with ``finish``, that function labels what is left once at most
-    ``finish_at`` edges are.
+    takes a logarithmic number of steps. No step gathers a node's neighbours, however many it has. ``shortcut`` is
+    given each step's edges and number, and returns edges that connect the same nodes. It saves steps if these
+    lead straight to nodes of low ``rank``.
     """
     edges = _simple_graph(edges)
     steps = []
-    while edges.count() > finish_at if finish else not edges.isEmpty():
+    while not edges.isEmpty():
+        if shortcut:
+            edges = shortcut(edges, len(steps))
         steps.append(_choose_leaders(edges, seed=len(steps)))
         edges = _contract(edges, steps[-1])
 
-    if finish:
-        steps.append(finish(edges))
     labels = steps.pop() if steps else edges.toDF("node", "component")
     for leaders in reversed(steps):
         merged_later = join_per_key(leaders, labels.toDF("component", "final"), ["component"], "left")

@@ -4,8 +4,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from primaledger.llm import bk_trees, queries, simhash
+from primaledger.operators import components
 from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, corpus, odd_corpus, odd_rows, plan_of, stored, words_of
@@ -89,6 +91,17 @@ def test_deduplication_shuffles_the_texts_once(spark, setting):
     assert down_to_the_texts[1] and down_to_the_texts[0].count("Exchange") == 1
 
 
+def test_a_small_graph_is_contracted_across_tasks_like_a_large_one(spark, monkeypatch):
+    contract, steps = components._contract, []
+    monkeypatch.setattr(components, "_contract", lambda *step: steps.append(step) or contract(*step))
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, _: F.col(text).cast("long"))
+    values = crowded_values()
+    groups = groups_of(values, close_pairs(values))
+    found = simhash.near_duplicates(corpus(spark, map(str, values))).select("doc_id", "component_id")
+    assert_rows(found, enumerate(min(map(values.index, groups[value])) for value in values))
+    assert steps
+
+
 def test_an_empty_table_stays_empty(spark):
     assert simhash.near_duplicates(corpus(spark, [])).count() == 0
 
