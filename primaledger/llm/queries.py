@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from primaledger.errors import InputError
 from primaledger.llm import (
+    character_chains,
     language_id,
     mixing,
     pseudonyms,
     quality_classifier,
     quality_rules,
+    secret_scan,
     sharding,
     simhash,
     tasks,
@@ -147,3 +149,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and the first document within steps of three bits."""
     return simhash.near_duplicates(documents(spark, folder))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: how many each rule finds, a digest of those spans, and all spans with the chains'."""
+    docs = documents(spark, folder)
+    scanned = secret_scan.scan(docs, character_chains.fit(character_chains.labelled_samples(docs)))
+    *by_rule, by_chains = (
+        F.expr(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in (*(rule.kind for rule in secret_scan.RULES), secret_scan.RANDOM)
+    )
+    ruled = secret_scan.listed(F.filter("secrets", lambda span: span.kind != secret_scan.RANDOM))
+    spans = secret_scan.listed("secrets").alias("spans")
+    return scanned.select("doc_id", *by_rule, F.sha2(ruled, 256).alias("base_sha256"), spans, by_chains)
