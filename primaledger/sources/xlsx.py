@@ -2,6 +2,7 @@
 
 import io
 import lzma
+import marshal
 import posixpath
 import re
 import zipfile
@@ -9,11 +10,13 @@ import zlib
 from collections.abc import Collection, Iterable, Iterator
 from datetime import date, timedelta
 from functools import reduce
+from itertools import chain
 from xml.etree import ElementTree
 
 ROWS_PER_BLOCK = 2_000
 CELLS_PER_BLOCK = 200_000
 MAX_COLUMNS = 16_384
+XML_BYTES_PER_STEP = 1 << 14
 # Identifiers of the built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
 DATE_FORMATS = frozenset([*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58])
 FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
@@ -51,7 +54,7 @@ class _Workbook:
         for sheet in book.iter(self.ns + "sheet"):
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
             self.sheets.append((_unescaped(attributes["name"]), paths[attributes["id"]]))
-        shared = self._part(paths["sharedStrings"]) if "sharedStrings" in paths else ()
+        shared = self._elements(paths["sharedStrings"], "sst", "si") if "sharedStrings" in paths else ()
         self.strings = [self._joined_text(item) for item in shared]
         self.date_styles = self._date_styles(self._part(paths["styles"])) if "styles" in paths else set()
         self.from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iter(self.ns + "workbookPr"))
@@ -59,6 +62,21 @@ class _Workbook:
     def _part(self, path: str) -> ElementTree.Element:
         return ElementTree.fromstring(self.archive.read(path))
 
+    def _elements(self, path: str, parent_name: str, name: str) -> Iterator[ElementTree.Element]:
+        """The children of one element of a part, as they are read. Each is let go of once it has been handed out."""
+        builder = ElementTree.TreeBuilder()
+        document, parser, parent = builder.start("document", {}), ElementTree.XMLParser(target=builder), None
+        with self.archive.open(path) as part:
+            while data := part.read(XML_BYTES_PER_STEP):
+                parser.feed(data)
+                parent = document.find(f".//{self.ns}{parent_name}") if parent is None else parent
+                if parent is not None:
+                    # The last child may still be open.
+                    yield from (child for child in parent[:-1] if child.tag == self.ns + name)
+                    del parent[:-1]
+        parser.close()
+        yield from () if parent is None else parent.iterfind(self.ns + name)
+
     def _joined_text(self, item: ElementTree.Element) -> str:
         pieces = (item, *item.findall(self.ns + "r"))
         return _unescaped("".join([piece.findtext(self.ns + "t", "") for piece in pieces]))
@@ -95,10 +113,8 @@ class _Workbook:
 
     def rows(self, path: str) -> Iterator[tuple[int, list, list]]:
         """The number, texts and numbers of each row that holds a cell; both lists are indexed by column."""
-        row_tag, cell_tag, row_no, column_numbers = self.ns + "row", self.ns + "c", -1, {}
-        for _, row in ElementTree.iterparse(self.archive.open(path)):
-            if row.tag != row_tag:
-                continue
+        cell_tag, row_no, column_numbers = self.ns + "c", -1, {}
+        for row in self._elements(path, "sheetData", "row"):
             row_no, col_no, texts, numbers = int(row.get("r", row_no + 2)) - 1, -1, [], []
             for cell in row.findall(cell_tag):
                 letters = cell.get("r", "").rstrip("0123456789")
@@ -114,7 +130,6 @@ class _Workbook:
                 texts += gap
                 numbers += gap
                 texts[col_no], numbers[col_no] = (value, None) if isinstance(value, str) else (None, value)
-            row.clear()
             if texts:
                 yield row_no, texts, numbers
 
@@ -148,16 +163,17 @@ def cell_count(block: tuple) -> int:
 def sheet_blocks(payload: bytes, sheets: Collection[str | int] | None) -> Iterable[tuple]:
     """The wanted sheets as ``(sheet, sheet_idx, block_no, header, rows, error)``, in blocks of rows.
 
-    A workbook that is damaged anywhere gives only its error, so it is read to its end before any row leaves. If it
-    has more than one block's worth of cells, they are not held meanwhile, but read again one block at a time. A
-    workbook without the sheets gives one empty block.
+    The workbook is parsed once. One that is damaged anywhere gives only its error, so no block leaves before the
+    verdict at its end. Until then all blocks but the last wait compressed, in about the space of the payload itself.
+    A workbook without the sheets gives one empty block.
     """
-    held, n_cells = [], 0
+    waiting, last = [], None
     try:
-        workbook = _Workbook(payload)
-        for block in _blocks(workbook, sheets):
-            n_cells += cell_count(block)
-            held = [*held, block] if n_cells <= CELLS_PER_BLOCK else []
+        for block in _blocks(_Workbook(payload), sheets):
+            if last:
+                waiting.append(zlib.compress(marshal.dumps(last), 1))
+            last = block
     except DAMAGE as damage:
         return [(None, None, 0, [], [], f"{type(damage).__name__}: {damage}")]
-    return held or _blocks(workbook, sheets) if n_cells else [(None, None, 0, [], [], None)]
+    earlier = (marshal.loads(zlib.decompress(block)) for block in waiting)
+    return chain(earlier, [last or (None, None, 0, [], [], None)])

@@ -1,6 +1,8 @@
 import random
 import tracemalloc
+from collections import Counter
 from datetime import date
+from zipfile import ZipFile
 
 from primaledger.feeds import mexico, provider
 from primaledger.operators.rows import loadable, rejects_of
@@ -85,6 +87,20 @@ def test_a_large_workbook_is_held_a_block_at_a_time_and_late_damage_still_gives_
     assert error and not no_rows
 
 
+def test_a_large_workbook_is_parsed_once_and_its_shared_strings_are_never_one_tree(monkeypatch):
+    monkeypatch.setattr("primaledger.sources.xlsx.CELLS_PER_BLOCK", 1_000)
+    opened, open_part = Counter(), ZipFile.open
+    strings = "".join(f"<si><r><rPr><b/></rPr><t>Andes </t></r><r><t>{n}</t></r></si>" for n in range(20_000))
+    payload = xlsx_of_xml({"s": "".join(f'<row><c t="s"><v>{n}</v></c></row>' for n in range(20_000))}, strings)
+    monkeypatch.setattr(ZipFile, "open", lambda file, name, *how: opened.update([name]) or open_part(file, name, *how))
+    tracemalloc.start()
+    rows = (row for block in sheet_blocks(payload, None) for row in block[4])
+    assert sum(row == (n, [f"Andes {n}"], [None]) for n, row in enumerate(rows)) == 20_000
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert set(opened.values()) == {1} and peak < 150 * 20_000
+
+
 def test_named_sheets_keep_their_place_in_the_workbook(spark):
     book = files(spark, {"d/f/a.xlsx": xlsx({"One": [["x"]], "Two": [["y"]]})})
     assert_rows(read_cells(book, ["Two"]).select("sheet", "sheet_idx", "cell_text"), [("Two", 1, "y")])
@@ -112,7 +128,7 @@ def test_no_single_wrong_byte_stops_a_task():
     # The damage is made up for the test. 12 and 14 name other compression methods.
     for position in range(len(good)):
         for byte in (0, 12, 14, 255):
-            assert sheet_blocks(good[:position] + bytes([byte]) + good[position + 1 :], None)
+            assert list(sheet_blocks(good[:position] + bytes([byte]) + good[position + 1 :], None))
 
 
 def test_policy_rows_are_typed_and_never_dropped(spark):
