@@ -17,9 +17,11 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def _countries() -> Column:
     """A payload's members as JSON text by marked key, repeated keys included; null if it is no valid object."""
     marked = F.regexp_replace(F.regexp_replace(F.col("payload").cast("string"), r"\A\uFEFF", ""), STRING, f'"{MARK}$1"')
-    # The parser stops after one value. It reaches the object behind the document only if nothing lies between.
-    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(",{}]")), "array<map<string, string>>", STRICT)
-    return F.when(F.is_valid_utf8(F.col("payload").cast("string")) & (F.size(parsed) == 2), parsed[0])
+    # The parser stops after one value. It reaches the object behind the document only if nothing lies between, and
+    # no text in the document can pass for that object, whose key has no mark.
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end": ""}]')), "array<map<string, string>>", STRICT)
+    is_whole = (F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), "end")
+    return F.when(F.is_valid_utf8(F.col("payload").cast("string")) & is_whole, F.get(parsed, 0))
 
 
 def _documents(files: DataFrame) -> DataFrame:
