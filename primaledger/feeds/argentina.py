@@ -15,7 +15,7 @@ from primaledger.operators.headers import HeaderRules, exactly, field
 from primaledger.operators.joins import join_per_key
 from primaledger.operators.ranking import keep_first
 from primaledger.operators.rows import computed_once, extended, named, require_columns
-from primaledger.sources import delimited
+from primaledger.sources.delimited import CsvFiles
 from primaledger.sources.schemas import AR_BALANCE_COLUMNS
 
 STATEMENTS = "ar_statements"
@@ -146,11 +146,10 @@ def statement_rejects(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def balance_records(files: DataFrame) -> DataFrame:
+def balance_records(files: CsvFiles) -> DataFrame:
     """The eight columns of landed balance files as untrimmed text, with each file's ``encoding``."""
-    records = delimited.read_records(files.where(F.col("feed") == BALANCES), BALANCE_HEADERS)
     fields = (non_empty(field(name, "fields")).alias(name) for name in AR_BALANCE_COLUMNS)
-    return records.select("file_path", "line_no", "encoding", *fields)
+    return files.records(BALANCE_HEADERS).select("file_path", F.col("line_no").cast("int"), "encoding", *fields)
 
 
 def typed_balances(records: DataFrame) -> DataFrame:

@@ -22,6 +22,10 @@ FIRST_ACCOUNT_COLUMN = 4
 ROWS_PER_MASK = 62
 CODED_HEADER = r"(?sU)^([0-9]+(?:\.[0-9]+){3})\s+(.*)"
 
+KEY = ["rut", "fecha_corte", "cuenta"]
+# A general insurers' workbook has precedence, and then the newest by its name.
+FILING_ORDER = ["precedence DESC", "file_path", "col_no", "row_no"]
+
 
 def company_type() -> Column:
     """The type code in a workbook's name, or null if the name isn't the regular one."""
@@ -71,25 +75,18 @@ def statement_layouts(cells: DataFrame, account_map: DataFrame | None = None) ->
     )
 
 
-def statements(cells: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One amount in thousands of pesos per date, tax ID and account.
-
-    Of a figure filed more than once, the one kept is from a general insurers' workbook if there is one, and
-    then from the newest.
-    """
+def filed_figures(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Every filed amount, in thousands of pesos, with its place in ``FILING_ORDER``. Repeats are included."""
     labels = {
         "fecha_corte": closing_date(grid.cell_at(0)["cell_text"]),
         "rut": grid.text_at(1),
         "razon_social": grid.text_at(2),
         "tipo_compania": grid.text_at(3),
-        "file_name": file_name(),
-        "of_general_insurers": file_name().contains("_sg_"),
+        "precedence": F.concat(file_name().contains("_sg_").cast("int"), file_name()),
     }
     body = grid.body_rows(_first_sheets(cells).where(f"row_no > {HEADER_ROW}"), layouts, grid.FILE, **labels)
     companies = body.where("fecha_corte IS NOT NULL AND rut IS NOT NULL")
-    figures = grid.melt_rows(companies, "file_path", "row_no", *labels)
-    precedence = [F.desc("of_general_insurers"), F.desc("file_name"), "file_path", "col_no", "row_no"]
-    return keep_first(figures, ["rut", "fecha_corte", "cuenta"], precedence).selectExpr(
+    return grid.melt_rows(companies, "file_path", "row_no", *labels).selectExpr(
         "fecha_corte",
         "year(fecha_corte) AS ano",
         "quarter(fecha_corte) AS trimestre",
@@ -99,9 +96,19 @@ def statements(cells: DataFrame, layouts: DataFrame) -> DataFrame:
         "cuenta",
         "descripcion",
         "valor",
+        "precedence",
+        "file_path",
+        "col_no",
+        "row_no",
     )
 
 
+def statements(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One amount in thousands of pesos per date, tax ID and account: of several, the first in ``FILING_ORDER``."""
+    first = keep_first(filed_figures(cells, layouts), KEY, FILING_ORDER)
+    return first.drop("precedence", "file_path", "col_no", "row_no")
+
+
 def statement_rejects(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """Workbooks without a header row."""
     files = cells.where(F.col("feed") == STATEMENTS).select("file_path").distinct()

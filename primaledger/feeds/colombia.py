@@ -14,7 +14,7 @@ from primaledger.functions.numbers import to_number, to_whole
 from primaledger.functions.text import non_empty, slug, trimmed
 from primaledger.operators.headers import HeaderRules, exactly, field
 from primaledger.operators.rows import computed_once, melt, require_columns
-from primaledger.sources import delimited
+from primaledger.sources.delimited import CsvFiles
 from primaledger.sources.schemas import CO_AMOUNTS, CO_IDENTIFIERS
 
 FILINGS = "co_filings"
@@ -33,9 +33,13 @@ def _column_name(header: Column) -> Column:
 HEADERS = HeaderRules({name: exactly(name) for name in CO_IDENTIFIERS}, _column_name)
 
 
-def filing_fields(files: DataFrame) -> DataFrame:
+def _records(files: CsvFiles, rules: HeaderRules) -> DataFrame:
+    return files.records(rules).withColumn("line_no", F.col("line_no").cast("int"))
+
+
+def filing_fields(files: CsvFiles) -> DataFrame:
     """Landed exports as text: one row per record and column other than the identifiers, whatever it is called."""
-    records = delimited.read_records(files.where(F.col("feed") == FILINGS), HEADERS)
+    records = _records(files, HEADERS)
     identifiers = (non_empty(field(name, "fields")).alias(name) for name in CO_IDENTIFIERS)
     return (
         records.select(*RECORD, *identifiers, "header", "fields")
@@ -46,9 +50,9 @@ def filing_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def new_columns(files: DataFrame) -> list[str]:
+def new_columns(files: CsvFiles) -> list[str]:
     """The names of the columns beyond the known form that any acceptable export has."""
-    names = delimited.headers(files.where(F.col("feed") == FILINGS), HEADERS).select(F.explode("header").alias("name"))
+    names = files.headers(HEADERS).select(F.explode("header").alias("name"))
     unknown = names.where(~F.col("name").isin("", *LEADING, *CO_AMOUNTS)).distinct()
     found = [row.name for row in unknown.orderBy("name").take(MAX_NEW_COLUMNS + 1)]
     if len(found) > MAX_NEW_COLUMNS:
@@ -56,13 +60,13 @@ def new_columns(files: DataFrame) -> list[str]:
     return found
 
 
-def filing_records(files: DataFrame, more_columns: Sequence[str] = ()) -> DataFrame:
+def filing_records(files: CsvFiles, more_columns: Sequence[str] = ()) -> DataFrame:
     """Landed exports as rows of ``co_filings``: the form's amounts and ``more_columns``, null if a file lacks one."""
     keys = {name: name for name in (*CO_IDENTIFIERS, *CO_AMOUNTS)}
     keys |= {name: f"more_{number}" for number, name in enumerate(more_columns)}
     optional = tuple(key for key in keys.values() if key not in CO_IDENTIFIERS)
     rules = HeaderRules({key: exactly(name) for name, key in keys.items()}, _column_name, optional)
-    records = delimited.read_records(files.where(F.col("feed") == FILINGS), rules)
+    records = _records(files, rules)
     fields = (non_empty(field(key, "fields")).alias(name) for name, key in keys.items())
     return records.select(*RECORD, *fields).withColumnRenamed("ano", "a_o")
 

@@ -1,17 +1,27 @@
 """Ecuador: insurers picked from the company registry's yearly ranking of all industries."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from primaledger.functions.text import trimmed
+from primaledger.errors import InputError
+from primaledger.functions.formulas import quoted
+from primaledger.functions.numbers import to_number, to_whole
+from primaledger.functions.text import captured, trimmed
 from primaledger.operators.rows import melt, require_columns
+from primaledger.sources.delimited import CsvFiles
+from primaledger.storage import staged
 
 # Industry codes of life insurers, other insurers and reinsurers. Brokers and pension funds have other ones.
 INSURER_CODES = ("K6511", "K6512.02", "K6520")
 # Numeric columns that identify or file a company, and say nothing about its business.
 BOOKKEEPING = ("expediente", "anio", "posicion_general", "cia_imvalores", "id_estado_financiero", "cod_segmento")
 DIRECTORY_COLUMNS = ("ruc", "nombre", "provincia")
+RANKING_COLUMNS = ("expediente", "anio", "ciiu_n6")
+INDUSTRY_COLUMNS = ("ciiu_n1", "ciiu_n6")
+INFINITY = r"(?iU)^\s*+([+-]?inf(?:inity)?)\s*+\z"
 
 
 def insurers(ranking: DataFrame) -> DataFrame:
@@ -20,6 +30,38 @@ def insurers(ranking: DataFrame) -> DataFrame:
     return require_columns(ranking, ["ciiu_n6"]).where(F.col("ciiu_n6").rlike(rf"(?U)^\s*(?:{prefixes})"))
 
 
+def _figure(name: str) -> Column:
+    return F.coalesce(to_number(quoted(name)), captured(quoted(name), INFINITY).try_cast("double"))
+
+
+def with_types(texts: DataFrame) -> DataFrame:
+    """The ranking's text with a typed company and year, and with numbers in the columns that hold metrics.
+
+    The registry adds columns from year to year, so metrics are known by their content: every filled field of such a
+    column is a number or an infinity. Identifiers and bookkeeping columns are none, whatever they hold.
+    """
+    candidates = {name: _figure(name) for name in texts.columns if name not in (*BOOKKEEPING, *INDUSTRY_COLUMNS)}
+    tests = F.array(*(F.count(figure) == F.count(quoted(name)) for name, figure in candidates.items()))
+    verdicts = texts.agg(tests, F.count("*")).first()[0]
+    metrics = {name: figure for (name, figure), is_metric in zip(candidates.items(), verdicts) if is_metric}
+    return texts.withColumns({"expediente": to_whole("expediente"), "anio": to_whole("anio", "int"), **metrics})
+
+
+def read_ranking(
+    export: CsvFiles, keep: Callable[[DataFrame], DataFrame] = insurers, mentioning: Sequence[str] = INSURER_CODES
+) -> DataFrame:
+    """The insurers' records of the all-industry export, typed by what they alone hold.
+
+    They are picked by the tasks that read the export, so other industries' records are neither split nor stored.
+    """
+    return with_types(staged(keep(export.table(RANKING_COLUMNS, mentioning))))
+
+
+def read_directory(export: CsvFiles) -> DataFrame:
+    """The directory's export. All but the company's number stays text, so tax IDs keep their leading zeros."""
+    return export.table(("expediente", *DIRECTORY_COLUMNS)).withColumn("expediente", to_whole("expediente"))
+
+
 def figures(ranking: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per insurer, year and numeric column of the ranking, named from the directory.
 
@@ -28,13 +70,15 @@ def figures(ranking: DataFrame, directory: DataFrame) -> DataFrame:
     require_columns(ranking, ["expediente", "anio"])
     numeric = (column.name for column in ranking.schema if isinstance(column.dataType, NumericType))
     metrics = [name for name in numeric if name not in (*BOOKKEEPING, *DIRECTORY_COLUMNS)]
+    if not metrics:
+        raise InputError("The Ecuadorian ranking has no column of figures")
     yearly = insurers(ranking).where("anio IS NOT NULL")
     names = directory.select("expediente", *(trimmed(name).alias(name) for name in DIRECTORY_COLUMNS))
     companies = yearly.select(
         "anio",
         "expediente",
         trimmed("ciiu_n6").alias("ciiu_n6"),
-        *(F.expr(f"CAST(`{name}` AS double) AS `{name}`") for name in metrics),
+        *(F.expr(f"CAST({quoted(name)} AS double) AS {quoted(name)}") for name in metrics),
     ).join(names, "expediente", "left")
     kept = ["anio", "expediente", *DIRECTORY_COLUMNS, "ciiu_n6"]
     return melt(companies, kept, metrics, "cuenta", "valor").where("NOT isnan(valor)")

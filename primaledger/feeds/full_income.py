@@ -1,15 +1,18 @@
 """The data provider's full income statements: a wide sheet for Argentina, long sheets for four other countries."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from primaledger.feeds.provider import FULL_INCOME, full_income_country
 from primaledger.functions.dates import MONTH_LABELS, label_month
+from primaledger.functions.lookups import first_match
 from primaledger.functions.numbers import to_number, to_whole
-from primaledger.functions.text import captured, stripped, trimmed
+from primaledger.functions.text import captured, delivery, stripped, trimmed
 from primaledger.operators import grid
 from primaledger.operators.ranking import keep_first
-from primaledger.operators.rows import computed_once, named, stack
+from primaledger.operators.rows import computed_once, named, profile, stack
 
 WIDE_SHEET = "Cuadros"
 WIDE_COUNTRY = "AR"
@@ -19,6 +22,7 @@ PERIOD = rf"(?iU)^(?:{'|'.join(MONTH_LABELS)})\s+([0-9]+)\z"
 
 COLUMNS = ("pais", "empresa", "ano", "mes", "periodo_str", "cuenta", "descripcion", "ramo", "valor")
 KEY = ("empresa", "pais", "ano", "mes", "cuenta", "ramo")
+DELIVERED_COUNTRY = ["delivery", "pais"]
 
 
 def _wide_sheets(cells: DataFrame) -> DataFrame:
@@ -89,9 +93,12 @@ def filed_rows(rows: DataFrame, cells: DataFrame) -> DataFrame:
     return stack(wide_rows(cells, layouts), long_rows(rows))
 
 
-def statements(filed: DataFrame) -> DataFrame:
-    """One amount in thousands of dollars per company, period, account and line: the first that was filed."""
-    return keep_first(filed, KEY, ["file_path", "col_no", "row_no"]).select(*COLUMNS)
+def statements(filed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One amount in thousands of dollars per company, period, account and line: the first that was filed.
+
+    Rows that differ in the columns ``within`` are no repeats of one another.
+    """
+    return keep_first(filed, [*KEY, *within], ["file_path", "col_no", "row_no"]).select(*within, *COLUMNS)
 
 
 def file_intake(rows: DataFrame, cells: DataFrame) -> DataFrame:
@@ -108,3 +115,43 @@ def file_intake(rows: DataFrame, cells: DataFrame) -> DataFrame:
         f"""CASE WHEN pais IS NULL THEN 'irregular_name'
                  WHEN NOT IF(pais = '{WIDE_COUNTRY}', is_wide, is_long) THEN 'missing_sheet' END AS reason""",
     )
+
+
+def delivery_gate(files: DataFrame, skipped: DataFrame, countries: Collection[str]) -> DataFrame:
+    """How far each delivery's load gets, as one ``status`` per delivery and country.
+
+    A country has ``no_files``, or files that have ``all_failed``, being among the ``skipped``. Either stops the
+    load, so that the countries after it in the alphabet are ``not_reached``. The others are ``loaded``.
+    """
+    failures = skipped.select("file_path", F.lit(True).alias("failed")).distinct()
+    routed = files.select("file_path").join(failures, "file_path", "left")
+    counts = routed.groupBy(*named(delivery=delivery(), routed_to=full_income_country())).agg(
+        *named(n="count(*)", n_failed="count(failed)")
+    )
+    tallies = (
+        counts.withColumn("pais", F.explode(F.lit(sorted(set(countries)))))
+        .groupBy(*DELIVERED_COUNTRY)
+        .agg(*named(n_files="sum(IF(pais = routed_to, n, 0))", n_readable="sum(IF(pais = routed_to, n - n_failed, 0))"))
+    )
+    of_delivery = Window.partitionBy("delivery")
+    rules = [
+        (F.col("n_files") == 0, "no_files"),
+        (F.col("n_readable") == 0, "all_failed"),
+        (F.min("n_readable").over(of_delivery.orderBy("pais")) == 0, "not_reached"),
+    ]
+    verdicts = named(status=first_match(rules, "loaded"), delivery_complete=F.min("n_readable").over(of_delivery) > 0)
+    return tallies.select(*DELIVERED_COUNTRY, *verdicts, "n_files", "n_readable")
+
+
+def with_loaded_counts(gate: DataFrame, filed: DataFrame, kept: DataFrame) -> DataFrame:
+    """Add to a ``gate`` what was ``kept`` of each loaded country's ``filed`` rows. For the others that is null."""
+    counted = {"n_companies": "empresa", "n_accounts": "cuenta"}
+    covered = profile(kept, DELIVERED_COUNTRY, counted, first_year="min(ano)", last_year="max(ano)")
+    figures = covered.join(filed.groupBy(*DELIVERED_COUNTRY).count(), DELIVERED_COUNTRY)
+    counts = {"n_rows": "n_rows", "n_removed": "count - n_rows"} | {name: name for name in counted}
+    return gate.join(figures, DELIVERED_COUNTRY, "left").selectExpr(
+        *gate.columns,
+        *(f"IF(status = 'loaded', coalesce({count}, 0), NULL) AS {name}" for name, count in counts.items()),
+        "first_year",
+        "last_year",
+    )

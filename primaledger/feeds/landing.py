@@ -5,22 +5,21 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from primaledger.concurrency import once_per_key
 from primaledger.errors import InputError
-from primaledger.feeds import argentina, chile, colombia, full_income, mexico, peru, provider
-from primaledger.functions.numbers import to_whole
+from primaledger.feeds import argentina, chile, colombia, ecuador, full_income, mexico, peru, provider
 from primaledger.operators.headers import HeaderRules
-from primaledger.operators.rows import loadable, rejects_of, stack
-from primaledger.sources import delimited, groups, payloads, workbooks
+from primaledger.operators.rows import loadable, no_rows, rejects_of, stack
+from primaledger.sources import blocks, groups, payloads, workbooks
+from primaledger.sources.delimited import CsvFiles
 from primaledger.sources.folders import TableFolder
 from primaledger.sources.schemas import FILE_TABLES, TABLES
-from primaledger.storage import exists, matching, staged
+from primaledger.storage import escaped, exists, matching, scratch_folder, staged
 
 
 class CsvFeed(NamedTuple):
-    read: Callable[[DataFrame], DataFrame]
+    read: Callable[[CsvFiles], DataFrame]
     headers: HeaderRules
 
 
@@ -39,7 +38,8 @@ CSV_FEEDS = {
 }
 # The provider's body sheet becomes ``provider_rows``, so only its other sheets are needed as cells.
 PROVIDER_GRID_SHEETS = (provider.RATE_SHEET, mexico.BALANCE_SHEET, full_income.WIDE_SHEET)
-EXPORT_ROWS_PER_FILE = 100_000
+# A batch's paths are listed on the driver. Any files beyond these come in the next batch of the same run.
+PATHS_PER_BATCH = 10_000
 
 
 class LandingFolder(TableFolder):
@@ -56,11 +56,15 @@ class LandingFolder(TableFolder):
         self._file_tables = [name for name in file_tables if self.has(name)]
         self._sheets = once_per_key(self._unpack_sheets)
         self._bodies = once_per_key(self._unpack_bodies)
-        self._exports = once_per_key(self._stage_export)
+
+    @classmethod
+    def of(cls, source: TableFolder) -> "LandingFolder":
+        """The landed files in any source's folder."""
+        return source if isinstance(source, cls) else cls(source.spark, source.path)
 
     def table(self, name: str) -> DataFrame:
         if name in CSV_FEEDS:
-            return CSV_FEEDS[name].read(self.files(name))
+            return CSV_FEEDS[name].read(self.csv(name))
         match name:
             case "landed_files" if self._file_tables:
                 return stack(*map(super().table, self._file_tables))
@@ -71,27 +75,31 @@ class LandingFolder(TableFolder):
             case "provider_rows":
                 return self.provider_rows(*provider.FEEDS)
             case "ec_ranking":
-                return delimited.with_types(self._exports(name), StructType.fromDDL(TABLES[name]))
+                return ecuador.with_types(self._export(name).table(ecuador.RANKING_COLUMNS))
             case "ec_directory":
-                return self._exports(name).withColumn("expediente", to_whole("expediente"))
+                return ecuador.read_directory(self._export(name))
             case "account_map" if exists(self.spark, f"{self.path}/{name}.csv"):
-                return self._plain_csv(f"{name}.csv", schema=TABLES[name])
+                options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+                return self.spark.read.csv(escaped(f"{self.path}/{name}.csv"), TABLES[name], **options)
             case "insurer_groups" if not self.has(name):
                 return groups.newest(groups.read_group_maps(self.files(groups.FEED)))
         return super().table(name)
 
     def as_filed(self, name: str) -> DataFrame:
         if name == colombia.FILINGS:
-            return colombia.filing_records(self.files(name), colombia.new_columns(self.files(name)))
+            return colombia.filing_records(self.csv(name), colombia.new_columns(self.csv(name)))
         return self.table(name)
 
+    def excerpt(self, name: str, keep: Callable[[DataFrame], DataFrame], mentioning: Sequence[str]) -> DataFrame:
+        if name == "ec_ranking":
+            return ecuador.read_ranking(self._export(name), keep, mentioning)
+        return super().excerpt(name, keep, mentioning)
+
     def files(self, *feeds: str) -> DataFrame:
         if self._file_tables:
             return super().files(*feeds)
-        folders = matching(self.spark, self.path, f"*/{{{','.join(feeds)}}}")
-        if not folders:
-            return self.spark.createDataFrame([], TABLES["landed_files"]).limit(0)
-        return payloads.read_landed(self.spark.read, folders)
+        paths = self._paths(*feeds)
+        return payloads.read_landed(self.spark.read, paths) if paths else no_rows(self.spark, TABLES["landed_files"])
 
     def cells(self, *feeds: str) -> DataFrame:
         cells = workbooks.cells_of(stack(*map(self._sheets, feeds)))
@@ -102,7 +110,7 @@ class LandingFolder(TableFolder):
 
     def unread(self, feed: str) -> list[DataFrame]:
         if feed in CSV_FEEDS:
-            return [delimited.rejected(self.files(feed), CSV_FEEDS[feed].headers)]
+            return [self.csv(feed).rejected(CSV_FEEDS[feed].headers)]
         damaged = workbooks.unreadable(self._sheets(feed))
         blank = workbooks.without_cells(self._sheets(feed)).where(~provider.route().isin(*provider.BODY_ROUTES))
         if feed not in provider.FEEDS:
@@ -112,9 +120,27 @@ class LandingFolder(TableFolder):
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         if name in CSV_FEEDS:
-            return CSV_FEEDS[name].read(self.stream_files(name, max_files_per_batch))
+            return self.arrivals([name], max_files_per_batch)
         return super().stream(name, max_files_per_batch)
 
+    def rows_of(self, name: str, batch: DataFrame) -> DataFrame:
+        return self.arrived(batch).table(name) if name in CSV_FEEDS else batch
+
+    def arrivals(self, feeds: Sequence[str], max_files_per_batch: int | None = None) -> DataFrame:
+        """The files of some feeds as a stream, for ``arrived``. Of files in folders it holds only the paths."""
+        if self._file_tables:
+            return self._stream_tables(self._file_tables, max_files_per_batch).where(F.col("feed").isin(*feeds))
+        reader = self._stream_reader(max_files_per_batch or PATHS_PER_BATCH)
+        return payloads.landed_paths(reader, f"{escaped(self.path)}/*/{{{','.join(feeds)}}}")
+
+    def arrived(self, batch: DataFrame) -> "LandingFolder":
+        """A source with only the files in one batch of ``arrivals``, which all readers can then work on as usual."""
+        if not self._file_tables:
+            return _ListedFiles(self.spark, self.path, [file.path for file in batch.collect()])
+        folder = scratch_folder(self.spark)
+        batch.write.parquet(f"{folder}/landed_files")
+        return LandingFolder(self.spark, folder)
+
     def stream_files(self, feed: str, max_files_per_batch: int | None = None) -> DataFrame:
         if self._file_tables:
             return self._stream_tables(self._file_tables, max_files_per_batch).where(F.col("feed") == feed)
@@ -130,13 +156,27 @@ class LandingFolder(TableFolder):
         routed = self.files(feed).where(provider.route().isin(*provider.BODY_ROUTES))
         return staged(provider.body_intake(routed, numbers_as_text=True))
 
-    def _stage_export(self, feed: str) -> DataFrame:
-        """Quoted line breaks tie a file to one task, so Ecuador's large exports are only copied there, as text."""
-        return staged(self._plain_csv(f"*/{feed}"), rows_per_file=EXPORT_ROWS_PER_FILE)
+    def _paths(self, *feeds: str) -> list[str]:
+        return matching(self.spark, self.path, f"*/{{{','.join(feeds)}}}")
+
+    def _index_csv(self, feed: str) -> CsvFiles:
+        if self._file_tables and feed in CSV_FEEDS:
+            return super()._index_csv(feed)
+        lines = blocks.of_files(self.spark, self._paths(feed))
+        return CsvFiles.of_blocks(lines.withColumn("file_path", F.substring_index("file_path", "/", -3)))
+
+    def _export(self, feed: str) -> CsvFiles:
+        if not self._paths(feed):
+            raise InputError(f"Nothing has landed at {self.path}/*/{feed}")
+        return self.csv(feed)
+
+
+class _ListedFiles(LandingFolder):
+    """Some of a landing folder's files."""
+
+    def __init__(self, spark: SparkSession, path: str, files: Sequence[str]):
+        super().__init__(spark, path, file_tables=())
+        self._files = files
 
-    def _plain_csv(self, pattern: str, **options) -> DataFrame:
-        """UTF-8 files that share one header suit Spark's own reader."""
-        paths = matching(self.spark, self.path, pattern)
-        if not paths:
-            raise InputError(f"Nothing has landed at {self.path}/{pattern}")
-        return self.spark.read.csv(paths, header=True, escape='"', multiLine=True, enforceSchema=False, **options)
+    def _paths(self, *feeds: str) -> list[str]:
+        return [escaped(file) for file in self._files if file.split("/")[-2] in feeds]

@@ -13,7 +13,7 @@ from primaledger.domain.accounts import BALANCE_ACCOUNTS, INCOME_ACCOUNTS
 from primaledger.domain.countries import MARKET_TOTAL_NAMES
 from primaledger.domain.lines import PORTFOLIO
 from primaledger.ledger.annual import as_one_ledger
-from primaledger.operators.rows import computed_once, named
+from primaledger.operators.rows import computed_once, extended, named
 
 HISTORY_YEARS = 5
 COMPANY_YEAR = ["pais", "empresa", "anio"]
@@ -23,14 +23,12 @@ LINE_AMOUNTS = {
     "net_premiums_usd": "net_retained_premiums",
     "claims_usd": "claims_incurred",
 }
+LINE_SUMS = {name: f"sum(IF(cuenta_code = '{code}', valor_usd, NULL))" for name, code in LINE_AMOUNTS.items()}
 
-_COMPANY_YEAR = "pais string, empresa string, anio int"
-SCHEMAS = {
-    "pl": f"{_COMPANY_YEAR}, cuenta_code string, valor_usd double, valor_local double, fx_rate double, "
-    "moneda_local string",
-    "lob": f"{_COMPANY_YEAR}, lob_l1_en string, lob_l1_es string, gwp_usd double, net_premiums_usd double, "
-    "claims_usd double",
-    "bs": f"{_COMPANY_YEAR}, cuenta_code string, valor_usd double",
+COLUMNS = {
+    "pl": (*COMPANY_YEAR, "cuenta_code", "valor_usd", "valor_local", "fx_rate", "moneda_local"),
+    "lob": (*COMPANY_YEAR, *LINE, *LINE_AMOUNTS),
+    "bs": (*COMPANY_YEAR, "cuenta_code", "valor_usd"),
 }
 
 # The rows that add up to a company are its total rows, but in Mexico its lines.
@@ -83,8 +81,7 @@ def income(ledger: DataFrame, years: range) -> DataFrame:
 
 def by_line(ledger: DataFrame, years: range) -> DataFrame:
     """Each company's yearly premiums and claims by line of business. An account it doesn't file is null."""
-    sums = named(**{name: f"sum(IF(cuenta_code = '{code}', valor_usd, NULL))" for name, code in LINE_AMOUNTS.items()})
-    return ledger.where(in_years(years)).where(LINE_ROW).groupBy(*COMPANY_YEAR, *LINE).agg(*sums)
+    return ledger.where(in_years(years)).where(LINE_ROW).groupBy(*COMPANY_YEAR, *LINE).agg(*named(**LINE_SUMS))
 
 
 def balance(ledger: DataFrame, years: range) -> DataFrame:
@@ -93,6 +90,24 @@ def balance(ledger: DataFrame, years: range) -> DataFrame:
     return accounts.agg(F.avg("valor_usd").alias("valor_usd"))
 
 
+def in_one_pass(ledger: DataFrame, years: range) -> DataFrame:
+    """The rows of ``income``, ``by_line`` and ``balance``, told apart by ``extract``, from one scan and one shuffle."""
+    kinds = dict(zip(COLUMNS, (INCOME_ROW, LINE_ROW, BALANCE_ROW)))
+    extract = f"CASE {' '.join(f'WHEN {is_row} THEN {name!r}' for name, is_row in kinds.items())} END"
+    rows = extended(ledger.where(in_years(years)).where(" OR ".join(kinds.values())), extract=extract)
+    details = {name: f"IF(extract = 'lob', {name}, NULL)" for name in LINE}
+    details["cuenta_code"] = "IF(extract = 'lob', NULL, cuenta_code)"
+    return rows.groupBy("extract", *COMPANY_YEAR, *named(**details)).agg(
+        *named(
+            valor_usd="IF(extract = 'bs', avg(valor_usd), sum(valor_usd))",
+            valor_local="sum(valor_local)",
+            fx_rate="avg(fx_rate)",
+            moneda_local="max(moneda_local)",
+            **LINE_SUMS,
+        )
+    )
+
+
 class Extracts(NamedTuple):
     """Everything that a report reads from the ledger: profit and loss, lines of business, balance sheets."""
 
@@ -101,8 +116,9 @@ class Extracts(NamedTuple):
     bs: DataFrame
 
     @classmethod
-    def of(cls, ledger: DataFrame, years: range) -> "Extracts":
-        return cls(income(ledger, years), by_line(ledger, years), balance(ledger, years))
+    def split(cls, rows: DataFrame) -> "Extracts":
+        """The extracts whose ``rows`` were made ``in_one_pass``."""
+        return cls(*(rows.where(f"extract = '{name}'").selectExpr(*COLUMNS[name]) for name in cls._fields))
 
     def as_ledger(self) -> DataFrame:
         """The income and balance extracts as an annual ledger that holds company totals only."""

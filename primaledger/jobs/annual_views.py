@@ -17,7 +17,7 @@ from primaledger.sources.folders import TableFolder
 LOADS = {
     "income": provider.load_income,
     "balance": provider.load_balances,
-    "full_income": partial(provider.load_full_income, countries=None),
+    "full_income": provider.load_full_income,
 }
 LOADED_TABLES = {
     "income": provider.INCOME_TABLE,
@@ -61,7 +61,7 @@ def publish_annual(source: TableFolder, target: Warehouse, vista: str, rows: Dat
             yearly = annual.balance(rows)
         case _:
             yearly = annual.full_income(rows, source.table("account_map"), source.table("mx_income"))
-    stored = target.write(yearly, f"{vista}_annual", partition_by=["pais", "anio"])
+    stored = target.write(yearly.hint("rebalance", "pais", "anio"), f"{vista}_annual", partition_by=["pais", "anio"])
     _publish_views(target, vista, f"{vista}_annual", yearly.columns)
     shown = stored.table.where("cuenta_code = 'total_assets'") if vista == "balance" else stored.table
     summary = profile(
@@ -105,7 +105,8 @@ def refresh_views(
     """
     if source:
         ledger = source.table("annual_ledger")
-        target.attach("annual_ledger", source.location("annual_ledger"), ledger.schema)
+        path, options = source.location("annual_ledger")
+        target.attach("annual_ledger", path, ledger.schema, options)
         for vista in vistas:
             _publish_views(target, vista, "annual_ledger", ledger.columns)
     else:
@@ -116,11 +117,20 @@ def refresh_views(
     return JobResult(contents, contents)
 
 
-def build_annual_ledger(source: TableFolder, target: Warehouse, vistas: Collection[str] | None = None) -> JobResult:
-    """Run the provider branch end to end: load each feed, publish its annual view, and stack the views."""
+def build_annual_ledger(
+    source: TableFolder,
+    target: Warehouse,
+    vistas: Collection[str] | None = None,
+    countries: Collection[str] | None = provider.FULL_INCOME_COUNTRIES,
+) -> JobResult:
+    """Run the provider branch end to end: load each feed, publish its annual view, and stack the views.
+
+    It fails if one of the ``countries`` has no readable full income file. With ``None``, it lists them as rejects.
+    """
+    loads = LOADS | {"full_income": partial(provider.load_full_income, countries=countries)}
 
     def run(vista: str) -> JobResult:
-        loaded = LOADS[vista](source, target)
+        loaded = loads[vista](source, target)
         return publish_annual(source, target, vista, loaded.table)._replace(rejects=loaded.rejects)
 
     vistas = list(vistas or LOADS)

@@ -12,9 +12,10 @@ from primaledger.feeds import argentina, colombia, mexico, provider
 from primaledger.feeds.landing import CSV_FEEDS, LandingFolder
 from primaledger.jobs import annual_views, regulators
 from primaledger.jobs.loading import JobResult, all_rejects, load, run_all
+from primaledger.jobs.provider import MISSING_COUNTRY
 from primaledger.operators.rows import loadable, profile, rejects_of, stack
 from primaledger.sinks.warehouse import Warehouse
-from primaledger.sources import delimited, groups, payloads, workbooks
+from primaledger.sources import groups, payloads, workbooks
 from primaledger.sources.folders import TableFolder
 
 _count_files = partial(profile, distinct={"n_files": "file_path"})
@@ -35,7 +36,7 @@ def rejects(source: LandingFolder) -> DataFrame:
         *(frame for feed in CSV_FEEDS for frame in source.unread(feed)),
         groups.rejected(source.files(groups.FEED)),
     )
-    return findings.where(~F.col("reason").isin(*provider.RATE_WARNINGS)).distinct()
+    return findings.where(~F.col("reason").isin(*provider.RATE_WARNINGS, MISSING_COUNTRY)).distinct()
 
 
 def validate_payloads(source: TableFolder, target: Warehouse) -> JobResult:
@@ -73,22 +74,22 @@ def unpack_provider_amounts(source: TableFolder, target: Warehouse) -> JobResult
 
 def unpack_ar_balances(source: TableFolder, target: Warehouse) -> JobResult:
     """Store the records of landed Argentine balance files as text."""
-    files = source.files(argentina.BALANCES)
-    skipped = [delimited.rejected(files, argentina.BALANCE_HEADERS)]
+    files = source.csv(argentina.BALANCES)
+    skipped = [files.rejected(argentina.BALANCE_HEADERS)]
     return load(target, "ar_balances", argentina.balance_records(files), rejects=skipped, summarise=_count_files)
 
 
 def unpack_co_filings(source: TableFolder, target: Warehouse) -> JobResult:
     """Store the records of landed Colombian exports as text, with a column for each of the form's amounts."""
-    files = source.files(colombia.FILINGS)
-    skipped = [delimited.rejected(files, colombia.HEADERS)]
+    files = source.csv(colombia.FILINGS)
+    skipped = [files.rejected(colombia.HEADERS)]
     return load(target, "co_filings", colombia.filing_records(files), rejects=skipped, summarise=_count_files)
 
 
 def unpack_co_fields(source: TableFolder, target: Warehouse) -> JobResult:
     """Store landed Colombian exports as one row per field, which also shows columns that are new to the form."""
-    files = source.files(colombia.FILINGS)
-    skipped = [delimited.rejected(files, colombia.HEADERS)]
+    files = source.csv(colombia.FILINGS)
+    skipped = [files.rejected(colombia.HEADERS)]
     per_column = partial(_count_files, by=["column_name"])
     return load(target, "co_fields", colombia.filing_fields(files), rejects=skipped, summarise=per_column)
 

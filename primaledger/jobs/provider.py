@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
 from primaledger.feeds import full_income, mexico, provider
+from primaledger.feeds.landing import LandingFolder
+from primaledger.functions.text import delivery
 from primaledger.jobs.loading import JobResult, NothingToLoad, load, store_rejects
-from primaledger.operators.rows import profile, stack
-from primaledger.sinks.warehouse import Warehouse
+from primaledger.operators.rows import named, profile, stack
+from primaledger.sinks.warehouse import Stored, Warehouse
 from primaledger.sources.folders import TableFolder
 
 INCOME_TABLE = "provider_income"
 BALANCE_TABLE = "provider_balances"
 FULL_INCOME_TABLE = "full_income"
-FULL_INCOME_COUNTRIES = tuple(provider.FULL_INCOME_COUNTRIES.values())
+DELIVERED_INCOME_TABLE = "full_income_by_delivery"
+MISSING_COUNTRY = "missing_country"
+FULL_INCOME_COUNTRIES = tuple(sorted(provider.FULL_INCOME_COUNTRIES.values()))
 
 
 def screen_files(source: TableFolder, target: Warehouse) -> JobResult:
@@ -88,8 +92,9 @@ def load_full_income(
 ) -> JobResult:
     """Replace the full income statements of ``countries``, each of which must have a readable file.
 
-    ``None`` chooses those that have one. A chosen country keeps no earlier rows, and others are left alone. Each is
-    a table of its own and a partition of the common one, so all are written in one pass.
+    ``None`` chooses those that have one, and lists the rest among the rejects. A chosen country keeps no earlier
+    rows, and others are left alone. Each is a partition of one table, so all change at once, and can be queried alone
+    as ``full_income_<country>``.
     """
     rows, cells = source.provider_rows(provider.FULL_INCOME), source.cells(provider.FULL_INCOME)
     if countries:
@@ -97,24 +102,68 @@ def load_full_income(
         rows, cells = rows.where(chosen), cells.where(chosen)
     intake = target.keep(full_income.file_intake(rows, cells))
     skipped = intake.where("reason IS NOT NULL").selectExpr("file_path", "reason", "pais AS detail")
-    write_rejects = partial(store_rejects, target, FULL_INCOME_TABLE, [skipped, *source.unread(provider.FULL_INCOME)])
+    readable = intake.where("reason IS NULL").agg(F.collect_set("pais")).first()[0]
+    lacking = [country for country in countries or FULL_INCOME_COUNTRIES if country not in readable]
+    findings = [skipped, *source.unread(provider.FULL_INCOME)]
+    if lacking:
+        findings.append(source.spark.createDataFrame([(MISSING_COUNTRY, c) for c in lacking], ["reason", "detail"]))
+    write_rejects = partial(store_rejects, target, FULL_INCOME_TABLE, findings)
 
     filed = full_income.filed_rows(rows, cells)
     statements = full_income.statements(filed)
-    readable = intake.where("reason IS NULL").agg(F.collect_set("pais")).first()[0]
-    lacking = sorted(set(countries or ()) - set(readable))
-    if lacking or not readable:
-        message = f"No readable full income file for {', '.join(lacking) or 'any country'}"
-        raise NothingToLoad(message, statements, write_rejects())
+    if lacking and countries or not readable:
+        raise NothingToLoad(f"No readable full income file for {', '.join(lacking)}", statements, write_rejects())
 
     by_country = statements.withColumn("country", F.col("pais"))
     write = partial(target.replace_partitions, by_country, FULL_INCOME_TABLE, ["country"], covering=readable)
     stored, rejects = side_by_side(target.spark, write, write_rejects)
     for country in readable:
-        folder = f"{target.path(FULL_INCOME_TABLE)}/country={country}"
-        target.attach(f"{FULL_INCOME_TABLE}_{country.lower()}", folder, statements.schema)
+        of_country = f"SELECT * EXCEPT (country) FROM {target.name(FULL_INCOME_TABLE)} WHERE country = '{country}'"
+        target.publish_view(f"{FULL_INCOME_TABLE}_{country.lower()}", of_country, "Full income, in thousands of USD.")
 
     loaded = stored.table.where(F.col("country").isin(readable)).drop("country")
     kept = profile(loaded, ["pais"], {"n_companies": "empresa", "n_accounts": "cuenta", "n_years": "ano"})
     summary = kept.join(filed.groupBy("pais").count(), "pais").withColumn("n_repeats", F.expr("count - n_rows"))
     return JobResult(loaded, summary.drop("count"), stored.rows_written, rejects)
+
+
+def _replace_loaded_countries(target: Warehouse, statements: DataFrame, loaded: DataFrame) -> Stored:
+    """Rewrite the deliveries in which a country was ``loaded``, with the stored rows of their other countries."""
+    emptied = []
+    if target.holds(DELIVERED_INCOME_TABLE):
+        stored = target.read(DELIVERED_INCOME_TABLE).join(loaded, "delivery", "left_semi")
+        statements = stack(statements, stored.join(loaded, full_income.DELIVERED_COUNTRY, "left_anti"))
+        without_rows = stored.select("delivery").distinct().join(statements, "delivery", "left_anti")
+        emptied = [partition.delivery for partition in without_rows.collect()]
+    rows = statements.hint("rebalance", "delivery")
+    return target.replace_partitions(rows, DELIVERED_INCOME_TABLE, ["delivery"], emptied)
+
+
+def load_full_income_deliveries(
+    source: TableFolder, target: Warehouse, countries: Collection[str] = FULL_INCOME_COUNTRIES
+) -> JobResult:
+    """Load each delivery's full income on its own, and stop it at the first country without a readable file.
+
+    Countries go in alphabetical order. A stopped delivery holds up no other, and is listed among the rejects with
+    the country and the cause. Stored rows are replaced only where this run has loaded their delivery's country. The
+    summary has a row for every delivery and country.
+    """
+    landing, feed, place = LandingFolder.of(source), provider.FULL_INCOME, full_income.DELIVERED_COUNTRY
+    rows, cells = side_by_side(source.spark, partial(landing.provider_rows, feed), partial(landing.cells, feed))
+    sheetless = full_income.file_intake(rows, cells).where(f"reason IS NOT NULL AND pais = '{full_income.WIDE_COUNTRY}'")
+    skipped = stack(*landing.unread(feed), sheetless.drop("pais"))
+    gate = target.keep(full_income.delivery_gate(landing.files(feed), skipped, countries))
+
+    loaded = gate.where("status = 'loaded'").select(*place)
+    filed = full_income.filed_rows(rows, cells).withColumn("delivery", delivery())
+    filed = target.keep(filed.join(loaded, place, "left_semi"))
+    statements = target.keep(full_income.statements(filed, within=["delivery"]))
+    stops = gate.where("status IN ('no_files', 'all_failed')").select(
+        *named(file_path="delivery", reason=f"'{MISSING_COUNTRY}'", detail="pais || ': ' || status")
+    )
+    stored, rejects = side_by_side(
+        source.spark,
+        partial(_replace_loaded_countries, target, statements, loaded),
+        partial(store_rejects, target, DELIVERED_INCOME_TABLE, [skipped, stops]),
+    )
+    return JobResult(stored.table, full_income.with_loaded_counts(gate, filed, statements), stored.rows_written, rejects)

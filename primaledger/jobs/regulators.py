@@ -6,14 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from primaledger import storage
 from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
 from primaledger.feeds import argentina, chile, colombia, ecuador, mexico, peru
 from primaledger.jobs.loading import JobResult, all_rejects, load, run_all
 from primaledger.ledger.regulators import SOURCE_TABLES
 from primaledger.operators.rows import loadable, profile, rejects_of, stack
-from primaledger.sinks.files import read_csv, write_csv
+from primaledger.sinks.files import read_csv, write_csv, write_csv_file
 from primaledger.sinks.warehouse import Warehouse
+from primaledger.sources.delimited import CsvFiles
 from primaledger.sources.folders import TableFolder
 from primaledger.sources.schemas import CO_AMOUNTS
 
@@ -90,23 +92,49 @@ def load_co_lines(source: TableFolder, target: Warehouse) -> JobResult:
     )
 
 
+def _ec_insurers(source: TableFolder) -> DataFrame:
+    return source.excerpt("ec_ranking", ecuador.insurers, ecuador.INSURER_CODES)
+
+
+def _load_ec_figures(insurers: DataFrame, directory: DataFrame, target: Warehouse, mode: str) -> JobResult:
+    counted = {"n_companies": "expediente", "n_years": "anio", "n_metrics": "cuenta"}
+    rows = ecuador.figures(insurers, directory)
+    return load(target, "scvs_ranking", rows, mode, usable=insurers, summarise=partial(profile, distinct=counted))
+
+
 def load_ec_ranking(source: TableFolder, target: Warehouse, mode: str = "replace") -> JobResult:
     """Load the yearly figures of Ecuadorian insurers, one row per company, year and figure."""
-    ranking = source.table("ec_ranking")
-    counted = {"n_companies": "expediente", "n_years": "anio", "n_metrics": "cuenta"}
-    return load(
-        target,
-        "scvs_ranking",
-        ecuador.figures(ranking, source.table("ec_directory")),
-        mode,
-        usable=ecuador.insurers(ranking),
-        summarise=partial(profile, distinct=counted),
+    return _load_ec_figures(_ec_insurers(source), source.table("ec_directory"), target, mode)
+
+
+def load_ec_export(ranking_export: str, directory_export: str, target: Warehouse, mode: str = "replace") -> JobResult:
+    """Run Ecuador's whole job on the registry's two CSV exports, which may be of any size.
+
+    Insurers are picked while the ranking is read, and their figures are loaded. Their records and the whole
+    directory are also saved as CSV, in the folder ``extracts`` of the target.
+    """
+    spark = target.spark
+    for path in (ranking_export, directory_export):
+        if not storage.exists(spark, path):
+            raise InputError(f"There is no export at {path}")
+    insurers, directory = side_by_side(
+        spark,
+        lambda: ecuador.read_ranking(CsvFiles.at(spark, [storage.escaped(ranking_export)])),
+        lambda: target.keep(ecuador.read_directory(CsvFiles.at(spark, [storage.escaped(directory_export)]))),
     )
+    loaded = _load_ec_figures(insurers, directory, target, mode)
+    if not target.dry_run:
+        side_by_side(
+            spark,
+            lambda: write_csv_file(insurers, f"{target.location}/extracts/insurer_ranking.csv"),
+            lambda: write_csv_file(directory, f"{target.location}/extracts/company_directory.csv"),
+        )
+    return loaded
 
 
 def extract_ec_insurers(source: TableFolder, output: str) -> JobResult:
     """Save the insurers' rows of the Ecuadorian ranking, and the whole directory, as CSV."""
-    insurers = ecuador.insurers(source.table("ec_ranking"))
+    insurers = _ec_insurers(source)
     if insurers.isEmpty():
         raise InputError("The Ecuadorian ranking lists no insurer")
     side_by_side(

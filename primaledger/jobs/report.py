@@ -1,7 +1,7 @@
 """Publishing the market report and auditing it. Both write to named folders under an output folder."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 from functools import partial
 
@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from primaledger import storage
 from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
-from primaledger.indicators.extracts import SCHEMAS, Extracts, history
+from primaledger.indicators.extracts import Extracts, history, in_one_pass
 from primaledger.jobs.annual_views import build_annual_ledger, stored_annual_ledger
 from primaledger.jobs.loading import JobResult
-from primaledger.operators.rows import named
+from primaledger.jobs.provider import FULL_INCOME_COUNTRIES
+from primaledger.operators.rows import named, no_rows
 from primaledger.report import audit, document, news, reading, sections
 from primaledger.sinks.files import write_json, write_lines
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
+from primaledger.versions import Layout, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -31,24 +33,29 @@ def _annual_ledger(source: TableFolder, loaded: Warehouse | None) -> DataFrame:
     return stored_annual_ledger(loaded) if loaded else source.table("annual_ledger")
 
 
-def _snapshot_paths(output: str) -> dict[str, str]:
-    return {name: f"{output}/snapshots/{name}" for name in Extracts._fields}
+def _snapshots(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/snapshots")
 
 
-def save_snapshots(extracts: Extracts, output: str) -> None:
-    """Save a report's extracts as Parquet, in place of any earlier ones."""
-    paths = _snapshot_paths(output)
-    writes = (partial(frame.write.parquet, paths[name], mode="overwrite") for name, frame in extracts._asdict().items())
-    side_by_side(extracts.pl.sparkSession, *writes)
+def save_snapshots(ledger: DataFrame, year: int, output: str) -> Extracts:
+    """Save the extracts for a year's report as Parquet, and return them as saved.
+
+    The ledger is read once. The three are partitions of one versioned table, so they replace earlier ones together.
+    """
+    snapshots = _snapshots(ledger.sparkSession, output)
+    return Extracts.split(snapshots.read(snapshots.replace(in_one_pass(ledger, history(year)), Layout(["extract"]))))
 
 
 def load_snapshots(spark: SparkSession, output: str) -> Extracts:
-    """The saved extracts. One that is missing or was not written to its end is an error."""
-    paths = _snapshot_paths(output)
-    missing = [name for name, path in paths.items() if not storage.exists(spark, f"{path}/_SUCCESS")]
-    if missing:
-        raise InputError(f"No snapshot {', '.join(missing)} under {output}: run the report once without replay")
-    return Extracts(**{name: spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in paths.items()})
+    """The saved extracts. It is an error if there are none, or if any of their rows have since been lost."""
+    snapshots, advice = _snapshots(spark, output), f"under {output}: run the report once without replay"
+    saved = snapshots.current()
+    rows = snapshots.read(saved) if saved and snapshots.has_files(saved) else no_rows(spark, "extract string")
+    counts = dict(rows.groupBy("extract").count().collect())
+    if not saved or sum(counts.values()) != saved.rows_written:
+        missing = ", ".join(name for name in Extracts._fields if name not in counts)
+        raise InputError(f"No snapshot {missing} {advice}" if missing else f"The snapshots are incomplete {advice}")
+    return Extracts.split(snapshots.read(saved))
 
 
 def _report_file(report: str) -> str:
@@ -86,9 +93,9 @@ def build_report(
     """The fragments of the report's document, built from snapshots of its extracts under ``output``."""
 
     def extracts() -> Extracts:
-        if not replay:
-            save_snapshots(Extracts.of(_annual_ledger(source, loaded), history(year)), output)
-        return load_snapshots(source.spark, output)
+        if replay:
+            return load_snapshots(source.spark, output)
+        return save_snapshots(_annual_ledger(source, loaded), year, output)
 
     def groups() -> DataFrame | None:
         return None if figures_only else _if_available("groups", lambda: storage.staged(source.table("insurer_groups")))
@@ -145,13 +152,22 @@ def audit_report(
     return JobResult(checks, audit.summary(checks, published.year), rejects=checks.where("status = 'FAIL'"))
 
 
-def report_from_files(source: TableFolder, target: Warehouse, output: str, year: int) -> JobResult:
+def report_from_files(
+    source: TableFolder,
+    target: Warehouse,
+    output: str,
+    year: int,
+    countries: Collection[str] | None = FULL_INCOME_COUNTRIES,
+) -> JobResult:
     """Run the provider branch end to end: load its three feeds, publish the views and the report, and audit it.
 
+    If one of the ``countries`` has no readable full income file, the job fails before any report is written. With
+    ``None``, such countries are listed among the rejects instead.
+
     The summary has each country's headline figures and its numbers of checks. A doubtful rate is no fault of the
     report, so rate checks are not among the warned and the failed.
     """
-    ledger = build_annual_ledger(source, target)
+    ledger = build_annual_ledger(source, target, countries=countries)
     figures = publish_report(source, output, year, loaded=target).summary.drop("n_listed", "top_group", "n_articles")
     checks = audit_report(source, output, output, loaded=target).table
     counts = {

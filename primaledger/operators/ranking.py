@@ -1,7 +1,8 @@
 """Ordering rows within groups without giving any group to a single task.
 
 There are only six countries, and one company can file a large part of a table, so a plain window over such a
-key would sort a large part of the data in one place. ``order`` must break every tie that matters.
+key would sort a large part of the data in one place. ``order`` must break every tie that matters. Its terms are
+columns, or their names, which may end in `` DESC``.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,10 @@ from primaledger.storage import checkpointed, staged
 Order = Sequence[Column | str]
 
 
+def _sorting(order: Order) -> Order:
+    return [F.desc(term[:-5]) if isinstance(term, str) and term.endswith(" DESC") else term for term in order]
+
+
 def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered in ``rank_no``.
 
@@ -23,7 +28,7 @@ def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFr
     if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = rank_all(frame, keys, order).where(F.col("rank_no") <= k)
         return ranked.withColumn("rank_no", F.col("rank_no").cast("int")).drop("universe")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*_sorting(order)))
     return frame.withColumn("rank_no", place).where(F.col("rank_no") <= k)
 
 
@@ -39,6 +44,7 @@ def rank_all(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     plus the sizes of the group's earlier slices, so the only window runs over one row per slice. The sorted
     rows are checkpointed because both uses must see the same cuts.
     """
+    order = _sorting(order)
     ordered = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Structs are equal even where their fields are null, so groups with null keys find their slices.

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from primaledger.errors import InputError
-from primaledger.functions.formulas import rounded
+from primaledger.functions.formulas import quoted, rounded
 
 
 def require_columns(frame: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -17,6 +18,11 @@ def require_columns(frame: DataFrame, required: Sequence[str]) -> DataFrame:
     return frame
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which Spark knows to be empty when it plans a query."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def named(**columns: Column | str) -> list[Column]:
     """Columns or SQL expressions aliased by their keywords, for ``select``, ``agg`` and ``struct``."""
     return [F.expr(f"{c} AS `{name}`") if isinstance(c, str) else c.alias(name) for name, c in columns.items()]
@@ -67,7 +73,7 @@ def rejects_of(intake: DataFrame) -> DataFrame:
 
 def melt(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """One row for each non-null value of ``columns``, with the column's name beside it."""
-    return frame.unpivot(list(keep), [f"`{column}`" for column in columns], name, value).where(F.isnotnull(value))
+    return frame.unpivot(list(keep), list(map(quoted, columns)), name, value).where(F.isnotnull(value))
 
 
 def profile(

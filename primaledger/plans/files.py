@@ -6,7 +6,7 @@ from primaledger.feeds import colombia, provider
 from primaledger.feeds.landing import LandingFolder
 from primaledger.jobs import intake
 from primaledger.jobs.ledger import build_ledger
-from primaledger.jobs.provider import load_balances, load_full_income, load_income
+from primaledger.jobs.provider import load_balances, load_full_income, load_full_income_deliveries, load_income
 from primaledger.jobs.regulators import (
     load_ar_balances,
     load_ar_statements,
@@ -92,6 +92,11 @@ def landed_full_income(spark: SparkSession, folder: str) -> DataFrame:
     return load_full_income(LandingFolder(spark, folder), Warehouse.scratch(spark), countries=None).table
 
 
+def full_income_delivery_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """For each delivery and country, whether its full income was loaded or what stopped it, and what was stored."""
+    return load_full_income_deliveries(LandingFolder(spark, folder), Warehouse.scratch(spark)).summary
+
+
 def landed_co_filing(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the landed Colombian exports with its amounts, in known and in new line columns."""
     return colombia.with_listed_amounts(load_co_filings(LandingFolder(spark, folder), Warehouse.scratch(spark)).table)
@@ -110,4 +115,4 @@ def landed_gold_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def landed_market_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's headline figures and audit results, from the landed workbooks through the written report."""
     source, target = LandingFolder(spark, folder), Warehouse.scratch(spark)
-    return report_from_files(source, target, scratch_folder(spark), FOCUS_YEAR).summary
+    return report_from_files(source, target, scratch_folder(spark), FOCUS_YEAR, countries=None).summary

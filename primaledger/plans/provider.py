@@ -92,7 +92,7 @@ def country_views_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def provider_to_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Every company's main amounts and ratios, computed all the way from the provider's raw rows and sheets."""
     source, target = TableFolder(spark, folder), Warehouse.scratch(spark)
-    built = annual_views.build_annual_ledger(source, target, ["full_income", "balance"])
+    built = annual_views.build_annual_ledger(source, target, ["full_income", "balance"], countries=None)
     accounts = companies.accounts(companies.statements(built.table, history(FOCUS_YEAR)))
     return companies.with_indicators(accounts).selectExpr(
         *COMPANY_YEAR,

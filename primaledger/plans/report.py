@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from primaledger import storage
-from primaledger.indicators.extracts import Extracts, history
 from primaledger.jobs import report as jobs
 from primaledger.operators.rows import profile, stack
 from primaledger.plans import FOCUS_YEAR
@@ -35,7 +34,7 @@ def market_report_publish(spark: SparkSession, folder: str) -> DataFrame:
 def report_snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:
     """What the report's saved extracts hold per country and year, read from the saved files alone."""
     output = storage.scratch_folder(spark)
-    jobs.save_snapshots(Extracts.of(TableFolder(spark, folder).table("annual_ledger"), history(FOCUS_YEAR)), output)
+    jobs.save_snapshots(TableFolder(spark, folder).table("annual_ledger"), FOCUS_YEAR, output)
     saved = jobs.load_snapshots(spark, output)._asdict()
     rows = stack(*(frame.withColumn("snapshot", F.lit(name)) for name, frame in saved.items()))
     total = F.sum(F.coalesce("valor_usd", "gwp_usd"))

@@ -3,13 +3,16 @@
 Each output is a file or a folder of its own, and writing replaces only that.
 """
 
+import csv
+import io
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from primaledger import storage
+from primaledger.functions.formulas import quoted
 
 # RFC 4180 quoting. Spark's defaults would trim text and escape quotes with a backslash.
 CSV_OPTIONS = {
@@ -21,10 +24,26 @@ CSV_OPTIONS = {
 }
 
 
+def _without_nan(frame: DataFrame) -> DataFrame:
+    doubles = (name for name, data_type in frame.dtypes if data_type == "double")
+    return frame.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in doubles})
+
+
+def _plain_parts(frame: DataFrame) -> DataFrameWriter:
+    return frame.write.options(maxRecordsPerFile=0, compression="none")
+
+
 def write_csv(frame: DataFrame, folder: str, name: str) -> None:
     """Write headed CSV. Null, NaN and empty text all become an empty field."""
-    numbers = {c: F.expr(f"nanvl(`{c}`, NULL)") for c, data_type in frame.dtypes if data_type == "double"}
-    frame.withColumns(numbers).write.csv(f"{folder}/{name}", mode="overwrite", emptyValue="", **CSV_OPTIONS)
+    _without_nan(frame).write.csv(f"{folder}/{name}", mode="overwrite", emptyValue="", **CSV_OPTIONS)
+
+
+def write_csv_file(frame: DataFrame, path: str) -> None:
+    """Write the same as one file. Tasks write it in parts, and it replaces the old file only once it is whole."""
+    csv.writer(header := io.StringIO(), lineterminator="\n").writerow(frame.columns)
+    with storage.one_file(frame.sparkSession, path) as parts:
+        _plain_parts(_without_nan(frame)).csv(parts, emptyValue="", **CSV_OPTIONS | {"header": False})
+        storage.create_text(frame.sparkSession, f"{parts}/head", header.getvalue())
 
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
@@ -38,7 +57,9 @@ def write_json(frame: DataFrame, folder: str, name: str) -> None:
 
 
 def write_lines(lines: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write the column ``text`` as one file. Tasks sort and write it in parts, which are then joined."""
-    parts = f"{storage.scratch_folder(lines.sparkSession)}/parts"
-    lines.orderBy(*order).select("text").write.option("maxRecordsPerFile", 0).text(parts, compression="none")
-    storage.join_parts(lines.sparkSession, parts, path)
+    """Write the column ``text`` as one file, which tasks sort in parts and which replaces the old one when whole.
+
+    The lines are set aside first, because the sort samples its input and would otherwise build it twice.
+    """
+    with storage.one_file(lines.sparkSession, path) as parts:
+        _plain_parts(storage.checkpointed(lines).orderBy(*order).select("text")).text(parts)

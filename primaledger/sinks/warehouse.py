@@ -1,27 +1,25 @@
-"""The target of every job: a catalog schema whose tables are Parquet folders under one location."""
+"""The target of every job: a catalog schema whose tables are versioned Parquet folders under one location."""
 
 import logging
 import re
 import threading
 from collections.abc import Collection, Mapping, Sequence
-from datetime import UTC, datetime
+from hashlib import sha256
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from primaledger import storage
 from primaledger.errors import InputError
 from primaledger.functions.formulas import finite, literal, quoted
 from primaledger.operators.rows import extended
+from primaledger.versions import AS_STORED, Layout, Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
-SAVE_MODES = {"replace": "overwrite", "append": "append"}
-# Where a table's next version is written, and where the versions that it has had are kept.
-INCOMING, PREVIOUS = "_incoming", "_previous"
+SAVE_MODES = ("replace", "append")
 
 
 class Stored(NamedTuple):
@@ -51,9 +49,10 @@ def _identifier(name: str) -> str:
 class Warehouse:
     """Tables at ``location/<table>``, and views on them, registered in the catalog under ``schema``.
 
-    The folders are what counts. A table that the catalog has forgotten, as one without a metastore does between
-    runs, is registered again when it is next used. With ``dry_run``, writes and views change nothing, and a
-    write hands back what it would have stored.
+    Every write makes a new version of its table, at once or not at all, and the versions are what counts. A table
+    that the catalog has forgotten, as one without a metastore does between runs, or knows in an older version, is
+    registered again when it is next used. With ``dry_run``, writes and views change nothing, and a write hands back
+    what it would have stored.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str = "insurance", dry_run: bool = False):
@@ -61,7 +60,8 @@ class Warehouse:
         self.location = storage.absolute(spark, location)
         self.schema = _identifier(schema)
         self.dry_run = dry_run
-        self._schema_lock = threading.Lock()
+        self._catalog_lock = threading.RLock()
+        self._registered: dict[str, int] = {}
         if spark.catalog.databaseExists(schema):
             registered = storage.absolute(spark, unquote(spark.catalog.getDatabase(schema).locationUri))
             if registered != self.location:
@@ -84,21 +84,31 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.location}/{_identifier(table)}"
 
+    def versions(self, table: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(table))
+
     def holds(self, table: str) -> bool:
         """Whether the table or view exists."""
-        return self.spark.catalog.tableExists(self.name(table)) or storage.has_files(self.spark, self.path(table))
+        is_written = self.versions(table).current() or storage.has_files(self.spark, self.path(table))
+        return bool(is_written) or self.spark.catalog.tableExists(self.name(table))
+
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        """A table as it is now or was in ``version``, which later writes don't disturb; or a view.
 
-    def read(self, table: str) -> DataFrame:
-        """A table or view, registered first if the catalog doesn't know it."""
+        A folder of plain Parquet files, without versions, is a table too.
+        """
+        versions = self.versions(table)
+        if version is not None:
+            return versions.read(versions.version(version))
+        if current := versions.current():
+            self.register(table, current)
+            return versions.read(current)
+        if storage.has_files(self.spark, self.path(table)):
+            rows = self.spark.read.parquet(self.path(table), mergeSchema=True)
+            self.attach(table, self.path(table), rows.schema)
+            return rows
         if not self.spark.catalog.tableExists(self.name(table)):
-            if not self.holds(table):
-                raise InputError(f"{table} has not been loaded into {self.location}")
-            if self.dry_run:
-                return self.spark.read.parquet(self.path(table), mergeSchema=True)
-            self._create_schema()
-            self.spark.catalog.createTable(self.name(table), self.path(table), "parquet", mergeSchema="true")
-            if any(column.isPartition for column in self.spark.catalog.listColumns(self.name(table))):
-                self.spark.catalog.recoverPartitions(self.name(table))
+            raise InputError(f"{table} has not been loaded into {self.location}")
         return self.spark.table(self.name(table))
 
     def keep(self, frame: DataFrame) -> DataFrame:
@@ -108,84 +118,62 @@ class Warehouse:
     def write(self, frame: DataFrame, table: str, mode: str = "replace", partition_by: Sequence[str] = ()) -> Stored:
         """Replace a table or append to it, creating schema and table if they are absent.
 
-        A table is replaced only once its successor has been written in full. An append may bring new columns.
+        An append may bring new columns.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
-        rows = storable(frame)
+        rows, layout = storable(frame), Layout(partition_by)
         if self.dry_run:
             return Stored(rows, 0)
-        self._create_schema()
-        if mode == "append" and self.holds(table):
-            rows = self._fitted_to(table, rows)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
-        if mode == "replace" and storage.has_files(self.spark, self.path(table)):
-            version = f"{table}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-            writer.parquet(f"{self.location}/{INCOMING}/{version}")
-            self._switch(table, version)
-            self.attach(table, self.path(table), rows.schema, partition_by)
-        else:
-            writer.saveAsTable(self.name(table), format="parquet", mode=SAVE_MODES[mode], path=self.path(table))
-        return self._stored(table, frame.columns, written)
-
-    def _fitted_to(self, table: str, rows: DataFrame) -> DataFrame:
-        """``rows`` with all columns of a table, which in turn gets those that only ``rows`` have.
-
-        Reading the table also registers it. Appending to one that the catalog doesn't know would start it afresh.
-        """
-        held = self.read(table).schema
-        if new := [column for column in rows.schema.toNullable() if column.name not in held.names]:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({StructType(new).toDDL()})")
-        lacking = (column for column in held if column.name not in rows.columns)
-        return rows.select("*", *(F.lit(None).cast(column.dataType).alias(column.name) for column in lacking))
-
-    def _switch(self, table: str, version: str) -> None:
-        """Put a written version in a table's place. The files that were there are kept, for going back to."""
-        previous = f"{self.location}/{PREVIOUS}/{version}"
-        storage.move(self.spark, self.path(table), previous)
-        try:
-            storage.move(self.spark, f"{self.location}/{INCOMING}/{version}", self.path(table))
-        except Exception:
-            storage.move(self.spark, previous, self.path(table))
-            raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        if mode == "replace":
+            return self._stored(table, self.versions(table).replace(rows, layout), frame.columns)
+        return self._stored(table, self._adopted(table, layout).append(rows, layout), frame.columns)
 
     def replace_partitions(
         self, frame: DataFrame, table: str, partition_by: Sequence[str], covering: Collection[str] = ()
     ) -> Stored:
-        """Replace the partitions that ``frame`` has rows for, and leave the table's others as they are.
+        """Replace the values of the first partition column that ``frame`` has rows for, all in one version.
 
-        Values of the first partition column that the frame is ``covering`` are replaced even if it has no rows.
+        Those that the frame is ``covering`` are replaced even if it has no rows. The others are not written again.
         """
-        rows = storable(frame)
+        rows, layout = storable(frame), Layout(partition_by)
         if self.dry_run:
             return Stored(rows, 0)
-        written, first = Observation(), partition_by[0]
-        counts = {value: F.count_if(F.col(first) == value).alias(f"rows_{_identifier(value)}") for value in covering}
-        writer = rows.observe(written, F.count("*").alias("rows"), *counts.values()).write.partitionBy(*partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), mode="overwrite")
-        for value in covering:
-            if not written.get[f"rows_{value}"]:
-                rows.drop(first).limit(0).write.parquet(f"{self.path(table)}/{first}={value}", mode="overwrite")
-        self.attach(table, self.path(table), rows.schema, partition_by)
-        return self._stored(table, frame.columns, written)
-
-    def attach(self, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Register Parquet files as a table, or bring its entry up to date. The files are not touched."""
+        version = self._adopted(table, layout).replace_partitions(rows, layout, covering)
+        return self._stored(table, version, frame.columns)
+
+    def register(self, table: str, version: Version) -> None:
+        """Point the catalog at a version. A table of deltas is a view that merges ``<table>_deltas``."""
+        versions, reading = self.versions(table), version.layout.reading()
+        with self._catalog_lock:
+            if self.dry_run or self._registered.get(table, 0) >= version.number:
+                return
+            files = table if reading == AS_STORED else f"{table}_deltas"
+            self.attach(files, versions.location(version.folders), version.schema, versions.options)
+            if files != table:
+                self.publish_view(table, reading.format(rows=self.name(files)), f"The merged rows of {files}.")
+            self._registered[table] = version.number
+
+    def attach(self, table: str, path: str, schema: StructType, options: Mapping[str, str] | None = None) -> None:
+        """Register Parquet files as a table. The files are not touched.
+
+        An entry with the same columns is only given the new location, so those who query it never miss it.
+        """
         if self.dry_run:
             return
-        self._create_schema()
-        location = literal(storage.absolute(self.spark, path))
-        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{partitions} LOCATION {location}"
-        )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.name(table))
-        else:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {location}")
+        name, location = self.name(table), literal(storage.absolute(self.spark, path))
+        settings = ", ".join(f"{option} {literal(value)}" for option, value in (options or {}).items())
+        definition = f"({schema.toNullable().toDDL()}) USING parquet {settings and f'OPTIONS ({settings})'}"
+        digest = sha256(definition.encode()).hexdigest()
+        with self._catalog_lock:
+            if not self.spark.catalog.databaseExists(self.schema):
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {literal(self.location)}")
+            elif self.spark.catalog.tableExists(name):
+                if self.spark.sql(f"SHOW TBLPROPERTIES {name} ('definition')").first().value == digest:
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+                    return
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION {location} TBLPROPERTIES (definition '{digest}')")
 
     def publish_view(
         self, view: str, query: str, comment: str, column_comments: Mapping[str, str] | None = None
@@ -200,11 +188,14 @@ class Warehouse:
             f"COMMENT {literal(comment)} AS {query}"
         )
 
-    def _stored(self, table: str, columns: Sequence[str], written: Observation) -> Stored:
-        n_rows = written.get["rows"]
-        log.info("Wrote %d rows to %s", n_rows, self.name(table))
-        return Stored(self.spark.table(self.name(table)).selectExpr(*map(quoted, columns)), n_rows)
-
-    def _create_schema(self) -> None:
-        with self._schema_lock:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {literal(self.location)}")
+    def _adopted(self, table: str, layout: Layout) -> VersionedTable:
+        """A table's versions, to be added to. The rows of a plain Parquet folder are first copied into one."""
+        versions = self.versions(table)
+        if storage.has_files(self.spark, self.path(table)) and not versions.current():
+            versions.replace(self.read(table), layout)
+        return versions
+
+    def _stored(self, table: str, version: Version, columns: Sequence[str]) -> Stored:
+        log.info("Wrote %d rows to %s, now in version %d", version.rows_written, self.name(table), version.number)
+        self.register(table, version)
+        return Stored(self.versions(table).read(version).selectExpr(*map(quoted, columns)), version.rows_written)

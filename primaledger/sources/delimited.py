@@ -1,24 +1,36 @@
-"""Landed CSV files whose encoding and column order differ from file to file.
+"""Headed CSV files of any size, whose encoding and column order differ from file to file.
 
-``spark.read.csv`` takes one encoding and one header for all files. Here each payload is decoded and split with
-built-in functions, so any mix of files is read in a single pass. The task that holds a file only cuts it into
-chunks at record ends. Those are spread over the cluster before their records and fields are split.
+``spark.read.csv`` takes one encoding and one header for all files, and gives each file to a single task as soon as
+quoted fields may hold line breaks, because a task that starts in the middle cannot tell whether it is inside one.
+
+Here a first pass reads every block of lines both ways, and keeps only how many records begin in it, whether it ends
+inside quotes and whether it is valid UTF-8. Running totals over these few facts give each block its true state, the
+number of its first record and its file's encoding. The second pass then reads all blocks independently. Only the
+records that straddle two blocks are put together by a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from primaledger.functions.formulas import quoted
-from primaledger.functions.numbers import to_whole
-from primaledger.operators.headers import HeaderRules
-from primaledger.operators.rows import computed_once
+from primaledger.errors import InputError
+from primaledger.functions.text import non_empty, stripped
+from primaledger.operators.headers import HeaderRules, exactly, field
+from primaledger.operators.rows import extended
+from primaledger.sources import blocks
+from primaledger.storage import staged
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 QUOTED = r'"(?:[^"]++|"")*+"?+'
 FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
-RECORDS_PER_CHUNK = 1_000
+# No table could be wider than this.
+MAX_COLUMNS = 2_000
+
+_BLOCK = ["file_path", "position"]
+_OF_FILE = ("file_path", "encoding", "header", "at")
 
 
 def _unquoted(field: Column) -> Column:
@@ -31,59 +43,169 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
-def _decoded(files: DataFrame) -> DataFrame:
-    """Each file's ``text``, as UTF-8 if all of it is valid and as Latin-1 otherwise, and its ``header``."""
-    content = F.expr("IF(substring(payload, 1, 3) = X'EFBBBF', substring(payload, 4), payload)")
-    is_utf8 = F.is_valid_utf8(F.col("payload").cast("string"))
-    texts = computed_once(
-        files.select("file_path", "payload"),
-        encoding=F.when(is_utf8, "utf-8").otherwise("latin-1"),
-        text=F.when(is_utf8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1")),
-    )
-    return texts.withColumn("header", _fields(F.regexp_extract("text", RECORD, 0)))
+def _records(text: str) -> Column:
+    return F.regexp_extract_all(F.expr(text), F.lit(RECORD), 0)
 
 
-def headers(files: DataFrame, rules: HeaderRules) -> DataFrame:
-    """The normalised ``header`` of each file that has the required columns."""
-    return rules.accept(_decoded(files)).select("file_path", "header")
+def _decoded(content: str) -> str:
+    return f"IF(encoding = 'utf-8', string({content}), decode({content}, 'ISO-8859-1'))"
 
 
-def read_records(files: DataFrame, rules: HeaderRules) -> DataFrame:
-    """The records of each file that has the required columns, numbered from 1 in ``line_no``.
+def _read_both_ways(lines: DataFrame) -> DataFrame:
+    """What each block holds if it starts outside quotes, and if it starts inside, as it would behind an opening one.
 
-    ``fields`` holds a record's texts, ``header`` the normalised names and ``at`` the wanted columns' positions.
-    Quoted fields may hold commas, doubled quotes and line breaks. Empty lines are skipped.
+    A record that ends with its block's last line break is still open.
     """
-    of_file = ("file_path", "encoding", "header", "at")
-    chunks = F.regexp_extract_all("text", F.lit(rf"(?:(?:\r?\n)*+{RECORD}){{1,{RECORDS_PER_CHUNK}}}+"), 0)
-    records = F.regexp_extract_all("chunk", F.lit(RECORD), 0)
-    return (
-        rules.accept(_decoded(files))
-        .select(*of_file, F.posexplode(chunks).alias("chunk_no", "chunk"))
-        .repartition("file_path", "chunk_no")
-        .select(*of_file, "chunk_no", F.posexplode(records).alias("place", "record"))
-        .withColumn("line_no", F.expr(f"chunk_no * {RECORDS_PER_CHUNK} + place"))
-        .where("line_no > 0")
-        .select(*of_file, "line_no", _fields(F.col("record")).alias("fields"))
+    first_record = F.encode(F.regexp_extract(F.decode("content", "ISO-8859-1"), RECORD, 0), "ISO-8859-1")
+    read = extended(
+        lines,
+        outside=_records("string(content)"),
+        inside=_records("""'"' || string(content)"""),
+        first_record=F.when(F.col("position") == 0, first_record),
+    )
+    return read.selectExpr(
+        *_BLOCK,
+        "file_size",
+        "first_record",
+        "length(content) AS n_bytes",
+        "crc32(content) AS checksum",
+        "is_valid_utf8(string(content)) AS is_utf8",
+        "size(outside) AS n_if_outside",
+        "size(inside) - 1 AS n_if_inside",
+        *(rf"endswith(try_element_at({way}, -1), '\n') IS TRUE AS open_if_{way}" for way in ("outside", "inside")),
     )
 
 
-def rejected(files: DataFrame, rules: HeaderRules) -> DataFrame:
-    """Rejects: the files that lack required columns, as empty files and error pages do."""
-    lacking = rules.locate(_decoded(files)).where("missing != ''")
-    return lacking.selectExpr("file_path", "'missing_columns' AS reason", "missing AS detail")
+def _index(lines: DataFrame) -> DataFrame:
+    """Each block's true state. The windows see one small row per megabyte of a file.
 
+    A block either keeps the state it starts in, or flips it, or settles it whatever it was. So a block starts in
+    the state that was last settled, flipped once for every flipping block since.
+    """
+    file = Window.partitionBy("file_path")
+    earlier = file.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    flipped = extended(
+        _read_both_ways(lines),
+        flipped=F.count_if(F.expr("open_if_outside AND NOT open_if_inside")).over(earlier) % 2 == 1,
+        encoding=F.when(F.bool_and("is_utf8").over(file), "utf-8").otherwise("latin-1"),
+        first_record=F.max("first_record").over(file),
+        is_last=F.col("position") == F.max("position").over(file),
+        # One byte too many, with or without the three of a byte-order mark, is a line break that the file lacks.
+        is_padded=(F.sum("n_bytes").over(file) - F.col("file_size")).isin(1, -2),
+    )
+    settled = F.expr("IF(open_if_outside = open_if_inside, open_if_inside != flipped, NULL)")
+    starts_inside = F.coalesce(F.last(settled, True).over(earlier), F.lit(False)) != F.col("flipped")
+    n_before = F.sum(F.expr("IF(starts_inside, n_if_inside, n_if_outside)")).over(earlier)
+    return flipped.withColumn("starts_inside", starts_inside).select(
+        *_BLOCK,
+        "checksum",
+        "encoding",
+        "starts_inside",
+        F.expr("IF(starts_inside, open_if_inside, open_if_outside) AND NOT is_last AS ends_inside"),
+        F.expr("n_bytes - int(is_last AND is_padded) AS n_bytes"),
+        (F.coalesce(n_before, F.lit(0)) - F.col("starts_inside").cast("int")).alias("first_line_no"),
+        _fields(F.expr(_decoded("first_record"))).alias("header"),
+    )
 
-def with_types(texts: DataFrame, declared: StructType) -> DataFrame:
-    """Text columns with their ``declared`` types. Any other becomes a number if all its values are numbers."""
 
-    def typed(name: str) -> Column:
-        kind = types.get(name, "string")
-        return to_whole(quoted(name), kind) if kind in ("int", "bigint") else F.col(quoted(name)).try_cast(kind)
+class CsvFiles(NamedTuple):
+    """CSV files after the first pass: their blocks of ``lines``, and an ``index`` on shared storage of what it found.
+
+    A file is UTF-8 if all of it is valid as such, and Latin-1 otherwise. Its header is its first record, which must
+    end within its first block.
+    """
 
-    types = {column.name: column.dataType.simpleString() for column in declared}
-    others = [name for name in texts.columns if name not in types]
-    if others:
-        tests = (f"count(try_cast({name} AS double)) >= greatest(count({name}), 1)" for name in map(quoted, others))
-        types |= {name: "double" for name, is_numeric in zip(others, texts.selectExpr(*tests).first()) if is_numeric}
-    return texts.withColumns({name: typed(name) for name in texts.columns})
+    lines: DataFrame
+    index: DataFrame
+    has_straddlers: bool
+
+    @classmethod
+    def of_blocks(cls, lines: DataFrame) -> "CsvFiles":
+        seen = Observation()
+        index = staged(_index(lines).observe(seen, F.count_if("starts_inside").alias("n_continued")))
+        return cls(lines, index, seen.get["n_continued"] > 0)
+
+    @classmethod
+    def at(cls, spark: SparkSession, paths: Sequence[str]) -> "CsvFiles":
+        """Files or folders on any file system that Spark can read."""
+        return cls.of_blocks(blocks.of_files(spark, paths))
+
+    @classmethod
+    def of_payloads(cls, files: DataFrame) -> "CsvFiles":
+        """Files that are the rows of a table. Their blocks are spread over the cluster before fields are split."""
+        indexed = cls.of_blocks(blocks.of_payloads(files))
+        return indexed._replace(lines=indexed.lines.repartition(*_BLOCK))
+
+    def headers(self, rules: HeaderRules) -> DataFrame:
+        """The normalised ``header`` of each file that has the required columns."""
+        return rules.accept(self.index.where("position = 0")).select("file_path", "header")
+
+    def rejected(self, rules: HeaderRules) -> DataFrame:
+        """Rejects: the files that lack required columns, as empty files and error pages do."""
+        lacking = rules.locate(self.index.where("position = 0")).where("missing != ''")
+        return lacking.selectExpr("file_path", "'missing_columns' AS reason", "missing AS detail")
+
+    def records(self, rules: HeaderRules, mentioning: Sequence[str] = ()) -> DataFrame:
+        """The records of each file that has the required columns, numbered from 1 in ``line_no``.
+
+        ``fields`` holds a record's texts, ``header`` the normalised names and ``at`` the wanted columns' positions.
+        Quoted fields may hold commas, doubled quotes and line breaks. Empty lines are skipped. With ``mentioning``,
+        a record that holds none of those texts is passed over before it is split, and the others keep their numbers.
+        """
+        accepted = rules.accept(self.index)
+        records = self._pieces(accepted).where("is_whole").select(*_OF_FILE, "line_no", "record")
+        if self.has_straddlers:
+            pieces = self._pieces(accepted.where("starts_inside OR ends_inside")).where("NOT is_whole")
+            joined = F.expr("array_join(sort_array(collect_list(struct(position, record))).record, '') AS record")
+            records = records.union(pieces.groupBy(*_OF_FILE, "line_no").agg(joined))
+        if mentioning:
+            texts = "|".join(rf"\Q{text}\E".replace('"', "") for text in mentioning)
+            records = records.where(F.replace("record", F.lit('"')).rlike(texts))
+        return records.where("line_no > 0").select(*_OF_FILE, "line_no", _fields(F.col("record")).alias("fields"))
+
+    def table(self, required: Sequence[str], mentioning: Sequence[str] = ()) -> DataFrame:
+        """The records with a text column for every header of any file. Empty and absent fields are null.
+
+        It is an error if a file lacks a ``required`` column, since these files are taken to be parts of one export.
+        """
+        rules = HeaderRules({name: exactly(name) for name in required}, stripped)
+        headers = rules.locate(self.index.where("position = 0"))
+        columns = headers.select("file_path", "missing", F.posexplode("header").alias("place", "name")).groupBy("name")
+        fault = "max(IF(missing = '', NULL, file_path || ' lacks the columns ' || missing)) AS fault"
+        found = columns.agg(F.min("place").alias("place"), F.expr(fault)).take(MAX_COLUMNS + 1)
+        if faults := [column.fault for column in found if column.fault]:
+            raise InputError(max(faults))
+        if len(found) > MAX_COLUMNS:
+            raise InputError(f"The files have over {MAX_COLUMNS} columns")
+
+        # Spark doesn't tell names apart by case, so of such twins the leftmost counts.
+        names = {name.lower(): name for name in required} if not found else {}
+        for column in sorted(found, key=lambda column: (column.place, column.name)):
+            if column.name in required or column.name and column.name.lower() not in names:
+                names[column.name.lower()] = column.name
+        keys = {f"column_{number}": name for number, name in enumerate(names.values())}
+        every_column = HeaderRules({key: exactly(name) for key, name in keys.items()}, stripped, optional=tuple(keys))
+        records = self.records(every_column, mentioning)
+        return records.select(*(non_empty(field(key, "fields")).alias(name) for key, name in keys.items()))
+
+    def _pieces(self, index: DataFrame) -> DataFrame:
+        """The records of the indexed blocks. A block's first and last may be no more than pieces of records."""
+        changed = "raise_error(file_path || ' has changed while it was being read')"
+        content = f"IF(crc32(content) = checksum, substr(content, 1, n_bytes), {changed})"
+        records = _records(f"""IF(starts_inside, '"', '') || {_decoded(content)}""")
+        found = self.lines.join(index, _BLOCK).select(
+            *_OF_FILE,
+            "position",
+            "starts_inside",
+            "ends_inside",
+            "first_line_no",
+            F.posexplode_outer(records).alias("place", "text"),
+        )
+        continues = "(starts_inside AND place = 0)"
+        return found.where("place IS NOT NULL").selectExpr(
+            *_OF_FILE,
+            "position",
+            "first_line_no + place AS line_no",
+            f"IF({continues}, substr(text, 2), text) AS record",
+            rf"NOT ({continues} OR ends_inside AND endswith(text, '\n')) AS is_whole",
+        )

@@ -1,12 +1,17 @@
 """A folder of Parquet tables as the source of a job."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from primaledger.concurrency import once_per_key
 from primaledger.errors import InputError
+from primaledger.sources.delimited import CsvFiles
 from primaledger.sources.schemas import TABLES
-from primaledger.storage import exists
+from primaledger.storage import any_of, exists
+from primaledger.versions import VersionedTable
 
 # Spark skips files that are a week older than the newest it has seen, as moved and restored ones often are.
 ANY_AGE = "365000d"
@@ -18,25 +23,41 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._csv_files = once_per_key(self._index_csv)
 
-    def location(self, name: str) -> str:
-        in_warehouse = f"{self.path}/{name}"
-        return in_warehouse if exists(self.spark, in_warehouse) else f"{in_warehouse}.parquet"
+    def location(self, name: str) -> tuple[str, dict[str, str]]:
+        """The path of a table's current files, and the options to read them with."""
+        if versions := self._versions(name):
+            return versions.location(versions.current().folders), versions.options
+        for path in (f"{self.path}/{name}", f"{self.path}/{name}.parquet"):
+            if exists(self.spark, path):
+                return path, {}
+        raise InputError(f"There is no table {name} in {self.path}")
 
     def has(self, name: str) -> bool:
-        return exists(self.spark, self.location(name))
+        return any(exists(self.spark, f"{self.path}/{spelling}") for spelling in (f"{name}.parquet", name))
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self._existing(name))
+        path, options = self.location(name)
+        return self.spark.read.schema(TABLES[name]).options(**options).parquet(path)
 
     def as_filed(self, name: str) -> DataFrame:
         """A table with every column that its files have, and not only the declared ones."""
-        return self.spark.read.parquet(self._existing(name), mergeSchema=True)
+        path, options = self.location(name)
+        return self.spark.read.options(**options).parquet(path, mergeSchema=True)
+
+    def excerpt(self, name: str, keep: Callable[[DataFrame], DataFrame], mentioning: Sequence[str]) -> DataFrame:
+        """The rows that ``keep`` leaves of a large table. Each of them must be ``mentioning`` one of the texts."""
+        return keep(self.table(name))
 
     def files(self, *feeds: str) -> DataFrame:
         """The landed files of some feeds."""
         return self.table("landed_files").where(F.col("feed").isin(*feeds))
 
+    def csv(self, feed: str) -> CsvFiles:
+        """The landed CSV files of a feed, indexed once for all who read them."""
+        return self._csv_files(feed)
+
     def cells(self, *feeds: str) -> DataFrame:
         """The workbook cells of some feeds."""
         return self.table("sheet_cells").where(F.col("feed").isin(*feeds))
@@ -53,19 +74,30 @@ class TableFolder:
         """A table as a stream of the files that are added to it."""
         return self._stream_tables([name], max_files_per_batch)
 
+    def rows_of(self, name: str, batch: DataFrame) -> DataFrame:
+        """The rows that one batch of a table's ``stream`` adds to it."""
+        return batch
+
     def stream_files(self, feed: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The landed files of a feed as a stream."""
         return self.stream("landed_files", max_files_per_batch).where(F.col("feed") == feed)
 
-    def _existing(self, name: str) -> str:
-        if not self.has(name):
-            raise InputError(f"There is no table {name} in {self.path}")
-        return self.location(name)
+    def _versions(self, name: str) -> VersionedTable | None:
+        versions = VersionedTable(self.spark, f"{self.path}/{name}")
+        return versions if versions.current() else None
+
+    def _index_csv(self, feed: str) -> CsvFiles:
+        return CsvFiles.of_payloads(self.files(feed))
 
     def _stream_tables(self, names: list[str], max_files_per_batch: int | None) -> DataFrame:
-        # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
-        spellings = ",".join(f"{name},{name}.parquet" for name in names)
-        return self._stream_reader(max_files_per_batch).schema(TABLES[names[0]]).parquet(f"{self.path}/{{{spellings}}}")
+        reader = self._stream_reader(max_files_per_batch).schema(TABLES[names[0]])
+        if not any(map(self._versions, names)):
+            # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
+            return reader.parquet(any_of(self.path, [name + ending for name in names for ending in ("", ".parquet")]))
+        if len(names) > 1:
+            raise InputError(f"Versioned tables cannot be followed together: {', '.join(names)}")
+        path, options = self.location(names[0])
+        return reader.options(**options).parquet(path)
 
     def _stream_reader(self, max_files_per_batch: int | None) -> DataStreamReader:
         reader = self.spark.readStream.option("maxFileAge", ANY_AGE)

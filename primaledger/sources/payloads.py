@@ -31,6 +31,11 @@ def read_landed(reader: DataFrameReader | DataStreamReader, folders: str | list[
     )
 
 
+def landed_paths(reader: DataStreamReader, folders: str) -> DataFrame:
+    """The ``path`` of each file in such folders, as a stream. No file is opened, so they may be of any size."""
+    return reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folders).select("path")
+
+
 def is_zip() -> Column:
     """Whether a payload starts like a ZIP container, as every XLSX workbook does."""
     return F.substring("payload", 1, 4) == ZIP_SIGNATURE

@@ -1,25 +1,38 @@
-"""Shared storage for intermediate results.
+"""Files on any store that Spark can reach, and shared storage for intermediate results.
 
-Everything goes under the folder that the cluster names in ``spark.checkpoint.dir``, so a result that has been
+Those go under the folder that the cluster names in ``spark.checkpoint.dir``, so a result that has been
 set aside survives the loss of any executor.
 """
 
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from pathlib import Path
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _escaped(path: str) -> str:
-    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+def _java_array(spark: SparkSession, class_name: str, elements: Sequence):
+    array = spark.sparkContext._gateway.new_array(_hadoop(spark, class_name), len(elements))
+    array[:] = elements
+    return array
+
+
+def escaped(path: str) -> str:
+    """``path`` in the form that Spark's readers take, to which some characters would make it a pattern."""
+    return re.sub(r"[\\*?,{}\[\]]", r"\\\g<0>", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,14 +43,26 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def has_files(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds anything but the markers and work files that Spark's readers skip."""
-    file_system, pattern = _locate(spark, f"{_escaped(folder)}/[^_.]*")
+    file_system, pattern = _locate(spark, f"{escaped(folder)}/[^_.]*")
     return bool(file_system.globStatus(pattern))
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, in the form that Spark's readers take."""
-    file_system, glob = _locate(spark, f"{_escaped(folder)}/{pattern}")
-    return [_escaped(found.getPath().toString()) for found in file_system.globStatus(glob) or ()]
+    file_system, glob = _locate(spark, f"{escaped(folder)}/{pattern}")
+    return [escaped(found.getPath().toString()) for found in file_system.globStatus(glob) or ()]
+
+
+def any_of(folder: str, names: Sequence[str]) -> str:
+    """One path or pattern that stands for the given entries of ``folder``."""
+    listed = ",".join(map(escaped, names))
+    return f"{escaped(folder)}/{listed if len(names) == 1 else f'{{{listed}}}'}"
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the entries of ``folder`` that match a glob pattern."""
+    file_system, glob = _locate(spark, f"{escaped(folder)}/{pattern}")
+    return [found.getPath().getName() for found in file_system.globStatus(glob) or ()]
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -53,17 +78,79 @@ def move(spark: SparkSession, path: str, to: str) -> None:
         raise OSError(f"Could not move {path} to {to}")
 
 
-def join_parts(spark: SparkSession, folder: str, path: str) -> None:
-    """Copy the part files of ``folder``, in order, into one file. Their bytes stream through a small buffer."""
-    (source, pattern), (target, location) = _locate(spark, f"{_escaped(folder)}/part-*"), _locate(spark, path)
-    if target.getUri().getScheme() == "file":
-        # A checksum file beside it would make the file unreadable once someone has corrected it.
-        target = target.getRawFileSystem()
-    parts = (found.getPath() for found in source.globStatus(pattern))
-    with closing(target.create(location, True)) as whole:
-        for part in sorted(parts, key=lambda part: int(part.getName().split("-")[1])):
-            with closing(source.open(part)) as piece:
-                getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(piece, whole, 1 << 20)
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear whole, by a rename. It is an error if ``path`` exists."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+    move(spark, draft, path)
+
+
+def _without_checksums(spark: SparkSession, file_system):
+    """A local file with a checksum file beside it could be neither joined, nor renamed in one step, nor corrected."""
+    if file_system.getUri().getScheme() != "file":
+        return file_system
+    raw = _hadoop(spark, "fs.RawLocalFileSystem")()
+    raw.initialize(file_system.getUri(), file_system.getConf())
+    return raw
+
+
+def _join(spark: SparkSession, file_system, parts: Sequence, whole) -> None:
+    """Have the file system join ``parts``, as HDFS does by relinking their blocks. If it cannot, copy them."""
+    file_system.create(whole).close()
+    try:
+        if parts:
+            file_system.concat(whole, _java_array(spark, "fs.Path", parts))
+    except UnsupportedOperationException:
+        _copy_together(spark, file_system, parts, whole)
+
+
+def _copy_together(spark: SparkSession, file_system, parts: Sequence, whole) -> None:
+    with closing(file_system.create(whole, True)) as target:
+        for part in parts:
+            with closing(file_system.open(part)) as piece:
+                _hadoop(spark, "io.IOUtils").copyBytes(piece, target, 1 << 20)
+
+
+def _put_in_place(spark: SparkSession, file_system, new, location) -> None:
+    """Rename a file over another. A plain local rename does so atomically; HDFS does when told to overwrite."""
+    if file_system.getUri().getScheme() != "file":
+        overwrite = _java_array(spark, "fs.Options$Rename", [_hadoop(spark, "fs.Options$Rename").OVERWRITE])
+        _hadoop(spark, "fs.FileUtil").rename(file_system, new, location, overwrite)
+    elif file_system.isDirectory(location) or not file_system.rename(new, location):
+        raise OSError(f"Could not replace {location.toString()}")
+
+
+@contextmanager
+def one_file(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new folder for part files, and afterwards publish them, joined in order, as the file ``path``.
+
+    A file named ``head`` comes first. The folder lies beside ``path``, so that the joined file takes the old one's
+    place by a rename: whatever fails before that, the old file stays as it is.
+    """
+    parent, _, name = absolute(spark, path).rpartition("/")
+    folder = f"{parent}/.{name}.{uuid.uuid4().hex}"
+    file_system, own_folder = _locate(spark, folder)
+    try:
+        yield folder
+        file_system = _without_checksums(spark, file_system)
+        written = file_system.globStatus(_hadoop(spark, "fs.Path")(f"{escaped(folder)}/{{head,part-*}}"))
+        parts = {found.getPath().getName(): found.getPath() for found in written if found.getLen()}
+        in_order = sorted(parts, key=lambda part: -1 if part == "head" else int(part.split("-")[1]))
+        whole, location = (_hadoop(spark, "fs.Path")(at) for at in (f"{folder}/whole", f"{parent}/{name}"))
+        _join(spark, file_system, [parts[part] for part in in_order], whole)
+        _put_in_place(spark, file_system, whole, location)
+    finally:
+        file_system.delete(own_folder, True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,12 +182,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
+def staged(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it on shared storage as Parquet.
 
     Unlike a checkpoint, this can be read column by column, and Spark knows its true size. A join therefore
     broadcasts it if it is small enough, and shuffles it otherwise.
     """
     path = f"{scratch_folder(frame.sparkSession)}/rows"
-    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,67 +1,75 @@
 """Incremental loads. Each takes in what has landed since its last run and then stops, so it suits a schedule."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from primaledger.feeds import argentina, colombia, mexico
 from primaledger.jobs.loading import JobResult
 from primaledger.ledger import regulators
-from primaledger.operators.rows import loadable, named, profile, rejects_of
+from primaledger.operators.rows import loadable, no_rows, profile, rejects_of
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
-from primaledger.streaming.merge import KeyedTable, checkpoint_folder
+from primaledger.sources.schemas import TABLES
+from primaledger.streaming.merge import DeltaTable, Stream, added_up, checkpoint_folder, first_wins
+from primaledger.versions import Layout
 
 AR_BALANCES = "ssn_balances_current"
 CO_TOTALS = "sfc_annual_current"
 MX_POLICIES = "cnsf_asegurados_intake"
 
 CO_KEY = ("empresa", "id_empresa", "anio", "lob_l1_en", "cuenta_code")
-# Nearly every batch changes some total, so each year is cut by company into partitions that are rewritten alone.
-CO_BUCKETS = 16
-
-
-def _arrivals(source: TableFolder, target: Warehouse, table: str, max_files_per_batch: int | None) -> DataFrame:
-    """A table as a stream. A dry run must not record progress, so it gets everything as one batch."""
-    return source.table(table) if target.dry_run else source.stream(table, max_files_per_batch)
+# A total remembers its months as the bits of a number, which keeps their count exact across batches.
+CO_LAYOUT = Layout(
+    ["anio"],
+    added_up(CO_KEY, {"valor": "sum", "months": "bit_or", "periodo_inicio": "min", "periodo_fin": "max"}),
+    f"SELECT {', '.join(CO_KEY)}, valor, bigint(bit_count(months)) AS n_periodos, periodo_inicio, periodo_fin "
+    "FROM {rows}",
+)
+AR_LAYOUT = Layout(["fecha_corte"], first_wins(argentina.BALANCE_KEY, argentina.FILING_ORDER))
+
+
+def _follow(
+    source: TableFolder,
+    feed: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    table: DeltaTable,
+    max_files_per_batch: int | None,
+) -> DataFrame:
+    """Add a feed's new records to a table, and return it. A dry run must not record progress, so it reads them all."""
+    if table.target.dry_run:
+        return table.preview(prepare(source.table(feed)))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.append(prepare(source.rows_of(feed, batch)), batch=batch_id)
+
+    Stream(table.name, [table]).follow(source.stream(feed, max_files_per_batch), apply)
+    if table.last_batch() < 0:
+        return table.preview(prepare(no_rows(source.spark, TABLES[feed])))
+    return table.target.read(table.name)
 
 
 def follow_ar_balances(source: TableFolder, target: Warehouse, max_files_per_batch: int | None = None) -> JobResult:
     """Merge new Argentine balance records by key. The first filing wins, even if it arrives last."""
-    records = argentina.typed_balances(_arrivals(source, target, argentina.BALANCES, max_files_per_batch))
-    current = KeyedTable(target, AR_BALANCES, argentina.BALANCE_KEY, "fecha_corte", argentina.first_filings)
-    table = current.merge_available(records)
+    current = DeltaTable(target, AR_BALANCES, AR_LAYOUT)
+    table = _follow(source, argentina.BALANCES, argentina.typed_balances, current, max_files_per_batch)
     return JobResult(table, profile(table, ["fecha_corte"], {"n_companies": "cia_id", "n_files": "file_path"}))
 
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*CO_KEY, "year_bucket").agg(
-        *named(
-            valor=F.sum("valor"),
-            months=F.bit_or("months"),
-            periodo_inicio=F.min("periodo_inicio"),
-            periodo_fin=F.max("periodo_fin"),
-        )
-    )
-
-
 def follow_co_totals(source: TableFolder, target: Warehouse, max_files_per_batch: int | None = None) -> JobResult:
-    """Add new Colombian records to the yearly totals per company, line class and account.
+    """Add new Colombian records to the yearly totals per company, line class and account."""
+
+    def contributions(records: DataFrame) -> DataFrame:
+        return regulators.from_colombia(colombia.lines(records), source.table("account_map")).selectExpr(
+            *CO_KEY,
+            "valor",
+            "coalesce(shiftleft(1, month(periodo)), 0) AS months",
+            "periodo AS periodo_inicio",
+            "periodo AS periodo_fin",
+        )
 
-    A total remembers its months as the bits of a number, which keeps their count exact across batches.
-    """
-    amounts = colombia.lines(_arrivals(source, target, colombia.FILINGS, max_files_per_batch))
-    contributions = regulators.from_colombia(amounts, source.table("account_map")).selectExpr(
-        *CO_KEY,
-        f"IF(anio BETWEEN 1900 AND 2200, anio, 0) * 1000 + int(pmod(xxhash64(empresa), {CO_BUCKETS})) AS year_bucket",
-        "valor",
-        "coalesce(shiftleft(1, month(periodo)), 0) AS months",
-        "periodo AS periodo_inicio",
-        "periodo AS periodo_fin",
-    )
-    current = KeyedTable(target, CO_TOTALS, CO_KEY, "year_bucket", _add_up)
-    totals = current.merge_available(contributions).selectExpr(
-        *CO_KEY, "valor", "CAST(bit_count(months) AS bigint) AS n_periodos", "periodo_inicio", "periodo_fin"
-    )
+    current = DeltaTable(target, CO_TOTALS, CO_LAYOUT)
+    totals = _follow(source, colombia.FILINGS, contributions, current, max_files_per_batch)
     return JobResult(totals, profile(totals, ["anio"], {"n_companies": "empresa"}, period="periodo_fin"))
 
 
@@ -77,6 +85,6 @@ def follow_mx_policies(source: TableFolder, target: Warehouse, max_files_per_bat
         writer = intake.writeStream.option("checkpointLocation", checkpoint_folder(target, MX_POLICIES))
         writer.trigger(availableNow=True).start(target.path(MX_POLICIES), "parquet").awaitTermination()
         target.attach(MX_POLICIES, target.path(MX_POLICIES), intake.schema)
-        intake = target.read(MX_POLICIES)
+        intake = target.spark.table(target.name(MX_POLICIES))
     loaded = loadable(intake)
     return JobResult(loaded, mexico.policy_totals(loaded), rejects=rejects_of(intake))

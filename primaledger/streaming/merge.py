@@ -1,98 +1,106 @@
-"""Merging a stream into a keyed Parquet table, exactly once.
+"""Keeping tables current from a stream, exactly once, by deltas that are merged when they are read.
 
-Filings may be restated years later, so no watermark could ever let go of a key. The table itself is therefore the
-state. A batch appends its new keys, and rewrites only those partitions in which it changes a stored row.
+Filings may be restated years later, so no watermark could ever let go of a key. The tables themselves are therefore
+the state. A batch never rewrites stored rows: it adds its own as a delta, and its number enters the table in the same
+atomic step, which is how a replayed batch is known. Compaction then keeps the deltas few.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from primaledger import storage
+from primaledger.concurrency import side_by_side
 from primaledger.errors import InputError
-from primaledger.operators.rows import stack
-from primaledger.sinks.warehouse import Warehouse
+from primaledger.sinks.warehouse import Warehouse, storable
+from primaledger.versions import Layout, Version, VersionedTable, through
 
 
-def checkpoint_folder(target: Warehouse, table: str) -> str:
-    """Where the stream into ``table`` keeps its progress: with the table, so that the two stay in step."""
-    return f"{target.location}/_streams/{table}"
+def checkpoint_folder(target: Warehouse, stream: str) -> str:
+    """Where a stream keeps its progress: with its tables, so that they stay in step."""
+    return f"{target.location}/_streams/{stream}"
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A warehouse table with one row per ``key``, nulls being equal.
+def first_wins(key: Sequence[str], order: Sequence[str]) -> str:
+    """A merge that keeps the first row of each key, nulls being equal."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    return f"SELECT * EXCEPT (_place) FROM (SELECT *, {place} AS _place FROM {{rows}}) WHERE _place = 1"
+
+
+def added_up(key: Sequence[str], functions: Mapping[str, str]) -> str:
+    """A merge that combines each column by its aggregate function."""
+    figures = (f"{function}({column}) AS {column}" for column, function in functions.items())
+    return f"SELECT {', '.join((*key, *figures))} FROM {{rows}} GROUP BY {', '.join(key)}"
 
-    ``combine`` reduces rows to one per key, and must give the same result however they are grouped or ordered
-    beforehand. ``partition`` is a never-null column with few values that the key determines, such as a quarter.
-    """
+
+@dataclass(frozen=True)
+class DeltaTable:
+    """A warehouse table that one stream adds to."""
 
     target: Warehouse
     name: str
-    key: Sequence[str]
-    partition: str
-    combine: Callable[[DataFrame], DataFrame]
-
-    def merge_available(self, rows: DataFrame) -> DataFrame:
-        """Merge whatever has landed since the last run, and return the table.
-
-        Rows that are not a stream are only combined, and nothing is stored.
-        """
-        if not rows.isStreaming:
-            return self.combine(rows).select(*rows.columns)
-        checkpoint = checkpoint_folder(self.target, self.name)
-        if self.target.holds(self.name) and not storage.exists(self.target.spark, checkpoint):
-            raise InputError(f"{self.name} exists but its stream's progress is gone, so all input would count again")
-        writer = rows.writeStream.foreachBatch(self._merge_batch).trigger(availableNow=True)
-        writer.start(checkpointLocation=checkpoint).awaitTermination()
-        return self._stored(like=rows)
-
-    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch. Doing so again, wherever the last attempt stopped, changes nothing more.
-
-        The changes are written out under the batch's number before the table is touched. A repeat that finds them
-        complete only applies them again; one that doesn't knows that the table is still as the last batch left it.
-        """
-        if batch_id == 0:
-            self.target.write(self.combine(batch), self.name, partition_by=[self.partition])
-            return
-        spark = self.target.spark
-        pending = f"{checkpoint_folder(self.target, self.name)}/pending"
-        of_this_batch = f"{pending}/batch_id={batch_id}"
-        if not (storage.exists(spark, of_this_batch) and storage.exists(spark, f"{pending}/_SUCCESS")):
-            changes = self._changes(batch).withColumn("batch_id", F.lit(batch_id))
-            changes.write.parquet(pending, mode="overwrite", partitionBy="batch_id")
-        if storage.exists(spark, of_this_batch):
-            self._apply(spark.read.parquet(of_this_batch))
-
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        """The new row of each key in the batch and, marked ``rewrite``, all rows of the partitions that must change."""
-        arrived = storage.checkpointed(self.combine(batch))
-        stored = self._stored(like=arrived)
-        before = self._by_key(stored.where(self._in_partitions_of(arrived)), arrived, "left_semi")
-        before = storage.checkpointed(before)
-        after = storage.checkpointed(self.combine(stack(before, arrived)))
-        outdated = self._in_partitions_of(before.subtract(after.select(*before.columns)))
-        bystanders = self._by_key(stored.where(outdated), after, "left_anti")
-        return stack(after, bystanders).withColumn("rewrite", outdated)
-
-    def _apply(self, changes: DataFrame) -> None:
-        rewritten, others = (changes.where(part).drop("rewrite") for part in ("rewrite", "NOT rewrite"))
-        # Leaving out the keys that are stored skips both unchanged rows and those of an interrupted append.
-        added = self._by_key(others, self._stored(like=others).where(self._in_partitions_of(others)), "left_anti")
-        self.target.write(added, self.name, "append", [self.partition])
-        self.target.replace_partitions(rewritten, self.name, [self.partition])
-
-    def _stored(self, like: DataFrame) -> DataFrame:
-        if not self.target.holds(self.name):
-            return self.target.spark.createDataFrame([], like.schema).limit(0)
-        return self.target.read(self.name).select(*like.columns)
-
-    def _in_partitions_of(self, rows: DataFrame) -> Column:
-        return F.col(self.partition).isin(rows.agg(F.collect_set(self.partition)).first()[0])
-
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        key = F.struct(*self.key)
-        return rows.withColumn("_key", key).join(others.select(key.alias("_key")), "_key", how).drop("_key")
+    layout: Layout
+
+    @property
+    def versions(self) -> VersionedTable:
+        return self.target.versions(self.name)
+
+    def last_batch(self) -> int:
+        """The number of the last batch in the table, or -1."""
+        current = self.versions.current()
+        return current.marks.get("batch", -1) if current else -1
+
+    def add(self, batch_id: int, rows: Callable[[], DataFrame]) -> DataFrame:
+        """Add a batch's rows, unless an earlier attempt has, and return its delta as stored."""
+        version = self.versions.current() if self.last_batch() == batch_id else self.append(rows(), batch=batch_id)
+        delta = self.versions.stored(version, version.folders[-1:])
+        return delta if version.rows_written else delta.limit(0)
+
+    def append(self, rows: DataFrame, **marks: int | str) -> Version:
+        version = self.versions.append(storable(rows), self.layout, **marks)
+        self.target.register(self.name, version)
+        return version
+
+    def part(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The merged rows of the keys that ``keep`` chooses. The other keys' rows take no part in the merge."""
+        return through(self.layout.reading(), keep(self.versions.stored(self.versions.current())))
+
+    def compact(self) -> None:
+        if version := self.versions.compact():
+            self.target.register(self.name, version)
+
+    def preview(self, rows: DataFrame) -> DataFrame:
+        """The table that ``rows`` alone would make."""
+        return through(self.layout.reading(), storable(rows))
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A named stream and the ``tables`` that it keeps current."""
+
+    name: str
+    tables: Sequence[DeltaTable]
+
+    def __post_init__(self):
+        target = self.tables[0].target
+        has_progress = storage.exists(target.spark, checkpoint_folder(target, self.name))
+        for table in (table for table in self.tables if target.holds(table.name)):
+            current = table.versions.current()
+            if not (current and "batch" in current.marks and (has_progress or current.marks["batch"] < 0)):
+                raise InputError(f"{table.name} exists without its stream's progress, so input could count twice")
+
+    def follow(self, arrivals: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
+        """Have ``apply`` add each batch of what has landed since the last run to every table, and then stop."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            reached = {table.name: table.last_batch() for table in self.tables}
+            if astray := [name for name, last in reached.items() if last not in (batch_id - 1, batch_id)]:
+                raise InputError(f"{', '.join(astray)} and the stream's progress are out of step at batch {batch_id}")
+            if min(reached.values()) < batch_id:
+                apply(batch, batch_id)
+            side_by_side(target.spark, *(table.compact for table in self.tables))
+
+        target = self.tables[0].target
+        writer = arrivals.writeStream.foreachBatch(run).trigger(availableNow=True)
+        writer.start(checkpointLocation=checkpoint_folder(target, self.name)).awaitTermination()

@@ -125,7 +125,9 @@ def test_full_income_never_returns_an_earlier_run_s_rows(spark, tmp_path, wareho
     with pytest.raises(InputError, match="CL, CO, EC"):
         provider.load_full_income(second, warehouse)
     assert warehouse.read("full_income_ar").count() == 1
-    assert_rows(provider.load_full_income(second, warehouse, countries=None).table.select("pais"), [("PE",)])
+    result = provider.load_full_income(second, warehouse, countries=None)
+    assert_rows(result.table.select("pais"), [("PE",)])
+    assert_rows(result.rejects.select("reason", "detail"), [("missing_country", pais) for pais in ("CL", "CO", "EC")])
     assert warehouse.read("full_income_ar").count() == 0
 
 

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from primaledger.indicators.extracts import history, in_one_pass
 from primaledger.ledger.regulators import annual
 from primaledger.plans import files, indicators, ledger, monitoring, provider, questions, regulators, report
+from primaledger.sources.folders import TableFolder
 
 
 @pytest.fixture
@@ -55,10 +57,15 @@ def test_workbooks_are_read_in_one_pass_without_a_shuffle(plan, query):
 
 
 @pytest.mark.parametrize("query", [files.ar_csv_read, files.co_csv_read])
-def test_csv_files_are_read_in_one_pass_and_spread_by_chunk_before_their_fields_are_split(plan, query):
-    above, below = plan(query).split("Exchange")
-    assert below.count("FileScan") == 1 and "chunk_no" in below.splitlines()[0]
-    assert "record#" in above and "record#" not in below
+def test_csv_payloads_are_spread_by_block_before_their_fields_are_split(plan, query):
+    above, below = plan(query).split("Exchange", 1)
+    assert below.count("landed_files.parquet") == 1 and "position" in below.splitlines()[0]
+    assert "record#" in above and "record#" not in below and not re.search("Python|Arrow", above + below)
+
+
+def test_a_report_s_three_extracts_take_one_scan_and_one_shuffle(plan):
+    text = plan(lambda spark, folder: in_one_pass(TableFolder(spark, folder).table("annual_ledger"), history(2025)))
+    assert (text.count("FileScan"), text.count("Exchange")) == (1, 1) and "GreaterThanOrEqual(anio,2021)" in text
 
 
 @pytest.mark.parametrize("query, costly", [(ledger.gold_ar, "WindowGroupLimit"), (ledger.gold_co, "Expand")])

@@ -1,4 +1,5 @@
 import json
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from primaledger.errors import InputError
-from primaledger.indicators.extracts import Extracts, history
+from primaledger.indicators import extracts
 from primaledger.jobs import report as jobs
 from primaledger.plans.report import market_report_document
 from primaledger.report import audit, news, reading
@@ -137,9 +138,10 @@ def test_a_replay_needs_only_the_snapshots(spark, source, tmp_path):
     with pytest.raises(InputError, match="No snapshot pl, lob, bs"):
         jobs.publish_report(nothing, str(tmp_path), 2025, replay=True)
 
-    live = Extracts.of(source.table("annual_ledger"), history(2025))
+    ledger = source.table("annual_ledger")
+    live = [extract(ledger, extracts.history(2025)) for extract in (extracts.income, extracts.by_line, extracts.balance)]
     for _ in range(2):
-        jobs.save_snapshots(live, str(tmp_path))
+        jobs.save_snapshots(ledger, 2025, str(tmp_path))
     for saved, extract in zip(jobs.load_snapshots(spark, str(tmp_path)), live):
         assert saved.dtypes == extract.dtypes
         assert_rows(saved, extract.collect())
@@ -148,6 +150,11 @@ def test_a_replay_needs_only_the_snapshots(spark, source, tmp_path):
         summary.select("pais", "top_insurer", "n_groups", "n_articles"), [("CL", "C5", 0, 0), ("PE", None, 0, 0)]
     )
 
+    for lost in list(tmp_path.glob("snapshots/_data/*/extract=lob")):
+        shutil.rmtree(lost)
+    with pytest.raises(InputError, match="No snapshot lob under"):
+        jobs.load_snapshots(spark, str(tmp_path))
+
 
 def test_the_audit_passes_a_true_report_and_fails_an_altered_one(source, output, tmp_path):
     jobs.audit_report(source, str(output), str(tmp_path))

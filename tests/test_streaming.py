@@ -10,11 +10,14 @@ from pyspark.errors import StreamingQueryException
 from primaledger.errors import InputError
 from primaledger.feeds.landing import LandingFolder
 from primaledger.plans import incremental, incremental_sql, regulators, regulators_sql
+from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 from primaledger.sources.schemas import AR_BALANCE_COLUMNS, CO_IDENTIFIERS
 from primaledger.streaming import feeds
+from primaledger.versions import VersionedTable
 from tests.builders import add_part, frame, land, landed, xlsx
 from tests.compare import assert_matches_sql, assert_rows
+from tests.test_warehouse import without_its_catalog
 
 POLICY_HEADER = ["FECHA_CORTE", "DESC_ENTIDADFEDERATIVA", "DESC_RAMO", "NUM_ASEG_VIG", "NUM_SIN"]
 ACCOUNTS = [("co", "PRIMAS", "gross_premiums", "Premium Flow", "Premiums")]
@@ -44,14 +47,13 @@ def test_order_batches_and_restarts_do_not_change_the_result(spark, tables, tmp_
     assert_matches_sql(result.table, sql, tables)
 
 
-@pytest.mark.parametrize("step, step_was_done", [("write", False), ("write", True), ("replace_partitions", True)])
+@pytest.mark.parametrize("step, step_was_done", [("_commit", False), ("_commit", True), ("compact", False)])
 def test_a_batch_that_fails_half_way_is_counted_once(spark, tmp_path, warehouse, monkeypatch, step, step_was_done):
     source = TableFolder(spark, str(tmp_path))
     add_part(tmp_path, "account_map", ACCOUNTS)
     add_part(tmp_path, "co_filings", [colombian_record("2024", "1", "7"), colombian_record("2025", "1", "10")])
-    feeds.follow_co_totals(source, warehouse)
-    untouched = warehouse.read(feeds.CO_TOTALS).where("anio = 2024").select("_metadata.file_path").collect()
-    do_step = getattr(warehouse, step)
+    untouched = set(feeds.follow_co_totals(source, warehouse).table.inputFiles())
+    do_step = getattr(VersionedTable, step)
 
     def fail(*arguments):
         if step_was_done:
@@ -64,39 +66,56 @@ def test_a_batch_that_fails_half_way_is_counted_once(spark, tmp_path, warehouse,
         [colombian_record(*record) for record in [("2025", "1", "1"), ("2025", "3", "2"), (None, "1", "4")]],
     )
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(warehouse, step, fail)
+        patch.setattr(VersionedTable, step, fail)
         feeds.follow_co_totals(source, warehouse)
     totals = feeds.follow_co_totals(source, warehouse).table
     assert_rows(totals.select("anio", "valor", "n_periodos"), [(2024, 7.0, 1), (2025, 13.0, 2), (None, 4.0, 0)])
-    assert warehouse.read(feeds.CO_TOTALS).where("anio = 2024").select("_metadata.file_path").collect() == untouched
+    assert set(totals.inputFiles()) > untouched
 
 
-def test_a_quarter_is_rewritten_only_for_a_record_that_beats_a_stored_one(spark, tmp_path, warehouse):
+def test_a_record_that_beats_a_stored_one_rewrites_nothing(spark, tmp_path, warehouse):
     def arrive(file_path: str, *companies: str | None) -> tuple[set, set]:
         record = {"file_path": file_path, "line_no": 1, "indice_tiempo": "2025-01-01", "subramo_id": "1"}
         add_part(tmp_path, "ar_balances", [{**record, "cia_id": company} for company in companies])
-        table = feeds.follow_ar_balances(TableFolder(spark, str(tmp_path)), warehouse).table
-        files = warehouse.read(feeds.AR_BALANCES).select("_metadata.file_name").collect()
-        return set(table.select("cia_id", "file_path").collect()), set(files)
+        files = feeds.follow_ar_balances(TableFolder(spark, str(tmp_path)), warehouse).table.inputFiles()
+        return set(spark.table(warehouse.name(feeds.AR_BALANCES)).select("cia_id", "file_path").collect()), set(files)
 
-    _, first_files = arrive("b", None)
-    rows, files = arrive("c", None, "2")
-    assert rows == {(None, "b"), (2, "c")} and files > first_files
+    arrive("b", None)
+    rows, earlier_files = arrive("c", None, "2")
+    assert rows == {(None, "b"), (2, "c")}
     rows, files = arrive("a", None)
-    assert rows == {(None, "a"), (2, "c")} and not files & first_files
+    assert rows == {(None, "a"), (2, "c")} and files > earlier_files
 
 
-def test_a_batch_for_one_company_leaves_most_of_its_year_s_files_alone(spark, tmp_path, warehouse):
-    def arrive(n_companies: int) -> set:
-        records = [colombian_record("2025", "1", "1") | {"nombre_entidad": f"C{n}"} for n in range(n_companies)]
-        add_part(tmp_path, "co_filings", records)
-        feeds.follow_co_totals(TableFolder(spark, str(tmp_path)), warehouse)
-        return set(warehouse.read(feeds.CO_TOTALS).select("_metadata.file_path").collect())
+def test_a_batch_for_every_company_writes_its_own_size_and_deltas_are_compacted(spark, tmp_path, warehouse):
+    def records(month: int, n_accounts: int) -> list[dict]:
+        names = ({"nombre_entidad": f"C{n}", "nombre_subcuenta": f"A{k}"} for n in range(40) for k in range(n_accounts))
+        return [colombian_record("2025", str(month), "1") | name for name in names]
 
-    add_part(tmp_path, "account_map", ACCOUNTS)
-    before, after = arrive(40), arrive(1)
-    assert len(before) > 10 and len(before - after) == 1
-    assert_rows(warehouse.read(feeds.CO_TOTALS).groupBy().sum("valor"), [(41.0,)])
+    add_part(tmp_path, "account_map", [("co", f"A{n}", f"code {n}", "g", "e") for n in range(50)])
+    for months, n_accounts in (([1], 50), (range(2, 7), 1)):
+        for month in months:
+            add_part(tmp_path, "co_filings", records(month, n_accounts))
+        feeds.follow_co_totals(TableFolder(spark, str(tmp_path)), warehouse, max_files_per_batch=1)
+
+    written = [(v.operation, v.rows_written, len(v.folders)) for v in warehouse.versions(feeds.CO_TOTALS).history()]
+    deltas = [("append", 40, n_folders) for n_folders in (2, 3, 4, 5)]
+    assert written[::-1] == [("append", 2_000, 1), *deltas, ("compact", 40, 2), ("append", 40, 3)]
+    totals = without_its_catalog(warehouse).read(feeds.CO_TOTALS)
+    assert_rows(totals.groupBy("valor", "n_periodos").count(), [(6.0, 6, 40), (1.0, 1, 1_960)])
+
+
+def test_a_stream_from_a_warehouse_takes_in_only_committed_rows(spark, warehouse, monkeypatch):
+    unpacked = Warehouse.scratch(spark)
+    unpacked.write(frame(spark, "account_map", ACCOUNTS), "account_map")
+    records = frame(spark, "co_filings", [colombian_record("2025", "1", "3")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(VersionedTable, "_commit", lambda *_: 1 / 0)
+        unpacked.write(records, "co_filings", "append")
+    for expected in (3.0, 6.0):
+        unpacked.write(records, "co_filings", "append")
+        totals = feeds.follow_co_totals(TableFolder(spark, unpacked.location), warehouse).table
+        assert_rows(totals.select("valor"), [(expected,)])
 
 
 def one_record_file(feed: str, company: str) -> tuple[bytes, dict | None]:
@@ -138,7 +157,7 @@ def test_a_first_batch_without_usable_records_is_no_obstacle(spark, tmp_path, wa
     add_part(tmp_path, "account_map", ACCOUNTS)
     add_part(tmp_path, "co_filings", [colombian_record("2025", "1", "0")])
     assert_rows(feeds.follow_co_totals(source, warehouse).table, [])
-    spark.sql(f"DROP TABLE {warehouse.name(feeds.CO_TOTALS)}")
+    spark.sql(f"DROP VIEW {warehouse.name(feeds.CO_TOTALS)}")
     add_part(tmp_path, "co_filings", [colombian_record("2025", "1", "3")])
     assert_rows(feeds.follow_co_totals(source, warehouse).table.select("valor"), [(3.0,)])
 

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 from primaledger.feeds import argentina, colombia
 from primaledger.feeds.landing import LandingFolder
 from primaledger.plans import files as queries
-from primaledger.sources import delimited, groups, payloads
+from primaledger.sources import blocks, groups, payloads
+from primaledger.sources.delimited import CsvFiles
 from primaledger.sources.schemas import AR_BALANCE_COLUMNS, CO_IDENTIFIERS
 from tests.builders import frame, land, landed
 from tests.compare import assert_rows
@@ -20,6 +21,10 @@ def files(spark, contents):
     return frame(spark, "landed_files", landed(contents))
 
 
+def csv_files(spark, contents) -> CsvFiles:
+    return CsvFiles.of_payloads(files(spark, contents))
+
+
 def stored_payloads(tables: str, feed: str) -> dict[str, bytes]:
     rows = pq.read_table(f"{tables}/landed_files.parquet").to_pylist()
     return {row["file_path"]: row["payload"] for row in rows if row["feed"] == feed}
@@ -58,8 +63,7 @@ def colombian_by_hand(contents: dict[str, bytes]):
                 yield from ((path, line_no, *identifiers, name, text) for name, text in record.items())
 
 
-def test_arbitrary_text_splits_as_python_s_csv_reader_splits_it(spark, monkeypatch):
-    monkeypatch.setattr(delimited, "RECORDS_PER_CHUNK", 3)
+def test_arbitrary_text_splits_as_python_s_csv_reader_splits_it(spark):
     generator = random.Random(4)
     # Made-up noise: stray and unclosed quotes, empty lines, short and long records.
     pieces = [",", ",", ",", '"', '""', "\n", "\r\n", "a", "ñ", " ", "\\", "$1"]
@@ -68,32 +72,31 @@ def test_arbitrary_text_splits_as_python_s_csv_reader_splits_it(spark, monkeypat
         header = ",".join(f" {name.upper()}" for name in generator.sample(AR_BALANCE_COLUMNS, 8))
         text = generator.choice(["", "\r\n"]) + header + ",cia_id\n" + "".join(generator.choices(pieces, k=60))
         contents[f"d/ar_balances/{n}.csv"] = text.encode(generator.choice(["utf-8", "utf-8-sig", "latin-1"]))
-    assert_rows(argentina.balance_records(files(spark, contents)), argentine_by_hand(contents))
+    assert_rows(argentina.balance_records(csv_files(spark, contents)), argentine_by_hand(contents))
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     name = 'Andes "Sur",\n' * 50_000
     text = ",".join(AR_BALANCE_COLUMNS) + '\n1,"' + name.replace('"', '""') + '"\n2,Norte\n'
-    records = argentina.balance_records(files(spark, {"d/ar_balances/a.csv": text.encode()}))
+    records = argentina.balance_records(csv_files(spark, {"d/ar_balances/a.csv": text.encode()}))
     assert_rows(records.select("cia_id", "cia_denominacion"), [("1", name), ("2", "Norte")])
 
 
-def test_a_large_file_is_parsed_by_several_tasks(spark, setting):
+def test_a_large_file_is_parsed_by_several_tasks(spark, setting, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
     setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     text = ",".join(AR_BALANCE_COLUMNS) + "".join(f'\n\n{n},"Andes\n{n}"' for n in range(1, 20_001))
-    records = argentina.balance_records(files(spark, {"d/ar_balances/a.csv": text.encode()}))
+    records = argentina.balance_records(csv_files(spark, {"d/ar_balances/a.csv": text.encode()}))
     rows = records.selectExpr("line_no", "cia_id", "cia_denominacion", "spark_partition_id() AS task").collect()
     assert sorted(row[:3] for row in rows) == [(n, str(n), f"Andes\n{n}") for n in range(1, 20_001)]
     assert len({row.task for row in rows}) > 2
 
 
-def test_a_large_ecuadorian_export_is_staged_in_parts_with_declared_and_found_types(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("primaledger.feeds.landing.EXPORT_ROWS_PER_FILE", 10)
-    text = "expediente,anio,nueva,texto\n" + "".join(f'{n},2025.0,{n}.5,"a\n{n}"\n' for n in range(35))
+def test_a_landed_ecuadorian_export_has_declared_and_found_types(spark, tmp_path):
+    text = "expediente,anio,ciiu_n6,nueva,texto\n" + "".join(f'{n},2025.0,7,{n}.5,"a\n{n}"\n' for n in range(35))
     land(tmp_path, {"d/ec_ranking/a.csv": text.encode()})
     ranking = LandingFolder(spark, str(tmp_path)).table("ec_ranking")
-    assert len(ranking.inputFiles()) == 4
-    assert_rows(ranking, [(n, 2025, n + 0.5, f"a\n{n}") for n in range(35)])
+    assert_rows(ranking, [(n, 2025, "7", n + 0.5, f"a\n{n}") for n in range(35)])
 
 
 def test_landed_csv_files_match_python_s_reading(spark, tables):
@@ -107,10 +110,10 @@ def test_colombian_columns_are_standardised_and_the_leftmost_twin_counts(spark):
         "d/co_filings/a.csv": f"{header}\n2023,8,,,,,,,,0,5,6,7\n".encode(),
         "d/co_filings/b.csv": b"a_o,mes\n1,2",
     }
-    fields = colombia.filing_fields(files(spark, contents)).select("ano", "mes", "column_name", "field_text")
+    fields = colombia.filing_fields(csv_files(spark, contents)).select("ano", "mes", "column_name", "field_text")
     amounts = {"emp__industriales": "0", "aviacion_mes": "5", "soat": None}
     assert_rows(fields, [("2023", "8", *amount) for amount in amounts.items()])
-    rejects = delimited.rejected(files(spark, contents), colombia.HEADERS)
+    rejects = csv_files(spark, contents).rejected(colombia.HEADERS)
     assert_rows(rejects, [("d/co_filings/b.csv", "missing_columns", ", ".join(CO_IDENTIFIERS[2:]))])
 
 
@@ -122,6 +125,8 @@ def test_group_maps_skip_notes_and_wrong_types(spark):
         "b": b"",
         "c": b"[1]",
         "d": b'{"AR": {"x": "y"}} junk',
+        "h": b'{"AR": {"x": "y"}},{}] junk',
+        "i": b'{"AR": {"x": "y"}},{"end": ""}]',
         "f": b"{'AR': {'x': 'y'}}",
         "g": b'{"AR": {"x": "y", "z": NaN}}',
         "e": b'{"AR": {"\xf1": "y"}}',

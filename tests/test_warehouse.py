@@ -54,7 +54,7 @@ def test_a_replacement_that_fails_leaves_the_old_table_and_one_that_succeeds_kee
 
     warehouse.write(warehouse.read("t").selectExpr("n + 0.5D AS v", "'CL' AS pais"), "t", partition_by=partition_by)
     assert_rows(warehouse.read("t"), [(1.5, "CL")])
-    assert_rows(spark.read.parquet(f"{warehouse.location}/_previous/t/*").select("n"), [(1,)])
+    assert_rows(warehouse.read("t", version=1).select("n"), [(1,)])
 
 
 def test_an_append_may_add_and_lack_columns(spark, warehouse):
