@@ -12,13 +12,25 @@ from primaledger.errors import InputError
 from primaledger.feeds.chile import COMPANY_TYPES
 from primaledger.feeds.landing import LandingFolder
 from primaledger.feeds.provider import FULL_INCOME_COUNTRIES
-from primaledger.jobs import annual_views, backfill, intake, ledger, monitoring, provider, questions, regulators, report
+from primaledger.jobs import (
+    annual_views,
+    backfill,
+    intake,
+    ledger,
+    monitoring,
+    provider,
+    questions,
+    regulators,
+    report,
+    tables,
+)
 from primaledger.jobs.loading import JobResult
 from primaledger.report.audit import LOSS_RATIOS
 from primaledger.session import build_session
 from primaledger.sinks.warehouse import SAVE_MODES, Warehouse
 from primaledger.sources.folders import TableFolder
 from primaledger.streaming import feeds
+from primaledger.streaming.ledger import follow_ledger
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +49,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "load-co-filings": regulators.load_co_filings,
     "load-co-lines": regulators.load_co_lines,
     "load-ec-ranking": regulators.load_ec_ranking,
+    "load-ec-export": regulators.load_ec_export,
     "extract-ec-insurers": regulators.extract_ec_insurers,
     "load-mx-policies": regulators.load_mx_policies,
     "load-mx-results": regulators.load_mx_results,
@@ -47,6 +60,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "follow-ar-balances": feeds.follow_ar_balances,
     "follow-co-totals": feeds.follow_co_totals,
     "follow-mx-policies": feeds.follow_mx_policies,
+    "follow-ledger": follow_ledger,
     "build-ledger": ledger.build_ledger,
     "publish-ledger": ledger.publish_ledger,
     "publish-ledger-detail": ledger.publish_detail,
@@ -57,6 +71,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "load-provider-income": provider.load_income,
     "load-provider-balances": provider.load_balances,
     "load-full-income": provider.load_full_income,
+    "load-full-income-deliveries": provider.load_full_income_deliveries,
     "publish-annual-view": annual_views.publish_annual,
     "build-annual-ledger": annual_views.build_annual_ledger,
     "refresh-views": annual_views.refresh_views,
@@ -65,7 +80,13 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "build-report": report.report_from_files,
     "compare-report-rules": report.compare_rules,
     "monitor": monitoring.monitor,
+    "list-restatements": monitoring.list_restatements,
     "ask": questions.ask,
+    "table-history": tables.show_history,
+    "table-changes": tables.show_changes,
+    "table-restore": tables.restore,
+    "table-compact": tables.compact,
+    "table-expired": tables.list_expired,
 }
 
 # How each job parameter appears on the command line. Parameters that take DataFrames don't.
@@ -75,6 +96,12 @@ OPTIONS = {
     "loaded": {"help": "warehouse folder whose loaded tables to read instead of the source's"},
     "output": {"help": "folder to write files under"},
     "report": {"help": "the output folder of publish-report, or a report's JSON file"},
+    "ranking_export": {"help": "the registry's CSV file of all industries' figures"},
+    "directory_export": {"help": "the registry's CSV file of company names"},
+    "table": {},
+    "version": {"type": int},
+    "keep_versions": {"type": int, "help": "how many of the newest versions to keep"},
+    "keep_days": {"type": float, "help": "also keep any version that was the table within so many days"},
     "mode": {"choices": SAVE_MODES},
     "year": {"type": int},
     "years": {"type": int, "nargs": "+"},

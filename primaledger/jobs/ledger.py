@@ -18,6 +18,8 @@ from primaledger.sources.folders import TableFolder
 
 LEDGER_TABLE = "regulator_ledger"
 ANNUAL_TABLE = "regulator_ledger_annual"
+# Rows are rebalanced by these before they are written, or every task would write a file for every year.
+PARTITIONS = ("pais", "anio")
 UNITS = f"Local currency as filed, which is thousands in {' and '.join(c for c, n in FILED_SCALE.items() if n > 1)}."
 
 ANNUAL_COLUMN_COMMENTS = {
@@ -81,15 +83,13 @@ def whole_ledger(source: TableFolder, loaded: Warehouse | None = None) -> DataFr
     return stack(*side_by_side(source.spark, *countries))
 
 
-def _publish(target: Warehouse, rows: DataFrame, table: str, view: str, comment: str):
-    stored = target.write(rows, table, partition_by=["pais", "anio"])
+def _publish_view(target: Warehouse, rows: DataFrame, table: str, view: str, comment: str) -> None:
     target.publish_view(view, f"SELECT {', '.join(rows.columns)} FROM {target.name(table)}", f"{comment} {UNITS}")
-    return stored
 
 
 def _publish_ledger(target: Warehouse, rows: DataFrame) -> JobResult:
-    comment = "One filed amount per company, period, line and account."
-    stored = _publish(target, rows, LEDGER_TABLE, "vw_ledger", comment)
+    stored = target.write(rows.hint("rebalance", *PARTITIONS), LEDGER_TABLE, partition_by=PARTITIONS)
+    _publish_view(target, rows, LEDGER_TABLE, "vw_ledger", "One filed amount per company, period, line and account.")
     return JobResult(stored.table, regulators.coverage(stored.table, by=("pais",)), stored.rows_written)
 
 
@@ -126,7 +126,13 @@ def publish_detail(target: Warehouse) -> JobResult:
 def publish_annual(target: Warehouse, ledger: DataFrame | None = None) -> JobResult:
     """Publish yearly totals of the stored ledger, or of another, and a documented view of Mexico's."""
     totals = regulators.annual(target.read(LEDGER_TABLE) if ledger is None else ledger)
-    stored = _publish(target, totals, ANNUAL_TABLE, "vw_ledger_annual", "Yearly sums by company, line and account.")
+    stored = target.write(totals.hint("rebalance", *PARTITIONS), ANNUAL_TABLE, partition_by=PARTITIONS)
+    return publish_annual_views(target, stored.table)._replace(rows_written=stored.rows_written)
+
+
+def publish_annual_views(target: Warehouse, totals: DataFrame) -> JobResult:
+    """Publish the views of the stored yearly ``totals``, and say what they cover."""
+    _publish_view(target, totals, ANNUAL_TABLE, "vw_ledger_annual", "Yearly sums by company, line and account.")
     target.publish_view(
         "vw_ledger_annual_mx",
         f"SELECT * FROM {target.name('vw_ledger_annual')} WHERE pais = 'MX'",
@@ -134,4 +140,4 @@ def publish_annual(target: Warehouse, ledger: DataFrame | None = None) -> JobRes
         ANNUAL_COLUMN_COMMENTS,
     )
     counted = {"n_companies": "empresa", "n_lobs": "lob_l1_en", "n_accounts": "cuenta_code"}
-    return JobResult(stored.table, profile(stored.table, ["pais", "anio"], counted), stored.rows_written)
+    return JobResult(totals, profile(totals, ["pais", "anio"], counted))

@@ -1,14 +1,16 @@
-"""Looking at the state of the feeds without changing anything."""
+"""Looking at the state of the feeds without changing any loaded table."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from primaledger.feeds import argentina, chile, peru, provider
+from primaledger.feeds import argentina, chile, full_income, peru, provider
 from primaledger.feeds.landing import LandingFolder
 from primaledger.jobs import intake
 from primaledger.jobs.loading import JobResult
-from primaledger.monitoring import identity, labels, periods
+from primaledger.monitoring import identity, labels, periods, restatements
+from primaledger.operators.rows import profile
+from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 
 
@@ -40,3 +42,16 @@ def monitor(source: TableFolder, check: str, as_of: date | None = None) -> JobRe
     """Show what is unreadable, late, missing, unmapped or filed under several names."""
     findings = CHECKS[check](source, as_of or date.today())
     return JobResult(findings, findings)
+
+
+def list_restatements(source: TableFolder, target: Warehouse) -> JobResult:
+    """Store the figures that were filed again with another amount, each beside the amount that its load keeps."""
+    workbooks = source.cells(chile.STATEMENTS)
+    figures = restatements.filed_figures(
+        argentina.typed_balances(source.table(argentina.BALANCES)),
+        chile.filed_figures(workbooks, chile.statement_layouts(workbooks)),
+        full_income.filed_rows(source.provider_rows(provider.FULL_INCOME), source.cells(provider.FULL_INCOME)),
+    )
+    stored = target.write(restatements.restated(figures), "restated_figures")
+    summary = profile(stored.table, ["feed", "pais"], {"n_companies": "entidad"}, largest="max(abs(difference))")
+    return JobResult(stored.table, summary, stored.rows_written)

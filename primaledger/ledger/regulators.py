@@ -113,12 +113,17 @@ def from_peru(premiums: DataFrame, account_map: DataFrame) -> DataFrame:
     )
 
 
+def colombian_company() -> Column:
+    """A Colombian company's name without the regulator's code before it."""
+    return F.regexp_replace("nombre_entidad", rf"(?U){COLOMBIAN_COMPANY_CODE}\s+", "")
+
+
 def from_colombia(amounts: DataFrame, account_map: DataFrame) -> DataFrame:
     """Monthly amounts of the mapped accounts, with the regulator's code split from the company's name."""
     return _conformed(
         with_accounts(amounts, account_map, "co", "nombre_subcuenta", how="inner"),
         "CO",
-        empresa=F.regexp_replace("nombre_entidad", rf"(?U){COLOMBIAN_COMPANY_CODE}\s+", ""),
+        empresa=colombian_company(),
         id_empresa=F.regexp_extract("nombre_entidad", COLOMBIAN_COMPANY_CODE, 0),
         anio="ano",
         lob_source=F.concat_ws(" / ", "lob_group", "ramo"),

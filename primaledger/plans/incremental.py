@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from primaledger.feeds.landing import LandingFolder
 from primaledger.jobs import backfill
 from primaledger.monitoring.periods import BACKFILL_YEARS
 from primaledger.plans import AS_OF
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
-from primaledger.streaming import feeds
+from primaledger.streaming import feeds, ledger
 
 
 def ar_balances_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +27,11 @@ def mx_policies_stream(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.follow_mx_policies(TableFolder(spark, folder), Warehouse.scratch(spark)).summary
 
 
+def landed_ledger_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger's stored yearly totals once all regulators' workbooks and CSV files have streamed in."""
+    return ledger.follow_ledger(LandingFolder(spark, folder), Warehouse.scratch(spark)).table
+
+
 def cl_backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Each Chilean workbook's fate in a backfill that stops after one year, is resumed, and is then run again."""
     source, store = TableFolder(spark, folder), Warehouse.scratch(spark)

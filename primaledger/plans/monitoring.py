@@ -1,13 +1,14 @@
-"""The state of the feeds: lateness, gaps, unmapped labels and company identities."""
+"""The state of the feeds: lateness, gaps, unmapped labels, restatements and company identities."""
 
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from primaledger.jobs.monitoring import provider_labels
+from primaledger.jobs.monitoring import list_restatements, provider_labels
 from primaledger.monitoring import identity, labels, periods
 from primaledger.plans import AS_OF
+from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
 
 ALIASES = {"Quelvarán de Seguros": "Seguros Quelvarán S.A."}
@@ -57,3 +58,8 @@ def company_name_variants(spark: SparkSession, folder: str, aliases: Mapping[str
 def insurer_identity_links(spark: SparkSession, folder: str) -> DataFrame:
     """Argentine company numbers and names linked across renamings, renumberings and mergers."""
     return identity.insurer_links(TableFolder(spark, folder).table("ar_balances"))
+
+
+def restated_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure that was filed again with another amount, beside the amount that its load keeps."""
+    return list_restatements(TableFolder(spark, folder), Warehouse.scratch(spark)).table

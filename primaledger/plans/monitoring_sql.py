@@ -1,7 +1,7 @@
 """What the monitoring queries must return as of 2026-08-11, stated in SQL."""
 
-from primaledger.plans.provider_sql import BALANCE_LEDGER, INCOME_LEDGER
-from primaledger.plans.regulators_sql import WORKBOOK_DATES
+from primaledger.plans.provider_sql import BALANCE_LEDGER, FULL_INCOME_FILINGS, INCOME_LEDGER
+from primaledger.plans.regulators_sql import AR_FILINGS, CL_FILINGS, WORKBOOK_DATES
 from primaledger.plans.terms_sql import DELIVERY, FILE_NAME, SPACE, number, quarter_end, trimmed, whole
 
 FILING_FRESHNESS = f"""
@@ -119,3 +119,29 @@ SELECT id AS cia_id, empresa, insurer_id, count(DISTINCT id) OVER (PARTITION BY
        count(DISTINCT empresa) OVER (PARTITION BY insurer_id) AS n_names
 FROM members
 """
+
+RESTATED_FIGURES = f"""
+WITH figures AS (
+    SELECT 'ar_balances' AS feed, 'AR' AS pais, cia_id::VARCHAR AS entidad, anio, month(fecha_corte)::INT AS mes,
+           subramo_id AS ramo, cuenta_id AS cuenta, importe AS valor, file_path,
+           row_number() OVER (ORDER BY file_path, line_no) AS turn
+    FROM ({AR_FILINGS})
+    UNION ALL
+    SELECT 'cl_statements', 'CL', rut, ano, month(fecha_corte)::INT, NULL, cuenta, valor, file_path,
+           row_number() OVER (ORDER BY contains({FILE_NAME}, '_sg_') DESC, {FILE_NAME} DESC, file_path, col_no, row_no)
+    FROM ({CL_FILINGS})
+    UNION ALL
+    SELECT 'full_income', pais, empresa, ano, mes, ramo, cuenta, valor, file_path,
+           row_number() OVER (ORDER BY file_path, col_no, row_no)
+    FROM ({FULL_INCOME_FILINGS})
+), keys AS (
+    SELECT feed, pais, entidad, anio, mes, ramo, cuenta, count(*) AS n_filings, count(DISTINCT file_path) AS n_files,
+           list(struct_pack(valor, file_path) ORDER BY turn) AS filings
+    FROM figures GROUP BY ALL
+), compared AS (
+    SELECT *, list_filter(filings, lambda f: f.valor IS DISTINCT FROM filings[1].valor)[1] AS other FROM keys
+)
+SELECT * EXCLUDE (filings, other), filings[1].valor AS kept_valor, filings[1].file_path AS kept_file,
+       other.valor AS other_valor, other.file_path AS other_file, other_valor - kept_valor AS difference
+FROM compared WHERE other.file_path IS NOT NULL
+"""

@@ -145,16 +145,17 @@ FROM headers JOIN labels USING (file_path) LEFT JOIN cells c USING (file_path, r
 WHERE empresa IS NOT NULL AND len(words) = 2 AND mes > 0 AND regexp_full_match(words[2], '\d+')
 """
 
+FULL_INCOME_FILINGS = f"""
+SELECT * FROM ({FULL_INCOME_WIDE_ROWS}) WHERE {FULL_INCOME_COUNTRY} = 'AR'
+UNION ALL
+SELECT file_path, row_no, 0, {FULL_INCOME_COUNTRY} AS country, empresa, {whole(number("anio"), "INT")},
+       list_position({MONTH_LABELS}, regexp_split_to_array(lower({trimmed("periodo")}), '{SPACE}+')[1])::INT,
+       periodo, {trimmed("codigo")}, cuenta, ramo, {number("valor")}
+FROM provider_rows WHERE feed = 'full_income' AND country <> 'AR'
+"""
+
 FULL_INCOME_STATEMENTS = f"""
-WITH filed AS (
-    SELECT * FROM ({FULL_INCOME_WIDE_ROWS}) WHERE {FULL_INCOME_COUNTRY} = 'AR'
-    UNION ALL
-    SELECT file_path, row_no, 0, {FULL_INCOME_COUNTRY} AS country, empresa, {whole(number("anio"), "INT")},
-           list_position({MONTH_LABELS}, regexp_split_to_array(lower({trimmed("periodo")}), '{SPACE}+')[1])::INT,
-           periodo, {trimmed("codigo")}, cuenta, ramo, {number("valor")}
-    FROM provider_rows WHERE feed = 'full_income' AND country <> 'AR'
-)
-SELECT * EXCLUDE (file_path, row_no, col_no) FROM filed
+SELECT * EXCLUDE (file_path, row_no, col_no) FROM ({FULL_INCOME_FILINGS})
 QUALIFY row_number() OVER (PARTITION BY pais, empresa, ano, mes, cuenta, ramo ORDER BY file_path, col_no, row_no) = 1
 """
 

@@ -1,10 +1,12 @@
 """The regulators' filings: their sheet layouts, and the tables that they are loaded into."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from primaledger import storage
-from primaledger.feeds import argentina, peru, titles
-from primaledger.jobs import regulators
+from primaledger.feeds import argentina, ecuador, peru, titles
+from primaledger.jobs import regulators, tables
+from primaledger.operators.rows import named, stack
 from primaledger.plans import FOCUS_YEAR
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
@@ -86,3 +88,24 @@ def table_write_modes(spark: SparkSession, folder: str) -> DataFrame:
     target.write(ranking.where(ranking.anio < FOCUS_YEAR - 1), "ec_ranking", mode="append")
     target.write(ranking, "ec_ranking", mode="replace")
     return target.write(ranking.where(ranking.anio == FOCUS_YEAR), "ec_ranking", mode="append").table
+
+
+def table_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What each version of a table holds per year, read from that version once all four have been written.
+
+    The earlier years of the Ecuadorian ranking are loaded and the others appended. The focus year is then replaced by
+    its insurers alone, and that is undone by restoring the version before it.
+    """
+    ranking, target = TableFolder(spark, folder).table("ec_ranking"), Warehouse.scratch(spark)
+    is_earlier = F.expr(f"(anio < {FOCUS_YEAR}) IS TRUE")
+    target.write(ranking.where(is_earlier), "ec_ranking", partition_by=["anio"])
+    target.write(ranking.where(~is_earlier), "ec_ranking", "append")
+    insurers = ecuador.insurers(ranking.where(ranking.anio == FOCUS_YEAR))
+    target.replace_partitions(insurers, "ec_ranking", ["anio"], covering=[str(FOCUS_YEAR)])
+    tables.restore(target, "ec_ranking", 2)
+    contents = (
+        target.read("ec_ranking", v.number).withColumns({"version": F.lit(v.number), "operation": F.lit(v.operation)})
+        for v in target.versions("ec_ranking").history()
+    )
+    counts = named(n_rows="count(*)", n_companies="count(DISTINCT expediente)")
+    return stack(*contents).groupBy("version", "operation", "anio").agg(*counts)

@@ -86,7 +86,7 @@ LEFT JOIN cells USING (file_path, sheet, row_no, col_no)
 WHERE fecha_corte IS NOT NULL
 """
 
-AR_FIRST_FILINGS = f"""
+AR_FILINGS = f"""
 WITH typed AS (
     SELECT {quarter_end(iso_date("indice_tiempo"))} AS fecha_corte, {whole(number("r.cia_id"))} AS cia_id,
            {trimmed("cia_denominacion")} AS empresa, {trimmed("r.subramo_id")} AS subramo_id,
@@ -100,12 +100,16 @@ SELECT fecha_corte, year(fecha_corte)::INT AS anio, quarter(fecha_corte)::INT AS
             WHEN subramo LIKE 'Acc. Personales%' OR subramo LIKE 'Salud%' THEN 'A&H' ELSE 'P&C' END AS lob_l1_en,
        cuenta_id, cuenta, importe, file_path, line_no
 FROM typed WHERE fecha_corte IS NOT NULL AND subramo_id IS NOT NULL
+"""
+
+AR_FIRST_FILINGS = f"""
+FROM ({AR_FILINGS})
 QUALIFY row_number() OVER (PARTITION BY fecha_corte, cia_id, subramo_id, cuenta_id ORDER BY file_path, line_no) = 1
 """
 
 AR_BALANCES = f"SELECT * EXCLUDE (file_path, line_no) FROM ({AR_FIRST_FILINGS})"
 
-CL_STATEMENTS = rf"""
+CL_FILINGS = rf"""
 WITH cells AS ({_cells("feed = 'cl_statements' AND sheet_idx = 0")}), totals AS (
     SELECT file_path, max(row_no) AS total_row FROM cells
     WHERE row_no >= 6 AND col_no = 0 AND txt LIKE '%Total%' AND txt LIKE '%Seguros%' GROUP BY file_path
@@ -127,9 +131,13 @@ WITH cells AS ({_cells("feed = 'cl_statements' AND sheet_idx = 0")}), totals AS
 )
 SELECT fecha_corte, year(fecha_corte)::INT AS ano, quarter(fecha_corte)::INT AS trimestre, rut, razon_social,
        tipo_compania, coalesce(nullif(split.code, ''), header) AS cuenta,
-       coalesce(nullif(split.label, ''), header) AS descripcion, num AS valor
+       coalesce(nullif(split.label, ''), header) AS descripcion, num AS valor, file_path, col_no, row_no
 FROM companies JOIN headers USING (file_path) LEFT JOIN cells USING (file_path, row_no, col_no)
 WHERE fecha_corte IS NOT NULL AND rut IS NOT NULL
+"""
+
+CL_STATEMENTS = f"""
+SELECT * EXCLUDE (file_path, col_no, row_no) FROM ({CL_FILINGS})
 QUALIFY row_number() OVER (
     PARTITION BY fecha_corte, rut, cuenta
     ORDER BY contains({FILE_NAME}, '_sg_') DESC, {FILE_NAME} DESC, file_path, col_no, row_no
@@ -166,14 +174,24 @@ _EC_DOUBLES = """
 """.split()
 _EC_INSURER = rf"regexp_matches({trimmed('ciiu_n6')}, '^(K6511|K6512\.02|K6520)')"
 
-EC_FIGURES = f"""
-WITH insurers AS (
-    SELECT * REPLACE (n_empleados::DOUBLE AS n_empleados) FROM ec_ranking WHERE anio IS NOT NULL AND {_EC_INSURER}
-), figures AS (UNPIVOT insurers ON n_empleados, {", ".join(_EC_DOUBLES)} INTO NAME cuenta VALUE figure)
-SELECT anio, expediente, {", ".join(f"{trimmed(c)} AS {c}" for c in ("ruc", "nombre", "provincia", "ciiu_n6"))},
-       cuenta, IF(isfinite(figure), figure, NULL) AS valor
-FROM figures LEFT JOIN ec_directory USING (expediente) WHERE NOT isnan(figure)
-"""
+
+def ec_figures(**more_metrics: str) -> str:
+    """The insurers' figures, with ``more_metrics`` that are worked out from the ranking's columns."""
+    texts = ", ".join(f"{trimmed(name)} AS {name}" for name in ("ruc", "nombre", "provincia", "ciiu_n6"))
+    return f"""
+    WITH insurers AS (
+        SELECT {"".join(f"{formula} AS {name}, " for name, formula in more_metrics.items())}
+               * REPLACE (n_empleados::DOUBLE AS n_empleados)
+        FROM ec_ranking WHERE anio IS NOT NULL AND {_EC_INSURER}
+    ), figures AS (
+        UNPIVOT insurers ON n_empleados, {", ".join([*_EC_DOUBLES, *more_metrics])} INTO NAME cuenta VALUE figure
+    )
+    SELECT anio, expediente, {texts}, cuenta, IF(isfinite(figure), figure, NULL) AS valor
+    FROM figures LEFT JOIN ec_directory USING (expediente) WHERE NOT isnan(figure)
+    """
+
+
+EC_FIGURES = ec_figures()
 
 EC_INSURER_EXTRACT = f"""
 SELECT * REPLACE (
@@ -188,6 +206,15 @@ SELECT * REPLACE ({", ".join(f"IF(isfinite({name}), {name}, NULL) AS {name}" for
 FROM (SELECT * FROM ec_ranking UNION ALL SELECT * FROM ec_ranking WHERE anio = 2025)
 """
 
+EC_RANKING_IN_FOUR_VERSIONS = f"""
+SELECT version, operation, anio, count(*) AS n_rows, count(DISTINCT expediente) AS n_companies FROM (
+    SELECT 1 AS version, 'replace' AS operation, * FROM ec_ranking WHERE anio < 2025
+    UNION ALL SELECT 2, 'append', * FROM ec_ranking
+    UNION ALL SELECT 3, 'replace partitions', * FROM ec_ranking WHERE anio IS DISTINCT FROM 2025 OR {_EC_INSURER}
+    UNION ALL SELECT 4, 'restore 2', * FROM ec_ranking
+) GROUP BY ALL
+"""
+
 MX_RESULTS = rf"""
 WITH cells AS ({_cells("feed = 'mx_results' AND sheet_idx = 0")}), headers AS (
     SELECT file_path, min(col_no) AS col_no,

@@ -106,7 +106,7 @@ def test_regulator_files_become_the_ledger(spark, run):
 
 
 def test_provider_files_become_an_audited_report(spark, run, tmp_path):
-    assert "d 1/provider_income/Peru 25.xlsx" in run("build-annual-ledger")
+    assert "d 1/provider_income/Peru 25.xlsx" in run("build-annual-ledger", "--countries", "CL")
     columns = spark.table(f"{run.schema}.vw_balance_cl").columns
     run.schema += "_later"
     assert cli.main(["refresh-views", "--target", str(tmp_path / "warehouse"), "--schema", run.schema]) == 0
@@ -121,6 +121,13 @@ def test_provider_files_become_an_audited_report(spark, run, tmp_path):
     assert (checks["gwp_market"]["published_value"], checks["gwp_market"]["status"]) == (12000.0005, "PASS")
 
 
+def test_no_report_is_written_if_a_country_has_no_full_income_file(spark, run, tmp_path, caplog):
+    run("build-report", "--year", "2025", status=1)
+    assert "No readable full income file for AR, CO, EC, PE" in caplog.text and not (tmp_path / "output").exists()
+    rejects = spark.table(f"{run.schema}.full_income_rejects").select("reason", "detail")
+    assert_rows(rejects, [("missing_country", country) for country in ("AR", "CO", "EC", "PE")])
+
+
 @pytest.mark.parametrize(
     "job, table, columns, expected",
     [
@@ -158,6 +165,7 @@ def test_questions_and_checks_are_printed(run):
         "ask", "--question", "latest", "--concept", "Primas", "--entities", "Maya"
     )
     run("ask", "--question", "compare", status=1)
+    assert "restore 1" in run("table-restore", "--table", "estado_resultados", "--version", "1")
     assert "cmf_fecu_sv_2025Q4.xls" in run("monitor", "--check", "missing", "--as-of", "2026-01-15")
     assert "900.5" in run("check-provider-rates")
 

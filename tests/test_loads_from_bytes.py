@@ -17,7 +17,7 @@ from primaledger.concurrency import side_by_side
 from primaledger.feeds import colombia
 from primaledger.feeds.landing import LandingFolder
 from primaledger.jobs import intake, regulators
-from primaledger.plans import files, files_sql, ledger_sql, provider_sql, regulators_sql, unpacked_sql
+from primaledger.plans import files, files_sql, incremental, ledger_sql, provider_sql, regulators_sql, unpacked_sql
 from primaledger.plans.regulators import mx_policies_load
 from primaledger.sinks.warehouse import Warehouse
 from primaledger.sources.folders import TableFolder
@@ -34,6 +34,7 @@ def unpacked(spark, tables, tmp_path_factory) -> str:
         database.execute(f"CREATE VIEW landed_files AS FROM read_parquet('{tables}/*_files.parquet')")
         ignored = f"SELECT file_path FROM ({files_sql.FILING_ROUTES}) WHERE route = 'ignored'"
         database.sql(f"FROM landed_files WHERE file_path NOT IN ({ignored})").to_parquet(f"{landing}/landed_files")
+        database.sql("SELECT file_path, feed FROM landed_files").to_parquet(f"{folder}/landed_files.parquet")
     source, target = TableFolder(spark, landing), Warehouse(spark, folder, f"unpacked_{uuid.uuid4().hex}")
     jobs = (intake.unpack_workbooks, intake.unpack_provider_sheets, intake.unpack_ar_balances, intake.unpack_co_filings)
     side_by_side(spark, *(partial(job, source, target) for job in jobs))
@@ -53,6 +54,8 @@ def unpacked(spark, tables, tmp_path_factory) -> str:
         (files.landed_full_income, unpacked_sql.FULL_INCOME_WITH_NUMERIC_CODES),
         (files.landed_regulator_load, unpacked_sql.WORKBOOK_FEEDS_IN_ONE_SHAPE),
         (files.landed_gold_ledger, ledger_sql.LEDGER),
+        (files.full_income_delivery_gate, unpacked_sql.FULL_INCOME_DELIVERY_GATE),
+        (incremental.landed_ledger_stream, ledger_sql.LEDGER_ANNUAL),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )

@@ -43,6 +43,7 @@ STATEMENTS = {
     regulators.pe_statements_load: regulators_sql.PE_STATEMENTS,
     regulators.pe_premiums_load: regulators_sql.PE_PREMIUMS,
     regulators.table_write_modes: regulators_sql.EC_RANKING_AFTER_THREE_LOADS,
+    regulators.table_version_history: regulators_sql.EC_RANKING_IN_FOUR_VERSIONS,
     provider.provider_file_status: provider_sql.FILE_STATUS,
     provider.provider_file_rates: provider_sql.FILE_RATES,
     provider.provider_income_load: provider_sql.INCOME_LEDGER,
@@ -108,6 +109,7 @@ STATEMENTS = {
     monitoring.unmapped_label_suggestions: monitoring_sql.LABEL_SUGGESTIONS,
     monitoring.company_name_variants: monitoring_sql.NAME_VARIANTS,
     monitoring.insurer_identity_links: monitoring_sql.INSURER_LINKS,
+    monitoring.restated_figures: monitoring_sql.RESTATED_FIGURES,
     incremental.ar_balances_stream: regulators_sql.AR_FIRST_FILINGS,
     incremental.co_annual_stream: incremental_sql.CO_YEARLY_TOTALS,
     incremental.cl_backfill_resume: incremental_sql.CHILEAN_BACKFILL,
