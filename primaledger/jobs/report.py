@@ -105,8 +105,10 @@ def build_report(
         return sections.compute(snapshots, year, parents, include_market_rows)
 
     def headlines() -> DataFrame | None:
-        pages = partial(source.table, "bulletin_pages")
-        return None if figures_only else _if_available("news", lambda: news.headlines(pages(), site=news_site))
+        def read() -> DataFrame:
+            return storage.checkpointed(news.headlines(source.table("bulletin_pages"), site=news_site))
+
+        return None if figures_only else _if_available("news", read)
 
     return document.fragments(*side_by_side(source.spark, figures, headlines), generated_at)
 

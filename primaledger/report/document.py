@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger import __version__
+from primaledger.concurrency import side_by_side
 from primaledger.domain.countries import COUNTRIES, CURRENCIES, NAMES, REGULATORS
 from primaledger.domain.metrics import CATALOGUE, PUBLISHED, RANKED
 from primaledger.functions.formulas import literal, rounded
@@ -18,7 +19,7 @@ from primaledger.indicators.extracts import history
 from primaledger.indicators.markets import ERRORS, WARNINGS
 from primaledger.operators.rows import named, stack
 from primaledger.report.sections import COMPANY, GROUP, Sections
-from primaledger.storage import staged
+from primaledger.storage import checkpointed, staged
 
 REGION = "LATAM"
 # No text from the data can look like this, because its quotes would be escaped.
@@ -75,9 +76,9 @@ def _line(mix: str, *more: str) -> str:
     return _struct(*figures, rank="rank_no", lob_key="lob_l1_en", lob_label_en="lob_l1_en", lob_label_es="lob_l1_es")
 
 
-def _profile(frame: DataFrame) -> str:
+def _profile(frame: DataFrame, *more: str) -> str:
     naming = {"rank": "rank_no", "name": "empresa", "country": "pais", "is_market": "false", "period": "anio"}
-    return _struct("market_share", **naming, metrics=_metrics(frame))
+    return _struct("market_share", *more, **naming, metrics=_metrics(frame))
 
 
 def _long_list_entries(report: Sections, headlines: DataFrame | None) -> DataFrame:
@@ -95,17 +96,21 @@ def _long_list_entries(report: Sections, headlines: DataFrame | None) -> DataFra
     )
 
 
-def _country_entries(report: Sections) -> DataFrame:
-    """The rows of each country's bounded lists, each kind as a struct in a column of its own."""
+def _insurer_entries(report: Sections) -> DataFrame:
     listed_lines = report.company_lines.join(report.largest.select("pais", "empresa"), ["pais", "empresa"])
     breakdowns = listed_lines.groupBy("pais", "empresa").agg(*named(lines=_listed(_line("gwp_mix"))))
-    insurer = F.expr(_profile(report.largest)).withField("lob_breakdown", F.coalesce("lines", F.array()))
+    listed = checkpointed(report.largest.join(breakdowns, ["pais", "empresa"], "left"))
+    return listed.selectExpr("pais", f"{_profile(listed, 'coalesce(lines, array()) AS lob_breakdown')} AS insurer")
+
+
+def _country_entries(report: Sections) -> DataFrame:
+    """The rows of each country's bounded lists, each kind as a struct in a column of its own."""
     market = _struct(year="anio", market=_struct("gwp_yoy", "n_insurers", metrics=_metrics(report.markets)))
     leader = _struct(year="anio", rank="rank_no", company="empresa", metrics=_metrics(report.leader_history))
     line = _line("market_mix", "gwp_yoy", "vpp")
     return stack(
         report.markets.selectExpr("pais", f"{market} AS market_year"),
-        report.largest.join(breakdowns, ["pais", "empresa"], "left").select("pais", insurer.alias("insurer")),
+        _insurer_entries(report),
         report.leader_history.selectExpr("pais", f"{leader} AS leader"),
         report.market_lines.selectExpr("pais", "total_gwp_usd_mm", f"{line} AS line"),
     )
@@ -136,7 +141,7 @@ def _country_sections(report: Sections) -> DataFrame:
             available="count(line) > 0", year=year, total_gwp_usd_mm="max(total_gwp_usd_mm)", lobs=_listed("line")
         ),
     )
-    return _country_entries(report).groupBy("pais").agg(*named(section=section))
+    return _country_entries(report).coalesce(1).groupBy("pais").agg(*named(section=section))
 
 
 def _regional_entries(report: Sections) -> DataFrame:
@@ -154,7 +159,7 @@ def _regional_entries(report: Sections) -> DataFrame:
 
 def _news_entries(headlines: DataFrame) -> DataFrame:
     issue = _struct(issue="issue", date="issue_date", articles=_long_list("issue"))
-    return headlines.select("issue", "issue_date").distinct().selectExpr(f"{issue} AS news_issue")
+    return headlines.where("article_no = 1").selectExpr(f"{issue} AS news_issue")
 
 
 def _front_matter(year: int, generated_at: datetime | None) -> list[Column]:
@@ -215,7 +220,10 @@ def _front_matter(year: int, generated_at: datetime | None) -> list[Column]:
 
 
 def _outline(report: Sections, headlines: DataFrame | None, generated_at: datetime | None) -> DataFrame:
-    """One nested row. Countries other than the six known ones go under ``other_markets``."""
+    """One nested row. Countries other than the six known ones go under ``other_markets``.
+
+    It is made of about a hundred finished rows per country, so it takes no shuffle, and is planned only once.
+    """
     news = [] if headlines is None else [_news_entries(headlines)]
     is_known = f"pais IN {tuple(COUNTRIES)}"
     lists = {
@@ -224,19 +232,30 @@ def _outline(report: Sections, headlines: DataFrame | None, generated_at: dateti
         "news": f"reverse({_listed('news_issue')})" if news else "CAST(array() AS array<string>)",
     }
     gathered = named(members=_listed("member"), rates=_listed("rate"), findings=_listed("finding"), **lists)
-    whole = stack(_country_sections(report), _regional_entries(report), *news).agg(*gathered)
+    whole = stack(_country_sections(report), _regional_entries(report), *news).coalesce(1).agg(*gathered)
     return whole.select(*_front_matter(report.year, generated_at), *lists)
 
 
-def fragments(report: Sections, headlines: DataFrame | None = None, generated_at: datetime | None = None) -> DataFrame:
-    """The document as rows of ``part``, ``place`` and ``text``. No task gathers any of the long lists."""
+def _outline_parts(report: Sections, headlines: DataFrame | None, generated_at: datetime | None) -> DataFrame:
+    """The outline's ``text``, cut into each ``part`` that is followed by a long ``list``."""
     outline = _outline(report, headlines, generated_at).selectExpr(f"{_json('struct(*)')} AS json")
     texts, lists = F.split("json", PLACEHOLDER), F.regexp_extract_all("json", F.lit(PLACEHOLDER))
     cuts = F.posexplode(F.arrays_zip(texts.alias("text"), lists.alias("list"))).alias("part", "cut")
-    # Each part of the outline is followed by the list that it opens.
-    parts = staged(outline.select(cuts).select("part", "cut.*"))
-    entries = _long_list_entries(report, headlines).join(parts.select("part", "list"), "list")
+    return outline.select(cuts).select("part", "cut.*")
+
+
+def fragments(report: Sections, headlines: DataFrame | None = None, generated_at: datetime | None = None) -> DataFrame:
+    """The document as rows of ``part``, ``place`` and ``text``. No task gathers any of the long lists.
+
+    All JSON is set aside here, so that a sort, which first samples its input, doesn't build it twice.
+    """
+    parts, entries = side_by_side(
+        report.markets.sparkSession,
+        lambda: staged(_outline_parts(report, headlines, generated_at)),
+        lambda: staged(_long_list_entries(report, headlines)),
+    )
+    placed = entries.join(parts.select("part", "list"), "list")
     return stack(
         parts.selectExpr("part", "0L AS place", "text"),
-        entries.selectExpr("part", "place", r"concat(IF(place = 1, '\t', '\t,'), entry) AS text"),
+        placed.selectExpr("part", "place", r"concat(IF(place = 1, '\t', '\t,'), entry) AS text"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from primaledger.concurrency import side_by_side
 from primaledger.indicators import companies, lines, markets, rankings
-from primaledger.indicators.extracts import Extracts, exchange_rates, history, is_market_row, without_market_rows
+from primaledger.indicators.extracts import Extracts, exchange_rates, history, is_market_row, only, without_market_rows
 from primaledger.operators.rows import stack
 from primaledger.storage import checkpointed, staged
 
@@ -29,40 +29,47 @@ class Sections(NamedTuple):
     groups: DataFrame
 
 
+def _metrics_by_level(extracts: Extracts, year: int, groups: DataFrame | None) -> DataFrame:
+    statements = companies.statements(extracts.as_ledger(), history(year), include_market_rows=True)
+    levels = [statements.withColumn("level", F.when(is_market_row(), MARKET_ROW).otherwise(COMPANY))]
+    if groups is not None:
+        of_groups = companies.group_statements(without_market_rows(statements.where(f"anio = {year}")), groups)
+        levels.append(of_groups.withColumnRenamed("grupo", "empresa").withColumn("level", F.lit(GROUP)))
+    # Otherwise the formulas would be compiled for each level, and planned again after every shuffle.
+    return companies.metrics(checkpointed(stack(*levels)))
+
+
 def compute(
     extracts: Extracts, year: int, groups: DataFrame | None = None, include_market_rows: bool = False
 ) -> Sections:
     """The sections of the report on ``year``, for the countries in which some company filed an income statement.
 
     Without a map of ``groups``, the report has none. With ``include_market_rows``, a market's total rows count like
-    companies in its totals, lines and company counts. They are never listed, ranked or grouped.
+    companies in its totals, lines and company counts. They are never listed, ranked or grouped. Sections that don't
+    depend on one another are computed at the same time.
     """
-    years = history(year)
-    statements = companies.statements(extracts.as_ledger(), years, include_market_rows=True)
-    levels = [statements.withColumn("level", F.when(is_market_row(), MARKET_ROW).otherwise(COMPANY))]
-    if groups is not None:
-        of_groups = companies.group_statements(without_market_rows(statements.where(f"anio = {year}")), groups)
-        levels.append(of_groups.withColumnRenamed("grupo", "empresa").withColumn("level", F.lit(GROUP)))
-    metrics = staged(companies.metrics(stack(*levels)))
+    spark = extracts.pl.sparkSession
+    metrics, market_lines, company_lines, rates = side_by_side(
+        spark,
+        lambda: staged(_metrics_by_level(extracts, year, groups)),
+        lambda: checkpointed(lines.market_mix_with_growth(extracts.lob, year, include_market_rows)),
+        lambda: checkpointed(lines.company_mix(extracts.lob, year)),
+        lambda: checkpointed(exchange_rates(extracts.pl, by=("pais", "anio"))),
+    )
     of_companies, of_groups = (metrics.where(f"level = '{level}'") for level in (COMPANY, GROUP))
     counted = metrics.where(f"level != '{GROUP}'") if include_market_rows else of_companies
 
-    market_years, ranked, listed_groups = side_by_side(
-        metrics.sparkSession,
-        lambda: checkpointed(markets.with_regional_share(markets.with_growth(markets.metrics(counted)))),
+    def market_figures() -> tuple[DataFrame, DataFrame]:
+        yearly = checkpointed(markets.with_regional_share(markets.with_growth(markets.metrics(counted))))
+        return yearly, checkpointed(markets.quality_flags(yearly, only(year)))
+
+    (market_years, flags), largest, *others = side_by_side(
+        spark,
+        market_figures,
+        lambda: checkpointed(rankings.largest(of_companies, year)),
+        lambda: checkpointed(market_lines.join(counted.select("pais").distinct(), "pais", "left_semi")),
+        lambda: checkpointed(rankings.leader_history(of_companies, year)),
         lambda: rankings.by_indicator(metrics.where(f"level != '{MARKET_ROW}'"), year, within=("level", "pais")),
         lambda: rankings.by_premiums(of_groups, year),
     )
-    market_lines = lines.market_mix_with_growth(extracts.lob, year, include_market_rows)
-    return Sections(
-        year=year,
-        markets=market_years,
-        flags=markets.quality_flags(market_years, years[-1:]),
-        rates=exchange_rates(extracts.pl, by=("pais", "anio")),
-        largest=rankings.largest(of_companies, year),
-        company_lines=lines.company_mix(extracts.lob, year),
-        market_lines=market_lines.join(market_years, "pais", "left_semi"),
-        leader_history=rankings.leader_history(of_companies, year),
-        rankings=ranked,
-        groups=listed_groups,
-    )
+    return Sections(year, market_years, flags, rates, largest, company_lines, *others)

@@ -57,9 +57,6 @@ def write_json(frame: DataFrame, folder: str, name: str) -> None:
 
 
 def write_lines(lines: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write the column ``text`` as one file, which tasks sort in parts and which replaces the old one when whole.
-
-    The lines are set aside first, because the sort samples its input and would otherwise build it twice.
-    """
+    """Write the column ``text`` as one file, which tasks sort in parts and which replaces the old one when whole."""
     with storage.one_file(lines.sparkSession, path) as parts:
-        _plain_parts(storage.checkpointed(lines).orderBy(*order).select("text")).text(parts)
+        _plain_parts(lines.orderBy(*order).select("text")).text(parts)
