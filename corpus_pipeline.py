@@ -1,12 +1,17 @@
 """From raw documents to training tokens: filter, deduplicate, pseudonymise, mix and encode.
 
-    spark-submit corpus_pipeline.py <folder with documents and labels> <new output folder>
+    spark-submit --conf spark.primaledger.pseudonyms.secret=<key> \\
+        corpus_pipeline.py <folder with documents and labels> <new output folder>
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. Its result is
 written as Parquet and read again, so a lost executor costs the tasks of one stage at most.
+
+Every stage works on whole texts of any length, and turns an empty table into an empty one. All but the last return
+the columns that they were given, whatever their names.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +31,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest ``doc_id``, of each group of SimHashes within steps of three bits."""
+    """Keep one row, with the smallest ``doc_id``, of each group of SimHashes within steps of three bits.
+
+    Null and blank texts are one group, and so are repeated rows.
+    """
     tasks.send_by_portion(spark)
     return simhash.deduplicate(docs, shingle_words=3, radius=3)
 
@@ -51,7 +59,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's BPE ``ids``, their number, and digests of them and of what they decode to."""
+    """Give every row's BPE ``ids``, their number, and digests of them and of what they decode to.
+
+    A null text is encoded as an empty one, and a repeated row is encoded again.
+    """
     tasks.send_by_portion(spark)
     return queries.encoded_and_decoded(docs)
 
@@ -73,9 +84,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the tokens of a corpus. Unlike a trial ``run``, this refuses to make pseudonyms that anyone can reverse."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the tokens")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.source).write.parquet(arguments.output)
+    arguments, spark = parser.parse_args(argv), build_session()
+    if not spark.conf.get(queries.KEY_SETTING, None):
+        parser.error(f"set {queries.KEY_SETTING} to the key for pseudonyms")
+    run(spark, arguments.source).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -18,6 +18,29 @@ from primaledger.llm.expressions import let, packed, unpacked
 from primaledger.operators.rows import computed_once
 
 ROUNDS = 10
+# Each attempt succeeds with a chance of at least two in five, so all fail less than once in 10 ** 20 dates.
+DATE_ATTEMPTS = 100
+# The countries of the IBAN registry, by the number of characters in their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 # From SQL for an array of digits and one of their radices, SQL for the permuted digits.
 Permute = Callable[[str, str], str]
@@ -112,13 +135,20 @@ def _social_security(permute: Permute) -> str:
 
 
 def _date(pattern: str, layout: str) -> Format:
-    """Dates are permuted among the 17 * 4297 days from 1900 to 2099, so a day stays linked across layouts."""
+    """Dates are permuted among the 17 * 4297 days from 1900 to 2099, so a day stays linked across layouts.
+
+    A day after the 12th is what shows that a date with slashes has the month first. The network is therefore
+    applied again until the new day is on the same side of the 12th as the old, which is still a permutation.
+    """
     parsed = f"try_to_date(value, '{layout}')"
 
     def pseudonym(permute: Permute) -> str:
         permuted = permute("array(day_no DIV 4297, day_no % 4297)", "array(17, 4297)")
-        written = f"date_format(date_add(DATE '1900-01-01', int(p[0] * 4297 + p[1])), '{layout}')"
-        return let("day_no", f"datediff({parsed}, DATE '1900-01-01')", let("p", permuted, written))
+        image = let("p", permuted, "date_add(DATE '1900-01-01', int(p[0] * 4297 + p[1]))")
+        following = let("day_no", "datediff(coalesce(new, old), DATE '1900-01-01')", image)
+        walk = f"(new, attempt) -> IF((day(new) > 12) = (day(old) > 12), new, {following})"
+        walked = let("old", parsed, f"aggregate(sequence(1, {DATE_ATTEMPTS}), date(NULL), {walk})")
+        return f"date_format({walked}, '{layout}')"
 
     return Format("date", rf"{pattern}(?![0-9])", f"{parsed} IS NOT NULL", pseudonym)
 
@@ -134,9 +164,19 @@ def _number(pattern: str) -> str:
 
 _YEAR = "(?:19|20)[0-9]{2}"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+# An IBAN in groups ends at its country's length, whatever capitals or digits follow it.
+_GROUPED_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+# A year before four more groups would pass for the start of a card number one time in ten.
+_GROUPED_CARD = "|".join(f"(?!{_YEAR}(?:{gap}[0-9]{{4}}){{4}})[0-9]{{4}}(?:{gap}[0-9]{{4}}){{3}}" for gap in " -")
 _HEXADECIMAL = ("09", "af", "AF")
 _HEXTETS = "[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
 _CREDENTIAL = r"(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)(?: ?= ?|[\x22\x27]?: ?)[\x22\x27]?"
+# Unlike the name of a variable, a secret has a digit, or stands in quotes, or is one word right behind its sign.
+_UNLIKE_A_NAME = r"value RLIKE r'[0-9]|[\x22\x27][\w/+-]+$|\w=[A-Za-z/+-]+$'"
 _KEY_PREFIX = "AKIA|ASIA|gh[pousr]_"
 
 FORMATS = (
@@ -147,17 +187,17 @@ FORMATS = (
         _after("", r"\.\p{L}+"),
     ),
     Format("secret", rf"{_CREDENTIAL}[0-9A-Fa-f]{{16,}}+(?![\w/+-])", "true", _after(_CREDENTIAL, "", _HEXADECIMAL)),
-    Format("secret", rf"{_CREDENTIAL}[\w/+-]{{8,}}+", r"value RLIKE r'[0-9=\x22\x27]'", _after(_CREDENTIAL)),
+    Format("secret", rf"{_CREDENTIAL}[\w/+-]{{8,}}+", _UNLIKE_A_NAME, _after(_CREDENTIAL)),
     Format("secret", "(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}", "true", _after(_KEY_PREFIX)),
     Format(
         "iban",
-        _number("[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){3,7}(?: [0-9A-Z]{1,3})?)"),
+        _number(f"(?=[A-Z]{{2}}[0-9]{{2}})(?:[0-9A-Z]{{15,34}}|{_GROUPED_IBAN})"),
         f"{_iban_remainder('value')} = 1",
         _iban,
     ),
     Format(
         "card",
-        _number("[0-9]{13,19}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"),
+        _number(f"(?=[0-9]{{4}})(?:[0-9]{{13,19}}|{_GROUPED_CARD}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}})"),
         f"{_luhn_remainder(_DIGITS)} = 0",
         _card,
     ),
@@ -170,7 +210,13 @@ FORMATS = (
         "true",
         _after(r"(?:\+1)?"),
     ),
-    Format("phone", _number(r"\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}(?![/-]\d)"), "true", _after(r"\+(?:[17]|[0-9]{1,2})")),
+    Format("phone", _number("[2-9][0-9]{2} [2-9][0-9]{2} [0-9]{4}(?!(?: [0-9]{4}){3}(?! [0-9]))"), "true", _after("")),
+    Format(
+        "phone",
+        _number(r"\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}(?![/-]\d|(?<= \d{3}) \d{3}[ -]\d{4})"),
+        "true",
+        _after(r"\+(?:[17]|[0-9]{1,2})"),
+    ),
     Format(
         "ip",
         _number(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),
@@ -186,9 +232,13 @@ FORMATS = (
     _date(f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}", "yyyy-MM-dd"),
     _date(f"[0-9]{{2}}/[0-9]{{2}}/{_YEAR}", "dd/MM/yyyy"),
     _date(f"[0-9]{{2}}/[0-9]{{2}}/{_YEAR}", "MM/dd/yyyy"),
+    _date(f"[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}", "d/M/yyyy"),
+    _date(f"[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}", "M/d/yyyy"),
     _date(rf"[0-9]{{2}}\.[0-9]{{2}}\.{_YEAR}", "dd.MM.yyyy"),
     _date(f"[0-9]{{1,2}} {_MONTH} {_YEAR}", "d MMMM yyyy"),
     _date(f"{_MONTH} [0-9]{{1,2}}, {_YEAR}", "MMMM d, yyyy"),
+    _date(f"[0-9]{{1,2}} {_SHORT_MONTH} {_YEAR}", "d MMM yyyy"),
+    _date(f"{_SHORT_MONTH} [0-9]{{1,2}}, {_YEAR}", "MMM d, yyyy"),
 )
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 
@@ -196,12 +246,37 @@ KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 _TELLTALE = "r'[0-9@=:_]|A[KS]IA'"
 
 
+def _rewritten(anything: str, treated: str) -> str:
+    """SQL for a ``line`` with pseudonyms, and for the values ``found`` in it.
+
+    Every place where something may start is tried, also inside an earlier match, so that a look-alike hides no valid
+    value. The line is cut into pieces at those places. Of valid values that overlap, the leftmost is taken.
+    """
+    start = f"(?<!{_CHARACTER})(?=({anything}))"
+    values = f"regexp_extract_all(' ' || line, r'{start}', 1)"
+    candidates = f"transform({values}, (value, n) -> struct({treated} AS new, value, pieces[n + 1] AS piece))"
+
+    # How many characters at the start of each piece belong to an earlier value. A text grows faster than an array.
+    is_taken = "used = 0 AND place.new IS NOT NULL"
+    replaced = f"IF({is_taken}, length(place.value), used)"
+    carried = let("used", "int(substring_index(counts, ',', -1))", f"greatest({replaced} - length(place.piece), 0)")
+    counts = f"aggregate(candidates, '0', (counts, place) -> concat(counts, ',', {carried}))"
+    used = f"CAST(slice(split({counts}, ','), 1, size(candidates)) AS array<int>)"
+
+    step = f"struct(IF({is_taken}, place.new, NULL) AS new, substr(place.piece, {replaced} + 1) AS rest)"
+    text = "concat_ws('', substr(pieces[0], 2), transform(steps, at -> concat_ws('', at.new.pseudonym, at.rest)))"
+    result = f"named_struct('line', {text}, 'found', filter(steps.new, new -> new IS NOT NULL))"
+    stepped = let("steps", f"zip_with(candidates, {used}, (place, used) -> {step})", result)
+    return let("pieces", f"split(' ' || line, r'{start}')", let("candidates", candidates, stepped))
+
+
 def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """Replace the valid values of ``kinds`` in ``text``, and list them in order in ``pseudonyms``.
 
     That list holds each value's ``kind`` and ``pseudonym``, never the original. Anything that fails validation
     stays as it is. A date with slashes is read day first if it can be, and month first otherwise. Every row is
-    treated alone on its whole text; a null text stays null and an empty one empty, both with an empty list. A
+    treated alone on its whole text, so repeated rows stay; a null text stays null and an empty one empty, both with
+    an empty list. An empty table stays empty, and other columns are kept unless they are named ``pseudonyms``. A
     value derived from ``key`` is part of the query plan, so Spark's event logs need the same care as the key.
     """
     if not key or not kinds or set(kinds) - set(KINDS):
@@ -214,16 +289,14 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> D
         applies = f"IF(value RLIKE r'^(?:{form.pattern})$', {form.is_valid}, false)"
         return f"WHEN {applies} THEN named_struct('kind', '{form.kind}', 'pseudonym', {pseudonym})"
 
-    anything = f"(?<!{_CHARACTER})(?:{'|'.join(dict.fromkeys(form.pattern for form in formats))})"
-    treated = f"CASE {' '.join(map(branch, formats))} ELSE named_struct('kind', NULL, 'pseudonym', value) END"
-    matches = f"transform({_found(anything, 'line')}, value -> {treated})"
-    rewritten = f"named_struct('line', {_refilled(anything, 'found.pseudonym', 'line')}, 'found', found)"
+    anything = "|".join(dict.fromkeys(form.pattern for form in formats))
+    treated = f"CASE {' '.join(map(branch, formats))} END"
     untouched = "named_struct('line', line, 'found', array())"
-    line = f"IF(line RLIKE {_TELLTALE}, {let('found', matches, rewritten)}, {untouched})"
+    line = f"IF(line RLIKE {_TELLTALE}, {_rewritten(anything, treated)}, {untouched})"
     lines = computed_once(packed(docs, "text"), lines=rf"transform(split(text, '\n'), line -> {line})")
     results = lines.selectExpr(
         "row",
         r"array_join(lines.line, '\n') AS text",
-        "coalesce(filter(flatten(lines.found), found -> found.kind IS NOT NULL), array()) AS pseudonyms",
+        "coalesce(flatten(lines.found), array()) AS pseudonyms",
     )
     return unpacked(results, "text", "pseudonyms")

@@ -1,6 +1,8 @@
 from collections import Counter
 from hashlib import sha256
 
+import pytest
+
 import corpus_pipeline
 from primaledger.llm import queries
 from primaledger.storage import staged
@@ -56,3 +58,9 @@ def test_every_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, tables
 
 def test_an_empty_table_passes_through_every_stage(spark, tables):
     assert [stage(spark, corpus(spark, []), tables).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
+
+
+def test_the_command_line_needs_a_key_for_pseudonyms(spark, tables, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([tables, str(tmp_path / "tokens")])
+    assert queries.KEY_SETTING in capsys.readouterr().err and not (tmp_path / "tokens").exists()
