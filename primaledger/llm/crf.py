@@ -1,5 +1,6 @@
 """A linear-chain conditional random field over hashed word features (Lafferty, McCallum and Pereira, 2001)."""
 
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -90,11 +91,11 @@ def gradients(weights: Weights, chains: Chains, labels: np.ndarray) -> Weights:
     )
 
 
-def fit(batches: list[tuple[Chains, np.ndarray]], start: Weights, epochs: int = 3) -> Weights:
+def fit(batches: Callable[[], Iterable[tuple[Chains, np.ndarray]]], start: Weights, epochs: int = 3) -> Weights:
     """Train on batches of chains and their labels, by AdaGrad. Rare hashed features take the smallest steps."""
     weights = Weights(*(part.astype(np.float64) for part in start))
     squares = [np.ones_like(part) for part in weights]
-    for chains, labels in batches * epochs:
+    for chains, labels in (batch for _ in range(epochs) for batch in batches()):
         for part, gradient, square, rate in zip(weights, gradients(weights, chains, labels), squares, (0.05, 0.1, 0.5)):
             touched = np.nonzero(gradient)
             square[touched] += gradient[touched] ** 2

@@ -5,6 +5,7 @@ language. Documents come with one language each, so training splices passages of
 code-switched chains, from which the field also learns how readily a text changes language.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,27 +14,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from primaledger.errors import InputError
 from primaledger.llm import crf, ragged, tasks
 from primaledger.llm.count_tables import summed_table
-from primaledger.llm.expressions import WORDS, let, uniform_draw
-from primaledger.operators.ranking import top_k
+from primaledger.llm.expressions import uniform_draw
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 64
-LEXICON_BITS = 18
+# The lexicon has so many bits of rows, or fewer if its cells for all languages would need more than the second.
+LEXICON_BITS, LEXICON_CELL_BITS = 18, 24
 FEATURE_BITS = 16
 AFFIX_LENGTHS = (1, 2, 3, 4)
 NGRAM_LENGTHS = (2, 3)
-PASSAGE_WORDS = 40
 
+_LONGEST_PASSAGE = 40
 _PASSAGES_PER_CHAIN = 3
 _PASSAGES_PER_BATCH = 150
+# Labelling keeps a few numbers per word and language, so with more languages it takes fewer texts at a time.
+_LANGUAGES_PER_PORTION = 8
 _RESULT = "lang_pred string, score double, spans array<struct<first_word: long, n_words: long, lang: string>>"
 
 
 class LanguageModel(NamedTuple):
-    """``lexicon`` counts the words of each language by hash. With ``weights``, it takes 3 MB per language."""
+    """``lexicon`` counts the words of each language by hash. With ``weights``, it takes up to 3 MB per language."""
 
     languages: list[str]
     lexicon: np.ndarray
@@ -64,9 +65,9 @@ def _words(texts: pa.Array) -> _Words:
     return _Words(owners, lettered - ragged.offsets_of(counts)[owners], numbers[lettered], spellings)
 
 
-def _lexicon_rows(spellings: pa.Array) -> np.ndarray:
+def _lexicon_rows(spellings: pa.Array, lexicon: np.ndarray) -> np.ndarray:
     data, offsets = ragged.bytes_of(spellings)
-    return ragged.word_slots(data, offsets[:-1], np.diff(offsets), LEXICON_BITS)
+    return ragged.word_slots(data, offsets[:-1], np.diff(offsets), len(lexicon).bit_length() - 1)
 
 
 def _spelling_features(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,23 +100,35 @@ def _count_lexicon(known: DataFrame, n_languages: int) -> np.ndarray:
         labels = batch["label"].to_numpy()
         for texts in tasks.portions(batch["text"]):
             words = _words(texts)
-            cells = _lexicon_rows(words.spellings)[words.numbers] * n_languages + labels[words.texts]
+            cells = _lexicon_rows(words.spellings, table)[words.numbers] * n_languages + labels[words.texts]
             np.add.at(table.reshape(-1), cells, 1)
             labels = labels[len(texts) :]
 
-    return summed_table(known.select("text", "label"), add_words, (1 << LEXICON_BITS, n_languages))
+    bits = min(LEXICON_BITS, LEXICON_CELL_BITS - (n_languages - 1).bit_length())
+    return summed_table(known.select("text", "label"), add_words, (1 << bits, n_languages))
 
 
-def _sample_passages(known: DataFrame, counts: list[int], max_passages: int, seed: int) -> pa.Table:
-    """For each language, a passage of seeded place and length from each of up to ``max_passages`` documents."""
-    drawn = known.withColumn("draw", uniform_draw(seed, "doc_id"))
-    thinned = drawn.where(F.col("draw") * F.lit(counts)[F.col("label")] < 1.25 * max_passages)
-    length = f"int(1 + pmod(xxhash64(draw, 1), {PASSAGE_WORDS}))"
-    first = f"int(1 + pmod(xxhash64(draw, 2), greatest(size(words) - {length} + 1, 1)))"
-    passage = let("words", WORDS, f"array_join(slice(words, {first}, {length}), ' ')")
-    passages = thinned.selectExpr("label", "xxhash64(draw, 3) AS turn", f"{passage} AS passage")
-    chosen = top_k(passages, ["label"], ["turn", "passage"], max_passages).toArrow()
-    return chosen.sort_by([(name, "ascending") for name in ("turn", "label", "passage")])
+def _sample_documents(known: DataFrame, counts: list[int], max_documents: int, seed: int) -> pa.Table:
+    """For each language, the up to ``max_documents`` distinct rows with the lowest draws.
+
+    A filter leaves a few more than that, so no language's rows have to be ranked in one place.
+    """
+    drawn = known.select("label", "text", uniform_draw(seed, "doc_id", "text").alias("draw"))
+    thinned = drawn.where(F.col("draw") * F.lit(counts)[F.col("label")] < 1.25 * max_documents)
+    rows = thinned.distinct().toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
+    return rows.filter(ragged.ranges(0, np.bincount(rows["label"].to_numpy())) < max_documents)
+
+
+def _passages(documents: pa.Table, seed: int) -> pa.Table:
+    """All words of the ``documents``, cut into passages of random lengths that come in random order."""
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(documents["text"].combine_chunks()))
+    words, offsets = split.flatten(), ragged.offsets_of(ragged.lengths_of(split))
+    generator = np.random.default_rng(seed)
+    cuts = np.cumsum(generator.integers(1, _LONGEST_PASSAGE + 1, len(words)))
+    cuts = np.union1d(cuts[cuts < len(words)], offsets)
+    labels = documents["label"].to_numpy()[np.searchsorted(offsets, cuts[:-1], "right") - 1]
+    passages = pc.binary_join(ragged.list_array(words, cuts), pa.scalar(" ", words.type))
+    return pa.table({"label": labels, "passage": passages}).take(generator.permutation(len(labels)))
 
 
 def _spliced(passages: pa.Table, lexicon: np.ndarray) -> tuple[crf.Chains, np.ndarray]:
@@ -124,30 +137,32 @@ def _spliced(passages: pa.Table, lexicon: np.ndarray) -> tuple[crf.Chains, np.nd
     labels = passages["label"].to_numpy()[words.texts]
     spellings = words.spellings.take(words.numbers)
     # A word's own occurrence is left out of its counts, or the field would learn that the lexicon is never wrong.
-    counts = lexicon[_lexicon_rows(spellings)] - np.eye(lexicon.shape[1])[labels]
+    counts = lexicon[_lexicon_rows(spellings, lexicon)] - np.eye(lexicon.shape[1])[labels]
     lengths = np.bincount(words.texts // _PASSAGES_PER_CHAIN)
     evidence = _lexicon_evidence(np.maximum(counts, 0), lexicon)
     return crf.Chains(lengths, np.arange(len(labels)), *_spelling_features(spellings), evidence), labels
 
 
-def fit(docs: DataFrame, max_passages: int = 1_000, seed: int = 0) -> LanguageModel:
+def fit(docs: DataFrame, max_documents: int = 100, seed: int = 0) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows whose ``lang`` is null are ignored, and repeated rows count again.
 
-    The lexicon covers all words of all documents. The field is fitted on a seeded sample of at most
-    ``max_passages`` per language, each of up to ``PASSAGE_WORDS``. A model fitted on nothing knows only ``und``.
+    There may be any number of languages. The lexicon covers all words of all documents. The field is fitted on the
+    whole texts of a seeded sample of at most ``max_documents`` per language. A model fitted on nothing knows only
+    ``und``.
     """
     labelled = docs.where("lang IS NOT NULL")
-    counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)) or {UNDETERMINED: 0}
-    if len(counts) > MAX_LANGUAGES:
-        raise InputError(f"One model tells at most {MAX_LANGUAGES} languages apart")
+    counts = dict(sorted(labelled.groupBy("lang").count().collect())) or {UNDETERMINED: 0}
     languages, n = list(counts), len(counts)
     label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     known = labelled.select("doc_id", tasks.whole_text("text").alias("text"), label.alias("label"))
 
     lexicon = _count_lexicon(known, n)
-    passages = _sample_passages(known, list(counts.values()), max_passages, seed)
-    starts = range(0, len(passages), _PASSAGES_PER_BATCH)
-    batches = [_spliced(passages.slice(start, _PASSAGES_PER_BATCH), lexicon) for start in starts]
+    passages = _passages(_sample_documents(known, list(counts.values()), max_documents, seed), seed)
+
+    def batches() -> Iterator[tuple[crf.Chains, np.ndarray]]:
+        for start in range(0, len(passages), _PASSAGES_PER_BATCH):
+            yield _spliced(passages.slice(start, _PASSAGES_PER_BATCH), lexicon)
+
     blank = crf.Weights(np.zeros((n, 1 << FEATURE_BITS)), np.zeros((n, n)), np.zeros((n, n)))
     return LanguageModel(languages, lexicon, crf.fit(batches, blank))
 
@@ -165,7 +180,7 @@ def _spans(words: _Words, labels: np.ndarray, names: pa.Array, n_texts: int) ->
 def _label_texts(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     words = _words(texts)
     lengths = np.bincount(words.texts, minlength=len(texts))
-    evidence = _lexicon_evidence(model.lexicon[_lexicon_rows(words.spellings)], model.lexicon)
+    evidence = _lexicon_evidence(model.lexicon[_lexicon_rows(words.spellings, model.lexicon)], model.lexicon)
     chains = crf.Chains(lengths, words.numbers, *_spelling_features(words.spellings), evidence)
     posteriors = crf.posteriors(model.weights, chains)
 
@@ -186,5 +201,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     table stays empty.
     """
     shared = tasks.shared(docs.sparkSession, model)
-    found = tasks.map_texts(lambda texts: _label_texts(shared.value, texts), _RESULT, "text")
+    step_bytes = tasks.PORTION_BYTES * _LANGUAGES_PER_PORTION // len(model.languages)
+
+    def label(texts: pa.Array) -> pa.Array:
+        steps = ragged.runs(pc.binary_length(texts).to_numpy(), step_bytes)
+        return pa.concat_arrays([_label_texts(shared.value, texts[first:end]) for first, end in steps])
+
+    found = tasks.map_texts(label, _RESULT, "text")
     return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "spans")})

@@ -1,9 +1,11 @@
+import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from primaledger.llm import crf, language_id, queries
+from primaledger.llm import crf, language_id, queries, ragged
 from tests.builders import frame
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, corpus, odd_corpus, odd_rows, prose, stored, with_clashing_columns
 
@@ -88,6 +90,51 @@ def test_a_model_fitted_on_nothing_knows_no_language(spark):
     assert language_id.identify(corpus(spark, []), blank).count() == 0
 
 
+def test_predictions_equal_those_of_scoring_every_labelling_of_the_words(spark, model):
+    def slot(piece: bytes, family: int) -> int:
+        return ragged.slots(np.array([int.from_bytes(piece, "little")]), language_id.FEATURE_BITS, family)[0]
+
+    def scores(word: str) -> np.ndarray:
+        spelt = word.encode()
+        families = [[end] * (len(spelt) >= n) for n in (1, 2, 3, 4) for end in (spelt[:n], spelt[-n:])]
+        families += [[spelt[at : at + n] for at in range(len(spelt) - n + 1)] for n in (2, 3)]
+        slots = [slot(piece, family) for family, pieces in enumerate(families) for piece in pieces]
+        counts = model.lexicon[language_id._lexicon_rows(pa.array([word]), model.lexicon)]
+        evidence = language_id._lexicon_evidence(counts, model.lexicon)[0] @ model.weights.evidence
+        return evidence + model.weights.features[:, slots].sum(axis=1)
+
+    texts = ["kalo schung да", "ei tu sa keit", "x kaei ниpo", "berpf"]
+    for text, row in zip(texts, language_id.identify(corpus(spark, texts), model).orderBy("doc_id").collect()):
+        own = np.array(list(map(scores, text.split())))
+        paths = np.array(list(product(range(3), repeat=len(own))))
+        odds = np.exp([own[range(len(own)), p].sum() + model.weights.transitions[p[:-1], p[1:]].sum() for p in paths])
+        shares = [odds @ (paths == label).mean(axis=1) / odds.sum() for label in range(3)]
+        assert (row.lang_pred, row.score) == (model.languages[np.argmax(shares)], pytest.approx(max(shares), abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    indifferent = model._replace(weights=crf.Weights(*map(np.zeros_like, model.weights)))
+    assert language_id.identify(corpus(spark, [prose(1, 9, "cc")]), indifferent).first().lang_pred == "aa"
+
+
+def test_every_word_of_a_sampled_document_is_trained_on():
+    texts = [prose(1, 5_000), "", prose(2, 7, "bb")]
+    passages = language_id._passages(pa.table({"label": [0, 1, 2], "text": texts}), seed=0).to_pylist()
+    found = [(passage["label"], word) for passage in passages for word in passage["passage"].split()]
+    assert sorted(found) == sorted((label, word) for label, text in enumerate(texts) for word in text.split())
+
+
+def test_a_hundred_languages_are_told_apart(spark):
+    def text(language: int, seed: int) -> str:
+        syllables = ["".join(random.Random(f"{language} {n}").choices("abcdefghiklmnoprstuvz", k=3)) for n in range(6)]
+        generator = random.Random(seed)
+        return " ".join("".join(generator.choices(syllables, k=generator.randint(1, 3))) for _ in range(40))
+
+    rows = [(n, text(n % 100, n), f"l{n % 100}") for n in range(400)]
+    model = language_id.fit(frame(spark, DOCUMENTS, rows[:300]))
+    assert language_id.identify(frame(spark, DOCUMENTS, rows[300:]), model).where("lang_pred = lang").count() == 100
+
+
 def test_held_out_documents_of_the_given_corpus_get_their_language(spark, tables):
     rows, docs = queries.document_languages(spark, tables).collect(), stored(tables)
     assert len(rows) == len(docs)
