@@ -10,6 +10,7 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 
 _COLUMNS_AT_ONCE = 256
+_LONGEST_GRAM = 24
 
 
 def _shared_opening(ours: np.ndarray, theirs: np.ndarray) -> int:
@@ -63,6 +64,22 @@ def _banded(ours: np.ndarray, theirs: np.ndarray, limit: int) -> int | None:
     return value(goal)
 
 
+def _fewest_possible(ours: np.ndarray, theirs: np.ndarray, limit: int) -> float:
+    """A lower bound on the distance: an edit spoils at most ``width`` of our stretches of that width.
+
+    Stretches that collide in their hash can only lower the bound.
+    """
+    width = max(min(4 * len(ours) // (5 * limit), _LONGEST_GRAM), 1)
+    hashed = []
+    for text in (ours, theirs):
+        hashed.append(np.zeros(max(len(text) - width + 1, 0), np.uint64))
+        for step in range(width):
+            hashed[-1] = hashed[-1] * np.uint64(0x100000001B3) + text[step : step + len(hashed[-1])]
+    grams, counts = np.unique(hashed[0], return_counts=True)
+    others = np.sort(hashed[1])
+    return np.maximum(counts - others.searchsorted(grams, "right") + others.searchsorted(grams), 0).sum() / width
+
+
 def within(left: str, right: str, limit: int) -> int | None:
     """The fewest insertions, deletions and replacements that turn one text into the other, or None above ``limit``."""
     if abs(len(left) - len(right)) > limit:
@@ -71,6 +88,8 @@ def within(left: str, right: str, limit: int) -> int | None:
     start = _shared_opening(ours, theirs)
     end = _shared_opening(ours[start:][::-1], theirs[start:][::-1])
     ours, theirs = ours[start : len(ours) - end], theirs[start : len(theirs) - end]
+    if limit > _COLUMNS_AT_ONCE and _fewest_possible(ours, theirs, limit) > limit:
+        return None
     # Most near copies are far below the limit, and a narrow band finds their distance sooner.
     for narrow in (limit >> 6, limit >> 3):
         if narrow >= max(len(ours) - len(theirs), _COLUMNS_AT_ONCE):

@@ -6,9 +6,11 @@ together again, and few edits become a small Hamming distance. Walks start afres
 which bounds the steps that a task takes and what one unlucky walk can spoil.
 
 A fingerprint samples the whole embedding at an even stride, a power of two. Its first byte is that power, and
-each further byte a sampled character's hash, or 0 where the walk had ended. Bands of sampled positions propose
-near duplicates, and true edit distances confirm them (Zhang and Zhang, KDD 2017). Walks seldom meet again after
-whole words have been added or dropped, so bands of passages, which no shift disturbs, propose candidates too.
+each further byte a sampled character's hash, or 0 where the walk had ended.
+
+Bands of sampled steps propose near duplicates, and true edit distances confirm them (Zhang and Zhang, KDD 2017).
+The Hamming distance grows with the square of the edits that a walk has passed, so a band's walk is short, and starts
+at an anchor that the text's content decides, wherever earlier edits have shifted it to.
 """
 
 from typing import NamedTuple
@@ -30,8 +32,12 @@ SEGMENT = 4_096
 # Longer texts have more samples, so that each of their parts counts.
 MAX_SAMPLES = 128
 MAX_POWER = 7
-PASSAGE_BANDS = 64
-_LONGEST_PASSAGE = 64
+# The share of a text's characters that may be edited in a near duplicate.
+MAX_SHARE = 0.05
+# A band's walk passes so many edits, on average, between texts that are as far apart as they may be.
+_EDITS_PER_WALK = 2.2
+_LONGEST_WALK = 256
+_ANCHOR_CHARACTERS = 4
 _MOST_PIVOTS = 512
 
 
@@ -49,18 +55,6 @@ def _hashed_characters(texts: pa.Array) -> np.ndarray:
     return (code_points % 255 + 1).astype(np.uint8)
 
 
-def _samples(fingerprints: pa.Array, powers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints thinned to strides of ``2 ** powers`` as rows of a padded matrix, and the rows' lengths.
-
-    The strides must leave at most ``MAX_SAMPLES``.
-    """
-    data, offsets = ragged.bytes_of(fingerprints)
-    strides = 1 << (powers - data[offsets[:-1]])
-    places = offsets[:-1, None] + 1 + np.arange(MAX_SAMPLES) * strides[:, None]
-    is_held = places < offsets[1:, None]
-    return data[np.where(is_held, places, 0)] * is_held, is_held.sum(axis=1)
-
-
 def _powers(fingerprints: pa.Array) -> np.ndarray:
     data, offsets = ragged.bytes_of(fingerprints)
     return data[offsets[:-1]].astype(np.int64)
@@ -123,36 +117,12 @@ def edits_within(left: Column | str, right: Column | str, max_share: float, max_
     return F.arrow_udf(distances, "int")(tasks.whole_text(left), tasks.whole_text(right))
 
 
-def passage_keys(text: Column | str, max_share: float) -> Column:
-    """Hashes of bands that texts are likely to share if up to ``max_share`` of them has been reworded.
-
-    A band holds the text's first passage in each of two shuffled orders. Passages are so short that edits at
-    that rate, even if scattered at random, leave about one in ten whole. Edits of whole words leave most.
-    """
-    width = round(2 / max(max_share, 2 / _LONGEST_PASSAGE))
-    orders = ragged.scrambled(np.arange(2 * PASSAGE_BANDS)).astype(np.uint32) | 1
-
-    def keys(texts: pa.Array) -> pa.Array:
-        texts = pc.utf8_rpad(texts, width)
-        n_chars, tape = pc.utf8_length(texts).to_numpy().astype(np.int64), _hashed_characters(texts)
-        rolled = np.zeros(len(tape) - width + 1, np.uint64)
-        for step in range(width):
-            rolled = rolled * np.uint64(0x100000001B3) + tape[step : step + len(rolled)]
-        counts = n_chars - width + 1
-        passages = ragged.scrambled(rolled[ragged.ranges(ragged.offsets_of(n_chars)[:-1], counts)]).astype(np.uint32)
-        starts = ragged.offsets_of(counts)[:-1]
-        firsts = np.stack([np.minimum.reduceat(passages * order, starts) for order in orders], axis=1)
-        return ragged.list_array(firsts.ravel().view(np.int64), np.arange(len(texts) + 1) * PASSAGE_BANDS)
-
-    return tasks.map_texts(keys, "array<long>", text)
-
-
 class EditEmbedding(NamedTuple):
-    """The coins of the walks, and ``bands`` of ``band_width`` positions, all drawn from ``seed``."""
+    """The coins of the walks, and ``bands`` that each sample ``band_width`` steps, all drawn from ``seed``."""
 
     seed: int = 0
-    bands: int = 12
-    band_width: int = 16
+    bands: int = 64
+    band_width: int = 24
 
     def coins(self) -> np.ndarray:
         """By step and character, 1 to move on. The 0 that follows every segment holds a walk for good."""
@@ -189,31 +159,44 @@ class EditEmbedding(NamedTuple):
         """The binary fingerprint of a whole text of any length. Equal texts agree, and null is the empty text."""
         return tasks.map_texts(self.embed, "binary", text)
 
-    def band_keys(self, fingerprint: Column | str) -> Column:
-        """Hashes of a fingerprint's bands. Texts that share one are candidates.
+    def banded(self, texts: pa.Array, max_share: float) -> pa.Array:
+        """The keys of the bands of ``texts``. All their walks advance together.
 
-        Each band takes, from its own shuffled order, the first positions that the fingerprint has. Keys are made
-        at the stride at which ``MAX_SAMPLES`` span the text and at the next, so that lengths on either side of a
-        power of two meet.
+        A text is read as a ring, so that a short one has as many whole stretches as characters. The hash of each
+        place's first characters assigns it to a band, and the band's anchor is the place with the lowest hash.
         """
-        turns = ragged.scrambled(np.arange(self.bands * MAX_SAMPLES), self.seed + 1).reshape(self.bands, -1) >> 1
-        is_missing = (np.arange(MAX_SAMPLES) >= np.arange(MAX_SAMPLES + 1)[:, None, None]).astype(np.uint64)
-        positions = np.argsort(turns | is_missing << 63)[:, :, : self.band_width].astype(np.uint8)
-
-        def keys_at(fingerprints: pa.Array, powers: np.ndarray) -> np.ndarray:
-            samples, counts = _samples(fingerprints, powers)
-            keys = ragged.scrambled(powers[:, None] * self.bands + np.arange(self.bands), self.seed)
-            for chosen in np.moveaxis(positions[counts], 2, 0):
-                keys = ragged.scrambled(keys + np.take_along_axis(samples, chosen, axis=1))
-            return keys.view(np.int64)
-
-        def keys(fingerprints: pa.Array) -> pa.Array:
-            powers = _powers(fingerprints)
-            powers += _power_to_fit(_counts(fingerprints, powers))
-            both = np.hstack([keys_at(fingerprints, powers + coarser) for coarser in (0, 1)])
-            return ragged.list_array(both.ravel(), np.arange(len(both) + 1) * 2 * self.bands)
-
-        return F.arrow_udf(keys, "array<long>")(_or_empty(fingerprint))
+        texts = pc.utf8_rpad(texts, 1)
+        n_chars, tape = pc.utf8_length(texts).to_numpy().astype(np.int64), _hashed_characters(texts)
+        offsets, owners = ragged.offsets_of(n_chars), ragged.owners(n_chars)
+        places = np.arange(len(tape))
+        openings = ragged.packed_bytes(tape, places, np.minimum(offsets[1:][owners] - places, _ANCHOR_CHARACTERS))
+        ranks = (ragged.scrambled(openings, self.seed) >> 33).view(np.int64)
+        lowest = np.full(len(texts) * self.bands, unused := np.iinfo(np.int64).max)
+        np.minimum.at(lowest, owners * self.bands + ranks % self.bands, ranks << 32 | places)
+        text, band = np.divmod(used := np.flatnonzero(lowest != unused), self.bands)
+
+        # Near duplicates have nearly the same length. Every band rounds lengths down to a scale of its own.
+        scale = np.floor(2 * np.log2(n_chars[text]) + band / self.bands)
+        reach = np.minimum(2 ** ((scale - band / self.bands) / 2) / 2, _EDITS_PER_WALK / max(max_share, 1e-9))
+        n_steps = np.ceil(np.minimum(2 * reach, _LONGEST_WALK)).astype(np.int64)
+        at, first, end = lowest[used] & 0xFFFFFFFF, offsets[text], offsets[text + 1]
+        written = np.empty((n_steps.max(), len(at)), np.uint8)
+        for under, coins in zip(written, self.coins()):
+            at += coins.take(tape.take(at, out=under))
+            np.copyto(at, first, where=at == end)
+
+        keys, walks = ragged.scrambled(scale.astype(np.int64) * self.bands + band, self.seed), np.arange(len(at))
+        for shares in np.random.default_rng(self.seed).random((self.band_width, self.bands)):
+            keys = keys * np.uint64(0x100000001B3) + written[(shares[band] * n_steps).astype(np.int64), walks]
+        return ragged.list_array(keys.view(np.int64), np.searchsorted(text, np.arange(len(texts) + 1)))
+
+    def band_keys(self, text: Column | str, max_share: float = MAX_SHARE) -> Column:
+        """Hashes of a whole text's bands. Texts that share one are candidates, and null is the empty text.
+
+        Equal texts always are. So are more than nine in ten of the pairs, of any length, in which ``max_share`` of
+        the characters have been edited at random places.
+        """
+        return tasks.map_texts(lambda texts: self.banded(texts, max_share), "array<long>", text)
 
 
 def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -241,20 +224,20 @@ def _confirmed_classes(members: DataFrame, texts: DataFrame, max_edits: int | No
     return classes
 
 
-def near_duplicates(docs: DataFrame, max_edits: int | None = None, max_share: float = 0.2, walks: int = 4) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, max_edits: int | None = None, max_share: float = MAX_SHARE, bands: int = 64
+) -> DataFrame:
     """For every row, ``doc_id`` and ``component_id``: the smallest id that confirmed links connect it to.
 
-    Texts are candidates if they share a band of passages, or one in any of ``walks`` embeddings. They are linked
-    if edits to at most ``max_share`` of the longer one's characters, and at most ``max_edits`` if that is given,
-    turn one into the other. No link is false, but bands are randomised, and can miss a pair whose edits are many
-    and evenly scattered. Copies are compared once, whatever their number. A null text is empty, repeated rows
-    are all returned, and other columns are ignored. An empty table stays empty.
+    Texts are candidates if they share one of the ``bands``. They are linked if edits to at most ``max_share`` of the
+    longer one's characters, and at most ``max_edits`` if that is given, turn one into the other. No link is false.
+    Bands are randomised, and miss a few of the pairs at the very bound; more bands miss fewer. Copies are compared
+    once, whatever their number. A null text is empty, repeated rows are all returned, and other columns are ignored.
+    An empty table stays empty.
     """
     texts = docs.select("doc_id", tasks.whole_text("text").alias("text"))
     texts = texts.withColumn("node", F.expr("substr(unhex(sha2(text, 256)), 1, 16)"))
-    embeddings = [EditEmbedding(seed=2 * walk) for walk in range(walks)]
-    walked = (embedding.band_keys(embedding.fingerprint("text")) for embedding in embeddings)
-    keys = F.concat(passage_keys("text", max_share), *walked)
+    keys = EditEmbedding(bands=bands).band_keys("text", max_share)
     distinct = staged(texts.select("node", "text").distinct())
     members = staged(distinct.select("node", F.explode_outer(keys).alias("bucket")))
 

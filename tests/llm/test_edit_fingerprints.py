@@ -1,15 +1,18 @@
 import random
 from collections import Counter
+from itertools import combinations, zip_longest
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from primaledger.llm import edit_fingerprints
-from primaledger.llm.edit_fingerprints import SEGMENT, EditEmbedding, likeness
+from primaledger.llm import edit_distance, edit_fingerprints
+from primaledger.llm.edit_fingerprints import MAX_SHARE, SEGMENT, EditEmbedding, likeness
 from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, corpus, odd_corpus, odd_rows, prose
+from tests.llm.test_simhash import groups_of
 
 
 def walked_by_hand(text: str, coins: list[list[int]]) -> bytes:
@@ -36,9 +39,10 @@ def edited(text: str, n_edits: int, seed: int = 0) -> str:
 
 def compared(spark, pairs: list[tuple]) -> list:
     embedding = EditEmbedding()
-    prints = frame(spark, "a string, b string", pairs).select(*(embedding.fingerprint(c).alias(c) for c in "ab"))
-    share_a_band = F.arrays_overlap(embedding.band_keys("a"), embedding.band_keys("b"))
-    return prints.select(likeness("a", "b").alias("likeness"), share_a_band.alias("candidate"), "a", "b").collect()
+    share_a_band = F.arrays_overlap(embedding.band_keys("a"), embedding.band_keys("b")).alias("candidate")
+    texts = frame(spark, "a string, b string", pairs)
+    prints = texts.select(share_a_band, *(embedding.fingerprint(name).alias(name) for name in "ab"))
+    return prints.withColumn("likeness", likeness("a", "b")).collect()
 
 
 def test_fingerprints_equal_those_of_walking_one_step_at_a_time():
@@ -49,6 +53,44 @@ def test_fingerprints_equal_those_of_walking_one_step_at_a_time():
     assert embedding.embed(pa.array([""])).to_pylist() == [b"\x00"]
 
 
+def test_likeness_is_the_share_of_equal_samples(spark):
+    text = prose(1, 2_000)
+    pairs = [(text[:a], edited(text[:b], 2)) for a in (0, 30, 700, 9_000) for b in (30, 900, 9_000)]
+    for row in compared(spark, pairs):
+        ours, theirs = (own[1 :: 1 << max(row.a[0], row.b[0]) - own[0]] for own in (row.a, row.b))
+        running = [a == b for a, b in zip_longest(ours, theirs, fillvalue=0) if a or b]
+        assert row.likeness == pytest.approx(np.mean(running))
+
+
+@pytest.mark.parametrize("length", [25, 100, 2_000, 20_000])
+def test_bands_propose_nine_in_ten_copies_at_the_bound_and_few_unrelated_texts(length):
+    texts = [prose(n, length // 3)[:length] for n in range(60)]
+    copies = [edited(text, int(MAX_SHARE * length)) for text in texts]
+    own, of_copies = (EditEmbedding().banded(pa.array(some), MAX_SHARE).to_pylist() for some in (texts, copies))
+    assert np.mean([bool(set(a) & set(b)) for a, b in zip(own, of_copies)]) > 0.9
+    # Four words from eight syllables do resemble one another at times.
+    assert np.mean([bool(set(a) & set(b)) for a, b in combinations(own, 2)]) <= (0.1 if length == 25 else 0)
+
+
+def test_near_duplicates_are_those_that_comparing_all_pairs_finds(spark):
+    originals = [prose(n, 10 * n) for n in range(1, 16)]
+    texts = [edited(text, int(share * len(text))) for text in originals for share in (0, 0.02, 0.04, 0.09)]
+    close = [
+        (a, b)
+        for a, b in combinations(range(len(texts)), 2)
+        if edit_distance.within(texts[a], texts[b], max(len(texts[a]), len(texts[b])) // 20) is not None
+    ]
+    expected = [(doc_id, min(group)) for doc_id, group in groups_of(range(len(texts)), close).items()]
+    assert_rows(edit_fingerprints.near_duplicates(corpus(spark, texts)), expected)
+
+
+def test_long_unrelated_texts_are_told_apart_without_the_quadratic_table(monkeypatch):
+    text, other = (prose(seed, 200_000)[:1_000_000] for seed in (1, 2))
+    assert edit_distance.within(text[:20_000], edited(text[:20_000], 1_000), 1_000) is not None
+    monkeypatch.delattr(edit_distance, "_banded")
+    assert edit_distance.within(text, other, 50_000) is None
+
+
 def test_likeness_falls_with_edit_distance(spark):
     texts = [prose(n, 300) for n in range(30)]
     pairs = [(text, edited(text, n_edits)) for n_edits in (0, 1, 8, 100) for text in texts]
@@ -91,11 +133,12 @@ def test_reworded_copies_are_linked_up_to_a_share_of_their_length(spark):
 
     originals = [prose(1, 60, "aa"), prose(2, 300, "bb"), prose(3, 3_000, "cc")]
     texts = originals + [reworded(text, every) for every in (8, 2) for text in originals]
-    assert_rows(edit_fingerprints.near_duplicates(corpus(spark, texts)), enumerate([0, 1, 2, 0, 1, 2, 6, 7, 8]))
+    found = edit_fingerprints.near_duplicates(corpus(spark, texts), max_share=0.2)
+    assert_rows(found, enumerate([0, 1, 2, 0, 1, 2, 6, 7, 8]))
 
 
 def test_odd_rows_and_an_empty_table(spark):
     expected = [(doc_id, {1: 0, 10: 9}.get(doc_id, doc_id)) for doc_id, _ in odd_rows()]
-    assert_rows(edit_fingerprints.near_duplicates(odd_corpus(spark), walks=1), expected)
-    assert edit_fingerprints.near_duplicates(corpus(spark, []), walks=1).count() == 0
+    assert_rows(edit_fingerprints.near_duplicates(odd_corpus(spark)), expected)
+    assert edit_fingerprints.near_duplicates(corpus(spark, [])).count() == 0
     assert [row.likeness for row in compared(spark, [(None, ""), ("", "text")])] == [1, 0]
