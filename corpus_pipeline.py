@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from primaledger.llm import mixing, pseudonyms, quality_classifier, queries, simhash, tasks
 from primaledger.llm.expressions import WORD_COUNT, packed, unpacked
-from primaledger.operators.rows import computed_once
 from primaledger.session import build_session
 from primaledger.storage import staged
 
@@ -53,8 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A repeat is the same row again. Null is a source, and a document without words is not taken.
     """
-    sized = computed_once(packed(docs, "doc_id", "source", "text"), size=WORD_COUNT).drop("text")
-    mix = mixing.mix(sized, mixing.repeating_weights(docs, queries.SOURCE_WEIGHTS), shards=queries.SHARDS)
+    sized = staged(packed(docs, "doc_id", "source", F.expr(f"{WORD_COUNT} AS size")))
+    mix = mixing.mix(sized, mixing.repeating_weights(sized, queries.SOURCE_WEIGHTS), shards=queries.SHARDS)
     return unpacked(mixing.whole_copies(mix.documents))
 
 
