@@ -124,10 +124,11 @@ def _near_pairs(numbered: DataFrame, n_symbols: int) -> DataFrame:
     neighbours = _keyed(numbered, n_symbols, _ReducedWords.neighbour_keys)
     forms = _keyed(numbered, n_symbols, _ReducedWords.own_keys).withColumnRenamed("id", "near_id")
     # Spark would take the neighbourhoods to be as small as the words that they come from, and might broadcast them.
-    candidates = neighbours.join(forms.hint("shuffle_hash"), "key").where("id != near_id")
-    with_word = candidates.select("id", "near_id").distinct().join(numbered.select("id", "word"), "id")
-    pairs = with_word.join(numbered.toDF("near", "near_n", "near_id"), "near_id")
-    return pairs.where(_one_edit_apart("word", "near")).select("id", "near", "near_n")
+    candidates = neighbours.join(forms.hint("shuffle_hash"), "key").where("id < near_id")
+    # Each pair is met from both of its words. It is verified from one, and then counts for both.
+    with_word = candidates.select("id", "near_id").repartition("id").distinct().join(numbered, "id")
+    pairs = with_word.join(numbered.toDF("near", "near_n", "near_id"), "near_id").where(_one_edit_apart("word", "near"))
+    return pairs.selectExpr("stack(2, id, near, near_n, near_id, word, n) AS (id, near, near_n)")
 
 
 def _roots(links: DataFrame) -> DataFrame:
