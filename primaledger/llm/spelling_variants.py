@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from primaledger.llm import ragged, tasks
 from primaledger.llm.expressions import let
-from primaledger.operators.joins import join_per_key
 from primaledger.storage import staged
 
 LATIN_LETTERS = r"A-Za-zÀ-ÿ"
@@ -167,5 +166,5 @@ def group(counted: DataFrame, min_ratio: float = 5, n_symbols: int = 4) -> DataF
         )
     )
     roots = _roots(linked.where("form IS NOT NULL").selectExpr("word", "form AS root"))
-    rooted = join_per_key(linked, roots, ["word"], "left")
+    rooted = linked.join(roots, "word", "left")
     return rooted.selectExpr("word", "form", "coalesce(root, word) AS root", "n", "n_near", "form_n")

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -5,8 +6,7 @@ import pytest
 
 import corpus_pipeline
 from primaledger.llm import queries
-from primaledger.storage import staged
-from tests.llm.corpus import corpus, odd_corpus, odd_rows, stored, words_of
+from tests.llm.corpus import corpus, odd_corpus, odd_rows, plan_of, stored, words_of
 from tests.llm.test_mixing import targets_by_hand
 from tests.llm.test_simhash import close_pairs, fingerprint_by_hand, groups_of
 
@@ -19,9 +19,15 @@ def words_by_source(rows: list) -> Counter:
 
 
 def test_every_stage_s_decisions_reach_the_tokens(spark, tables, monkeypatch):
-    written = []
-    monkeypatch.setattr(corpus_pipeline, "staged", lambda docs: written.append(staged(docs)) or written[-1])
-    assert corpus_pipeline.run(spark, tables) is written[-1]
+    received = []
+
+    def watched(stage):
+        return lambda spark, docs, folder: received.append(docs) or stage(spark, docs, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    result = corpus_pipeline.run(spark, tables)
+    written = [*received[1:], result]
+    assert all(re.fullmatch(r"(.*ColumnarToRow\n\+- )?FileScan parquet .*\n", plan_of(docs)) for docs in written)
     assert all(docs.dtypes == queries.documents(spark, tables).dtypes for docs in written[:-1])
     good, distinct, private, mixed, tokens = (docs.collect() for docs in written)
 
