@@ -150,8 +150,8 @@ def load_full_income_deliveries(
     """
     landing, feed, place = LandingFolder.of(source), provider.FULL_INCOME, full_income.DELIVERED_COUNTRY
     rows, cells = side_by_side(source.spark, partial(landing.provider_rows, feed), partial(landing.cells, feed))
-    sheetless = full_income.file_intake(rows, cells).where(f"reason IS NOT NULL AND pais = '{full_income.WIDE_COUNTRY}'")
-    skipped = stack(*landing.unread(feed), sheetless.drop("pais"))
+    wide_files = full_income.file_intake(rows, cells).where(F.col("pais") == full_income.WIDE_COUNTRY)
+    skipped = stack(*landing.unread(feed), wide_files.where("reason IS NOT NULL").drop("pais"))
     gate = target.keep(full_income.delivery_gate(landing.files(feed), skipped, countries))
 
     loaded = gate.where("status = 'loaded'").select(*place)
@@ -166,4 +166,5 @@ def load_full_income_deliveries(
         partial(_replace_loaded_countries, target, statements, loaded),
         partial(store_rejects, target, DELIVERED_INCOME_TABLE, [skipped, stops]),
     )
-    return JobResult(stored.table, full_income.with_loaded_counts(gate, filed, statements), stored.rows_written, rejects)
+    summary = full_income.with_loaded_counts(gate, filed, statements)
+    return JobResult(stored.table, summary, stored.rows_written, rejects)

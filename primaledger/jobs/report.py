@@ -149,7 +149,7 @@ def audit_report(
     published = audit.Published.from_report(read_report(source.spark, report).outline)
     fresh = audit.Source.of(_annual_ledger(source, loaded), published.year, include_market_rows)
     detailed = storage.checkpointed(audit.all_checks(fresh, published, loss_ratio_basis))
-    write_json(audit.document(detailed, published.year, report), output, AUDIT)
+    write_json(audit.document(detailed, published.year, report), f"{output}/{AUDIT}/{AUDIT}.json")
     checks = detailed.select(*audit.CHECK_COLUMNS)
     return JobResult(checks, audit.summary(checks, published.year), rejects=checks.where("status = 'FAIL'"))
 

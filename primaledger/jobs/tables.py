@@ -54,7 +54,10 @@ def restore(target: Warehouse, table: str, version: int) -> JobResult:
 
 
 def compact(target: Warehouse, table: str) -> JobResult:
-    """Rewrite a table that many appends or deltas have built as one folder of full files. Its rows stay the same."""
+    """Rewrite a table that many appends or deltas have built as one folder of full files. Its rows stay the same.
+
+    Don't compact a table that a stream reads from, because it would take the new files for new rows.
+    """
     _current(target, table)
     compacted = None if target.dry_run else target.versions(table).compact(fully=True)
     return show_history(target, table)._replace(rows_written=compacted.rows_written if compacted else 0)

@@ -51,9 +51,10 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) ->
     return spark.read.csv(f"{folder}/{name}", schema, multiLine=True, mode="FAILFAST", **CSV_OPTIONS)
 
 
-def write_json(frame: DataFrame, folder: str, name: str) -> None:
-    """Write each row as one JSON document, with its nulls spelt out."""
-    frame.write.json(f"{folder}/{name}", mode="overwrite", ignoreNullFields=False)
+def write_json(frame: DataFrame, path: str) -> None:
+    """Write each row as a JSON document with its nulls spelt out, to a file that replaces the old one when whole."""
+    with storage.one_file(frame.sparkSession, path) as parts:
+        _plain_parts(frame).json(parts, ignoreNullFields=False)
 
 
 def write_lines(lines: DataFrame, order: Sequence[str], path: str) -> None:

@@ -173,7 +173,8 @@ class Warehouse:
                     self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
                     return
                 self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION {location} TBLPROPERTIES (definition '{digest}')")
+            properties = f"TBLPROPERTIES (definition '{digest}')"
+            self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION {location} {properties}")
 
     def publish_view(
         self, view: str, query: str, comment: str, column_comments: Mapping[str, str] | None = None

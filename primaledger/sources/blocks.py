@@ -71,7 +71,7 @@ def of_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
                 position += len(content)
 
     lines = _session_with_fixed_ranges(spark).read.text(list(paths), lineSep="\n")
-    ranged = lines.selectExpr("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "binary(value)")
+    ranged = lines.selectExpr(*(f"_metadata.file_{fact}" for fact in ("path", "size", "block_start")), "binary(value)")
     # The scan keeps the settings of the session that defined it, while the union belongs to the caller's.
     return no_rows(spark, COLUMNS).union(ranged.mapInArrow(gather, COLUMNS))
 

@@ -179,10 +179,10 @@ class CsvFiles(NamedTuple):
             raise InputError(f"The files have over {MAX_COLUMNS} columns")
 
         # Spark doesn't tell names apart by case, so of such twins the leftmost counts.
-        names = {name.lower(): name for name in required} if not found else {}
-        for column in sorted(found, key=lambda column: (column.place, column.name)):
-            if column.name in required or column.name and column.name.lower() not in names:
-                names[column.name.lower()] = column.name
+        names = {}
+        for _, name in sorted((column.place, column.name) for column in found if column.name):
+            names.setdefault(name.lower(), name)
+        names |= {name.lower(): name for name in required}
         keys = {f"column_{number}": name for number, name in enumerate(names.values())}
         every_column = HeaderRules({key: exactly(name) for key, name in keys.items()}, stripped, optional=tuple(keys))
         records = self.records(every_column, mentioning)

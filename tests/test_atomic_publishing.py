@@ -9,7 +9,6 @@ from primaledger import storage
 from primaledger.errors import InputError
 from primaledger.jobs import tables
 from primaledger.sinks.files import write_lines
-from primaledger.sinks.warehouse import Warehouse
 from primaledger.versions import Layout, VersionedTable
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -97,7 +96,7 @@ def test_versions_can_be_compared_restored_compacted_and_let_go(spark, warehouse
     assert_rows(history, [(4, "replace partitions", 1, 3), (5, "restore 3", 0, 2), (6, "compact", 6, 1)])
 
     assert tables.list_expired(warehouse, "t").table.isEmpty()
-    expired = [Path(row.folder.removeprefix("file:")) for row in tables.list_expired(warehouse, "t", 2, 0).table.collect()]
+    expired = [Path(folder.removeprefix("file:")) for folder in warehouse.versions("t").expired(keep_days=0)]
     assert sorted(folder.name[:2] for folder in expired) == ["v1", "v4"]
     for folder in expired:
         shutil.rmtree(folder)
@@ -107,7 +106,7 @@ def test_versions_can_be_compared_restored_compacted_and_let_go(spark, warehouse
         tables.restore(warehouse, "t", 4)
 
 
-def test_a_plain_parquet_folder_is_read_and_becomes_a_first_version(spark, warehouse: Warehouse):
+def test_a_plain_parquet_folder_is_read_and_becomes_a_first_version(spark, warehouse):
     countries(spark, OLD).write.partitionBy("pais").parquet(warehouse.path("t"))
     assert_rows(warehouse.read("t").select("pais", "n"), OLD)
     assert_rows(warehouse.write(countries(spark, NEW), "t", "append", ["pais"]).table, OLD + NEW)
@@ -134,7 +133,7 @@ def test_a_failed_publication_keeps_the_old_file(spark, tmp_path, monkeypatch):
     file = tmp_path / "report.txt"
     file.write_text("old\n")
     with pytest.raises(Exception, match="made up"):
-        write_lines(numbers(spark, 3).selectExpr("place", "string(raise_error('made up')) AS text"), ["place"], str(file))
+        write_lines(spark.range(3).selectExpr("id", "string(raise_error('made up')) AS text"), ["id"], str(file))
     for once_done in (False, True):
         with monkeypatch.context() as patch, pytest.raises(Stop):
             stop_at(patch, storage, "_join", once_done)

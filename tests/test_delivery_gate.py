@@ -51,7 +51,8 @@ def test_a_delivery_stops_at_its_first_failing_country_and_changes_no_other(spar
     assert_rows(stops, [("missing_country", "CO: all_failed"), ("missing_country", "EC: no_files")])
 
     # Sheets with only their headers are readable, and replace their country's rows by none.
-    again = {"01/Argentina ER 24": wide(9), "01/Peru ER 24": long(9), "b/Argentina ER 24": wide(), "b/Chile ER 24": long()}
+    again = {"b/Argentina ER 24": wide(), "b/Chile ER 24": long()}
+    again |= {"01/Argentina ER 24": wide(9), "01/Peru ER 24": long(9)}
     stored = load_full_income_deliveries(deliver(spark, tmp_path / "2", again), warehouse).table
     untouched = [("01", country, 1.0) for country in ("CL", "CL", "CO", "EC", "PE")]
     assert_rows(stored.select("delivery", "pais", "valor"), [("01", "AR", 9.0), *untouched])
@@ -62,11 +63,10 @@ def test_restated_figures_are_listed_in_each_load_s_own_order(spark, tmp_path, w
     filed += [("b", 2, "2", "-0"), ("a", 4, None, "1"), ("a", 5, None, "3"), ("a", 6, "3", "x"), ("a", 7, "3", None)]
     quarter = {"indice_tiempo": "2025-01-01", "subramo_id": "9"}
     balances = [dict(zip(("file_path", "line_no", "cia_id", "importe"), record)) | quarter for record in filed]
-    workbooks = [
-        cell
-        for name, amount in (("x_sv_9", 1), ("x_sg_1", 2), ("x_sg_2", 4))
-        for cell in cells(f"d/cl_statements/{name}", {"H": {5: [*"abcd", "Caja"], 6: ["6/2025", "1-9", "A", "T", amount]}})
-    ]
+    workbooks = []
+    for name, amount in (("x_sv_9", 1), ("x_sg_1", 2), ("x_sg_2", 4)):
+        sheet = {5: [*"abcd", "Caja"], 6: ["6/2025", "1-9", "A", "T", amount]}
+        workbooks += cells(f"d/cl_statements/{name}", {"H": sheet})
     result = list_restatements(table_folder(spark, tmp_path, ar_balances=balances, sheet_cells=workbooks), warehouse)
     chilean = ("cl_statements", "CL", "1-9", 2025, 6, None, "Caja")
     assert_rows(

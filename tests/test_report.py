@@ -139,7 +139,7 @@ def test_a_replay_needs_only_the_snapshots(spark, source, tmp_path):
         jobs.publish_report(nothing, str(tmp_path), 2025, replay=True)
 
     ledger = source.table("annual_ledger")
-    live = [extract(ledger, extracts.history(2025)) for extract in (extracts.income, extracts.by_line, extracts.balance)]
+    live = [take(ledger, extracts.history(2025)) for take in (extracts.income, extracts.by_line, extracts.balance)]
     for _ in range(2):
         jobs.save_snapshots(ledger, 2025, str(tmp_path))
     for saved, extract in zip(jobs.load_snapshots(spark, str(tmp_path)), live):
