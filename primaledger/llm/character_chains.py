@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from primaledger.errors import InputError
 from primaledger.functions.formulas import literal
-from primaledger.llm.expressions import TEXT, let
+from primaledger.llm.expressions import TEXT, let, uniform_draw
 from primaledger.operators.rows import computed_once, stack
 
 CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
@@ -144,12 +144,13 @@ def _identifier() -> str:
 def labelled_samples(docs: DataFrame, max_documents: int = 1_000, n_generated: int = 30_000) -> DataFrame:
     """Rows for ``fit``, for those who have no labelled tokens of their own.
 
-    The ordinary ones are names, put together from all words of the ``max_documents`` texts with the lowest hashes,
+    The ordinary ones are names, put together from all words of a seeded sample of up to ``max_documents`` texts,
     and ``n_generated`` more from ``CODE_WORDS``. As many random ones are drawn from ``RANDOM_ALPHABETS``, so no real
     secret is needed. Every draw is a hash, so reruns agree. Without documents only the generated rows are left.
     """
-    # Hashing the id too keeps a crowd of copies from filling the sample.
-    chosen = docs.selectExpr(f"{TEXT} AS text", "xxhash64(doc_id, text) AS draw").orderBy("draw").limit(max_documents)
+    drawn = docs.select(F.expr(f"{TEXT} AS text"), uniform_draw(0, "doc_id", "text").alias("draw"))
+    # Without the filter, every task would send its own lowest texts to the one that picks among them.
+    chosen = drawn.where(F.col("draw") * docs.count() < 1.5 * max_documents).orderBy("draw").limit(max_documents)
     plain_words = rf"regexp_extract_all(text, r'(?<!{TOKEN_CHARACTER})[A-Z]?[a-z]+(?!{TOKEN_CHARACTER})', 0)"
     worded = computed_once(chosen.repartition("draw"), found=plain_words)
     threes = "transform(sequence(0, int(size(found) DIV 3)), n -> slice(found, 3 * n + 1, 3))"
