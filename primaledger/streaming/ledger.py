@@ -6,11 +6,12 @@ figure. Subtracting the old amount would leave rounding errors behind, so the to
 batch touches are worked out again from the stored rows. Only those that differ from the stored totals are written.
 """
 
+import json
 from collections.abc import Callable, Mapping
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from primaledger.concurrency import side_by_side
@@ -29,8 +30,6 @@ from primaledger.versions import Layout
 
 STREAM = "regulator_ledger"
 REJECTS = "regulator_file_rejects"
-# A batch with more years than this reads all stored years, instead of listing them in a filter.
-MAX_LISTED_YEARS = 100
 
 Read = tuple[DataFrame, list[DataFrame]]
 
@@ -106,18 +105,18 @@ def changed_totals(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     return changed.selectExpr("key.*", "new.*", "new IS NULL AS withdrawn")
 
 
-def _touched_by(delta: DataFrame, company: Column, year: str) -> Callable[[Column, str, DataFrame], DataFrame]:
-    """A filter for the rows of the company-years in ``delta``. Listing the years spares the others' files."""
-    touched = staged(delta.select(company.alias("touched_company"), F.col(year).alias("touched_year")).distinct())
-    years = [row[0] for row in touched.select("touched_year").distinct().take(MAX_LISTED_YEARS + 1)]
+class _Touched:
+    """The company-years in a delta. Its years are partitions, so listing them spares the other years' files."""
 
-    def keep(company: Column, year: str, rows: DataFrame) -> DataFrame:
-        if len(years) <= MAX_LISTED_YEARS:
-            rows = rows.where(F.col(year).isin(years) | F.isnull(year) & F.lit(None in years))
-        is_touched = company.eqNullSafe(F.col("touched_company")) & F.col(year).eqNullSafe(F.col("touched_year"))
-        return rows.join(touched, is_touched, "left_semi")
+    def __init__(self, delta: DataFrame, company: Column, year: str):
+        seen = Observation()
+        pairs = delta.select(company.alias("touched_company"), F.col(year).alias("touched_year")).distinct()
+        self._pairs = staged(pairs.observe(seen, F.to_json(F.collect_set("touched_year")).alias("years")))
+        self._years = json.loads(seen.get["years"])
 
-    return keep
+    def among(self, rows: DataFrame, company: Column, year: str) -> DataFrame:
+        is_touched = company.eqNullSafe(F.col("touched_company")) & F.col(year).eqNullSafe(F.col("touched_year"))
+        return rows.where(F.col(year).isin(self._years) | F.isnull(year)).join(self._pairs, is_touched, "left_semi")
 
 
 class _Ledger:
@@ -150,22 +149,28 @@ class _Ledger:
         """Add one batch. The totals come last, so after a stop they catch up from the deltas that are stored."""
         files = self.source.arrived(batch)
         read = cache(lambda country: FEEDS[country].read(files))
+        touched = {}
 
-        def update(country: str) -> tuple[DataFrame, DataFrame]:
+        def update(country: str) -> DataFrame:
+            """Add to a country's table, and return the ledger rows of the company-years that this has touched."""
             feed, table = FEEDS[country], self.tables[country]
-            (year,) = feed.layout.partition_by
-            keep = _touched_by(table.add(batch_id, lambda: read(country)[0]), feed.company(), year)
-            ledger = jobs.CONFORMERS[country](table.part(partial(keep, feed.company(), year)), self.accounts)
-            stored = self.totals.part(partial(keep, F.col(feed.company_in_totals), "anio"))
-            return ledger, stored.where(F.col("pais") == country)
+            company_year = (feed.company(), *feed.layout.partition_by)
+            touched[country] = _Touched(table.add(batch_id, lambda: read(country)[0]), *company_year)
+            rows = table.part(lambda stored: touched[country].among(stored, *company_year))
+            return jobs.CONFORMERS[country](rows, self.accounts)
+
+        def touched_totals(totals: DataFrame, country: str) -> DataFrame:
+            company = F.col(FEEDS[country].company_in_totals)
+            return touched[country].among(totals.where(F.col("pais") == country), company, "anio")
 
         def rejected() -> DataFrame:
             return stack(*(found for code, feed in FEEDS.items() for found in files.unread(feed.name) + read(code)[1]))
 
-        ledgers, stored = zip(*side_by_side(files.spark, *(partial(update, country) for country in FEEDS)))
+        ledger = stack(*side_by_side(files.spark, *(partial(update, country) for country in FEEDS)))
         steps = [partial(self.rejects.add, batch_id, rejected)]
         if self.totals.last_batch() < batch_id:
-            steps.append(partial(self._revise, regulators.annual(stack(*ledgers)), stack(*stored), {"batch": batch_id}))
+            stored = self.totals.part(lambda totals: stack(*(touched_totals(totals, country) for country in FEEDS)))
+            steps.append(partial(self._revise, regulators.annual(ledger), stored, {"batch": batch_id}))
         side_by_side(files.spark, *steps)
 
     def _revise(self, fresh: DataFrame, stored: DataFrame, marks: Mapping[str, int | str]) -> None:

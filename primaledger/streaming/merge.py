@@ -58,7 +58,7 @@ class DeltaTable:
         return delta if version.rows_written else delta.limit(0)
 
     def append(self, rows: DataFrame, **marks: int | str) -> Version:
-        version = self.versions.append(storable(rows), self.layout, **marks)
+        version = self.versions.append(storable(rows), self.layout, in_full_files=True, **marks)
         self.target.register(self.name, version)
         return version
 

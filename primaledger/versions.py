@@ -151,15 +151,19 @@ class VersionedTable:
         folder, schema = self._write(base, rows, layout)
         return self._commit(base, "replace", folder.rows, schema, layout, [folder], {})
 
-    def append(self, rows: DataFrame, layout: Layout, **marks: int | str) -> Version:
-        """Add ``rows``, which may bring new columns or lack some. A table that exists keeps its partitioning."""
+    def append(self, rows: DataFrame, layout: Layout, in_full_files: bool = False, **marks: int | str) -> Version:
+        """Add ``rows``, which may bring new columns or lack some. A table that exists keeps its partitioning.
+
+        ``in_full_files`` spends a shuffle so that not every task writes a small file to every partition.
+        """
         base = self.current()
         if base:
             if base.layout.reading() != layout.reading():
                 raise InputError(f"The rows of {self.path} are merged by another rule than these")
             rows, layout, marks = _fitted(rows, base.schema), base.layout, {**base.marks, **marks}
-        folder, schema = self._write(base, rows, layout)
-        return self._commit(base, "append", folder.rows, schema, layout, [*(base.folders if base else ()), folder], marks)
+        folder, schema = self._write(base, rows, layout, in_full_files)
+        folders = [*base.folders, folder] if base else [folder]
+        return self._commit(base, "append", folder.rows, schema, layout, folders, marks)
 
     def replace_partitions(self, rows: DataFrame, layout: Layout, covering: Collection[str] = ()) -> Version:
         """Replace the values of the first partition column that ``rows`` have or are ``covering``."""
@@ -191,7 +195,8 @@ class VersionedTable:
         n_kept = 0 if fully else due[0]
         rows = self.stored(base, base.folders[n_kept:])
         folder, schema = self._write(base, rows, base.layout, in_full_files=True)
-        return self._commit(base, "compact", folder.rows, schema, base.layout, [*base.folders[:n_kept], folder], base.marks)
+        folders = [*base.folders[:n_kept], folder]
+        return self._commit(base, "compact", folder.rows, schema, base.layout, folders, base.marks)
 
     def restore(self, number: int) -> Version:
         """Make an earlier version the table again, as a new version. No row is written."""
