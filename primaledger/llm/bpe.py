@@ -164,7 +164,10 @@ def join_tokens(tokens: pa.Array, lists: pa.Array) -> pa.Array:
 
 
 class BytePairCodec:
-    """Column functions that encode and decode by a rank file. The file is read once and broadcast."""
+    """Column functions that encode and decode by a rank file. The file is read once and broadcast.
+
+    Every row is treated alone, so repeated rows get the same result and an empty table stays empty.
+    """
 
     def __init__(self, spark: SparkSession, ranks_file: str):
         ranks = read_ranks(ranks_file)

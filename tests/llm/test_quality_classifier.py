@@ -1,3 +1,4 @@
+import math
 import zlib
 
 import numpy as np
@@ -53,6 +54,18 @@ def test_the_network_learns_what_no_line_separates_and_is_calibrated():
     assert np.abs(fitted.probabilities(features[6_000:]) - chances[6_000:]).mean() < 0.04
 
 
+def test_scores_equal_those_of_working_through_the_network_unit_by_unit(spark, model):
+    texts, net = [prose(900), junk(900), prose(901, 8), f"{prose(902, 40)} {junk(902)}"], model.network
+    expected = []
+    for features in word_vectors.pooled(model.vectors, pa.array(texts)).tolist():
+        inputs = [(value - centre) / scale for value, centre, scale in zip(features, net.centre, net.scale)]
+        units = [max(math.sumprod(inputs, own) + bias, 0) for own, bias in zip(net.hidden_weights.T, net.hidden_bias)]
+        logit = math.sumprod(units, net.output_weights) + net.output_bias[0]
+        expected.append(1 / (1 + math.exp(-logit / net.temperature)))
+    rows = quality_classifier.score(corpus(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.score for row in rows] == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_temperature_undoes_overconfidence():
     generator = np.random.default_rng(2)
     logits = generator.normal(0, 2, 20_000)

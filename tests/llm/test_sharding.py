@@ -105,3 +105,26 @@ def test_the_given_corpus_is_level_and_its_copies_share_shards(spark, tables):
     loads = loads_of(rows)
     assert set(loads) == set(range(40)) and max(loads.values()) < 1.15 * loads.total() / 40
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
+
+
+def test_the_cut_is_as_low_as_that_of_moving_one_document_at_a_time(spark):
+    links = [(n, n - n % 4) for n in range(600) if n % 4]
+    docs, neighbours = frame(spark, SIZED, [(n, 1) for n in range(600)]), defaultdict(list)
+    for a, b in links:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+
+    def placed(max_rounds: int | None) -> dict[int, int]:
+        rows = sharding.assign(docs, frame(spark, LINKS, links), 3, slack=0.1, max_rounds=max_rounds).collect()
+        return {row.doc_id: row.shard for row in rows}
+
+    def cut(shard: dict[int, int]) -> int:
+        return sum(shard[a] != shard[b] for a, b in links)
+
+    plain = placed(0)
+    for node in [*neighbours] * 5:
+        around, loads = Counter(map(plain.get, neighbours[node])), Counter(plain.values())
+        ((best, n),) = around.most_common(1)
+        if n > around[plain[node]] and loads[best] < 220 and loads[plain[node]] > 180:
+            plain[node] = best
+    assert cut(placed(None)) <= cut(plain) + 0.01 * len(links)
