@@ -5,8 +5,9 @@ quoted fields may hold line breaks, because a task that starts in the middle can
 
 Here a first pass reads every block of lines both ways, and keeps only how many records begin in it, whether it ends
 inside quotes and whether it is valid UTF-8. Running totals over these few facts give each block its true state, the
-number of its first record and its file's encoding. The second pass then reads all blocks independently. Only the
-records that straddle two blocks are put together by a shuffle.
+number of its first record and its file's encoding. The second pass joins the blocks to this index, which Spark
+broadcasts if it finds it small enough, and reads them independently. Only the records that straddle two blocks are
+regrouped.
 """
 
 from collections.abc import Sequence

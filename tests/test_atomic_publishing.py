@@ -1,6 +1,7 @@
 """Tables and files are replaced at once or not at all. The stops are made up for the tests."""
 
 import shutil
+import uuid
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from primaledger import storage
 from primaledger.errors import InputError
 from primaledger.jobs import tables
-from primaledger.sinks.files import write_lines
+from primaledger.sinks.files import write_csv_file, write_lines
+from primaledger.sinks.warehouse import Warehouse
+from primaledger.sources.delimited import CsvFiles
 from primaledger.versions import Layout, VersionedTable
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -144,3 +147,12 @@ def test_a_failed_publication_keeps_the_old_file(spark, tmp_path, monkeypatch):
         write_lines(numbers(spark, 3), ["place"], str(file))
         assert (begun.read(), file.read_text()) == ("old\n", "2\n1\n0\n")
     assert list(tmp_path.iterdir()) == [file]
+
+
+def test_tables_and_files_are_replaced_on_a_store_that_only_hadoop_can_open(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./data", tmp_path.as_uri())
+    target = Warehouse(spark, "viewfs://store/data/warehouse", f"mounted_{uuid.uuid4().hex}")
+    for rows in (OLD, NEW):
+        stored = target.write(countries(spark, rows), "t", "append", ["pais"]).table
+        write_csv_file(stored, "viewfs://store/data/t.csv")
+    assert_rows(CsvFiles.at(spark, ["viewfs://store/data/t.csv"]).table(["n"]), [(p, str(n)) for p, n in OLD + NEW])
