@@ -3,7 +3,8 @@
 Linked documents start in seeded shards. In each round a join counts every document's neighbours by shard, and
 documents ask to move to where most of them are. Requests are granted as far as the shards' quotas allow (Ugander
 and Backstrom, WSDM 2013). No two neighbours move in the same round, so every move lowers the number of cut links.
-Documents without links are dealt last, and level the shards. Only built-in functions are used.
+A full shard can only trade, so the start gives every shard as much to draw in as to give away. Documents without
+links are dealt last, and level the shards. Only built-in functions are used.
 """
 
 from collections import defaultdict
@@ -24,6 +25,7 @@ from primaledger.storage import staged
 MAX_LOTS = 1 << 14
 # A document above this share of a shard is too coarse to level with, and is dealt with the linked ones.
 COARSE_SHARE = 1 / 8
+_NODE = ("node", "size", "degree", "has_crowd", "shard")
 
 
 class Lot(NamedTuple):
@@ -51,7 +53,8 @@ def grant(lots: Sequence[Lot], loads: Sequence[int], floor: float, capacity: flo
 
     No shard may grow beyond ``capacity``, and what shards lack to ``floor`` may not grow beyond the ``filler``
     bytes that are still to be dealt. Opposite moves cancel out, so full shards can still trade. Crowded lots
-    are refused first, so that they take no room from groups that can be whole.
+    are refused first, so that they take no room from groups that can be whole. Next come lots that the shard at
+    their other end can do without, because any other refusal sets off one more there.
     """
     after = list(loads)
     arriving, leaving = defaultdict(list), defaultdict(list)
@@ -71,11 +74,23 @@ def grant(lots: Sequence[Lot], loads: Sequence[int], floor: float, capacity: flo
             return overfull
         return [leaving[shard] for shard, load in enumerate(loads) if after[shard] < min(floor, load)]
 
+    def excess(shard: int, change: int = 0) -> float:
+        size, load = after[shard] + change, loads[shard]
+        return max(size - max(capacity, load), min(floor, load) - filler - size, 0)
+
+    def ends_here(lot: Lot) -> bool:
+        ends = ((lot.shard, lot.size), (lot.target, -lot.size))
+        return lot.crowded or all(excess(shard, change) <= excess(shard) for shard, change in ends)
+
     while queues := queues_to_shorten():
-        for lot in granted.intersection(queue.pop() for queue in queues):
-            granted.remove(lot)
-            after[lot.shard] += lot.size
-            after[lot.target] -= lot.size
+        for queue, length in [(queue, len(queue)) for queue in queues]:
+            if len(queue) == length:
+                lot = next(filter(ends_here, reversed(queue)), queue[-1])
+                granted.remove(lot)
+                arriving[lot.target].remove(lot)
+                leaving[lot.shard].remove(lot)
+                after[lot.shard] += lot.size
+                after[lot.target] -= lot.size
     return sorted(granted)
 
 
@@ -85,13 +100,48 @@ def _room_to_level(loads: Sequence[int], amount: int) -> list[float]:
     return [max(level - load, 0) for load in loads]
 
 
-def _deal(rows: DataFrame, room: Sequence[float]) -> DataFrame:
+def _deal(rows: DataFrame, room: Sequence[float], size: str = "size") -> DataFrame:
     """Lay ``rows`` end to end in seeded order, and give each the ``shard`` whose room its middle falls into."""
     ends = long_array(round(2 * end) for end in accumulate(room[:-1]))
     strides = long_array(1 << bit for bit in reversed(range(len(room).bit_length())))
-    passed = f"get({ends}, int(found + stride - 1)) <= 2 * before + size"
+    passed = f"get({ends}, int(found + stride - 1)) <= 2 * before + {size}"
     shard = F.expr(f"int(aggregate({strides}, 0L, (found, stride) -> IF({passed}, found + stride, found)))")
-    return with_total_before(rows, [], "size", "draw").withColumn("shard", shard).drop("before")
+    return with_total_before(rows, [], size, "draw").withColumn("shard", shard).drop("before")
+
+
+def _loads(nodes: DataFrame, shards: int) -> list[int]:
+    held = dict(nodes.groupBy("shard").sum("size").collect())
+    return [held.get(shard, 0) for shard in range(shards)]
+
+
+def _turn(seed: int, round_no: int) -> Column:
+    """Of two neighbours that wish to move, the one with the earlier turn may.
+
+    The less linked go first, so that a hub draws its whole group at once. Taking turns the other way round in
+    every second round lets a hub leave a shard that has no room for its group.
+    """
+    draw = F.xxhash64(F.lit(seed + round_no + 1), "node")
+    return F.struct((F.col("degree") * (-1) ** round_no).alias("rank"), draw.alias("draw"), "node")
+
+
+def _start(early: DataFrame, edges: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Give nodes their first ``shard``, so that the shards are level now and would be after the first round too.
+
+    A *follower* has one neighbour, and will ask for its shard in that round. The other nodes are dealt by their
+    size together with their followers'. The followers then fill the shards up, wherever their neighbours are.
+    """
+    turns = early.select("node", "size", "degree", "has_crowd", _turn(seed, 0).alias("turn"))
+    leaders = turns.where("NOT has_crowd").selectExpr("node AS other", "turn AS later")
+    links = staged(turns.where("degree = 1").join(edges, "node").join(leaders, "other").where("turn < later"))
+    shifts = links.selectExpr("stack(2, other, size, false, node, -size, true) AS (node, shift, follows)")
+    pulls = shifts.groupBy("node").agg(F.sum("shift").alias("shift"), F.max("follows").alias("follows"))
+    nodes = staged(early.join(pulls, "node", "left").fillna({"shift": 0, "follows": False}))
+    total, following = (n or 0 for n in nodes.selectExpr("sum(size)", "sum(IF(follows, size, 0))").first())
+
+    weighed = nodes.where("NOT follows").withColumn("weight", F.col("size") + F.col("shift"))
+    staying = staged(_deal(weighed, _room_to_level([0] * shards, total), "weight").select(*_NODE))
+    followers = _deal(nodes.where("follows"), _room_to_level(_loads(staying, shards), following))
+    return staying.union(staged(followers.select(*_NODE)))
 
 
 def _wishes(nodes: DataFrame, edges: DataFrame, seed: Column) -> DataFrame:
@@ -138,15 +188,11 @@ def _propagate(
     lots_per_pair = max(MAX_LOTS // shards**2, 1)
     hubs_moved = True
     for round_no in islice(count(), max_rounds):
-        round_seed = F.lit(seed + round_no + 1)
-        wishes = staged(_wishes(nodes, edges, round_seed))
+        wishes = staged(_wishes(nodes, edges, F.lit(seed + round_no + 1)))
         if _are_hopeless(wishes, loads, mean * (1 + slack)):
             break
-        # The less linked go first, so that a hub draws its whole group at once. Taking turns the other way
-        # round in every second round lets a hub leave a shard that has no room for its group.
-        draw = F.xxhash64(round_seed, "node")
-        turn = F.struct((F.col("degree") * (-1) ** round_no).alias("rank"), draw.alias("draw"), "node")
-        lot = F.expr(f"(bigint(shard) * {shards} + target) * {lots_per_pair}") + F.pmod(draw, F.lit(lots_per_pair))
+        turn = _turn(seed, round_no)
+        lot = F.expr(f"(bigint(shard) * {shards} + target) * {lots_per_pair}") + F.pmod(turn.draw, F.lit(lots_per_pair))
         requests = staged(_unopposed(wishes, edges, turn).withColumn("lot", 2 * lot + F.col("crowded").cast("int")))
 
         lots = requests.groupBy("lot", "shard", "target").agg(F.sum("size"), F.sum("gain"), F.max("crowded"))
@@ -194,15 +240,14 @@ def assign(
     has_crowd = F.col("size") + F.col("around") > total / shards * (1 + slack)
     is_early = F.isnotnull("degree") | (F.col("size") > total / shards * COARSE_SHARE)
     early = staged(sized.join(degrees, "node", "left").where(is_early).withColumn("has_crowd", has_crowd))
-    early_total = early.agg(F.sum("size")).first()[0] or 0
 
-    nodes = staged(_deal(early, _room_to_level([0] * shards, early_total)).drop("draw", "around"))
-    held = dict(nodes.groupBy("shard").sum("size").collect())
-    loads = [held.get(shard, 0) for shard in range(shards)]
-    nodes, loads = _propagate(nodes, edges, loads, total - early_total, slack, max_rounds, seed)
+    nodes = _start(early, edges, shards, seed)
+    loads = _loads(nodes, shards)
+    filler = total - sum(loads)
+    nodes, loads = _propagate(nodes, edges, loads, filler, slack, max_rounds, seed)
 
     placed = staged(rows.join(nodes.select("node", "shard"), "node", "left"))
-    levelling = _deal(placed.where("shard IS NULL").drop("shard"), _room_to_level(loads, total - early_total))
+    levelling = _deal(placed.where("shard IS NULL").drop("shard"), _room_to_level(loads, filler))
     dealt = staged(placed.where("shard IS NOT NULL").unionByName(levelling))
     # Dealing gave each shard one stretch of the draws, so its slots need new ones.
     redrawn = dealt.withColumns({"one": F.lit(1), "draw": F.xxhash64("draw")})

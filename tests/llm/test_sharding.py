@@ -128,3 +128,16 @@ def test_the_cut_is_as_low_as_that_of_moving_one_document_at_a_time(spark):
         if n > around[plain[node]] and loads[best] < 220 and loads[plain[node]] > 180:
             plain[node] = best
     assert cut(placed(None)) <= cut(plain) + 0.01 * len(links)
+
+
+def test_the_lot_that_is_refused_is_one_whose_other_shard_can_bear_it():
+    traded, back, spare = Lot(0, 1, 0, 10, 1), Lot(1, 0, 1, 10, 5), Lot(2, 2, 0, 5, 5)
+    assert sharding.grant([traded, back, spare], [100, 100, 105], 99, 101, filler=0) == [traded, back]
+
+
+def test_pairs_come_together_in_one_round_although_no_document_is_left_to_level_with(spark):
+    docs = frame(spark, SIZED, [(n, 30 + len(str(n // 2)), str(n // 2)) for n in range(4_000)])
+    rows = sharding.assign(docs, sharding.links_between_equals(docs, "content"), 40, max_rounds=1).collect()
+    loads = loads_of(rows)
+    assert all(abs(load - loads.total() / 40) <= 34 for load in loads.values())
+    assert len({(row.content, row.shard) for row in rows}) < 1.01 * 2_000
