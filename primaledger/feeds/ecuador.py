@@ -11,7 +11,7 @@ from primaledger.functions.formulas import quoted
 from primaledger.functions.numbers import to_number, to_whole
 from primaledger.functions.text import captured, trimmed
 from primaledger.operators.rows import melt, require_columns
-from primaledger.sources.delimited import CsvFiles
+from primaledger.sources.delimited import CsvExcerpt, CsvFiles
 from primaledger.storage import staged
 
 # Industry codes of life insurers, other insurers and reinsurers. Brokers and pension funds have other ones.
@@ -48,13 +48,13 @@ def with_types(texts: DataFrame) -> DataFrame:
 
 
 def read_ranking(
-    export: CsvFiles, keep: Callable[[DataFrame], DataFrame] = insurers, mentioning: Sequence[str] = INSURER_CODES
+    lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = insurers, mentioning: Sequence[str] = INSURER_CODES
 ) -> DataFrame:
-    """The insurers' records of the all-industry export, typed by what they alone hold.
+    """The insurers' records in the all-industry export's blocks of ``lines``, typed by what they alone hold.
 
-    They are picked by the tasks that read the export, so other industries' records are neither split nor stored.
+    They are picked in the one scan of the export, so other industries' records are neither split nor stored.
     """
-    return with_types(staged(keep(export.table(RANKING_COLUMNS, mentioning))))
+    return with_types(staged(keep(CsvExcerpt.scan(lines, mentioning).table(RANKING_COLUMNS))))
 
 
 def read_directory(export: CsvFiles) -> DataFrame:

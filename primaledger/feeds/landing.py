@@ -75,9 +75,9 @@ class LandingFolder(TableFolder):
             case "provider_rows":
                 return self.provider_rows(*provider.FEEDS)
             case "ec_ranking":
-                return ecuador.with_types(self._export(name).table(ecuador.RANKING_COLUMNS))
+                return ecuador.with_types(self.csv(self._landed(name)).table(ecuador.RANKING_COLUMNS))
             case "ec_directory":
-                return ecuador.read_directory(self._export(name))
+                return ecuador.read_directory(self.csv(self._landed(name)))
             case "account_map" if exists(self.spark, f"{self.path}/{name}.csv"):
                 options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
                 return self.spark.read.csv(escaped(f"{self.path}/{name}.csv"), TABLES[name], **options)
@@ -92,7 +92,7 @@ class LandingFolder(TableFolder):
 
     def excerpt(self, name: str, keep: Callable[[DataFrame], DataFrame], mentioning: Sequence[str]) -> DataFrame:
         if name == "ec_ranking":
-            return ecuador.read_ranking(self._export(name), keep, mentioning)
+            return ecuador.read_ranking(self._blocks(self._landed(name)), keep, mentioning)
         return super().excerpt(name, keep, mentioning)
 
     def files(self, *feeds: str) -> DataFrame:
@@ -162,13 +162,17 @@ class LandingFolder(TableFolder):
     def _index_csv(self, feed: str) -> CsvFiles:
         if self._file_tables and feed in CSV_FEEDS:
             return super()._index_csv(feed)
+        return CsvFiles.of_blocks(self._blocks(feed))
+
+    def _blocks(self, feed: str) -> DataFrame:
         lines = blocks.of_files(self.spark, self._paths(feed))
-        return CsvFiles.of_blocks(lines.withColumn("file_path", F.substring_index("file_path", "/", -3)))
+        return lines.withColumn("file_path", F.substring_index("file_path", "/", -3))
 
-    def _export(self, feed: str) -> CsvFiles:
+    def _landed(self, feed: str) -> str:
+        """Return ``feed``, or raise an error if it has no folder."""
         if not self._paths(feed):
             raise InputError(f"Nothing has landed at {self.path}/*/{feed}")
-        return self.csv(feed)
+        return feed
 
 
 class _ListedFiles(LandingFolder):

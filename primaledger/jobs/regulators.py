@@ -15,6 +15,7 @@ from primaledger.ledger.regulators import SOURCE_TABLES
 from primaledger.operators.rows import loadable, profile, rejects_of, stack
 from primaledger.sinks.files import read_csv, write_csv, write_csv_file
 from primaledger.sinks.warehouse import Warehouse
+from primaledger.sources import blocks
 from primaledger.sources.delimited import CsvFiles
 from primaledger.sources.folders import TableFolder
 from primaledger.sources.schemas import CO_AMOUNTS
@@ -119,7 +120,7 @@ def load_ec_export(ranking_export: str, directory_export: str, target: Warehouse
             raise InputError(f"There is no export at {path}")
     insurers, directory = side_by_side(
         spark,
-        lambda: ecuador.read_ranking(CsvFiles.at(spark, [storage.escaped(ranking_export)])),
+        lambda: ecuador.read_ranking(blocks.of_files(spark, [storage.escaped(ranking_export)])),
         lambda: target.keep(ecuador.read_directory(CsvFiles.at(spark, [storage.escaped(directory_export)]))),
     )
     loaded = _load_ec_figures(insurers, directory, target, mode)

@@ -8,10 +8,15 @@ inside quotes and whether it is valid UTF-8. Running totals over these few facts
 number of its first record and its file's encoding. The second pass joins the blocks to this index, which Spark
 broadcasts if it finds it small enough, and reads them independently. Only the records that straddle two blocks are
 regrouped.
+
+When only some records are wanted, the first pass also keeps those of both readings, and the index picks the true
+one (after Ge, Li, Eilebrecht, Chandramouli and Kossmann, SIGMOD 2019). The files are then scanned once, and the
+other records are never stored or shuffled.
 """
 
+import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 from primaledger.errors import InputError
 from primaledger.functions.text import non_empty, stripped
 from primaledger.operators.headers import HeaderRules, exactly, field
-from primaledger.operators.rows import extended
+from primaledger.operators.rows import computed_once, extended
 from primaledger.sources import blocks
 from primaledger.storage import staged
 
@@ -29,9 +34,14 @@ FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
 # No table could be wider than this.
 MAX_COLUMNS = 2_000
+# A reading that leaves a longer piece of a record at its block's edge is most likely the wrong one, and isn't kept.
+# If it proves true after all, the block is read again.
+MAX_PIECE_BYTES = 16 << 10
 
 _BLOCK = ["file_path", "position"]
 _OF_FILE = ("file_path", "encoding", "header", "at")
+_OF_BLOCK = (*_OF_FILE, "position", "starts_inside", "ends_inside", "first_line_no")
+_WAYS = ("outside", "inside")
 
 
 def _unquoted(field: Column) -> Column:
@@ -52,20 +62,43 @@ def _decoded(content: str) -> str:
     return f"IF(encoding = 'utf-8', string({content}), decode({content}, 'ISO-8859-1'))"
 
 
-def _read_both_ways(lines: DataFrame) -> DataFrame:
+def _mentions(record: Column, texts: Sequence[str]) -> Column:
+    """Whether a record holds one of the texts, wherever it has quotes."""
+    return F.replace(record, F.lit('"')).rlike("|".join(re.escape(text.replace('"', "")) for text in texts))
+
+
+def _worth_keeping(way: str, mentioning: Sequence[str]) -> Column:
+    """The ``place`` and ``text`` of one reading's wanted records and edge pieces, or null if such a piece is too long.
+
+    The file's encoding isn't known yet, so the texts are looked for in both.
+    """
+    spellings = sorted({*mentioning, *(text.encode().decode("latin-1") for text in mentioning)})
+
+    def is_piece(found: Column) -> Column:
+        return found.text.endswith("\n") | (found.place == 0) & F.lit(way == "inside")
+
+    numbered = F.transform(way, lambda text, place: F.struct(place.alias("place"), text.alias("text")))
+    is_unlikely = F.exists(numbered, lambda found: is_piece(found) & (F.length(found.text) > MAX_PIECE_BYTES))
+    return F.when(~is_unlikely, F.filter(numbered, lambda found: is_piece(found) | _mentions(found.text, spellings)))
+
+
+def _read_both_ways(lines: DataFrame, **kept: Column) -> DataFrame:
     """What each block holds if it starts outside quotes, and if it starts inside, as it would behind an opening one.
 
-    A record that ends with its block's last line break is still open.
+    Bytes are taken as Latin-1, which loses none. A record that ends with its block's last line break is still open.
+    A file's first block can only start outside. ``kept`` are further columns, made from the arrays of records
+    ``outside`` and ``inside``.
     """
-    first_record = F.encode(F.regexp_extract(F.decode("content", "ISO-8859-1"), RECORD, 0), "ISO-8859-1")
-    read = extended(
-        lines,
-        outside=_records("string(content)"),
-        inside=_records("""'"' || string(content)"""),
-        first_record=F.when(F.col("position") == 0, first_record),
+    is_first = F.col("position") == 0
+    read = computed_once(
+        computed_once(lines, text=F.decode("content", "ISO-8859-1")),
+        outside=_records("text"),
+        inside=F.when(is_first, F.array()).otherwise(_records("""'"' || text""")),
     )
-    return read.selectExpr(
+    first_record = F.when(is_first, F.encode(F.coalesce(F.get("outside", 0), F.lit("")), "ISO-8859-1"))
+    return extended(read, first_record=first_record, **kept).selectExpr(
         *_BLOCK,
+        *kept,
         "file_size",
         "first_record",
         "length(content) AS n_bytes",
@@ -73,12 +106,12 @@ def _read_both_ways(lines: DataFrame) -> DataFrame:
         "is_valid_utf8(string(content)) AS is_utf8",
         "size(outside) AS n_if_outside",
         "size(inside) - 1 AS n_if_inside",
-        *(rf"endswith(try_element_at({way}, -1), '\n') IS TRUE AS open_if_{way}" for way in ("outside", "inside")),
+        *(rf"endswith(try_element_at({way}, -1), '\n') IS TRUE AS open_if_{way}" for way in _WAYS),
     )
 
 
-def _index(lines: DataFrame) -> DataFrame:
-    """Each block's true state. The windows see one small row per megabyte of a file.
+def _index(readings: DataFrame, *more: Column) -> DataFrame:
+    """Each block's true state, and ``more`` that follows from it. The windows see one small row per megabyte of a file.
 
     A block either keeps the state it starts in, or flips it, or settles it whatever it was. So a block starts in
     the state that was last settled, flipped once for every flipping block since.
@@ -86,7 +119,7 @@ def _index(lines: DataFrame) -> DataFrame:
     file = Window.partitionBy("file_path")
     earlier = file.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     flipped = extended(
-        _read_both_ways(lines),
+        readings,
         flipped=F.count_if(F.expr("open_if_outside AND NOT open_if_inside")).over(earlier) % 2 == 1,
         encoding=F.when(F.bool_and("is_utf8").over(file), "utf-8").otherwise("latin-1"),
         first_record=F.max("first_record").over(file),
@@ -106,10 +139,12 @@ def _index(lines: DataFrame) -> DataFrame:
         F.expr("n_bytes - int(is_last AND is_padded) AS n_bytes"),
         (F.coalesce(n_before, F.lit(0)) - F.col("starts_inside").cast("int")).alias("first_line_no"),
         _fields(F.expr(_decoded("first_record"))).alias("header"),
+        *more,
     )
 
 
-class CsvFiles(NamedTuple):
+@dataclass(frozen=True)
+class CsvFiles:
     """CSV files after the first pass: their blocks of ``lines``, and an ``index`` on shared storage of what it found.
 
     A file is UTF-8 if all of it is valid as such, and Latin-1 otherwise. Its header is its first record, which must
@@ -123,7 +158,7 @@ class CsvFiles(NamedTuple):
     @classmethod
     def of_blocks(cls, lines: DataFrame) -> "CsvFiles":
         seen = Observation()
-        index = staged(_index(lines).observe(seen, F.count_if("starts_inside").alias("n_continued")))
+        index = staged(_index(_read_both_ways(lines)).observe(seen, F.count_if("starts_inside").alias("n_continued")))
         return cls(lines, index, seen.get["n_continued"] > 0)
 
     @classmethod
@@ -135,7 +170,7 @@ class CsvFiles(NamedTuple):
     def of_payloads(cls, files: DataFrame) -> "CsvFiles":
         """Files that are the rows of a table. Their blocks are spread over the cluster before fields are split."""
         indexed = cls.of_blocks(blocks.of_payloads(files))
-        return indexed._replace(lines=indexed.lines.repartition(*_BLOCK))
+        return replace(indexed, lines=indexed.lines.repartition(*_BLOCK))
 
     def headers(self, rules: HeaderRules) -> DataFrame:
         """The normalised ``header`` of each file that has the required columns."""
@@ -146,25 +181,16 @@ class CsvFiles(NamedTuple):
         lacking = rules.locate(self.index.where("position = 0")).where("missing != ''")
         return lacking.selectExpr("file_path", "'missing_columns' AS reason", "missing AS detail")
 
-    def records(self, rules: HeaderRules, mentioning: Sequence[str] = ()) -> DataFrame:
+    def records(self, rules: HeaderRules) -> DataFrame:
         """The records of each file that has the required columns, numbered from 1 in ``line_no``.
 
         ``fields`` holds a record's texts, ``header`` the normalised names and ``at`` the wanted columns' positions.
-        Quoted fields may hold commas, doubled quotes and line breaks. Empty lines are skipped. With ``mentioning``,
-        a record that holds none of those texts is passed over before it is split, and the others keep their numbers.
+        Quoted fields may hold commas, doubled quotes and line breaks. Empty lines are skipped.
         """
-        accepted = rules.accept(self.index)
-        records = self._pieces(accepted).where("is_whole").select(*_OF_FILE, "line_no", "record")
-        if self.has_straddlers:
-            pieces = self._pieces(accepted.where("starts_inside OR ends_inside")).where("NOT is_whole")
-            joined = F.expr("array_join(sort_array(collect_list(struct(position, record))).record, '') AS record")
-            records = records.union(pieces.groupBy(*_OF_FILE, "line_no").agg(joined))
-        if mentioning:
-            texts = "|".join(rf"\Q{text}\E".replace('"', "") for text in mentioning)
-            records = records.where(F.replace("record", F.lit('"')).rlike(texts))
+        records = self._unsplit(rules.accept(self.index))
         return records.where("line_no > 0").select(*_OF_FILE, "line_no", _fields(F.col("record")).alias("fields"))
 
-    def table(self, required: Sequence[str], mentioning: Sequence[str] = ()) -> DataFrame:
+    def table(self, required: Sequence[str]) -> DataFrame:
         """The records with a text column for every header of any file. Empty and absent fields are null.
 
         It is an error if a file lacks a ``required`` column, since these files are taken to be parts of one export.
@@ -186,27 +212,74 @@ class CsvFiles(NamedTuple):
         names |= {name.lower(): name for name in required}
         keys = {f"column_{number}": name for number, name in enumerate(names.values())}
         every_column = HeaderRules({key: exactly(name) for key, name in keys.items()}, stripped, optional=tuple(keys))
-        records = self.records(every_column, mentioning)
+        records = self.records(every_column)
         return records.select(*(non_empty(field(key, "fields")).alias(name) for key, name in keys.items()))
 
-    def _pieces(self, index: DataFrame) -> DataFrame:
-        """The records of the indexed blocks. A block's first and last may be no more than pieces of records."""
+    def _unsplit(self, index: DataFrame) -> DataFrame:
+        """Each whole ``record`` of the indexed files, as it is written."""
+        records = self._pieces(index).where("is_whole").select(*_OF_FILE, "line_no", "record")
+        if not self.has_straddlers:
+            return records
+        pieces = self._pieces(index.where("starts_inside OR ends_inside")).where("NOT is_whole")
+        joined = F.expr("array_join(sort_array(collect_list(struct(position, record))).record, '') AS record")
+        return records.union(pieces.groupBy(*_OF_FILE, "line_no").agg(joined))
+
+    def _true_reading(self, index: DataFrame) -> DataFrame:
+        """The ``place`` and ``text`` of what the indexed blocks hold, each read from the state that it starts in."""
         changed = "raise_error(file_path || ' has changed while it was being read')"
         content = f"IF(crc32(content) = checksum, substr(content, 1, n_bytes), {changed})"
         records = _records(f"""IF(starts_inside, '"', '') || {_decoded(content)}""")
-        found = self.lines.join(index, _BLOCK).select(
-            *_OF_FILE,
-            "position",
-            "starts_inside",
-            "ends_inside",
-            "first_line_no",
-            F.posexplode_outer(records).alias("place", "text"),
-        )
+        return self.lines.join(index, _BLOCK).select(*_OF_BLOCK, F.posexplode_outer(records).alias("place", "text"))
+
+    def _pieces(self, index: DataFrame) -> DataFrame:
+        """The records of the indexed blocks. A block's first and last may be no more than pieces of records."""
         continues = "(starts_inside AND place = 0)"
-        return found.where("place IS NOT NULL").selectExpr(
+        return self._true_reading(index).where("place IS NOT NULL").selectExpr(
             *_OF_FILE,
             "position",
             "first_line_no + place AS line_no",
             f"IF({continues}, substr(text, 2), text) AS record",
             rf"NOT ({continues} OR ends_inside AND endswith(text, '\n')) AS is_whole",
         )
+
+
+@dataclass(frozen=True)
+class CsvExcerpt(CsvFiles):
+    """CSV files that show only the records ``mentioning`` one of some texts. Those keep their numbers.
+
+    ``readings`` holds what the one scan kept of each block, on shared storage. The files are needed again only for
+    ``n_missed`` blocks: those with a piece of over ``MAX_PIECE_BYTES`` at an edge, and the ends of cut-off files.
+    """
+
+    readings: DataFrame
+    mentioning: Sequence[str]
+    n_missed: int
+
+    @classmethod
+    def scan(cls, lines: DataFrame, mentioning: Sequence[str]) -> "CsvExcerpt":
+        """Scan blocks of ``lines`` once."""
+        if not mentioning:
+            raise ValueError("An excerpt needs a text to look for")
+        kept = {f"if_{way}": _worth_keeping(way, mentioning) for way in _WAYS}
+        readings = staged(_read_both_ways(lines, **kept, ends_in_return=F.col("text").endswith("\r\n")))
+        # The windows get these flags in place of the records, so no task gathers a file's excerpt.
+        facts = extended(readings, **{name: F.isnull(name) for name in kept})
+        # The line break that a file's last block was given would enter an open field, or swallow a carriage return.
+        misread = "is_last AND is_padded AND (ends_in_return OR IF(starts_inside, open_if_inside, open_if_outside))"
+        index = _index(facts, F.expr(f"IF(starts_inside, if_inside, if_outside) OR {misread} AS is_missed"))
+        seen = Observation()
+        index = staged(index.observe(seen, *(F.count_if(flag).alias(flag) for flag in ("starts_inside", "is_missed"))))
+        return cls(lines, index, seen.get["starts_inside"] > 0, readings, mentioning, seen.get["is_missed"])
+
+    def _unsplit(self, index: DataFrame) -> DataFrame:
+        return super()._unsplit(index).where(_mentions(F.col("record"), self.mentioning))
+
+    def _true_reading(self, index: DataFrame) -> DataFrame:
+        readings = self.readings.select(*_BLOCK, "if_outside", "if_inside").join(index.where("NOT is_missed"), _BLOCK)
+        found = readings.selectExpr(*_OF_BLOCK, "inline_outer(IF(starts_inside, if_inside, if_outside))")
+        found = extended(found, text=_decoded("encode(text, 'ISO-8859-1')"))
+        return found.union(super()._true_reading(self._missed(index))) if self.n_missed else found
+
+    def _missed(self, index: DataFrame) -> DataFrame:
+        """Stored on their own, so that Spark sees how few they are and needn't shuffle the files to find them."""
+        return staged(index.where("is_missed"))

@@ -1,6 +1,8 @@
 """CSV files that are cut into many byte ranges and blocks give the rows that one reader gets from start to end."""
 
+import csv
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,8 +11,8 @@ from primaledger.errors import InputError
 from primaledger.feeds import argentina, ecuador
 from primaledger.feeds.landing import LandingFolder
 from primaledger.jobs import regulators
-from primaledger.sources import blocks
-from primaledger.sources.delimited import CsvFiles
+from primaledger.sources import blocks, delimited
+from primaledger.sources.delimited import CsvExcerpt, CsvFiles
 from primaledger.sources.schemas import AR_BALANCE_COLUMNS
 from tests.builders import add_part, land, landed
 from tests.compare import assert_rows
@@ -46,8 +48,7 @@ def landing(request, spark, tmp_path):
     return of
 
 
-def test_noise_reads_the_same_wherever_it_is_cut(landing, cut_small):
-    cut_small(range_bytes=41, block_bytes=9)
+def noise() -> dict[str, bytes]:
     generator = random.Random(8)
     # Made-up noise: stray and unclosed quotes, empty lines, short and long records.
     pieces = [",", ",", '"', '"', '""', ',"', '",', "\n", "\n", "\r\n", "a", "ñ", " "]
@@ -55,11 +56,52 @@ def test_noise_reads_the_same_wherever_it_is_cut(landing, cut_small):
     for n in range(200):
         text = HEADER + "\n" + "".join(generator.choices(pieces, k=generator.randint(0, 120)))
         contents[f"d 50%/ar_balances/ñ+{n}.csv"] = text.encode(generator.choice(["utf-8", "utf-8-sig", "latin-1"]))
+    return contents
+
+
+def test_noise_reads_the_same_wherever_it_is_cut(landing, cut_small):
+    cut_small(range_bytes=41, block_bytes=9)
+    contents = noise()
     files = landing(contents)
     assert files.has_straddlers and files.index.count() > 5 * len(contents)
     assert_rows(argentina.balance_records(files), argentine_by_hand(contents))
 
 
+def test_an_excerpt_of_noise_has_the_wanted_records_whether_or_not_their_reading_was_kept(
+    landing, cut_small, monkeypatch
+):
+    cut_small(range_bytes=1 << 20, block_bytes=9)
+    monkeypatch.setattr(delimited, "MAX_PIECE_BYTES", 8)
+    contents = noise() | {"d/ar_balances/open.csv": f'{HEADER}\n1,"ñ'.encode()}
+    files = landing(contents | {"d/ar_balances/return.csv": f"{HEADER}\n1,ñ\r".encode()})
+    excerpt = CsvExcerpt.scan(files.lines, ["ñ"])
+    assert 0 < excerpt.n_missed < excerpt.index.where("starts_inside OR ends_inside").count()
+
+    wanted = [row for row in argentine_by_hand(contents) if "ñ" in str(row[1:])]
+    # A carriage return without a line feed is data here, unlike in Python's reader.
+    wanted.append(("d/ar_balances/return.csv", 1, "utf-8", "1", "ñ\r", *[None] * 6))
+    found = argentina.balance_records(excerpt).collect()
+    # A record may also mention the text in a field that no header names.
+    assert Counter(tuple(row) for row in found if "ñ" in str(row[1:])) == Counter(map(tuple, wanted))
+    assert len(wanted) > 100 and len(found) < 1.05 * len(wanted)
+
+
+def test_an_excerpt_takes_one_scan_and_stores_no_other_records(spark, tmp_path, cut_small, setting, monkeypatch):
+    cut_small(range_bytes=20_000, block_bytes=2_000)
+    monkeypatch.setattr(delimited, "MAX_PIECE_BYTES", 100)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    # The second half has no quotes, so each of its blocks could lie inside one field.
+    rows = [(str(n), "other" if n % 100 else "(a.b)", f"x\n{n}" if n < 2_000 else "x") for n in range(4_000)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("n", "kind", "note"), *rows])
+    excerpt = CsvExcerpt.scan(blocks.of_files(spark, [str(tmp_path / "a.csv")]), ["(a.b)"])
+    (tmp_path / "a.csv").write_text("")
+
+    assert excerpt.has_straddlers and not excerpt.n_missed
+    assert_rows(excerpt.table(["n"]), rows[::100])
+    assert sum(len(block.if_outside or ()) + len(block.if_inside or ()) for block in excerpt.readings.collect()) < 200
+
+
 def test_one_file_is_read_by_several_tasks_and_no_row_holds_it(landing, cut_small):
     cut_small(range_bytes=50_000, block_bytes=8_000)
     names = [f'Ñandú "{n}",\n{n}' for n in range(10_000)]
