@@ -3,20 +3,24 @@
 ``spark.read.csv`` takes one encoding and one header for all files, and gives each file to a single task as soon as
 quoted fields may hold line breaks, because a task that starts in the middle cannot tell whether it is inside one.
 
-Here a first pass reads every block of lines both ways, and keeps only how many records begin in it, whether it ends
-inside quotes and whether it is valid UTF-8. Running totals over these few facts give each block its true state, the
-number of its first record and its file's encoding. The second pass joins the blocks to this index, which Spark
-broadcasts if it finds it small enough, and reads them independently. Only the records that straddle two blocks are
-regrouped.
-
-When only some records are wanted, the first pass also keeps those of both readings, and the index picks the true
-one (after Ge, Li, Eilebrecht, Chandramouli and Kossmann, SIGMOD 2019). The files are then scanned once, and the
-other records are never stored or shuffled.
+Here a first pass reads every block of lines both ways (after Ge, Li, Eilebrecht, Chandramouli and Kossmann, SIGMOD
+2019). It notes how many records begin in the block, whether it ends inside quotes and whether it is valid UTF-8, and
+keeps the pieces of records at its edges. Running totals over these few facts give each block its true state, the
+number of its first record and its file's encoding. The second pass joins the blocks to these states, which Spark
+broadcasts if it finds them small enough, and reads them independently. The records that straddle blocks are put
+together from the kept pieces.
+
+A file of one block tells its own state. The states therefore grow with the large files alone, however many small
+ones lie beside them, and a feed of small files is read without a join or a shuffle.
+
+When only some records are wanted, the first pass keeps those too, from both readings, and the state picks the true
+one. The files are then scanned once, and the other records are never stored or shuffled.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from primaledger.errors import InputError
 from primaledger.functions.text import non_empty, stripped
 from primaledger.operators.headers import HeaderRules, exactly, field
-from primaledger.operators.rows import computed_once, extended
+from primaledger.operators.rows import computed_once, extended, named
 from primaledger.sources import blocks
 from primaledger.storage import staged
 
@@ -40,8 +44,9 @@ MAX_PIECE_BYTES = 16 << 10
 
 _BLOCK = ["file_path", "position"]
 _OF_FILE = ("file_path", "encoding", "header", "at")
-_OF_BLOCK = (*_OF_FILE, "position", "starts_inside", "ends_inside", "first_line_no")
+_OF_BLOCK = (*_OF_FILE, "position", "starts_inside", "first_line_no")
 _WAYS = ("outside", "inside")
+_CHANGED = "raise_error(file_path || ' has changed while it was being read')"
 
 
 def _unquoted(field: Column) -> Column:
@@ -77,89 +82,139 @@ def _worth_keeping(way: str, mentioning: Sequence[str]) -> Column:
     def is_piece(found: Column) -> Column:
         return found.text.endswith("\n") | (found.place == 0) & F.lit(way == "inside")
 
+    edges = f"IF(size({way}) = 0, array(), array_distinct(array(0, size({way}) - 1)))"
+    pieces = F.filter(F.expr(f"transform({edges}, place -> struct(place, {way}[place] AS text))"), is_piece)
+    is_likely = F.forall(pieces, lambda piece: F.length(piece.text) <= MAX_PIECE_BYTES)
+    if not mentioning:
+        return F.when(is_likely, pieces)
     numbered = F.transform(way, lambda text, place: F.struct(place.alias("place"), text.alias("text")))
-    is_unlikely = F.exists(numbered, lambda found: is_piece(found) & (F.length(found.text) > MAX_PIECE_BYTES))
-    return F.when(~is_unlikely, F.filter(numbered, lambda found: is_piece(found) | _mentions(found.text, spellings)))
+    return F.when(is_likely, F.filter(numbered, lambda found: is_piece(found) | _mentions(found.text, spellings)))
+
+
+def _with_facts(lines: DataFrame) -> DataFrame:
+    """Add what the bytes of a block tell whatever state it starts in."""
+    first_record = F.encode(F.regexp_extract(F.decode("content", "ISO-8859-1"), RECORD, 0), "ISO-8859-1")
+    return extended(
+        lines,
+        first_record=F.when(F.col("position") == 0, first_record),
+        block_size="length(content)",
+        checksum="crc32(content)",
+        is_utf8="is_valid_utf8(string(content))",
+    )
 
 
-def _read_both_ways(lines: DataFrame, **kept: Column) -> DataFrame:
+def _read_both_ways(lines: DataFrame, mentioning: Sequence[str]) -> DataFrame:
     """What each block holds if it starts outside quotes, and if it starts inside, as it would behind an opening one.
 
     Bytes are taken as Latin-1, which loses none. A record that ends with its block's last line break is still open.
-    A file's first block can only start outside. ``kept`` are further columns, made from the arrays of records
-    ``outside`` and ``inside``.
+    A file's first block can only start outside. If it is all of the file, it is split only to find wanted records.
     """
     is_first = F.col("position") == 0
+    can_wait = is_first & (F.col("block_size") >= F.col("file_size")) & F.lit(not mentioning)
     read = computed_once(
-        computed_once(lines, text=F.decode("content", "ISO-8859-1")),
+        computed_once(_with_facts(lines), text=F.when(can_wait, "").otherwise(F.decode("content", "ISO-8859-1"))),
         outside=_records("text"),
         inside=F.when(is_first, F.array()).otherwise(_records("""'"' || text""")),
     )
-    first_record = F.when(is_first, F.encode(F.coalesce(F.get("outside", 0), F.lit("")), "ISO-8859-1"))
-    return extended(read, first_record=first_record, **kept).selectExpr(
-        *_BLOCK,
-        *kept,
-        "file_size",
-        "first_record",
-        "length(content) AS n_bytes",
-        "crc32(content) AS checksum",
-        "is_valid_utf8(string(content)) AS is_utf8",
-        "size(outside) AS n_if_outside",
-        "size(inside) - 1 AS n_if_inside",
-        *(rf"endswith(try_element_at({way}, -1), '\n') IS TRUE AS open_if_{way}" for way in _WAYS),
+    return extended(
+        read,
+        n_if_outside="size(outside)",
+        n_if_inside="size(inside) - 1",
+        ends_in_return=F.col("text").endswith("\r\n"),
+        **{f"open_if_{way}": rf"endswith(try_element_at({way}, -1), '\n') IS TRUE" for way in _WAYS},
+        **{f"if_{way}": _worth_keeping(way, mentioning) for way in _WAYS},
+    ).drop("content", "text", *_WAYS)
+
+
+def _state(is_utf8: str, first_record: str, n_bytes: str, is_last: str, starts_inside: str, n_before: str) -> Column:
+    """What a block's reader must know of its file, and of the blocks before it. The arguments are SQL."""
+    return F.struct(
+        *named(
+            checksum="checksum",
+            encoding=f"IF({is_utf8}, 'utf-8', 'latin-1')",
+            first_record=first_record,
+            is_last=is_last,
+            # One byte too many, with or without the three of a byte-order mark, is a line break that the file lacks.
+            is_padded=f"{is_last} AND {n_bytes} - file_size IN (1, -2)",
+            starts_inside=starts_inside,
+            first_line_no=f"{n_before} - int({starts_inside})",
+        )
     )
 
 
-def _index(readings: DataFrame, *more: Column) -> DataFrame:
-    """Each block's true state, and ``more`` that follows from it. The windows see one small row per megabyte of a file.
+def _states(readings: DataFrame) -> DataFrame:
+    """The ``state`` of each block of the files that have several. The windows see one small row per megabyte of a file.
 
-    A block either keeps the state it starts in, or flips it, or settles it whatever it was. So a block starts in
-    the state that was last settled, flipped once for every flipping block since.
+    A block either keeps the quote state it starts in, or flips it, or settles it whatever it was. So a block starts
+    in the one that was last settled, flipped once for every flipping block since.
     """
     file = Window.partitionBy("file_path")
     earlier = file.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     flipped = extended(
         readings,
         flipped=F.count_if(F.expr("open_if_outside AND NOT open_if_inside")).over(earlier) % 2 == 1,
-        encoding=F.when(F.bool_and("is_utf8").over(file), "utf-8").otherwise("latin-1"),
+        is_utf8=F.bool_and("is_utf8").over(file),
         first_record=F.max("first_record").over(file),
         is_last=F.col("position") == F.max("position").over(file),
-        # One byte too many, with or without the three of a byte-order mark, is a line break that the file lacks.
-        is_padded=(F.sum("n_bytes").over(file) - F.col("file_size")).isin(1, -2),
+        n_bytes=F.sum("block_size").over(file),
     )
     settled = F.expr("IF(open_if_outside = open_if_inside, open_if_inside != flipped, NULL)")
     starts_inside = F.coalesce(F.last(settled, True).over(earlier), F.lit(False)) != F.col("flipped")
-    n_before = F.sum(F.expr("IF(starts_inside, n_if_inside, n_if_outside)")).over(earlier)
-    return flipped.withColumn("starts_inside", starts_inside).select(
-        *_BLOCK,
-        "checksum",
-        "encoding",
-        "starts_inside",
-        F.expr("IF(starts_inside, open_if_inside, open_if_outside) AND NOT is_last AS ends_inside"),
-        F.expr("n_bytes - int(is_last AND is_padded) AS n_bytes"),
-        (F.coalesce(n_before, F.lit(0)) - F.col("starts_inside").cast("int")).alias("first_line_no"),
-        _fields(F.expr(_decoded("first_record"))).alias("header"),
-        *more,
+    n_before = F.coalesce(F.sum(F.expr("IF(starts_inside, n_if_inside, n_if_outside)")).over(earlier), F.lit(0))
+    counted = flipped.withColumn("starts_inside", starts_inside).withColumn("n_before", n_before)
+    state = _state("is_utf8", "first_record", "n_bytes", "is_last", "starts_inside", "n_before")
+    return counted.where("position > 0 OR NOT is_last").select(*_BLOCK, state.alias("state"))
+
+
+def _placed(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Blocks or their readings, with what follows from their state. One that ``states`` lacks is a whole file."""
+    alone = _state("is_utf8", "first_record", "block_size", is_last="true", starts_inside="false", n_before="0L")
+    state = (
+        F.when(F.expr("state IS NULL AND position = 0"), alone)
+        .when(F.expr("state.checksum = checksum"), F.col("state"))
+        .otherwise(F.expr(_CHANGED))
+    )
+    stated = computed_once(rows.join(states, _BLOCK, "left"), state=state)
+    spread = stated.select("*", "state.encoding", "state.starts_inside", "state.first_line_no")
+    return spread.withColumn("header", _fields(F.expr(_decoded("state.first_record"))))
+
+
+def _true_reading(placed: DataFrame) -> DataFrame:
+    """The ``place`` and ``text`` of what blocks hold, each read from the state that it starts in."""
+    content = "substr(content, 1, block_size - int(state.is_padded))"
+    records = _records(f"""IF(starts_inside, '"', '') || {_decoded(content)}""")
+    return placed.select(*_OF_BLOCK, "state.is_last", F.posexplode_outer(records).alias("place", "text"))
+
+
+def _pieces(reading: DataFrame) -> DataFrame:
+    """The records of a reading. A block's first and last may be no more than pieces of records."""
+    continues = "(starts_inside AND place = 0)"
+    return reading.where("place IS NOT NULL").selectExpr(
+        *_OF_FILE,
+        "position",
+        "first_line_no + place AS line_no",
+        f"IF({continues}, substr(text, 2), text) AS record",
+        rf"NOT ({continues} OR endswith(text, '\n') AND NOT is_last) AS is_whole",
     )
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """CSV files after the first pass: their blocks of ``lines``, and an ``index`` on shared storage of what it found.
+    """CSV files after the first pass: their blocks of ``lines``, and on shared storage ``readings`` and ``states``.
 
     A file is UTF-8 if all of it is valid as such, and Latin-1 otherwise. Its header is its first record, which must
-    end within its first block.
+    end within its first block. The records take one more scan, and a further one only for ``n_missed`` blocks.
     """
 
     lines: DataFrame
-    index: DataFrame
+    readings: DataFrame
+    states: DataFrame
+    has_large_files: bool
     has_straddlers: bool
 
     @classmethod
     def of_blocks(cls, lines: DataFrame) -> "CsvFiles":
-        seen = Observation()
-        index = staged(_index(_read_both_ways(lines)).observe(seen, F.count_if("starts_inside").alias("n_continued")))
-        return cls(lines, index, seen.get["n_continued"] > 0)
+        return cls(*cls._first_pass(lines))
 
     @classmethod
     def at(cls, spark: SparkSession, paths: Sequence[str]) -> "CsvFiles":
@@ -168,9 +223,35 @@ class CsvFiles:
 
     @classmethod
     def of_payloads(cls, files: DataFrame) -> "CsvFiles":
-        """Files that are the rows of a table. Their blocks are spread over the cluster before fields are split."""
+        """Files that are the rows of a table. If any is large, the blocks are spread over the cluster."""
         indexed = cls.of_blocks(blocks.of_payloads(files))
-        return replace(indexed, lines=indexed.lines.repartition(*_BLOCK))
+        return replace(indexed, lines=indexed.lines.repartition(*_BLOCK)) if indexed.has_large_files else indexed
+
+    @staticmethod
+    def _first_pass(lines: DataFrame, mentioning: Sequence[str] = ()) -> tuple:
+        later, continued = Observation(), Observation()
+        readings = staged(_read_both_ways(lines, mentioning).observe(later, F.expr("count_if(position > 0) AS n")))
+        if not later.get["n"]:
+            return lines, readings, _states(readings).limit(0), False, False
+        states = staged(_states(readings).observe(continued, F.expr("count_if(state.starts_inside) AS n")))
+        return lines, readings, states, True, continued.get["n"] > 0
+
+    @cached_property
+    def index(self) -> DataFrame:
+        """Every block's state and ``header``, and what was ``kept`` of its true reading, unless that ``is_missed``."""
+        is_open, kept = "IF(starts_inside, open_if_inside, open_if_outside)", "IF(starts_inside, if_inside, if_outside)"
+        return extended(
+            _placed(self.readings, self.states),
+            kept=kept,
+            ends_inside=f"{is_open} AND NOT state.is_last",
+            # The line break that a file's last block was given would enter an open field, or swallow a carriage return.
+            is_missed=f"{kept} IS NULL OR state.is_padded AND (ends_in_return OR {is_open})",
+        )
+
+    @cached_property
+    def n_missed(self) -> int:
+        """How many blocks are read again: those with a piece of over ``MAX_PIECE_BYTES``, and ends of cut-off files."""
+        return self._relied_on().where("is_missed").count()
 
     def headers(self, rules: HeaderRules) -> DataFrame:
         """The normalised ``header`` of each file that has the required columns."""
@@ -187,7 +268,7 @@ class CsvFiles:
         ``fields`` holds a record's texts, ``header`` the normalised names and ``at`` the wanted columns' positions.
         Quoted fields may hold commas, doubled quotes and line breaks. Empty lines are skipped.
         """
-        records = self._unsplit(rules.accept(self.index))
+        records = self._unsplit(rules)
         return records.where("line_no > 0").select(*_OF_FILE, "line_no", _fields(F.col("record")).alias("fields"))
 
     def table(self, required: Sequence[str]) -> DataFrame:
@@ -215,71 +296,57 @@ class CsvFiles:
         records = self.records(every_column)
         return records.select(*(non_empty(field(key, "fields")).alias(name) for key, name in keys.items()))
 
-    def _unsplit(self, index: DataFrame) -> DataFrame:
-        """Each whole ``record`` of the indexed files, as it is written."""
-        records = self._pieces(index).where("is_whole").select(*_OF_FILE, "line_no", "record")
+    def _unsplit(self, rules: HeaderRules) -> DataFrame:
+        """Each whole ``record`` of the accepted files, as it is written."""
+        records = _pieces(self._reading(rules)).where("is_whole").select(*_OF_FILE, "line_no", "record")
         if not self.has_straddlers:
             return records
-        pieces = self._pieces(index.where("starts_inside OR ends_inside")).where("NOT is_whole")
+        pieces = _pieces(self._kept_reading(rules)).where("NOT is_whole")
         joined = F.expr("array_join(sort_array(collect_list(struct(position, record))).record, '') AS record")
         return records.union(pieces.groupBy(*_OF_FILE, "line_no").agg(joined))
 
-    def _true_reading(self, index: DataFrame) -> DataFrame:
-        """The ``place`` and ``text`` of what the indexed blocks hold, each read from the state that it starts in."""
-        changed = "raise_error(file_path || ' has changed while it was being read')"
-        content = f"IF(crc32(content) = checksum, substr(content, 1, n_bytes), {changed})"
-        records = _records(f"""IF(starts_inside, '"', '') || {_decoded(content)}""")
-        return self.lines.join(index, _BLOCK).select(*_OF_BLOCK, F.posexplode_outer(records).alias("place", "text"))
-
-    def _pieces(self, index: DataFrame) -> DataFrame:
-        """The records of the indexed blocks. A block's first and last may be no more than pieces of records."""
-        continues = "(starts_inside AND place = 0)"
-        return self._true_reading(index).where("place IS NOT NULL").selectExpr(
-            *_OF_FILE,
-            "position",
-            "first_line_no + place AS line_no",
-            f"IF({continues}, substr(text, 2), text) AS record",
-            rf"NOT ({continues} OR ends_inside AND endswith(text, '\n')) AS is_whole",
-        )
+    def _reading(self, rules: HeaderRules) -> DataFrame:
+        """The reading that the records within one block are taken from."""
+        return _true_reading(rules.accept(_placed(_with_facts(self.lines), self.states)))
+
+    def _relied_on(self) -> DataFrame:
+        """The part of the index whose kept readings are needed."""
+        return self.index.where("starts_inside OR ends_inside")
+
+    def _kept_reading(self, rules: HeaderRules) -> DataFrame:
+        """What the first pass kept of the true readings, and all of those that it missed."""
+        index = rules.accept(self._relied_on())
+        found = index.where("NOT is_missed").selectExpr(*_OF_BLOCK, "state.is_last", "inline_outer(kept)")
+        found = extended(found, text=_decoded("encode(text, 'ISO-8859-1')"))
+        if not self.n_missed:
+            return found
+        # Stored on their own, so that Spark sees how few they are and needn't shuffle the files to find them.
+        missed = staged(index.where("is_missed").select(*_OF_BLOCK, "state", "block_size"))
+        unchanged = f"IF(crc32(content) = state.checksum, content, {_CHANGED})"
+        return found.union(_true_reading(extended(self.lines.join(missed, _BLOCK), content=unchanged)))
 
 
 @dataclass(frozen=True)
 class CsvExcerpt(CsvFiles):
     """CSV files that show only the records ``mentioning`` one of some texts. Those keep their numbers.
 
-    ``readings`` holds what the one scan kept of each block, on shared storage. The files are needed again only for
-    ``n_missed`` blocks: those with a piece of over ``MAX_PIECE_BYTES`` at an edge, and the ends of cut-off files.
+    The ``readings`` of the one scan hold them, so the files are needed again only for ``n_missed`` blocks.
     """
 
-    readings: DataFrame
     mentioning: Sequence[str]
-    n_missed: int
 
     @classmethod
     def scan(cls, lines: DataFrame, mentioning: Sequence[str]) -> "CsvExcerpt":
         """Scan blocks of ``lines`` once."""
         if not mentioning:
             raise ValueError("An excerpt needs a text to look for")
-        kept = {f"if_{way}": _worth_keeping(way, mentioning) for way in _WAYS}
-        readings = staged(_read_both_ways(lines, **kept, ends_in_return=F.col("text").endswith("\r\n")))
-        # The windows get these flags in place of the records, so no task gathers a file's excerpt.
-        facts = extended(readings, **{name: F.isnull(name) for name in kept})
-        # The line break that a file's last block was given would enter an open field, or swallow a carriage return.
-        misread = "is_last AND is_padded AND (ends_in_return OR IF(starts_inside, open_if_inside, open_if_outside))"
-        index = _index(facts, F.expr(f"IF(starts_inside, if_inside, if_outside) OR {misread} AS is_missed"))
-        seen = Observation()
-        index = staged(index.observe(seen, *(F.count_if(flag).alias(flag) for flag in ("starts_inside", "is_missed"))))
-        return cls(lines, index, seen.get["starts_inside"] > 0, readings, mentioning, seen.get["is_missed"])
-
-    def _unsplit(self, index: DataFrame) -> DataFrame:
-        return super()._unsplit(index).where(_mentions(F.col("record"), self.mentioning))
-
-    def _true_reading(self, index: DataFrame) -> DataFrame:
-        readings = self.readings.select(*_BLOCK, "if_outside", "if_inside").join(index.where("NOT is_missed"), _BLOCK)
-        found = readings.selectExpr(*_OF_BLOCK, "inline_outer(IF(starts_inside, if_inside, if_outside))")
-        found = extended(found, text=_decoded("encode(text, 'ISO-8859-1')"))
-        return found.union(super()._true_reading(self._missed(index))) if self.n_missed else found
+        return cls(*cls._first_pass(lines, mentioning), mentioning)
+
+    def _unsplit(self, rules: HeaderRules) -> DataFrame:
+        return super()._unsplit(rules).where(_mentions(F.col("record"), self.mentioning))
+
+    def _reading(self, rules: HeaderRules) -> DataFrame:
+        return self._kept_reading(rules)
 
-    def _missed(self, index: DataFrame) -> DataFrame:
-        """Stored on their own, so that Spark sees how few they are and needn't shuffle the files to find them."""
-        return staged(index.where("is_missed"))
+    def _relied_on(self) -> DataFrame:
+        return self.index

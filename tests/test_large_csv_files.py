@@ -132,6 +132,52 @@ def test_both_passes_see_the_same_blocks_or_the_second_fails(spark, tmp_path, se
         files.table(["n"]).collect()
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_records_that_straddle_blocks_take_no_scan_of_their_own(spark, tmp_path, cut_small):
+    cut_small(range_bytes=5_000, block_bytes=500)
+    rows = [(str(n), f"año\n{n}\n" * (1 + n % 3) + ".") for n in range(1_000)]
+    with open(tmp_path / "a.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([("n", "note"), *rows])
+    (tmp_path / "cut off.csv").write_text('n,note\n-1,"open')
+    files = CsvFiles.at(spark, [str(tmp_path)])
+    table = files.table(["n"])
+
+    assert files.has_straddlers and not files.n_missed
+    assert plan_of(table).count("FileScan text") == 1
+    assert_rows(table, [*rows, ("-1", "open")])
+
+
+def test_small_files_are_read_without_a_join_or_a_shuffle(landing, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    contents = noise()
+    records = argentina.balance_records(landing(contents))
+    assert "Exchange" not in plan_of(records) and "Join" not in plan_of(records)
+    assert_rows(records, argentine_by_hand(contents))
+
+
+def test_only_large_files_have_states(landing, cut_small):
+    cut_small(range_bytes=5_000, block_bytes=1_000)
+    large = HEADER + "".join(f'\n{n},"ñ\n{n}"' for n in range(1_000))
+    contents = noise() | {"d/ar_balances/large.csv": large.encode("utf-8-sig")}
+    files = landing(contents)
+    assert_rows(files.states.select("file_path").distinct(), [("d/ar_balances/large.csv",)])
+    assert_rows(argentina.balance_records(files), argentine_by_hand(contents))
+
+
+def test_a_file_that_gains_blocks_between_the_passes_is_not_read_in_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 8)
+    (tmp_path / "a.csv").write_text("n,name\n1,aaaaaaaaaaa\n")
+    files = CsvFiles.at(spark, [str(tmp_path / "a.csv")])
+    assert not files.has_large_files
+
+    (tmp_path / "a.csv").write_text("n,name\n1,a\n2,b\n3,ccc\n")
+    with pytest.raises(PySparkException, match="has changed while"):
+        files.table(["n"]).collect()
+
+
 def export(tmp_path, ranking: str) -> tuple[str, str]:
     directory = 'expediente,ruc,nombre,tipo,provincia\n1,0990," Quito,\n""Uno"" ",S.A.,Pichincha\n9,01,Otra,,\n'
     land(tmp_path, {"ranking [1].csv": ranking.encode(), "directory.csv": directory.encode()})
