@@ -3,6 +3,7 @@
 Linked documents start in seeded shards. In each round a join counts every document's neighbours by shard, and
 documents ask to move to where most of them are. Requests are granted as far as the shards' quotas allow (Ugander
 and Backstrom, WSDM 2013). No two neighbours move in the same round, so every move lowers the number of cut links.
+After the first round, only the documents that still wish to move and the neighbours of those that did are counted.
 A full shard can only trade, so the start gives every shard as much to draw in as to give away. Documents without
 links are dealt last, and level the shards. Only built-in functions are used.
 """
@@ -166,6 +167,16 @@ def _unopposed(wishes: DataFrame, edges: DataFrame, turn: Column) -> DataFrame:
     return wishes.join(earliest, "node", "left").where(F.isnull("rival") | (turn < F.col("rival"))).drop("rival")
 
 
+def _frontier(edges: DataFrame, wishes: DataFrame, moves: DataFrame) -> DataFrame:
+    """The edges of the nodes that can have a wish after ``moves``: those that had one, and the movers' neighbours.
+
+    Every other node was content, and sees the same shards as before.
+    """
+    beside_movers = edges.join(moves, "node", "left_semi").select("other")
+    unsettled = staged(wishes.select("node").union(beside_movers).distinct())
+    return staged(edges.join(unsettled, "node", "left_semi"))
+
+
 def _are_hopeless(wishes: DataFrame, loads: Sequence[int], capacity: float) -> bool:
     """Whether every wishing node has all its neighbours in one shard that has no room for it and that none leaves."""
     routes = wishes.groupBy("shard", "target").agg(F.min("size"), F.max(F.expr("gain < degree"))).collect()
@@ -186,14 +197,14 @@ def _propagate(
     shards, loads = len(loads), list(loads)
     mean = (sum(loads) + filler) / shards
     lots_per_pair = max(MAX_LOTS // shards**2, 1)
-    hubs_moved = True
+    hubs_moved, frontier = True, edges
     for round_no in islice(count(), max_rounds):
-        wishes = staged(_wishes(nodes, edges, F.lit(seed + round_no + 1)))
+        wishes = staged(_wishes(nodes, frontier, F.lit(seed + round_no + 1)))
         if _are_hopeless(wishes, loads, mean * (1 + slack)):
             break
         turn = _turn(seed, round_no)
         lot = F.expr(f"(bigint(shard) * {shards} + target) * {lots_per_pair}") + F.pmod(turn.draw, F.lit(lots_per_pair))
-        requests = staged(_unopposed(wishes, edges, turn).withColumn("lot", 2 * lot + F.col("crowded").cast("int")))
+        requests = staged(_unopposed(wishes, frontier, turn).withColumn("lot", 2 * lot + F.col("crowded").cast("int")))
 
         lots = requests.groupBy("lot", "shard", "target").agg(F.sum("size"), F.sum("gain"), F.max("crowded"))
         asked = [Lot(*row) for row in lots.collect()]
@@ -204,8 +215,11 @@ def _propagate(
             loads[moved.shard] -= moved.size
             loads[moved.target] += moved.size
         is_granted = F.substring(F.lit(bytes(flags)), (F.col("lot") + 1).cast("int"), 1) == F.lit(b"\x01")
-        moving = nodes.join(requests.where(is_granted).select("node", "target"), "node", "left")
-        nodes = staged(moving.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+        if granted:
+            moves = requests.where(is_granted).select("node", "target")
+            moving = nodes.join(moves, "node", "left")
+            nodes = staged(moving.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+            frontier = _frontier(edges, wishes, moves)
 
         if round_no % 2:
             hubs_moved = bool(granted)

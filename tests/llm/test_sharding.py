@@ -60,6 +60,24 @@ def test_propagation_lowers_the_cut_of_a_graph_in_which_every_document_is_linked
     assert cut(4) < 0.4 * cut(0)
 
 
+def test_counting_only_around_moves_gives_the_same_shards_from_ever_fewer_edges(spark, monkeypatch):
+    generator = random.Random(4)
+    links = frame(spark, LINKS, [(n, n - n % 6 + generator.randrange(6)) for n in range(900)])
+    docs, sizes, frontier = frame(spark, SIZED, [(n, 10) for n in range(1_500)]), [], sharding._frontier
+
+    def measured(*arguments):
+        edges = frontier(*arguments)
+        sizes.append(edges.count())
+        return edges
+
+    monkeypatch.setattr(sharding, "_frontier", measured)
+    rows = sharding.assign(docs, links, 4, max_rounds=4).collect()
+    assert sizes == sorted(sizes, reverse=True) and sizes[-1] < sizes[0] / 4
+
+    monkeypatch.setattr(sharding, "_frontier", lambda edges, wishes, moves: edges)
+    assert set(sharding.assign(docs, links, 4, max_rounds=4).collect()) == set(rows)
+
+
 def test_a_hot_group_is_split_and_small_groups_stay_whole_however_rows_are_partitioned(spark, setting):
     docs = frame(spark, SIZED, [(n, 10, "hot" if n < 800 else str(n // 3 if n < 1100 else -n)) for n in range(2400)])
     links = sharding.links_between_equals(docs, "content")
