@@ -9,7 +9,8 @@ def literal(value: str | bytes | bool | int | float | list | dict) -> str:
     """A Python value as a SQL constant."""
     match value:
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            # Before it parses a query, Spark replaces ${name} by a setting, even inside a string.
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
         case bytes():
             return f"X'{value.hex()}'"
         case float():

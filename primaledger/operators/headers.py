@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from primaledger.functions.formulas import literal, quoted
 from primaledger.operators.rows import computed_once
 
 
@@ -18,6 +19,11 @@ def exactly(*spellings: str) -> str:
     return r"^(?:" + "|".join(rf"\Q{spelling}\E" for spelling in spellings) + r")\z"
 
 
+def _position(pattern: str) -> str:
+    """SQL for the place of the leftmost header that a pattern is found in, or -1."""
+    return f"int(array_position(transform(header, text -> text RLIKE {literal(pattern)}), true) - 1)"
+
+
 @dataclass(frozen=True)
 class HeaderRules:
     """The columns wanted from a headed file.
@@ -32,16 +38,11 @@ class HeaderRules:
 
     def locate(self, files: DataFrame) -> DataFrame:
         """Normalise ``header``, and add the columns' positions in ``at`` and those not found in ``missing``."""
-
-        def position(pattern: str) -> Column:
-            fits = F.transform("header", lambda header: header.rlike(pattern))
-            return (F.array_position(fits, True) - 1).cast("int")
-
-        positions = F.struct(*(position(pattern).alias(name) for name, pattern in self.patterns.items()))
+        positions = ", ".join(f"{_position(pattern)} AS {quoted(name)}" for name, pattern in self.patterns.items())
         required = [name for name in self.patterns if name not in self.optional]
         lacking = (F.expr(f"IF(at.{name} >= 0, NULL, '{name}')") for name in required)
         normalised = computed_once(files, header=F.transform("header", lambda header: self.normalise(header)))
-        return computed_once(normalised, at=positions).withColumn("missing", F.concat_ws(", ", *lacking))
+        return computed_once(normalised, at=f"struct({positions})").withColumn("missing", F.concat_ws(", ", *lacking))
 
     def accept(self, files: DataFrame) -> DataFrame:
         """The files that have every required column, with the positions in ``at``."""

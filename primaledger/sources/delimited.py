@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from primaledger.errors import InputError
+from primaledger.functions.formulas import literal
 from primaledger.functions.text import non_empty, stripped
 from primaledger.operators.headers import HeaderRules, exactly, field
-from primaledger.operators.rows import computed_once, extended, named
+from primaledger.operators.rows import computed_once, extended, named, no_rows
 from primaledger.sources import blocks
 from primaledger.storage import staged
 
@@ -46,17 +47,20 @@ _BLOCK = ["file_path", "position"]
 _OF_FILE = ("file_path", "encoding", "header", "at")
 _OF_BLOCK = (*_OF_FILE, "position", "starts_inside", "first_line_no")
 _WAYS = ("outside", "inside")
+_STATES = """
+    file_path string, position long, state struct<checksum: long, encoding: string, first_record: binary,
+    is_last: boolean, is_padded: boolean, starts_inside: boolean, first_line_no: long>
+"""
 _CHANGED = "raise_error(file_path || ' has changed while it was being read')"
 
 
-def _unquoted(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, r'(?s)^"((?:[^"]++|"")*+)"?(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
-
-
-def _fields(record: Column) -> Column:
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
+def _fields(record: str) -> Column:
+    """The texts of a record's fields, without their quoting."""
+    pattern = literal(r'(?s)^"((?:[^"]++|"")*+)"?(.*)')
+    inside, after = (f"regexp_extract(field, {pattern}, {group})" for group in (1, 2))
+    unquoted = f"""IF(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
+    split = f"transform(regexp_extract_all(',' || {record}, {literal(f',({FIELD})')}, 1), field -> {unquoted})"
+    return F.expr(f"""IF(contains({record}, '"'), {split}, split({record}, ','))""")
 
 
 def _records(text: str) -> Column:
@@ -67,28 +71,25 @@ def _decoded(content: str) -> str:
     return f"IF(encoding = 'utf-8', string({content}), decode({content}, 'ISO-8859-1'))"
 
 
-def _mentions(record: Column, texts: Sequence[str]) -> Column:
-    """Whether a record holds one of the texts, wherever it has quotes."""
-    return F.replace(record, F.lit('"')).rlike("|".join(re.escape(text.replace('"', "")) for text in texts))
+def _mentions(record: str, texts: Sequence[str]) -> str:
+    """SQL: whether a record holds one of the texts, wherever it has quotes."""
+    pattern = "|".join(re.escape(text.replace('"', "")) for text in texts)
+    return f"""replace({record}, '"') RLIKE {literal(pattern)}"""
 
 
-def _worth_keeping(way: str, mentioning: Sequence[str]) -> Column:
-    """The ``place`` and ``text`` of one reading's wanted records and edge pieces, or null if such a piece is too long.
+def _worth_keeping(way: str, mentioning: Sequence[str]) -> str:
+    """SQL for the ``place`` and ``text`` of a reading's wanted records and edge pieces; null if a piece is too long.
 
     The file's encoding isn't known yet, so the texts are looked for in both.
     """
-    spellings = sorted({*mentioning, *(text.encode().decode("latin-1") for text in mentioning)})
-
-    def is_piece(found: Column) -> Column:
-        return found.text.endswith("\n") | (found.place == 0) & F.lit(way == "inside")
-
+    is_piece = rf"endswith(found.text, '\n') OR found.place = 0 AND {way == 'inside'}"
     edges = f"IF(size({way}) = 0, array(), array_distinct(array(0, size({way}) - 1)))"
-    pieces = F.filter(F.expr(f"transform({edges}, place -> struct(place, {way}[place] AS text))"), is_piece)
-    is_likely = F.forall(pieces, lambda piece: F.length(piece.text) <= MAX_PIECE_BYTES)
-    if not mentioning:
-        return F.when(is_likely, pieces)
-    numbered = F.transform(way, lambda text, place: F.struct(place.alias("place"), text.alias("text")))
-    return F.when(is_likely, F.filter(numbered, lambda found: is_piece(found) | _mentions(found.text, spellings)))
+    kept = pieces = f"filter(transform({edges}, place -> struct(place, {way}[place] AS text)), found -> {is_piece})"
+    if mentioning:
+        spellings = sorted({*mentioning, *(text.encode().decode("latin-1") for text in mentioning)})
+        numbered = f"transform({way}, (record, place) -> struct(place, record AS text))"
+        kept = f"filter({numbered}, found -> {is_piece} OR {_mentions('found.text', spellings)})"
+    return f"IF(forall({pieces}, piece -> length(piece.text) <= {MAX_PIECE_BYTES}), {kept}, NULL)"
 
 
 def _with_facts(lines: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def _placed(rows: DataFrame, states: DataFrame) -> DataFrame:
     )
     stated = computed_once(rows.join(states, _BLOCK, "left"), state=state)
     spread = stated.select("*", "state.encoding", "state.starts_inside", "state.first_line_no")
-    return spread.withColumn("header", _fields(F.expr(_decoded("state.first_record"))))
+    return spread.withColumn("header", _fields(_decoded("state.first_record")))
 
 
 def _true_reading(placed: DataFrame) -> DataFrame:
@@ -232,7 +233,7 @@ class CsvFiles:
         later, continued = Observation(), Observation()
         readings = staged(_read_both_ways(lines, mentioning).observe(later, F.expr("count_if(position > 0) AS n")))
         if not later.get["n"]:
-            return lines, readings, _states(readings).limit(0), False, False
+            return lines, readings, no_rows(lines.sparkSession, _STATES), False, False
         states = staged(_states(readings).observe(continued, F.expr("count_if(state.starts_inside) AS n")))
         return lines, readings, states, True, continued.get["n"] > 0
 
@@ -269,7 +270,7 @@ class CsvFiles:
         Quoted fields may hold commas, doubled quotes and line breaks. Empty lines are skipped.
         """
         records = self._unsplit(rules)
-        return records.where("line_no > 0").select(*_OF_FILE, "line_no", _fields(F.col("record")).alias("fields"))
+        return records.where("line_no > 0").select(*_OF_FILE, "line_no", _fields("record").alias("fields"))
 
     def table(self, required: Sequence[str]) -> DataFrame:
         """The records with a text column for every header of any file. Empty and absent fields are null.
@@ -343,7 +344,7 @@ class CsvExcerpt(CsvFiles):
         return cls(*cls._first_pass(lines, mentioning), mentioning)
 
     def _unsplit(self, rules: HeaderRules) -> DataFrame:
-        return super()._unsplit(rules).where(_mentions(F.col("record"), self.mentioning))
+        return super()._unsplit(rules).where(_mentions("record", self.mentioning))
 
     def _reading(self, rules: HeaderRules) -> DataFrame:
         return self._kept_reading(rules)

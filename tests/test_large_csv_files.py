@@ -178,6 +178,14 @@ def test_a_file_that_gains_blocks_between_the_passes_is_not_read_in_part(spark,
         files.table(["n"]).collect()
 
 
+def test_headers_and_wanted_texts_are_never_taken_for_sql(spark, tmp_path):
+    # The odd headers are made up for the test.
+    (tmp_path / "a.csv").write_text("n,it's,a\\b,${spark.master}\n1,2,3,${spark.master}\n5,6,7,8\n")
+    table = CsvExcerpt.scan(blocks.of_files(spark, [str(tmp_path / "a.csv")]), ["${spark.master}"]).table(["n"])
+    assert table.columns == ["n", "it's", "a\\b", "${spark.master}"]
+    assert_rows(table, [("1", "2", "3", "${spark.master}")])
+
+
 def export(tmp_path, ranking: str) -> tuple[str, str]:
     directory = 'expediente,ruc,nombre,tipo,provincia\n1,0990," Quito,\n""Uno"" ",S.A.,Pichincha\n9,01,Otra,,\n'
     land(tmp_path, {"ranking [1].csv": ranking.encode(), "directory.csv": directory.encode()})
