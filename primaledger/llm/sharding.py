@@ -10,12 +10,14 @@ links are dealt last, and level the shards. Only built-in functions are used.
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate, count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from primaledger.concurrency import side_by_side
 from primaledger.llm.expressions import long_array, packed, unpacked
 from primaledger.llm.totals import with_total_before
 from primaledger.operators.joins import join_per_key
@@ -170,11 +172,12 @@ def _unopposed(wishes: DataFrame, edges: DataFrame, turn: Column) -> DataFrame:
 def _frontier(edges: DataFrame, wishes: DataFrame, moves: DataFrame) -> DataFrame:
     """The edges of the nodes that can have a wish after ``moves``: those that had one, and the movers' neighbours.
 
-    Every other node was content, and sees the same shards as before.
+    Every other node was content, and sees the same shards as before. Once Spark finds the unsettled nodes few
+    enough to broadcast, the other edges are no longer shuffled.
     """
     beside_movers = edges.join(moves, "node", "left_semi").select("other")
     unsettled = staged(wishes.select("node").union(beside_movers).distinct())
-    return staged(edges.join(unsettled, "node", "left_semi"))
+    return edges.join(unsettled, "node", "left_semi")
 
 
 def _are_hopeless(wishes: DataFrame, loads: Sequence[int], capacity: float) -> bool:
@@ -217,9 +220,9 @@ def _propagate(
         is_granted = F.substring(F.lit(bytes(flags)), (F.col("lot") + 1).cast("int"), 1) == F.lit(b"\x01")
         if granted:
             moves = requests.where(is_granted).select("node", "target")
-            moving = nodes.join(moves, "node", "left")
-            nodes = staged(moving.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
-            frontier = _frontier(edges, wishes, moves)
+            moving = nodes.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target")
+            steps = partial(staged, moving), partial(_frontier, edges, wishes, moves)
+            nodes, frontier = side_by_side(nodes.sparkSession, *steps)
 
         if round_no % 2:
             hubs_moved = bool(granted)
