@@ -11,7 +11,7 @@ broadcasts if it finds them small enough, and reads them independently. The reco
 together from the kept pieces.
 
 A file of one block tells its own state. The states therefore grow with the large files alone, however many small
-ones lie beside them, and a feed of small files is read without a join or a shuffle.
+ones lie beside them, and a feed of small files is read without a join.
 
 When only some records are wanted, the first pass keeps those too, from both readings, and the state picks the true
 one. The files are then scanned once, and the other records are never stored or shuffled.
@@ -210,7 +210,6 @@ class CsvFiles:
     lines: DataFrame
     readings: DataFrame
     states: DataFrame
-    has_large_files: bool
     has_straddlers: bool
 
     @classmethod
@@ -224,18 +223,18 @@ class CsvFiles:
 
     @classmethod
     def of_payloads(cls, files: DataFrame) -> "CsvFiles":
-        """Files that are the rows of a table. If any is large, the blocks are spread over the cluster."""
+        """Files that are the rows of a table. Their blocks are spread over the cluster before fields are split."""
         indexed = cls.of_blocks(blocks.of_payloads(files))
-        return replace(indexed, lines=indexed.lines.repartition(*_BLOCK)) if indexed.has_large_files else indexed
+        return replace(indexed, lines=indexed.lines.repartition(*_BLOCK))
 
     @staticmethod
     def _first_pass(lines: DataFrame, mentioning: Sequence[str] = ()) -> tuple:
         later, continued = Observation(), Observation()
         readings = staged(_read_both_ways(lines, mentioning).observe(later, F.expr("count_if(position > 0) AS n")))
         if not later.get["n"]:
-            return lines, readings, no_rows(lines.sparkSession, _STATES), False, False
+            return lines, readings, no_rows(lines.sparkSession, _STATES), False
         states = staged(_states(readings).observe(continued, F.expr("count_if(state.starts_inside) AS n")))
-        return lines, readings, states, True, continued.get["n"] > 0
+        return lines, readings, states, continued.get["n"] > 0
 
     @cached_property
     def index(self) -> DataFrame:

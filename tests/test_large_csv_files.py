@@ -150,11 +150,13 @@ def test_records_that_straddle_blocks_take_no_scan_of_their_own(spark, tmp_path,
     assert_rows(table, [*rows, ("-1", "open")])
 
 
-def test_small_files_are_read_without_a_join_or_a_shuffle(landing, setting):
+def test_small_files_are_read_without_a_join_or_a_shuffle_for_it(landing, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     contents = noise()
-    records = argentina.balance_records(landing(contents))
-    assert "Exchange" not in plan_of(records) and "Join" not in plan_of(records)
+    files = landing(contents)
+    records = argentina.balance_records(files)
+    assert "Join" not in plan_of(records)
+    assert plan_of(records).count("Exchange") == plan_of(files.lines).count("Exchange")
     assert_rows(records, argentine_by_hand(contents))
 
 
@@ -171,7 +173,7 @@ def test_a_file_that_gains_blocks_between_the_passes_is_not_read_in_part(spark,
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 8)
     (tmp_path / "a.csv").write_text("n,name\n1,aaaaaaaaaaa\n")
     files = CsvFiles.at(spark, [str(tmp_path / "a.csv")])
-    assert not files.has_large_files
+    assert files.states.isEmpty()
 
     (tmp_path / "a.csv").write_text("n,name\n1,a\n2,b\n3,ccc\n")
     with pytest.raises(PySparkException, match="has changed while"):
