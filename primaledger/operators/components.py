@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primaledger.operators.joins import join_per_key
-from primaledger.storage import checkpointed
+from primaledger.storage import staged
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed(edges.where("a != b").select(*ends).distinct())
+    return staged(edges.where("a != b").select(*ends).distinct())
 
 
 def rank(node: str, step: int) -> Column:
@@ -22,7 +22,7 @@ def rank(node: str, step: int) -> Column:
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours hashes lowest, so retried tasks agree."""
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    return choices.groupBy("node").agg(F.min_by("choice", rank("choice", seed)).alias("component"))
+    return staged(choices.groupBy("node").agg(F.min_by("choice", rank("choice", seed)).alias("component")))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -38,6 +38,9 @@ def connected_components(edges: DataFrame, shortcut: Callable[[DataFrame, int],
     takes a logarithmic number of steps. No step gathers a node's neighbours, however many it has. ``shortcut`` is
     given each step's edges and number, and returns edges that connect the same nodes. It saves steps if these
     lead straight to nodes of low ``rank``.
+
+    Steps are staged, not checkpointed. A checkpoint keeps its plan's size estimate, which every join multiplies, so
+    the digits of that number would triple with each step until Spark's driver ran out of time or memory.
     """
     edges = _simple_graph(edges)
     steps = []

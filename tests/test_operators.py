@@ -96,6 +96,19 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_a_loop(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_size_estimates_do_not_compound_over_the_many_steps_of_a_long_chain(spark):
+    steps = []
+
+    def watched(edges, step):
+        steps.append(step)
+        assert edges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
+        return edges
+
+    labels = connected_components(spark.range(70_000).selectExpr("id AS a", "id + 1 AS b"), watched).collect()
+    assert sorted(node for node, _ in labels) == list(range(70_001))
+    assert len({component for _, component in labels}) == 1 and len(steps) >= 15
+
+
 def test_components_of_no_edges(spark):
     assert_rows(connected_components(frame(spark, "a long, b long", [])), [])
 
