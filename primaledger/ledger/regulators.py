@@ -13,6 +13,7 @@ from primaledger.functions.formulas import literal, millions
 from primaledger.functions.lookups import lookup
 from primaledger.operators.rows import extended, named, profile
 from primaledger.operators.vocabulary import with_accounts
+from primaledger.storage import input_bytes
 
 COLUMNS = {
     "pais": "string",
@@ -40,6 +41,8 @@ COLUMNS = {
 LINEAGE_COLUMNS = ("lob_source", "cuenta_source", "fuente_tabla")
 PERIOD_COLUMNS = ("periodo", "mes", "trimestre", "frecuencia")
 ANNUAL_KEY = [name for name in COLUMNS if name not in (*LINEAGE_COLUMNS, *PERIOD_COLUMNS, "valor")]
+# An amount takes some ten bytes in a file, but with its annual key several hundred in each aggregate's memory.
+INPUT_BYTES_PER_TASK = 4 << 20
 
 # How often each country's filings recur, and the table that they are loaded into.
 FREQUENCIES = {"AR": "trimestral", "CL": "trimestral", "CO": "mensual", "MX": "anual", "PE": "anual"}
@@ -170,9 +173,15 @@ def annual(ledger: DataFrame) -> DataFrame:
     """Yearly totals by company, line and account.
 
     All of a year's periods are added, balances and year-to-date figures too; ``n_periodos`` shows how many.
+
+    Rows are shuffled once, before they are summed, to a number of tasks that follows the size of the input. Left to
+    itself, Spark sizes tasks by compressed bytes, and each would hold millions of wide keys that seldom repeat.
     """
+    usual_tasks = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    amounts = ledger.where(REPORTABLE).select(*ANNUAL_KEY, "periodo", "valor")
+    spread = amounts.repartition(max(usual_tasks, -(-input_bytes(amounts) // INPUT_BYTES_PER_TASK)), *ANNUAL_KEY)
     # Summing each period first lets a plain count tell the periods, so both steps are hash aggregates.
-    periods = ledger.where(REPORTABLE).groupBy(*ANNUAL_KEY, "periodo").agg(*named(valor="sum(valor)"))
+    periods = spread.groupBy(*ANNUAL_KEY, "periodo").agg(*named(valor="sum(valor)"))
     return periods.groupBy(*ANNUAL_KEY).agg(
         *named(
             valor="sum(valor)",

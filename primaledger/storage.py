@@ -7,9 +7,11 @@ set aside survives the loss of any executor.
 import re
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +67,19 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [found.getPath().getName() for found in file_system.globStatus(glob) or ()]
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files that ``frame`` is computed from. Each of their folders is listed once, and none is read."""
+    names = defaultdict(set)
+    for path in frame.inputFiles():
+        folder, _, name = unquote(path).rpartition("/")
+        names[folder].add(name)
+    total = 0
+    for folder, wanted in names.items():
+        file_system, location = _locate(frame.sparkSession, f"{folder}/")
+        total += sum(file.getLen() for file in file_system.listStatus(location) if file.getPath().getName() in wanted)
+    return total
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and root spelt out."""
     file_system, location = _locate(spark, path)
